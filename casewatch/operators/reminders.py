@@ -19,7 +19,7 @@ PAYMENT_REMINDER = "payment_reminder"
 RECONCILIATION_REQUEST = "reconciliation_request"
 
 # The columns that each outgoing message carries besides its event name and the person.
-_SENDING = ("changed_at", "reminder_count", "last_sent_at AS sent_at", "next_reminder_at")
+_SENDING = ("changed_at", "changed_nanos", "reminder_count", "last_sent_at AS sent_at", "next_reminder_at")
 _MESSAGE_FIELDS = {
     CASE_REMINDER: ("case_id", "employer_id", "state", *_SENDING),
     PAYMENT_REMINDER: ("payment_id", "employer_id", "payment_type", "status", *_SENDING),

@@ -1 +1,31 @@
+"""What the queries return, stated in plain DuckDB SQL over views named after the tables.
 
+The statements define results in the most direct way and pay no heed to scale. The tests compare
+each query with its statement. Queries that draw, estimate or learn have none.
+"""
+
+from __future__ import annotations
+
+from importlib.resources import files
+
+_DEFINITIONS = "shared_definitions"
+
+
+def stated_queries() -> list[str]:
+    """The names of the queries that have a statement."""
+    names = (entry.name for entry in files(__name__).iterdir() if entry.name.endswith(".sql"))
+    return sorted({name.removesuffix(".sql") for name in names} - {_DEFINITIONS})
+
+
+def statement(query: str) -> str:
+    """The complete statement for a query."""
+    return with_definitions(_read(query))
+
+
+def with_definitions(select: str) -> str:
+    """A statement that may use the shared definitions, such as ``changes`` and ``history``."""
+    return f"{_read(_DEFINITIONS)}SELECT * FROM (\n{select})"
+
+
+def _read(name: str) -> str:
+    return files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")

@@ -67,7 +67,7 @@ def state_table_io(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verify a backup: each table's restored row count, and whether its checksum is intact."""
     data = Dataset(spark, data_dir)
     sides = (
-        rows.selectExpr(f"'{table.name}' AS table_name", f"{sign} AS sign", "xxhash64(*) AS digest")
+        rows.selectExpr(f"'{_short_name(table)}' AS table_name", f"{sign} AS sign", "xxhash64(*) AS digest")
         for table, restored in _restored(data).items()
         for sign, rows in ((1, restored), (-1, data.table(table)))
     )
@@ -138,7 +138,7 @@ def _all_rows(tables: Mapping[Table, DataFrame]) -> DataFrame:
     personal = ("last_activity_at", "NULL", "next_reminder_at", "NULL", "NULL")
     listed = (
         rows.selectExpr(
-            f"'{table.name.removeprefix('stored_')}'",
+            f"'{_short_name(table)}'",
             *table.key,
             "person_id",
             *(personal if table is PERSONS else tracked),
@@ -146,3 +146,7 @@ def _all_rows(tables: Mapping[Table, DataFrame]) -> DataFrame:
         for table, rows in tables.items()
     )
     return reduce(DataFrame.union, listed).withColumn("next_reminder_at", deadline_text())
+
+
+def _short_name(table: Table) -> str:
+    return table.name.removeprefix("stored_")
