@@ -1,8 +1,11 @@
 """Strict reading of untrusted JSON with ``from_json``.
 
-``from_json`` has two blind spots. It stops after the first value, so trailing text goes
-unnoticed; and a field read as text looks the same for the array ``[]`` and the string ``"[]"``.
-The helpers here close both without leaving the JVM.
+``from_json`` has two blind spots. It stops after the first value, so trailing text goes unnoticed;
+and a field read as text looks the same for the array ``[]`` and the string ``"[]"``. The helpers
+here close both without leaving the JVM.
+
+Against the first, a *seal* is put after the text: a field that holds the text's own hash. The
+parser finds it in its proper place only if nothing is missing from the text or left over.
 """
 
 from __future__ import annotations
@@ -14,47 +17,46 @@ from pyspark.sql import functions as F
 
 from casewatch.functions.columns import bind
 
+# The field that holds the text if it is malformed or doesn't fit the schema.
+BROKEN = "broken"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "broken",
+    "columnNameOfCorruptRecord": BROKEN,
 }
-# Every way to spell an opening bracket inside a JSON string.
-_OPENING_BRACKETS = ("[", "{", r"\u005b", r"\u005B", r"\u007b", r"\u007B")
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+"?)'
-_TYPE_BY_FIRST_LETTER = {"s": "string", "[": "array", "{": "object", "t": "boolean", "f": "boolean"}
-
+_TYPE_BY_INITIAL = {"s": "string", "[": "array", "{": "object", "t": "boolean", "f": "boolean"}
 
-def text_struct(names: Iterable[str]) -> str:
-    """A struct type that reads each named field as text, whatever its JSON type."""
-    return "struct<" + ", ".join(f"`{name}`: string" for name in names) + ">"
 
+def text_fields(names: Iterable[str]) -> str:
+    """A schema that reads each named field as text, whatever its JSON type."""
+    return ", ".join(f"`{name}` string" for name in names)
 
-def _whole_value(text: Column, data_type: str, read_seal: Callable[[Column], Column]) -> Column:
-    """A one-element array holding the value of ``text``, or null unless it is exactly one value.
 
-    The text is parsed as the first element of an array that ends in a seal, the text's own hash.
-    The seal is found in second place only if nothing is missing from the text or left over.
-    """
-    seal = F.xxhash64(text).cast("string")
-    framed = F.concat(F.lit('{"items":['), text, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
+def parse(text: Column, schema: str) -> Column:
+    """A struct of the schema's fields and ``BROKEN``."""
+    return F.from_json(text, f"{schema}, {BROKEN} string", _STRICT)
 
-    def unframe(frame: Column) -> Column:
-        items = frame["items"]
-        sealed = (F.size(items) == 2) & (read_seal(F.get(items, 1)) == seal)
-        return F.when(frame["broken"].isNull() & sealed, F.slice(items, 1, 1))
 
-    return bind(F.from_json(framed, f"items array<{data_type}>, broken string", _STRICT), unframe)
+def object_fields(text: Column, names: Iterable[str]) -> Column:
+    """The named top-level fields as text, or null unless ``text`` is one well-formed object."""
+    seal = _seal_of(text)
+    trimmed = F.when(text.endswith("}"), text).otherwise(F.rtrim(text, F.lit(" \t\r\n")))
+    # Cutting bytes is a plain copy, whereas cutting characters would walk the whole text.
+    unclosed = F.substring(trimmed.cast("binary"), 1, F.octet_length(trimmed) - 1).cast("string")
+    comma = F.when(text.contains('"'), ",").otherwise("")
+    sealed = F.concat(unclosed, comma, F.lit('"seal":"'), seal, F.lit('"}'))
+    return bind(
+        parse(F.when(trimmed.endswith("}"), sealed), text_fields([*names, "seal"])),
+        lambda fields: F.when(F.isnull(fields[BROKEN]) & (fields["seal"] == seal), fields),
+    )
 
 
 def is_json(text: Column) -> Column:
     """Whether the text is one well-formed JSON value of any type."""
-    return _whole_value(text, "string", lambda last: F.get_json_object(last, "$.seal")).isNotNull()
-
-
-def object_fields(text: Column, names: Iterable[str]) -> Column:
-    """The named top-level fields as text, or null unless ``text`` is one well-formed object."""
-    return F.get(_whole_value(text, text_struct([*names, "seal"]), lambda last: last["seal"]), 0)
+    return F.isnotnull(
+        _single_value(text, "string", lambda last: F.get_json_object(last, "$.seal"))
+    )
 
 
 def mark_bracket_strings(text: Column) -> Column:
@@ -63,50 +65,55 @@ def mark_bracket_strings(text: Column) -> Column:
     Afterwards a field that reads as ``[...]`` or ``{...}`` really is an array or an object. A
     closing quote is never followed by a bracket, so the structure stays as it is.
     """
-    for bracket in _OPENING_BRACKETS:
-        text = F.replace(text, F.lit(f'"{bracket}'), F.lit(f'" {bracket}'))
-    return text
+    return F.regexp_replace(text, r'"(?=[\[{]|\\u00[57][bB])', '" ')
 
 
 def element_fields(array_text: Column, names: Iterable[str]) -> Column:
-    """The named fields of each element of a marked array; null for elements that aren't objects."""
+    """The named fields of each element of a marked array; null for one that is no object."""
     return F.transform(
         F.from_json(array_text, "array<string>"),
-        lambda element: F.when(element.startswith("{"), F.from_json(element, text_struct(names))),
+        lambda element: F.when(element.startswith("{"), F.from_json(element, text_fields(names))),
     )
 
 
-def typed_fields(text: Column) -> Column:
-    """Every top-level field as ``(name, json_type, string)``; null unless ``text`` is one object.
+def tagged_entries(text: Column) -> Column:
+    """All top-level ``(key, value)`` pairs, repeats included; null unless ``text`` is one object.
 
-    A repeated name counts once, with its last value. ``string`` is set for strings only.
+    Every string, keys too, is tagged with a leading "s", so a value's initial tells its type.
     """
-    # With an "s" at the start of every string, the first letter of a value tells its type.
-    tagged = F.regexp_replace(text, _STRING_TOKEN, '"s$1')
-    fields = bind(
-        tagged,
-        lambda json: F.get(_whole_value(json, "map<string, string>", lambda last: last["seal"]), 0),
-    )
-    return F.transform(bind(fields, _last_entries), _typed_field)
 
+    def entries(tagged: Column) -> Column:
+        single = _single_value(tagged, "map<string, string>", lambda last: last["seal"])
+        return F.map_entries(F.get(single, 0))
 
-def _last_entries(fields: Column) -> Column:
-    names, entries = F.map_keys(fields), F.map_entries(fields)
+    return bind(F.regexp_replace(text, _STRING_TOKEN, '"s$1'), entries)
 
-    def is_last(entry: Column, index: Column) -> Column:
-        return ~F.array_contains(F.slice(names, index + 2, F.size(names)), entry["key"])
 
-    all_distinct = F.size(F.array_distinct(names)) == F.size(names)
-    return F.when(all_distinct, entries).otherwise(F.filter(entries, is_last))
+def untagged(value: Column) -> Column:
+    """The string behind a tagged value; null for any other type."""
+    return F.when(value.startswith("s"), F.substr(value, F.lit(2)))
 
 
-def _typed_field(entry: Column) -> Column:
-    value = entry["value"]
-    json_type = F.when(value.isNull(), "null")
-    for letter, name in _TYPE_BY_FIRST_LETTER.items():
-        json_type = json_type.when(value.startswith(letter), name)
-    return F.struct(
-        F.substr(entry["key"], F.lit(2)).alias("name"),
-        json_type.otherwise("number").alias("json_type"),
-        F.when(value.startswith("s"), F.substr(value, F.lit(2))).alias("string"),
-    )
+def json_type(initial: Column) -> Column:
+    """The JSON type of a tagged value that starts with this character."""
+    name = F.when(F.isnull(initial), "null")
+    for character, type_name in _TYPE_BY_INITIAL.items():
+        name = name.when(initial == character, type_name)
+    return name.otherwise("number")
+
+
+def _seal_of(text: Column) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
+def _single_value(text: Column, data_type: str, read_seal: Callable[[Column], Column]) -> Column:
+    """A one-element array of the value in ``text``, or null unless there is exactly one."""
+    seal = _seal_of(text)
+    framed = F.concat(F.lit('{"items":['), text, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
+
+    def unframe(frame: Column) -> Column:
+        items = frame["items"]
+        sealed = (F.size(items) == 2) & (read_seal(F.get(items, 1)) == seal)
+        return F.when(F.isnull(frame[BROKEN]) & sealed, F.slice(items, 1, 1))
+
+    return bind(parse(framed, f"items array<{data_type}>"), unframe)

@@ -50,7 +50,9 @@ def pick(schedule: Column, hour_draw: Column, minute_draw: Column) -> Column:
     """The allowed deadline that two random integers select."""
     hours = schedule["hours"]
     return _deadline(
-        schedule, F.get(hours, draw_index(hours, hour_draw)), F.pmod(minute_draw, schedule["minutes"])
+        schedule,
+        F.get(hours, draw_index(hours, hour_draw)),
+        F.pmod(minute_draw, schedule["minutes"]),
     )
 
 

@@ -7,7 +7,8 @@ large and never vary, so each is built once per process.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import cache
+from functools import cache, reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -103,8 +104,7 @@ def message_mutations(kinds: Kinds) -> Column:
 @cache
 def listed_payments() -> Column:
     """The payments of a valid snapshot, employer by employer."""
-    employer = f"struct<utbetalinger: array<{json_text.text_struct(PAYMENT_FIELDS)}>>"
-    return F.flatten(_employers(employer)["utbetalinger"])
+    return F.flatten(_employers(_schema({"utbetalinger": PAYMENT_FIELDS}))["utbetalinger"])
 
 
 def _by_kind(values: Mapping[str, Column]) -> Column:
@@ -119,11 +119,36 @@ def _problems_of(kind: str) -> Column:
     required = REQUIRED_FIELDS[kind]
     if kind != SNAPSHOT:
         return _object_problems(F.col("fields"), required, F.lit(""))
+    # One typed parse clears nearly every snapshot. Only the rest are taken apart level by level,
+    # which can tell a missing array from a malformed one and can count the elements.
+    is_sound = bind(
+        json_text.parse(F.col("msg_value"), _schema(required)),
+        lambda typed: F.isnull(typed[json_text.BROKEN]) & _is_complete(typed, required),
+    )
     marked = json_text.mark_bracket_strings(F.col("msg_value"))
-    return bind(
-        F.from_json(marked, json_text.text_struct(required)),
+    in_detail = bind(
+        F.from_json(marked, json_text.text_fields(required)),
         lambda fields: _object_problems(fields, required, F.lit("")),
     )
+    return F.when(is_sound, no_problems()).otherwise(in_detail)
+
+
+def _schema(required: Mapping) -> str:
+    return ", ".join(
+        f"`{name}` " + (
+            f"array<struct<{_schema(form)}>>" if isinstance(form, Mapping) else "string"
+        )
+        for name, form in required.items()
+    )
+
+
+def _is_complete(typed: Column, required: Mapping) -> Column:
+    def holds(value: Column, form: str | Mapping) -> Column:
+        if isinstance(form, Mapping):
+            return F.forall(value, lambda element: _is_complete(element, form))
+        return F.isnotnull(value) if form == TEXT else _has_form(value, form)
+
+    return reduce(and_, (holds(typed[name], form) for name, form in required.items()))
 
 
 def _object_problems(fields: Column, required: Mapping, prefix: Column) -> Column:
@@ -158,8 +183,8 @@ def _element_problems(value: Column, required: Mapping, path: Column) -> Column:
 def _mutations_of(kind: str) -> Column:
     if kind == SNAPSHOT:
         employer = (
-            "struct<organisasjonsnummer: string, vedtaksperioder: array<string>,"
-            " forkastedeVedtaksperioder: array<struct<id: string>>>"
+            "organisasjonsnummer string, vedtaksperioder array<string>,"
+            " forkastedeVedtaksperioder array<struct<id string>>"
         )
         return F.flatten(F.transform(_employers(employer), _employer_mutations))
     if kind == DISCARD:
@@ -168,15 +193,15 @@ def _mutations_of(kind: str) -> Column:
     return F.array(_mutation("upsert", case, field("organisasjonsnummer"), F.col("msg_value")))
 
 
-def _employers(element_type: str) -> Column:
-    return F.from_json(field("arbeidsgivere"), f"array<{element_type}>")
+def _employers(schema: str) -> Column:
+    return F.from_json(field("arbeidsgivere"), f"array<struct<{schema}>>")
 
 
 def _employer_mutations(employer: Column) -> Column:
     employer_id = employer["organisasjonsnummer"]
 
     def upsert(element: Column) -> Column:
-        case = F.from_json(element, json_text.text_struct(CASE_FIELDS))
+        case = F.from_json(element, json_text.text_fields(CASE_FIELDS))
         return _mutation("upsert", case, employer_id, element)
 
     def delete(element: Column) -> Column:

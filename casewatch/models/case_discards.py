@@ -12,7 +12,9 @@ _CATEGORIES = ("first_state", "employer_id")
 
 def train(new_cases: DataFrame, model_path: str) -> None:
     """Learn from ``case_lives`` rows how start state and employer bear on it; save the model."""
-    classifier.train(new_cases, _CATEGORIES, "discarded", 1 << 16, prior_weight=2.0).save(model_path)
+    classifier.train(
+        new_cases, _CATEGORIES, "discarded", 1 << 16, prior_weight=2.0
+    ).save(model_path)
 
 
 def score(new_cases: DataFrame, model_path: str) -> DataFrame:

@@ -26,11 +26,17 @@ def train(
     blank example of each class keeps the fit defined when a class is absent.
     """
     counted = examples.groupBy(*categories, F.col(label).cast("double").alias("label")).count()
-    blanks = examples.sparkSession.range(0, 2, 1, 1).selectExpr("double(id) AS label", "1L AS count")
+    blanks = examples.sparkSession.range(0, 2, 1, 1).selectExpr(
+        "double(id) AS label", "1L AS count"
+    )
     cells = materialize(counted.unionByName(blanks, allowMissingColumns=True))
     total = cells.agg(F.sum("count")).first()[0]
     regression = LogisticRegression(
-        weightCol="count", regParam=prior_weight / total, standardization=False, maxIter=40, tol=1e-4
+        weightCol="count",
+        regParam=prior_weight / total,
+        standardization=False,
+        maxIter=40,
+        tol=1e-4,
     )
     return regression.fit(_hashed(cells, categories, features))
 
@@ -43,5 +49,7 @@ def score(model: LogisticRegressionModel, rows: DataFrame, categories: Sequence[
 
 def _hashed(rows: DataFrame, categories: Sequence[str], features: int) -> DataFrame:
     names = list(categories)
-    hasher = FeatureHasher(inputCols=names, categoricalCols=names, numFeatures=features, outputCol="features")
+    hasher = FeatureHasher(
+        inputCols=names, categoricalCols=names, numFeatures=features, outputCol="features"
+    )
     return hasher.transform(rows)

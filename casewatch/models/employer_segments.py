@@ -41,20 +41,31 @@ def segment_centres(outcomes: DataFrame, segments: int = 4, restarts: int = 3) -
     at any scale, and sorting it makes the result independent of how the input was partitioned.
     """
     cell = F.array(*(F.round(F.col(name) * _GRID_STEPS) / _GRID_STEPS for name in SHARES))
-    grid = materialize(outcomes.groupBy(cell.alias("cell")).count().coalesce(1).sortWithinPartitions("cell"))
+    grid = materialize(
+        outcomes.groupBy(cell.alias("cell")).count().coalesce(1).sortWithinPartitions("cell")
+    )
     points = grid.select(array_to_vector("cell").alias("features"), "count")
     centres = []
     if not grid.isEmpty():
-        fits = [KMeans(k=segments, weightCol="count", seed=seed, tol=0.002).fit(points) for seed in range(restarts)]
+        fits = [
+            KMeans(k=segments, weightCol="count", seed=seed, tol=0.002).fit(points)
+            for seed in range(restarts)
+        ]
         best = min(fits, key=lambda fit: fit.summary.trainingCost)
         centres = sorted(centre.tolist() for centre in best.clusterCenters())
     layout = ", ".join(["segment int", *(f"{name} double" for name in SHARES)])
-    return small_table(outcomes.sparkSession, [(n, *centre) for n, centre in enumerate(centres)], layout)
+    return small_table(
+        outcomes.sparkSession, [(n, *centre) for n, centre in enumerate(centres)], layout
+    )
 
 
 def assign_segments(outcomes: DataFrame, centres: DataFrame) -> DataFrame:
     """Add the ``segment`` whose centre is nearest."""
     distance = " + ".join(f"pow({name} - centre.{name}, 2)" for name in SHARES)
-    nearest = f"array_min(transform(centres, centre -> struct({distance}, centre.segment AS segment)))"
-    with_centres = outcomes.withColumn("centres", centres.selectExpr("collect_list(struct(*))").scalar())
+    nearest = (
+        f"array_min(transform(centres, centre -> struct({distance}, centre.segment AS segment)))"
+    )
+    with_centres = outcomes.withColumn(
+        "centres", centres.selectExpr("collect_list(struct(*))").scalar()
+    )
     return with_centres.selectExpr(*outcomes.columns, f"{nearest}.segment AS segment")

@@ -60,8 +60,12 @@ def tune_policies(
     )
     return (
         costs.groupBy("state", "policy", "present_delay_hours")
-        .agg(F.expr("collect_list(struct(reminder, wait, * EXCEPT (reminder, wait))) AS candidates"))
-        .withColumn("present", F.expr("filter(candidates, c -> c.stretch = 1 AND c.backoff = 1)[0]"))
+        .agg(
+            F.expr("collect_list(struct(reminder, wait, * EXCEPT (reminder, wait))) AS candidates")
+        )
+        .withColumn(
+            "present", F.expr("filter(candidates, c -> c.stretch = 1 AND c.backoff = 1)[0]")
+        )
         .withColumn("best", F.expr(f"array_min(filter(candidates, c -> {allowed}))"))
         .selectExpr(
             "state",
@@ -83,7 +87,10 @@ def _binned_lengths(
     holdout = F.col("changed_at") >= clock.at(holdout_from)
     horizon = F.when(holdout, clock.at(now)).otherwise(clock.at(holdout_from))
     allowed = F.col("schedule")
-    delays = (clock.micros_between("changed_at", end(allowed)) for end in (schedule.earliest, schedule.latest))
+    delays = (
+        clock.micros_between("changed_at", end(allowed))
+        for end in (schedule.earliest, schedule.latest)
+    )
     observed = materialize(
         with_schedule(stays.where(~is_terminal()), rules, "changed_at", "changed_nanos")
         .where((F.col("policy") != "never") & (F.col("changed_at") < clock.at(now)))
@@ -99,7 +106,12 @@ def _binned_lengths(
     )
     window = clock.length(ANSWER_WINDOW)
     prompts = (
-        lookup_stored(reminders.select(*_STAY, "sent_at"), observed.where("closed AND length > 0"), _STAY, "inner")
+        lookup_stored(
+            reminders.select(*_STAY, "sent_at"),
+            observed.where("closed AND length > 0"),
+            _STAY,
+            "inner",
+        )
         .withColumn("age", clock.micros_between("changed_at", "sent_at"))
         .where("age >= 0 AND age < length")
         .groupBy("seq")
@@ -113,7 +125,13 @@ def _binned_lengths(
     binned = f"pow(2, round(log2({hours}) * {_BINS_PER_DOUBLING}) / {_BINS_PER_DOUBLING})"
     return (
         observed.join(prompts, "seq", "left")
-        .groupBy("state", "policy", "holdout", F.expr("prompt_age IS NOT NULL AS prompted"), F.expr(f"{binned} AS hours"))
+        .groupBy(
+            "state",
+            "policy",
+            "holdout",
+            F.expr("prompt_age IS NOT NULL AS prompted"),
+            F.expr(f"{binned} AS hours"),
+        )
         .agg(F.expr("count(*) AS stays"), F.expr("sum(delay_hours) AS delay_hours"))
     )
 
@@ -124,7 +142,8 @@ def _candidate_costs(lengths: DataFrame) -> DataFrame:
     With first delay d and back-off b, reminder k goes out after d (b^k - 1) / (b - 1) hours.
     """
     first = "(present_delay_hours * stretch)"
-    passed = f"floor(if(backoff = 1, hours / {first}, log(backoff, 1 + hours / {first} * (backoff - 1))))"
+    delays = f"hours / {first}"
+    passed = f"floor(if(backoff = 1, {delays}, log(backoff, 1 + {delays} * (backoff - 1))))"
     last_at = f"{first} * if(backoff = 1, sent, (pow(backoff, sent) - 1) / (backoff - 1))"
     return (
         lengths.withColumn("stretch", F.explode(F.lit(list(STRETCHES))))

@@ -41,6 +41,10 @@ def score(stays: DataFrame, model_path: str) -> DataFrame:
     specific = medians.withColumnRenamed("seconds", "specific")
     by_state = medians.where("maturity IS NULL").selectExpr("state", "seconds AS by_state")
     overall = medians.where("state IS NULL").agg(F.max("seconds")).scalar()
-    known = lookup_stored(stays.withColumn("maturity", F.expr(_MATURITY)), specific, ["state", "maturity"])
+    known = lookup_stored(
+        stays.withColumn("maturity", F.expr(_MATURITY)), specific, ["state", "maturity"]
+    )
     prediction = F.coalesce("specific", "by_state", overall, F.lit(0.0))
-    return lookup_stored(known, by_state, ["state"]).select(*stays.columns, prediction.alias("predicted_seconds"))
+    return lookup_stored(known, by_state, ["state"]).select(
+        *stays.columns, prediction.alias("predicted_seconds")
+    )

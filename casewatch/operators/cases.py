@@ -103,7 +103,9 @@ def replay(cases: DataFrame, mutations: DataFrame, rules: Rules) -> DataFrame:
 def current_cases(cases: DataFrame, mutations: DataFrame) -> DataFrame:
     """``replay`` for reports: only the ids, state and change time of each case."""
     slim = cases.selectExpr("case_id", *(name for name in _FROM_UPSERT if name != "payload"))
-    return apply_effects(slim, net_effects(mutations)).where(~is_removed()).selectExpr(*slim.columns)
+    return apply_effects(slim, net_effects(mutations)).where(~is_removed()).selectExpr(
+        *slim.columns
+    )
 
 
 def upsert_cases(cases: DataFrame, upserts: DataFrame, rules: Rules) -> DataFrame:
@@ -131,7 +133,10 @@ def compact_mutations(mutations: DataFrame) -> DataFrame:
             "action",
             "if(action = 'upsert', newest.seq, last_delete.seq) AS seq",
             "if(action = 'upsert', newest.position, last_delete.position) AS position",
-            *(f"if(action = 'upsert', newest.{name}, NULL) AS {name}" for name in ["kind", *carried]),
+            *(
+                f"if(action = 'upsert', newest.{name}, NULL) AS {name}"
+                for name in ["kind", *carried]
+            ),
             "if(action = 'upsert', first.arrived_at, NULL) AS arrived_at",
         )
     )
@@ -147,7 +152,7 @@ def is_long_finished(cutoff: datetime) -> Column:
 
 
 def recompute_flagged(cases: DataFrame, rules: Rules) -> DataFrame:
-    """Set the deadline of flagged cases anew from their change time, and mark them ``recomputed``."""
+    """Give flagged cases a new deadline from their change time, and mark them ``recomputed``."""
     cleared = cases.withColumns(
         {"recomputed": F.col("needs_recompute"), "needs_recompute": F.lit(False)}
     )
@@ -191,6 +196,8 @@ def _summarise(mutations: DataFrame, keys: Sequence[str]) -> DataFrame:
     return mutations.groupBy(*keys).agg(
         F.expr("max(if(action = 'delete', struct(seq, position), NULL)) AS last_delete"),
         F.expr("count_if(action = 'delete') AS deletes"),
-        F.expr("min(if(action = 'upsert', struct(seq, position, kind, arrived_at), NULL)) AS first"),
+        F.expr(
+            "min(if(action = 'upsert', struct(seq, position, kind, arrived_at), NULL)) AS first"
+        ),
         F.max_by(upsert, rank).alias("newest"),
     )

@@ -12,8 +12,9 @@ _ROW = ("state", "changed_at", "changed_nanos")
 _EFFECT = """
     CASE WHEN action = 'delete' THEN if(before IS NULL, 'absent', 'deleted')
          WHEN before IS NULL THEN 'inserted'
-         WHEN (changed_at, changed_nanos) > (before.changed_at, before.changed_nanos) THEN 'replaced'
          WHEN (changed_at, changed_nanos) = (before.changed_at, before.changed_nanos) THEN 'tied'
+         WHEN (changed_at, changed_nanos) > (before.changed_at, before.changed_nanos)
+             THEN 'replaced'
          ELSE 'outdated' END
 """
 _AFTER = """

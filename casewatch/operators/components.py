@@ -18,7 +18,7 @@ from casewatch.sources.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label the vertices of the links ``(a, b)``; ``component`` is one of the connected vertices."""
+    """Label the vertices of the links ``(a, b)``; ``component`` is one vertex of each group."""
     links = materialize(_simplify(edges))
     merges = []
     for attempt in count():

@@ -55,7 +55,9 @@ def with_policy(rows: DataFrame, rules: Rules) -> DataFrame:
     """Add ``policy``, ``min_hours`` and ``max_hours``, unless an earlier step already has."""
     if "max_hours" in rows.columns:
         return rows
-    return rules.join(rows, "left").withColumn("policy", F.coalesce("policy", F.lit(rules.fallback)))
+    return rules.join(rows, "left").withColumn(
+        "policy", F.coalesce("policy", F.lit(rules.fallback))
+    )
 
 
 def with_schedule(

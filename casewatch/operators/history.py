@@ -43,7 +43,9 @@ def moves(changes: DataFrame) -> DataFrame:
     return (
         stays(changes)
         .where("next_state IS NOT NULL")
-        .selectExpr("case_id", "state AS from_state", "next_state AS to_state", "left_at AS moved_at")
+        .selectExpr(
+            "case_id", "state AS from_state", "next_state AS to_state", "left_at AS moved_at"
+        )
     )
 
 

@@ -13,6 +13,6 @@ from casewatch.functions.states import precedence
 def newest_per_key(
     changes: DataFrame, key: str, *arrival: str, also: Sequence[Column] = ()
 ) -> DataFrame:
-    """``key``, the struct ``newest`` and any other aggregates; ties go to the first by ``arrival``."""
+    """``key``, the struct ``newest`` and any other aggregates; the first to arrive wins a tie."""
     values = F.expr(f"struct({', '.join(name for name in changes.columns if name != key)})")
     return changes.groupBy(key).agg(F.max_by(values, precedence(*arrival)).alias("newest"), *also)

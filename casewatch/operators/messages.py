@@ -37,9 +37,6 @@ class Intake:
         invalid = self.parsed.where("msg_value IS NOT NULL")
         return invalid.selectExpr(*MESSAGE_LOG.columns, "problems")
 
-    def last_seq(self) -> int | None:
-        return self.parsed.agg(F.max("seq")).first()[0]
-
 
 def classify_events(log: DataFrame, read_fields_of: Kinds = ()) -> DataFrame:
     """Parse every message once, adding its ``kind`` and its top-level ``fields``."""

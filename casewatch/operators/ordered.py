@@ -115,7 +115,7 @@ class OrderedRows:
         in_key = Window.partitionBy(*self.keys, "_hot").orderBy("_slice")
         return (
             values.where("_hot")
-            .groupBy(*self.keys, "_hot", "_slice")
+            .groupBy("_slice", "_hot", *self.keys)
             .agg(*(s.summary(name, place).alias(name) for name, s in scans.items()))
             .select(
                 *self.keys,

@@ -54,6 +54,6 @@ def apply_payment_changes(payments: DataFrame, usable: DataFrame) -> DataFrame:
 
 
 def latest_payments(payments: DataFrame, usable: DataFrame, rules: Rules) -> DataFrame:
-    """``apply_payment_changes`` with a deadline for each changed payment whose status has a policy."""
+    """``apply_payment_changes`` with new deadlines; a status without a policy gets none."""
     merged = apply_payment_changes(payments, usable)
     return assign_deadlines(merged, rules, where=F.isnotnull("change_id"))

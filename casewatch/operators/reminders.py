@@ -19,7 +19,13 @@ PAYMENT_REMINDER = "payment_reminder"
 RECONCILIATION_REQUEST = "reconciliation_request"
 
 # The columns that each outgoing message carries besides its event name and the person.
-_SENDING = ("changed_at", "changed_nanos", "reminder_count", "last_sent_at AS sent_at", "next_reminder_at")
+_SENDING = (
+    "changed_at",
+    "changed_nanos",
+    "reminder_count",
+    "last_sent_at AS sent_at",
+    "next_reminder_at",
+)
 _MESSAGE_FIELDS = {
     CASE_REMINDER: ("case_id", "employer_id", "state", *_SENDING),
     PAYMENT_REMINDER: ("payment_id", "employer_id", "payment_type", "status", *_SENDING),
@@ -80,7 +86,9 @@ def advance_through_runs(cases: DataFrame, rules: Rules, runs: Sequence[datetime
     sendings = "array<struct<last_sent_at: timestamp_ntz, next_reminder_at: timestamp_ntz>>"
 
     def after_run(sent: Column, run_at: Column) -> Column:
-        deadline = F.coalesce(F.try_element_at(sent, F.lit(-1))["next_reminder_at"], "next_reminder_at")
+        deadline = F.coalesce(
+            F.try_element_at(sent, F.lit(-1))["next_reminder_at"], "next_reminder_at"
+        )
         due = (deadline <= run_at) & (F.isnull("last_sent_at") | (F.col("last_sent_at") < run_at))
         drawn = bind(
             schedule.allowed_from(run_at, F.lit(0)),
@@ -119,7 +127,9 @@ def sent_in_runs(advanced: DataFrame) -> DataFrame:
 
 def message_text(event_name: str) -> Column:
     """The JSON of an outgoing message. It is the same in a rerun, so receivers can spot repeats."""
-    fields = ", ".join([f"'{event_name}' AS `@event_name`", "person_id", *_MESSAGE_FIELDS[event_name]])
+    fields = ", ".join(
+        [f"'{event_name}' AS `@event_name`", "person_id", *_MESSAGE_FIELDS[event_name]]
+    )
     micros = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
     return F.to_json(F.expr(f"struct({fields})"), micros)
 

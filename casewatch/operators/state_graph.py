@@ -87,7 +87,9 @@ def _eliminate_some(edges: DataFrame, attempt: int) -> tuple[DataFrame, DataFram
     staying = materialize(outranked.distinct())
     exits = materialize(lookup_stored(edges, staying, ["source"], "left_anti"))
     others = lookup_stored(edges, staying, ["source"], "left_semi")
-    direct = lookup(others, exits.selectExpr("source AS target").distinct(), ["target"], "left_anti")
+    direct = lookup(
+        others, exits.selectExpr("source AS target").distinct(), ["target"], "left_anti"
+    )
     return exits, materialize(_merge(direct, _chain(others, exits)))
 
 
@@ -134,7 +136,9 @@ def _solve_core(edges: list[Row]) -> list[tuple]:
         best = np.maximum(best, np.outer(best[:, via], best[via]))
         moves = np.minimum(moves, np.add.outer(moves[:, via], moves[via]))
         probability[:, via], best[:, via], moves[:, via] = 0, 0, np.inf
-    cells = ((source, end, (index[source], index[end])) for source in sources for end in TERMINAL_STATES)
+    cells = (
+        (source, end, (index[source], index[end])) for source in sources for end in TERMINAL_STATES
+    )
     return [
         (source, end, min(probability[cell], 1.0), best[cell], int(moves[cell]))
         for source, end, cell in cells

@@ -25,7 +25,9 @@ def with_answers(reminders: DataFrame, changes: DataFrame) -> DataFrame:
     """
     turn = F.expr("if(next_change.state <> change.state, next_change, NULL)")
     scanned = (
-        _with_changes(reminders, changes.select("case_id", "seq", "state", "changed_at", "changed_nanos"))
+        _with_changes(
+            reminders, changes.select("case_id", "seq", "state", "changed_at", "changed_nanos")
+        )
         .scan(next_change=following("change"))
         .scan(next_turn=following(turn))
     )

@@ -1,7 +1,7 @@
 """Jobs that keep the case table.
 
-A job that reads the log takes only the messages after its committed position, so running it again
-changes nothing. Each returns the table that it wrote, with columns that show what it did.
+A job takes only the input after its committed position, so running it again changes nothing.
+Each returns the table that it wrote, with columns that show what it did.
 """
 
 from __future__ import annotations
@@ -9,7 +9,6 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from casewatch.functions.problems import has_problems
 from casewatch.functions.wire import ALL_KINDS, CHANGE, DISCARD, SNAPSHOT, Kinds
@@ -17,6 +16,7 @@ from casewatch.operators import cases
 from casewatch.operators.deadlines import Rules
 from casewatch.operators.messages import take_in
 from casewatch.operators.reminders import CASE_REMINDER, advance_case_reminders
+from casewatch.plans.positions import log_position, take_unread
 from casewatch.plans.reminders import publish_events
 from casewatch.schemas import CASES, MESSAGE_LOG, REMINDER_FEEDBACK
 from casewatch.sources.feeds import Feed
@@ -25,8 +25,10 @@ from casewatch.sources.store import TableStore, Transaction
 from casewatch.sources.tables import empty_table
 
 
-def catch_up_and_remind(site: Locations, log: DataFrame, rules: Rules, run_at: datetime) -> DataFrame:
-    """The service as a scheduled job: apply the new messages, then remind every case that is due."""
+def catch_up_and_remind(
+    site: Locations, log: DataFrame, rules: Rules, run_at: datetime
+) -> DataFrame:
+    """The service as a scheduled job: apply the new messages, then remind the due cases."""
     with site.store.transaction() as run:
         current = cases.replay(run.read(CASES), _new_mutations(run, site, log, ALL_KINDS), rules)
         written = run.write(CASES, advance_case_reminders(current, rules, run_at))
@@ -60,15 +62,18 @@ def rebuild_cases(site: Locations, log: DataFrame, rules: Rules) -> DataFrame:
     with site.store.transaction() as run:
         run.position.pop(log_position(ALL_KINDS), None)
         mutations = _new_mutations(run, site, log, ALL_KINDS)
-        return run.write(CASES, cases.replay(empty_table(log.sparkSession, CASES), mutations, rules))
+        return run.write(
+            CASES, cases.replay(empty_table(log.sparkSession, CASES), mutations, rules)
+        )
 
 
 def apply_not_reminded(site: Locations, feedback: DataFrame, rules: Rules) -> DataFrame:
     """Correct cases from replies saying that a reminder met another state than it expected."""
     with site.store.transaction() as run:
-        incomplete = cases.check_feedback(feedback).where(has_problems())
+        replies = take_unread(run, "last feedback id", feedback, "feedback_id")
+        incomplete = cases.check_feedback(replies).where(has_problems())
         run.publish(site.rejected(REMINDER_FEEDBACK), incomplete)
-        return run.write(CASES, cases.apply_not_reminded(run.read(CASES), feedback, rules))
+        return run.write(CASES, cases.apply_not_reminded(run.read(CASES), replies, rules))
 
 
 def recompute_flagged(store: TableStore, rules: Rules) -> DataFrame:
@@ -88,20 +93,8 @@ def archive_terminal_cases(store: TableStore, archive_root: str, cutoff: datetim
     return archive
 
 
-def log_position(kinds: Kinds) -> str:
-    """The name under which a store keeps the last seq applied of these kinds."""
-    return f"last seq of {', '.join(kinds)}"
-
-
-def after_seq(log: DataFrame, seq: int | None) -> DataFrame:
-    return log if seq is None else log.where(F.col("seq") > seq)
-
-
 def _new_mutations(run: Transaction, site: Locations, log: DataFrame, kinds: Kinds) -> DataFrame:
-    """Parse the messages after the position, quarantine the invalid ones, and move the position."""
-    name = log_position(kinds)
-    intake = take_in(after_seq(log, run.position.get(name)), kinds)
+    """The mutations of the unread messages; the invalid ones go to quarantine."""
+    intake = take_in(take_unread(run, log_position(kinds), log, "seq"), kinds)
     run.publish(site.rejected(MESSAGE_LOG), intake.rejected)
-    if (last_seq := intake.last_seq()) is not None:
-        run.position[name] = last_seq
     return intake.mutations

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 
 from casewatch.operators.deadlines import Rules
 from casewatch.operators.payments import latest_payments, split_usable
+from casewatch.plans.positions import take_unread
 from casewatch.schemas import PAYMENT_CHANGES, PAYMENTS
 from casewatch.sources.locations import Locations
 
 
 def track_payments(site: Locations, changes: DataFrame, rules: Rules) -> DataFrame:
-    """Merge status changes into the table and quarantine the unusable ones."""
-    usable, unusable = split_usable(changes)
+    """Merge the unread status changes into the table and quarantine the unusable ones."""
     with site.store.transaction() as run:
+        usable, unusable = split_usable(take_unread(run, "last change id", changes, "change_id"))
         run.publish(site.rejected(PAYMENT_CHANGES), unusable)
         return run.write(PAYMENTS, latest_payments(run.read(PAYMENTS), usable, rules))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from casewatch.operators.messages import project_state_changes
 from casewatch.operators.persons import person_last_activity, reconciliation_days
 from casewatch.operators.reminders import RECONCILIATION_REQUEST, as_messages
+from casewatch.plans.positions import take_unread
 from casewatch.schemas import PERSONS, Table
 from casewatch.sources.locations import Locations
 from casewatch.sources.store import TableStore
@@ -24,8 +25,8 @@ _LAST_DAY = "last day of reconciliation requests"
 def track_person_activity(store: TableStore, log: DataFrame, idle: timedelta) -> DataFrame:
     """Keep each person's latest activity, and the deadline for a reminder ``idle`` after it."""
     with store.transaction() as run:
-        merged = person_last_activity(run.read(PERSONS), project_state_changes(log), idle)
-        return run.write(PERSONS, merged)
+        changes = project_state_changes(take_unread(run, "last seq of activity", log, "seq"))
+        return run.write(PERSONS, person_last_activity(run.read(PERSONS), changes, idle))
 
 
 def request_reconciliation(

@@ -21,7 +21,9 @@ CASE_COLUMNS = ("case_id", "person_id", "employer_id", "state", "changed_at", "c
 ARCHIVE_CUTOFF = FEED_START - timedelta(weeks=2)
 
 
-def catch_up_and_remind(spark: SparkSession, data_dir: str, run_at: datetime = FEED_END) -> DataFrame:
+def catch_up_and_remind(
+    spark: SparkSession, data_dir: str, run_at: datetime = FEED_END
+) -> DataFrame:
     """Apply the whole log and make one reminder run; shows what it did to each unfinished case."""
     data = Dataset(spark, data_dir)
     written = jobs.catch_up_and_remind(data.new_site(CASES), data.log(), data.case_rules(), run_at)
@@ -142,7 +144,9 @@ def current_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_terminal_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which stored cases are finished and so are never reminded."""
-    return cases.flag_terminal_states(Dataset(spark, data_dir).table(CASES).select("case_id", "state"))
+    return cases.flag_terminal_states(
+        Dataset(spark, data_dir).table(CASES).select("case_id", "state")
+    )
 
 
 def apply_defaults(spark: SparkSession, data_dir: str, now: datetime = FEED_END) -> DataFrame:

@@ -79,12 +79,12 @@ def message_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def message_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and JSON types of every event on the topic, to notice when a sender changes them."""
+    """The fields and JSON types of every event, to notice when a sender changes them."""
     return topic.message_field_census(Dataset(spark, data_dir).log())
 
 
 def approx_active_persons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a sketch of each day's persons, and estimate daily, weekly and monthly numbers from it."""
+    """Write daily sketches of the persons, and estimate daily, weekly and monthly numbers."""
     sketches = topic.daily_person_sketches(Dataset(spark, data_dir).changes())
     return topic.active_persons(write_table(sketches, new_folder(spark, "daily-persons")))
 

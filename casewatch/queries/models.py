@@ -29,26 +29,39 @@ LAST_TWO_WEEKS = FEED_END - timedelta(weeks=2)
 LAST_THREE_WEEKS = FEED_END - timedelta(weeks=3)
 
 
-def predict_reminder_answer(spark: SparkSession, data_dir: str, split: datetime = LAST_TWO_WEEKS) -> DataFrame:
-    """For each reminder sent from ``split`` on: whether it was answered, and the predicted chance."""
+def predict_reminder_answer(
+    spark: SparkSession, data_dir: str, split: datetime = LAST_TWO_WEEKS
+) -> DataFrame:
+    """For each reminder from ``split`` on: whether it was answered, and the predicted chance."""
     data, model = Dataset(spark, data_dir), new_folder(spark, "answer-model")
-    labelled = materialize(reminder_answers.labelled_reminders(data.table(SENT_REMINDERS), data.changes()))
+    labelled = materialize(
+        reminder_answers.labelled_reminders(data.table(SENT_REMINDERS), data.changes())
+    )
     reminder_answers.train(labelled, split, model)
     later = labelled.where(F.col("sent_at") >= clock.at(split))
     return reminder_answers.score(later, model).select("reminder_id", "answered", "probability")
 
 
-def predict_stay_length(spark: SparkSession, data_dir: str, split: datetime = LAST_TWO_WEEKS) -> DataFrame:
+def predict_stay_length(
+    spark: SparkSession, data_dir: str, split: datetime = LAST_TWO_WEEKS
+) -> DataFrame:
     """For each closed stay entered from ``split`` on: its real and its predicted length."""
     model = new_folder(spark, "stay-model")
     closed = materialize(Dataset(spark, data_dir).stays().where("left_at IS NOT NULL"))
     stay_lengths.train(closed.where(F.col("left_at") < clock.at(split)), model)
-    return stay_lengths.score(closed.where(F.col("changed_at") >= clock.at(split)), model).selectExpr(
-        "seq", "case_id", "state", f"length_micros / {clock.SECOND} AS actual_seconds", "predicted_seconds"
+    later = closed.where(F.col("changed_at") >= clock.at(split))
+    return stay_lengths.score(later, model).selectExpr(
+        "seq",
+        "case_id",
+        "state",
+        f"length_micros / {clock.SECOND} AS actual_seconds",
+        "predicted_seconds",
     )
 
 
-def predict_case_discard(spark: SparkSession, data_dir: str, split: datetime = LAST_THREE_WEEKS) -> DataFrame:
+def predict_case_discard(
+    spark: SparkSession, data_dir: str, split: datetime = LAST_THREE_WEEKS
+) -> DataFrame:
     """For each case begun from ``split`` on: whether it was discarded, and the predicted risk."""
     model = new_folder(spark, "discard-model")
     new_cases = materialize(Dataset(spark, data_dir).lives().where(is_start("first_state")))
@@ -63,20 +76,26 @@ def forecast_case_activity(
 ) -> DataFrame:
     """For each hour of the week from ``split``: the changing cases, and the forecast for them."""
     changes = Dataset(spark, data_dir).changes()
-    activity = materialize(case_activity.hourly_activity(changes, start, split + timedelta(weeks=1)))
+    activity = materialize(
+        case_activity.hourly_activity(changes, start, split + timedelta(weeks=1))
+    )
     is_earlier = F.col("hour_start") < clock.at(split)
     profile = case_activity.weekly_profile(activity.where(is_earlier))
     return case_activity.forecast(activity.where(~is_earlier), profile)
 
 
 def segment_employers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Employers in four segments by how their cases fare, to find where cases stall or are dropped."""
+    """Employers in four segments by how their cases fare, to find where cases stall or drop."""
     outcomes = materialize(employer_segments.employer_outcomes(Dataset(spark, data_dir).lives()))
-    centres = write_table(employer_segments.segment_centres(outcomes), new_folder(spark, "segment-centres"))
+    centres = write_table(
+        employer_segments.segment_centres(outcomes), new_folder(spark, "segment-centres")
+    )
     return employer_segments.assign_segments(outcomes, centres)
 
 
-def unusual_case_paths(spark: SparkSession, data_dir: str, split: datetime = LAST_TWO_WEEKS) -> DataFrame:
+def unusual_case_paths(
+    spark: SparkSession, data_dir: str, split: datetime = LAST_TWO_WEEKS
+) -> DataFrame:
     """How surprising each case's moves from ``split`` on are, given all earlier moves."""
     model = new_folder(spark, "move-counts")
     moves = materialize(history.moves(Dataset(spark, data_dir).changes()))
@@ -92,7 +111,9 @@ def tune_reminder_policies(
     split: datetime = LAST_TWO_WEEKS,
     now: datetime = FEED_END,
 ) -> DataFrame:
-    """A proposed first delay and back-off for each state, with its estimated effect on later stays."""
+    """A proposed first delay and back-off for each state, and its effect on later stays."""
     data = Dataset(spark, data_dir)
     covered = data.stays().where(F.col("changed_at") >= clock.at(archive_start))
-    return policy_tuning.tune_policies(covered, data.table(SENT_REMINDERS), data.case_rules(), split, now)
+    return policy_tuning.tune_policies(
+        covered, data.table(SENT_REMINDERS), data.case_rules(), split, now
+    )

@@ -18,7 +18,10 @@ INCIDENT = datetime(2024, 3, 13, 14)
 
 
 def request_reconciliation(
-    spark: SparkSession, data_dir: str, day: date = TODAY, cycle_days: int = RECONCILIATION_CYCLE_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    day: date = TODAY,
+    cycle_days: int = RECONCILIATION_CYCLE_DAYS,
 ) -> DataFrame:
     """Plan and publish one whole cycle of snapshot requests; one row per person."""
     data = Dataset(spark, data_dir)
@@ -28,20 +31,27 @@ def request_reconciliation(
 
 
 def reconciliation_coverage(
-    spark: SparkSession, data_dir: str, day: date = TODAY, cycle_days: int = RECONCILIATION_CYCLE_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    day: date = TODAY,
+    cycle_days: int = RECONCILIATION_CYCLE_DAYS,
 ) -> DataFrame:
-    """Who has not been reconciled within the last cycle, and how much has happened to them since."""
+    """Who has not been reconciled within the last cycle, and how much has happened since."""
     data = Dataset(spark, data_dir)
     snapshots = messages.snapshot_headers(data.log())
     due_before = day - timedelta(days=cycle_days)
-    return reports.reconciliation_coverage(data.table(PERSONS), data.changes(), snapshots, due_before)
+    return reports.reconciliation_coverage(
+        data.table(PERSONS), data.changes(), snapshots, due_before
+    )
 
 
 def snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the case table had drifted when each snapshot came."""
     data = Dataset(spark, data_dir)
     log = data.log()
-    return reports.snapshot_drift(data.table(CASES), messages.mutations(log), messages.snapshot_headers(log))
+    return reports.snapshot_drift(
+        data.table(CASES), messages.mutations(log), messages.snapshot_headers(log)
+    )
 
 
 def cases_omitted_by_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

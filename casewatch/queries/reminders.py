@@ -24,7 +24,9 @@ WORKING_DAY_RUNS = tuple(FEED_START.replace(hour=hour) for hour in range(8, 19))
 _PAYMENT_COLUMNS = ("payment_id", "person_id", "payment_type", "status", "due_at", "reminder_count")
 
 
-def send_case_reminders(spark: SparkSession, data_dir: str, run_at: datetime = CASE_RUN) -> DataFrame:
+def send_case_reminders(
+    spark: SparkSession, data_dir: str, run_at: datetime = CASE_RUN
+) -> DataFrame:
     """Remind the cases that are due; one row per reminder, with the message that went out."""
     data = Dataset(spark, data_dir)
     written = jobs.send_case_reminders(data.new_site(CASES), data.case_rules(), run_at)
@@ -41,13 +43,17 @@ def send_case_reminders(spark: SparkSession, data_dir: str, run_at: datetime = C
     )
 
 
-def send_person_reminders(spark: SparkSession, data_dir: str, run_at: datetime = PERSON_RUN) -> DataFrame:
+def send_person_reminders(
+    spark: SparkSession, data_dir: str, run_at: datetime = PERSON_RUN
+) -> DataFrame:
     """Remind the idle persons; shows the whole person table after the run."""
     written = jobs.send_person_reminders(Dataset(spark, data_dir).new_site(PERSONS), run_at)
     return written.select("person_id", "last_activity_at", "reminded", "next_reminder_at")
 
 
-def send_payment_reminders(spark: SparkSession, data_dir: str, run_at: datetime = PAYMENT_RUN) -> DataFrame:
+def send_payment_reminders(
+    spark: SparkSession, data_dir: str, run_at: datetime = PAYMENT_RUN
+) -> DataFrame:
     """Remind the payments that are due; one row per reminder."""
     data = Dataset(spark, data_dir)
     written = jobs.send_payment_reminders(data.new_site(PAYMENTS), data.payment_rules(), run_at)
@@ -57,7 +63,7 @@ def send_payment_reminders(spark: SparkSession, data_dir: str, run_at: datetime
 def hourly_reminder_runs(
     spark: SparkSession, data_dir: str, runs: Sequence[datetime] = WORKING_DAY_RUNS
 ) -> DataFrame:
-    """Make a day's scheduled runs, each from the state that the last one left; one row per reminder."""
+    """Make a day's scheduled runs, each going on from the last; one row per reminder."""
     data = Dataset(spark, data_dir)
     return jobs.make_scheduled_runs(data.new_site(CASES), data.case_rules(), runs).select(
         "case_id", F.col("last_sent_at").alias("run_at"), "state", "reminder_count", deadline_text()
@@ -72,26 +78,36 @@ def publish_events(spark: SparkSession, data_dir: str, run_at: datetime = CASE_R
     return site.messages(CASE_REMINDER).read(spark)
 
 
-def due_case_reminders(spark: SparkSession, data_dir: str, run_at: datetime = CASE_RUN) -> DataFrame:
+def due_case_reminders(
+    spark: SparkSession, data_dir: str, run_at: datetime = CASE_RUN
+) -> DataFrame:
     """A preview of the cases that a run would remind."""
     due = reminders.due_case_reminders(Dataset(spark, data_dir).table(CASES), run_at)
-    return due.selectExpr("case_id", "person_id", "state", "reminder_count", "next_reminder_at AS due_at")
+    return due.selectExpr(
+        "case_id", "person_id", "state", "reminder_count", "next_reminder_at AS due_at"
+    )
 
 
-def advance_case_reminders(spark: SparkSession, data_dir: str, run_at: datetime = CASE_RUN) -> DataFrame:
+def advance_case_reminders(
+    spark: SparkSession, data_dir: str, run_at: datetime = CASE_RUN
+) -> DataFrame:
     """A preview of every case's count and deadline after a run."""
     data = Dataset(spark, data_dir)
     advanced = reminders.advance_case_reminders(data.table(CASES), data.case_rules(), run_at)
     return advanced.select("case_id", "state", "reminded", "reminder_count", deadline_text())
 
 
-def due_person_reminders(spark: SparkSession, data_dir: str, run_at: datetime = PERSON_RUN) -> DataFrame:
+def due_person_reminders(
+    spark: SparkSession, data_dir: str, run_at: datetime = PERSON_RUN
+) -> DataFrame:
     """A preview of the persons that a run would remind."""
     marked = persons.due_person_reminders(Dataset(spark, data_dir).table(PERSONS), run_at)
     return marked.where("reminded").select("person_id", "last_activity_at", "due_at")
 
 
-def due_payment_reminders(spark: SparkSession, data_dir: str, run_at: datetime = PAYMENT_RUN) -> DataFrame:
+def due_payment_reminders(
+    spark: SparkSession, data_dir: str, run_at: datetime = PAYMENT_RUN
+) -> DataFrame:
     """A preview of the payments that a run would remind, with their new counts."""
     data = Dataset(spark, data_dir)
     marked = reminders.due_payment_reminders(data.table(PAYMENTS), data.payment_rules(), run_at)
@@ -111,12 +127,17 @@ def stale_reminders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missed_reminders(
-    spark: SparkSession, data_dir: str, archive_start: datetime = ARCHIVE_START, now: datetime = FEED_END
+    spark: SparkSession,
+    data_dir: str,
+    archive_start: datetime = ARCHIVE_START,
+    now: datetime = FEED_END,
 ) -> DataFrame:
     """A service-level check: stays that outlasted their deadline and were never reminded."""
     data = Dataset(spark, data_dir)
     sent, deleted = data.table(SENT_REMINDERS), deleted_case_ids(data.log())
-    return reports.missed_reminders(data.stays(), sent, deleted, data.case_rules(), archive_start, now)
+    return reports.missed_reminders(
+        data.stays(), sent, deleted, data.case_rules(), archive_start, now
+    )
 
 
 def reminder_sequence_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,9 +49,8 @@ def stream_route_and_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     _run(partial(messages.start_routing, site), seq=data.log())
     accepted = messages.accepted_feed(site).read(spark)
     rejected = site.rejected(messages.ROUTED).read(spark)
-    return accepted.selectExpr("seq", "kind", "'accepted' AS destination", "upserts", "deletes").union(
-        rejected.selectExpr("seq", "kind", "'quarantine'", "0", "0")
-    )
+    passed = accepted.selectExpr("seq", "kind", "'accepted' AS destination", "upserts", "deletes")
+    return passed.union(rejected.selectExpr("seq", "kind", "'quarantine'", "0", "0"))
 
 
 def stream_change_deadlines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +79,9 @@ def stream_state_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(messages.STATE_RATES)
 
 
-def stream_idle_persons(spark: SparkSession, data_dir: str, idle: timedelta = IDLE_PERIOD) -> DataFrame:
+def stream_idle_persons(
+    spark: SparkSession, data_dir: str, idle: timedelta = IDLE_PERIOD
+) -> DataFrame:
     """The spells of activity after which a person went quiet and was reminded."""
     data = Dataset(spark, data_dir)
     site = data.new_site()

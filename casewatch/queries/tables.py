@@ -28,13 +28,17 @@ _PAYMENT_COLUMNS = (
 )
 
 
-def track_person_activity(spark: SparkSession, data_dir: str, idle: timedelta = IDLE_PERIOD) -> DataFrame:
+def track_person_activity(
+    spark: SparkSession, data_dir: str, idle: timedelta = IDLE_PERIOD
+) -> DataFrame:
     """The person table after the log, with each person's latest activity and idle deadline."""
     data = Dataset(spark, data_dir)
     return person_jobs.track_person_activity(data.new_site(PERSONS).store, data.log(), idle)
 
 
-def person_last_activity(spark: SparkSession, data_dir: str, idle: timedelta = IDLE_PERIOD) -> DataFrame:
+def person_last_activity(
+    spark: SparkSession, data_dir: str, idle: timedelta = IDLE_PERIOD
+) -> DataFrame:
     """A preview of the person rows that the log would insert or update."""
     data = Dataset(spark, data_dir)
     merged = persons.person_last_activity(data.table(PERSONS), data.changes(), idle)
@@ -67,7 +71,9 @@ def state_table_io(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verify a backup: each table's restored row count, and whether its checksum is intact."""
     data = Dataset(spark, data_dir)
     sides = (
-        rows.selectExpr(f"'{_short_name(table)}' AS table_name", f"{sign} AS sign", "xxhash64(*) AS digest")
+        rows.selectExpr(
+            f"'{_short_name(table)}' AS table_name", f"{sign} AS sign", "xxhash64(*) AS digest"
+        )
         for table, restored in _restored(data).items()
         for sign, rows in ((1, restored), (-1, data.table(table)))
     )

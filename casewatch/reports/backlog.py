@@ -43,7 +43,9 @@ def daily_state_backlog(
     return (
         steps.groupBy("state", "day")
         .agg(F.expr("sum(step) AS step"))
-        .withColumns({"case_count": F.sum("step").over(by_day), "until": F.lead("day", 1, days).over(by_day)})
+        .withColumns(
+            {"case_count": F.sum("step").over(by_day), "until": F.lead("day", 1, days).over(by_day)}
+        )
         .where("case_count > 0")
         .selectExpr("explode(sequence(day, until - 1)) AS day", "state", "case_count")
         .select(F.date_add(F.lit(first_day), "day").alias("report_day"), "state", "case_count")
@@ -111,14 +113,16 @@ def audit_sample(cases: DataFrame, per_state: int = 20, seed: int = 0) -> DataFr
     """A repeatable uniform sample of each state's unfinished cases, weighted up to the whole."""
     unfinished = cases.where(~is_terminal()).select("case_id", "state")
     populations = unfinished.groupBy("state").agg(F.expr("count(*) AS population"))
-    drawn = _first_per_state(unfinished, per_state, F.xxhash64(F.lit(seed), "case_id"), F.col("case_id"))
+    drawn = _first_per_state(
+        unfinished, per_state, F.xxhash64(F.lit(seed), "case_id"), F.col("case_id")
+    )
     return drawn.join(populations, "state").selectExpr(
         "case_id", "state", "population", f"population / least(population, {per_state}) AS weight"
     )
 
 
 def _first_per_state(cases: DataFrame, limit: int, *order: Column) -> DataFrame:
-    """Spark applies a limit on a row number before the shuffle too, so a large state stays small."""
+    """Spark also applies a row number limit before the shuffle, so a large state is no burden."""
     place = F.row_number().over(Window.partitionBy("state").orderBy(*order))
     return cases.withColumn("place", place).where(F.col("place") <= limit)
 
@@ -128,7 +132,9 @@ def person_overview(cases: DataFrame, persons: DataFrame, payments: DataFrame) -
     shared = ("person_id", "next_reminder_at")
     rows = (
         cases.select(*shared, "employer_id", is_terminal().alias("finished"))
-        .unionByName(payments.selectExpr(*shared, "employer_id", "1 AS payment"), allowMissingColumns=True)
+        .unionByName(
+            payments.selectExpr(*shared, "employer_id", "1 AS payment"), allowMissingColumns=True
+        )
         .unionByName(persons.select(*shared, "last_activity_at"), allowMissingColumns=True)
     )
     pending = F.expr("finished IS NOT TRUE") & (F.year("next_reminder_at") != NEVER.year)
@@ -150,7 +156,9 @@ def linked_person_ids(sightings: DataFrame) -> DataFrame:
     """
     pairs = materialize(sightings.select("case_id", "person_id").distinct())
     shared = pairs.groupBy("case_id").agg(F.expr("min(person_id) AS a"), F.expr("count(*) AS ids"))
-    links = lookup(pairs, shared.where("ids > 1"), ["case_id"], "inner").selectExpr("a", "person_id AS b")
+    links = lookup(pairs, shared.where("ids > 1"), ["case_id"], "inner").selectExpr(
+        "a", "person_id AS b"
+    )
     members = connected_components(links).toDF("person_id", "component")
     groups = members.groupBy("component").agg(
         F.expr("min(person_id) AS group_id"), F.expr("count(*) AS group_size")

@@ -26,7 +26,9 @@ def deadline_audit(cases: DataFrame, rules: Rules) -> DataFrame:
         .when(deadline > schedule.latest(allowed), "late")
         .otherwise("impossible")
     )
-    unreminded = with_schedule(cases.where("reminder_count = 0"), rules, "changed_at", "changed_nanos")
+    unreminded = with_schedule(
+        cases.where("reminder_count = 0"), rules, "changed_at", "changed_nanos"
+    )
     return unreminded.withColumn("verdict", verdict).drop("schedule")
 
 
@@ -40,7 +42,9 @@ def scheduled_reminder_load(
         "payment_reminders": payments,
     }
     in_plan = F.col("next_reminder_at") < clock.at(start + timedelta(hours=hours))
-    hour = F.greatest(div(clock.micros_between(clock.at(start), "next_reminder_at"), HOUR), F.lit(0))
+    hour = F.greatest(
+        div(clock.micros_between(clock.at(start), "next_reminder_at"), HOUR), F.lit(0)
+    )
     rows = cases.sparkSession.range(hours).selectExpr("id AS hour", "string(NULL) AS source")
     for name, table in tables.items():
         rows = rows.union(table.where(in_plan).select(hour, F.lit(name)))
@@ -70,7 +74,13 @@ def expected_reminder_load(entries: DataFrame, rules: Rules) -> DataFrame:
         .where("policy <> 'never'")
         .groupBy("policy", "schedule.hours", hour_of_week)
         .agg(F.expr("min(schedule.anchor) AS anchor"), F.expr("count(*) AS entries"))
-        .selectExpr("policy", "anchor", "entries / size(hours) AS weight", "explode(hours) AS delay")
-        .groupBy("policy", (F.weekday(deadline) + 1).alias("day_of_week"), F.hour(deadline).alias("hour_of_day"))
+        .selectExpr(
+            "policy", "anchor", "entries / size(hours) AS weight", "explode(hours) AS delay"
+        )
+        .groupBy(
+            "policy",
+            (F.weekday(deadline) + 1).alias("day_of_week"),
+            F.hour(deadline).alias("hour_of_day"),
+        )
         .agg(F.expr("sum(weight) AS expected"))
     )

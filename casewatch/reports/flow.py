@@ -90,7 +90,9 @@ def looping_cases(
     """
     joins_and_leaves = F.array(
         F.struct(F.col("changed_at").alias("at"), F.lit(1).alias("step")),
-        F.struct(clock.plus("changed_at", clock.length(window) + 1).alias("at"), F.lit(-1).alias("step")),
+        F.struct(
+            clock.plus("changed_at", clock.length(window) + 1).alias("at"), F.lit(-1).alias("step")
+        ),
     )
     steps = entries.select("case_id", "state", "seq", F.inline(joins_and_leaves))
     return (
@@ -113,7 +115,9 @@ def case_cohort_outcomes(lives: DataFrame) -> DataFrame:
         clock.week_of("first_at").alias("week"),
         F.col("first_state").alias("start_state"),
         "discarded",
-        F.when(~F.col("discarded"), clock.micros_between("first_at", "finished_at")).alias("micros"),
+        F.when(
+            ~F.col("discarded"), clock.micros_between("first_at", "finished_at")
+        ).alias("micros"),
     )
     counts = F.expr("count(*) AS cases"), F.expr("count_if(discarded) AS dropped")
     return (
@@ -138,7 +142,9 @@ def common_case_paths(changes: DataFrame) -> DataFrame:
         changes.groupBy("case_id", "state")
         .agg(F.expr("min(struct(changed_at, changed_nanos, seq)) AS first"))
         .groupBy("case_id")
-        .agg(F.expr("array_join(sort_array(collect_list(struct(first, state))).state, '>') AS path"))
+        .agg(
+            F.expr("array_join(sort_array(collect_list(struct(first, state))).state, '>') AS path")
+        )
         .groupBy("path")
         .agg(F.expr("count(*) AS case_count"), F.expr("min(case_id) AS example_case_id"))
     )

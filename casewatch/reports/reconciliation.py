@@ -30,7 +30,9 @@ def snapshot_drift(cases: DataFrame, mutations: DataFrame, snapshots: DataFrame)
         change_feed(cases, mutations)
         .where("kind = 'snapshot'")
         .groupBy("seq", "case_id")
-        .agg(F.expr("min_by(before, position) AS before"), F.expr("max_by(after, position) AS after"))
+        .agg(
+            F.expr("min_by(before, position) AS before"), F.expr("max_by(after, position) AS after")
+        )
         .groupBy("seq")
         .agg(*(F.expr(f"count_if({holds}) AS {name}") for name, holds in findings.items()))
     )
@@ -39,7 +41,9 @@ def snapshot_drift(cases: DataFrame, mutations: DataFrame, snapshots: DataFrame)
     )
 
 
-def cases_omitted_by_snapshot(cases: DataFrame, mutations: DataFrame, snapshots: DataFrame) -> DataFrame:
+def cases_omitted_by_snapshot(
+    cases: DataFrame, mutations: DataFrame, snapshots: DataFrame
+) -> DataFrame:
     """Orphans: current cases that are older than their person's latest snapshot but not in it."""
     latest = snapshots.groupBy("person_id").agg(
         F.expr("max(seq) AS snapshot_seq"), F.expr("max_by(snapshot_at, seq) AS snapshot_at")
@@ -75,7 +79,9 @@ def cases_as_of(cases: DataFrame, mutations: DataFrame, moment: datetime) -> Dat
     then = clock.at(moment)
     known = current_cases(cases, mutations.where(clock.wall_clock("arrived_at") < then))
     row = ("case_id", "state", "changed_at", "changed_nanos")
-    upserts = mutations.where("action = 'upsert'").selectExpr(*row, "1 AS logged", "seq", "position")
+    upserts = mutations.where("action = 'upsert'").selectExpr(
+        *row, "1 AS logged", "seq", "position"
+    )
     evidence = upserts.unionByName(cases.selectExpr(*row, "0 AS logged"), allowMissingColumns=True)
     earlier = evidence.where(F.col("changed_at") < then)
     actual = newest_per_key(earlier, "case_id", "logged", "seq", "position")
@@ -89,7 +95,9 @@ def cases_as_of(cases: DataFrame, mutations: DataFrame, moment: datetime) -> Dat
     )
 
 
-def payment_snapshot_drift(payments: DataFrame, usable_changes: DataFrame, listed: DataFrame) -> DataFrame:
+def payment_snapshot_drift(
+    payments: DataFrame, usable_changes: DataFrame, listed: DataFrame
+) -> DataFrame:
     """The payments whose newest snapshot status is not the tracked one, and which side is ahead."""
     row = ("payment_id", "status", "changed_at", "changed_nanos")
     changes = usable_changes.select(*row, "change_id", "arrived_at")
@@ -119,7 +127,7 @@ def payment_snapshot_drift(payments: DataFrame, usable_changes: DataFrame, liste
 def reconciliation_coverage(
     persons: DataFrame, changes: DataFrame, snapshots: DataFrame, due_before: date
 ) -> DataFrame:
-    """Each person's last snapshot and the changes since; ``overdue`` if none is from ``due_before`` on."""
+    """Each person's last snapshot and the changes since; one before ``due_before`` is overdue."""
     latest = materialize(
         snapshots.groupBy("person_id").agg(
             F.expr("count(*) AS snapshots"),

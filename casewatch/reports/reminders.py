@@ -20,8 +20,10 @@ GRACE = 5 * MINUTE
 SERIES_KEY = ("case_id", "state", "changed_at")
 
 
-def reminder_effectiveness(reminders: DataFrame, changes: DataFrame, last_attempt: int = 10) -> DataFrame:
-    """How often and how fast reminders are answered, by state and attempt; late attempts are pooled."""
+def reminder_effectiveness(
+    reminders: DataFrame, changes: DataFrame, last_attempt: int = 10
+) -> DataFrame:
+    """How often and how fast reminders are answered, by state and attempt up to the last."""
     sent = reminders.select("reminder_id", "case_id", "state", "reminder_number", "sent_at")
     return (
         with_answers(sent, changes)
@@ -30,7 +32,9 @@ def reminder_effectiveness(reminders: DataFrame, changes: DataFrame, last_attemp
             F.expr("count(*) AS reminders"),
             F.expr("count(answer) AS answered"),
             F.expr("count(answer) / count(*) AS answer_rate"),
-            (F.avg(clock.micros_between("sent_at", "answer.changed_at")) / SECOND).alias("mean_answer_seconds"),
+            (F.avg(clock.micros_between("sent_at", "answer.changed_at")) / SECOND).alias(
+                "mean_answer_seconds"
+            ),
         )
     )
 
@@ -78,12 +82,14 @@ def missed_reminders(
     return (
         lookup(overdue, deleted_cases, ["case_id"], "left_anti")
         .join(reminders.select(*SERIES_KEY).distinct(), list(SERIES_KEY), "left_anti")
-        .selectExpr("seq", "case_id", "state", "changed_at AS entered_at", "latest_due_at", "ended_at")
+        .selectExpr(
+            "seq", "case_id", "state", "changed_at AS entered_at", "latest_due_at", "ended_at"
+        )
     )
 
 
 def reminder_sequence_audit(reminders: DataFrame, rules: Rules) -> DataFrame:
-    """Reminders that are repeated, skipped, early or late, judged by the one before in their stay."""
+    """Reminders that are repeated, skipped, early or late, judged by the one before them."""
     sent = reminders.select(*SERIES_KEY, "reminder_id", "reminder_number", "sent_at").distinct()
     paired = in_order(sent, SERIES_KEY, ["sent_at", "reminder_id"]).scan(
         previous=preceding(F.expr("struct(reminder_id, reminder_number, sent_at)"))
@@ -116,14 +122,22 @@ def reminder_outages(
     if burst > silence:
         raise ValueError("the burst can't be longer than the silence")
     length = clock.length(silence)
-    sent = reminders.select("reminder_id", "sent_at", clock.start_of("sent_at", length).alias("period"))
-    periods = sent.groupBy("period").agg(F.expr("min(sent_at) AS silent_until"), F.expr("max(sent_at) AS last"))
+    sent = reminders.select(
+        "reminder_id", "sent_at", clock.start_of("sent_at", length).alias("period")
+    )
+    periods = sent.groupBy("period").agg(
+        F.expr("min(sent_at) AS silent_until"), F.expr("max(sent_at) AS last")
+    )
     gap = clock.micros_between("silent_from", "silent_until")
     outages = (
         in_order(periods, [], ["period"])
         .scan(silent_from=preceding("last"))
         .rows.where(gap > length)
-        .select("silent_from", "silent_until", F.explode(F.array("period", clock.plus("period", length))).alias("period"))
+        .select(
+            "silent_from",
+            "silent_until",
+            F.explode(F.array("period", clock.plus("period", length))).alias("period"),
+        )
     )
     return (
         lookup(sent, outages, ["period"], "inner")

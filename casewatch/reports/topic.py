@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from casewatch.functions import clock, wire
 from casewatch.functions.columns import evaluated_once
-from casewatch.functions.json_text import typed_fields
+from casewatch.functions.json_text import json_type, tagged_entries, untagged
 from casewatch.functions.states import change_time, delivery_delay, is_late
 from casewatch.operators.messages import change_columns, classify_events
 from casewatch.operators.ordered import in_order, max_before
@@ -29,7 +29,9 @@ def message_delivery_report(log: DataFrame) -> DataFrame:
     invalid = F.when(is_ours, F.size(wire.message_problems(wire.ALL_KINDS)) > 0).otherwise(False)
     facts = materialize(
         classify_events(log, wire.ALL_KINDS)
-        .select("seq", "kind", "arrived_at", "msg_value", invalid.alias("invalid"), *change_columns())
+        .select(
+            "seq", "kind", "arrived_at", "msg_value", invalid.alias("invalid"), *change_columns()
+        )
         .withColumns({"arrival_day": clock.day_of("arrived_at"), "late": is_late()})
         .withColumn("digest", F.expr("unhex(sha2(msg_value, 256))"))
         .drop("msg_value", "arrived_at", "person_id", "employer_id", "state")
@@ -66,17 +68,32 @@ def message_delivery_report(log: DataFrame) -> DataFrame:
 
 
 def message_field_census(log: DataFrame) -> DataFrame:
-    """Which top-level fields each event carries, with which JSON types, how often and since when."""
-    event_name = "get(filter(fields, field -> field.name = '@event_name'), 0).string"
-    # A null field stands for the message itself, so one aggregate counts messages as well.
-    counted = (
-        log.select("seq", evaluated_once(typed_fields(F.col("msg_value"))).alias("fields"))
-        .where("fields IS NOT NULL")
-        .selectExpr("seq", "fields", f"coalesce({event_name}, '') AS event_name")
-        .selectExpr("seq", "event_name", "explode(array_append(fields, NULL)) AS field")
-        .groupBy("event_name", F.expr("field.name AS field_name"), "field.json_type")
+    """Which top-level fields each event carries, with which JSON types, how often and since when.
+
+    Messages are counted by their shape first, so only the few distinct shapes are taken apart.
+    """
+    event = "try_element_at(filter(entries, entry -> entry.key = 's@event_name'), -1).value"
+    shapes = (
+        log.select("seq", evaluated_once(tagged_entries(F.col("msg_value"))).alias("entries"))
+        .where("entries IS NOT NULL")
+        .groupBy(
+            F.coalesce(untagged(F.expr(event)), F.lit("")).alias("event_name"),
+            F.expr("entries.key AS names"),
+            F.expr("transform(entries.value, value -> left(value, 1)) AS initials"),
+        )
         .agg(F.expr("count(*) AS messages"), F.expr("min(seq) AS first_seq"))
     )
+    # A null name stands for the message itself, so the same aggregate counts each event.
+    counted = (
+        shapes.selectExpr("*", "posexplode(array_append(names, NULL)) AS (place, name)")
+        .where("array_contains(slice(names, place + 2, size(names)), name) IS NOT TRUE")
+        .groupBy(
+            "event_name",
+            untagged(F.col("name")).alias("field_name"),
+            json_type(F.get("initials", "place")).alias("json_type"),
+        )
+        .agg(F.expr("sum(messages) AS messages"), F.expr("min(first_seq) AS first_seq"))
+    )
     share = F.col("messages") / F.max("messages").over(Window.partitionBy("event_name"))
     return (
         counted.withColumn("share", share)
@@ -97,7 +114,7 @@ def daily_person_sketches(changes: DataFrame) -> DataFrame:
 def active_persons(sketches: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> DataFrame:
     """Estimate the distinct persons in the ``spans`` of days that end on each sketched day."""
     estimates = (
-        f"hll_sketch_estimate(hll_union_agg(persons) FILTER (WHERE age < {days})) AS persons_{days}d"
+        f"hll_sketch_estimate(hll_union_agg(if(age < {days}, persons, NULL))) AS persons_{days}d"
         for days in spans
     )
     return (
@@ -111,7 +128,9 @@ def active_persons(sketches: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> Da
 def delivery_delay_percentiles(changes: DataFrame) -> DataFrame:
     """Per arrival day, how late changes arrive. Ranks are off by at most a ten-thousandth."""
     return (
-        changes.select(clock.day_of("arrived_at").alias("arrival_day"), delivery_delay().alias("delay"))
+        changes.select(
+            clock.day_of("arrived_at").alias("arrival_day"), delivery_delay().alias("delay")
+        )
         .groupBy("arrival_day")
         .agg(
             F.expr("count(*) AS changes"),
@@ -130,7 +149,7 @@ def delivery_delay_percentiles(changes: DataFrame) -> DataFrame:
 
 
 def flooding_keys(changes: DataFrame, share: float = 0.01) -> DataFrame:
-    """The persons, cases and employers with at least ``share`` of the changes; none under half that.
+    """The persons, cases and employers with ``share`` of the changes; none under half of that.
 
     Frequent-item sketches find them in one pass and fixed memory, with no shuffle by key. A sketch
     that tracks m items errs by less than 3.5 / m of the total, here under a tenth of ``share``.

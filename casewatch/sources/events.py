@@ -66,7 +66,7 @@ def from_broker_records(records: DataFrame) -> DataFrame:
 
 
 def _use_all_cores(log: DataFrame) -> DataFrame:
-    """Spread out a log that is too small to give every core a split; parsing it is the slow part."""
+    """Spread out a log too small to give every core a split, as parsing is the slow part."""
     cores = log.sparkSession.sparkContext.defaultParallelism
     is_small = stored_bytes(log) < cores * _SMALL_LOG_BYTES_PER_CORE
     return log.repartition(cores, "seq") if is_small else log

@@ -13,12 +13,13 @@ from __future__ import annotations
 import json
 from bisect import bisect_left
 from collections.abc import Iterator, Mapping
+from concurrent.futures import Executor, Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
-from functools import reduce
 from typing import Any
 from uuid import uuid4
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,11 +82,12 @@ class TableStore:
         rows = read_table(self.spark, table, base)
         if not patches:
             return rows
-        reader = self.spark.read.schema(f"{table.ddl}, removed boolean")
-        layers = (reader.parquet(path).selectExpr("*", f"{n} AS n") for n, path in enumerate(patches))
-        patched = reduce(DataFrame.unionByName, layers)
-        newest = patched.groupBy(*table.key).agg(F.expr("max_by(struct(*), n) AS newest"))
-        present = newest.select("newest.*").where("NOT removed").drop("removed", "n")
+        patched = self.spark.read.schema(f"{table.ddl}, removed boolean").parquet(*patches)
+        # Folder names sort in the order of writing, so the greatest path is the last patch.
+        last = patched.groupBy(*table.key).agg(
+            F.expr("max_by(struct(*), _metadata.file_path) AS last")
+        )
+        present = last.where("NOT last.removed").selectExpr("last.* EXCEPT (removed)")
         return rows.join(patched, list(table.key), "left_anti").unionByName(present)
 
     def path_of(self, folder: str) -> str:
@@ -103,7 +105,11 @@ class TableStore:
         """Build the next version, and commit it if the block ends without an error."""
         last = self.recover()
         manifest = Manifest(last.version + 1, last.tables, last.position)
-        yield Transaction(self, manifest)
+        with ThreadPoolExecutor() as background:
+            run = Transaction(self, manifest, background)
+            yield run
+            for publication in run.publications:
+                publication.result()
         draft = f"{self.root}/versions/_draft-{uuid4().hex}"
         self.files.write_text(draft, json.dumps(asdict(manifest), indent=2))
         self.files.rename(draft, self._manifest_path(manifest.version))
@@ -125,16 +131,18 @@ class TableStore:
 
 
 class Transaction:
-    """The writes of one run. Each returns its rows as written, so nothing is computed twice.
+    """The writes of one run. Table rows come back as written, so nothing is computed twice.
 
     Table rows may carry extra columns that say what the run did to them. These stay in the files
     as an audit trail and are no part of the table.
     """
 
-    def __init__(self, store: TableStore, manifest: Manifest):
+    def __init__(self, store: TableStore, manifest: Manifest, background: Executor):
         self.store = store
         self.manifest = manifest
         self.position = manifest.position
+        self.publications: list[Future[str]] = []
+        self._background = background
 
     def read(self, table: Table) -> DataFrame:
         """A table with this run's writes so far."""
@@ -155,8 +163,17 @@ class Transaction:
         marked = rows.withColumn("removed", F.lit(removed))
         return self._add_folder(table, marked, on_top_of=self.manifest.tables[table.name])
 
-    def publish(self, feed: Feed, rows: DataFrame) -> DataFrame:
-        """Add rows to a feed when the run commits. The result is readable until then."""
+    def publish(self, feed: Feed, rows: DataFrame) -> Future[str]:
+        """Add rows to a feed when the run commits.
+
+        They are written alongside the run's other work. The result is the hidden folder in which
+        they wait for the commit.
+        """
+        stage = inheritable_thread_target(rows.sparkSession)(self._stage)
+        self.publications.append(self._background.submit(stage, feed, rows))
+        return self.publications[-1]
+
+    def _stage(self, feed: Feed, rows: DataFrame) -> str:
         files = self.store.files
         public = files.absolute(feed.path)
         name = f"{self.manifest.version:010d}-{uuid4().hex}"
@@ -170,11 +187,11 @@ class Transaction:
             parts = [f"/{part}" for part in files.subfolders(staged)]
         for part in parts:
             self.manifest.releases[staged + part] = f"{public}{part}/commit={name}"
-        return feed.read_folder(self.store.spark, staged)
+        return staged
 
     def _add_folder(self, table: Table, rows: DataFrame, on_top_of: list[str]) -> DataFrame:
         require_layout(rows, table)
-        folder = f"{table.name}/{self.manifest.version:010d}-{uuid4().hex}"
+        folder = f"{table.name}/{self.manifest.version:010d}-{len(on_top_of):03d}-{uuid4().hex}"
         written = write_table(rows, self.store.path_of(folder))
         self.manifest.tables[table.name] = [*on_top_of, folder]
         return written

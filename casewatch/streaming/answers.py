@@ -23,7 +23,9 @@ from casewatch.streaming.runner import StreamSettings, start_committing
 
 _REMINDER = ("reminder_id", "case_id", "state", "sent_at")
 _CHANGE = ("case_id", "state", "changed_at", "changed_nanos")
-SEEN_CHANGES = Table("seen_changes", {"seq": "bigint", **{name: CASES.columns[name] for name in _CHANGE}})
+SEEN_CHANGES = Table(
+    "seen_changes", {"seq": "bigint", **{name: CASES.columns[name] for name in _CHANGE}}
+)
 REMINDER_ANSWERS = Table(
     "reminder_answers",
     {

@@ -37,7 +37,9 @@ def backfill(
         ranges = ((f"{waiting}/batch={n}", f"{inbox}/{n}") for n in range(batches))
         deliveries.append([paths for paths in ranges if files.exists(paths[0])])
         files.make_folder(inbox)
-        streams.append(spark.readStream.schema(rows.schema).parquet(inbox, recursiveFileLookup=True))
+        streams.append(
+            spark.readStream.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
+        )
     for due in zip_longest(*deliveries):
         for source, target in filter(None, due):
             files.rename(source, target)

@@ -68,12 +68,14 @@ def serve_batch(cases: DataFrame, mutations: DataFrame, rules: Rules, now: datet
 def start_case_updates(
     store: TableStore, output: str, log: DataFrame, settings: StreamSettings
 ) -> StreamingQuery:
-    """Publish every mutation that really alters a case, starting from the store's ``CASE_STATES``."""
+    """Publish every mutation that alters a case, starting from the store's ``CASE_STATES``."""
+    feed = Feed(output, CASE_UPDATES)
 
     def step(run: Transaction, messages: DataFrame) -> None:
         mutations = slim_mutations(messages)
         touched = run.read(CASE_STATES).join(mutations.select("case_id").distinct(), "case_id")
-        updates = run.publish(Feed(output, CASE_UPDATES), case_updates(touched, mutations))
+        staged = run.publish(feed, case_updates(touched, mutations)).result()
+        updates = feed.read_folder(store.spark, staged)
         last = updates.groupBy("case_id").agg(F.expr("max_by(struct(*), (seq, position)) AS last"))
         run.patch(CASE_STATES, last.select("last.*"), F.expr("effect = 'deleted'"))
 

@@ -40,7 +40,12 @@ DISTINCT_CHANGES = Table(
 )
 STATE_RATES = Table(
     "state_rates",
-    {"hour_start": "timestamp_ntz", "state": "string", "changes": "bigint", "late_changes": "bigint"},
+    {
+        "hour_start": "timestamp_ntz",
+        "state": "string",
+        "changes": "bigint",
+        "late_changes": "bigint",
+    },
     key=("hour_start", "state"),
 )
 
@@ -103,7 +108,9 @@ def start_distinct_changes(
     return start_committing(seen, store, step, settings)
 
 
-def start_state_rates(store: TableStore, log: DataFrame, settings: StreamSettings) -> StreamingQuery:
+def start_state_rates(
+    store: TableStore, log: DataFrame, settings: StreamSettings
+) -> StreamingQuery:
     """Keep a table of changes per state and hour. A late change corrects its own hour."""
     counts = (
         project_state_changes(log)

@@ -39,13 +39,17 @@ def start_payment_backlog(
     def step(run: Transaction, batch: DataFrame) -> None:
         usable, unusable = split_usable(batch)
         run.publish(site.rejected(PAYMENT_CHANGES), unusable)
-        touched = run.read(PAYMENT_STATUSES).join(usable.select("payment_id").distinct(), "payment_id")
+        touched = run.read(PAYMENT_STATUSES).join(
+            usable.select("payment_id").distinct(), "payment_id"
+        )
         merged = apply_payment_changes(touched, usable.select(*_TRACKED, "change_id", "arrived_at"))
         run.patch(PAYMENT_STATUSES, merged.where("change_id IS NOT NULL"))
         counts = (
             run.read(PAYMENT_STATUSES)
             .groupBy("payment_type", "status")
-            .agg(F.expr("count(*) AS payment_count"), F.expr("min(changed_at) AS oldest_changed_at"))
+            .agg(
+                F.expr("count(*) AS payment_count"), F.expr("min(changed_at) AS oldest_changed_at")
+            )
         )
         run.write(PAYMENT_BACKLOG, counts)
 

@@ -19,12 +19,13 @@ from casewatch.sources.scratch import materialize
 from casewatch.sources.store import TableStore, Transaction
 from casewatch.streaming.runner import StreamSettings, advance_clock, start_committing
 
+_SPELL = "struct<first_micros:bigint,last_micros:bigint,changes:bigint,reminded:boolean>"
 # Spells lie more than the idle period apart, so the calendar bounds the length of the array.
 PERSON_SPELLS = Table(
     "person_spells",
     {
         "person_id": "string",
-        "spells": "array<struct<first_micros:bigint,last_micros:bigint,changes:bigint,reminded:boolean>>",
+        "spells": f"array<{_SPELL}>",
         "quiet_since_micros": "bigint",
     },
     key=("person_id",),
@@ -62,9 +63,14 @@ def start_idle_reminders(
                 F.expr("collect_list(if(is_over AND NOT reminded, last_micros, NULL)) AS ended"),
             )
         )
-        ended = run.patch(PERSON_SPELLS, persons).selectExpr("person_id", "explode(ended) AS last_micros")
+        ended = run.patch(PERSON_SPELLS, persons).selectExpr(
+            "person_id", "explode(ended) AS last_micros"
+        )
         due = _with_times(ended, idle).withColumns(
-            {"last_activity_at": clock.wall_clock("last_arrived_at"), "due_at": clock.wall_clock("due_at")}
+            {
+                "last_activity_at": clock.wall_clock("last_arrived_at"),
+                "due_at": clock.wall_clock("due_at"),
+            }
         )
         publish_events(run, site, due, PERSON_REMINDER)
 
@@ -75,7 +81,9 @@ def ended_spells(store: TableStore, idle: timedelta) -> DataFrame:
     """The spells that the stream has seen end, as corrected by any late messages."""
     spells = store.read(PERSON_SPELLS).select("person_id", F.inline("spells"))
     over = F.col("last_micros") + clock.length(idle) < F.lit(store.position("clock"))
-    return _with_times(spells.where(over), idle).select("person_id", "due_at", "last_arrived_at", "changes")
+    return _with_times(spells.where(over), idle).select(
+        "person_id", "due_at", "last_arrived_at", "changes"
+    )
 
 
 def _with_times(spells: DataFrame, idle: timedelta) -> DataFrame:

@@ -50,7 +50,7 @@ def results(spark, data_dirs):
 
 @pytest.fixture(scope="module")
 def started_queries(request, results):
-    """Start the queries of a module's selected tests together; each alone leaves most cores idle."""
+    """Start the queries of a module's tests together; one alone leaves most cores idle."""
     for item in request.session.items:
         arguments = item.callspec.params if hasattr(item, "callspec") else {}
         if item.module is request.module and "result" in item.fixturenames:

@@ -63,7 +63,9 @@ def write_empty(folder):
 
 
 def write_table(path, table, rows, **extra_columns):
-    fields = [(name, ARROW_TYPES[kind]) for name, kind in {**table.columns, **extra_columns}.items()]
+    fields = [
+        (name, ARROW_TYPES[kind]) for name, kind in {**table.columns, **extra_columns}.items()
+    ]
     pq.write_table(pa.Table.from_pylist(rows, pa.schema(fields)), path)
 
 
@@ -96,7 +98,7 @@ class Generator(Random):
         }
 
     def moment(self, case_id=None):
-        """A time and its nanosecond. An ordinary case keeps to two days, so its events lie close."""
+        """A time and its nanosecond. An ordinary case keeps to two days."""
         days = Random(case_id).sample(DAYS, 2) if case_id is not None else DAYS
         if case_id == "hot":
             days = DAYS + days * 8
@@ -134,21 +136,29 @@ class Generator(Random):
         person, draw = self.person_id(case_id), self.random()
         if draw < 0.8:
             state = self.choice(STATES[:3] if self.random() < 0.3 else STATES)
-            return builders.change(case_id, state, self.wire_time(case_id), person, self.employer_id())
+            return builders.change(
+                case_id, state, self.wire_time(case_id), person, self.employer_id()
+            )
         if draw < 0.84:
             return builders.discard(case_id)
         if draw < 0.95:
             employers = (self.employer(case_id) for _ in range(self.randrange(3)))
             return builders.snapshot(*employers, person=person, time=self.wire_time())
-        return self.choice([{}, {"@event_name": 7}, {"@event_name": "tick", "": "2", "a.b": [True]}])
+        return self.choice(
+            [{}, {"@event_name": 7}, {"@event_name": "tick", "": "2", "a.b": [True]}]
+        )
 
     def employer(self, case_id):
         def cases(count):
             listed = (self.choice(STATES) for _ in range(count))
-            return [builders.listed_case(case_id, state, self.wire_time(case_id)) for state in listed]
+            return [
+                builders.listed_case(case_id, state, self.wire_time(case_id)) for state in listed
+            ]
 
         payment_id = self.payment_id()
-        payment = builders.listed_payment(payment_id, self.choice(STATUSES), self.wire_time(payment_id))
+        payment = builders.listed_payment(
+            payment_id, self.choice(STATUSES), self.wire_time(payment_id)
+        )
         active = [{**case, "dager": {"antall": [1.5, "æ"]}} for case in cases(self.randrange(3))]
         return builders.employer(active, cases(self.random() < 0.3), [payment], self.employer_id())
 
@@ -159,11 +169,15 @@ class Generator(Random):
             message, draw = self.message(case_id), self.random()
             if draw < 0.06 and message:
                 message[self.choice(list(message))] = self.choice([None, 12, "[]", True])
-            text = json.dumps(message, ensure_ascii=self.random() < 0.2, indent=self.choice([None, 1]))
+            text = json.dumps(
+                message, ensure_ascii=self.random() < 0.2, indent=self.choice([None, 1])
+            )
             if draw > 0.9 and rows:
                 text = self.choice(rows)["msg_value"] if draw > 0.93 else self.choice(DAMAGED)
             key = self.choice([None, "", case_id])
-            rows.append({"seq": seq, "msg_key": key, "msg_value": text, "arrived_at": self.instant(case_id)})
+            rows.append(
+                {"seq": seq, "msg_key": key, "msg_value": text, "arrived_at": self.instant(case_id)}
+            )
         arrivals = sorted(row["arrived_at"] for row in rows)
         for place, row in enumerate(rows):
             nearby = arrivals[max(place - 250, 0) : place + 250]
@@ -172,7 +186,9 @@ class Generator(Random):
 
     def case(self, case_id):
         (time, nanos), state = self.moment(case_id), self.choice(STATES)
-        allowed = plain_model.allowed_deadlines(STATE_POLICIES.get(state, plain_model.NIGHT), time, nanos)
+        allowed = plain_model.allowed_deadlines(
+            STATE_POLICIES.get(state, plain_model.NIGHT), time, nanos
+        )
         error = self.choice([0, 0, 0, 1e-6, -1e-6, 60, -60, 3600, -86400])
         deadline = self.choice(sorted(allowed)) + timedelta(seconds=error)
         return builders.stored_case(
@@ -189,7 +205,11 @@ class Generator(Random):
 
     def person(self, person_id):
         deadline = self.choice([None, self.time(), self.time()])
-        return {"person_id": person_id, "last_activity_at": self.time(), "next_reminder_at": deadline}
+        return {
+            "person_id": person_id,
+            "last_activity_at": self.time(),
+            "next_reminder_at": deadline,
+        }
 
     def payment(self, payment_id):
         time, nanos = self.moment(payment_id)
@@ -204,7 +224,11 @@ class Generator(Random):
         )
 
     def payment_change(self, change_id):
-        row = {**self.payment(self.payment_id()), "change_id": change_id, "arrived_at": self.instant()}
+        row = {
+            **self.payment(self.payment_id()),
+            "change_id": change_id,
+            "arrived_at": self.instant(),
+        }
         faults = [{"payment_id": "1-2-3"}, {"payment_type": "utbetaling"}, {"payload": None}]
         return {**row, **self.choice(faults)} if self.random() < 0.15 else row
 
@@ -230,7 +254,10 @@ class Generator(Random):
     def export(self, rows, layout):
         exported = []
         for number, row in enumerate(self.choices(rows, k=len(rows))):
-            old = {"id": number // 2 * 3, **{old: row[name] for name, old in layout.old_names.items()}}
+            old = {
+                "id": number // 2 * 3,
+                **{old: row[name] for name, old in layout.old_names.items()},
+            }
             if layout is OLD_PERSONS:
                 old["fnr"] = int(old["fnr"]) * self.choice([1, 1, 1, 1, -1, 10**11])
             name = self.choice(list(layout.old.columns))

@@ -117,3 +117,8 @@ def stored_payment(payment_id=UUID, **values):
         "created_at": MONDAY,
         **values,
     }
+
+
+def fill(site, table, rows):
+    with site.store.transaction() as run:
+        run.write(table, frame(site.store.spark, table, rows))

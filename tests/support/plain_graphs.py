@@ -14,7 +14,9 @@ def terminal_routes(moves):
     exits = Counter()
     for (source, _), count in moves.items():
         exits[source] += count
-    edges = {move: count / exits[move[0]] for move, count in moves.items() if move[0] not in TERMINAL}
+    edges = {
+        move: count / exits[move[0]] for move, count in moves.items() if move[0] not in TERMINAL
+    }
     routes = []
     for end in TERMINAL:
         fewest, best = {end: 0}, {end: 1.0}
@@ -24,8 +26,12 @@ def terminal_routes(moves):
                     fewest[source] = min(fewest.get(source, len(exits)), fewest[target] + 1)
                     best[source] = max(best.get(source, 0), best[target] * chance)
         states = sorted(best.keys() - {end})
-        steps = np.array([[edges.get((a, b), 0) for b in states] for a in states]).reshape(len(states), len(states))
-        odds = np.linalg.solve(np.eye(len(states)) - steps, [edges.get((a, end), 0) for a in states])
+        steps = np.array([[edges.get((a, b), 0) for b in states] for a in states]).reshape(
+            len(states), len(states)
+        )
+        odds = np.linalg.solve(
+            np.eye(len(states)) - steps, [edges.get((a, end), 0) for a in states]
+        )
         for state, probability in zip(states, odds.tolist(), strict=True):
             weights = {"probability": probability, "best": best[state], "moves": fewest[state]}
             routes.append({"source": state, "target": end, **weights})

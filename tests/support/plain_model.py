@@ -17,7 +17,9 @@ HOUR = timedelta(hours=1)
 
 def parse_time(text):
     """The time in microseconds and its nanosecond, or None."""
-    shape = re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:\.(\d{1,9}))?)?", str(text), re.ASCII)
+    shape = re.fullmatch(
+        r"\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:\.(\d{1,9}))?)?", str(text), re.ASCII
+    )
     try:
         return shape and (datetime.fromisoformat(text), int((shape[1] or "").ljust(9, "0")))
     except ValueError:
@@ -41,11 +43,19 @@ _EMPLOYER = {
 }
 _CHANGE_TEXTS = ("vedtaksperiodeId", "fødselsnummer", "organisasjonsnummer", "gjeldendeTilstand")
 _EVENTS = {
-    "vedtaksperiode_endret": ("change", {**dict.fromkeys(_CHANGE_TEXTS, anything), "@opprettet": parse_time}),
+    "vedtaksperiode_endret": (
+        "change",
+        {**dict.fromkeys(_CHANGE_TEXTS, anything), "@opprettet": parse_time},
+    ),
     "vedtaksperiode_forkastet": ("discard", {"vedtaksperiodeId": anything}),
     "person_avstemt": (
         "snapshot",
-        {"fødselsnummer": anything, "@opprettet": parse_time, "@id": is_uuid, "arbeidsgivere": _EMPLOYER},
+        {
+            "fødselsnummer": anything,
+            "@opprettet": parse_time,
+            "@id": is_uuid,
+            "arbeidsgivere": _EMPLOYER,
+        },
     ),
 }
 
@@ -95,8 +105,15 @@ def mutations(log, kinds=("change", "discard", "snapshot")):
         kind, message, problems = read_message(row["msg_value"])
         if kind in kinds and not problems:
             for position, mutation in enumerate(_unpack(kind, message)):
-                origin = {"seq": row["seq"], "position": position, "kind": kind, "arrived_at": row["arrived_at"]}
-                found.append({**origin, "person_id": as_text(message.get("fødselsnummer")), **mutation})
+                origin = {
+                    "seq": row["seq"],
+                    "position": position,
+                    "kind": kind,
+                    "arrived_at": row["arrived_at"],
+                }
+                found.append(
+                    {**origin, "person_id": as_text(message.get("fødselsnummer")), **mutation}
+                )
     return found
 
 
@@ -140,8 +157,18 @@ def replay(stored, applied, key="case_id"):
         if mutation.get("action") == "delete":
             rows.pop(mutation[key], None)
         elif row is None or is_newer(mutation, row):
-            fresh = {"is_new": True, "reminder_count": 0, "needs_recompute": False, "next_reminder_at": None}
-            rows[mutation[key]] = {"created_at": mutation.get("arrived_at"), **(row or {}), **mutation, **fresh}
+            fresh = {
+                "is_new": True,
+                "reminder_count": 0,
+                "needs_recompute": False,
+                "next_reminder_at": None,
+            }
+            rows[mutation[key]] = {
+                "created_at": mutation.get("arrived_at"),
+                **(row or {}),
+                **mutation,
+                **fresh,
+            }
     return rows
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
@@ -17,6 +18,13 @@ def rows_of(frame):
     return frame.toArrow().to_pylist()
 
 
+def published(site, event_name):
+    """The messages of one event in the outbox, which must all be keyed by their person."""
+    records = site.messages(event_name).read(site.store.spark).collect()
+    assert all(key == json.loads(value)["person_id"] for key, value in records)
+    return [json.loads(value) for _, value in records]
+
+
 class QueryResults(ThreadPoolExecutor):
     """Runs each query at most once per folder, a few at a time."""
 
