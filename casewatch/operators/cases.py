@@ -91,6 +91,15 @@ def merge_effects(cases: DataFrame, effects: DataFrame, rules: Rules) -> DataFra
     return assign_deadlines(apply_effects(cases, effects), rules, where=F.isnotnull("source_seq"))
 
 
+def touched_cases(cases: DataFrame, effects: DataFrame) -> DataFrame:
+    """The part of the table needed to find the rows that the effects alter.
+
+    Such a row is replaced or removed, so its stored payload, the bulk of the table, is not read.
+    """
+    slim = cases.withColumn("payload", F.lit("null"))
+    return slim.join(effects.select("case_id"), "case_id", "left_semi")
+
+
 def is_removed() -> Column:
     return F.expr("outcome = 'removed'")
 

@@ -33,9 +33,9 @@ class Intake:
 
     @property
     def rejected(self) -> DataFrame:
-        """The invalid messages as they were logged, with their ``problems``."""
+        """The invalid messages as logged, with their ``problems``, gathered into few files."""
         invalid = self.parsed.where("msg_value IS NOT NULL")
-        return invalid.selectExpr(*MESSAGE_LOG.columns, "problems")
+        return invalid.selectExpr(*MESSAGE_LOG.columns, "problems").hint("rebalance", "seq")
 
 
 def classify_events(log: DataFrame, read_fields_of: Kinds = ()) -> DataFrame:

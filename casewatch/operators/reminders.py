@@ -98,8 +98,9 @@ def advance_through_runs(cases: DataFrame, rules: Rules, runs: Sequence[datetime
         return F.when(due, F.concat(sent, F.array(sending))).otherwise(sent)
 
     none = F.array().cast(sendings)
-    all_runs = F.aggregate(F.array(*map(clock.at, sorted(set(runs)))), none, after_run)
-    sent = F.when(is_due_case(max(runs)), all_runs).otherwise(none)
+    times = F.array(*map(clock.at, sorted(set(runs)))).cast("array<timestamp_ntz>")
+    ever_due = is_due_case(max(runs, default=datetime.min))
+    sent = F.when(ever_due, F.aggregate(times, none, after_run)).otherwise(none)
     last = "try_element_at(sent, -1)"
     return (
         with_policy(cases, rules)

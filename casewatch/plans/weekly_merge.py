@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from casewatch.functions import clock
 from casewatch.functions.columns import range_index
 from casewatch.functions.wire import ALL_KINDS
-from casewatch.operators.cases import is_removed, merge_effects, net_effects
+from casewatch.operators.cases import is_removed, merge_effects, net_effects, touched_cases
 from casewatch.operators.deadlines import Rules
 from casewatch.operators.messages import take_in
 from casewatch.plans.positions import after, log_position
 from casewatch.schemas import CASES, MESSAGE_LOG
 from casewatch.sources.locations import Locations
 from casewatch.sources.scratch import materialize, scratch_scope
+from casewatch.sources.store import Transaction
 from casewatch.sources.tables import small_table
 
 _LAST_SEQ = log_position(ALL_KINDS)
@@ -41,45 +42,43 @@ def merge_log_by_week(site: Locations, log: DataFrame, rules: Rules) -> DataFram
     weeks = _pending_weeks(log, position.get(_LAST_SEQ), position.get(_LAST_WEEK))
     if not weeks:
         return small_table(spark, [], _REPORT)
-    pending = after(log, "seq", position.get(_LAST_SEQ))
     week_number = range_index("seq", list(weeks.values())).alias("week_number")
+    pending = after(log, "seq", position.get(_LAST_SEQ))
     tallied = [
         pending.select(week_number, F.lit("message").alias("outcome")),
         store.read(CASES).selectExpr("0", "'stored'"),
     ]
     with scratch_scope(spark):
         intake = take_in(pending)
-        effects = materialize(
-            net_effects(intake.mutations.select("*", week_number), ["week_number"])
-        )
+        mutations = intake.mutations.select("*", week_number)
+        effects = materialize(net_effects(mutations, per=["week_number"]))
         for number, (week, last_seq) in enumerate(weeks.items()):
             with store.transaction() as run:
-                run.publish(
-                    site.rejected(MESSAGE_LOG), intake.rejected.where(week_number == number)
-                )
-                weekly = effects.where(f"week_number = {number}")
-                touched = run.read(CASES).join(weekly, "case_id", "left_semi")
-                altered = merge_effects(touched, weekly, rules).where("outcome <> 'kept'")
-                tallied.append(
-                    run.patch(CASES, altered, is_removed()).selectExpr(str(number), "outcome")
-                )
+                rejected = intake.rejected.where(week_number == number)
+                run.publish(site.rejected(MESSAGE_LOG), rejected)
+                altered = _patch_cases(run, effects.where(f"week_number = {number}"), rules)
                 run.position.update({_LAST_SEQ: last_seq, _LAST_WEEK: week.isoformat()})
+            tallied.append(altered.select(F.lit(number), "outcome"))
     return small_table(spark, _report(weeks, reduce(DataFrame.union, tallied)), _REPORT)
 
 
+def _patch_cases(run: Transaction, effects: DataFrame, rules: Rules) -> DataFrame:
+    merged = merge_effects(touched_cases(run.read(CASES), effects), effects, rules)
+    return run.patch(CASES, merged.where("outcome <> 'kept'"), is_removed())
+
+
 def _pending_weeks(log: DataFrame, done_seq: int | None, done_week: str | None) -> dict[date, int]:
     """The last seq of each week still to merge. Stragglers reopen the last week merged."""
     week = clock.week_of(clock.wall_clock("arrived_at"))
-    if done_week is None:
+    if done_week is None or done_seq is None:
         recent = after(log, "seq", done_seq)
     else:
         monday = datetime.fromisoformat(done_week)
         later_week = F.col("arrived_at") >= clock.instant(monday + timedelta(weeks=1))
         recent = log.where((F.col("seq") > done_seq) | later_week)
         week = F.greatest(week, F.lit(monday.date()))
-    ends = dict(
-        sorted(recent.groupBy(week).agg(F.greatest(F.max("seq"), F.lit(done_seq))).collect())
-    )
+    per_week = recent.groupBy(week).agg(F.greatest(F.max("seq"), F.lit(done_seq)))
+    ends = dict(sorted(per_week.collect()))
     return dict(zip(ends, accumulate(ends.values(), max), strict=True))
 
 

@@ -8,12 +8,17 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A named layout. ``optional`` columns may be absent from files and then read as null."""
+    """A named layout.
+
+    ``optional`` columns may be absent from files and then read as null. A store sorts each file
+    by ``sort_by``, so that a filter on that column skips most Parquet pages.
+    """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     optional: tuple[str, ...] = ()
+    sort_by: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -44,6 +49,7 @@ CASES = Table(
     },
     key=("case_id",),
     optional=("last_sent_at",),
+    sort_by="next_reminder_at",
 )
 
 PERSONS = Table(
@@ -74,6 +80,7 @@ PAYMENTS = Table(
     },
     key=("payment_id",),
     optional=("last_sent_at",),
+    sort_by="next_reminder_at",
 )
 
 _POLICY_COLUMNS = {"policy": "string", "min_hours": "int", "max_hours": "int"}

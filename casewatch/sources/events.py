@@ -13,7 +13,7 @@ from casewatch.sources.tables import stored_bytes
 # Times keep their microseconds and zone, and a damaged line stops the job instead of vanishing.
 JSON_LINES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX", "mode": "FAILFAST"}
 MAX_TOPIC_PARTITIONS = 1 << 16
-_SMALL_LOG_BYTES_PER_CORE = 8 << 20
+_SMALL_LOG_BYTES_PER_CORE = 2 << 20
 
 
 @dataclass(frozen=True)

@@ -150,7 +150,8 @@ class Transaction:
 
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace a whole table."""
-        return self._add_folder(table, rows, on_top_of=[])
+        arranged = rows.sortWithinPartitions(table.sort_by) if table.sort_by else rows
+        return self._add_folder(table, arranged, on_top_of=[])
 
     def patch(self, table: Table, rows: DataFrame, removed: Column | bool = False) -> DataFrame:
         """Insert, replace or remove rows by key, writing only those rows.

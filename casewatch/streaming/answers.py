@@ -73,7 +73,9 @@ def _near(
     """The rows that lie the given numbers of answer windows from another row of their case."""
     reached = F.explode(F.array(*(_period(other_time) + offset for offset in periods)))
     wanted = others.select("case_id", reached.alias("period")).distinct()
-    placed = rows.withColumn("period", _period(time))
+    # The lower bound reaches the scan, so the files of long-settled history are skipped.
+    oldest = others.agg(clock.plus(F.min(other_time), -clock.length(ANSWER_WINDOW))).scalar()
+    placed = rows.where(F.col(time) >= oldest).withColumn("period", _period(time))
     return lookup(placed, wanted, ["case_id", "period"], "left_semi").drop("period")
 
 

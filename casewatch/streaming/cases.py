@@ -1,8 +1,8 @@
 """The continuous case service, and the feed of its table updates.
 
 The state is a stored table rather than Spark's keyed state. Keyed state would send all of a
-looping case's messages to one task; the batch operators reduce them first. A micro-batch scans
-the table for the rows that it touches and writes only those.
+looping case's messages to one task; the batch operators reduce them first. A micro-batch reads
+the due rows and the narrow columns of the others, and writes only the rows that it alters.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from casewatch.functions import clock
-from casewatch.operators.cases import is_removed, merge_effects, net_effects
+from casewatch.operators.cases import is_removed, merge_effects, net_effects, touched_cases
 from casewatch.operators.change_feed import case_updates
 from casewatch.operators.deadlines import Rules
 from casewatch.operators.messages import slim_mutations, take_in
@@ -58,10 +58,9 @@ def start_case_service(
 def serve_batch(cases: DataFrame, mutations: DataFrame, rules: Rules, now: datetime) -> DataFrame:
     """The rows that change when the mutations are applied and the due cases are reminded."""
     effects = materialize(net_effects(mutations))
-    marked = cases.join(effects.selectExpr("case_id", "true AS touched"), "case_id", "left")
-    concerned = marked.where(F.col("touched") | is_due_case(now)).drop("touched")
-    merged = merge_effects(concerned, effects, rules)
-    advanced = remind(merged, is_due_case(now) & ~is_removed(), rules, now)
+    due = is_due_case(now)
+    concerned = cases.where(due).unionByName(touched_cases(cases.where(~due), effects))
+    advanced = remind(merge_effects(concerned, effects, rules), due & ~is_removed(), rules, now)
     return advanced.where("reminded OR outcome <> 'kept'")
 
 
