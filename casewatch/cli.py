@@ -3,24 +3,31 @@
 from __future__ import annotations
 
 import inspect
+import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from casewatch.operators import deadlines, legacy
 from casewatch.plans import cases, landing, maintenance, payments, persons, reminders, weekly_merge
 from casewatch.queries.catalogue import all_queries
 from casewatch.schemas import PAYMENT_CHANGES, PAYMENT_POLICIES, REMINDER_FEEDBACK, STATE_POLICIES
 from casewatch.session import build_session
+from casewatch.sources.database import Database
 from casewatch.sources.events import LogFiles, Topic, read_events
 from casewatch.sources.locations import Locations
 from casewatch.sources.policies import standard_policies
 from casewatch.sources.store import TableStore
 from casewatch.sources.tables import read_table
 from casewatch.streaming.cases import start_case_service
+from casewatch.streaming.database_sync import DatabaseSync
+from casewatch.streaming.messages import start_routing
+from casewatch.streaming.persons import start_idle_reminders
 from casewatch.streaming.relay import start_relay
 from casewatch.streaming.runner import StreamSettings
 
@@ -31,7 +38,10 @@ _OPTIONS = {
     "--site": {"required": True, "help": "root folder of the installation"},
     "--outbox": {"help": "folder for outgoing messages (default: SITE/outbox)"},
     "--quarantine": {"help": "folder for rejected rows (default: SITE/quarantine)"},
-    "--log": {"required": True, "help": "folder of log files, or kafka://SERVERS/TOPIC for serve"},
+    "--log": {
+        "required": True,
+        "help": "folder of log files, or kafka://SERVERS/TOPIC for streams",
+    },
     "--log-format": {"choices": ["parquet", "json"], "default": "parquet"},
     "--input": {"required": True, "help": "Parquet table to read"},
     "--output": {"required": True, "help": "folder to write, or kafka://SERVERS/TOPIC for relay"},
@@ -66,11 +76,8 @@ class Inputs(Namespace):
             site, outbox=self.outbox or site.outbox, quarantine=self.quarantine or site.quarantine
         )
 
-    def messages(self, streaming: bool = False) -> DataFrame:
-        source = _endpoint(self.log, self.log_format) if streaming else LogFiles(
-            self.log, self.log_format
-        )
-        return read_events(self.spark, source, streaming)
+    def messages(self) -> DataFrame:
+        return read_events(self.spark, LogFiles(self.log, self.log_format))
 
     def case_rules(self) -> deadlines.Rules:
         if self.policies is None:
@@ -86,6 +93,10 @@ class Inputs(Namespace):
     def stream_settings(self) -> StreamSettings:
         return StreamSettings(self.checkpoint, self.interval)
 
+    def run_stream(self, start: Callable[[DataFrame, StreamSettings], StreamingQuery]) -> None:
+        log = read_events(self.spark, _endpoint(self.log, self.log_format), streaming=True)
+        start(log, self.stream_settings()).awaitTermination()
+
 
 def adopt(given: Inputs) -> None:
     """Start a table of the installation from existing Parquet files."""
@@ -99,10 +110,27 @@ def migrate(given: Inputs) -> None:
 
 def serve(given: Inputs) -> None:
     """Run the service: keep the case table current from a stream, and send reminders."""
-    log = given.messages(streaming=True)
-    start_case_service(
-        given.locations(), given.case_rules(), log, given.stream_settings()
-    ).awaitTermination()
+    given.run_stream(partial(start_case_service, given.locations(), given.case_rules()))
+
+
+def sync_database(given: Inputs) -> None:
+    """Run the service against the relational tables named by the DATABASE_* variables."""
+    database, idle = Database.from_environment(os.environ), timedelta(days=given.idle_days)
+    sync = DatabaseSync(
+        given.locations(), database, given.case_rules(), given.payment_rules(), idle
+    )
+    given.run_stream(sync.start)
+
+
+def route(given: Inputs) -> None:
+    """Stream each message to the folder of its kind, or to quarantine."""
+    given.run_stream(partial(start_routing, given.locations()))
+
+
+def watch_idle(given: Inputs) -> None:
+    """Stream reminders to persons whose cases have gone quiet."""
+    idle = timedelta(days=given.idle_days)
+    given.run_stream(partial(start_idle_reminders, given.locations(), idle))
 
 
 def catch_up(given: Inputs) -> None:
@@ -126,6 +154,11 @@ def apply_feedback(given: Inputs) -> None:
     cases.apply_not_reminded(given.locations(), feedback, given.case_rules())
 
 
+def flag_outdated(given: Inputs) -> None:
+    """Flag the cases whose deadline no longer fits their policy."""
+    cases.flag_outdated_deadlines(given.locations().store, given.case_rules())
+
+
 def recompute(given: Inputs) -> None:
     """Set new deadlines for the flagged cases."""
     cases.recompute_flagged(given.locations().store, given.case_rules())
@@ -205,10 +238,14 @@ _COMMANDS: dict[Callable[[Inputs], None], tuple[str, ...]] = {
     adopt: ("table", *_SITE, "--input"),
     migrate: ("table", *_SITE, "--input"),
     serve: (*_SITE, *_LOG, *_RULES, *_STREAM),
+    sync_database: (*_SITE, *_LOG, *_RULES, *_STREAM, "--payment-policies", "--idle-days"),
+    route: (*_SITE, *_LOG, *_STREAM),
+    watch_idle: (*_SITE, *_LOG, *_STREAM, "--idle-days"),
     catch_up: (*_SITE, *_LOG, *_RULES, "--at"),
     merge_weeks: (*_SITE, *_LOG, *_RULES),
     rebuild: (*_SITE, *_LOG, *_RULES),
     apply_feedback: (*_SITE, "--input", *_RULES),
+    flag_outdated: (*_SITE, *_RULES),
     recompute: (*_SITE, *_RULES),
     archive: (*_SITE, "--output", "--at"),
     track_persons: (*_SITE, *_LOG, "--idle-days"),

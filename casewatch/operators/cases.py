@@ -13,22 +13,16 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casewatch.functions import clock
+from casewatch.functions import clock, schedule
 from casewatch.functions.problems import first_problem
 from casewatch.functions.states import change_time, is_terminal, precedence
-from casewatch.operators.deadlines import Rules, assign_deadlines
-from casewatch.operators.latest import newest_per_key
+from casewatch.operators.deadlines import Rules, assign_deadlines, with_schedule
+from casewatch.operators.latest import from_newest, newest_per_key, replaced_where_wins
 from casewatch.operators.skew import lookup
 from casewatch.schemas import REMINDER_FEEDBACK
 
-# What a row takes from the upsert that wins, and what starts afresh when it does.
+# What a row takes from the upsert that wins.
 _FROM_UPSERT = ("person_id", "employer_id", "state", "changed_at", "changed_nanos", "payload")
-_RESET = {
-    "needs_recompute": "false",
-    "reminder_count": "0",
-    "next_reminder_at": "NULL",
-    "last_sent_at": "NULL",
-}
 
 
 def net_effects(mutations: DataFrame, per: Sequence[str] = ()) -> DataFrame:
@@ -36,7 +30,7 @@ def net_effects(mutations: DataFrame, per: Sequence[str] = ()) -> DataFrame:
 
     ``last_delete`` is the ``(seq, position)`` of the last delete and ``deletes`` their number.
     ``first`` and ``newest`` are the first and the winning upsert after it. The mutations are read
-    twice, so they should be materialized.
+    more than once and must be materialized.
     """
     keys = ["case_id", *per]
     last_deletes = (
@@ -44,7 +38,7 @@ def net_effects(mutations: DataFrame, per: Sequence[str] = ()) -> DataFrame:
         .groupBy(*keys)
         .agg(F.expr("max(struct(seq, position)) AS deleted_at"))
     )
-    relevant = lookup(mutations, last_deletes, keys).where(
+    relevant = lookup(mutations, last_deletes, keys, rows_are_stored=True).where(
         "action = 'delete' OR deleted_at IS NULL OR struct(seq, position) > deleted_at"
     )
     return _summarise(relevant, keys)
@@ -61,11 +55,8 @@ def apply_effects(cases: DataFrame, effects: DataFrame) -> DataFrame:
     joined = cases.selectExpr("*", "true AS stored").join(effects, "case_id", "full")
     survives = F.expr("stored IS NOT NULL AND last_delete IS NULL")
     wins = F.isnotnull("newest") & (~survives | (change_time("newest") > change_time()))
-    values = {
-        **{name: f"if(wins, newest.{name}, {name})" for name in _FROM_UPSERT},
-        **{name: f"if(wins, {fresh}, {name})" for name, fresh in _RESET.items()},
-        "created_at": "if(wins AND NOT survives, first.arrived_at, created_at)",
-    }
+    created_at = "if(survives, created_at, first.arrived_at)"
+    values = {**from_newest(*_FROM_UPSERT), "created_at": created_at}
     outcome = """
         CASE WHEN NOT wins THEN if(survives, 'kept', 'removed')
              WHEN stored IS NULL THEN 'added'
@@ -77,7 +68,7 @@ def apply_effects(cases: DataFrame, effects: DataFrame) -> DataFrame:
         joined.where("stored IS NOT NULL OR newest IS NOT NULL")
         .withColumns({"survives": survives, "wins": wins})
         .selectExpr(
-            *(f"{values.get(name, name)} AS {name}" for name in cases.columns),
+            *replaced_where_wins(cases.columns, values),
             f"{outcome} AS outcome",
             "last_delete IS NOT NULL AS was_deleted",
             "if(wins, newest.seq, NULL) AS source_seq",
@@ -87,7 +78,7 @@ def apply_effects(cases: DataFrame, effects: DataFrame) -> DataFrame:
 
 
 def merge_effects(cases: DataFrame, effects: DataFrame, rules: Rules) -> DataFrame:
-    """``apply_effects`` with deadlines, which are worked out for the winning upserts only."""
+    """``apply_effects`` with a deadline for each winning upsert; the losers never get one."""
     return assign_deadlines(apply_effects(cases, effects), rules, where=F.isnotnull("source_seq"))
 
 
@@ -112,9 +103,8 @@ def replay(cases: DataFrame, mutations: DataFrame, rules: Rules) -> DataFrame:
 def current_cases(cases: DataFrame, mutations: DataFrame) -> DataFrame:
     """``replay`` for reports: only the ids, state and change time of each case."""
     slim = cases.selectExpr("case_id", *(name for name in _FROM_UPSERT if name != "payload"))
-    return apply_effects(slim, net_effects(mutations)).where(~is_removed()).selectExpr(
-        *slim.columns
-    )
+    present = apply_effects(slim, net_effects(mutations)).where(~is_removed())
+    return present.selectExpr(*slim.columns)
 
 
 def upsert_cases(cases: DataFrame, upserts: DataFrame, rules: Rules) -> DataFrame:
@@ -133,7 +123,7 @@ def compact_mutations(mutations: DataFrame) -> DataFrame:
         explode(filter(array('delete', 'upsert'),
                        action -> if(action = 'delete', deletes > 0, newest IS NOT NULL)))
     """
-    carried = [name for name in _FROM_UPSERT if name in mutations.columns]
+    carried = [name for name in ("kind", *_FROM_UPSERT) if name in mutations.columns]
     return (
         net_effects(mutations)
         .selectExpr("*", f"{kept} AS action")
@@ -142,10 +132,7 @@ def compact_mutations(mutations: DataFrame) -> DataFrame:
             "action",
             "if(action = 'upsert', newest.seq, last_delete.seq) AS seq",
             "if(action = 'upsert', newest.position, last_delete.position) AS position",
-            *(
-                f"if(action = 'upsert', newest.{name}, NULL) AS {name}"
-                for name in ["kind", *carried]
-            ),
+            *(f"if(action = 'upsert', newest.{name}, NULL) AS {name}" for name in carried),
             "if(action = 'upsert', first.arrived_at, NULL) AS arrived_at",
         )
     )
@@ -160,6 +147,24 @@ def is_long_finished(cutoff: datetime) -> Column:
     return is_terminal() & (F.col("changed_at") < clock.at(cutoff))
 
 
+def flag_outdated_deadlines(cases: DataFrame, rules: Rules) -> DataFrame:
+    """Flag the unfinished cases whose deadline the policies would not give; see ``newly_flagged``.
+
+    A deadline counts from the last reminder, or else from the change. Cases that were reminded at
+    an unknown time can't be judged and are left alone.
+    """
+    from_change = F.col("reminder_count") == 0
+    base = F.when(from_change, F.col("changed_at")).otherwise(F.col("last_sent_at"))
+    scheduled = with_schedule(cases, rules, base, F.when(from_change, F.col("changed_nanos")))
+    allowed = schedule.allows(F.col("schedule"), F.col("next_reminder_at"))
+    outdated = F.isnotnull(base) & ~is_terminal() & ~allowed
+    return (
+        scheduled.withColumn("newly_flagged", outdated & ~F.col("needs_recompute"))
+        .withColumn("needs_recompute", F.expr("needs_recompute OR newly_flagged"))
+        .drop("schedule")
+    )
+
+
 def recompute_flagged(cases: DataFrame, rules: Rules) -> DataFrame:
     """Give flagged cases a new deadline from their change time, and mark them ``recomputed``."""
     cleared = cases.withColumns(
@@ -182,16 +187,12 @@ def apply_not_reminded(cases: DataFrame, feedback: DataFrame, rules: Rules) -> D
     Corrected rows name the reply in ``feedback_id``. A reply never creates a case.
     """
     replies = newest_per_key(feedback.dropna(), "case_id", "feedback_id")
-    corrections = {
-        **{name: f"newest.{name}" for name in ("state", "changed_at", "changed_nanos")},
-        **_RESET,
-    }
-    values = {name: f"if(wins, {value}, {name})" for name, value in corrections.items()}
+    values = from_newest("state", "changed_at", "changed_nanos")
     corrected = (
         cases.join(replies, "case_id", "left")
         .withColumn("wins", F.isnotnull("newest") & (change_time("newest") > change_time()))
         .selectExpr(
-            *(f"{values.get(name, name)} AS {name}" for name in cases.columns),
+            *replaced_where_wins(cases.columns, values),
             "if(wins, newest.feedback_id, NULL) AS feedback_id",
         )
     )
@@ -201,12 +202,11 @@ def apply_not_reminded(cases: DataFrame, feedback: DataFrame, rules: Rules) -> D
 def _summarise(mutations: DataFrame, keys: Sequence[str]) -> DataFrame:
     carried = ", ".join(name for name in _FROM_UPSERT if name in mutations.columns)
     upsert = F.expr(f"struct(seq, position, kind, {carried})")
+    origin = "struct(seq, position, kind, arrived_at)"
     rank = F.when(F.expr("action = 'upsert'"), precedence("seq", "position"))
     return mutations.groupBy(*keys).agg(
         F.expr("max(if(action = 'delete', struct(seq, position), NULL)) AS last_delete"),
         F.expr("count_if(action = 'delete') AS deletes"),
-        F.expr(
-            "min(if(action = 'upsert', struct(seq, position, kind, arrived_at), NULL)) AS first"
-        ),
+        F.expr(f"min(if(action = 'upsert', {origin}, NULL)) AS first"),
         F.max_by(upsert, rank).alias("newest"),
     )

@@ -37,8 +37,7 @@ class Rules:
 
     def draws(self, base: Column) -> tuple[Column, Column]:
         """Two independent integers, for the hour and for the minute."""
-        hour = F.xxhash64(F.lit(self.seed), self.id_column, self.state_column, base)
-        return hour, F.xxhash64(hour)
+        return _draws(self.seed, self.id_column, self.state_column, base)
 
 
 def case_rules(state_policies: DataFrame, seed: int = 0) -> Rules:
@@ -64,9 +63,7 @@ def with_schedule(
     rows: DataFrame, rules: Rules, base: ColumnOrName, nanos: ColumnOrName | None = None
 ) -> DataFrame:
     """Add the policy and the ``schedule`` of all deadlines that it allows from ``base``."""
-    times = {"_base": column(base), "_nanos": F.lit(0) if nanos is None else column(nanos)}
-    timed = with_policy(rows, rules).withColumns(times)
-    return timed.withColumn("schedule", _schedule_from_base()).drop(*times)
+    return _scheduled(rows, rules, base, nanos).drop("_base", "_nanos")
 
 
 def assign_deadlines(
@@ -76,12 +73,7 @@ def assign_deadlines(
 
     With ``where``, the other rows keep the deadline that they have.
     """
-    base = F.col("changed_at") if run_at is None else clock.at(run_at)
-    scheduled = with_schedule(rows, rules, base, "changed_nanos" if run_at is None else None)
-    deadline = _drawn(rules, base)
-    if where is not None:
-        deadline = F.when(where, deadline).otherwise(F.col("next_reminder_at"))
-    return scheduled.withColumn("next_reminder_at", deadline).drop("schedule")
+    return _with_deadline(rows, rules, run_at, where).drop("schedule")
 
 
 def spread_deadlines(changes: DataFrame, rules: Rules) -> DataFrame:
@@ -125,15 +117,38 @@ def unknown_states(upserts: DataFrame, rules: Rules) -> DataFrame:
 
 
 def _under_policy(changes: DataFrame, rules: Rules, policy: str) -> DataFrame:
-    scheduled = with_schedule(changes, rules, "changed_at", "changed_nanos")
-    chosen = scheduled.where(F.col("policy") == policy)
-    return chosen.withColumn("next_reminder_at", _drawn(rules, F.col("changed_at")))
+    return _with_deadline(changes, rules).where(F.col("policy") == policy)
+
+
+def _with_deadline(
+    rows: DataFrame, rules: Rules, run_at: datetime | None = None, where: Column | None = None
+) -> DataFrame:
+    start = ("changed_at", "changed_nanos") if run_at is None else (clock.at(run_at), None)
+    deadline = _drawn_from_base(rules.seed, rules.id_column, rules.state_column)
+    if where is not None:
+        deadline = F.when(where, deadline).otherwise(F.col("next_reminder_at"))
+    assigned = _scheduled(rows, rules, *start).withColumn("next_reminder_at", deadline)
+    return assigned.drop("_base", "_nanos")
 
 
-def _drawn(rules: Rules, base: Column) -> Column:
-    return schedule.pick(F.col("schedule"), *rules.draws(base))
+def _scheduled(
+    rows: DataFrame, rules: Rules, base: ColumnOrName, nanos: ColumnOrName | None
+) -> DataFrame:
+    """The base time gets fixed column names, so the large expressions on it are built only once."""
+    times = {"_base": column(base), "_nanos": F.lit(0) if nanos is None else column(nanos)}
+    return with_policy(rows, rules).withColumns(times).withColumn("schedule", _schedule_from_base())
 
 
 @cache
 def _schedule_from_base() -> Column:
     return schedule.allowed_from(F.col("_base"), F.col("_nanos"))
+
+
+@cache
+def _drawn_from_base(seed: int, id_column: str, state_column: str) -> Column:
+    return schedule.pick(F.col("schedule"), *_draws(seed, id_column, state_column, "_base"))
+
+
+def _draws(seed: int, *values: ColumnOrName) -> tuple[Column, Column]:
+    hour = F.xxhash64(F.lit(seed), *values)
+    return hour, F.xxhash64(hour)

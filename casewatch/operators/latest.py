@@ -1,14 +1,21 @@
-"""The newest row per key, by aggregation, so a hot key collapses before it is shuffled."""
+"""Keeping the newest row per key, by an aggregate that collapses a hot key before the shuffle."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casewatch.functions.states import precedence
 
+_FRESH = {
+    "needs_recompute": "false",
+    "reminder_count": "0",
+    "next_reminder_at": "NULL",
+    "last_sent_at": "NULL",
+}
+
 
 def newest_per_key(
     changes: DataFrame, key: str, *arrival: str, also: Sequence[Column] = ()
@@ -16,3 +23,19 @@ def newest_per_key(
     """``key``, the struct ``newest`` and any other aggregates; the first to arrive wins a tie."""
     values = F.expr(f"struct({', '.join(name for name in changes.columns if name != key)})")
     return changes.groupBy(key).agg(F.max_by(values, precedence(*arrival)).alias("newest"), *also)
+
+
+def replaced_where_wins(columns: Sequence[str], values: Mapping[str, str]) -> list[str]:
+    """SQL for the columns, which take their new ``values`` in the rows where ``wins`` is true.
+
+    A row's reminder bookkeeping then starts afresh, in so far as it is among the columns.
+    """
+    replaced = {**_FRESH, **values}
+    return [
+        f"if(wins, {replaced[name]}, {name}) AS {name}" if name in replaced else name
+        for name in columns
+    ]
+
+
+def from_newest(*names: str) -> dict[str, str]:
+    return {name: f"newest.{name}" for name in names}

@@ -10,11 +10,9 @@ from casewatch.functions.formats import is_uuid
 from casewatch.functions.problems import first_problem, has_problems
 from casewatch.functions.states import PAYMENT_TYPES, change_time
 from casewatch.operators.deadlines import Rules, assign_deadlines
-from casewatch.operators.latest import newest_per_key
+from casewatch.operators.latest import from_newest, newest_per_key, replaced_where_wins
 from casewatch.schemas import PAYMENT_CHANGES
 
-_RESET = {"reminder_count": "0", "next_reminder_at": "NULL", "last_sent_at": "NULL"}
-
 
 def split_usable(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The usable changes, and the others with their ``problems``.
@@ -37,17 +35,13 @@ def apply_payment_changes(payments: DataFrame, usable: DataFrame) -> DataFrame:
     first_seen = clock.wall_clock(F.min_by("arrived_at", "change_id")).alias("first_seen")
     changes = newest_per_key(usable, "payment_id", "change_id", also=[first_seen])
     carried = set(usable.columns) - {"payment_id"}
-    values = {
-        **{name: f"if(wins, newest.{name}, {name})" for name in carried},
-        **{name: f"if(wins, {fresh}, {name})" for name, fresh in _RESET.items()},
-        "created_at": "coalesce(created_at, first_seen)",
-    }
+    values = {**from_newest(*carried), "created_at": "coalesce(created_at, first_seen)"}
     is_newer = F.isnull("changed_at") | (change_time("newest") > change_time())
     return (
         payments.join(changes, "payment_id", "full")
         .withColumn("wins", F.isnotnull("newest") & is_newer)
         .selectExpr(
-            *(f"{values.get(name, name)} AS {name}" for name in payments.columns),
+            *replaced_where_wins(payments.columns, values),
             "if(wins, newest.change_id, NULL) AS change_id",
         )
     )

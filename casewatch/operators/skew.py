@@ -57,25 +57,26 @@ def fits_broadcast(stored: DataFrame) -> bool:
     return stored_bytes(stored) <= int(limit)
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    table_is_stored: bool = False,
+    rows_are_stored: bool = False,
+) -> DataFrame:
     """Join ``rows``, which may have hot keys, to a ``table`` with few rows per key.
 
+    The table is written, measured and, if small, broadcast. Otherwise the rows of each hot key
+    are dealt out over as many tasks as they need, and only that key's table rows are copied to
+    meet them. A side that is a plain scan of Parquet files can say so and is not written again.
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
-    return lookup_stored(rows, materialize(table), keys, how)
-
-
-def lookup_stored(
-    rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "left"
-) -> DataFrame:
-    """``lookup`` in a table that is already written, so that its size can be measured.
-
-    A small table is broadcast. Otherwise the rows of each hot key are dealt out over as many
-    tasks as they need, and only that key's table rows are copied to meet them.
-    """
+    stored = table if table_is_stored else materialize(table)
     if fits_broadcast(stored):
         return rows.join(F.broadcast(stored), list(keys), how)
-    rows = materialize(rows)
+    rows = rows if rows_are_stored else materialize(rows)
     hot = HotKeys(rows, keys)
     salts = "coalesce(array_size(_cuts), 0) + 1L"
     # A row's place in its file separates even identical rows, and is the same in a retried task.
@@ -83,3 +84,10 @@ def lookup_stored(
     dealt = dealt.withColumn("_salt", F.expr(f"pmod(hash(_salt), {salts})")).drop("_cuts")
     copied = hot.attach(stored).selectExpr("*", f"explode(sequence(0L, {salts} - 1)) AS _salt")
     return dealt.join(copied.drop("_cuts"), [*keys, "_salt"], how).drop("_salt")
+
+
+def lookup_stored(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """``lookup`` in a table that is already written."""
+    return lookup(rows, stored, keys, how, table_is_stored=True)

@@ -87,9 +87,8 @@ def _eliminate_some(edges: DataFrame, attempt: int) -> tuple[DataFrame, DataFram
     staying = materialize(outranked.distinct())
     exits = materialize(lookup_stored(edges, staying, ["source"], "left_anti"))
     others = lookup_stored(edges, staying, ["source"], "left_semi")
-    direct = lookup(
-        others, exits.selectExpr("source AS target").distinct(), ["target"], "left_anti"
-    )
+    gone = exits.selectExpr("source AS target").distinct()
+    direct = lookup(others, gone, ["target"], "left_anti")
     return exits, materialize(_merge(direct, _chain(others, exits)))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewatch.functions import clock
-from casewatch.operators.ordered import OrderedRows, following, in_order, preceding
+from casewatch.operators.ordered import OrderedRows, following, in_order, max_before, preceding
 
 ANSWER_WINDOW = timedelta(hours=1)
 
@@ -46,6 +46,22 @@ def with_entry_in_force(reminders: DataFrame, entries: DataFrame) -> DataFrame:
     return scanned.rows.where("is_reminder").select("case_id", "reminder.*", "entry")
 
 
+def with_last_arrived(reminders: DataFrame, mutations: DataFrame) -> DataFrame:
+    """Each distinct reminder with ``mutation``: the last in log order of those arrived by then."""
+    arrivals = mutations.withColumn("at", clock.wall_clock("arrived_at")).selectExpr(
+        "case_id",
+        "at",
+        "false AS is_reminder",
+        "seq AS id",
+        "position",
+        "struct(seq, position, action, kind, at) AS arrival",
+    )
+    events = _reminder_events(reminders).unionByName(arrivals, allowMissingColumns=True)
+    ordered = in_order(events, ["case_id"], ["at", "is_reminder", "id", "position"])
+    scanned = ordered.scan(mutation=max_before("arrival"))
+    return scanned.rows.where("is_reminder").select("case_id", "reminder.*", "mutation")
+
+
 def with_first_reply(reminders: DataFrame, feedback: DataFrame) -> DataFrame:
     """Each distinct reminder with ``replied_at``, when the first reply that belongs to it came.
 

@@ -76,8 +76,14 @@ def apply_not_reminded(site: Locations, feedback: DataFrame, rules: Rules) -> Da
         return run.write(CASES, cases.apply_not_reminded(run.read(CASES), replies, rules))
 
 
+def flag_outdated_deadlines(store: TableStore, rules: Rules) -> DataFrame:
+    """After a rule change, flag the cases whose deadline no longer fits their policy."""
+    with store.transaction() as run:
+        return run.write(CASES, cases.flag_outdated_deadlines(run.read(CASES), rules))
+
+
 def recompute_flagged(store: TableStore, rules: Rules) -> DataFrame:
-    """After a rule change, give the flagged cases new deadlines and clear their flags."""
+    """Give the flagged cases new deadlines and clear their flags."""
     with store.transaction() as run:
         return run.write(CASES, cases.recompute_flagged(run.read(CASES), rules))
 

@@ -1,4 +1,4 @@
-"""The cases that are waiting, by state, employer and person."""
+"""The cases and payments that are waiting, by state, employer and person."""
 
 from __future__ import annotations
 
@@ -7,9 +7,10 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from casewatch.operators.messages import mutations, upserts
+from casewatch.operators.payments import split_usable
 from casewatch.queries.dataset import FEED_END, FEED_START, Dataset
 from casewatch.reports import backlog
-from casewatch.schemas import CASES, PAYMENTS, PERSONS
+from casewatch.schemas import CASES, PAYMENT_CHANGES, PAYMENTS, PERSONS
 
 FIRST_DAY = FEED_START.date()
 LAST_DAY = FEED_END.date() - timedelta(days=1)
@@ -34,6 +35,13 @@ def employer_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return backlog.employer_backlog(Dataset(spark, data_dir).final_cases())
 
 
+def stuck_payments(spark: SparkSession, data_dir: str, now: datetime = FEED_END) -> DataFrame:
+    """A work list of payments that have waited far longer than is usual for their status."""
+    data = Dataset(spark, data_dir)
+    usable, _ = split_usable(data.table(PAYMENT_CHANGES))
+    return backlog.stuck_payments(data.table(PAYMENTS), usable, data.payment_rules(), now)
+
+
 def most_reminded_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """A work list of stuck cases: the ten most reminded in each state."""
     return backlog.most_reminded_cases(Dataset(spark, data_dir).table(CASES))

@@ -86,6 +86,13 @@ def apply_not_reminded(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.select(*CASE_COLUMNS, "feedback_id", "reminder_count", deadline_text())
 
 
+def flag_outdated_deadlines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the cases whose deadline follows an older rule; one row per newly flagged case."""
+    data = Dataset(spark, data_dir)
+    written = jobs.flag_outdated_deadlines(data.new_site(CASES).store, data.case_rules())
+    return written.where("newly_flagged").select("case_id", "state", "policy", deadline_text())
+
+
 def recompute_flagged(spark: SparkSession, data_dir: str) -> DataFrame:
     """The case table after the flagged cases have had their deadlines set anew."""
     data = Dataset(spark, data_dir)

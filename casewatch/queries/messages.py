@@ -45,6 +45,11 @@ def dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.select("seq", "kind", F.inline("problems"))
 
 
+def dead_letter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The faults behind the rejected messages, to tell senders what to fix first."""
+    return topic.dead_letter_summary(messages.dead_letters(Dataset(spark, data_dir).log()))
+
+
 def project_state_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid changes as typed rows with nanosecond times."""
     return cases.flag_terminal_states(Dataset(spark, data_dir).changes().drop("arrived_at"))

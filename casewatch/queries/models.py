@@ -19,6 +19,8 @@ from casewatch.models import (
     stay_lengths,
 )
 from casewatch.operators import history
+from casewatch.operators.messages import deleted_case_ids
+from casewatch.operators.skew import lookup
 from casewatch.queries.dataset import ARCHIVE_START, FEED_END, FEED_START, Dataset
 from casewatch.schemas import SENT_REMINDERS
 from casewatch.sources.scratch import materialize, new_folder
@@ -113,7 +115,9 @@ def tune_reminder_policies(
 ) -> DataFrame:
     """A proposed first delay and back-off for each state, and its effect on later stays."""
     data = Dataset(spark, data_dir)
-    covered = data.stays().where(F.col("changed_at") >= clock.at(archive_start))
+    recent = data.stays().where(F.col("changed_at") >= clock.at(archive_start))
+    # The last stay of a discarded case never closes, although its reminders have stopped.
+    covered = lookup(recent, deleted_case_ids(data.log()), ["case_id"], "left_anti")
     return policy_tuning.tune_policies(
         covered, data.table(SENT_REMINDERS), data.case_rules(), split, now
     )

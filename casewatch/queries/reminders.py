@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewatch.operators import persons, reminders
-from casewatch.operators.messages import deleted_case_ids
+from casewatch.operators.messages import deleted_case_ids, mutations
 from casewatch.operators.reminders import CASE_REMINDER
 from casewatch.plans import reminders as jobs
 from casewatch.queries.dataset import ARCHIVE_START, FEED_END, FEED_START, Dataset, deadline_text
@@ -126,6 +126,12 @@ def stale_reminders(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.stale_reminders(data.table(SENT_REMINDERS), data.entries())
 
 
+def reminders_after_discard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reminders for cases that were already discarded, which show that a discard was missed."""
+    data = Dataset(spark, data_dir)
+    return reports.reminders_after_discard(data.table(SENT_REMINDERS), mutations(data.log()))
+
+
 def missed_reminders(
     spark: SparkSession,
     data_dir: str,

@@ -15,4 +15,5 @@ actual AS (
     FROM evidence WHERE changed_at < '2024-03-13 14:00:00'
     ORDER BY changed_at DESC, changed_nanos DESC, step
 )
-SELECT *, known_state IS DISTINCT FROM actual_state AS differs FROM known LEFT JOIN actual USING (case_id)
+SELECT *, known_state IS DISTINCT FROM actual_state AS differs FROM known
+LEFT JOIN actual USING (case_id)

@@ -5,6 +5,7 @@ SELECT case_id, c.state, policy, needs_recompute,
             WHEN bool_and(next_reminder_at < first_at) THEN 'early'
             WHEN bool_and(next_reminder_at > last_at) THEN 'late'
             ELSE 'impossible' END AS verdict
-FROM stored_cases c JOIN allowed a ON a.state = c.state AND base = changed_at AND nanos = changed_nanos
+FROM stored_cases c
+JOIN allowed a ON a.state = c.state AND base = changed_at AND nanos = changed_nanos
 WHERE reminder_count = 0
 GROUP BY 1, 2, 3, 4, 5

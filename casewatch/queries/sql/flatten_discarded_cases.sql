@@ -1 +1,2 @@
-SELECT seq, position, case_id, person_id, employer_id, arrived_at FROM deletes WHERE kind = 'snapshot'
+SELECT seq, position, case_id, person_id, employer_id, arrived_at FROM deletes
+WHERE kind = 'snapshot'

@@ -3,7 +3,8 @@ WITH ends AS (
     FROM (SELECT seq, date_trunc('week', arrived_local)::DATE AS week FROM messages)
     GROUP BY week
 ),
-weeks AS (SELECT *, lag(last_seq, 1, -9223372036854775807) OVER (ORDER BY week) AS after_seq FROM ends),
+weeks AS (SELECT *, lag(last_seq, 1, -9223372036854775807) OVER (ORDER BY week) AS after_seq
+    FROM ends),
 touched AS (
     SELECT week, case_id, first(before ORDER BY step) AS old, last(after ORDER BY step) AS new
     FROM weeks JOIN effects ON seq > after_seq AND seq <= last_seq

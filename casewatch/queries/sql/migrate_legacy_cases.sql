@@ -1,5 +1,6 @@
 SELECT * FROM (
-    SELECT DISTINCT vedtaksperiode_id AS case_id, fnr AS person_id, organisasjonsnummer AS employer_id,
+    SELECT DISTINCT vedtaksperiode_id AS case_id, fnr AS person_id,
+           organisasjonsnummer AS employer_id,
            tilstand AS state, skal_reberegnes AS needs_recompute, opprettet AS created_at,
            endringstidspunkt AS changed_at, endringstidspunkt_nanos AS changed_nanos,
            strftime(neste_paminnelsetidspunkt, '%Y-%m-%d %H:%M:%S.%f') AS next_reminder_at,

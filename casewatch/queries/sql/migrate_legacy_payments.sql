@@ -1,6 +1,7 @@
 SELECT * FROM (
     SELECT DISTINCT id AS payment_id, fnr AS person_id, orgnr AS employer_id, type AS payment_type,
-           status, endringstidspunkt AS changed_at, endringstidspunkt_nanos::BIGINT AS changed_nanos,
+           status, endringstidspunkt AS changed_at,
+           endringstidspunkt_nanos::BIGINT AS changed_nanos,
            strftime(neste_paminnelsetidspunkt, '%Y-%m-%d %H:%M:%S.%f') AS next_reminder_at,
            antall_ganger_paminnet AS reminder_count, data AS payload, opprettet AS created_at
     FROM legacy_payments

@@ -1,5 +1,6 @@
 WITH latest AS (
-    SELECT doc ->> '/fødselsnummer' AS person_id, count(*) AS snapshots, max(seq) AS last_snapshot_seq,
+    SELECT doc ->> '/fødselsnummer' AS person_id, count(*) AS snapshots,
+           max(seq) AS last_snapshot_seq,
            arg_max(arrived_local::DATE, seq) AS last_snapshot_day
     FROM valid WHERE kind = 'snapshot' GROUP BY 1
 )

@@ -1,6 +1,7 @@
 WITH due AS (
     SELECT source, greatest(date_trunc('hour', next_reminder_at), '2024-02-19') AS hour_start
-    FROM (SELECT 'case' AS source, next_reminder_at FROM stored_cases WHERE state NOT IN (FROM terminal)
+    FROM (SELECT 'case' AS source, next_reminder_at FROM stored_cases
+        WHERE state NOT IN (FROM terminal)
           UNION ALL SELECT 'person', next_reminder_at FROM stored_persons
           UNION ALL SELECT 'payment', next_reminder_at FROM stored_payments)
     WHERE next_reminder_at IS NOT NULL

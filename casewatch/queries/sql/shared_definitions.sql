@@ -1,5 +1,6 @@
 WITH terminal(state) AS (
-    VALUES ('AVSLUTTET'), ('TIL_INFOTRYGD'), ('SELVSTENDIG_AVSLUTTET'), ('SELVSTENDIG_TIL_INFOTRYGD')
+    VALUES ('AVSLUTTET'), ('TIL_INFOTRYGD'), ('SELVSTENDIG_AVSLUTTET'),
+    ('SELVSTENDIG_TIL_INFOTRYGD')
 ),
 payment_types(payment_type) AS (
     VALUES ('UTBETALING'), ('ANNULLERING'), ('ETTERUTBETALING'), ('REVURDERING')
@@ -25,7 +26,8 @@ employers AS (
 elements AS (
     SELECT seq, person_id, employer_index, employer ->> '/organisasjonsnummer' AS employer_id, list,
            unnest(json_extract(employer -> ('/' || list), '$[*]')) AS element,
-           generate_subscripts(json_extract(employer -> ('/' || list), '$[*]'), 1) - 1 AS element_index
+           generate_subscripts(json_extract(employer -> ('/' || list), '$[*]'), 1) - 1
+               AS element_index
     FROM (SELECT *, unnest(['vedtaksperioder', 'forkastedeVedtaksperioder', 'utbetalinger']) AS list
           FROM employers)
 ),
@@ -39,10 +41,12 @@ required(holder, name, form) AS (
            ('snapshot', 'fødselsnummer', 'text'), ('snapshot', '@opprettet', 'time'),
            ('snapshot', '@id', 'uuid'), ('snapshot', 'arbeidsgivere', 'array'),
            ('employer', 'organisasjonsnummer', 'text'), ('employer', 'vedtaksperioder', 'array'),
-           ('employer', 'forkastedeVedtaksperioder', 'array'), ('employer', 'utbetalinger', 'array'),
+           ('employer', 'forkastedeVedtaksperioder', 'array'),
+           ('employer', 'utbetalinger', 'array'),
            ('vedtaksperioder', 'id', 'text'), ('vedtaksperioder', 'tilstand', 'text'),
            ('vedtaksperioder', 'oppdatert', 'time'),
-           ('forkastedeVedtaksperioder', 'id', 'text'), ('forkastedeVedtaksperioder', 'tilstand', 'text'),
+           ('forkastedeVedtaksperioder', 'id', 'text'),
+           ('forkastedeVedtaksperioder', 'tilstand', 'text'),
            ('forkastedeVedtaksperioder', 'oppdatert', 'time'),
            ('utbetalinger', 'id', 'text'), ('utbetalinger', 'type', 'text'),
            ('utbetalinger', 'status', 'text'), ('utbetalinger', 'oppdatert', 'time')
@@ -65,7 +69,8 @@ problems AS (
         WHEN 'uuid' THEN length(value) <= 36
             AND regexp_full_match(value, '[0-9a-fA-F]+(-[0-9a-fA-F]+){4}')
         WHEN 'time' THEN try_cast(value[:10] AS DATE) IS NOT NULL
-            AND regexp_full_match(value, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d{1,9})?)?')
+            AND regexp_full_match(value,
+                '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d(:[0-5]\d(\.\d{1,9})?)?')
         ELSE true END
 ),
 valid AS (
@@ -75,7 +80,8 @@ valid AS (
 -- The upserts, deletes and listed payments of the valid messages.
 carried AS (
     SELECT * EXCLUDE (time),
-           try_cast(time[:16] || ':' || rpad(time[18:19], 2, '0') || '.' || rpad(time[21:26], 6, '0')
+           try_cast(time[:16] || ':' || rpad(time[18:19], 2, '0') || '.' || rpad(time[21:26], 6,
+               '0')
                     AS TIMESTAMP) AS changed_at,
            try_cast(rpad(time[21:], 9, '0') AS BIGINT) AS changed_nanos
     FROM (
@@ -117,9 +123,11 @@ replayed AS (
                arg_max({'person_id': person_id, 'employer_id': employer_id, 'state': state,
                         'changed_at': changed_at, 'changed_nanos': changed_nanos},
                        [epoch_us(changed_at), changed_nanos, -step])
-                   FILTER (action = 'upsert') OVER (PARTITION BY case_id, life ORDER BY step) AS after
+                   FILTER (action = 'upsert') OVER (PARTITION BY case_id, life ORDER BY step)
+                       AS after
         FROM (
-            SELECT *, row_number() OVER in_log AS step, count_if(action = 'delete') OVER in_log AS life
+            SELECT *, row_number() OVER in_log AS step,
+                   count_if(action = 'delete') OVER in_log AS life
             FROM (FROM mutations UNION ALL BY NAME FROM stored_upserts)
             WINDOW in_log AS (PARTITION BY case_id ORDER BY seq NULLS FIRST, position)
         )
@@ -130,7 +138,8 @@ effects AS (
            CASE WHEN action = 'delete' THEN if(before IS NULL, 'absent', 'deleted')
                 WHEN before IS NULL THEN 'inserted'
                 WHEN before <> after THEN 'replaced'
-                WHEN before.changed_at = changed_at AND before.changed_nanos = changed_nanos THEN 'tied'
+                WHEN before.changed_at = changed_at AND before.changed_nanos = changed_nanos
+                    THEN 'tied'
                 ELSE 'outdated' END AS effect
     FROM replayed WHERE seq IS NOT NULL
 ),
@@ -157,7 +166,8 @@ answers AS (
     FROM reminders r
     LEFT JOIN changes c ON c.case_id = r.case_id AND c.state <> r.state
         AND c.changed_at > r.sent_at AND c.changed_at <= r.sent_at + INTERVAL 1 HOUR
-    QUALIFY row_number() OVER (PARTITION BY reminder_id ORDER BY c.changed_at, c.changed_nanos, c.seq) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY reminder_id ORDER BY c.changed_at, c.changed_nanos, c.seq) = 1
 ),
 
 -- The persons and payments after their feeds.
@@ -174,20 +184,21 @@ tracked_persons AS (
             USING (person_id)
     )
 ),
+usable_payment_changes AS (
+    FROM payment_changes
+    WHERE COLUMNS(*) IS NOT NULL AND payment_type IN (FROM payment_types)
+      AND length(payment_id) <= 36
+      AND regexp_full_match(payment_id, '[0-9a-fA-F]+(-[0-9a-fA-F]+){4}')
+),
 tracked_payments AS (
-    SELECT * FROM (
-        FROM stored_payments
-        UNION ALL BY NAME
-        FROM payment_changes
-        WHERE COLUMNS(*) IS NOT NULL AND payment_type IN (FROM payment_types)
-          AND length(payment_id) <= 36
-          AND regexp_full_match(payment_id, '[0-9a-fA-F]+(-[0-9a-fA-F]+){4}')
-    )
+    FROM (FROM stored_payments UNION ALL BY NAME FROM usable_payment_changes)
     QUALIFY row_number() OVER (PARTITION BY payment_id
-                               ORDER BY changed_at DESC, changed_nanos DESC, change_id NULLS FIRST) = 1
+                               ORDER BY changed_at DESC, changed_nanos DESC,
+                               change_id NULLS FIRST) = 1
 ),
 
--- One row per base time in use and per hour draw: the deadlines first_at to last_at, a minute apart.
+-- One row per base time in use and per hour draw: the deadlines first_at to last_at,
+-- a minute apart.
 bases AS (
     SELECT state, base, nanos, coalesce(policy, 'night') AS policy, min_hours, max_hours,
            isodow(base) <= 5 AND base::TIME >= '06:00' AND
@@ -199,7 +210,8 @@ bases AS (
     LEFT JOIN state_policies USING (state)
 ),
 allowed AS (
-    SELECT *, first_at + to_minutes(if(policy IN ('never', 'fixed') OR policy = 'business' AND is_open,
+    SELECT *, first_at + to_minutes(if(policy IN ('never', 'fixed') OR policy = 'business'
+               AND is_open,
                                        0, 59)) AS last_at
     FROM (
         SELECT state, base, nanos, policy, is_open, unnest(CASE

@@ -1,5 +1,6 @@
 WITH listed AS (
-    SELECT seq, case_id, first(before ORDER BY position) AS old, last(after ORDER BY position) AS new
+    SELECT seq, case_id, first(before ORDER BY position) AS old,
+           last(after ORDER BY position) AS new
     FROM effects WHERE kind = 'snapshot' GROUP BY ALL
 )
 SELECT seq, doc ->> '/fødselsnummer' AS person_id, count(case_id) AS listed,

@@ -15,7 +15,11 @@ from casewatch.functions.schedule import NEVER
 from casewatch.functions.states import AWAITING_INCOME_REPORT, is_terminal
 from casewatch.operators.change_feed import change_feed
 from casewatch.operators.components import connected_components
+from casewatch.operators.deadlines import Rules
+from casewatch.operators.history import stays
 from casewatch.operators.ordered import in_order, sum_before
+from casewatch.operators.payments import apply_payment_changes
+from casewatch.operators.quantiles import quantile, ranked_values
 from casewatch.operators.skew import lookup
 from casewatch.sources.scratch import materialize
 
@@ -100,6 +104,37 @@ def employer_backlog(cases: DataFrame) -> DataFrame:
     return lookup(employers, places, ["case_count"]).select(*employers.columns, "place")
 
 
+def stuck_payments(
+    payments: DataFrame, usable: DataFrame, rules: Rules, now: datetime
+) -> DataFrame:
+    """Payments that have been in their status longer than 99% of the waits that ended there.
+
+    The waits are learned from the usable changes. Only statuses with a policy are waits.
+    """
+    as_cases = usable.selectExpr(
+        "payment_id AS case_id",
+        "status AS state",
+        "changed_at",
+        "changed_nanos",
+        "change_id AS seq",
+        "arrived_at",
+    )
+    ended = stays(as_cases).where("next_state <> state").withColumnRenamed("state", "status")
+    usual = (
+        ranked_values(rules.join(ended, "left_semi"), ["status"], "length_micros")
+        .groupBy("status")
+        .agg(quantile("length_micros", 99).alias("usual_micros"))
+    )
+    row = ("payment_id", "person_id", "status", "changed_at", "changed_nanos")
+    changes = usable.select(*row, "change_id", "arrived_at")
+    return (
+        lookup(apply_payment_changes(payments.select(*row), changes), usual, ["status"], "inner")
+        .withColumn("waited_micros", clock.micros_between("changed_at", clock.at(now)))
+        .where("waited_micros > usual_micros")
+        .select("payment_id", "person_id", "status", "changed_at", "waited_micros", "usual_micros")
+    )
+
+
 def most_reminded_cases(cases: DataFrame, places: int = 10) -> DataFrame:
     """A work list of the unfinished cases with the most reminders in each state."""
     stuck = cases.where(~is_terminal() & (F.col("reminder_count") > 0))

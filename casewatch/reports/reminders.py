@@ -13,7 +13,12 @@ from casewatch.functions.states import is_terminal
 from casewatch.operators.deadlines import Rules, with_schedule
 from casewatch.operators.ordered import in_order, preceding
 from casewatch.operators.skew import lookup
-from casewatch.operators.timeline import with_answers, with_entry_in_force, with_first_reply
+from casewatch.operators.timeline import (
+    with_answers,
+    with_entry_in_force,
+    with_first_reply,
+    with_last_arrived,
+)
 
 # How long after its deadline a reminder still counts as on time.
 GRACE = 5 * MINUTE
@@ -25,6 +30,7 @@ def reminder_effectiveness(
 ) -> DataFrame:
     """How often and how fast reminders are answered, by state and attempt up to the last."""
     sent = reminders.select("reminder_id", "case_id", "state", "reminder_number", "sent_at")
+    wait = clock.micros_between("sent_at", "answer.changed_at")
     return (
         with_answers(sent, changes)
         .groupBy("state", F.expr(f"least(reminder_number, {last_attempt}) AS attempt"))
@@ -32,9 +38,7 @@ def reminder_effectiveness(
             F.expr("count(*) AS reminders"),
             F.expr("count(answer) AS answered"),
             F.expr("count(answer) / count(*) AS answer_rate"),
-            (F.avg(clock.micros_between("sent_at", "answer.changed_at")) / SECOND).alias(
-                "mean_answer_seconds"
-            ),
+            (F.avg(wait) / SECOND).alias("mean_answer_seconds"),
         )
     )
 
@@ -58,6 +62,21 @@ def stale_reminders(reminders: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
+def reminders_after_discard(reminders: DataFrame, mutations: DataFrame) -> DataFrame:
+    """Reminders that went out although, by the messages that had arrived, the case was deleted."""
+    sent = reminders.select("reminder_id", "case_id", "state", "sent_at")
+    return (
+        with_last_arrived(sent, mutations)
+        .where("mutation.action = 'delete'")
+        .selectExpr(
+            *sent.columns,
+            "mutation.seq AS delete_seq",
+            "mutation.kind AS delete_kind",
+            "mutation.at AS deleted_at",
+        )
+    )
+
+
 def missed_reminders(
     stays: DataFrame,
     reminders: DataFrame,

@@ -18,6 +18,7 @@ from casewatch.sources.scratch import materialize
 
 # 2^14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
+_SKETCH_MERGERS = 1024
 
 
 def message_delivery_report(log: DataFrame) -> DataFrame:
@@ -67,6 +68,31 @@ def message_delivery_report(log: DataFrame) -> DataFrame:
     )
 
 
+def dead_letter_summary(rejected: DataFrame) -> DataFrame:
+    """Per kind, field and problem: how many messages it rejects, and since when.
+
+    Array indexes are left out of the field's path, so one fault of a sender is one row.
+    """
+    faults = F.transform(
+        "problems",
+        lambda found: F.struct(
+            F.regexp_replace(found["path"], r"\[\d+]", "[]").alias("field"),
+            found["problem"].alias("problem"),
+        ),
+    )
+    return (
+        rejected.withColumn("day", clock.day_of("arrived_at"))
+        .select("seq", "kind", "day", F.inline(F.array_distinct(faults)))
+        .groupBy("kind", "field", "problem")
+        .agg(
+            F.expr("count(*) AS messages"),
+            F.expr("min(day) AS first_day"),
+            F.expr("max(day) AS last_day"),
+            F.expr("max(seq) AS latest_seq"),
+        )
+    )
+
+
 def message_field_census(log: DataFrame) -> DataFrame:
     """Which top-level fields each event carries, with which JSON types, how often and since when.
 
@@ -126,7 +152,7 @@ def active_persons(sketches: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> Da
 
 
 def delivery_delay_percentiles(changes: DataFrame) -> DataFrame:
-    """Per arrival day, how late changes arrive. Ranks are off by at most a ten-thousandth."""
+    """Per arrival day, how late changes arrive. Ranks are off by at most 0.05%."""
     return (
         changes.select(
             clock.day_of("arrived_at").alias("arrival_day"), delivery_delay().alias("delay")
@@ -134,7 +160,7 @@ def delivery_delay_percentiles(changes: DataFrame) -> DataFrame:
         .groupBy("arrival_day")
         .agg(
             F.expr("count(*) AS changes"),
-            F.expr("percentile_approx(delay, array(0.5, 0.95, 0.99), 10000) AS percentiles"),
+            F.expr("percentile_approx(delay, array(0.5, 0.95, 0.99), 2000) AS percentiles"),
             F.expr("max(delay) AS max_micros"),
         )
         .selectExpr(
@@ -152,15 +178,24 @@ def flooding_keys(changes: DataFrame, share: float = 0.01) -> DataFrame:
     """The persons, cases and employers with ``share`` of the changes; none under half of that.
 
     Frequent-item sketches find them in one pass and fixed memory, with no shuffle by key. A sketch
-    that tracks m items errs by less than 3.5 / m of the total, here under a tenth of ``share``.
+    that tracks m items errs by less than 3.5 / m of the total, here under a fifth of ``share``.
+    The sketches of the tasks are merged in two steps, so that no task receives them all.
     """
-    sketches = ", ".join(
-        f"'{key}', approx_top_k({key}_id, {math.ceil(2 / share)}, {math.ceil(40 / share)})"
-        for key in ("person", "case", "employer")
-    )
+    tracked, reported = math.ceil(20 / share), math.ceil(2 / share)
+    keys = "stack(3, 'person', person_id, 'case', case_id, 'employer', employer_id)"
     return (
-        changes.selectExpr("count(*) AS total", f"map({sketches}) AS top")
-        .selectExpr("total", "explode(top) AS (key_type, items)")
+        changes.selectExpr(f"{keys} AS (key_type, key_value)")
+        .groupBy("key_type", F.pmod(F.spark_partition_id(), _SKETCH_MERGERS))
+        .agg(
+            F.expr("count(*) AS changes"),
+            F.expr(f"approx_top_k_accumulate(key_value, {tracked}) AS sketch"),
+        )
+        .groupBy("key_type")
+        .agg(
+            F.expr("sum(changes) AS total"),
+            F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
+        )
+        .withColumn("items", F.expr(f"approx_top_k_estimate(sketch, {reported})"))
         .selectExpr("key_type", "inline(items) AS (key_value, estimate)", "total")
         .where(F.col("estimate") >= F.col("total") * share * 0.75)
     )

@@ -29,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="casewatch-"))
+    context.setCheckpointDir(_until_exit(spark, tempfile.mkdtemp(prefix="casewatch-")))
     return context.getCheckpointDir()
 
 
@@ -43,7 +43,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The table lasts until the enclosing ``scratch_scope`` ends, or else until the process does.
     """
-    folder = _scope.get() or _process_folder(rows.sparkSession)
+    spark = rows.sparkSession
+    folder = _scope.get() or _until_exit(spark, f"{shared_folder(spark)}/scratch-{_PROCESS_ID}")
     return write_table(rows, f"{folder}/{uuid4().hex}")
 
 
@@ -60,8 +61,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         system.delete(made, True)
 
 
-def _process_folder(spark: SparkSession) -> str:
-    folder = f"{shared_folder(spark)}/scratch-{_PROCESS_ID}"
+def _until_exit(spark: SparkSession, folder: str) -> str:
+    """Make a folder of this process's own, to be removed when the process ends."""
     system, made = Files(spark).locate(folder)
     system.mkdirs(made)
     system.deleteOnExit(made)

@@ -39,9 +39,8 @@ def start_payment_backlog(
     def step(run: Transaction, batch: DataFrame) -> None:
         usable, unusable = split_usable(batch)
         run.publish(site.rejected(PAYMENT_CHANGES), unusable)
-        touched = run.read(PAYMENT_STATUSES).join(
-            usable.select("payment_id").distinct(), "payment_id"
-        )
+        changed_ids = usable.select("payment_id").distinct()
+        touched = run.read(PAYMENT_STATUSES).join(changed_ids, "payment_id")
         merged = apply_payment_changes(touched, usable.select(*_TRACKED, "change_id", "arrived_at"))
         run.patch(PAYMENT_STATUSES, merged.where("change_id IS NOT NULL"))
         counts = (

@@ -23,11 +23,7 @@ def start_relay(
         outbox, OUTGOING.ddl, recursiveFileLookup=True, pathGlobFilter="*.json"
     )
     if isinstance(target, Topic):
-        writer = messages.writeStream.format("kafka").options(
-            topic=target.name, **target.connection
-        )
+        sink, options = "kafka", {"topic": target.name, **target.connection}
     else:
-        writer = messages.writeStream.format(target.format).options(
-            path=target.path, **target.options
-        )
-    return settings.start(writer)
+        sink, options = target.format, {"path": target.path, **target.options}
+    return settings.start(messages.writeStream.format(sink).options(**options))
