@@ -18,7 +18,7 @@ from casewatch.functions.problems import first_problem
 from casewatch.functions.states import change_time, is_terminal, precedence
 from casewatch.operators.deadlines import Rules, assign_deadlines, with_schedule
 from casewatch.operators.latest import from_newest, newest_per_key, replaced_where_wins
-from casewatch.operators.skew import lookup
+from casewatch.operators.skew import join_updates, lookup
 from casewatch.schemas import REMINDER_FEEDBACK
 
 # What a row takes from the upsert that wins.
@@ -44,42 +44,28 @@ def net_effects(mutations: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return _summarise(relevant, keys)
 
 
-def apply_effects(cases: DataFrame, effects: DataFrame) -> DataFrame:
-    """The cases before or after the effects, with an ``outcome`` but without new deadlines.
+def replay(cases: DataFrame, mutations: DataFrame, rules: Rules) -> DataFrame:
+    """The case table after materialized upserts and deletes, applied in log order.
 
-    The outcome is ``kept``, ``added``, ``changed``, ``removed``, or ``restored`` for a case that
-    was deleted and came back as it was. A removed case shows its last values. ``source_seq`` and
-    ``source_kind`` name the message behind a new row. ``cases`` may leave out any columns but the
-    id, state and change time.
-    """
-    joined = cases.selectExpr("*", "true AS stored").join(effects, "case_id", "full")
-    survives = F.expr("stored IS NOT NULL AND last_delete IS NULL")
-    wins = F.isnotnull("newest") & (~survives | (change_time("newest") > change_time()))
-    created_at = "if(survives, created_at, first.arrived_at)"
-    values = {**from_newest(*_FROM_UPSERT), "created_at": created_at}
-    outcome = """
-        CASE WHEN NOT wins THEN if(survives, 'kept', 'removed')
-             WHEN stored IS NULL THEN 'added'
-             WHEN (newest.state, newest.changed_at, newest.changed_nanos)
-                  = (state, changed_at, changed_nanos) THEN 'restored'
-             ELSE 'changed' END
+    Each row gets the audit columns that ``merge_effects`` describes.
     """
-    return (
-        joined.where("stored IS NOT NULL OR newest IS NOT NULL")
-        .withColumns({"survives": survives, "wins": wins})
-        .selectExpr(
-            *replaced_where_wins(cases.columns, values),
-            f"{outcome} AS outcome",
-            "last_delete IS NOT NULL AS was_deleted",
-            "if(wins, newest.seq, NULL) AS source_seq",
-            "if(wins, newest.kind, NULL) AS source_kind",
-        )
-    )
+    return _with_deadlines(_table_after(cases, net_effects(mutations)), rules)
+
+
+def upsert_cases(cases: DataFrame, upserts: DataFrame, rules: Rules) -> DataFrame:
+    """``replay`` for upserts alone, which takes a single pass over them."""
+    return _with_deadlines(_table_after(cases, _summarise(upserts, ["case_id"])), rules)
 
 
-def merge_effects(cases: DataFrame, effects: DataFrame, rules: Rules) -> DataFrame:
-    """``apply_effects`` with a deadline for each winning upsert; the losers never get one."""
-    return assign_deadlines(apply_effects(cases, effects), rules, where=F.isnotnull("source_seq"))
+def delete_cases(cases: DataFrame, deletes: DataFrame) -> DataFrame:
+    """``replay`` for deletes alone. Repeated and unknown ids change nothing."""
+    return cases.join(deletes.select("case_id").distinct(), "case_id", "left_anti")
+
+
+def current_cases(cases: DataFrame, mutations: DataFrame) -> DataFrame:
+    """``replay`` for reports: only the ids, state and change time of each case."""
+    slim = cases.selectExpr("case_id", *(name for name in _FROM_UPSERT if name != "payload"))
+    return _table_after(slim, net_effects(mutations)).selectExpr(*slim.columns)
 
 
 def touched_cases(cases: DataFrame, effects: DataFrame) -> DataFrame:
@@ -91,30 +77,19 @@ def touched_cases(cases: DataFrame, effects: DataFrame) -> DataFrame:
     return slim.join(effects.select("case_id"), "case_id", "left_semi")
 
 
-def is_removed() -> Column:
-    return F.expr("outcome = 'removed'")
-
-
-def replay(cases: DataFrame, mutations: DataFrame, rules: Rules) -> DataFrame:
-    """The case table after materialized upserts and deletes, applied in log order."""
-    return merge_effects(cases, net_effects(mutations), rules).where(~is_removed())
-
+def merge_effects(touched: DataFrame, effects: DataFrame, rules: Rules) -> DataFrame:
+    """Apply effects to the part of the table that they touch, to make a patch from.
 
-def current_cases(cases: DataFrame, mutations: DataFrame) -> DataFrame:
-    """``replay`` for reports: only the ids, state and change time of each case."""
-    slim = cases.selectExpr("case_id", *(name for name in _FROM_UPSERT if name != "payload"))
-    present = apply_effects(slim, net_effects(mutations)).where(~is_removed())
-    return present.selectExpr(*slim.columns)
-
-
-def upsert_cases(cases: DataFrame, upserts: DataFrame, rules: Rules) -> DataFrame:
-    """``replay`` for upserts alone, which takes a single pass over them."""
-    return merge_effects(cases, _summarise(upserts, ["case_id"]), rules)
+    ``outcome`` is ``kept``, ``added``, ``changed``, ``removed``, or ``restored`` for a case that
+    was deleted and came back as it was; ``was_deleted`` says whether any delete named it.
+    ``source_seq`` and ``source_kind`` name the message behind a new row.
+    """
+    joined = touched.join(effects, "case_id", "full")
+    return _with_deadlines(_resolve(joined, touched.columns), rules)
 
 
-def delete_cases(cases: DataFrame, deletes: DataFrame) -> DataFrame:
-    """``replay`` for deletes alone. Repeated and unknown ids change nothing."""
-    return cases.join(deletes.select("case_id").distinct(), "case_id", "left_anti")
+def is_removed() -> Column:
+    return F.expr("outcome = 'removed'")
 
 
 def compact_mutations(mutations: DataFrame) -> DataFrame:
@@ -210,3 +185,38 @@ def _summarise(mutations: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.expr(f"min(if(action = 'upsert', {origin}, NULL)) AS first"),
         F.max_by(upsert, rank).alias("newest"),
     )
+
+
+def _table_after(cases: DataFrame, effects: DataFrame) -> DataFrame:
+    return _resolve(join_updates(cases, effects, "case_id"), cases.columns).where(~is_removed())
+
+
+def _resolve(joined: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Decide between each stored row, whose columns are null if there is none, and its effects."""
+    survives = F.expr("state IS NOT NULL AND last_delete IS NULL")
+    wins = F.isnotnull("newest") & (~survives | (change_time("newest") > change_time()))
+    created_at = "if(survives, created_at, first.arrived_at)"
+    values = {**from_newest(*_FROM_UPSERT), "created_at": created_at}
+    outcome = """
+        CASE WHEN NOT wins THEN if(survives, 'kept', 'removed')
+             WHEN state IS NULL THEN 'added'
+             WHEN (newest.state, newest.changed_at, newest.changed_nanos)
+                  = (state, changed_at, changed_nanos) THEN 'restored'
+             ELSE 'changed' END
+    """
+    return (
+        joined.where("state IS NOT NULL OR newest IS NOT NULL")
+        .withColumns({"survives": survives, "wins": wins})
+        .selectExpr(
+            *replaced_where_wins(columns, values),
+            f"{outcome} AS outcome",
+            "last_delete IS NOT NULL AS was_deleted",
+            "if(wins, newest.seq, NULL) AS source_seq",
+            "if(wins, newest.kind, NULL) AS source_kind",
+        )
+    )
+
+
+def _with_deadlines(resolved: DataFrame, rules: Rules) -> DataFrame:
+    """Deadlines come last, so the many upserts that lose never get one."""
+    return assign_deadlines(resolved, rules, where=F.isnotnull("source_seq"))

@@ -96,7 +96,7 @@ class OrderedRows:
 
     @property
     def rows(self) -> DataFrame:
-        return self.sliced.drop("_hot", "_slice")
+        return self.sliced.drop("_all", "_hot", "_slice")
 
     def scan(self, **scans: Scan) -> OrderedRows:
         """Add one column per scan. A later call may read them and needs no further shuffle."""
@@ -126,7 +126,12 @@ class OrderedRows:
 
 
 def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedRows:
-    """Prepare ``rows`` for scans. Keys are never null, and ``order`` is unique within a key."""
+    """Prepare ``rows`` for scans. Keys are never null, and ``order`` is unique within a key.
+
+    Without keys, all rows form one sequence.
+    """
+    if not keys:
+        rows, keys = rows.withColumn("_all", F.lit(0)), ["_all"]
     rows = materialize(rows)
     hot = HotKeys(rows, keys, order)
     sliced = hot.attach(rows).selectExpr("*", "_cuts IS NOT NULL AS _hot", "0 AS _slice")

@@ -11,6 +11,7 @@ from casewatch.functions.problems import first_problem, has_problems
 from casewatch.functions.states import PAYMENT_TYPES, change_time
 from casewatch.operators.deadlines import Rules, assign_deadlines
 from casewatch.operators.latest import from_newest, newest_per_key, replaced_where_wins
+from casewatch.operators.skew import join_updates
 from casewatch.schemas import PAYMENT_CHANGES
 
 
@@ -38,7 +39,7 @@ def apply_payment_changes(payments: DataFrame, usable: DataFrame) -> DataFrame:
     values = {**from_newest(*carried), "created_at": "coalesce(created_at, first_seen)"}
     is_newer = F.isnull("changed_at") | (change_time("newest") > change_time())
     return (
-        payments.join(changes, "payment_id", "full")
+        join_updates(payments, changes, "payment_id")
         .withColumn("wins", F.isnotnull("newest") & is_newer)
         .selectExpr(
             *replaced_where_wins(payments.columns, values),

@@ -30,7 +30,7 @@ class HotKeys:
         spark = rows.sparkSession
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
         sample_size = max(_MIN_SLICES, _SLICES_PER_PARTITION * partitions) * _SAMPLES_PER_SLICE
-        self._key_hash = f"xxhash64({', '.join([*keys, '0'])}) AS _key"
+        self._key_hash = f"xxhash64({', '.join(keys)}) AS _key"
         cuts = (
             rows.sample(min(1.0, sample_size / max(rows.count(), 1)), seed=0)
             .groupBy(F.expr(self._key_hash))
@@ -91,3 +91,20 @@ def lookup_stored(
 ) -> DataFrame:
     """``lookup`` in a table that is already written."""
     return lookup(rows, stored, keys, how, table_is_stored=True)
+
+
+def join_updates(table: DataFrame, updates: DataFrame, key: str) -> DataFrame:
+    """The full outer join of a whole table and its updates, both with one row per key.
+
+    Spark can't broadcast in such a join, so even a few updates would shuffle the whole table.
+    Updates that look small are therefore written and measured, and if they are, the table only
+    streams past them.
+    """
+    if not fits_broadcast(table) and stored_bytes(updates) * 10 < stored_bytes(table):
+        updates = materialize(updates)
+        if fits_broadcast(updates):
+            joined = lookup_stored(table, updates, [key])
+            known = lookup_stored(table.select(key), updates, [key], "left_semi")
+            new = updates.join(known, key, "left_anti")
+            return joined.unionByName(new, allowMissingColumns=True)
+    return table.join(updates, key, "full")

@@ -51,5 +51,5 @@ def empty_table(spark: SparkSession, table: Table) -> DataFrame:
 
 
 def stored_bytes(table: DataFrame) -> int:
-    """The size of the files behind a table that is read as it was written."""
+    """The size of the files behind a written table. For derived rows it is Spark's estimate."""
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

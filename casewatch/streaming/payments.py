@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from casewatch.operators.payments import apply_payment_changes, split_usable
 from casewatch.schemas import PAYMENT_CHANGES, PAYMENTS, Table
 from casewatch.sources.locations import Locations
+from casewatch.sources.scratch import materialize
 from casewatch.sources.store import Transaction
 from casewatch.streaming.runner import StreamSettings, start_committing
 
@@ -39,9 +40,8 @@ def start_payment_backlog(
     def step(run: Transaction, batch: DataFrame) -> None:
         usable, unusable = split_usable(batch)
         run.publish(site.rejected(PAYMENT_CHANGES), unusable)
-        changed_ids = usable.select("payment_id").distinct()
-        touched = run.read(PAYMENT_STATUSES).join(changed_ids, "payment_id")
-        merged = apply_payment_changes(touched, usable.select(*_TRACKED, "change_id", "arrived_at"))
+        narrow = usable.select(*_TRACKED, "change_id", "arrived_at")
+        merged = apply_payment_changes(run.read(PAYMENT_STATUSES), materialize(narrow))
         run.patch(PAYMENT_STATUSES, merged.where("change_id IS NOT NULL"))
         counts = (
             run.read(PAYMENT_STATUSES)

@@ -165,6 +165,20 @@ def test_unusable_feed_rows_are_quarantined_once(spark, site, rules):
     assert problems(REMINDER_FEEDBACK) == [[("state", "null")]]
 
 
+def test_a_rule_change_reaches_the_stored_deadlines(spark, site):
+    never = case_rules(small_table(spark, [(b.FIXED, "never", 0, 0)], STATE_POLICIES.ddl))
+    stored = [
+        b.stored_case("new"),
+        b.stored_case("reminded", reminder_count=2, last_sent_at=NOON),
+        b.stored_case("reminded long ago", reminder_count=2),
+    ]
+    b.fill(site, CASES, stored)
+    cases.flag_outdated_deadlines(site.store, never)
+    table = cases.recompute_flagged(site.store, never)
+    years = dict(table.selectExpr("case_id", "year(next_reminder_at)").collect())
+    assert years == {"new": 9999, "reminded": 9999, "reminded long ago": 2024}
+
+
 def test_a_rerun_archives_nothing_twice(spark, site, tmp_path):
     finished = b.stored_case("old", state=b.FINISHED, last_sent_at=None)
     b.fill(site, CASES, [finished, b.stored_case("recent", state=b.FINISHED, changed_at=NOON)])

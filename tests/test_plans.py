@@ -5,10 +5,13 @@ from datetime import datetime
 import pytest
 
 from casewatch.operators import cases, deadlines, messages, reminders
-from casewatch.operators.skew import BROADCAST_SETTING
+from casewatch.operators.skew import BROADCAST_SETTING, join_updates
 from casewatch.queries import backlog
 from casewatch.queries.dataset import Dataset
 from casewatch.schemas import CASES
+from casewatch.sources.scratch import materialize
+from casewatch.sources.tables import small_table
+from tests.support.results import assert_same_rows, rows_of
 
 
 @pytest.fixture
@@ -48,6 +51,15 @@ def test_mutations_are_reduced_before_their_one_shuffle(data, plan):
     assert "Window" not in above + below
 
 
+def test_a_few_updates_do_not_shuffle_a_large_table(spark, plan, settings):
+    settings(BROADCAST_SETTING, "10000")
+    table = materialize(spark.range(20_000).selectExpr("id", "sha1(string(id)) AS payload"))
+    updates = small_table(spark, [(5, "replaces"), (-1, "adds")], "id bigint, note string")
+    joined = join_updates(table, updates, "id")
+    assert "FullOuter" not in plan(joined)
+    assert_same_rows(rows_of(joined), rows_of(table.join(updates, "id", "full")))
+
+
 def test_a_reminder_run_shuffles_nothing(data, plan):
     text = plan(
         reminders.advance_case_reminders(data.table(CASES), data.case_rules(), datetime(2024, 1, 1))
