@@ -16,14 +16,20 @@ from pyspark.sql.streaming import StreamingQuery
 from casewatch.operators import deadlines, legacy
 from casewatch.plans import cases, landing, maintenance, payments, persons, reminders, weekly_merge
 from casewatch.queries.catalogue import all_queries
-from casewatch.schemas import PAYMENT_CHANGES, PAYMENT_POLICIES, REMINDER_FEEDBACK, STATE_POLICIES
+from casewatch.schemas import (
+    MESSAGE_LOG,
+    PAYMENT_CHANGES,
+    PAYMENT_POLICIES,
+    REMINDER_FEEDBACK,
+    STATE_POLICIES,
+)
 from casewatch.session import build_session
 from casewatch.sources.database import Database
 from casewatch.sources.events import LogFiles, Topic, read_events
 from casewatch.sources.locations import Locations
 from casewatch.sources.policies import standard_policies
 from casewatch.sources.store import TableStore
-from casewatch.sources.tables import read_table
+from casewatch.sources.tables import read_checked, require_layout
 from casewatch.streaming.cases import start_case_service
 from casewatch.streaming.database_sync import DatabaseSync
 from casewatch.streaming.messages import start_routing
@@ -77,17 +83,19 @@ class Inputs(Namespace):
         )
 
     def messages(self) -> DataFrame:
+        if self.log_format == "parquet":
+            require_layout(self.spark.read.parquet(self.log), MESSAGE_LOG)
         return read_events(self.spark, LogFiles(self.log, self.log_format))
 
     def case_rules(self) -> deadlines.Rules:
         if self.policies is None:
             return deadlines.case_rules(standard_policies(self.spark), self.seed)
         return deadlines.case_rules(
-            read_table(self.spark, STATE_POLICIES, self.policies), self.seed
+            read_checked(self.spark, STATE_POLICIES, self.policies), self.seed
         )
 
     def payment_rules(self) -> deadlines.Rules:
-        policies = read_table(self.spark, PAYMENT_POLICIES, self.payment_policies)
+        policies = read_checked(self.spark, PAYMENT_POLICIES, self.payment_policies)
         return deadlines.payment_rules(policies, self.seed)
 
     def stream_settings(self) -> StreamSettings:
@@ -150,7 +158,7 @@ def rebuild(given: Inputs) -> None:
 
 def apply_feedback(given: Inputs) -> None:
     """Correct cases from replies saying that a reminder did not apply."""
-    feedback = read_table(given.spark, REMINDER_FEEDBACK, given.input)
+    feedback = read_checked(given.spark, REMINDER_FEEDBACK, given.input)
     cases.apply_not_reminded(given.locations(), feedback, given.case_rules())
 
 
@@ -178,7 +186,7 @@ def track_persons(given: Inputs) -> None:
 
 def track_payments(given: Inputs) -> None:
     """Merge status changes into the payment table."""
-    changes = read_table(given.spark, PAYMENT_CHANGES, given.input)
+    changes = read_checked(given.spark, PAYMENT_CHANGES, given.input)
     payments.track_payments(given.locations(), changes, given.payment_rules())
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from functools import cache, reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -66,11 +66,8 @@ def might_be(kinds: Kinds) -> Column:
 
     A message either spells its event name out or contains an escape.
     """
-    text = F.col("msg_value")
-    found = text.contains(EVENT_NAMES[kinds[0]])
-    for kind in kinds[1:]:
-        found |= text.contains(EVENT_NAMES[kind])
-    return found | text.contains(r"\u")
+    signs = [*(EVENT_NAMES[kind] for kind in kinds), r"\u"]
+    return reduce(or_, map(F.col("msg_value").contains, signs))
 
 
 @cache
@@ -134,12 +131,10 @@ def _problems_of(kind: str) -> Column:
 
 
 def _schema(required: Mapping) -> str:
-    return ", ".join(
-        f"`{name}` " + (
-            f"array<struct<{_schema(form)}>>" if isinstance(form, Mapping) else "string"
-        )
-        for name, form in required.items()
-    )
+    def data_type(form: str | Mapping) -> str:
+        return f"array<struct<{_schema(form)}>>" if isinstance(form, Mapping) else "string"
+
+    return ", ".join(f"`{name}` {data_type(form)}" for name, form in required.items())
 
 
 def _is_complete(typed: Column, required: Mapping) -> Column:

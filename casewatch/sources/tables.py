@@ -20,6 +20,12 @@ def read_table(spark: SparkSession, table: Table, path: str) -> DataFrame:
     return spark.read.schema(table.ddl).parquet(path)
 
 
+def read_checked(spark: SparkSession, table: Table, path: str) -> DataFrame:
+    """``read_table`` for files from elsewhere, whose layout is checked first."""
+    require_layout(spark.read.parquet(path), table)
+    return read_table(spark, table, path)
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write rows to a path that doesn't exist yet, and return them as read back."""
     rows.write.parquet(path)

@@ -15,6 +15,15 @@ from tests.support import awkward_tables
 from tests.support.results import QueryResults
 
 
+def pytest_collection_modifyitems(items):
+    """Tests that wait for a background query go last."""
+    items.sort(key=_needs_result)
+
+
+def _needs_result(item):
+    return "result" in item.fixturenames
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """The session zone is neither UTC nor Oslo, so any dependence on it shows."""
@@ -42,23 +51,20 @@ def data_dirs(tmp_path_factory):
     }
 
 
-@pytest.fixture(scope="session")
-def results(spark, data_dirs):
-    with QueryResults(spark, data_dirs) as computed:
-        yield computed
-
+@pytest.fixture(scope="session", autouse=True)
+def results(request, spark, data_dirs):
+    """Runs the selected tests' queries in the background, as one alone leaves most cores idle.
 
-@pytest.fixture(scope="module")
-def started_queries(request, results):
-    """Start the queries of a module's tests together; one alone leaves most cores idle."""
-    for item in request.session.items:
-        arguments = item.callspec.params if hasattr(item, "callspec") else {}
-        if item.module is request.module and "result" in item.fixturenames:
-            results.start(arguments["query"], arguments["tables"])
+    They get a session of their own, which the settings that other tests change don't reach.
+    """
+    with QueryResults(spark.newSession(), data_dirs) as running:
+        for item in filter(_needs_result, request.session.items):
+            running.start(item.callspec.params["query"], item.callspec.params["tables"])
+        yield running
 
 
 @pytest.fixture
-def result(results, started_queries, query, tables):
+def result(results, query, tables):
     """The rows of ``query`` on the folder ``tables``."""
     return results.rows(query, tables)
 

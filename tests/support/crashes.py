@@ -15,12 +15,12 @@ either_side = pytest.mark.parametrize("moment", [BEFORE_COMMIT, AFTER_COMMIT])
 
 
 @contextmanager
-def crash(moment, nth=1):
-    """Expect the block to die at its ``nth`` commit."""
+def crash(site, moment, nth=1):
+    """Expect the block to die at its ``nth`` commit to the site's store."""
     rename, commits = Files.rename, count(1)
 
     def failing(files, source, target):
-        dies = "/versions/" in target and next(commits) == nth
+        dies = target.startswith(f"{site.store.root}/versions/") and next(commits) == nth
         if not dies or moment == AFTER_COMMIT:
             rename(files, source, target)
         if dies:

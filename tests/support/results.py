@@ -29,7 +29,7 @@ class QueryResults(ThreadPoolExecutor):
     """Runs each query at most once per folder, a few at a time."""
 
     def __init__(self, spark, data_dirs):
-        super().__init__(max_workers=5)
+        super().__init__(max_workers=4)
         self._spark, self._data_dirs, self._started = spark, data_dirs, {}
 
     def __exit__(self, *error):

@@ -43,7 +43,7 @@ IDLE_PERSON = {"person_id": b.PERSON, "last_activity_at": b.MONDAY, "next_remind
 def test_a_rerun_after_a_failure_sends_each_reminder_once(spark, site, rules, moment):
     b.fill(site, CASES, [b.stored_case("waiting"), b.stored_case("done", state=b.FINISHED)])
     log = b.log_of(spark, b.discard("back"), b.change("back"), b.change(time="soon"))
-    with crash(moment):
+    with crash(site, moment):
         cases.catch_up_and_remind(site, log, rules, NOON)
     for minutes in (0, 10):
         cases.catch_up_and_remind(site, log, rules, NOON + timedelta(minutes=minutes))
@@ -124,7 +124,7 @@ def test_weekly_merge_redoes_an_uncommitted_week_and_takes_stragglers(spark, sit
         for row in b.log_rows(sent, 10 * n, NOON + timedelta(weeks=n))
     ]
     log = b.frame(spark, MESSAGE_LOG, rows)
-    with crash(BEFORE_COMMIT, nth=2):
+    with crash(site, BEFORE_COMMIT, nth=2):
         merge_log_by_week(site, log, rules)
 
     assert list(map(tuple, merge_log_by_week(site, log, rules).collect())) == [
@@ -228,7 +228,7 @@ def test_restore_ignores_an_unfinished_save_and_checks_the_layout(spark, site, s
         maintenance.restore_tables(site.store)
     settings("spark.sql.session.timeZone", "Europe/Oslo")
     maintenance.save_tables(site.store, {**empty, CASES: b.frame(spark, CASES, [case])})
-    with crash(BEFORE_COMMIT):
+    with crash(site, BEFORE_COMMIT):
         maintenance.save_tables(site.store, empty)
 
     settings("spark.sql.session.timeZone", "Asia/Tokyo")

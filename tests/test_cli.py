@@ -2,11 +2,14 @@
 
 import json
 
+import pytest
+
 from casewatch.cli import main
 from casewatch.operators import reminders
 from casewatch.plans.maintenance import restore_tables
 from casewatch.sources.locations import Locations
 from casewatch.sources.store import TableStore
+from casewatch.sources.tables import LayoutError
 from tests.support import builders as b
 from tests.support.results import published
 
@@ -58,6 +61,12 @@ def test_serving_a_folder_of_json_lines(spark, tmp_path):
     assert len(published(Locations.under(spark, str(tmp_path)), reminders.CASE_REMINDER)) == 1
 
 
+def test_a_log_in_another_layout_is_refused(data_dirs, tmp_path):
+    log = f"{data_dirs['sf0.001']}/stored_cases.parquet"
+    with pytest.raises(LayoutError, match="msg_value is absent"):
+        main(["rebuild", "--site", str(tmp_path), "--log", log])
+
+
 def test_queries_can_be_listed_and_run(spark, data_dirs, tmp_path, capsys):
     main(["list-queries"])
     assert "person_overview: A support view" in capsys.readouterr().out

@@ -37,7 +37,7 @@ def test_patches_apply_in_order_and_are_folded_in(spark, site, monkeypatch):
 @either_side
 def test_table_position_and_feed_commit_together(spark, site, moment):
     feed = Feed(site.outbox, COUNTS)
-    with crash(moment), site.store.transaction() as run:
+    with crash(site, moment), site.store.transaction() as run:
         run.publish(feed, run.write(COUNTS, counts(spark, a=1)))
         run.position["read"] = 1
     assert feed.read(spark).isEmpty()

@@ -41,7 +41,7 @@ def test_service_survives_a_crash(spark, site, rules, log, resume, moment):
     service = partial(cases.start_case_service, site, rules)
     b.fill(site, CASES, [b.stored_case("waiting"), b.stored_case("dropped")])
     log.send(NOON, b.change("new"), b.discard("dropped"), b.discard(None))
-    with crash(moment):
+    with crash(site, moment):
         resume(service, log.stream)
     log.send(NOON + HOUR, TICK)
     resume(service, log.stream)
@@ -67,7 +67,7 @@ def test_service_survives_a_crash(spark, site, rules, log, resume, moment):
 def test_keyed_state_survives_a_crash(spark, site, log, resume, moment):
     distinct = partial(messages.start_distinct_changes, site.store, site.outbox)
     log.send(NOON, b.change("a", person="first"), b.change("a", person="second"))
-    with crash(moment):
+    with crash(site, moment):
         resume(distinct, log.stream)
     log.send(
         NOON + 90 * DAY,
@@ -136,7 +136,7 @@ def test_relay_passes_on_only_committed_messages_once(spark, site, rules, resume
     b.fill(site, CASES, [b.stored_case()])
     send_case_reminders(site, rules, NOON)
     resume(relay)
-    with crash(BEFORE_COMMIT):
+    with crash(site, BEFORE_COMMIT):
         send_case_reminders(site, rules, NOON + HOUR)
     send_case_reminders(site, rules, NOON + HOUR)
     resume(relay)
