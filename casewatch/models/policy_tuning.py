@@ -53,7 +53,8 @@ def tune_policies(
         .agg(F.expr("sum(delay_hours) / sum(stays) AS present_delay_hours"))
     )
     costs = _candidate_costs(lookup(lengths, present, ["state"], "inner"))
-    allowed = f"c = present OR (c.prompted_stays >= {min_prompted} AND c.wait <= present.wait)"
+    no_longer = "c.wait <= present.wait * (1 + 1e-9)"
+    allowed = f"c = present OR (c.prompted_stays >= {min_prompted} AND {no_longer})"
     ratios = (
         f"try_divide(best.{cost}, present.{cost}) AS {cost}_ratio"
         for cost in ("reminder", "wait", "holdout_reminder", "holdout_wait")

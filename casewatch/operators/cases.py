@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casewatch.functions import clock, schedule
@@ -88,6 +88,18 @@ def merge_effects(touched: DataFrame, effects: DataFrame, rules: Rules) -> DataF
     return _with_deadlines(_resolve(joined, touched.columns), rules)
 
 
+def merge_stepwise(cases: DataFrame, effects: DataFrame, step: str, rules: Rules) -> DataFrame:
+    """``merge_effects`` for each of a few numbered steps, each after those before it.
+
+    ``effects`` has one row per case and step. The table is read once for all steps.
+    """
+    columns = [*cases.columns, step]
+    earlier = touched_cases(cases, effects).join(_effects_before(effects, step), "case_id", "right")
+    before = _resolve(earlier, columns).where(~is_removed()).selectExpr(*columns)
+    joined = before.join(effects, ["case_id", step], "right")
+    return _with_deadlines(_resolve(joined, columns), rules)
+
+
 def is_removed() -> Column:
     return F.expr("outcome = 'removed'")
 
@@ -187,6 +199,23 @@ def _summarise(mutations: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def _effects_before(effects: DataFrame, step: str) -> DataFrame:
+    """The net effect of all earlier steps. The window sees at most one row per step."""
+    steps = Window.partitionBy("case_id").orderBy(step)
+    earlier = steps.rowsBetween(Window.unboundedPreceding, -1)
+
+    def best_since_last_delete(name: str, rank: str) -> Column:
+        return F.expr(f"max_by({name}, struct(life, {rank}, -{step}))").over(earlier).alias(name)
+
+    return effects.withColumn("life", F.count("last_delete").over(steps)).select(
+        "case_id",
+        step,
+        F.max("last_delete").over(earlier).alias("last_delete"),
+        best_since_last_delete("first", "first IS NOT NULL"),
+        best_since_last_delete("newest", "newest.changed_at, newest.changed_nanos"),
+    )
+
+
 def _table_after(cases: DataFrame, effects: DataFrame) -> DataFrame:
     return _resolve(join_updates(cases, effects, "case_id"), cases.columns).where(~is_removed())
 

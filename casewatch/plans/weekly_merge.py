@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections import Counter
 from datetime import date, datetime, timedelta
-from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -13,14 +12,13 @@ from pyspark.sql import functions as F
 from casewatch.functions import clock
 from casewatch.functions.columns import range_index
 from casewatch.functions.wire import ALL_KINDS
-from casewatch.operators.cases import is_removed, merge_effects, net_effects, touched_cases
+from casewatch.operators.cases import is_removed, merge_stepwise, net_effects
 from casewatch.operators.deadlines import Rules
 from casewatch.operators.messages import take_in
 from casewatch.plans.positions import after, log_position
 from casewatch.schemas import CASES, MESSAGE_LOG
 from casewatch.sources.locations import Locations
 from casewatch.sources.scratch import materialize, scratch_scope
-from casewatch.sources.store import Transaction
 from casewatch.sources.tables import small_table
 
 _LAST_SEQ = log_position(ALL_KINDS)
@@ -35,7 +33,7 @@ def merge_log_by_week(site: Locations, log: DataFrame, rules: Rules) -> DataFram
     """Commit a version for each week after the committed position, and report what each did.
 
     A week ends at the greatest seq that had arrived by its end. However many weeks are pending,
-    their messages are parsed and reduced once; each version then writes only the rows it alters.
+    the log is parsed once and the table read once; each version writes only the rows it alters.
     """
     spark, store = site.store.spark, site.store
     position = store.recover().position
@@ -44,27 +42,25 @@ def merge_log_by_week(site: Locations, log: DataFrame, rules: Rules) -> DataFram
         return small_table(spark, [], _REPORT)
     week_number = range_index("seq", list(weeks.values())).alias("week_number")
     pending = after(log, "seq", position.get(_LAST_SEQ))
-    tallied = [
-        pending.select(week_number, F.lit("message").alias("outcome")),
-        store.read(CASES).selectExpr("0", "'stored'"),
-    ]
+    stored = store.read(CASES)
     with scratch_scope(spark):
         intake = take_in(pending)
         mutations = intake.mutations.select("*", week_number)
         effects = materialize(net_effects(mutations, per=["week_number"]))
+        merged = merge_stepwise(stored, effects, "week_number", rules)
+        altered = materialize(merged.where("outcome <> 'kept'").sortWithinPartitions("week_number"))
         for number, (week, last_seq) in enumerate(weeks.items()):
             with store.transaction() as run:
                 rejected = intake.rejected.where(week_number == number)
                 run.publish(site.rejected(MESSAGE_LOG), rejected)
-                altered = _patch_cases(run, effects.where(f"week_number = {number}"), rules)
+                run.patch(CASES, altered.where(f"week_number = {number}"), is_removed())
                 run.position.update({_LAST_SEQ: last_seq, _LAST_WEEK: week.isoformat()})
-            tallied.append(altered.select(F.lit(number), "outcome"))
-    return small_table(spark, _report(weeks, reduce(DataFrame.union, tallied)), _REPORT)
-
-
-def _patch_cases(run: Transaction, effects: DataFrame, rules: Rules) -> DataFrame:
-    merged = merge_effects(touched_cases(run.read(CASES), effects), effects, rules)
-    return run.patch(CASES, merged.where("outcome <> 'kept'"), is_removed())
+        tallied = (
+            altered.select("week_number", "outcome")
+            .union(pending.select(week_number, F.lit("message")))
+            .union(stored.selectExpr("0", "'stored'"))
+        )
+        return small_table(spark, _report(weeks, tallied), _REPORT)
 
 
 def _pending_weeks(log: DataFrame, done_seq: int | None, done_week: str | None) -> dict[date, int]:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Mapping
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from casewatch.functions.columns import range_index
@@ -31,8 +31,8 @@ def backfill(
     streams, deliveries = [], []
     for order, rows in tables.items():
         waiting, inbox = f"{folder}/waiting/{order}", f"{folder}/inbox/{order}"
-        cuts = rows.approxQuantile(order, [n / batches for n in range(1, batches)], 0.01)
-        batch = range_index(order, [math.floor(cut) for cut in cuts])
+        low, high = rows.agg(F.min(order), F.max(order)).fillna(0).first()
+        batch = range_index(order, [low + (high - low) * n // batches for n in range(1, batches)])
         rows.withColumn("batch", batch).write.parquet(waiting, partitionBy="batch")
         ranges = ((f"{waiting}/batch={n}", f"{inbox}/{n}") for n in range(batches))
         deliveries.append([paths for paths in ranges if files.exists(paths[0])])

@@ -7,7 +7,9 @@ from pathlib import Path
 import pytest
 
 from casewatch.operators import legacy
+from casewatch.operators.cases import replay
 from casewatch.operators.deadlines import case_rules, payment_rules
+from casewatch.operators.messages import take_in
 from casewatch.operators.reminders import (
     CASE_REMINDER,
     PAYMENT_REMINDER,
@@ -16,6 +18,7 @@ from casewatch.operators.reminders import (
 )
 from casewatch.plans import cases, landing, maintenance, payments, persons, reminders
 from casewatch.plans.weekly_merge import merge_log_by_week
+from casewatch.queries.dataset import Dataset
 from casewatch.schemas import (
     CASES,
     LEGACY_PERSONS,
@@ -142,6 +145,14 @@ def test_weekly_merge_redoes_an_uncommitted_week_and_takes_stragglers(spark, sit
     ]
 
 
+def test_weekly_versions_end_in_the_table_of_a_single_replay(spark, data_dirs):
+    data = Dataset(spark, data_dirs["awkward"])
+    site = data.new_site(CASES)
+    merge_log_by_week(site, data.log(), data.case_rules())
+    at_once = replay(data.table(CASES), take_in(data.log()).mutations, data.case_rules())
+    assert_same_rows(rows_of(site.store.read(CASES)), rows_of(at_once.select(*CASES.columns)))
+
+
 def test_unusable_feed_rows_are_quarantined_once(spark, site, rules):
     change = {
         **b.stored_payment("no uuid", payment_type="GIFT"),
