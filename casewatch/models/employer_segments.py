@@ -54,18 +54,15 @@ def segment_centres(outcomes: DataFrame, segments: int = 4, restarts: int = 3) -
         best = min(fits, key=lambda fit: fit.summary.trainingCost)
         centres = sorted(centre.tolist() for centre in best.clusterCenters())
     layout = ", ".join(["segment int", *(f"{name} double" for name in SHARES)])
-    return small_table(
-        outcomes.sparkSession, [(n, *centre) for n, centre in enumerate(centres)], layout
-    )
+    numbered = [(segment, *centre) for segment, centre in enumerate(centres)]
+    return small_table(outcomes.sparkSession, numbered, layout)
 
 
 def assign_segments(outcomes: DataFrame, centres: DataFrame) -> DataFrame:
     """Add the ``segment`` whose centre is nearest."""
     distance = " + ".join(f"pow({name} - centre.{name}, 2)" for name in SHARES)
-    nearest = (
-        f"array_min(transform(centres, centre -> struct({distance}, centre.segment AS segment)))"
-    )
-    with_centres = outcomes.withColumn(
-        "centres", centres.selectExpr("collect_list(struct(*))").scalar()
+    by_distance = f"transform(centres, centre -> struct({distance}, centre.segment AS segment))"
+    all_centres = centres.selectExpr("collect_list(struct(*))").scalar()
+    return outcomes.withColumn("centres", all_centres).selectExpr(
+        *outcomes.columns, f"array_min({by_distance}).segment AS segment"
     )
-    return with_centres.selectExpr(*outcomes.columns, f"{nearest}.segment AS segment")

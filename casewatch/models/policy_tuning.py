@@ -46,28 +46,33 @@ def tune_policies(
     than ``min_prompted`` prompted stays keeps its schedule. The ratios compare the proposal with
     the present schedule, so below 1 is better. ``stays`` must all be covered by ``reminders``.
     """
-    lengths = materialize(_binned_lengths(stays, reminders, rules, holdout_from, now))
+    observed = materialize(_observed_stays(stays, rules, holdout_from, now))
+    lengths = materialize(_binned_lengths(observed, reminders))
     present = (
         lengths.where("NOT holdout")
         .groupBy("state")
         .agg(F.expr("sum(delay_hours) / sum(stays) AS present_delay_hours"))
+        .where("present_delay_hours > 0")
     )
     costs = _candidate_costs(lookup(lengths, present, ["state"], "inner"))
-    no_longer = "c.wait <= present.wait * (1 + 1e-9)"
-    allowed = f"c = present OR (c.prompted_stays >= {min_prompted} AND {no_longer})"
+    return _choose(costs, min_prompted)
+
+
+def _choose(costs: DataFrame, min_prompted: int) -> DataFrame:
+    """Each state's best candidate, with its costs as ratios of the present schedule's."""
+    cheapest_first = "struct(reminder, wait, * EXCEPT (reminder, wait))"
+    is_present = "c.stretch = 1 AND c.backoff = 1"
+    is_safe = f"c.prompted_stays >= {min_prompted} AND c.wait <= present.wait * (1 + 1e-9)"
+    best = f"array_min(filter(candidates, c -> ({is_present}) OR ({is_safe})))"
     ratios = (
         f"try_divide(best.{cost}, present.{cost}) AS {cost}_ratio"
         for cost in ("reminder", "wait", "holdout_reminder", "holdout_wait")
     )
     return (
         costs.groupBy("state", "policy", "present_delay_hours")
-        .agg(
-            F.expr("collect_list(struct(reminder, wait, * EXCEPT (reminder, wait))) AS candidates")
-        )
-        .withColumn(
-            "present", F.expr("filter(candidates, c -> c.stretch = 1 AND c.backoff = 1)[0]")
-        )
-        .withColumn("best", F.expr(f"array_min(filter(candidates, c -> {allowed}))"))
+        .agg(F.expr(f"collect_list({cheapest_first}) AS candidates"))
+        .withColumn("present", F.expr(f"filter(candidates, c -> {is_present})[0]"))
+        .withColumn("best", F.expr(best))
         .selectExpr(
             "state",
             "policy",
@@ -81,18 +86,15 @@ def tune_policies(
     )
 
 
-def _binned_lengths(
-    stays: DataFrame, reminders: DataFrame, rules: Rules, holdout_from: datetime, now: datetime
+def _observed_stays(
+    stays: DataFrame, rules: Rules, holdout_from: datetime, now: datetime
 ) -> DataFrame:
-    """Count stays by the ``hours`` until they were ready, if prompted, or else were last seen."""
+    """The remindable stays as seen at the end of their period, with their policy's mean delay."""
     holdout = F.col("changed_at") >= clock.at(holdout_from)
     horizon = F.when(holdout, clock.at(now)).otherwise(clock.at(holdout_from))
-    allowed = F.col("schedule")
-    delays = (
-        clock.micros_between("changed_at", end(allowed))
-        for end in (schedule.earliest, schedule.latest)
-    )
-    observed = materialize(
+    shortest = clock.micros_between("changed_at", schedule.earliest(F.col("schedule")))
+    longest = clock.micros_between("changed_at", schedule.latest(F.col("schedule")))
+    return (
         with_schedule(stays.where(~is_terminal()), rules, "changed_at", "changed_nanos")
         .where((F.col("policy") != "never") & (F.col("changed_at") < clock.at(now)))
         .select(
@@ -100,19 +102,19 @@ def _binned_lengths(
             "seq",
             "policy",
             holdout.alias("holdout"),
-            (sum(delays) / (2 * HOUR)).alias("delay_hours"),
+            ((shortest + longest) / (2 * HOUR)).alias("delay_hours"),
             (F.col("left_at") < horizon).alias("closed"),
             clock.micros_between("changed_at", F.least("left_at", horizon)).alias("length"),
         )
     )
+
+
+def _binned_lengths(observed: DataFrame, reminders: DataFrame) -> DataFrame:
+    """Count stays by the ``hours`` until they were ready, if prompted, or else were last seen."""
     window = clock.length(ANSWER_WINDOW)
+    closed = observed.where("closed AND length > 0")
     prompts = (
-        lookup_stored(
-            reminders.select(*_STAY, "sent_at"),
-            observed.where("closed AND length > 0"),
-            _STAY,
-            "inner",
-        )
+        lookup_stored(reminders.select(*_STAY, "sent_at"), closed, _STAY, "inner")
         .withColumn("age", clock.micros_between("changed_at", "sent_at"))
         .where("age >= 0 AND age < length")
         .groupBy("seq")

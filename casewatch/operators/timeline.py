@@ -24,10 +24,9 @@ def with_answers(reminders: DataFrame, changes: DataFrame) -> DataFrame:
     is the next change or, if this repeats the reminded state, the next one to alter the state.
     """
     turn = F.expr("if(next_change.state <> change.state, next_change, NULL)")
+    narrow = changes.select("case_id", "seq", "state", "changed_at", "changed_nanos")
     scanned = (
-        _with_changes(
-            reminders, changes.select("case_id", "seq", "state", "changed_at", "changed_nanos")
-        )
+        _with_changes(reminders, narrow)
         .scan(next_change=following("change"))
         .scan(next_turn=following(turn))
     )
