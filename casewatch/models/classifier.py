@@ -35,7 +35,7 @@ def train(
         weightCol="count",
         regParam=prior_weight / total,
         standardization=False,
-        maxIter=40,
+        maxIter=20,
         tol=1e-4,
     )
     return regression.fit(_hashed(cells, categories, features))

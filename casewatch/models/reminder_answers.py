@@ -10,39 +10,65 @@ from pyspark.sql import functions as F
 
 from casewatch.functions import clock
 from casewatch.models import classifier
+from casewatch.operators.skew import lookup
 from casewatch.operators.timeline import ANSWER_WINDOW, with_answers
+from casewatch.sources.scratch import materialize
 
-_CATEGORIES = ("state", "attempt_band", "age_band", "state_and_attempt", "part_of_week")
+_ATTEMPT_BAND = "floor(2 * log2(greatest(reminder_number, 1)))"
+_CATEGORIES = {
+    "reminded_state": "state",
+    "attempt_band": _ATTEMPT_BAND,
+    "state_and_attempt": f"concat(state, ':', {_ATTEMPT_BAND})",
+    "age_band": "floor(log2(greatest(age_hours, 0) + 1))",
+    "part_of_week": "concat(weekday(sent_at) < 5, ':', hour(sent_at) div 3)",
+    "activity_band": "floor(log2(recent_changes + 1))",
+}
+_RECENT_DAYS = 3
+# A case this busy moves whether or not it is reminded, so it gets weights of its own.
+_LOOPING_CHANGES = 24
 
 
 def labelled_reminders(reminders: DataFrame, changes: DataFrame) -> DataFrame:
-    """Each distinct reminder and whether it was ``answered``."""
+    """Each distinct reminder and whether it was ``answered``.
+
+    ``recent_changes`` counts the case's changes that arrived in the few days before its day.
+    """
+    changes = materialize(changes.drop("person_id", "employer_id"))
     matched = with_answers(reminders.drop("person_id", "employer_id"), changes)
-    return matched.withColumn("answered", F.isnotnull("answer")).drop("answer")
+    activity = (
+        changes.groupBy("case_id", clock.day_of("arrived_at").alias("day"))
+        .count()
+        .withColumn("day", F.expr(f"explode(sequence(day + 1, day + {_RECENT_DAYS}))"))
+        .groupBy("case_id", "day")
+        .agg(F.expr("sum(count) AS recent_changes"))
+    )
+    return (
+        lookup(matched.withColumn("day", F.to_date("sent_at")), activity, ["case_id", "day"])
+        .withColumn("answered", F.isnotnull("answer"))
+        .fillna(0, "recent_changes")
+        .drop("answer", "day")
+    )
 
 
 def train(labelled: DataFrame, now: datetime, model_path: str) -> None:
     """Learn from the reminders whose time to answer had run out by ``now``, and save the model."""
     settled = labelled.where(F.col("sent_at") < clock.at(now - ANSWER_WINDOW))
-    model = classifier.train(_describe(settled), _CATEGORIES, "answered", 1 << 14, prior_weight=2.0)
+    model = classifier.train(
+        _describe(settled), list(_CATEGORIES), "answered", 1 << 14, prior_weight=2.0
+    )
     model.save(model_path)
 
 
 def score(reminders: DataFrame, model_path: str) -> DataFrame:
-    """Add the ``probability`` of an answer, from the reminder's own columns alone."""
+    """Add the ``probability`` of an answer, from what was known when the reminder was sent."""
     model = LogisticRegressionModel.load(model_path)
-    scored = classifier.score(model, _describe(reminders), _CATEGORIES)
+    scored = classifier.score(model, _describe(reminders), list(_CATEGORIES))
     return scored.select(*reminders.columns, "probability")
 
 
 def _describe(reminders: DataFrame) -> DataFrame:
-    attempt_band = "floor(2 * log2(greatest(reminder_number, 1)))"
-    age_hours = F.greatest(clock.micros_between("changed_at", "sent_at") / clock.HOUR, F.lit(0))
-    return reminders.withColumns(
-        {
-            "attempt_band": F.expr(attempt_band),
-            "age_band": F.floor(F.log2(age_hours + 1)),
-            "state_and_attempt": F.expr(f"concat(state, ':', {attempt_band})"),
-            "part_of_week": F.expr("concat(weekday(sent_at) < 5, ':', hour(sent_at) div 3)"),
-        }
+    age_hours = clock.micros_between("changed_at", "sent_at") / clock.HOUR
+    is_looping = f"recent_changes >= {_LOOPING_CHANGES}"
+    return reminders.withColumn("age_hours", age_hours).withColumns(
+        {name: F.expr(f"concat({is_looping}, ':', {value})") for name, value in _CATEGORIES.items()}
     )

@@ -27,10 +27,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = materialize(_simplify(_relabel(_relabel(links, "a", merged), "b", merged)))
         if links.isEmpty():
             break
-    labels = merges.pop()
-    for earlier in reversed(merges):
-        labels = materialize(_relabel(earlier, "leader", labels))
-    return labels.toDF("vertex", "component")
+    labels, *later_merges = merges
+    for merged in later_merges:
+        labels = _relabel(labels, "leader", merged)
+    return materialize(labels.toDF("vertex", "component"))
 
 
 def _simplify(edges: DataFrame) -> DataFrame:

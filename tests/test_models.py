@@ -6,10 +6,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from casewatch.models import employer_segments, policy_tuning, stay_lengths
+from casewatch.models import employer_segments, policy_tuning, reminder_answers, stay_lengths
 from casewatch.operators import history, messages
 from casewatch.queries import sql
-from casewatch.schemas import SENT_REMINDERS
+from casewatch.schemas import MESSAGE_LOG, SENT_REMINDERS
 from casewatch.sources.tables import small_table
 from tests.support import builders as b
 from tests.support.results import assert_same_rows, pick, run_sql
@@ -128,6 +128,19 @@ def test_segments_do_not_depend_on_partitioning(spark):
     assert centres[0] == centres[1]
 
 
+def test_recent_activity_counts_only_what_arrived_before_the_reminder(spark):
+    day = timedelta(days=1)
+    rows = [
+        row for n in range(7) for row in b.log_rows([b.change()] * 2**n, 2**n, b.MONDAY + n * day)
+    ]
+    changes = messages.project_state_changes(b.frame(spark, MESSAGE_LOG, rows))
+    sent = [
+        {**b.stored_case(name), "reminder_id": 1, "sent_at": b.MONDAY + 5.5 * day} for name in "cd"
+    ]
+    labelled = reminder_answers.labelled_reminders(b.frame(spark, SENT_REMINDERS, sent), changes)
+    assert dict(labelled.select("case_id", "recent_changes").collect()) == {"c": 4 + 8 + 16, "d": 0}
+
+
 def test_unseen_states_get_the_overall_median(spark, tmp_path):
     layout, model = "state string, step bigint, length_micros bigint", str(tmp_path / "model")
     stay_lengths.train(
