@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from casewatch.functions.columns import ColumnOrName, column
 from casewatch.operators.skew import HotKeys
-from casewatch.sources.scratch import materialize
+from casewatch.sources.scratch import materialize_measured
 
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
 _ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -132,11 +132,6 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Orde
     """
     if not keys:
         rows, keys = rows.withColumn("_all", F.lit(0)), ["_all"]
-    rows = materialize(rows)
-    hot = HotKeys(rows, keys, order)
-    sliced = hot.attach(rows).selectExpr("*", "_cuts IS NOT NULL AS _hot", "0 AS _slice")
-    # A binary search for the number of cuts at or before the row, one bit at a time.
-    for bit in reversed(range(hot.most_cuts.bit_length())):
-        passed = f"get(_cuts, _slice + {2**bit - 1}) <= struct({', '.join(order)})"
-        sliced = sliced.withColumn("_slice", F.expr(f"_slice + if({passed}, {2**bit}, 0)"))
-    return OrderedRows(sliced.drop("_cuts"), keys, order)
+    rows, n_rows = materialize_measured(rows, "count(*)")
+    sliced = HotKeys(rows, keys, order, n_rows).slice(rows)
+    return OrderedRows(sliced.withColumn("_hot", F.isnotnull("_cuts")).drop("_cuts"), keys, order)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casewatch.sources.scratch import materialize
+from casewatch.sources.scratch import materialize, materialize_measured
 from casewatch.sources.tables import stored_bytes
 
 BROADCAST_SETTING = "spark.casewatch.broadcastBytes"
@@ -26,30 +26,44 @@ class HotKeys:
     give the same results.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("0",)):
-        spark = rows.sparkSession
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str] = ("0",),
+        n_rows: int | None = None,
+    ):
+        n_rows = rows.count() if n_rows is None else n_rows
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         sample_size = max(_MIN_SLICES, _SLICES_PER_PARTITION * partitions) * _SAMPLES_PER_SLICE
         self._key_hash = f"xxhash64({', '.join(keys)}) AS _key"
+        self._place = f"struct({', '.join(order)})"
         cuts = (
-            rows.sample(min(1.0, sample_size / max(rows.count(), 1)), seed=0)
+            rows.sample(min(1.0, sample_size / max(n_rows, 1)), seed=0)
             .groupBy(F.expr(self._key_hash))
-            .agg(F.expr(f"sort_array(collect_list(struct({', '.join(order)}))) AS seen"))
+            .agg(F.expr(f"sort_array(collect_list({self._place})) AS seen"))
             .where(f"size(seen) > {_SAMPLES_PER_SLICE}")
             .selectExpr(
                 "_key", f"filter(seen, (_, i) -> i > 0 AND i % {_SAMPLES_PER_SLICE} = 0) AS _cuts"
             )
         )
-        # Fetching the cuts pins them, so every later stage and every retry sees the same ones.
-        pinned = cuts.toArrow()
-        self.most_cuts = max(map(len, pinned["_cuts"]), default=0)
-        self._cuts = spark.createDataFrame(pinned, cuts.schema) if self.most_cuts else cuts.limit(0)
+        # Writing the cuts pins them, so every later stage and every retry sees the same ones.
+        self._cuts, self.most_cuts = materialize_measured(cuts, "max(array_size(_cuts))")
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add ``_cuts``, the ascending cut points of the row's key; null for an ordinary key."""
         hashed = rows.selectExpr("*", self._key_hash)
         return hashed.join(F.broadcast(self._cuts), "_key", "left").drop("_key")
 
+    def slice(self, rows: DataFrame) -> DataFrame:
+        """Add ``_cuts`` and ``_slice``, the number of cuts at or before the row."""
+        sliced = self.attach(rows).withColumn("_slice", F.lit(0))
+        # A binary search, one bit at a time.
+        for bit in reversed(range(self.most_cuts.bit_length())):
+            passed = f"get(_cuts, _slice + {2**bit - 1}) <= {self._place}"
+            sliced = sliced.withColumn("_slice", F.expr(f"_slice + if({passed}, {2**bit}, 0)"))
+        return sliced
+
 
 def fits_broadcast(stored: DataFrame) -> bool:
     """Whether a written table is small enough to send to every executor."""

@@ -12,7 +12,8 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from casewatch.sources.files import Files
 from casewatch.sources.tables import write_table
@@ -48,6 +49,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, f"{folder}/{uuid4().hex}")
 
 
+def materialize_measured(rows: DataFrame, aggregate: str) -> tuple[DataFrame, int]:
+    """``materialize``, and a whole-number aggregate that is taken during the write; 0 if null."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, F.expr(aggregate).alias("measure")))
+    return stored, observation.get["measure"] or 0
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove what is materialized inside the block, so that a stream doesn't fill the disk."""
