@@ -44,9 +44,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The table lasts until the enclosing ``scratch_scope`` ends, or else until the process does.
     """
-    spark = rows.sparkSession
+    return write_table(rows, scratch_path(rows.sparkSession))
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path that lasts as long as a table materialized here would."""
     folder = _scope.get() or _until_exit(spark, f"{shared_folder(spark)}/scratch-{_PROCESS_ID}")
-    return write_table(rows, f"{folder}/{uuid4().hex}")
+    return f"{folder}/{uuid4().hex}"
 
 
 def materialize_measured(rows: DataFrame, aggregate: str) -> tuple[DataFrame, int]:
