@@ -5,9 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casewatch.llm import line_dedup, mixing, simhash, suffix_dedup
+from casewatch.llm import (
+    decontamination,
+    html_extraction,
+    line_dedup,
+    mixing,
+    quality,
+    simhash,
+    suffix_dedup,
+    toxicity,
+    url_filter,
+)
+from casewatch.llm.starter_pages import starter_pages
+from casewatch.llm.url_filter import ALLOW, BLOCK, Rule
 
 SOURCE_WEIGHTS = mixing.cycling_weights([1, 2, 3])
+URL_RULES = (
+    Rule(ALLOW, "com", "/"),
+    Rule(BLOCK, "example.com", "/en/"),
+    Rule(ALLOW, "www.example.com", "/en/"),
+    Rule(BLOCK, "net", "/es/"),
+    Rule(BLOCK, "net", "/fr/"),
+)
 
 # What ``deduplicated_lines`` returns, in plain DuckDB SQL.
 DEDUPLICATED_LINES_SQL = r"""
@@ -36,6 +55,13 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without the furniture around it."""
+    model = html_extraction.fit_content_model(starter_pages(spark))
+    extracted = html_extraction.extract_main_text(read(spark, data_dir, "pages"), model)
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document keeps when the lines found in ten or more documents are dropped."""
     cleaned = line_dedup.dedup_lines(read(spark, data_dir, "documents"))
@@ -67,3 +93,33 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, learnt from heuristics alone, and whether to keep it."""
+    docs = read(spark, data_dir, "documents")
+    scored = quality.score_quality(docs, quality.fit_quality_model(docs))
+    return scored.select("doc_id", "score", "keep")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. A fifth of the ids is held out, and their labels are not read."""
+    docs = read(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.fit_toxicity_model(docs, read(spark, data_dir, "labels").where(~held_out))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed: by a rule, or else by a model of what the rules decided."""
+    pages = read(spark, data_dir, "pages").select("page_id", "url")
+    model = url_filter.fit_url_model(url_filter.apply_rules(pages, URL_RULES))
+    return url_filter.judge_urls(pages, URL_RULES, model).drop("url")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, and which."""
+    docs, benchmark = read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark")
+    leaks = decontamination.find_leaks(docs, benchmark)
+    return leaks.select("doc_id", "contaminated", "overlap", "item_ids")
