@@ -23,7 +23,9 @@ ALLOW, BLOCK = "allow", "block"
 
 _PARTS = r"://([^/?#]*)([^?#]*)"
 _CALIBRATION_FOLDS = 5
-_NEWTON_STEPS = 50
+_NEWTON_STEPS = 100
+# Taken at face value, the ratio per character counts once for each character of a usual address.
+_PRIOR_SLOPE = 30.0
 
 
 @dataclass(frozen=True)
@@ -123,14 +125,14 @@ def _calibrate(
 ) -> tuple[float, float]:
     """Logistic regression of acceptance on the ratio, by Newton's method.
 
-    A weak prior pulls towards the ratio as it is, which decides when little was held out.
+    A weak prior decides when little was held out.
     """
-    prior_slope = float(n_accepted > 0 and n_rejected > 0)
+    prior_slope = _PRIOR_SLOPE * (n_accepted > 0 and n_rejected > 0)
     prior_intercept = math.log((n_accepted + 1) / (n_rejected + 1))
     slope, intercept = 0.0, prior_intercept
     for _ in range(_NEWTON_STEPS if prior_slope else 0):
-        by_slope, by_intercept = slope - prior_slope, intercept - prior_intercept
-        xx, x1, ones = 1.0, 0.0, 1.0
+        xx, x1, ones = prior_slope**-2, 0.0, 1.0
+        by_slope, by_intercept = xx * (slope - prior_slope), intercept - prior_intercept
         for ratio, accepted, count in histogram:
             chance = (1 + math.tanh((slope * ratio + intercept) / 2)) / 2
             error, weight = count * (chance - accepted), count * chance * (1 - chance)
@@ -139,6 +141,6 @@ def _calibrate(
         determinant = xx * ones - x1**2
         slope_step = (ones * by_slope - x1 * by_intercept) / determinant
         intercept_step = (xx * by_intercept - x1 * by_slope) / determinant
-        damping = max(1.0, abs(slope_step), abs(intercept_step))
+        damping = max([1.0, *(abs(slope_step * x + intercept_step) for x, _, _ in histogram)])
         slope, intercept = slope - slope_step / damping, intercept - intercept_step / damping
     return slope, intercept
