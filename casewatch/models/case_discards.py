@@ -1,23 +1,48 @@
-"""The risk that a new case ends up discarded."""
+"""The risk that a new case ends up discarded.
+
+The odds are those of its start state, times a factor for its employer. Both are tables with a row
+per value, so any number of employers keep their own factors, and an unseen one has none.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from casewatch.models import classifier
+from casewatch.operators.skew import lookup_stored
+from casewatch.sources.tables import write_table
 
-_CATEGORIES = ("first_state", "employer_id")
+# Imagined cases that pull a rare state towards the overall rate.
+_PRIOR_CASES = 20
+# Imagined discards, just as many as expected, that pull a small employer towards no effect.
+_PRIOR_DISCARDS = 2
 
 
 def train(new_cases: DataFrame, model_path: str) -> None:
     """Learn from ``case_lives`` rows how start state and employer bear on it; save the model."""
-    classifier.train(
-        new_cases, _CATEGORIES, "discarded", 1 << 16, prior_weight=2.0
-    ).save(model_path)
+    discards = "count_if(discarded)"
+    overall = new_cases.selectExpr(f"({discards} + 1) / (count(*) + 2) AS rate")
+    (rate,) = write_table(overall, f"{model_path}/overall").first()
+    state_rate = f"({discards} + {_PRIOR_CASES * rate}D) / (count(*) + {_PRIOR_CASES})"
+    states = new_cases.groupBy("first_state").agg(F.expr(f"{state_rate} AS state_rate"))
+    expecting = lookup_stored(new_cases, write_table(states, f"{model_path}/states"), ["first_state"])
+    others = f"{_PRIOR_DISCARDS * (1 - rate) / rate}D"
+    factor = f"""
+        ({discards} + {_PRIOR_DISCARDS}) / (sum(state_rate) + {_PRIOR_DISCARDS})
+        * (sum(1 - state_rate) + {others}) / (count_if(NOT discarded) + {others})
+    """
+    employers = expecting.groupBy("employer_id").agg(F.expr(f"{factor} AS employer_factor"))
+    write_table(employers, f"{model_path}/employers")
 
 
 def score(new_cases: DataFrame, model_path: str) -> DataFrame:
     """Add the ``risk``, from the case's first entry alone."""
-    scored = classifier.score(LogisticRegressionModel.load(model_path), new_cases, _CATEGORIES)
-    return scored.withColumnRenamed("probability", "risk")
+    overall, states, employers = (
+        new_cases.sparkSession.read.parquet(f"{model_path}/{name}")
+        for name in ("overall", "states", "employers")
+    )
+    rate = F.coalesce("state_rate", F.lit(overall.first().rate))
+    odds = rate / (1 - rate) * F.coalesce("employer_factor", F.lit(1.0))
+    by_state = lookup_stored(new_cases, states, ["first_state"])
+    found = lookup_stored(by_state, employers, ["employer_id"])
+    return found.select(*new_cases.columns, (odds / (1 + odds)).alias("risk"))

@@ -1,7 +1,7 @@
-"""Logistic regression on categories, shared by the yes-or-no predictions.
+"""Logistic regression on categories with few values, such as states and hours of the day.
 
-Categories are hashed into a fixed number of features. The model's size is therefore bounded,
-scoring needs no join, and a value never seen in training simply has no effect.
+Categories are hashed into a fixed number of features, so scoring needs no join. Values that grow
+with the data, such as ids, would share weights and don't belong here.
 """
 
 from __future__ import annotations

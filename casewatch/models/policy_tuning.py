@@ -1,165 +1,122 @@
-"""Per-state delays and back-off that would send fewer reminders without longer waits.
+"""Per-state delays and back-off that send fewer reminders without longer waits.
 
-A stay that ended within the answer window of a reminder counts as *prompted*: its case became
-ready at some time since the reminder before, and then waited to be reminded. Under another
-schedule it would end at the first reminder after that time. Any other stay lasts as long under
-every schedule and only costs reminders. These are estimates from observed behaviour, to be
-confirmed by a trial before a policy is changed.
+The evidence is a trial in which each stay drew its schedule at random: a percentage of the delay
+that its policy gives, opening hours included, and a percentage by which each further delay grows.
+Differences between the schedules of a state are therefore caused by them, and nothing is assumed
+about when a case became ready.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casewatch.functions import clock, schedule
-from casewatch.functions.clock import HOUR
-from casewatch.functions.states import is_terminal
-from casewatch.operators.deadlines import Rules, with_schedule
-from casewatch.operators.skew import lookup, lookup_stored
-from casewatch.operators.timeline import ANSWER_WINDOW
+from casewatch.functions import clock
 from casewatch.sources.scratch import materialize
 
-# The candidates: the first delay as a multiple of the present one, and the factor by which each
-# further delay grows. The present schedule, 1 and 1, is among them.
-STRETCHES = (0.25, 0.5, 0.75, 1.0, 1.5, 2.0, 4.0)
-BACKOFFS = (1.0, 1.05, 1.1, 1.25, 1.5, 2.0)
-
-_STAY = ["case_id", "state", "changed_at"]
-_BINS_PER_DOUBLING = 32
-
-
-def tune_policies(
-    stays: DataFrame,
-    reminders: DataFrame,
-    rules: Rules,
-    holdout_from: datetime,
-    now: datetime,
-    min_prompted: int = 20,
-) -> DataFrame:
-    """Propose a schedule for each reminded state, and test it on later stays.
-
-    The proposal sends the fewest reminders among the candidates under which prompted stays last no
-    longer in total. It learns only from what was known at ``holdout_from``; a state with fewer
-    than ``min_prompted`` prompted stays keeps its schedule. The ratios compare the proposal with
-    the present schedule, so below 1 is better. ``stays`` must all be covered by ``reminders``.
-    """
-    observed = materialize(_observed_stays(stays, rules, holdout_from, now))
-    lengths = materialize(_binned_lengths(observed, reminders))
-    present = (
-        lengths.where("NOT holdout")
-        .groupBy("state")
-        .agg(F.expr("sum(delay_hours) / sum(stays) AS present_delay_hours"))
-        .where("present_delay_hours > 0")
-    )
-    costs = _candidate_costs(lookup(lengths, present, ["state"], "inner"))
-    return _choose(costs, min_prompted)
+_SCHEDULE = ("delay_percent", "backoff_percent")
+_IS_PRESENT = "delay_percent = 100 AND backoff_percent = 100"
+_PERIODS = ("training", "validation", "holdout")
 
 
-def _choose(costs: DataFrame, min_prompted: int) -> DataFrame:
-    """Each state's best candidate, with its costs as ratios of the present schedule's."""
-    cheapest_first = "struct(reminder, wait, * EXCEPT (reminder, wait))"
-    is_present = "c.stretch = 1 AND c.backoff = 1"
-    is_safe = f"c.prompted_stays >= {min_prompted} AND c.wait <= present.wait * (1 + 1e-9)"
-    best = f"array_min(filter(candidates, c -> ({is_present}) OR ({is_safe})))"
-    ratios = (
-        f"try_divide(best.{cost}, present.{cost}) AS {cost}_ratio"
-        for cost in ("reminder", "wait", "holdout_reminder", "holdout_wait")
+@dataclass(frozen=True)
+class Periods:
+    """Stays belong to the period in which they began. Training is all before validation."""
+
+    validation_from: datetime
+    holdout_from: datetime
+    end: datetime
+
+
+def schedule_outcomes(trials: DataFrame, periods: Periods) -> DataFrame:
+    """Per state and schedule, each period's ``stays``, mean ``reminders`` and ``wait`` in hours.
+
+    Every usable stay counts once, however it ended. One that is still open counts up to the end,
+    and training and validation see nothing that happened from ``holdout_from`` on.
+    """
+    entered, holdout_from = F.col("entered_at"), clock.at(periods.holdout_from)
+    horizon = F.when(entered < holdout_from, holdout_from).otherwise(clock.at(periods.end))
+    period = (
+        F.when(entered < clock.at(periods.validation_from), "training")
+        .when(entered < holdout_from, "validation")
+        .otherwise("holdout")
     )
-    return (
-        costs.groupBy("state", "policy", "present_delay_hours")
-        .agg(F.expr(f"collect_list({cheapest_first}) AS candidates"))
-        .withColumn("present", F.expr(f"filter(candidates, c -> {is_present})[0]"))
-        .withColumn("best", F.expr(best))
-        .selectExpr(
+    stays = (
+        trials.dropna(subset=[name for name in trials.columns if name != "ended_at"])
+        .select(
+            "trial_id",
             "state",
-            "policy",
-            "best.stays",
-            "best.prompted_stays",
-            "present_delay_hours",
-            "present_delay_hours * best.stretch AS first_delay_hours",
-            "best.backoff",
-            *ratios,
+            *_SCHEDULE,
+            period.alias("period"),
+            F.size(F.filter("sent_at", lambda sent_at: sent_at < horizon)).alias("reminders"),
+            (clock.micros_between(entered, F.least("ended_at", horizon)) / clock.HOUR).alias("wait"),
         )
+        .where("wait >= 0")
+        .distinct()
     )
 
+    def outcome(name: str) -> str:
+        own = f"FILTER (WHERE period = '{name}')"
+        return f"""struct(
+            count(*) {own} AS stays, avg(reminders) {own} AS reminders, avg(wait) {own} AS wait,
+            try_divide(variance(wait) {own}, count(*) {own}) AS wait_variance) AS {name}"""
 
-def _observed_stays(
-    stays: DataFrame, rules: Rules, holdout_from: datetime, now: datetime
-) -> DataFrame:
-    """The remindable stays as seen at the end of their period, with their policy's mean delay."""
-    holdout = F.col("changed_at") >= clock.at(holdout_from)
-    horizon = F.when(holdout, clock.at(now)).otherwise(clock.at(holdout_from))
-    shortest = clock.micros_between("changed_at", schedule.earliest(F.col("schedule")))
-    longest = clock.micros_between("changed_at", schedule.latest(F.col("schedule")))
-    return (
-        with_schedule(stays.where(~is_terminal()), rules, "changed_at", "changed_nanos")
-        .where((F.col("policy") != "never") & (F.col("changed_at") < clock.at(now)))
-        .select(
-            *_STAY,
-            "seq",
-            "policy",
-            holdout.alias("holdout"),
-            ((shortest + longest) / (2 * HOUR)).alias("delay_hours"),
-            (F.col("left_at") < horizon).alias("closed"),
-            clock.micros_between("changed_at", F.least("left_at", horizon)).alias("length"),
-        )
-    )
+    return stays.groupBy("state", *_SCHEDULE).agg(*(F.expr(outcome(name)) for name in _PERIODS))
 
 
-def _binned_lengths(observed: DataFrame, reminders: DataFrame) -> DataFrame:
-    """Count stays by the ``hours`` until they were ready, if prompted, or else were last seen."""
-    window = clock.length(ANSWER_WINDOW)
-    closed = observed.where("closed AND length > 0")
-    prompts = (
-        lookup_stored(reminders.select(*_STAY, "sent_at"), closed, _STAY, "inner")
-        .withColumn("age", clock.micros_between("changed_at", "sent_at"))
-        .where("age >= 0 AND age < length")
-        .groupBy("seq")
-        .agg(
-            F.expr(f"max(if(age >= length - {window}, age, NULL)) AS prompt_age"),
-            F.expr(f"max(if(age < length - {window}, age, 0)) AS earlier_age"),
-        )
+def tune_policies(trials: DataFrame, periods: Periods, min_stays: int = 20) -> DataFrame:
+    """Propose a schedule for each state that was tried under the present one, (100, 100).
+
+    A candidate needs ``min_stays`` on either side in both training and validation. In training it
+    must send fewer reminders and wait no longer than a standard error explains. In validation it
+    must not wait longer at all. The one with fewest reminders wins, and without any the present
+    schedule stays. The holdout plays no part in this; its ratios show what to expect.
+    """
+    outcomes = materialize(schedule_outcomes(trials, periods))
+    present = outcomes.where(_IS_PRESENT).select("state", F.struct(*_PERIODS).alias("present"))
+    is_proven = f"""
+        least(training.stays, validation.stays, present.training.stays, present.validation.stays)
+            >= {min_stays}
+        AND training.reminders < present.training.reminders
+        AND training.wait <= present.training.wait + {_wait_error("training")}
+        AND validation.wait <= present.validation.wait
+    """
+    ratios = (
+        f"try_divide({name}.{cost}, present.{name}.{cost}) AS {name}_{cost}_ratio"
+        for name in _PERIODS
+        for cost in ("reminders", "wait")
     )
-    ready = "earlier_age + (prompt_age - earlier_age) * (pmod(xxhash64(seq), 1000) / 1000)"
-    hours = f"greatest(coalesce({ready}, length), {clock.SECOND}) / {HOUR}"
-    binned = f"pow(2, round(log2({hours}) * {_BINS_PER_DOUBLING}) / {_BINS_PER_DOUBLING})"
     return (
-        observed.join(prompts, "seq", "left")
-        .groupBy(
+        outcomes.join(present, "state")
+        .where(f"({_IS_PRESENT}) OR ({is_proven})")
+        .groupBy("state")
+        .agg(F.min_by(F.struct("*"), F.struct("training.reminders", *_SCHEDULE)).alias("best"))
+        .select("best.*")
+        .selectExpr(
             "state",
-            "policy",
-            "holdout",
-            F.expr("prompt_age IS NOT NULL AS prompted"),
-            F.expr(f"{binned} AS hours"),
+            *_SCHEDULE,
+            "training.stays + validation.stays AS trial_stays",
+            *ratios,
+            f"try_divide({_wait_error('holdout')}, present.holdout.wait) AS holdout_wait_error",
         )
-        .agg(F.expr("count(*) AS stays"), F.expr("sum(delay_hours) AS delay_hours"))
     )
 
 
-def _candidate_costs(lengths: DataFrame) -> DataFrame:
-    """The reminders sent and the hours that prompted stays last, under every candidate.
-
-    With first delay d and back-off b, reminder k goes out after d (b^k - 1) / (b - 1) hours.
-    """
-    first = "(present_delay_hours * stretch)"
-    delays = f"hours / {first}"
-    passed = f"floor(if(backoff = 1, {delays}, log(backoff, 1 + {delays} * (backoff - 1))))"
-    last_at = f"{first} * if(backoff = 1, sent, (pow(backoff, sent) - 1) / (backoff - 1))"
+def with_savings(proposals: DataFrame, entries: DataFrame, reminders: DataFrame) -> DataFrame:
+    """Add each state's ``live_stays`` and ``sent_reminders``, and the ``reminders_saved`` of those."""
+    stays = entries.groupBy("state").agg(F.expr("count(*) AS live_stays"))
+    sent = reminders.groupBy("state").agg(F.expr("count(DISTINCT reminder_id) AS sent_reminders"))
+    saved = "sent_reminders * (1 - coalesce(validation_reminders_ratio, 1))"
     return (
-        lengths.withColumn("stretch", F.explode(F.lit(list(STRETCHES))))
-        .withColumn("backoff", F.explode(F.lit(list(BACKOFFS))))
-        .withColumn("sent", F.expr(f"{passed} + int(prompted)"))
-        .withColumn("waited", F.expr(f"if(prompted, {last_at}, 0)"))
-        .groupBy("state", "policy", "present_delay_hours", "stretch", "backoff")
-        .agg(
-            F.expr("sum(if(holdout, 0, stays)) AS stays"),
-            F.expr("sum(if(holdout OR NOT prompted, 0, stays)) AS prompted_stays"),
-            F.expr("sum(if(holdout, 0, stays * sent)) AS reminder"),
-            F.expr("sum(if(holdout, 0, stays * waited)) AS wait"),
-            F.expr("sum(if(holdout, stays * sent, 0)) AS holdout_reminder"),
-            F.expr("sum(if(holdout, stays * waited, 0)) AS holdout_wait"),
-        )
+        proposals.join(stays, "state", "left")
+        .join(sent, "state", "left")
+        .fillna(0, ["live_stays", "sent_reminders"])
+        .withColumn("reminders_saved", F.expr(saved))
     )
+
+
+def _wait_error(period: str) -> str:
+    return f"sqrt({period}.wait_variance + present.{period}.wait_variance)"

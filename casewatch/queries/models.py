@@ -19,16 +19,16 @@ from casewatch.models import (
     stay_lengths,
 )
 from casewatch.operators import history
-from casewatch.operators.messages import deleted_case_ids
-from casewatch.operators.skew import lookup
-from casewatch.queries.dataset import ARCHIVE_START, FEED_END, FEED_START, Dataset
-from casewatch.schemas import SENT_REMINDERS
+from casewatch.operators.deadlines import with_policy
+from casewatch.queries.dataset import FEED_END, FEED_START, Dataset
+from casewatch.schemas import REMINDER_TRIALS, SENT_REMINDERS
 from casewatch.sources.scratch import materialize, new_folder
 from casewatch.sources.tables import write_table
 
 LAST_WEEK = FEED_END - timedelta(weeks=1)
 LAST_TWO_WEEKS = FEED_END - timedelta(weeks=2)
 LAST_THREE_WEEKS = FEED_END - timedelta(weeks=3)
+TUNING_PERIODS = policy_tuning.Periods(FEED_END - timedelta(weeks=4), LAST_TWO_WEEKS, FEED_END)
 
 
 def predict_reminder_answer(
@@ -107,17 +107,10 @@ def unusual_case_paths(
 
 
 def tune_reminder_policies(
-    spark: SparkSession,
-    data_dir: str,
-    archive_start: datetime = ARCHIVE_START,
-    split: datetime = LAST_TWO_WEEKS,
-    now: datetime = FEED_END,
+    spark: SparkSession, data_dir: str, periods: policy_tuning.Periods = TUNING_PERIODS
 ) -> DataFrame:
-    """A proposed first delay and back-off for each state, and its effect on later stays."""
+    """A proposed delay and back-off for each state, its effect on later stays, and its savings."""
     data = Dataset(spark, data_dir)
-    recent = data.stays().where(F.col("changed_at") >= clock.at(archive_start))
-    # The last stay of a discarded case never closes, although its reminders have stopped.
-    covered = lookup(recent, deleted_case_ids(data.log()), ["case_id"], "left_anti")
-    return policy_tuning.tune_policies(
-        covered, data.table(SENT_REMINDERS), data.case_rules(), split, now
-    )
+    proposals = policy_tuning.tune_policies(data.table(REMINDER_TRIALS), periods)
+    named = with_policy(proposals, data.case_rules()).drop("min_hours", "max_hours")
+    return policy_tuning.with_savings(named, data.entries(), data.table(SENT_REMINDERS))

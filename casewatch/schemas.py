@@ -31,6 +31,18 @@ MESSAGE_LOG = Table(
     key=("seq",),
 )
 
+TOPIC_RECORDS = Table(
+    "topic_records",
+    {
+        "topic_offset": "bigint",
+        "topic_partition": "int",
+        "msg_key": "string",
+        "msg_value": "string",
+        "arrived_at": "timestamp",
+    },
+    key=("topic_partition", "topic_offset"),
+)
+
 CASES = Table(
     "stored_cases",
     {
@@ -60,6 +72,7 @@ PERSONS = Table(
         "next_reminder_at": "timestamp_ntz",
     },
     key=("person_id",),
+    sort_by="next_reminder_at",
 )
 
 PAYMENTS = Table(
@@ -129,6 +142,20 @@ REMINDER_FEEDBACK = Table(
     },
 )
 
+REMINDER_TRIALS = Table(
+    "reminder_trials",
+    {
+        "trial_id": "bigint",
+        "state": "string",
+        "entered_at": "timestamp_ntz",
+        "delay_percent": "int",
+        "backoff_percent": "int",
+        "sent_at": "array<timestamp_ntz>",
+        "ended_at": "timestamp_ntz",
+        "discarded": "boolean",
+    },
+)
+
 # The old database layout. The retired aktor_id is not declared, so files with and without it
 # read alike.
 LEGACY_CASES = Table(

@@ -42,11 +42,14 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory):
-    """Folders of tables by name. ``awkward`` and ``empty`` are built here."""
+    """Folders of tables by name. ``awkward``, ``no feeds`` and ``empty`` are built here."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     shared = Path(os.environ["TEST_DATA_DIR"])
     return {
         **{scale: str(shared / scale) for scale in ("sf0.001", "sf0.01", "sf0.1")},
         "awkward": awkward_tables.write(tmp_path_factory.mktemp("awkward"), seed=1),
+        "no feeds": awkward_tables.write_without_feeds(tmp_path_factory.mktemp("stored"), seed=1),
         "empty": awkward_tables.write_empty(tmp_path_factory.mktemp("empty")),
     }
 

@@ -50,6 +50,7 @@ ARROW_TYPES = {
     "boolean": pa.bool_(),
     "timestamp": pa.timestamp("us", "UTC"),
     "timestamp_ntz": pa.timestamp("us"),
+    "array<timestamp_ntz>": pa.list_(pa.timestamp("us")),
 }
 TABLES = [table for table in vars(schemas).values() if isinstance(table, schemas.Table)]
 
@@ -62,6 +63,12 @@ def write_empty(folder):
     return _write(folder, {table: [] for table in TABLES})
 
 
+def write_without_feeds(folder, seed):
+    tables = Generator(seed).tables()
+    is_kept = ("stored_", "state_policies", "payment_policies")
+    return _write(folder, {t: tables[t] if t.name.startswith(is_kept) else [] for t in TABLES})
+
+
 def write_table(path, table, rows, **extra_columns):
     fields = [
         (name, ARROW_TYPES[kind]) for name, kind in {**table.columns, **extra_columns}.items()
@@ -95,8 +102,20 @@ class Generator(Random):
             schemas.LEGACY_CASES: self.export(cases, OLD_CASES),
             schemas.LEGACY_PERSONS: self.export(persons, OLD_PERSONS),
             schemas.LEGACY_PAYMENTS: self.export(payments, OLD_PAYMENTS),
+            schemas.TOPIC_RECORDS: self.with_copies(self.topic_records(log)),
         }
 
+    def topic_records(self, log):
+        """Arrivals drift over three weeks, out of step within a partition. One joins late."""
+        offsets = {0: 2**60, 1: 0, 2: 0, 70_000: 5}
+        for number, row in enumerate(log):
+            partition = self.choice(list(offsets)[: 3 + (2 * number > len(log))])
+            offsets[partition] += self.choice([1, 1, 7])
+            day = 14 * number // len(log) + self.choice([0, 0, 1, 3])
+            arrived_at = datetime(2024, 2, 18, 23, tzinfo=UTC) + timedelta(days=day)
+            place = {"topic_partition": partition, "topic_offset": offsets[partition]}
+            yield {**row, **place, "arrived_at": arrived_at}
+
     def moment(self, case_id=None):
         """A time and its nanosecond. An ordinary case keeps to two days."""
         days = Random(case_id).sample(DAYS, 2) if case_id is not None else DAYS

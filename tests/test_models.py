@@ -6,10 +6,16 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from casewatch.models import employer_segments, policy_tuning, reminder_answers, stay_lengths
-from casewatch.operators import history, messages
+from casewatch.models import (
+    case_discards,
+    employer_segments,
+    policy_tuning,
+    reminder_answers,
+    stay_lengths,
+)
+from casewatch.operators import messages
 from casewatch.queries import sql
-from casewatch.schemas import MESSAGE_LOG, SENT_REMINDERS
+from casewatch.schemas import MESSAGE_LOG, REMINDER_TRIALS, SENT_REMINDERS
 from casewatch.sources.tables import small_table
 from tests.support import builders as b
 from tests.support.results import assert_same_rows, pick, run_sql
@@ -103,16 +109,29 @@ def test_segments_explain_the_shares(result, truth):
 
 
 @of("tune_reminder_policies")
-def test_tuned_policies_send_fewer_reminders_in_later_weeks(result):
+def test_each_tuned_policy_sends_fewer_reminders_and_waits_no_longer(result):
     proposals = pd.DataFrame(result)
-    changed = proposals[
-        (proposals.backoff > 1) | (proposals.first_delay_hours != proposals.present_delay_hours)
-    ]
+    changed = proposals[(proposals.delay_percent != 100) | (proposals.backoff_percent != 100)]
     assert len(changed) >= 3
-    assert (changed.prompted_stays >= 20).all()
-    assert (changed.reminder_ratio <= 1).all() and (changed.wait_ratio <= 1).all()
-    assert np.average(changed.holdout_reminder_ratio, weights=changed.stays) < 0.9
-    assert np.average(changed.holdout_wait_ratio, weights=changed.stays) < 1.05
+    assert (changed.validation_wait_ratio <= 1).all()
+    assert (changed.holdout_reminders_ratio < 0.9).all()
+    assert (changed.holdout_wait_ratio <= 1 + 2 * changed.holdout_wait_error).all()
+
+
+def test_every_one_of_many_employers_keeps_its_own_risk(spark, tmp_path):
+    def new_cases(first, end):
+        return spark.range(first, end).selectExpr(
+            "'START' AS first_state",
+            "string(id % 200000) AS employer_id",
+            "pmod(xxhash64(id), 10) < if(id % 4 = 0, 9, 1) AS discarded",
+        )
+
+    case_discards.train(new_cases(0, 600_000), str(tmp_path))
+    later = new_cases(600_000, 604_000)
+    scored = case_discards.score(later, str(tmp_path)).toPandas()
+    assert area_under_roc(scored.discarded, scored.risk) > 0.82
+    unseen = later.selectExpr("first_state", "'new ' || employer_id AS employer_id")
+    assert case_discards.score(unseen, str(tmp_path)).select("risk").distinct().count() == 1
 
 
 def test_segments_do_not_depend_on_partitioning(spark):
@@ -151,21 +170,27 @@ def test_unseen_states_get_the_overall_median(spark, tmp_path):
     assert {row.state: row.predicted_seconds for row in scored.collect()} == {"a": 1, "unseen": 5}
 
 
-def test_back_off_is_proposed_when_only_early_reminders_work(spark, rules):
-    start, hour = datetime(2024, 1, 1, 10), timedelta(hours=1)
-    prompt = [b.change(f"prompt {n}") for n in range(40)]
-    answers = [b.change(f"prompt {n}", b.FINISHED, "2024-01-01T11:01") for n in range(40)]
-    stays = history.stays(
-        messages.project_state_changes(b.log_of(spark, *prompt, *answers, b.change("stuck")))
-    )
-    sent = [
-        {**b.stored_case(f"prompt {n}", changed_at=start), "sent_at": start + hour}
-        for n in range(40)
+def test_validation_vetoes_a_schedule_and_the_holdout_has_no_say(spark):
+    hour, starts = timedelta(hours=1), [datetime(2024, month, 1) for month in (1, 2, 3, 4)]
+    # Hours waited under the slower schedule in training, validation and holdout, against 5.
+    waits = {"safe": (5, 5, 50), "vetoed": (4, 6, 4), "slower": (6, 4, 4)}
+    rows = [
+        (state, start, delay, 100, [start + hour] * (400 // delay), start + waited * hour, n == 0)
+        for state, slower in waits.items()
+        for start, hours in zip(starts, slower, strict=False)
+        for delay, waited in ((100, 5), (400, hours))
+        for n in range(20)
     ]
-    now = start + 1000 * hour
-    (proposal,) = policy_tuning.tune_policies(
-        stays, b.frame(spark, SENT_REMINDERS, sent), rules, now, now
-    ).collect()
-    assert (proposal.prompted_stays, proposal.first_delay_hours, proposal.backoff) == (40, 1, 2)
-    assert proposal.reminder_ratio < 0.1
-    assert proposal.wait_ratio == 1
+
+    def tuned(late_end):
+        lasting = ("safe", starts[2] - hour, 100, 100, [starts[2]], late_end, late_end is not None)
+        trials = [(n, *row) for n, row in enumerate([*rows, lasting])]
+        table = small_table(spark, trials * 2, REMINDER_TRIALS.ddl)
+        outcomes = policy_tuning.schedule_outcomes(table, policy_tuning.Periods(*starts[1:]))
+        return sorted(outcomes.collect()), table.where(f"trial_id < {len(rows)}")
+
+    (outcomes, trials), (after_a_late_discard, _) = tuned(None), tuned(starts[2] + hour)
+    assert outcomes == after_a_late_discard
+    proposals = policy_tuning.tune_policies(trials, policy_tuning.Periods(*starts[1:])).collect()
+    found = {p.state: (p.delay_percent, p.trial_stays, p.holdout_wait_ratio) for p in proposals}
+    assert found == {"safe": (400, 40, 10), "vetoed": (100, 40, 1), "slower": (100, 40, 1)}
