@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewatch.functions import clock, wire
@@ -14,11 +14,13 @@ from casewatch.functions.json_text import json_type, tagged_entries, untagged
 from casewatch.functions.states import change_time, delivery_delay, is_late
 from casewatch.operators.messages import change_columns, classify_events
 from casewatch.operators.ordered import in_order, max_before
+from casewatch.operators.skew import lookup
 from casewatch.sources.scratch import materialize
 
 # 2^14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
 _SKETCH_MERGERS = 1024
+_SHARES = "array(0.5D, 0.95D, 0.99D)"
 
 
 def message_delivery_report(log: DataFrame) -> DataFrame:
@@ -110,7 +112,7 @@ def message_field_census(log: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) AS messages"), F.expr("min(seq) AS first_seq"))
     )
     # A null name stands for the message itself, so the same aggregate counts each event.
-    counted = (
+    counted = materialize(
         shapes.selectExpr("*", "posexplode(array_append(names, NULL)) AS (place, name)")
         .where("array_contains(slice(names, place + 2, size(names)), name) IS NOT TRUE")
         .groupBy(
@@ -120,10 +122,10 @@ def message_field_census(log: DataFrame) -> DataFrame:
         )
         .agg(F.expr("sum(messages) AS messages"), F.expr("min(first_seq) AS first_seq"))
     )
-    share = F.col("messages") / F.max("messages").over(Window.partitionBy("event_name"))
+    totals = counted.where("field_name IS NULL").selectExpr("event_name", "messages AS total")
     return (
-        counted.withColumn("share", share)
-        .where("field_name IS NOT NULL")
+        lookup(counted.where("field_name IS NOT NULL"), totals, ["event_name"], rows_are_stored=True)
+        .withColumn("share", F.col("messages") / F.col("total"))
         .select("event_name", "field_name", "json_type", "messages", "share", "first_seq")
     )
 
@@ -152,7 +154,11 @@ def active_persons(sketches: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> Da
 
 
 def delivery_delay_percentiles(changes: DataFrame) -> DataFrame:
-    """Per arrival day, how late changes arrive. Ranks are off by at most 0.05%."""
+    """Per arrival day, how late changes arrive. Ranks are off by less than 0.1%.
+
+    The sketch holds whole numbers, so each percentile is a real delay however large.
+    """
+    sketch = "kll_sketch_agg_bigint(delay, 4000)"
     return (
         changes.select(
             clock.day_of("arrived_at").alias("arrival_day"), delivery_delay().alias("delay")
@@ -160,7 +166,7 @@ def delivery_delay_percentiles(changes: DataFrame) -> DataFrame:
         .groupBy("arrival_day")
         .agg(
             F.expr("count(*) AS changes"),
-            F.expr("percentile_approx(delay, array(0.5, 0.95, 0.99), 2000) AS percentiles"),
+            F.expr(f"kll_sketch_get_quantile_bigint({sketch}, {_SHARES}) AS percentiles"),
             F.expr("max(delay) AS max_micros"),
         )
         .selectExpr(
