@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from casewatch.operators import deadlines, legacy
 from casewatch.plans import cases, landing, maintenance, payments, persons, reminders, weekly_merge
+from casewatch.plans.topic_merge import merge_topic_by_week
 from casewatch.queries.catalogue import all_queries
 from casewatch.schemas import (
     MESSAGE_LOG,
@@ -22,6 +23,7 @@ from casewatch.schemas import (
     PAYMENT_POLICIES,
     REMINDER_FEEDBACK,
     STATE_POLICIES,
+    TOPIC_RECORDS,
 )
 from casewatch.session import build_session
 from casewatch.sources.database import Database
@@ -32,7 +34,8 @@ from casewatch.sources.store import TableStore
 from casewatch.sources.tables import read_checked, require_layout
 from casewatch.streaming.cases import start_case_service
 from casewatch.streaming.database_sync import DatabaseSync
-from casewatch.streaming.messages import start_routing
+from casewatch.streaming.handlers import AllHandlers
+from casewatch.streaming.messages import start_routing, start_unknown_state_alerts
 from casewatch.streaming.persons import start_idle_reminders
 from casewatch.streaming.relay import start_relay
 from casewatch.streaming.runner import StreamSettings
@@ -60,13 +63,17 @@ _OPTIONS = {
     "--cycle-days": {"type": int, "default": 30},
     "--idle-days": {"type": float, "default": 7},
     "--checkpoint": {"required": True, "help": "folder in which the stream keeps its progress"},
+    "--batch-records": {"help": "most records of a topic in one batch"},
+    "--batch-bytes": {"help": "most bytes of log files in one batch"},
+    "--feedback": {"required": True, "help": "folder of Parquet files with not-reminded replies"},
+    "--topic": {"required": True, "help": "kafka://SERVERS/TOPIC, or a Parquet table of records"},
     "--interval": {"help": 'such as "1 minute" (default: work through what is there and stop)'},
 }
 _SITE = ("--site", "--outbox", "--quarantine")
 _LOG = ("--log", "--log-format")
 _RULES = ("--policies", "--seed")
 _PAYMENT_RULES = ("--payment-policies", "--seed")
-_STREAM = ("--checkpoint", "--interval")
+_STREAM = ("--checkpoint", "--interval", "--batch-records", "--batch-bytes")
 
 
 class Inputs(Namespace):
@@ -101,9 +108,12 @@ class Inputs(Namespace):
     def stream_settings(self) -> StreamSettings:
         return StreamSettings(self.checkpoint, self.interval)
 
-    def run_stream(self, start: Callable[[DataFrame, StreamSettings], StreamingQuery]) -> None:
-        log = read_events(self.spark, _endpoint(self.log, self.log_format), streaming=True)
-        start(log, self.stream_settings()).awaitTermination()
+    def run_stream(self, start: Callable[..., StreamingQuery], *others: DataFrame) -> None:
+        limits = {"maxOffsetsPerTrigger": self.batch_records, "maxBytesPerTrigger": self.batch_bytes}
+        options = {name: limit for name, limit in limits.items() if limit}
+        source = replace(_endpoint(self.log, self.log_format), options=options)
+        log = read_events(self.spark, source, streaming=True)
+        start(log, *others, self.stream_settings()).awaitTermination()
 
 
 def adopt(given: Inputs) -> None:
@@ -121,6 +131,14 @@ def serve(given: Inputs) -> None:
     given.run_stream(partial(start_case_service, given.locations(), given.case_rules()))
 
 
+def serve_all(given: Inputs) -> None:
+    """Run the service with every handler: also apply replies, and track and remind persons."""
+    service = AllHandlers(given.locations(), given.case_rules(), timedelta(days=given.idle_days))
+    replies = given.spark.readStream.schema(REMINDER_FEEDBACK.ddl).parquet(given.feedback)
+    given.run_stream(service.start, replies)
+    service.finish()
+
+
 def sync_database(given: Inputs) -> None:
     """Run the service against the relational tables named by the DATABASE_* variables."""
     database, idle = Database.from_environment(os.environ), timedelta(days=given.idle_days)
@@ -141,6 +159,12 @@ def watch_idle(given: Inputs) -> None:
     given.run_stream(partial(start_idle_reminders, given.locations(), idle))
 
 
+def watch_states(given: Inputs) -> None:
+    """Stream an alert for each state without a reminder rule, once a day."""
+    store, rules = given.locations().store, given.case_rules()
+    given.run_stream(partial(start_unknown_state_alerts, store, given.output, rules))
+
+
 def catch_up(given: Inputs) -> None:
     """Apply the new messages to the case table, and remind the cases that are due."""
     cases.catch_up_and_remind(given.locations(), given.messages(), given.case_rules(), given.at)
@@ -151,6 +175,16 @@ def merge_weeks(given: Inputs) -> None:
     weekly_merge.merge_log_by_week(given.locations(), given.messages(), given.case_rules()).show()
 
 
+def merge_topic(given: Inputs) -> None:
+    """Catch up from a topic, resuming each partition from its own offset."""
+    source = _endpoint(given.topic, "parquet")
+    if isinstance(source, Topic):
+        records = read_events(given.spark, source)
+    else:
+        records = read_checked(given.spark, TOPIC_RECORDS, source.path)
+    merge_topic_by_week(given.locations(), records, given.case_rules()).show()
+
+
 def rebuild(given: Inputs) -> None:
     """Rebuild the case table from the whole log."""
     cases.rebuild_cases(given.locations(), given.messages(), given.case_rules())
@@ -246,11 +280,14 @@ _COMMANDS: dict[Callable[[Inputs], None], tuple[str, ...]] = {
     adopt: ("table", *_SITE, "--input"),
     migrate: ("table", *_SITE, "--input"),
     serve: (*_SITE, *_LOG, *_RULES, *_STREAM),
+    serve_all: (*_SITE, *_LOG, *_RULES, *_STREAM, "--feedback", "--idle-days"),
     sync_database: (*_SITE, *_LOG, *_RULES, *_STREAM, "--payment-policies", "--idle-days"),
     route: (*_SITE, *_LOG, *_STREAM),
     watch_idle: (*_SITE, *_LOG, *_STREAM, "--idle-days"),
+    watch_states: (*_SITE, *_LOG, *_RULES, *_STREAM, "--output"),
     catch_up: (*_SITE, *_LOG, *_RULES, "--at"),
     merge_weeks: (*_SITE, *_LOG, *_RULES),
+    merge_topic: (*_SITE, "--topic", *_RULES),
     rebuild: (*_SITE, *_LOG, *_RULES),
     apply_feedback: (*_SITE, "--input", *_RULES),
     flag_outdated: (*_SITE, *_RULES),
@@ -264,7 +301,7 @@ _COMMANDS: dict[Callable[[Inputs], None], tuple[str, ...]] = {
     request_snapshots: (*_SITE, *_LOG, "--day", "--cycle-days"),
     back_up: (*_SITE, "--output"),
     land: (*_LOG, "--output"),
-    relay: (*_SITE, "--output", *_STREAM),
+    relay: (*_SITE, "--output", "--checkpoint", "--interval"),
     query: ("name", "--data", "--output"),
     list_queries: (),
 }

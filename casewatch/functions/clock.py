@@ -7,6 +7,7 @@ zone and shift those in a skipped hour, so everything here uses intervals instea
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 from zoneinfo import ZoneInfo
 
@@ -45,6 +46,19 @@ def within(time: ColumnOrName, start: datetime, end: datetime) -> Column:
     return (column(time) >= at(start)) & (column(time) < at(end))
 
 
+def on_days(time: str, days: Iterable[int]) -> Column:
+    """On any of these days, counted from ``EPOCH``, as ranges that reach a Parquet scan."""
+    chosen = set(days)
+    edges = sorted(chosen ^ {day + 1 for day in chosen})
+    midnights = [f"cast(date_from_unix_date({day}) AS timestamp_ntz)" for day in edges]
+    ranges = zip(midnights[::2], midnights[1::2], strict=True)
+    return F.expr(" OR ".join(f"{time} >= {a} AND {time} < {b}" for a, b in ranges) or "false")
+
+
+def day_number(time: ColumnOrName) -> Column:
+    return F.unix_date(column(time).cast("date"))
+
+
 def length(period: timedelta) -> int:
     return period // timedelta(microseconds=1)
 

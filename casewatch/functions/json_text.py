@@ -1,8 +1,8 @@
 """Strict reading of untrusted JSON with ``from_json``.
 
-``from_json`` has two blind spots. It stops after the first value, so trailing text goes unnoticed;
-and a field read as text looks the same for the array ``[]`` and the string ``"[]"``. The helpers
-here close both without leaving the JVM.
+``from_json`` has three blind spots. It stops after the first value, so trailing text goes unnoticed;
+a field read as text looks the same for the array ``[]`` and the string ``"[]"``; and a decimal
+number read as text has been through a double. The helpers here close them without leaving the JVM.
 
 Against the first, a *seal* is put after the text: a field that holds the text's own hash. The
 parser finds it in its proper place only if nothing is missing from the text or left over.
@@ -26,6 +26,12 @@ _STRICT = {
 }
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+"?)'
 _TYPE_BY_INITIAL = {"s": "string", "[": "array", "{": "object", "t": "boolean", "f": "boolean"}
+_NUMBER_MARK = "number-5b0e7c1d-9a42-4f6b-8d37-c2e1f0a94b68:"
+# All up to the next number that isn't plainly whole, skipping strings, and then that number.
+_NEXT_DECIMAL = (
+    r'(?s)\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!-0\b)-?\d++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,\]}])"
+)
 
 
 def text_fields(names: Iterable[str]) -> str:
@@ -52,6 +58,22 @@ def object_fields(text: Column, names: Iterable[str]) -> Column:
     )
 
 
+def protect_numbers(text: Column) -> Column:
+    """Turn decimal numbers into marked strings, which parsing leaves as they are spelt."""
+    return F.regexp_replace(text, _NEXT_DECIMAL, f'$1"{_NUMBER_MARK}$2"')
+
+
+def numbers_as_text(protected: Column) -> Column:
+    """A value or a piece of JSON, with each protected number as its plain text."""
+    return F.replace(protected, F.lit(_NUMBER_MARK))
+
+
+def restore_numbers(protected: Column) -> Column:
+    """A piece of JSON, with each protected number a number again."""
+    restored = F.regexp_replace(protected, f'"{_NUMBER_MARK}([^"]*)"', "$1")
+    return F.when(protected.contains(_NUMBER_MARK), restored).otherwise(protected)
+
+
 def is_json(text: Column) -> Column:
     """Whether the text is one well-formed JSON value of any type."""
     return F.isnotnull(

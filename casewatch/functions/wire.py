@@ -57,7 +57,7 @@ REQUIRED_FIELDS = {
 
 
 def field(name: str) -> Column:
-    return F.expr(f"fields.`{name}`")
+    return json_text.numbers_as_text(F.expr(f"fields.`{name}`"))
 
 
 @cache
@@ -75,7 +75,8 @@ def top_level_fields(kinds: Kinds) -> Column:
     """The event name, the person and these kinds' other fields; null if unreadable."""
     required = (name for kind in kinds for name in REQUIRED_FIELDS[kind])
     names = dict.fromkeys(["@event_name", "fødselsnummer", *required])
-    return json_text.object_fields(F.col("msg_value"), names)
+    protected = json_text.protect_numbers(F.col("msg_value"))
+    return bind(protected, lambda text: json_text.object_fields(text, names))
 
 
 @cache
@@ -98,10 +99,23 @@ def message_mutations(kinds: Kinds) -> Column:
     return _by_kind({kind: _mutations_of(kind) for kind in kinds})
 
 
+@cache
+def message_payloads(kinds: Kinds) -> Column:
+    """The payload at each position of ``message_mutations``, from ``msg_value`` and ``kind``."""
+    whole = F.array("msg_value")
+    if SNAPSHOT not in kinds:
+        return whole
+    protected = json_text.protect_numbers(F.col("msg_value"))
+    employers = F.from_json(protected, "arbeidsgivere string")["arbeidsgivere"]
+    return _by_kind({SNAPSHOT: _snapshot_mutations(employers)["payload"], CHANGE: whole})
+
+
 @cache
 def listed_payments() -> Column:
     """The payments of a valid snapshot, employer by employer."""
-    return F.flatten(_employers(_schema({"utbetalinger": PAYMENT_FIELDS}))["utbetalinger"])
+    employer = _schema({"utbetalinger": PAYMENT_FIELDS})
+    employers = F.from_json(field("arbeidsgivere"), f"array<struct<{employer}>>")
+    return F.flatten(employers["utbetalinger"])
 
 
 def _by_kind(values: Mapping[str, Column]) -> Column:
@@ -177,30 +191,31 @@ def _element_problems(value: Column, required: Mapping, path: Column) -> Column:
 @cache
 def _mutations_of(kind: str) -> Column:
     if kind == SNAPSHOT:
-        employer = (
-            "organisasjonsnummer string, vedtaksperioder array<string>,"
-            " forkastedeVedtaksperioder array<struct<id string>>"
-        )
-        return F.flatten(F.transform(_employers(employer), _employer_mutations))
+        return _snapshot_mutations(F.col("fields.arbeidsgivere"))
     if kind == DISCARD:
         return F.array(_delete(field("vedtaksperiodeId"), _no_text()))
     case = _case(field("vedtaksperiodeId"), field("gjeldendeTilstand"), field("@opprettet"))
     return F.array(_mutation("upsert", case, field("organisasjonsnummer"), F.col("msg_value")))
 
 
-def _employers(schema: str) -> Column:
-    return F.from_json(field("arbeidsgivere"), f"array<struct<{schema}>>")
+def _snapshot_mutations(protected_employers: Column) -> Column:
+    employer = (
+        "organisasjonsnummer string, vedtaksperioder array<string>,"
+        " forkastedeVedtaksperioder array<struct<id string>>"
+    )
+    employers = F.from_json(protected_employers, f"array<struct<{employer}>>")
+    return F.flatten(F.transform(employers, _employer_mutations))
 
 
 def _employer_mutations(employer: Column) -> Column:
-    employer_id = employer["organisasjonsnummer"]
+    employer_id = json_text.numbers_as_text(employer["organisasjonsnummer"])
 
     def upsert(element: Column) -> Column:
-        case = F.from_json(element, json_text.text_fields(CASE_FIELDS))
-        return _mutation("upsert", case, employer_id, element)
+        case = F.from_json(json_text.numbers_as_text(element), json_text.text_fields(CASE_FIELDS))
+        return _mutation("upsert", case, employer_id, json_text.restore_numbers(element))
 
     def delete(element: Column) -> Column:
-        return _delete(element["id"], employer_id)
+        return _delete(json_text.numbers_as_text(element["id"]), employer_id)
 
     return F.concat(
         F.transform(employer["vedtaksperioder"], upsert),

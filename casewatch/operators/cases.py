@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 from casewatch.functions import clock, schedule
 from casewatch.functions.problems import first_problem
 from casewatch.functions.states import change_time, is_terminal, precedence
+from casewatch.functions.wire import CHANGE
 from casewatch.operators.deadlines import Rules, assign_deadlines, with_schedule
 from casewatch.operators.latest import from_newest, newest_per_key, replaced_where_wins
+from casewatch.operators.messages import Intake
 from casewatch.operators.skew import join_updates, lookup
 from casewatch.schemas import REMINDER_FEEDBACK
+from casewatch.sources.scratch import materialize
 
 # What a row takes from the upsert that wins.
 _FROM_UPSERT = ("person_id", "employer_id", "state", "changed_at", "changed_nanos", "payload")
@@ -44,12 +47,35 @@ def net_effects(mutations: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return _summarise(relevant, keys)
 
 
-def replay(cases: DataFrame, mutations: DataFrame, rules: Rules) -> DataFrame:
-    """The case table after materialized upserts and deletes, applied in log order.
+def effects_of(intake: Intake) -> DataFrame:
+    """The ``net_effects`` of an intake, with payloads."""
+    only_upserts = intake.kinds == (CHANGE,)
+    mutations = intake.mutations
+    effects = _summarise(mutations, ["case_id"]) if only_upserts else net_effects(mutations)
+    return with_payloads(materialize(effects), intake)
+
+
+def with_payloads(effects: DataFrame, intake: Intake) -> DataFrame:
+    """Fetch the payloads of the winners of written effects, so the fold never carries any."""
+    winners = effects.where("newest IS NOT NULL")
+    payloads = intake.payloads(winners.select("newest.seq", "newest.kind"))
+    is_own = F.expr("newest.seq = seq AND newest.position = position")
+    fetched = winners.join(payloads, is_own).drop("seq", "position")
+    return (
+        fetched.unionByName(effects.where("newest IS NULL"), allowMissingColumns=True)
+        .withColumn("newest", F.col("newest").withField("payload", F.col("payload")))
+        .drop("payload")
+    )
+
+
+def apply_effects(cases: DataFrame, effects: DataFrame, rules: Rules) -> DataFrame:
+    """The whole case table after the effects, with the audit columns of ``merge_effects``."""
+    return _with_deadlines(_table_after(cases, effects), rules)
 
-    Each row gets the audit columns that ``merge_effects`` describes.
-    """
-    return _with_deadlines(_table_after(cases, net_effects(mutations)), rules)
+
+def replay(cases: DataFrame, mutations: DataFrame, rules: Rules) -> DataFrame:
+    """``apply_effects`` for materialized mutations that hold all they need, such as compacted ones."""
+    return apply_effects(cases, net_effects(mutations), rules)
 
 
 def upsert_cases(cases: DataFrame, upserts: DataFrame, rules: Rules) -> DataFrame:
@@ -68,13 +94,9 @@ def current_cases(cases: DataFrame, mutations: DataFrame) -> DataFrame:
     return _table_after(slim, net_effects(mutations)).selectExpr(*slim.columns)
 
 
-def touched_cases(cases: DataFrame, effects: DataFrame) -> DataFrame:
-    """The part of the table needed to find the rows that the effects alter.
-
-    Such a row is replaced or removed, so its stored payload, the bulk of the table, is not read.
-    """
-    slim = cases.withColumn("payload", F.lit("null"))
-    return slim.join(effects.select("case_id"), "case_id", "left_semi")
+def without_payloads(cases: DataFrame) -> DataFrame:
+    """For rows that are written only if replaced or removed: their payloads need not be read."""
+    return cases.withColumn("payload", F.lit("null"))
 
 
 def merge_effects(touched: DataFrame, effects: DataFrame, rules: Rules) -> DataFrame:
@@ -94,7 +116,8 @@ def merge_stepwise(cases: DataFrame, effects: DataFrame, step: str, rules: Rules
     ``effects`` has one row per case and step. The table is read once for all steps.
     """
     columns = [*cases.columns, step]
-    earlier = touched_cases(cases, effects).join(_effects_before(effects, step), "case_id", "right")
+    touched = without_payloads(cases).join(effects.select("case_id"), "case_id", "left_semi")
+    earlier = touched.join(_effects_before(effects, step), "case_id", "right")
     before = _resolve(earlier, columns).where(~is_removed()).selectExpr(*columns)
     joined = before.join(effects, ["case_id", step], "right")
     return _with_deadlines(_resolve(joined, columns), rules)
@@ -104,24 +127,20 @@ def is_removed() -> Column:
     return F.expr("outcome = 'removed'")
 
 
-def compact_mutations(mutations: DataFrame) -> DataFrame:
-    """At most two mutations per case that replay to the same table as all of them."""
+def compact_mutations(effects: DataFrame) -> DataFrame:
+    """At most two mutations per case that have these effects, payloads included."""
     kept = """
         explode(filter(array('delete', 'upsert'),
                        action -> if(action = 'delete', deletes > 0, newest IS NOT NULL)))
     """
-    carried = [name for name in ("kind", *_FROM_UPSERT) if name in mutations.columns]
-    return (
-        net_effects(mutations)
-        .selectExpr("*", f"{kept} AS action")
-        .selectExpr(
-            "case_id",
-            "action",
-            "if(action = 'upsert', newest.seq, last_delete.seq) AS seq",
-            "if(action = 'upsert', newest.position, last_delete.position) AS position",
-            *(f"if(action = 'upsert', newest.{name}, NULL) AS {name}" for name in carried),
-            "if(action = 'upsert', first.arrived_at, NULL) AS arrived_at",
-        )
+    carried = ("kind", *_FROM_UPSERT)
+    return effects.selectExpr("*", f"{kept} AS action").selectExpr(
+        "case_id",
+        "action",
+        "if(action = 'upsert', newest.seq, last_delete.seq) AS seq",
+        "if(action = 'upsert', newest.position, last_delete.position) AS position",
+        *(f"if(action = 'upsert', newest.{name}, NULL) AS {name}" for name in carried),
+        "if(action = 'upsert', first.arrived_at, NULL) AS arrived_at",
     )
 
 

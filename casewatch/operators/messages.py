@@ -14,28 +14,72 @@ from casewatch.functions import wire
 from casewatch.functions.columns import evaluated_once
 from casewatch.functions.formats import local_time, nano_of_second
 from casewatch.functions.problems import has_problems
-from casewatch.functions.wire import ALL_KINDS, CHANGE, DISCARD, SNAPSHOT, Kinds
+from casewatch.functions.wire import ALL_KINDS, CHANGE, SNAPSHOT, Kinds
+from casewatch.operators.skew import fits_broadcast
 from casewatch.schemas import MESSAGE_LOG
-from casewatch.sources.scratch import materialize
+from casewatch.sources.scratch import materialize, materialize_measured
 
 _EVIDENCE = ("msg_key", "msg_value", "problems")
 
 
 @dataclass(frozen=True)
 class Intake:
-    """A parsed and written log, with one row per mutation or else per message."""
+    """A ``log`` and its ``parsed``, written form, with one row per mutation or else per message.
 
+    Payloads stay in the log, as few upserts win. ``last_seq`` is that of the last routed message.
+    """
+
+    log: DataFrame
+    kinds: Kinds
     parsed: DataFrame
+    last_seq: int | None
+    carried: tuple[str, ...]
 
     @property
     def mutations(self) -> DataFrame:
-        return self.parsed.where("action IS NOT NULL").drop(*_EVIDENCE)
+        return self.parsed.where("action IS NOT NULL").drop(*_EVIDENCE, "snapshot_at")
+
+    @property
+    def changes(self) -> DataFrame:
+        """As ``project_state_changes`` gives them."""
+        return self.mutations.where("kind = 'change'").drop("position", "kind", "action")
+
+    @property
+    def deleted_cases(self) -> DataFrame:
+        """Each case that some discard or snapshot deletes, once."""
+        return self.mutations.where("action = 'delete'").select("case_id").distinct()
+
+    @property
+    def snapshots(self) -> DataFrame:
+        """One row per valid snapshot, empty ones included."""
+        headers = self.parsed.where("snapshot_at IS NOT NULL AND coalesce(position, 0) = 0")
+        return headers.select("seq", "person_id", "snapshot_at", "arrived_at")
 
     @property
     def rejected(self) -> DataFrame:
         """The invalid messages as logged, with their ``problems``, gathered into few files."""
         invalid = self.parsed.where("msg_value IS NOT NULL")
-        return invalid.selectExpr(*MESSAGE_LOG.columns, "problems").hint("rebalance", "seq")
+        shown = invalid.selectExpr(*MESSAGE_LOG.columns, *self.carried, "problems")
+        return shown.hint("rebalance", "seq")
+
+    def payloads(self, wanted: DataFrame) -> DataFrame:
+        """``(seq, position, payload)`` of the messages that written rows name by seq and kind.
+
+        Only snapshots are parsed again. The log is shuffled only if the seqs are too many to
+        broadcast.
+        """
+        wanted = wanted if fits_broadcast(wanted) else materialize(wanted.distinct())
+        named = F.broadcast(wanted.distinct()) if fits_broadcast(wanted) else wanted
+        candidates = self.log.where(wire.might_be(self.kinds)).select("seq", "msg_value")
+        listed = F.posexplode(wire.message_payloads(self.kinds)).alias("position", "payload")
+        found = candidates.join(named, "seq").select("seq", listed)
+        # Only a topic, whose records carry their own key, can hold copies.
+        return found.distinct() if self.carried else found
+
+
+def landed_as(log: DataFrame, kinds: Kinds) -> DataFrame:
+    """Of a landed log, only the folders of these kinds; any other log as it is."""
+    return log.where(F.col("kind").isin(*kinds)) if "kind" in log.columns else log
 
 
 def classify_events(log: DataFrame, read_fields_of: Kinds = ()) -> DataFrame:
@@ -46,7 +90,7 @@ def classify_events(log: DataFrame, read_fields_of: Kinds = ()) -> DataFrame:
 
 def route_events(log: DataFrame, kinds: Kinds = ALL_KINDS) -> DataFrame:
     """Keep the messages of these kinds. The topic is shared, so others are skipped silently."""
-    candidates = log.where(wire.might_be(kinds))
+    candidates = landed_as(log, kinds).where(wire.might_be(kinds))
     return classify_events(candidates, kinds).where(F.col("kind").isin(*kinds))
 
 
@@ -107,22 +151,6 @@ def flatten_discarded_cases(log: DataFrame) -> DataFrame:
     return deletes.drop("state", "changed_at", "changed_nanos", "payload")
 
 
-def deleted_case_ids(log: DataFrame) -> DataFrame:
-    """Each case that some discard or snapshot deletes, once."""
-    deletes = mutations(log, (DISCARD, SNAPSHOT)).where("action = 'delete'")
-    return deletes.select("case_id").distinct()
-
-
-def snapshot_headers(log: DataFrame) -> DataFrame:
-    """One row per valid snapshot, empty ones included."""
-    return valid_events(log, (SNAPSHOT,)).select(
-        "seq",
-        wire.field("fødselsnummer").alias("person_id"),
-        local_time(wire.field("@opprettet")).alias("snapshot_at"),
-        "arrived_at",
-    )
-
-
 def snapshot_payments(log: DataFrame) -> DataFrame:
     """One row per payment listed in a valid snapshot."""
     listed = F.posexplode(wire.listed_payments()).alias("position", "payment")
@@ -139,14 +167,17 @@ def snapshot_payments(log: DataFrame) -> DataFrame:
     )
 
 
-def take_in(log: DataFrame, kinds: Kinds = ALL_KINDS) -> Intake:
-    """Split a log into mutations and rejected messages, parsing it only once for both."""
+def take_in(log: DataFrame, kinds: Kinds = ALL_KINDS, carry: tuple[str, ...] = ()) -> Intake:
+    """Split a log into mutations and rejected messages in one pass. Both keep ``carry``."""
     checked = route_events(log, kinds).withColumn(
         "problems", evaluated_once(wire.message_problems(kinds))
     )
     unpacked = F.posexplode_outer(F.when(~has_problems(), wire.message_mutations(kinds)))
     kept_if_rejected = (F.when(has_problems(), F.col(name)).alias(name) for name in _EVIDENCE)
-    return Intake(materialize(_mutation_rows(checked, unpacked, *kept_if_rejected)))
+    is_snapshot = (F.col("kind") == SNAPSHOT) & ~has_problems()
+    snapshot_at = F.when(is_snapshot, local_time(wire.field("@opprettet"))).alias("snapshot_at")
+    rows = _mutation_rows(checked, unpacked, snapshot_at, *kept_if_rejected, *map(F.col, carry))
+    return Intake(log, kinds, *materialize_measured(rows.drop("payload"), "max(seq)"), carry)
 
 
 def _mutation_rows(messages: DataFrame, unpacked: Column, *extra: Column) -> DataFrame:

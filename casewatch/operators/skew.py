@@ -48,7 +48,8 @@ class HotKeys:
             )
         )
         # Writing the cuts pins them, so every later stage and every retry sees the same ones.
-        self._cuts, self.most_cuts = materialize_measured(cuts, "max(array_size(_cuts))")
+        self._cuts, most_cuts = materialize_measured(cuts, "max(array_size(_cuts))")
+        self.most_cuts = most_cuts or 0
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add ``_cuts``, the ascending cut points of the row's key; null for an ordinary key."""
@@ -107,6 +108,13 @@ def lookup_stored(
     return lookup(rows, stored, keys, how, table_is_stored=True)
 
 
+def join_stored(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows without hot keys to a written table, which is broadcast if it is small."""
+    return rows.join(F.broadcast(stored) if fits_broadcast(stored) else stored, list(keys), how)
+
+
 def join_updates(table: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     """The full outer join of a whole table and its updates, both with one row per key.
 

@@ -14,11 +14,11 @@ from casewatch.functions.problems import has_problems
 from casewatch.functions.wire import ALL_KINDS, CHANGE, DISCARD, SNAPSHOT, Kinds
 from casewatch.operators import cases
 from casewatch.operators.deadlines import Rules
-from casewatch.operators.messages import take_in
 from casewatch.operators.reminders import CASE_REMINDER, advance_case_reminders
-from casewatch.plans.positions import log_position, take_unread
+from casewatch.plans.intake import rewind, take_in_log
+from casewatch.plans.positions import take_unread
 from casewatch.plans.reminders import publish_events
-from casewatch.schemas import CASES, MESSAGE_LOG, REMINDER_FEEDBACK
+from casewatch.schemas import CASES, REMINDER_FEEDBACK
 from casewatch.sources.feeds import Feed
 from casewatch.sources.locations import Locations
 from casewatch.sources.store import TableStore, Transaction
@@ -30,7 +30,7 @@ def catch_up_and_remind(
 ) -> DataFrame:
     """The service as a scheduled job: apply the new messages, then remind the due cases."""
     with site.store.transaction() as run:
-        current = cases.replay(run.read(CASES), _new_mutations(run, site, log, ALL_KINDS), rules)
+        current = cases.apply_effects(run.read(CASES), _new_effects(run, site, log), rules)
         written = run.write(CASES, advance_case_reminders(current, rules, run_at))
         publish_events(run, site, written.where("reminded"), CASE_REMINDER)
     return written
@@ -39,32 +39,30 @@ def catch_up_and_remind(
 def store_state_changes(site: Locations, log: DataFrame, rules: Rules) -> DataFrame:
     """Merge the state changes into the table, leaving discards and snapshots aside."""
     with site.store.transaction() as run:
-        changes = _new_mutations(run, site, log, (CHANGE,))
-        return run.write(CASES, cases.upsert_cases(run.read(CASES), changes, rules))
+        changes = _new_effects(run, site, log, (CHANGE,))
+        return run.write(CASES, cases.apply_effects(run.read(CASES), changes, rules))
 
 
 def apply_discards(site: Locations, log: DataFrame) -> DataFrame:
     """Remove the discarded cases, so that they get no more reminders."""
     with site.store.transaction() as run:
-        discards = _new_mutations(run, site, log, (DISCARD,))
+        discards = take_in_log(run, site, log, (DISCARD,)).mutations
         return run.write(CASES, cases.delete_cases(run.read(CASES), discards))
 
 
 def reconcile_snapshots(site: Locations, log: DataFrame, rules: Rules) -> DataFrame:
     """Bring the table in line with person snapshots. Cases that a snapshot omits are left alone."""
     with site.store.transaction() as run:
-        listed = _new_mutations(run, site, log, (SNAPSHOT,))
-        return run.write(CASES, cases.replay(run.read(CASES), listed, rules))
+        listed = _new_effects(run, site, log, (SNAPSHOT,))
+        return run.write(CASES, cases.apply_effects(run.read(CASES), listed, rules))
 
 
 def rebuild_cases(site: Locations, log: DataFrame, rules: Rules) -> DataFrame:
     """Disaster recovery: commit a table built from nothing but the whole log."""
     with site.store.transaction() as run:
-        run.position.pop(log_position(ALL_KINDS), None)
-        mutations = _new_mutations(run, site, log, ALL_KINDS)
-        return run.write(
-            CASES, cases.replay(empty_table(log.sparkSession, CASES), mutations, rules)
-        )
+        rewind(run)
+        nothing = empty_table(log.sparkSession, CASES)
+        return run.write(CASES, cases.apply_effects(nothing, _new_effects(run, site, log), rules))
 
 
 def apply_not_reminded(site: Locations, feedback: DataFrame, rules: Rules) -> DataFrame:
@@ -99,8 +97,7 @@ def archive_terminal_cases(store: TableStore, archive_root: str, cutoff: datetim
     return archive
 
 
-def _new_mutations(run: Transaction, site: Locations, log: DataFrame, kinds: Kinds) -> DataFrame:
-    """The mutations of the unread messages; the invalid ones go to quarantine."""
-    intake = take_in(take_unread(run, log_position(kinds), log, "seq"), kinds)
-    run.publish(site.rejected(MESSAGE_LOG), intake.rejected)
-    return intake.mutations
+def _new_effects(
+    run: Transaction, site: Locations, log: DataFrame, kinds: Kinds = ALL_KINDS
+) -> DataFrame:
+    return cases.effects_of(take_in_log(run, site, log, kinds))

@@ -13,13 +13,13 @@ from casewatch.operators.persons import person_last_activity, reconciliation_day
 from casewatch.operators.reminders import RECONCILIATION_REQUEST, as_messages
 from casewatch.plans.positions import take_unread
 from casewatch.schemas import PERSONS, Table
+from casewatch.sources.feeds import Feed
 from casewatch.sources.locations import Locations
 from casewatch.sources.store import TableStore
 
-RECONCILIATION_PLAN = Table(
-    "reconciliation_plan", {"person_id": "string", "request_day": "date"}, key=("person_id",)
-)
-_LAST_DAY = "last day of reconciliation requests"
+# The persons that the log has named. Each run adds those of its own messages.
+ACTIVE_PERSONS = Table("active_persons", {"person_id": "string"})
+_DAYS_PUBLISHED = "days of reconciliation requests"
 
 
 def track_person_activity(store: TableStore, log: DataFrame, idle: timedelta) -> DataFrame:
@@ -35,16 +35,24 @@ def request_reconciliation(
     """Ask for every person's snapshot once per cycle; returns the plan of the cycle from ``day``.
 
     The requests of the first ``days_to_publish`` days go out, in one folder per day. A day that
-    was published before is skipped. ``log`` adds persons who are not in the table yet.
+    was published before is skipped, and a missed day can be run at any later time. The unread part
+    of ``log`` adds persons who are not in the table.
     """
-    last_day = day + timedelta(days=min(days_to_publish, cycle_days) - 1)
+    store = site.store
     outbox = replace(site.messages(RECONCILIATION_REQUEST), divide_by="request_day")
-    with site.store.transaction() as run:
-        active = project_state_changes(log).select("person_id")
-        persons = run.read(PERSONS).select("person_id").union(active)
-        plan = run.write(RECONCILIATION_PLAN, reconciliation_days(persons, day, cycle_days))
-        done = date.fromisoformat(run.position.get(_LAST_DAY, str(day - timedelta(days=1))))
-        due = plan.where((F.col("request_day") > done) & (F.col("request_day") <= last_day))
+    active = Feed(store.root, ACTIVE_PERSONS)
+    days = {str(day + timedelta(days=n)) for n in range(min(days_to_publish, cycle_days))}
+
+    def known() -> DataFrame:
+        return store.read(PERSONS).select("person_id").union(active.read(store.spark))
+
+    with store.transaction() as run:
+        unread = take_unread(run, "last seq searched for persons", log, "seq")
+        named = project_state_changes(unread).select("person_id").distinct()
+        staged = active.read_folder(store.spark, run.publish(active, named).result())
+        published = set(run.position.get(_DAYS_PUBLISHED, []))
+        plan = reconciliation_days(known().union(staged), day, cycle_days)
+        due = plan.where(F.col("request_day").cast("string").isin(days - published))
         run.publish(outbox, as_messages(due, RECONCILIATION_REQUEST))
-        run.position[_LAST_DAY] = max(done, last_day).isoformat()
-    return plan
+        run.position[_DAYS_PUBLISHED] = sorted(published | days)
+    return reconciliation_days(known(), day, cycle_days)

@@ -15,6 +15,8 @@ def log_position(kinds: Kinds) -> str:
 
 
 def after(rows: DataFrame, order: str, position: int | None) -> DataFrame:
+    if "topic_offset" in rows.columns:
+        raise ValueError("one position would skip a lagging partition; merge the topic by offsets")
     return rows if position is None else rows.where(F.col(order) > position)
 
 

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from casewatch.functions import clock
 from casewatch.functions.columns import range_index
 from casewatch.functions.wire import ALL_KINDS
-from casewatch.operators.cases import is_removed, merge_stepwise, net_effects
+from casewatch.operators.cases import is_removed, merge_stepwise, net_effects, with_payloads
 from casewatch.operators.deadlines import Rules
 from casewatch.operators.messages import take_in
+from casewatch.plans.intake import applied_seq
 from casewatch.plans.positions import after, log_position
 from casewatch.schemas import CASES, MESSAGE_LOG
 from casewatch.sources.locations import Locations
@@ -37,16 +38,18 @@ def merge_log_by_week(site: Locations, log: DataFrame, rules: Rules) -> DataFram
     """
     spark, store = site.store.spark, site.store
     position = store.recover().position
-    weeks = _pending_weeks(log, position.get(_LAST_SEQ), position.get(_LAST_WEEK))
+    done_seq = applied_seq(position)
+    weeks = _pending_weeks(log, done_seq, position.get(_LAST_WEEK))
     if not weeks:
         return small_table(spark, [], _REPORT)
     week_number = range_index("seq", list(weeks.values())).alias("week_number")
-    pending = after(log, "seq", position.get(_LAST_SEQ))
+    pending = after(log, "seq", done_seq)
     stored = store.read(CASES)
     with scratch_scope(spark):
         intake = take_in(pending)
         mutations = intake.mutations.select("*", week_number)
         effects = materialize(net_effects(mutations, per=["week_number"]))
+        effects = materialize(with_payloads(effects, intake))
         merged = merge_stepwise(stored, effects, "week_number", rules)
         altered = materialize(merged.where("outcome <> 'kept'").sortWithinPartitions("week_number"))
         for number, (week, last_seq) in enumerate(weeks.items()):

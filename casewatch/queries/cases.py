@@ -12,9 +12,10 @@ from casewatch.functions.wire import CHANGE, DISCARD
 from casewatch.operators import cases, constraints, messages
 from casewatch.operators.change_feed import change_feed
 from casewatch.plans import cases as jobs
+from casewatch.plans.topic_merge import merge_topic_by_week
 from casewatch.plans.weekly_merge import merge_log_by_week
 from casewatch.queries.dataset import FEED_END, FEED_START, Dataset, deadline_text
-from casewatch.schemas import CASES, REMINDER_FEEDBACK
+from casewatch.schemas import CASES, REMINDER_FEEDBACK, TOPIC_RECORDS
 from casewatch.sources.scratch import new_folder
 
 CASE_COLUMNS = ("case_id", "person_id", "employer_id", "state", "changed_at", "changed_nanos")
@@ -78,6 +79,12 @@ def merge_log_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_log_by_week(data.new_site(CASES), data.log(), data.case_rules())
 
 
+def merge_partitioned_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catch up week by week from a partitioned topic, and report each partition's progress."""
+    data = Dataset(spark, data_dir)
+    return merge_topic_by_week(data.new_site(CASES), data.table(TOPIC_RECORDS), data.case_rules())
+
+
 def apply_not_reminded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The case table corrected by replies; ``feedback_id`` names the reply behind a correction."""
     data = Dataset(spark, data_dir)

@@ -14,12 +14,14 @@ from casewatch.sources.events import LogFiles, read_events
 from casewatch.sources.locations import Locations
 from casewatch.sources.scratch import new_folder
 from casewatch.sources.tables import read_table
+from casewatch.streaming.backfill import BATCH_ROWS
 
 # The stored tables show the start of the feeds, and the reminder archive begins a week later.
 FEED_START = datetime(2024, 2, 19)
 ARCHIVE_START = datetime(2024, 2, 26)
 FEED_END = datetime(2024, 4, 15)
 
+BATCH_ROWS_SETTING = "spark.casewatch.batchRows"
 IDLE_PERIOD = timedelta(days=7)
 RECONCILIATION_CYCLE_DAYS = 30
 
@@ -31,6 +33,11 @@ class Dataset:
     spark: SparkSession
     folder: str
 
+    @property
+    def batch_rows(self) -> int:
+        """The most rows of a table that one batch of a backfill takes."""
+        return int(self.spark.conf.get(BATCH_ROWS_SETTING, str(BATCH_ROWS)))
+
     def path(self, table: Table) -> str:
         return f"{self.folder}/{table.name}.parquet"
 

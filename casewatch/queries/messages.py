@@ -9,7 +9,7 @@ from casewatch.functions import wire
 from casewatch.operators import cases, messages
 from casewatch.queries.dataset import Dataset
 from casewatch.reports import topic
-from casewatch.sources.scratch import materialize, new_folder
+from casewatch.sources.scratch import new_folder, scratch_scope
 from casewatch.sources.tables import write_table
 
 
@@ -73,8 +73,9 @@ def flatten_discarded_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_message_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the few mutations per case that still matter, so that rebuilds are fast."""
-    mutations = materialize(messages.mutations(Dataset(spark, data_dir).log()))
-    written = write_table(cases.compact_mutations(mutations), new_folder(spark, "compacted-log"))
+    with scratch_scope(spark):
+        effects = cases.effects_of(messages.take_in(Dataset(spark, data_dir).log()))
+        written = write_table(cases.compact_mutations(effects), new_folder(spark, "compacted-log"))
     return written.drop("kind", "payload", "arrived_at")
 
 

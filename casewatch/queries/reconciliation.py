@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casewatch.functions.wire import CHANGE, SNAPSHOT
 from casewatch.operators import messages
 from casewatch.operators.payments import split_usable
 from casewatch.plans import persons as jobs
@@ -38,29 +39,25 @@ def reconciliation_coverage(
 ) -> DataFrame:
     """Who has not been reconciled within the last cycle, and how much has happened since."""
     data = Dataset(spark, data_dir)
-    snapshots = messages.snapshot_headers(data.log())
+    intake = messages.take_in(data.log(), (CHANGE, SNAPSHOT))
     due_before = day - timedelta(days=cycle_days)
     return reports.reconciliation_coverage(
-        data.table(PERSONS), data.changes(), snapshots, due_before
+        data.table(PERSONS), intake.changes, intake.snapshots, due_before
     )
 
 
 def snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the case table had drifted when each snapshot came."""
     data = Dataset(spark, data_dir)
-    log = data.log()
-    return reports.snapshot_drift(
-        data.table(CASES), messages.mutations(log), messages.snapshot_headers(log)
-    )
+    intake = messages.take_in(data.log())
+    return reports.snapshot_drift(data.table(CASES), intake.mutations, intake.snapshots)
 
 
 def cases_omitted_by_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases that are still held although their person's latest snapshot doesn't mention them."""
     data = Dataset(spark, data_dir)
-    log = data.log()
-    return reports.cases_omitted_by_snapshot(
-        data.table(CASES), messages.slim_mutations(log), messages.snapshot_headers(log)
-    )
+    intake = messages.take_in(data.log())
+    return reports.cases_omitted_by_snapshot(data.table(CASES), intake.mutations, intake.snapshots)
 
 
 def resurrected_cases(spark: SparkSession, data_dir: str) -> DataFrame:

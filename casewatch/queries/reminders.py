@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewatch.operators import persons, reminders
-from casewatch.operators.messages import deleted_case_ids, mutations
+from casewatch.operators.history import stays
+from casewatch.operators.messages import mutations, take_in
 from casewatch.operators.reminders import CASE_REMINDER
 from casewatch.plans import reminders as jobs
 from casewatch.queries.dataset import ARCHIVE_START, FEED_END, FEED_START, Dataset, deadline_text
@@ -140,9 +141,9 @@ def missed_reminders(
 ) -> DataFrame:
     """A service-level check: stays that outlasted their deadline and were never reminded."""
     data = Dataset(spark, data_dir)
-    sent, deleted = data.table(SENT_REMINDERS), deleted_case_ids(data.log())
+    sent, intake = data.table(SENT_REMINDERS), take_in(data.log())
     return reports.missed_reminders(
-        data.stays(), sent, deleted, data.case_rules(), archive_start, now
+        stays(intake.changes), sent, intake.deleted_cases, data.case_rules(), archive_start, now
     )
 
 

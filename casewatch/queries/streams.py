@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from casewatch.operators.reminders import CASE_REMINDER
 from casewatch.queries.cases import CASE_COLUMNS
 from casewatch.queries.dataset import IDLE_PERIOD, Dataset, deadline_text
-from casewatch.schemas import CASES, PAYMENT_CHANGES, PAYMENTS, SENT_REMINDERS
+from casewatch.schemas import (
+    CASES,
+    PAYMENT_CHANGES,
+    PAYMENTS,
+    PERSONS,
+    REMINDER_FEEDBACK,
+    SENT_REMINDERS,
+)
 from casewatch.sources.feeds import Feed
 from casewatch.sources.files import Files
 from casewatch.sources.locations import Locations
 from casewatch.sources.scratch import new_folder
 from casewatch.sources.tables import read_table
-from casewatch.streaming import answers, cases, messages, payments, persons
-from casewatch.streaming.backfill import backfill
+from casewatch.streaming import answers, cases, handlers, messages, payments, persons
+from casewatch.streaming.backfill import backfill, in_batches, in_step_with
 
 
 def run_case_service(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +33,41 @@ def run_case_service(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.select(*CASE_COLUMNS, "reminder_count", "last_sent_at", deadline_text())
 
 
+def run_all_handlers(
+    spark: SparkSession, data_dir: str, idle: timedelta = IDLE_PERIOD
+) -> DataFrame:
+    """Every case and person after one stream has applied messages and replies, and reminded both."""
+    data = Dataset(spark, data_dir)
+    site, log = data.new_site(CASES, PERSONS), _log(data)
+    service = handlers.AllHandlers(site, data.case_rules(), idle)
+    backfill(service.start, log, in_step_with(data.table(REMINDER_FEEDBACK), "received_at", log))
+    service.finish()
+    corrected = site.store.read(handlers.CORRECTED_CASES)
+    case_rows = (
+        site.store.read(CASES)
+        .join(corrected, "case_id", "left")
+        .withColumn("next_reminder_at", deadline_text())
+        .selectExpr(
+            "'cases' AS table_name",
+            "case_id AS row_key",
+            "state",
+            "changed_at",
+            "changed_nanos",
+            "feedback_id",
+            "cast(NULL AS timestamp_ntz) AS idle_due_at",
+            "reminder_count",
+            "next_reminder_at",
+        )
+    )
+    person_rows = site.store.read(PERSONS).selectExpr(
+        "'persons' AS table_name",
+        "person_id AS row_key",
+        "last_activity_at AS changed_at",
+        "next_reminder_at AS idle_due_at",
+    )
+    return case_rows.unionByName(person_rows, allowMissingColumns=True)
+
+
 def stream_case_reminders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed JSON reminders that the service publishes while it consumes the log."""
     return _served(Dataset(spark, data_dir)).messages(CASE_REMINDER).read(spark)
@@ -38,7 +78,7 @@ def stream_case_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     site = data.new_site()
     site.store.adopt({cases.CASE_STATES: data.path(CASES)})
-    _run(partial(cases.start_case_updates, site.store, site.outbox), seq=data.log())
+    backfill(partial(cases.start_case_updates, site.store, site.outbox), _log(data))
     return Feed(site.outbox, cases.CASE_UPDATES).read(spark)
 
 
@@ -46,7 +86,7 @@ def stream_route_and_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each change, discard and snapshot went, and how many mutations it carried."""
     data = Dataset(spark, data_dir)
     site = data.new_site()
-    _run(partial(messages.start_routing, site), seq=data.log())
+    backfill(partial(messages.start_routing, site), _log(data))
     accepted = messages.accepted_feed(site).read(spark)
     rejected = site.rejected(messages.ROUTED).read(spark)
     passed = accepted.selectExpr("seq", "kind", "'accepted' AS destination", "upserts", "deletes")
@@ -58,7 +98,7 @@ def stream_change_deadlines(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     output = new_folder(spark, "change-deadlines")
     Files(spark).make_folder(output)
-    _run(partial(messages.start_change_deadlines, output, data.case_rules()), seq=data.log())
+    backfill(partial(messages.start_change_deadlines, output, data.case_rules()), _log(data))
     written = read_table(spark, messages.CHANGE_DEADLINES, output)
     return written.withColumn("next_reminder_at", deadline_text())
 
@@ -67,7 +107,7 @@ def stream_distinct_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The at-least-once topic turned into a feed that holds each state change once."""
     data = Dataset(spark, data_dir)
     site = data.new_site()
-    _run(partial(messages.start_distinct_changes, site.store, site.outbox), seq=data.log())
+    backfill(partial(messages.start_distinct_changes, site.store, site.outbox), _log(data))
     return Feed(site.outbox, messages.DISTINCT_CHANGES).read(spark)
 
 
@@ -75,17 +115,26 @@ def stream_state_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live table of changes per state and hour, once the last late change has corrected it."""
     data = Dataset(spark, data_dir)
     store = data.new_site().store
-    _run(partial(messages.start_state_rates, store), seq=data.log())
+    backfill(partial(messages.start_state_rates, store), _log(data))
     return store.read(messages.STATE_RATES)
 
 
+def stream_unknown_state_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts published for states without a reminder rule, one per state and day."""
+    data = Dataset(spark, data_dir)
+    site = data.new_site()
+    start = partial(messages.start_unknown_state_alerts, site.store, site.outbox, data.case_rules())
+    backfill(start, _log(data))
+    return Feed(site.outbox, messages.STATE_ALERTS).read(spark)
+
+
 def stream_idle_persons(
     spark: SparkSession, data_dir: str, idle: timedelta = IDLE_PERIOD
 ) -> DataFrame:
     """The spells of activity after which a person went quiet and was reminded."""
     data = Dataset(spark, data_dir)
     site = data.new_site()
-    _run(partial(persons.start_idle_reminders, site, idle), seq=data.log())
+    backfill(partial(persons.start_idle_reminders, site, idle), _log(data))
     return persons.ended_spells(site.store, idle)
 
 
@@ -94,7 +143,8 @@ def stream_payment_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     site = data.new_site()
     site.store.adopt({payments.PAYMENT_STATUSES: data.path(PAYMENTS)})
-    _run(partial(payments.start_payment_backlog, site), change_id=data.table(PAYMENT_CHANGES))
+    changes = in_batches(data.table(PAYMENT_CHANGES), "change_id", data.batch_rows)
+    backfill(partial(payments.start_payment_backlog, site), changes)
     return site.store.read(payments.PAYMENT_BACKLOG)
 
 
@@ -103,16 +153,16 @@ def stream_reminder_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     store = data.new_site().store
     start = partial(answers.start_answer_matching, store)
-    _run(start, reminder_id=data.table(SENT_REMINDERS), seq=data.log())
+    reminders = in_batches(data.table(SENT_REMINDERS), "reminder_id", data.batch_rows)
+    backfill(start, reminders, _log(data))
     return store.read(answers.REMINDER_ANSWERS).drop("state")
 
 
 def _served(data: Dataset) -> Locations:
     site = data.new_site(CASES)
-    _run(partial(cases.start_case_service, site, data.case_rules()), seq=data.log())
+    backfill(partial(cases.start_case_service, site, data.case_rules()), _log(data))
     return site
 
 
-def _run(start: Callable[..., StreamingQuery], **tables: DataFrame) -> None:
-    spark = next(iter(tables.values())).sparkSession
-    backfill(start, tables, new_folder(spark, "backfill"))
+def _log(data: Dataset) -> DataFrame:
+    return in_batches(data.log(), "seq", data.batch_rows)

@@ -1,0 +1,65 @@
+"""Parquet folders bucketed by a table's key, so that a join on the key leaves the table in place.
+
+Spark knows buckets only of tables in its catalog. So a folder is registered as an external table
+for the moment that it takes to write or open it; dropping that entry leaves the files alone. The
+folder's name holds the number of buckets.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from casewatch.schemas import Table
+
+_BYTES_PER_BUCKET = 128 << 20
+
+
+def bucketed_name(folder: str, n_buckets: int) -> str:
+    return f"{folder}-in-{n_buckets}-buckets"
+
+
+def bucket_count(folder: str) -> int:
+    """Zero for a plain folder."""
+    named = re.search(r"-in-(\d+)-buckets$", folder)
+    return int(named[1]) if named else 0
+
+
+def buckets_for(spark: SparkSession, table_bytes: int) -> int:
+    return max(spark.sparkContext.defaultParallelism, table_bytes // _BYTES_PER_BUCKET)
+
+
+def write_buckets(rows: DataFrame, table: Table, path: str) -> None:
+    n_buckets = bucket_count(path)
+    writer = rows.repartition(n_buckets, *table.key).write.bucketBy(n_buckets, *table.key)
+    writer = writer.sortBy(table.sort_by) if table.sort_by else writer
+    with _catalog_entry(rows.sparkSession) as name:
+        writer.saveAsTable(name, "parquet", path=path)
+
+
+def read_buckets(spark: SparkSession, table: Table, path: str) -> DataFrame:
+    location = re.sub(r"['\\]", r"\\\g<0>", path)
+    with _catalog_entry(spark) as name:
+        spark.sql(
+            f"CREATE TABLE {name} ({table.ddl}) USING parquet CLUSTERED BY ({', '.join(table.key)})"
+            f" INTO {bucket_count(path)} BUCKETS LOCATION '{location}'"
+        )
+        return spark.table(name)
+
+
+def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a bucketed table with these keys. Only the keys are shuffled; nothing is sorted."""
+    return rows.join(keys.distinct().hint("shuffle_hash"), keys.columns, "left_semi")
+
+
+@contextmanager
+def _catalog_entry(spark: SparkSession) -> Iterator[str]:
+    name = f"casewatch_{uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -8,12 +8,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from casewatch.schemas import MESSAGE_LOG
-from casewatch.sources.tables import stored_bytes
 
 # Times keep their microseconds and zone, and a damaged line stops the job instead of vanishing.
 JSON_LINES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX", "mode": "FAILFAST"}
 MAX_TOPIC_PARTITIONS = 1 << 16
-_SMALL_LOG_BYTES_PER_CORE = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -41,32 +39,28 @@ class Topic:
 def read_events(
     spark: SparkSession, source: LogFiles | Topic, streaming: bool = False
 ) -> DataFrame:
-    """Read the log as a table or as a stream."""
+    """Read the log as a table or as a stream.
+
+    A landed log keeps its ``kind`` and ``arrival_day``, so that filters on them skip whole folders.
+    A topic also has ``topic_partition`` and ``topic_offset``.
+    """
     reader = spark.readStream if streaming else spark.read
     if isinstance(source, Topic):
         options = {"subscribe": source.name, "startingOffsets": "earliest", **source.connection}
         return from_broker_records(reader.format("kafka").options(**options).load())
     options = {**(JSON_LINES if source.format == "json" else {}), **source.options}
     log = reader.load(source.path, source.format, MESSAGE_LOG.ddl, **options)
-    log = log.selectExpr(*MESSAGE_LOG.columns)
-    return log if streaming else _use_all_cores(log)
+    landed = [name for name in ("kind", "arrival_day") if name in log.columns]
+    return log.selectExpr(*MESSAGE_LOG.columns, *landed)
 
 
 def from_broker_records(records: DataFrame) -> DataFrame:
-    """Give Kafka records a unique ``seq`` that keeps the order within each topic partition.
-
-    The topic is keyed by person, so that is the order in which a case's messages were sent.
-    """
+    """Kafka records as a log. ``seq`` is unique, but an order only within each partition."""
     return records.selectExpr(
         f"offset * {MAX_TOPIC_PARTITIONS} + partition AS seq",
         "string(key) AS msg_key",
         "string(value) AS msg_value",
         "timestamp AS arrived_at",
+        "partition AS topic_partition",
+        "offset AS topic_offset",
     )
-
-
-def _use_all_cores(log: DataFrame) -> DataFrame:
-    """Spread out a log too small to give every core a split, as parsing is the slow part."""
-    cores = log.sparkSession.sparkContext.defaultParallelism
-    is_small = stored_bytes(log) < cores * _SMALL_LOG_BYTES_PER_CORE
-    return log.repartition(cores, "seq") if is_small else log

@@ -53,11 +53,11 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{folder}/{uuid4().hex}"
 
 
-def materialize_measured(rows: DataFrame, aggregate: str) -> tuple[DataFrame, int]:
-    """``materialize``, and a whole-number aggregate that is taken during the write; 0 if null."""
+def materialize_measured(rows: DataFrame, aggregate: str) -> tuple[DataFrame, int | None]:
+    """``materialize``, and an aggregate that is taken during the write. It may be ``None``."""
     observation = Observation()
     stored = materialize(rows.observe(observation, F.expr(aggregate).alias("measure")))
-    return stored, observation.get["measure"] or 0
+    return stored, observation.get.get("measure")
 
 
 @contextmanager

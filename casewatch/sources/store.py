@@ -5,7 +5,8 @@ overwritten, so a run that dies leaves the last version intact and can simply be
 rows wait in a hidden folder and get their public name only after the commit, so no message goes
 out for a change that was never stored, and none goes out twice.
 
-A store has one writer at a time.
+Streams write patches instead of whole tables. Their tables are bucketed by key, so a batch's keys
+go to the table and the table is never shuffled. A store has one writer at a time.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ from bisect import bisect_left
 from collections.abc import Iterator, Mapping
 from concurrent.futures import Executor, Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
+from functools import partial, reduce
 from typing import Any
 from uuid import uuid4
 
@@ -24,8 +26,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewatch.schemas import Table
+from casewatch.sources import buckets
 from casewatch.sources.feeds import Feed
 from casewatch.sources.files import Files
+from casewatch.sources.scratch import scratch_scope
 from casewatch.sources.tables import empty_table, read_table, require_layout, write_table
 
 MAX_PATCHES = 12
@@ -78,17 +82,27 @@ class TableStore:
         """A base table with its patches laid over it; the last patch to name a key decides."""
         if not folders:
             return empty_table(self.spark, table)
-        base, *patches = (self.path_of(folder) for folder in folders)
-        rows = read_table(self.spark, table, base)
-        if not patches:
-            return rows
-        patched = self.spark.read.schema(f"{table.ddl}, removed boolean").parquet(*patches)
-        # Folder names sort in the order of writing, so the greatest path is the last patch.
-        last = patched.groupBy(*table.key).agg(
-            F.expr("max_by(struct(*), _metadata.file_path) AS last")
+        base, *patches = folders
+        is_bucketed = buckets.bucket_count(base) > 0
+        rows = (buckets.read_buckets if is_bucketed else read_table)(
+            self.spark, table, self.path_of(base)
         )
-        present = last.where("NOT last.removed").selectExpr("last.* EXCEPT (removed)")
-        return rows.join(patched, list(table.key), "left_anti").unionByName(present)
+        for patch in self.read_patches(table, patches):
+            rows = _overlay(rows, patch.hint("shuffle_hash") if is_bucketed else patch, table)
+        return rows.where("removed IS NOT TRUE").drop("removed") if patches else rows
+
+    def read_patches(self, table: Table, folders: list[str]) -> list[DataFrame]:
+        """The folded patch, if any, and then all later ones as one; each has a row per key."""
+        marked = replace(table, columns={**table.columns, "removed": "boolean"})
+        paths = [self.path_of(folder) for folder in folders]
+        folded = [path for path in paths if buckets.bucket_count(path)]
+        layers = [buckets.read_buckets(self.spark, marked, path) for path in folded]
+        if recent := paths[len(folded) :]:
+            # Folder names sort in the order of writing, so the greatest path is the last patch.
+            last = F.expr("max_by(struct(*), _metadata.file_path) AS last")
+            patched = self.spark.read.schema(marked.ddl).parquet(*recent)
+            layers.append(patched.groupBy(*table.key).agg(last).selectExpr(*_unpacked(marked)))
+        return layers
 
     def path_of(self, folder: str) -> str:
         return self.files.resolve(self.root, folder)
@@ -102,10 +116,13 @@ class TableStore:
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
-        """Build the next version, and commit it if the block ends without an error."""
+        """Build the next version, and commit it if the block ends without an error.
+
+        What the block materializes is removed with it.
+        """
         last = self.recover()
         manifest = Manifest(last.version + 1, last.tables, last.position)
-        with ThreadPoolExecutor() as background:
+        with scratch_scope(self.spark), ThreadPoolExecutor() as background:
             run = Transaction(self, manifest, background)
             yield run
             for publication in run.publications:
@@ -148,6 +165,13 @@ class Transaction:
         """A table with this run's writes so far."""
         return self.store.read_folders(table, self.manifest.tables.get(table.name, []))
 
+    def read_by_key(self, table: Table) -> DataFrame:
+        """``read`` for joins on the key. A table that isn't bucketed yet is rewritten, once."""
+        folders = self.manifest.tables.get(table.name)
+        if folders and not buckets.bucket_count(folders[0]):
+            self._fold_patches(table)
+        return self.read(table)
+
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace a whole table."""
         arranged = rows.sortWithinPartitions(table.sort_by) if table.sort_by else rows
@@ -156,11 +180,11 @@ class Transaction:
     def patch(self, table: Table, rows: DataFrame, removed: Column | bool = False) -> DataFrame:
         """Insert, replace or remove rows by key, writing only those rows.
 
-        After ``MAX_PATCHES`` patches the table is written whole again, which keeps reads cheap.
+        After ``MAX_PATCHES`` patches they are folded together, which keeps reads cheap.
         """
         folders = self.manifest.tables.get(table.name, [])
         if not folders or len(folders) > MAX_PATCHES:
-            self.write(table, self.read(table))
+            self._fold_patches(table)
         marked = rows.withColumn("removed", F.lit(removed))
         return self._add_folder(table, marked, on_top_of=self.manifest.tables[table.name])
 
@@ -192,7 +216,40 @@ class Transaction:
 
     def _add_folder(self, table: Table, rows: DataFrame, on_top_of: list[str]) -> DataFrame:
         require_layout(rows, table)
-        folder = f"{table.name}/{self.manifest.version:010d}-{len(on_top_of):03d}-{uuid4().hex}"
+        folder = self._new_folder(table, on_top_of)
         written = write_table(rows, self.store.path_of(folder))
         self.manifest.tables[table.name] = [*on_top_of, folder]
         return written
+
+    def _fold_patches(self, table: Table) -> None:
+        """Fold the patches into one, or into the base when that has become the cheaper course.
+
+        Each fold rewrites the folded patch, so by now those have cost about half its size squared
+        over its growth per fold. The base is rewritten when that sum reaches its own size.
+        """
+        store, folders = self.store, self.manifest.tables.get(table.name, [])
+        sizes = {folder: store.files.size(store.path_of(folder)) for folder in folders}
+        patched = sum(sizes[folder] for folder in folders[1:])
+        growth = sum(sizes[folder] for folder in folders[1:] if not buckets.bucket_count(folder))
+        n_buckets = buckets.bucket_count(folders[0]) if folders else 0
+        if n_buckets and patched**2 < 2 * growth * sizes[folders[0]]:
+            layers = store.read_patches(table, folders[1:])
+            rows, on_top_of = reduce(partial(_overlay, table=table), layers), folders[:1]
+        else:
+            rows, on_top_of = self.read(table), []
+            n_buckets = buckets.buckets_for(store.spark, sum(sizes.values()))
+        folder = buckets.bucketed_name(self._new_folder(table, on_top_of), n_buckets)
+        buckets.write_buckets(rows, table, store.path_of(folder))
+        self.manifest.tables[table.name] = [*on_top_of, folder]
+
+    def _new_folder(self, table: Table, on_top_of: list[str]) -> str:
+        return f"{table.name}/{self.manifest.version:010d}-{len(on_top_of):03d}-{uuid4().hex}"
+
+
+def _overlay(rows: DataFrame, patch: DataFrame, table: Table) -> DataFrame:
+    unpatched = rows.join(patch.select(*table.key), list(table.key), "left_anti")
+    return unpatched.select(rows.columns).unionByName(patch, allowMissingColumns=True)
+
+
+def _unpacked(table: Table) -> list[str]:
+    return [name if name in table.key else f"last.{name}" for name in table.columns]

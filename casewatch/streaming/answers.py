@@ -21,6 +21,7 @@ from casewatch.sources.scratch import materialize
 from casewatch.sources.store import TableStore, Transaction
 from casewatch.streaming.runner import StreamSettings, start_committing
 
+_WINDOW_DAYS = -(-clock.length(ANSWER_WINDOW) // clock.DAY)
 _REMINDER = ("reminder_id", "case_id", "state", "sent_at")
 _CHANGE = ("case_id", "state", "changed_at", "changed_nanos")
 SEEN_CHANGES = Table(
@@ -35,6 +36,7 @@ REMINDER_ANSWERS = Table(
         "answered_at": "timestamp_ntz",
     },
     key=("reminder_id",),
+    sort_by="sent_at",
 )
 
 
@@ -48,7 +50,7 @@ def start_answer_matching(
         batch = materialize(batch)
         new_changes = batch.where("seq IS NOT NULL").selectExpr(*SEEN_CHANGES.columns)
         new_reminders = batch.where("reminder_id IS NOT NULL").selectExpr(*_REMINDER)
-        earlier = run.read(REMINDER_ANSWERS).selectExpr(*_REMINDER)
+        earlier = run.read_by_key(REMINDER_ANSWERS).selectExpr(*_REMINDER)
         reopened = _near(earlier, "sent_at", new_changes, "changed_at", periods=(-1, 0))
         affected = materialize(new_reminders.unionByName(reopened))
         all_changes = seen.read(store.spark).unionByName(new_changes)
@@ -60,7 +62,7 @@ def start_answer_matching(
             "answer.changed_at AS answered_at",
         )
         run.patch(REMINDER_ANSWERS, matched)
-        run.publish(seen, new_changes)
+        run.publish(seen, new_changes.sortWithinPartitions("changed_at"))
 
     changes = project_state_changes(log).selectExpr(*SEEN_CHANGES.columns)
     both = reminders.selectExpr(*_REMINDER).unionByName(changes, allowMissingColumns=True)
@@ -73,9 +75,11 @@ def _near(
     """The rows that lie the given numbers of answer windows from another row of their case."""
     reached = F.explode(F.array(*(_period(other_time) + offset for offset in periods)))
     wanted = others.select("case_id", reached.alias("period")).distinct()
-    # The lower bound reaches the scan, so the files of long-settled history are skipped.
-    oldest = others.agg(clock.plus(F.min(other_time), -clock.length(ANSWER_WINDOW))).scalar()
-    placed = rows.where(F.col(time) >= oldest).withColumn("period", _period(time))
+    # The days reach the scan, so a late row reopens its own days and not all history since.
+    days = others.select(clock.day_number(other_time)).distinct().collect()
+    reach = range(-_WINDOW_DAYS * (min(periods) < 0), _WINDOW_DAYS * (max(periods) > 0) + 1)
+    nearby = clock.on_days(time, (day + step for (day,) in days for step in reach))
+    placed = rows.where(nearby).withColumn("period", _period(time))
     return lookup(placed, wanted, ["case_id", "period"], "left_semi").drop("period")
 
 

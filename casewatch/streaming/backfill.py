@@ -1,46 +1,65 @@
-"""Feeding archived tables through a streaming job, in order and in several batches."""
+"""Feeding archived tables through a streaming job, in order and in batches of bounded size."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from itertools import zip_longest
+from collections.abc import Callable
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from casewatch.functions import clock
 from casewatch.functions.columns import range_index
 from casewatch.sources.files import Files
+from casewatch.sources.scratch import scratch_path, scratch_scope
 from casewatch.streaming.runner import StreamSettings
 
+BATCH_ROWS = 10_000_000
+_RANKS_PER_BATCH = 100
 
-def backfill(
-    start: Callable[..., StreamingQuery],
-    tables: Mapping[str, DataFrame],
-    folder: str,
-    batches: int = 3,
-) -> None:
-    """Run ``start(*streams, settings)`` over whole tables, each given under its order column.
 
-    Spark's file source orders files only by their age. So each table is cut into consecutive
-    ranges, and a range enters the job's inbox when the one before it is done. In between, the job
-    stops and resumes from its checkpoint. All of this happens in the new ``folder``.
+def in_batches(
+    rows: DataFrame, order: str, batch_rows: int = BATCH_ROWS, min_batches: int = 3
+) -> DataFrame:
+    """Add ``batch``, which numbers even, consecutive ranges of at most about ``batch_rows``."""
+    n_batches = max(min_batches, -(-rows.count() // batch_rows))
+    shares = [n / n_batches for n in range(1, n_batches + 1)]
+    (ends,) = rows.agg(F.percentile_approx(order, shares, _RANKS_PER_BATCH * n_batches)).first()
+    return rows.withColumn("batch", range_index(order, (ends or [])[:-1]))
+
+
+def in_step_with(rows: DataFrame, time: str, log: DataFrame) -> DataFrame:
+    """Put each row in the first ``batch`` of a log in which a message arrives after its time."""
+    epoch = clock.at(clock.EPOCH)
+    latest = F.max(clock.micros_between(epoch, clock.wall_clock("arrived_at")))
+    ends = dict(log.groupBy("batch").agg(latest - 1).collect())
+    bounds = accumulate((ends.get(n, -(2**62)) for n in range(max(ends, default=0))), max)
+    timed = rows.withColumn("batch", clock.micros_between(epoch, time))
+    return timed.withColumn("batch", range_index("batch", list(bounds)))
+
+
+def backfill(start: Callable[..., StreamingQuery], *tables: DataFrame) -> None:
+    """Run ``start(*streams, settings)`` over tables whose rows each name their ``batch``.
+
+    Spark's file source orders files only by their age. So a batch enters the job's inbox when the
+    one before it is done. In between, the job stops and resumes from its checkpoint. It runs once
+    even without rows, and its inbox and checkpoint are removed at the end.
     """
-    spark = next(iter(tables.values())).sparkSession
-    files = Files(spark)
-    streams, deliveries = [], []
-    for order, rows in tables.items():
-        waiting, inbox = f"{folder}/waiting/{order}", f"{folder}/inbox/{order}"
-        low, high = rows.agg(F.min(order), F.max(order)).fillna(0).first()
-        batch = range_index(order, [low + (high - low) * n // batches for n in range(1, batches)])
-        rows.withColumn("batch", batch).write.parquet(waiting, partitionBy="batch")
-        ranges = ((f"{waiting}/batch={n}", f"{inbox}/{n}") for n in range(batches))
-        deliveries.append([paths for paths in ranges if files.exists(paths[0])])
-        files.make_folder(inbox)
-        streams.append(
-            spark.readStream.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
-        )
-    for due in zip_longest(*deliveries):
-        for source, target in filter(None, due):
-            files.rename(source, target)
-        start(*streams, StreamSettings(f"{folder}/checkpoint")).awaitTermination()
+    spark = tables[0].sparkSession
+    files, streams, batches = Files(spark), [], {}
+    with scratch_scope(spark):
+        for rows in tables:
+            waiting, inbox = scratch_path(spark), scratch_path(spark)
+            rows.write.parquet(waiting, partitionBy="batch")
+            for name in files.subfolders(waiting):
+                number = int(name.removeprefix("batch="))
+                batches.setdefault(number, []).append((f"{waiting}/{name}", f"{inbox}/{number}"))
+            files.make_folder(inbox)
+            reader = spark.readStream.schema(rows.drop("batch").schema)
+            streams.append(reader.parquet(inbox, recursiveFileLookup=True))
+        settings = StreamSettings(scratch_path(spark))
+        for _, deliveries in sorted(batches.items()) or [(0, [])]:
+            for source, target in deliveries:
+                files.rename(source, target)
+            start(*streams, settings).awaitTermination()

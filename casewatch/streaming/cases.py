@@ -1,8 +1,9 @@
 """The continuous case service, and the feed of its table updates.
 
 The state is a stored table rather than Spark's keyed state. Keyed state would send all of a
-looping case's messages to one task; the batch operators reduce them first. A micro-batch reads
-the due rows and the narrow columns of the others, and writes only the rows that it alters.
+looping case's messages to one task; the batch operators reduce them first. The table is bucketed
+by case and sorted by deadline. A micro-batch reads the pages with due rows, sends its own keys past
+the narrow columns of the others, and shuffles and writes only the rows that it alters.
 """
 
 from __future__ import annotations
@@ -14,13 +15,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from casewatch.functions import clock
-from casewatch.operators.cases import is_removed, merge_effects, net_effects, touched_cases
+from casewatch.operators.cases import (
+    apply_not_reminded,
+    is_removed,
+    merge_effects,
+    net_effects,
+    with_payloads,
+    without_payloads,
+)
 from casewatch.operators.change_feed import case_updates
 from casewatch.operators.deadlines import Rules
-from casewatch.operators.messages import slim_mutations, take_in
+from casewatch.operators.messages import Intake, slim_mutations
 from casewatch.operators.reminders import CASE_REMINDER, is_due_case, remind
+from casewatch.plans.intake import take_in_batch
 from casewatch.plans.reminders import publish_events
-from casewatch.schemas import CASES, MESSAGE_LOG, Table
+from casewatch.schemas import CASES, Table
+from casewatch.sources.buckets import having_keys
 from casewatch.sources.feeds import Feed
 from casewatch.sources.locations import Locations
 from casewatch.sources.scratch import materialize
@@ -46,22 +56,38 @@ def start_case_service(
     def step(run: Transaction, messages: DataFrame) -> None:
         if (now := advance_clock(run, messages)) is None:
             return
-        intake = take_in(messages)
-        run.publish(site.rejected(MESSAGE_LOG), intake.rejected)
-        altered = serve_batch(run.read(CASES), intake.mutations, rules, clock.wall_clock_of(now))
+        intake = take_in_batch(run, site, messages)
+        cases, effects = run.read_by_key(CASES), materialize(net_effects(intake.mutations))
+        altered = serve_batch(cases, intake, effects, rules, clock.wall_clock_of(now))
         written = run.patch(CASES, altered, is_removed())
         publish_events(run, site, written.where("reminded"), CASE_REMINDER)
 
     return start_committing(log, site.store, step, settings)
 
 
-def serve_batch(cases: DataFrame, mutations: DataFrame, rules: Rules, now: datetime) -> DataFrame:
-    """The rows that change when the mutations are applied and the due cases are reminded."""
-    effects = materialize(net_effects(mutations))
+def serve_batch(
+    cases: DataFrame,
+    intake: Intake,
+    effects: DataFrame,
+    rules: Rules,
+    now: datetime,
+    replies: DataFrame | None = None,
+) -> DataFrame:
+    """The rows that change by an intake's written effects, then any replies, then reminding."""
     due = is_due_case(now)
-    concerned = cases.where(due).unionByName(touched_cases(cases.where(~due), effects))
-    advanced = remind(merge_effects(concerned, effects, rules), due & ~is_removed(), rules, now)
-    return advanced.where("reminded OR outcome <> 'kept'")
+    concerned, touched = cases.where(due), effects.select("case_id")
+    if replies is not None:
+        named = replies.select("case_id")
+        concerned = concerned.unionByName(having_keys(cases.where(~due), named))
+        touched = touched.join(named, "case_id", "left_anti")
+    concerned = concerned.unionByName(having_keys(without_payloads(cases).where(~due), touched))
+    merged = merge_effects(concerned, with_payloads(effects, intake), rules)
+    if replies is None:
+        merged = merged.withColumn("feedback_id", F.lit(None).cast("bigint"))
+    else:
+        merged = apply_not_reminded(merged.drop("policy", "min_hours", "max_hours"), replies, rules)
+    advanced = remind(merged, due & ~is_removed(), rules, now)
+    return advanced.where("reminded OR outcome <> 'kept' OR feedback_id IS NOT NULL")
 
 
 def start_case_updates(
@@ -72,7 +98,7 @@ def start_case_updates(
 
     def step(run: Transaction, messages: DataFrame) -> None:
         mutations = slim_mutations(messages)
-        touched = run.read(CASE_STATES).join(mutations.select("case_id").distinct(), "case_id")
+        touched = having_keys(run.read_by_key(CASE_STATES), mutations.select("case_id"))
         staged = run.publish(feed, case_updates(touched, mutations)).result()
         updates = feed.read_folder(store.spark, staged)
         last = updates.groupBy("case_id").agg(F.expr("max_by(struct(*), (seq, position)) AS last"))

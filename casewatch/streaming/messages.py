@@ -14,6 +14,7 @@ from casewatch.operators.deadlines import Rules, assign_deadlines
 from casewatch.operators.history import ENTRY_KEY
 from casewatch.operators.messages import project_state_changes, upserts, validate_events
 from casewatch.schemas import CASES, MESSAGE_LOG, Table
+from casewatch.sources.buckets import having_keys
 from casewatch.sources.feeds import Feed
 from casewatch.sources.locations import Locations
 from casewatch.sources.scratch import materialize
@@ -48,6 +49,19 @@ STATE_RATES = Table(
     },
     key=("hour_start", "state"),
 )
+STATE_ALERTS = Table(
+    "unknown_state_alerts",
+    {
+        "state": "string",
+        "arrival_day": "date",
+        "seq": "bigint",
+        "position": "int",
+        "case_id": "string",
+        "is_new": "boolean",
+    },
+)
+# The calendar bounds the length of the array.
+ALERTED_DAYS = Table("alerted_days", {"state": "string", "days": "array<date>"}, key=("state",))
 
 
 def accepted_feed(site: Locations) -> Feed:
@@ -122,3 +136,37 @@ def start_state_rates(
         run.patch(STATE_RATES, updated)
 
     return start_committing(counts, store, step, settings)
+
+
+def start_unknown_state_alerts(
+    store: TableStore, output: str, rules: Rules, log: DataFrame, settings: StreamSettings
+) -> StreamingQuery:
+    """Publish an alert for the first upsert of each day in each state that has no policy.
+
+    ``is_new`` marks a state's very first alert. An alert goes out with its batch and is final.
+    """
+
+    def step(run: Transaction, messages: DataFrame) -> None:
+        first = "min(struct(seq, position, case_id, arrival_day)) AS first"
+        sighted = materialize(
+            rules.join(upserts(messages), "left_anti")
+            .withColumn("arrival_day", clock.day_of("arrived_at"))
+            .groupBy("state", "arrival_day")
+            .agg(F.expr(first))
+            .groupBy("state")
+            .agg(F.expr("sort_array(collect_list(first)) AS firsts"))
+        )
+        known = having_keys(run.read_by_key(ALERTED_DAYS), sighted.select("state"))
+        is_unheard = "first -> array_contains(days, first.arrival_day) IS NOT TRUE"
+        updated = sighted.join(known, "state", "left").selectExpr(
+            "state",
+            "days IS NULL AS is_new",
+            f"filter(firsts, {is_unheard}) AS alerts",
+            "array_union(coalesce(days, array()), firsts.arrival_day) AS days",
+        )
+        written = run.patch(ALERTED_DAYS, updated.where("size(alerts) > 0"))
+        alerts = written.selectExpr("state", "is_new", "posexplode(alerts) AS (nth, alert)")
+        shown = alerts.selectExpr("state", "alert.*", "is_new AND nth = 0 AS is_new")
+        run.publish(Feed(output, STATE_ALERTS), shown)
+
+    return start_committing(log, store, step, settings)

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from casewatch.functions import clock
 from casewatch.operators.payments import apply_payment_changes, split_usable
 from casewatch.schemas import PAYMENT_CHANGES, PAYMENTS, Table
+from casewatch.sources.buckets import having_keys
 from casewatch.sources.locations import Locations
 from casewatch.sources.scratch import materialize
 from casewatch.sources.store import Transaction
@@ -15,7 +17,15 @@ from casewatch.streaming.runner import StreamSettings, start_committing
 
 _TRACKED = ("payment_id", "payment_type", "status", "changed_at", "changed_nanos")
 PAYMENT_STATUSES = Table(
-    "payment_statuses", {name: PAYMENTS.columns[name] for name in _TRACKED}, key=("payment_id",)
+    "payment_statuses",
+    {name: PAYMENTS.columns[name] for name in _TRACKED},
+    key=("payment_id",),
+    sort_by="changed_at",
+)
+_GROUP = ("payment_type", "status")
+# How many payments of each group last changed on each day.
+PAYMENT_DAYS = Table(
+    "payment_days", {**dict.fromkeys(_GROUP, "string"), "day": "int", "payment_count": "bigint"}
 )
 PAYMENT_BACKLOG = Table(
     "payment_backlog",
@@ -33,23 +43,41 @@ def start_payment_backlog(
 ) -> StreamingQuery:
     """Keep ``PAYMENT_BACKLOG`` current, starting from the store's ``PAYMENT_STATUSES``.
 
-    When a group's oldest payment moves on, only the other payments tell the next oldest. So the
-    counts come from a scan of the narrow status table, which shuffles nothing but partial sums.
+    The opening counts are written before the stream starts. After that a batch only moves its own
+    payments between groups, and looks for each group's oldest among those of its earliest day.
     """
+    if PAYMENT_DAYS.name not in site.store.recover().tables:
+        with site.store.transaction() as run:
+            _write_counts(run, _counted(run.read_by_key(PAYMENT_STATUSES), 1))
 
     def step(run: Transaction, batch: DataFrame) -> None:
         usable, unusable = split_usable(batch)
         run.publish(site.rejected(PAYMENT_CHANGES), unusable)
-        narrow = usable.select(*_TRACKED, "change_id", "arrived_at")
-        merged = apply_payment_changes(run.read(PAYMENT_STATUSES), materialize(narrow))
-        run.patch(PAYMENT_STATUSES, merged.where("change_id IS NOT NULL"))
-        counts = (
-            run.read(PAYMENT_STATUSES)
-            .groupBy("payment_type", "status")
-            .agg(
-                F.expr("count(*) AS payment_count"), F.expr("min(changed_at) AS oldest_changed_at")
-            )
-        )
-        run.write(PAYMENT_BACKLOG, counts)
+        narrow = materialize(usable.select(*_TRACKED, "change_id", "arrived_at"))
+        statuses = run.read_by_key(PAYMENT_STATUSES)
+        before = materialize(having_keys(statuses, narrow.select("payment_id")))
+        merged = apply_payment_changes(before, narrow)
+        moved = run.patch(PAYMENT_STATUSES, merged.where("change_id IS NOT NULL"))
+        left = before.join(moved, "payment_id", "left_semi")
+        _write_counts(run, run.read(PAYMENT_DAYS).union(_counted(moved, 1).union(_counted(left, -1))))
 
     return start_committing(changes, site.store, step, settings)
+
+
+def _counted(statuses: DataFrame, each: int) -> DataFrame:
+    day = clock.day_number("changed_at").alias("day")
+    return statuses.select(*_GROUP, day, F.lit(each).alias("payment_count"))
+
+
+def _write_counts(run: Transaction, counted: DataFrame) -> None:
+    total = F.expr("sum(payment_count) AS payment_count")
+    by_day = counted.groupBy(*_GROUP, "day").agg(total).where("payment_count > 0")
+    groups = run.write(PAYMENT_DAYS, by_day).groupBy(*_GROUP).agg(total, F.expr("min(day) AS day"))
+    earliest_days = (day for (day,) in groups.select("day").distinct().collect())
+    oldest = (
+        run.read(PAYMENT_STATUSES)
+        .where(clock.on_days("changed_at", earliest_days))
+        .groupBy(*_GROUP)
+        .agg(F.expr("min(changed_at) AS oldest_changed_at"))
+    )
+    run.write(PAYMENT_BACKLOG, groups.drop("day").join(oldest, list(_GROUP)))

@@ -14,12 +14,13 @@ from casewatch.operators.persons import activity_spells
 from casewatch.operators.reminders import PERSON_REMINDER
 from casewatch.plans.reminders import publish_events
 from casewatch.schemas import Table
+from casewatch.sources.buckets import having_keys
 from casewatch.sources.locations import Locations
 from casewatch.sources.scratch import materialize
 from casewatch.sources.store import TableStore, Transaction
 from casewatch.streaming.runner import StreamSettings, advance_clock, start_committing
 
-_SPELL = "struct<first_micros:bigint,last_micros:bigint,changes:bigint,reminded:boolean>"
+_SPELL = "struct<first_micros:bigint,last_micros:bigint,changes:bigint,reminded_micros:bigint>"
 # Spells lie more than the idle period apart, so the calendar bounds the length of the array.
 PERSON_SPELLS = Table(
     "person_spells",
@@ -29,6 +30,7 @@ PERSON_SPELLS = Table(
         "quiet_since_micros": "bigint",
     },
     key=("person_id",),
+    sort_by="quiet_since_micros",
 )
 
 
@@ -37,7 +39,8 @@ def start_idle_reminders(
 ) -> StreamingQuery:
     """Remind a person once whenever no change of theirs has arrived for longer than ``idle``.
 
-    Any message moves the clock, so the reminder needs no further message about that person.
+    Any message moves the clock, so the reminder needs no further message about that person. A late
+    message may lengthen a spell that was reminded. Only activity after the reminder brings another.
     """
 
     def step(run: Transaction, messages: DataFrame) -> None:
@@ -45,22 +48,20 @@ def start_idle_reminders(
             return
         quiet_before = now - clock.length(idle)
         activity = materialize(project_state_changes(messages).select("person_id", "arrived_at"))
-        active = activity.selectExpr("person_id", "true AS active").distinct()
-        known = (
-            run.read(PERSON_SPELLS)
-            .join(active, "person_id", "left")
-            .where(f"active OR quiet_since_micros < {quiet_before}")
-            .select("person_id", F.inline("spells"))
-        )
-        spell = "struct(first_micros, last_micros, changes, reminded OR is_over AS reminded)"
+        stored, is_due = run.read_by_key(PERSON_SPELLS), f"quiet_since_micros < {quiet_before}"
+        active = having_keys(stored.where(f"({is_due}) IS NOT TRUE"), activity.select("person_id"))
+        known = stored.where(is_due).unionByName(active).select("person_id", F.inline("spells"))
+        reminded = f"if(ends_now, {now}L, reminded_micros) AS reminded_micros"
+        spell = f"struct(first_micros, last_micros, changes, {reminded})"
         persons = (
             activity_spells(known, activity, idle)
-            .withColumn("is_over", F.col("last_micros") < quiet_before)
+            .withColumn("is_armed", F.expr("(reminded_micros >= last_micros) IS NOT TRUE"))
+            .withColumn("ends_now", F.expr(f"is_armed AND last_micros < {quiet_before}"))
             .groupBy("person_id")
             .agg(
                 F.expr(f"collect_list({spell}) AS spells"),
-                F.expr("min(if(reminded OR is_over, NULL, last_micros)) AS quiet_since_micros"),
-                F.expr("collect_list(if(is_over AND NOT reminded, last_micros, NULL)) AS ended"),
+                F.expr("min(if(is_armed AND NOT ends_now, last_micros, NULL)) AS quiet_since_micros"),
+                F.expr("collect_list(if(ends_now, last_micros, NULL)) AS ended"),
             )
         )
         ended = run.patch(PERSON_SPELLS, persons).selectExpr(

@@ -2,6 +2,7 @@
 
 import json
 from datetime import UTC, date, datetime, timedelta
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,7 @@ import pytest
 from casewatch.operators import legacy
 from casewatch.operators.cases import replay
 from casewatch.operators.deadlines import case_rules, payment_rules
-from casewatch.operators.messages import take_in
+from casewatch.operators.messages import mutations
 from casewatch.operators.reminders import (
     CASE_REMINDER,
     PAYMENT_REMINDER,
@@ -32,6 +33,7 @@ from casewatch.schemas import (
 )
 from casewatch.sources.events import JSON_LINES, LogFiles
 from casewatch.sources.locations import Locations
+from casewatch.sources.scratch import materialize
 from casewatch.sources.tables import LayoutError, small_table
 from tests.support import builders as b
 from tests.support.awkward_tables import write_table
@@ -149,7 +151,7 @@ def test_weekly_versions_end_in_the_table_of_a_single_replay(spark, data_dirs):
     data = Dataset(spark, data_dirs["awkward"])
     site = data.new_site(CASES)
     merge_log_by_week(site, data.log(), data.case_rules())
-    at_once = replay(data.table(CASES), take_in(data.log()).mutations, data.case_rules())
+    at_once = replay(data.table(CASES), materialize(mutations(data.log())), data.case_rules())
     assert_same_rows(rows_of(site.store.read(CASES)), rows_of(at_once.select(*CASES.columns)))
 
 
@@ -209,6 +211,33 @@ def test_daily_requests_cover_everyone_once_per_cycle(spark, site):
     ) == list(range(21))
 
 
+def test_a_missed_day_of_requests_can_be_published_later(spark, site):
+    b.fill(site, PERSONS, [{**IDLE_PERSON, "person_id": str(n)} for n in range(10)])
+    log = b.log_of(spark, *(b.change(person=str(n)) for n in range(5, 30)))
+    persons.request_reconciliation(site, log, date(2024, 1, 15), cycle_days=3)
+    already_read = b.log_of(spark, *(b.change(person=str(n)) for n in range(100, 125)))
+    for day in (17, 16):
+        persons.request_reconciliation(site, already_read, date(2024, 1, day), cycle_days=3)
+    requested = (int(m["person_id"]) for m in published(site, RECONCILIATION_REQUEST))
+    assert sorted(requested) == list(range(30))
+
+
+def test_a_stored_element_keeps_its_numbers_and_scratch_is_freed(
+    spark, site, rules, settings, tmp_path
+):
+    settings("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    shared = spark.conf.get("spark.checkpoint.dir")
+    element = b.as_text(b.listed_case())[:-1] + ', "sums": [12345678901234567.89, 1e400]}'
+    snapshot = b.as_text(b.snapshot(b.employer(["<case>"]))).replace('"<case>"', element)
+    spark.conf.set("spark.checkpoint.dir", str(tmp_path / "shared"))
+    try:
+        (row,) = cases.reconcile_snapshots(site, b.log_of(spark, snapshot), rules).collect()
+    finally:
+        spark.conf.set("spark.checkpoint.dir", shared)
+    assert json.loads(row.payload, parse_float=Decimal) == json.loads(element, parse_float=Decimal)
+    assert not any((tmp_path / "shared").iterdir())
+
+
 def test_migration_reads_mixed_files_and_is_repeatable(spark, site, tmp_path):
     export = tmp_path / "export"
     export.mkdir()

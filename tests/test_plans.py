@@ -1,16 +1,20 @@
 """Properties of the physical plans that matter only at scale, so results can't show them."""
 
+import re
 from datetime import datetime
 
 import pytest
 
 from casewatch.operators import cases, deadlines, messages, reminders
 from casewatch.operators.skew import BROADCAST_SETTING, join_updates
+from casewatch.plans.landing import land_message_log
 from casewatch.queries import backlog
 from casewatch.queries.dataset import Dataset
-from casewatch.schemas import CASES
+from casewatch.schemas import CASES, MESSAGE_LOG
+from casewatch.sources.events import LogFiles, read_events
 from casewatch.sources.scratch import materialize
 from casewatch.sources.tables import small_table
+from casewatch.streaming.cases import serve_batch
 from tests.support.results import assert_same_rows, rows_of
 
 
@@ -29,6 +33,19 @@ def plan(capsys):
     return explain
 
 
+def steps_up_to(text, leaf, stop):
+    """The operators of a printed plan above each line with ``leaf``, below the first ``stop``."""
+    lines = [re.match(r"([ :+-]*)(.*)", line).groups() for line in text.splitlines()]
+    for number in (n for n, (_, step) in enumerate(lines) if leaf in step):
+        depth = len(lines[number][0])
+        for indent, step in reversed(lines[:number]):
+            if len(indent) < depth:
+                if stop in step:
+                    break
+                depth = len(indent)
+                yield step
+
+
 def test_a_change_is_parsed_once_and_without_python(data, plan):
     text = plan(deadlines.assign_deadlines(data.changes(), data.case_rules()).where("state <> ''"))
     assert text.count("from_json(") == 1
@@ -51,6 +68,41 @@ def test_mutations_are_reduced_before_their_one_shuffle(data, plan):
     assert "Window" not in above + below
 
 
+def test_no_payload_is_written_or_sorted_to_pick_the_winners(data, plan):
+    intake = messages.take_in(data.log())
+    assert "payload" not in intake.parsed.columns
+    assert "payload" not in plan(cases.net_effects(intake.mutations))
+    fetch = plan(cases.effects_of(intake))
+    assert "SortAggregate" not in fetch
+    assert not any("Exchange" in step for step in steps_up_to(fetch, "message_log", "Join"))
+
+
+def test_a_micro_batch_neither_shuffles_nor_sorts_the_table(data, plan, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    settings(BROADCAST_SETTING, "0")
+    with data.new_site(CASES).store.transaction() as run:
+        for _ in range(2):
+            run.patch(CASES, run.read_by_key(CASES).limit(3))
+        intake = messages.take_in(data.log().limit(50))
+        effects = materialize(cases.net_effects(intake.mutations))
+        table, now = run.read_by_key(CASES), datetime(2024, 2, 20)
+        text = plan(serve_batch(table, intake, effects, data.case_rules(), now))
+    scans = [line for line in text.splitlines() if "Bucketed: true" in line]
+    assert len(scans) == 2 and "LessThanOrEqual(next_reminder_at," in scans[0]
+    assert "payload" not in scans[1]
+    steps = list(steps_up_to(text, "Bucketed: true", "Union"))
+    assert any("LeftSemi" in step for step in steps)
+    assert not any(step.startswith(("Exchange", "Sort")) for step in steps)
+
+
+def test_a_landed_log_is_pruned_by_kind(data, plan, tmp_path):
+    land_message_log(data.spark, LogFiles(data.path(MESSAGE_LOG)), str(tmp_path / "landed"))
+    log = read_events(data.spark, LogFiles(str(tmp_path / "landed")))
+    discards = messages.mutations(log, ("discard",))
+    assert re.search(r"PartitionFilters: \[[^]]*kind#\d+ = discard", plan(discards))
+    assert discards.count() == messages.mutations(data.log(), ("discard",)).count() > 0
+
+
 def test_a_few_updates_do_not_shuffle_a_large_table(spark, plan, settings):
     settings(BROADCAST_SETTING, "10000")
     table = materialize(spark.range(20_000).selectExpr("id", "sha1(string(id)) AS payload"))

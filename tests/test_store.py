@@ -34,6 +34,20 @@ def test_patches_apply_in_order_and_are_folded_in(spark, site, monkeypatch):
     assert [dict(store.read(COUNTS, version).collect()) for version in range(6)] == wanted
 
 
+def test_small_patches_are_folded_without_rewriting_a_large_base(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PATCHES", 2)
+    store = TableStore(spark, str(tmp_path / "it's a store"))
+    with store.transaction() as run:
+        run.write(COUNTS, spark.range(20_000).selectExpr("string(id) AS name", "hash(id) AS n"))
+        run.read_by_key(COUNTS)
+    (base,) = store.manifest().tables["counts"]
+    for patch in ({"0": None, "1": 1}, {"1": None, "a": 2}, {"0": 3}, {"2": None}):
+        with store.transaction() as run:
+            run.patch(COUNTS, counts(spark, **patch), removed=F.isnull("n"))
+    assert store.manifest().tables["counts"][0] == base
+    assert dict(store.read(COUNTS).where(F.col("name").isin(*"012a")).collect()) == {"0": 3, "a": 2}
+
+
 @either_side
 def test_table_position_and_feed_commit_together(spark, site, moment):
     feed = Feed(site.outbox, COUNTS)

@@ -6,11 +6,13 @@ from functools import partial
 import pytest
 
 from casewatch.operators.reminders import CASE_REMINDER, PERSON_REMINDER
+from casewatch.plans.cases import catch_up_and_remind
 from casewatch.plans.reminders import send_case_reminders
-from casewatch.schemas import CASES, MESSAGE_LOG, SENT_REMINDERS
-from casewatch.sources.events import LogFiles
+from casewatch.schemas import CASES, MESSAGE_LOG, PAYMENT_CHANGES, REMINDER_FEEDBACK, SENT_REMINDERS
+from casewatch.sources.events import LogFiles, read_events
 from casewatch.sources.feeds import OUTGOING, Feed
-from casewatch.streaming import answers, cases, messages, persons
+from casewatch.streaming import answers, cases, handlers, messages, payments, persons
+from casewatch.streaming.backfill import in_batches
 from casewatch.streaming.relay import start_relay
 from casewatch.streaming.runner import StreamSettings
 from tests.support import builders as b
@@ -63,6 +65,104 @@ def test_service_survives_a_crash(spark, site, rules, log, resume, moment):
     assert site.rejected(MESSAGE_LOG).read(spark).count() == 1
 
 
+def test_stream_and_scheduled_job_take_turns_and_repeat_nothing(spark, site, rules, log, resume):
+    def catch_up():
+        catch_up_and_remind(site, read_events(spark, LogFiles(str(log.folder))), rules, NOON + HOUR)
+
+    service = partial(cases.start_case_service, site, rules)
+    log.send(NOON, b.change("a"), b.discard("a"), b.change("a"), b.discard(None))
+    resume(service, log.stream)
+    log.send(NOON, b.discard("b"), b.change("b"), b.discard(None))
+    catch_up()
+    resume(service, log.stream)
+    assert sorted(m["case_id"] for m in published(site, CASE_REMINDER)) == ["a", "b"]
+    assert site.rejected(MESSAGE_LOG).read(spark).count() == 2
+
+
+@either_side
+def test_all_handlers_commit_together_and_survive_a_crash(
+    spark, site, rules, log, resume, tmp_path, moment
+):
+    def reply(feedback_id, case_id, received_at):
+        row = b.stored_case(case_id, state=b.SPREAD, changed_at=NOON)
+        return {**row, "feedback_id": feedback_id, "received_at": received_at}
+
+    service = handlers.AllHandlers(site, rules, idle=HOUR)
+    replies = Inbox(spark, tmp_path, REMINDER_FEEDBACK)
+    b.fill(site, CASES, [b.stored_case("corrected", payload='"own"')])
+    replies.add(reply(1, "corrected", NOON), reply(2, "new", NOON), reply(3, None, NOON))
+    replies.add(reply(4, "new", NOON + DAY))
+    log.send(NOON, b.change("corrected", person="blocked"), b.change("new"))
+    with crash(site, moment):
+        resume(service.start, log.stream, replies.stream)
+    resume(service.start, log.stream, replies.stream)
+    service.finish()
+
+    stored = {row.case_id: row for row in site.store.read(CASES).collect()}
+    assert {row.state for row in stored.values()} == {b.SPREAD}
+    assert (stored["corrected"].person_id, stored["corrected"].payload) == (b.PERSON, '"own"')
+    assert dict(site.store.read(handlers.CORRECTED_CASES).collect()) == {"corrected": 1, "new": 4}
+    assert [m["case_id"] for m in published(site, CASE_REMINDER)] == ["new"]
+    assert sorted(m["person_id"] for m in published(site, PERSON_REMINDER)) == [b.PERSON, "blocked"]
+    assert site.rejected(REMINDER_FEEDBACK).read(spark).count() == 1
+
+
+@either_side
+def test_case_updates_survive_a_crash(spark, site, log, resume, moment):
+    updates = partial(cases.start_case_updates, site.store, site.outbox)
+    log.send(NOON, b.change())
+    with crash(site, moment):
+        resume(updates, log.stream)
+    log.send(NOON, b.change(), b.discard())
+    resume(updates, log.stream)
+    found = Feed(site.outbox, cases.CASE_UPDATES).read(spark).select("seq", "effect").collect()
+    assert sorted(map(tuple, found)) == [(0, "inserted"), (2, "deleted")]
+
+
+@either_side
+def test_routing_survives_a_crash(spark, site, log, resume, moment):
+    log.send(NOON, b.change(), b.discard(None), b.discard(), TICK)
+    with crash(site, moment):
+        resume(partial(messages.start_routing, site), log.stream)
+    resume(partial(messages.start_routing, site), log.stream)
+    feeds = messages.accepted_feed(site), site.rejected(messages.ROUTED)
+    assert [sorted(row.seq for row in feed.read(spark).collect()) for feed in feeds] == [[0, 2], [1]]
+
+
+@either_side
+def test_state_alerts_survive_a_crash(spark, site, rules, log, resume, moment):
+    alerts = partial(messages.start_unknown_state_alerts, site.store, site.outbox, rules)
+    log.send(NOON, b.change(state="odd"), b.change(state="odd"), b.change())
+    with crash(site, moment):
+        resume(alerts, log.stream)
+    for arrival in (NOON, NOON - DAY):
+        log.send(arrival, b.change(state="odd"))
+    resume(alerts, log.stream)
+    found = Feed(site.outbox, messages.STATE_ALERTS).read(spark).select("seq", "is_new").collect()
+    assert sorted(map(tuple, found)) == [(0, True), (4, False)]
+
+
+@either_side
+def test_payment_backlog_survives_a_crash(spark, site, resume, tmp_path, moment):
+    feed = Inbox(spark, tmp_path, PAYMENT_CHANGES)
+    stored = [b.stored_payment(), b.stored_payment("younger", changed_at=NOON + 9 * DAY)]
+    b.fill(site, payments.PAYMENT_STATUSES, stored)
+    paid = b.stored_payment(status="PAID", changed_at=NOON, change_id=1, arrived_at=NOON)
+    feed.add(paid, {**paid, "change_id": 2, "status": None})
+    with crash(site, moment, nth=2):
+        resume(partial(payments.start_payment_backlog, site), feed.stream)
+    resume(partial(payments.start_payment_backlog, site), feed.stream)
+    found = sorted(row[1:] for row in site.store.read(payments.PAYMENT_BACKLOG).collect())
+    assert found == [("APPROVED", 1, NOON + 9 * DAY), ("PAID", 1, NOON)]
+    assert site.rejected(PAYMENT_CHANGES).read(spark).count() == 1
+
+
+def test_a_backfill_bounds_its_batches_however_the_order_is_spread(spark):
+    batched = in_batches(spark.range(1000).selectExpr("id * id * id AS seq"), "seq", batch_rows=100)
+    numbers = [row.batch for row in batched.orderBy("seq").collect()]
+    assert numbers == sorted(numbers) and max(map(numbers.count, set(numbers))) <= 102
+
+
 @either_side
 def test_keyed_state_survives_a_crash(spark, site, log, resume, moment):
     distinct = partial(messages.start_distinct_changes, site.store, site.outbox)
@@ -108,6 +208,21 @@ def test_late_activity_corrects_a_spell_without_a_second_reminder(site, log, res
     assert after((6, b.change()), (20, TICK)) == ([4], 2)
 
 
+@pytest.mark.parametrize("batches", [[(10, 5)], [(5,), (10,)], [(10,), (5,)]])
+def test_activity_after_a_reminder_brings_another_however_it_is_batched(site, log, resume, batches):
+    idle = partial(persons.start_idle_reminders, site, 7 * DAY)
+    log.send(NOON, b.change())
+    log.send(NOON + 8 * DAY, TICK)
+    for days in batches:
+        resume(idle, log.stream)
+        for day in days:
+            log.send(NOON + day * DAY, b.change())
+    log.send(NOON + 40 * DAY, TICK)
+    resume(idle, log.stream)
+    due = sorted(m["due_at"][:10] for m in published(site, PERSON_REMINDER))
+    assert due == ["2024-01-08", "2024-01-18"]
+
+
 def test_answers_are_matched_in_either_order(spark, site, log, resume, tmp_path):
     sent = Inbox(spark, tmp_path, SENT_REMINDERS)
 
