@@ -48,6 +48,7 @@ class Node:
     names: str = ""
     text: str = ""
     linked_chars: int = 0
+    n_links: int = 0
 
 
 def parse(html: str) -> tuple[list[Node], str]:
@@ -66,7 +67,7 @@ class _TreeBuilder(HTMLParser):
         # Per open element: its tag, the node that takes its text, and whether that text is unread.
         self._open = [("body", 0, False)]
         self._n_open = Counter()
-        self._pieces, self._linked_chars = [], 0
+        self._pieces, self._links, self._line_is_empty = [], [], True
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _FRAME:
@@ -74,10 +75,8 @@ class _TreeBuilder(HTMLParser):
         self._close_implied(tag)
         _, node, unread = self._open[-1]
         if tag in _VOID:
-            if tag == "br" and not unread:
-                self._pieces.append(" ")
-            elif tag == "hr" and not unread:
-                self.end_block()
+            if tag in ("br", "hr") and not unread:
+                self._break_line(ends_block=tag == "hr" or self._line_is_empty)
             return
         values = {name: value or "" for name, value in attrs}
         unread = unread or tag in _UNREAD or (bool(values) and _is_hidden(values))
@@ -103,7 +102,9 @@ class _TreeBuilder(HTMLParser):
         tag, _, unread = self._open[-1]
         if not unread:
             self._pieces.append(data)
-            self._linked_chars += len(data.strip()) if self._n_open["a"] else 0
+            self._line_is_empty &= data.isspace()
+            if self._n_open["a"]:
+                self._links.append(len(data.strip()))
         elif tag == "title" and not self._n_open["svg"]:
             self.title += data
 
@@ -118,9 +119,17 @@ class _TreeBuilder(HTMLParser):
     def end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                linked = min(self._linked_chars, len(text))
-                self.nodes.append(Node(self._open[-1][1], TEXT, text=text, linked_chars=linked))
-            self._pieces, self._linked_chars = [], 0
+                # A separator between two links, such as " | ", is no running text either.
+                linked = min(sum(self._links) + 3 * len(self._links[1:]), len(text))
+                self.nodes.append(Node(self._open[-1][1], TEXT, "", "", text, linked, len(self._links)))
+            self._pieces, self._links = [], []
+
+    def _break_line(self, ends_block: bool) -> None:
+        """One line break is a space. A second leaves an empty line, which parts two paragraphs."""
+        self._pieces.append(" ")
+        self._line_is_empty = True
+        if ends_block:
+            self.end_block()
 
     def _close_implied(self, tag: str) -> None:
         """End the elements whose end tags may be left out before this one."""

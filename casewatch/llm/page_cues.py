@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from dataclasses import replace
 
 from casewatch.llm.dom import HEADINGS, TEXT, Node
 
-N_CUES = 28
+N_CUES = 30
 (
     # Cues that hold for all that is inside an element.
     IN_FURNITURE,
@@ -30,9 +31,11 @@ N_CUES = 28
     FLOWS_IN_CORE,
     FLOWS_IN_STORY,
     STORY_IS_MARKED,
+    STRAY,
     STRAY_FROM_MARKED_STORY,
     SOME_LINKS,
     MOSTLY_LINKS,
+    ROW_OF_LINKS,
     OVER_25_CHARS,
     OVER_80_CHARS,
     OVER_250_CHARS,
@@ -47,6 +50,7 @@ N_CUES = 28
 _INHERITED = ALWAYS - 1
 
 _BOXES = frozenset("article aside body div footer form header main nav section td".split())
+_BOXES_AND_LISTS = _BOXES | {"ol", "ul"}
 _TAG_CUES = {
     **dict.fromkeys(("aside", "dialog", "footer", "form", "menu", "nav"), IN_FURNITURE),
     **dict.fromkeys(("article", "main"), IN_ARTICLE),
@@ -71,13 +75,13 @@ _NAME_CUES = {
         IN_FURNITURE,
     ),
     **dict.fromkeys("head header hdr top".split(), IN_BANNER),
-    **dict.fromkeys("article content entry main post prose story".split(), IN_ARTICLE),
+    **dict.fromkeys("article content entry main post prose story text".split(), IN_ARTICLE),
 }
 # Names such as "has-sidebar" or "tag-ads" say what an element comes with, not what it is.
 _NAME_WORDS = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S+|([A-Z]?[a-z]+|[A-Z]+)")
 # When the core is sought, text counts by these factors for each marked element around it.
-_TRUST = {0: 1, IN_FURNITURE: 0.02, IN_BANNER: 0.2, IN_ARTICLE: 2}
-_MOST_TRUST = 4
+_TRUST = {0: 1, IN_FURNITURE: 0.02, IN_BANNER: 0.2, IN_ARTICLE: 3}
+_MOST_TRUST = 9
 # Wording that is typical of notices, adverts and comment threads.
 _STOCK_PHRASES = re.compile(
     r"©|cookie|rights reserved|privacy|subscribe|newsletter|sign (?:up|in)|log ?in|advertisement"
@@ -104,6 +108,7 @@ class _Outline:
     def __init__(self, nodes: list[Node], title: str):
         self.nodes = nodes
         self._measure()
+        self._read_layout_cells_as_boxes()
         headings = self._rank_headings(title)
         self._mark_elements(headings)
         self._find_landmarks(headings)
@@ -115,22 +120,24 @@ class _Outline:
         if number in self.landmark_holders:
             excused = IN_BANNER | IN_FURNITURE * (number < self.innermost_article)
             cues = cues & ~excused | HOLDS_LANDMARK
-        elif node.tag in _BOXES and 2 * self.linked[number] > self.chars[number]:
+        elif self._is_link_box(number):
             cues |= IN_LINK_BOX
         elif self.entries[self._signature(number)] > 1 and self._is_entry(number):
             cues |= IN_RECORD
         elif self._signature(number) in self.core_signatures:
-            cues |= IN_TWIN_OF_CORE
+            cues |= IN_TWIN_OF_CORE | IN_STORY
         return cues | IN_CORE * (number == self.core) | IN_STORY * (number == self.story)
 
     def text_cues(self, number: int) -> int:
-        text, parent = self.nodes[number].text, self.nodes[self.nodes[number].parent]
+        node = self.nodes[number]
+        text, parent = node.text, self.nodes[node.parent]
         is_stock = len(text) < _STOCK_PHRASE_CHARS and _STOCK_PHRASES.search(text.lower())
         return (
             _SHAPE_CUES.get(parent.tag, LOOSE)
             | HOLDS_LANDMARK * (number == self.headline)
+            | ROW_OF_LINKS * (node.n_links > 1 and node.linked_chars > 0.8 * len(text))
             | ENDS_SENTENCE * (text[-1] in '.!?"”。')
-            | STOCK_PHRASE * bool(is_stock)
+            | STOCK_PHRASE * bool(is_stock and self.boxes[number] != self.core)
             | STOCK_PHRASE_IN_BOX * bool(is_stock and parent.tag in _BOXES)
         )
 
@@ -145,6 +152,7 @@ class _Outline:
             | FLOWS_IN_CORE * (box == self.core)
             | FLOWS_IN_STORY * (box == self.story)
             | STORY_IS_MARKED * (self.story_is_marked and not outside)
+            | STRAY * outside
             | STRAY_FROM_MARKED_STORY * (self.story_is_marked and outside)
             | SOME_LINKS * (3 * linked > chars)
             | MOSTLY_LINKS * (3 * linked > 2 * chars)
@@ -167,6 +175,15 @@ class _Outline:
                 self.blocks[parent] += self.blocks[number]
                 self.first_block[parent] = self.first_block[number]
 
+    def _read_layout_cells_as_boxes(self) -> None:
+        """A table with several blocks in one cell lays out the page, and holds no data."""
+        nodes = self.nodes = list(self.nodes)
+        tables = {n: nodes[node.parent].parent for n, node in enumerate(nodes) if node.tag == "td"}
+        for_layout = {table for cell, table in tables.items() if self.blocks[cell] > 1}
+        for cell, table in tables.items():
+            if table in for_layout:
+                nodes[cell] = replace(nodes[cell], tag="div", classes=nodes[cell].classes or str(cell))
+
     def _rank_headings(self, title: str) -> dict[int, float]:
         """The blocks that might be the headline, and how much they look it."""
         ranks = {}
@@ -192,7 +209,8 @@ class _Outline:
             is_box = node.tag in _BOXES and (
                 self.blocks[number] > 1 or alike[self._signature(number)] == 1
             )
-            self.boxes.append(number if is_box or self.marks[number] else self.boxes[node.parent])
+            is_box = is_box or self.marks[number] or self._is_link_box(number)
+            self.boxes.append(number if is_box else self.boxes[node.parent])
 
     def _find_landmarks(self, headings: dict[int, float]) -> None:
         nodes = self.nodes
@@ -236,6 +254,10 @@ class _Outline:
         node = self.nodes[number]
         return node.parent, node.tag, node.classes
 
+    def _is_link_box(self, number: int) -> bool:
+        is_linked = 2 * self.linked[number] > self.chars[number]
+        return is_linked and self.nodes[number].tag in _BOXES_AND_LISTS
+
     def _is_entry(self, number: int) -> bool:
         """Whether an element opens like a comment or a teaser, with a name or a link."""
         if self.blocks[number] < 2 or self.nodes[number].tag not in ("div", "li", "article"):

@@ -38,7 +38,7 @@ _PARTS = {
 _NOTICES = ("We use cookies.", "Subscribe to our newsletter!", "Sponsored", "Advertisement", "")
 
 
-def starter_pages(spark: SparkSession, n_pages: int = 400, seed: int = 0) -> DataFrame:
+def starter_pages(spark: SparkSession, n_pages: int = 600, seed: int = 0) -> DataFrame:
     """Rows of ``html`` and its main ``text``."""
     pages = [_Layout(random.Random(f"{seed}/{number}")).page() for number in range(n_pages)]
     return small_table(spark, pages, "html string, text string")
@@ -48,8 +48,9 @@ class _Layout:
     def __init__(self, draws: random.Random):
         self._draws, self._content = draws, []
         self._by_tag, self._by_name = draws.choice([(1, 1), (1, 0.4), (0, 1), (0.3, 0.6), (0, 0)])
+        self._in_cells = not self._by_tag and self._chance(0.25)
         self._marks = {part: self._mark(*marks) for part, marks in _PARTS.items()}
-        self._paragraph = draws.choices(["p", "div", 'div class="par"'], [8, 1, 1])[0]
+        self._paragraph = draws.choices(["p", "div", 'div class="par"', "br"], [8, 1, 1, 1])[0]
 
     def page(self) -> tuple[str, str]:
         headline, site = self._words(2, 10), self._words(1, 3)
@@ -64,7 +65,7 @@ class _Layout:
         body = [
             self._some(0.3, self._notice("notice")),
             self._some(0.7, banner),
-            self._some(0.9, self._box("menu", self._links(1, 2))),
+            self._some(0.9, self._maybe_box(0.8, "menu", self._links(1, 2))),
             self._some(0.4, self._advert()),
             self._maybe_box(0.4, "page", "".join(columns)),
             self._some(0.2, self._notice("notice")),
@@ -77,14 +78,18 @@ class _Layout:
 
     def _story(self, headline: str) -> str:
         heading = ""
-        if self._chance(0.92):
+        if self._chance(0.8):
             tag = self._draws.choice(["h1", "h1", "h1", "h2"])
             heading = self._maybe_box(0.25, "heading", self._kept(tag, headline))
+        if self._marks["body"][1] and self._chance(0.1):
+            parts = heading + self._flow(3), self._flow(self._draws.randint(1, 4))
+            return self._advert().join(self._box("body", part) for part in parts)
         if self._chance(0.25):
             body = "".join(self._section() for _ in range(self._draws.randint(2, 4)))
         else:
             body = self._flow(self._draws.choice([1, 2, 4, 8, 14]))
-        return self._box("story", heading, self._maybe_box(0.4, "body", body), self._after_story(0.1))
+        story = heading + self._maybe_box(0.4, "body", body) + self._after_story(0.1)
+        return self._maybe_box(0.9, "story", story)
 
     def _section(self) -> str:
         heading = self._kept("h2", self._words(1, 6)) if self._chance(0.7) else ""
@@ -111,6 +116,7 @@ class _Layout:
             lambda: self._kept("pre", self._words(3, 20)): 1,
             self._advert: 2 * self._by_name,
             lambda: self._box("links", self._links(1, 6)): 1,
+            lambda: f"<p>{' | '.join(self._anchors(1, 2))}</p>": 0.5,
         }
         return self._draws.choices(list(makers), list(makers.values()))[0]()
 
@@ -146,10 +152,13 @@ class _Layout:
         return self._box(part, text if self._chance(0.5) else f"<p>{text}</p>", link)
 
     def _links(self, fewest_words: int, most_words: int) -> str:
-        count = self._draws.randint(2, 5)
-        links = [f'<a href="#">{self._words(fewest_words, most_words)}</a>' for _ in range(count)]
+        links = self._anchors(fewest_words, most_words)
         return " | ".join(links) if self._chance(0.3) else f"<ul><li>{'<li>'.join(links)}</ul>"
 
+    def _anchors(self, fewest_words: int, most_words: int) -> list[str]:
+        count = self._draws.randint(2, 5)
+        return [f'<a href="#">{self._words(fewest_words, most_words)}</a>' for _ in range(count)]
+
     def _subheading(self) -> str:
         return self._some(0.6, f"<h3>{self._words(1, 3)}</h3>")
 
@@ -160,7 +169,8 @@ class _Layout:
         if self._chance(0.2):
             at = self._draws.randrange(len(words))
             words[at] = f'<a href="#">{words[at]}</a>'
-        return f"<{tag}>{' '.join(words)}</{tag.split()[0]}>"
+        closing = "<br><br>" if tag == "br" else f"</{tag.split()[0]}>"
+        return f"<{tag}>{' '.join(words)}{closing}"
 
     def _prose(self, tag: str, most_sentences: int) -> str:
         return f"<{tag}>{self._sentences(most_sentences)}</{tag}>"
@@ -172,6 +182,8 @@ class _Layout:
 
     def _box(self, part: str, *inside: str) -> str:
         tag, attributes = self._marks[part]
+        if self._in_cells:
+            return f"<table><tr><td{attributes}>{''.join(inside)}</td></tr></table>"
         return f"<{tag}{attributes}>{''.join(inside)}</{tag}>"
 
     def _maybe_box(self, chance: float, part: str, inside: str) -> str:

@@ -71,6 +71,7 @@ def test_marginals_equal_a_sum_over_all_labellings():
         ('<script>x="</p>"</script><style>p{}</style><!-- c --><title>t</title>a', ["a"]),
         ("<div>a<p>b</p>c<hr>d</div></div></span>e", ["a", "b", "c", "d", "e"]),
         ('<p hidden>a<p style="display: none">b<p>c<button>d</button>e', ["ce"]),
+        ("a<br>b<br> <BR/>c", ["a b", "c"]),
         ("<![bad]>a<![ >b <", ["ab <"]),
     ],
 )
