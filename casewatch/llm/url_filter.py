@@ -23,9 +23,7 @@ ALLOW, BLOCK = "allow", "block"
 
 _PARTS = r"://([^/?#]*)([^?#]*)"
 _CALIBRATION_FOLDS = 5
-_NEWTON_STEPS = 100
-# Taken at face value, the ratio per character counts once for each character of a usual address.
-_PRIOR_SLOPE = 30.0
+_BINS_PER_UNIT = 200
 
 
 @dataclass(frozen=True)
@@ -39,11 +37,11 @@ class Rule:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """The two character models, and the line that turns their ratio into log-odds of accepting."""
+    """The two character models, and the ``chances`` of acceptance between ``cuts`` of their ratio."""
 
     characters: markov.MarkovPair
-    slope: float
-    intercept: float
+    cuts: Sequence[float]
+    chances: Sequence[float]
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -83,10 +81,16 @@ def fit_url_model(examples: DataFrame, *, order: int = 5, min_count: int = 10) -
     trial = markov.count_grams(labelled.where(~held_out), order, min_count)
     ratios = markov.log_ratios(labelled.where(held_out).select("text").distinct(), trial)
     # A ratio per character has a small range, which bounds the rows of this histogram.
-    histogram = labelled.join(ratios, "text").groupBy(F.bround("log_ratio", 2), "accepted").count()
-    sizes = dict(labelled.groupBy("accepted").count().collect())
-    line = _calibrate(sorted(histogram.collect()), sizes.get(True, 0), sizes.get(False, 0))
-    return UrlModel(markov.count_grams(labelled, order, min_count), *line)
+    histogram = (
+        labelled.join(ratios, "text")
+        .groupBy(F.floor(F.col("log_ratio") * _BINS_PER_UNIT) / _BINS_PER_UNIT)
+        .agg(F.count_if("accepted"), F.count("*"))
+    )
+    # An imagined address on either side of zero decides when little was held out.
+    known = [int(accepted) for (accepted,) in labelled.select("accepted").distinct().collect()]
+    imagined = [(-1 / _BINS_PER_UNIT, min(known, default=1), 1), (0.0, max(known, default=1), 1)]
+    steps = _calibrate([*map(tuple, histogram.collect()), *imagined])
+    return UrlModel(markov.count_grams(labelled, order, min_count), *steps)
 
 
 def judge_urls(
@@ -101,7 +105,8 @@ def judge_urls(
     addresses = settle(pages.select(_address().alias("text")).distinct())
     ratios = markov.log_ratios(addresses, model.characters).withColumnRenamed("text", address)
     ruled = apply_rules(pages.drop("log_ratio"), rules).withColumn(address, _address())
-    acceptance = 1 / (1 + F.exp(-model.slope * F.col("log_ratio") - model.intercept))
+    passed = F.filter(F.lit([*model.cuts, math.inf]), lambda cut: cut <= F.col("log_ratio"))
+    acceptance = F.get(F.lit(list(model.chances)), F.size(passed))
     verdict = F.coalesce("verdict", F.when(acceptance >= threshold, ALLOW).otherwise(BLOCK))
     scored = lookup(ruled, ratios, [address]).drop(address)
     return scored.withColumns({"acceptance": acceptance, "verdict": verdict})
@@ -120,27 +125,12 @@ def _address() -> Column:
     return F.concat(_host(), _part(2))
 
 
-def _calibrate(
-    histogram: Sequence[tuple[float, bool, int]], n_accepted: int, n_rejected: int
-) -> tuple[float, float]:
-    """Logistic regression of acceptance on the ratio, by Newton's method.
-
-    A weak prior decides when little was held out.
-    """
-    prior_slope = _PRIOR_SLOPE * (n_accepted > 0 and n_rejected > 0)
-    prior_intercept = math.log((n_accepted + 1) / (n_rejected + 1))
-    slope, intercept = 0.0, prior_intercept
-    for _ in range(_NEWTON_STEPS if prior_slope else 0):
-        xx, x1, ones = prior_slope**-2, 0.0, 1.0
-        by_slope, by_intercept = xx * (slope - prior_slope), intercept - prior_intercept
-        for ratio, accepted, count in histogram:
-            chance = (1 + math.tanh((slope * ratio + intercept) / 2)) / 2
-            error, weight = count * (chance - accepted), count * chance * (1 - chance)
-            by_slope, by_intercept = by_slope + error * ratio, by_intercept + error
-            xx, x1, ones = xx + weight * ratio**2, x1 + weight * ratio, ones + weight
-        determinant = xx * ones - x1**2
-        slope_step = (ones * by_slope - x1 * by_intercept) / determinant
-        intercept_step = (xx * by_intercept - x1 * by_slope) / determinant
-        damping = max([1.0, *(abs(slope_step * x + intercept_step) for x, _, _ in histogram)])
-        slope, intercept = slope - slope_step / damping, intercept - intercept_step / damping
-    return slope, intercept
+def _calibrate(histogram: Sequence[tuple[float, int, int]]) -> tuple[list[float], list[float]]:
+    """Isotonic regression on ``(ratio, accepted, all)``: pool neighbours until the shares rise."""
+    pools = []
+    for ratio, accepted, count in sorted(histogram):
+        while pools and (pools[-1][0] == ratio or pools[-1][1] / pools[-1][2] >= accepted / count):
+            ratio, more_accepted, more = pools.pop()
+            accepted, count = accepted + more_accepted, count + more
+        pools.append((ratio, accepted, count))
+    return [ratio for ratio, _, _ in pools[1:]], [accepted / count for _, accepted, count in pools]
