@@ -174,8 +174,9 @@ def take_in(log: DataFrame, kinds: Kinds = ALL_KINDS, carry: tuple[str, ...] = (
     )
     unpacked = F.posexplode_outer(F.when(~has_problems(), wire.message_mutations(kinds)))
     kept_if_rejected = (F.when(has_problems(), F.col(name)).alias(name) for name in _EVIDENCE)
+    made_at = wire.field("@opprettet") if SNAPSHOT in kinds else F.expr("string(NULL)")
     is_snapshot = (F.col("kind") == SNAPSHOT) & ~has_problems()
-    snapshot_at = F.when(is_snapshot, local_time(wire.field("@opprettet"))).alias("snapshot_at")
+    snapshot_at = F.when(is_snapshot, local_time(made_at)).alias("snapshot_at")
     rows = _mutation_rows(checked, unpacked, snapshot_at, *kept_if_rejected, *map(F.col, carry))
     return Intake(log, kinds, *materialize_measured(rows.drop("payload"), "max(seq)"), carry)
 
