@@ -109,7 +109,7 @@ class Inputs(Namespace):
         return StreamSettings(self.checkpoint, self.interval)
 
     def run_stream(self, start: Callable[..., StreamingQuery], *others: DataFrame) -> None:
-        limits = {"maxOffsetsPerTrigger": self.batch_records, "maxBytesPerTrigger": self.batch_bytes}
+        limits = dict(maxOffsetsPerTrigger=self.batch_records, maxBytesPerTrigger=self.batch_bytes)
         options = {name: limit for name, limit in limits.items() if limit}
         source = replace(_endpoint(self.log, self.log_format), options=options)
         log = read_events(self.spark, source, streaming=True)

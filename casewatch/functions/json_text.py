@@ -1,8 +1,8 @@
 """Strict reading of untrusted JSON with ``from_json``.
 
-``from_json`` has three blind spots. It stops after the first value, so trailing text goes unnoticed;
-a field read as text looks the same for the array ``[]`` and the string ``"[]"``; and a decimal
-number read as text has been through a double. The helpers here close them without leaving the JVM.
+``from_json`` has three blind spots. It stops after the first value, so trailing text goes
+unnoticed; a field read as text looks the same for the array ``[]`` and the string ``"[]"``; and a
+decimal read as text has been through a double. The helpers here close them without leaving the JVM.
 
 Against the first, a *seal* is put after the text: a field that holds the text's own hash. The
 parser finds it in its proper place only if nothing is missing from the text or left over.

@@ -25,7 +25,8 @@ def train(new_cases: DataFrame, model_path: str) -> None:
     (rate,) = write_table(overall, f"{model_path}/overall").first()
     state_rate = f"({discards} + {_PRIOR_CASES * rate}D) / (count(*) + {_PRIOR_CASES})"
     states = new_cases.groupBy("first_state").agg(F.expr(f"{state_rate} AS state_rate"))
-    expecting = lookup_stored(new_cases, write_table(states, f"{model_path}/states"), ["first_state"])
+    states = write_table(states, f"{model_path}/states")
+    expecting = lookup_stored(new_cases, states, ["first_state"])
     others = f"{_PRIOR_DISCARDS * (1 - rate) / rate}D"
     factor = f"""
         ({discards} + {_PRIOR_DISCARDS}) / (sum(state_rate) + {_PRIOR_DISCARDS})

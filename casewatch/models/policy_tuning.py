@@ -44,6 +44,7 @@ def schedule_outcomes(trials: DataFrame, periods: Periods) -> DataFrame:
         .when(entered < holdout_from, "validation")
         .otherwise("holdout")
     )
+    waited = clock.micros_between(entered, F.least("ended_at", horizon))
     stays = (
         trials.dropna(subset=[name for name in trials.columns if name != "ended_at"])
         .select(
@@ -52,7 +53,7 @@ def schedule_outcomes(trials: DataFrame, periods: Periods) -> DataFrame:
             *_SCHEDULE,
             period.alias("period"),
             F.size(F.filter("sent_at", lambda sent_at: sent_at < horizon)).alias("reminders"),
-            (clock.micros_between(entered, F.least("ended_at", horizon)) / clock.HOUR).alias("wait"),
+            (waited / clock.HOUR).alias("wait"),
         )
         .where("wait >= 0")
         .distinct()
@@ -106,7 +107,7 @@ def tune_policies(trials: DataFrame, periods: Periods, min_stays: int = 20) -> D
 
 
 def with_savings(proposals: DataFrame, entries: DataFrame, reminders: DataFrame) -> DataFrame:
-    """Add each state's ``live_stays`` and ``sent_reminders``, and the ``reminders_saved`` of those."""
+    """Add each state's ``live_stays``, its ``sent_reminders``, and the ``reminders_saved``."""
     stays = entries.groupBy("state").agg(F.expr("count(*) AS live_stays"))
     sent = reminders.groupBy("state").agg(F.expr("count(DISTINCT reminder_id) AS sent_reminders"))
     saved = "sent_reminders * (1 - coalesce(validation_reminders_ratio, 1))"

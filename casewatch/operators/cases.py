@@ -74,7 +74,7 @@ def apply_effects(cases: DataFrame, effects: DataFrame, rules: Rules) -> DataFra
 
 
 def replay(cases: DataFrame, mutations: DataFrame, rules: Rules) -> DataFrame:
-    """``apply_effects`` for materialized mutations that hold all they need, such as compacted ones."""
+    """``apply_effects`` for materialized mutations with payloads, such as compacted ones."""
     return apply_effects(cases, net_effects(mutations), rules)
 
 

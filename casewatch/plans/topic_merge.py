@@ -51,8 +51,8 @@ def _last_offsets_by_week(records: DataFrame) -> dict[date, dict[int, int]]:
     A record waits for all those before it, so a week ends at the first one of any later week.
     """
     week = clock.week_of(clock.wall_clock("arrived_at"))
-    spans = records.groupBy(week, "topic_partition").agg(F.min("topic_offset"), F.max("topic_offset"))
-    spans = sorted(spans.collect(), reverse=True)
+    ends = F.min("topic_offset"), F.max("topic_offset")
+    spans = sorted(records.groupBy(week, "topic_partition").agg(*ends).collect(), reverse=True)
     limits = {partition: last for _, partition, _, last in sorted(spans, key=lambda span: span[3])}
     weeks = defaultdict(dict)
     for monday, partition, first, _ in spans:
@@ -68,8 +68,8 @@ def _merge(run: Transaction, site: Locations, records: DataFrame, rules: Rules)
     merged = merge_effects(without_payloads(touched), effects_of(intake), rules)
     altered = run.patch(CASES, merged.where("outcome <> 'kept'"), is_removed())
     partitions = intake.mutations.selectExpr("seq AS source_seq", "topic_partition").distinct()
-    origins = altered.select("case_id", "source_seq", "outcome").join(partitions, "source_seq", "left")
-    run.patch(CASE_PARTITIONS, origins, is_removed())
+    origins = altered.select("case_id", "source_seq", "outcome")
+    run.patch(CASE_PARTITIONS, origins.join(partitions, "source_seq", "left"), is_removed())
 
     taken, rejected = (rows.select(*TOPIC_RECORDS.key) for rows in (intake.log, intake.rejected))
     tallied = (

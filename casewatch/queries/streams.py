@@ -36,7 +36,7 @@ def run_case_service(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_all_handlers(
     spark: SparkSession, data_dir: str, idle: timedelta = IDLE_PERIOD
 ) -> DataFrame:
-    """Every case and person after one stream has applied messages and replies, and reminded both."""
+    """Every case and person after one stream has applied messages and replies, and reminded."""
     data = Dataset(spark, data_dir)
     site, log = data.new_site(CASES, PERSONS), _log(data)
     service = handlers.AllHandlers(site, data.case_rules(), idle)

@@ -123,8 +123,9 @@ def message_field_census(log: DataFrame) -> DataFrame:
         .agg(F.expr("sum(messages) AS messages"), F.expr("min(first_seq) AS first_seq"))
     )
     totals = counted.where("field_name IS NULL").selectExpr("event_name", "messages AS total")
+    fields = counted.where("field_name IS NOT NULL")
     return (
-        lookup(counted.where("field_name IS NOT NULL"), totals, ["event_name"], rows_are_stored=True)
+        lookup(fields, totals, ["event_name"], rows_are_stored=True)
         .withColumn("share", F.col("messages") / F.col("total"))
         .select("event_name", "field_name", "json_type", "messages", "share", "first_seq")
     )

@@ -52,7 +52,7 @@ def read_buckets(spark: SparkSession, table: Table, path: str) -> DataFrame:
 
 
 def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of a bucketed table with these keys. Only the keys are shuffled; nothing is sorted."""
+    """The rows of a bucketed table with these keys. The table is neither shuffled nor sorted."""
     return rows.join(keys.distinct().hint("shuffle_hash"), keys.columns, "left_semi")
 
 

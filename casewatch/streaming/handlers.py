@@ -91,7 +91,8 @@ class AllHandlers:
         written = run.patch(CASES, altered, cases.is_removed())
         publish_events(run, self.site, written.where("reminded"), CASE_REMINDER)
         replaced = written.where("outcome <> 'kept' OR feedback_id IS NOT NULL")
-        run.patch(CORRECTED_CASES, replaced.select(*CORRECTED_CASES.columns), F.isnull("feedback_id"))
+        origins = replaced.select(*CORRECTED_CASES.columns)
+        run.patch(CORRECTED_CASES, origins, removed=F.isnull("feedback_id"))
 
     def _store_persons(self, run: Transaction, changes: DataFrame, now: datetime) -> None:
         persons = run.read_by_key(PERSONS)

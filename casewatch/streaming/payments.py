@@ -58,8 +58,8 @@ def start_payment_backlog(
         before = materialize(having_keys(statuses, narrow.select("payment_id")))
         merged = apply_payment_changes(before, narrow)
         moved = run.patch(PAYMENT_STATUSES, merged.where("change_id IS NOT NULL"))
-        left = before.join(moved, "payment_id", "left_semi")
-        _write_counts(run, run.read(PAYMENT_DAYS).union(_counted(moved, 1).union(_counted(left, -1))))
+        leaving = _counted(before.join(moved, "payment_id", "left_semi"), -1)
+        _write_counts(run, run.read(PAYMENT_DAYS).union(leaving).union(_counted(moved, 1)))
 
     return start_committing(changes, site.store, step, settings)
 

@@ -57,10 +57,11 @@ def start_idle_reminders(
             activity_spells(known, activity, idle)
             .withColumn("is_armed", F.expr("(reminded_micros >= last_micros) IS NOT TRUE"))
             .withColumn("ends_now", F.expr(f"is_armed AND last_micros < {quiet_before}"))
+            .withColumn("waits", F.expr("is_armed AND NOT ends_now"))
             .groupBy("person_id")
             .agg(
                 F.expr(f"collect_list({spell}) AS spells"),
-                F.expr("min(if(is_armed AND NOT ends_now, last_micros, NULL)) AS quiet_since_micros"),
+                F.expr("min(if(waits, last_micros, NULL)) AS quiet_since_micros"),
                 F.expr("collect_list(if(ends_now, last_micros, NULL)) AS ended"),
             )
         )

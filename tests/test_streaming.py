@@ -126,7 +126,7 @@ def test_routing_survives_a_crash(spark, site, log, resume, moment):
         resume(partial(messages.start_routing, site), log.stream)
     resume(partial(messages.start_routing, site), log.stream)
     feeds = messages.accepted_feed(site), site.rejected(messages.ROUTED)
-    assert [sorted(row.seq for row in feed.read(spark).collect()) for feed in feeds] == [[0, 2], [1]]
+    assert [sorted(r.seq for r in feed.read(spark).collect()) for feed in feeds] == [[0, 2], [1]]
 
 
 @either_side

@@ -34,7 +34,7 @@ def test_a_lagging_partition_is_applied_once(spark, site, rules, moment):
     assert (rejected.topic_partition, rejected.topic_offset, len(rejected.problems)) == (1, 5, 1)
 
 
-def test_a_stream_orders_partitions_by_time_and_hands_over_its_offsets(spark, site, rules, tmp_path):
+def test_a_stream_orders_partitions_by_time_and_shares_its_offsets(spark, site, rules, tmp_path):
     records = [
         record(0, 1000, b.change("discarded")),
         record(0, 1001, b.change("kept")),
