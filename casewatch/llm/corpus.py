@@ -51,9 +51,9 @@ def with_findings(docs: DataFrame, findings: DataFrame, **more_keys: Column) ->
     keys, found = {**document_key(), **more_keys}, unused_name()
     renamed = findings.toDF(*(f"{found}_{name}" for name in findings.columns))
     matches = [value == F.col(f"{found}_{name}") for name, value in keys.items()]
-    joined = docs.join(F.broadcast(renamed) if fits_broadcast(findings) else renamed, matches, "left")
+    sent = F.broadcast(renamed) if fits_broadcast(findings) else renamed
     added = {name: F.col(f"{found}_{name}") for name in findings.columns if name not in keys}
-    return joined.withColumns(added).drop(*renamed.columns)
+    return docs.join(sent, matches, "left").withColumns(added).drop(*renamed.columns)
 
 
 def with_computed(

@@ -53,7 +53,8 @@ def spanning_links(fingerprints: DataFrame, radius: int, bucket_size: int) -> Da
             break
         rows = corpus.settle(lookup_stored(rows, crowded, ["bucket"], "left_semi"))
         masks = [mask for (mask,) in rows.select("mask").distinct().collect()]
-    buckets = corpus.union(settled).groupBy("bucket").agg(F.collect_set("fingerprint").alias("held"))
+    members = F.collect_set("fingerprint").alias("held")
+    buckets = corpus.union(settled).groupBy("bucket").agg(members)
 
     def link(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         yield np.hstack([_link_bucket(held.values.to_numpy(), radius) for held in batch["held"]])

@@ -120,7 +120,8 @@ class BenchmarkIndex:
 
     def _confirmed_overlap(self, passages: Passages, passage: int, query: int) -> float | None:
         words = self._queries["words"][query].values.to_numpy().tolist()
-        common = longest_common_subsequence(words, passages.around(passage, _STRIDE, _STRIDE).tolist())
+        nearby = passages.around(passage, _STRIDE, _STRIDE).tolist()
+        common = longest_common_subsequence(words, nearby)
         overlap = common / len(words)
         if common < _MIN_COMMON_WORDS or overlap < self._thresholds.overlap_with_answer:
             return None

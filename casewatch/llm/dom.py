@@ -121,7 +121,8 @@ class _TreeBuilder(HTMLParser):
             if text := " ".join("".join(self._pieces).split()):
                 # A separator between two links, such as " | ", is no running text either.
                 linked = min(sum(self._links) + 3 * len(self._links[1:]), len(text))
-                self.nodes.append(Node(self._open[-1][1], TEXT, "", "", text, linked, len(self._links)))
+                links = {"linked_chars": linked, "n_links": len(self._links)}
+                self.nodes.append(Node(self._open[-1][1], TEXT, text=text, **links))
             self._pieces, self._links = [], []
 
     def _break_line(self, ends_block: bool) -> None:

@@ -95,7 +95,7 @@ def build_tree(text: bytes) -> Node:
 
 
 def compare(old: Node, new: Node) -> tuple[float, list[Span], list[Span]]:
-    """The ``likeness`` of two texts, the byte spans ``removed`` from one and ``added`` to the other.
+    """The ``likeness`` of two texts, and the byte spans that were ``removed`` and ``added``.
 
     Equal nodes cancel, level by level, and only the branches that are left are opened. Likeness is
     the share of both texts' bytes that cancelled, and 1 for two empty texts. Text that only moved

@@ -182,7 +182,8 @@ class _Outline:
         for_layout = {table for cell, table in tables.items() if self.blocks[cell] > 1}
         for cell, table in tables.items():
             if table in for_layout:
-                nodes[cell] = replace(nodes[cell], tag="div", classes=nodes[cell].classes or str(cell))
+                # A class of its own keeps a cell from being taken for one paragraph of several.
+                nodes[cell] = replace(nodes[cell], tag="div", classes=f"cell-{cell}")
 
     def _rank_headings(self, title: str) -> dict[int, float]:
         """The blocks that might be the headline, and how much they look it."""

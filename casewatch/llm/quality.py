@@ -137,7 +137,8 @@ def fit_quality_model(
     def examples(texts: list[bytes]) -> Iterator[tuple]:
         for tokens in (Tokens(texts[chunk]) for chunk in chunks(texts)):
             posteriors = labels.posterior(np.array(vote(tokens))).tolist()
-            yield from ((p, *bag) for p, bag in zip(posteriors, tokens.bags().by_row(), strict=True))
+            for posterior, bag in zip(posteriors, tokens.bags().by_row(), strict=True):
+                yield posterior, *bag
 
     sample = corpus.thin_out(texts, max_examples / max(sum(tally["count"]), 1), corpus.KEY)
     labelled = corpus.with_computed(sample, examples, [F.col("text")], f"good double, {BAG_DDL}")

@@ -65,7 +65,7 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document keeps when the lines found in ten or more documents are dropped."""
     cleaned = line_dedup.dedup_lines(read(spark, data_dir, "documents"))
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    return cleaned.selectExpr("doc_id", "n_lines", "n_dropped", "sha2(text, 256) AS kept_sha256")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

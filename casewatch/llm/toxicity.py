@@ -1,4 +1,4 @@
-"""Toxicity from bags of subwords (Joulin and others, "Bag of tricks for text classification", 2016).
+"""Toxicity from bags of subwords (Joulin, Grave, Bojanowski and Mikolov, 2016).
 
 A word stands for itself and its character n-grams. Each of those has a vector, a text's vectors
 are averaged over its words, and a linear softmax reads the average. Vectors and softmax are trained
@@ -151,7 +151,9 @@ def _bags(texts: list[bytes], vocabulary: np.ndarray) -> Bags:
     return Bags.averaged(owners[known], entries[known], words.counts + _PADDING_WORDS)
 
 
-def _softmax(bags: Bags, embeddings: np.ndarray, output: np.ndarray, bias: np.ndarray) -> np.ndarray:
+def _softmax(
+    bags: Bags, embeddings: np.ndarray, output: np.ndarray, bias: np.ndarray
+) -> np.ndarray:
     """The class probabilities. Both layers are linear, so they are multiplied out first."""
     logits = np.stack([bags.times(weights) for weights in (embeddings @ output).T], axis=1) + bias
     return np.exp(logits - np.logaddexp.reduce(logits, axis=1, keepdims=True))

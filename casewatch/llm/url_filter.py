@@ -37,7 +37,7 @@ class Rule:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """The two character models, and the ``chances`` of acceptance between ``cuts`` of their ratio."""
+    """The character models, and the ``chances`` of acceptance between ``cuts`` of their ratio."""
 
     characters: markov.MarkovPair
     cuts: Sequence[float]

@@ -34,7 +34,8 @@ def test_common_subsequence_equals_the_plain_table(first, second):
 def test_space_captures_what_an_exact_decomposition_does(spark):
     draws = np.random.default_rng(0)
     terms = draws.integers(1, 40, (400, PASSAGE_WORDS)) + 30 * draws.integers(0, 20, (400, 1))
-    table = small_table(spark, [(row, 1.0) for row in terms.tolist()], "terms array<int>, weight double")
+    rows = [(row, 1.0) for row in terms.tolist()]
+    table = small_table(spark, rows, "terms array<int>, weight double")
     idf = np.ones(N_TERMS, np.float32)
     space = fit_latent_space(table.repartition(3), idf, np.arange(1, 610), rank=20)
     exact = np.linalg.svdvals([np.bincount(row, minlength=610) for row in terms])[:20]
@@ -67,7 +68,8 @@ def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
 
 def test_odd_rows_and_items(spark):
     ending, opening = prose(8, 60_000)[-200:], prose(1)[:150]
-    items = [(1, ending), (2, opening), (2, opening), (None, prose(9)), (3, None), (4, ""), (5, "ka")]
+    items = [(1, ending), (2, opening), (2, opening), (None, prose(9))]
+    items += [(3, None), (4, ""), (5, "ka")]
     rows = rows_of(find_leaks(odd_documents(spark), small_table(spark, items, BENCHMARK)))
     leaks = {row["doc_id"]: row["item_ids"] for row in rows if row["contaminated"]}
     assert len(rows) == 12 and leaks == {1: [2], 2: [2], 8: [1], None: []}

@@ -25,15 +25,15 @@ LAYOUTS = [
     <article><header><h1>The headline</h1></header>{BODY}<aside><p>{OTHER}</aside>
     <footer>Posted in news</footer></article><section id="comments"><h2>3 comments</h2>
     {f"<article><b>Kim</b><p>{OTHER}<p>{OTHER}</article>" * 9}</section></main><footer>{OTHER}""",
-    f"""<form id="all"><div id="topBar">{MENU}</div><div class="wrap with-sidebar"><div id="primary">
-    <h1>The headline</h1><div class="adSlot"><p>{OTHER}</p></div>{BODY}</div>
+    f"""<form id="all"><div id="topBar">{MENU}</div><div class="wrap with-sidebar">
+    <div id="primary"><h1>The headline</h1><div class="adSlot"><p>{OTHER}</p></div>{BODY}</div>
     <div id="sideBar"><p>{OTHER}</p></div></div><div id="foot">{OTHER}</div></form>""",
     f"""<table><tr><td colspan=2>{MENU}<tr><td>{MENU}<br>{MENU}<td><h1>The headline</h1>{BODY}
     <tr><td>&copy; 2020 Somebody. All rights reserved.</table>""",
     f"""<div class="q1">{MENU}</div><div class="q2">We use cookies to improve this site.</div>
     <div class="q3"><div class="q4"><h1>The headline</h1><div class="q5">{BODY}</div></div>
-    <div class="q6">{f'<div class="q7"><div>Kim, 2 days ago</div><p>{OTHER}</p></div>' * 4}</div></div>
-    <div class="q8"><p>{SECOND} Imprint.</p></div>""",
+    <div class="q6">{f'<div class="q7"><div>Kim, 2 days ago</div><p>{OTHER}</p></div>' * 4}</div>
+    </div><div class="q8"><p>{SECOND} Imprint.</p></div>""",
     f"<div>{MENU}</div><h1>The headline</h1>{BODY}<div>{MENU}<p>&copy; Somebody</div>",
     f"""<main><h1>The headline</h1><section><p>{FIRST}</p></section><div class="ad">{OTHER}</div>
     <section><h2>More</h2><ul><li>Short item</ul><p>{SECOND}</section>
@@ -103,8 +103,8 @@ def test_every_given_page_yields_its_article(spark, model, data_dirs):
 
 def test_the_labels_decide_what_is_content(spark):
     page = f"<article><h1>Title</h1><p>{FIRST}</article><div class='comments'><p>{OTHER}</div>"
-    comments = fit_content_model(small_table(spark, [(page, OTHER)] * 5, "html string, text string"))
-    assert extracted(spark, comments, [page]) == [OTHER]
+    comments = small_table(spark, [(page, OTHER)] * 5, "html string, text string")
+    assert extracted(spark, fit_content_model(comments), [page]) == [OTHER]
 
 
 def test_odd_pages(spark, model):

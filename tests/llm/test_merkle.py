@@ -16,7 +16,8 @@ TEXTS = st.text("ab. !#\n\ré", max_size=40).map(str.encode)
 @given(TEXTS, TEXTS)
 def test_roots_test_equality_and_the_rest_of_the_bytes_match(old, new):
     def outside(text, spans):
-        return sorted(byte for at, byte in enumerate(text) if not any(a <= at < b for a, b in spans))
+        inside = {at for start, end in spans for at in range(start, end)}
+        return sorted(byte for at, byte in enumerate(text) if at not in inside)
 
     likeness, removed, added = compare(build_tree(old), build_tree(new))
     assert (build_tree(old)[0] == build_tree(new)[0]) == (old == new)

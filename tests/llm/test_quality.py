@@ -24,14 +24,16 @@ def test_accuracies_are_recovered_from_votes_alone():
 
 def test_agrees_with_labels_that_it_never_saw(spark, data_dirs):
     folder = data_dirs["sf0.01"]
-    scored = queries.quality_scores(spark, folder).join(queries.read(spark, folder, "labels"), "doc_id")
-    kept = dict(scored.selectExpr("quality", "int(keep) AS keep").groupBy("quality").avg("keep").collect())
+    scored = queries.quality_scores(spark, folder).selectExpr("doc_id", "int(keep) AS keep")
+    labelled = scored.join(queries.read(spark, folder, "labels"), "doc_id")
+    kept = dict(labelled.groupBy("quality").avg("keep").collect())
     assert kept[1] > 0.99 and kept[0] < 0.05
 
 
 def test_a_clean_corpus_loses_nothing(spark):
     docs = documents(spark, [prose(number, 1 + number) for number in range(300)])
-    assert score_quality(docs, fit_quality_model(docs, max_examples=100)).where("NOT keep").isEmpty()
+    model = fit_quality_model(docs, max_examples=100)
+    assert score_quality(docs, model).where("NOT keep").isEmpty()
 
 
 def test_odd_rows(spark):

@@ -37,7 +37,8 @@ def test_held_out_documents_are_told_apart(spark, data_dirs):
 def test_odd_rows_and_labels(spark):
     docs = odd_documents(spark)
     labels = [(1, 1), (1, 1), (2, 0), (3, 0), (4, 0), (5, None), (None, 1), (7, 5), (8, 0), (99, 1)]
-    rows = rows_of(score_toxicity(docs, fit_toxicity_model(docs, small_table(spark, labels, LABELS))))
+    model = fit_toxicity_model(docs, small_table(spark, labels, LABELS))
+    rows = rows_of(score_toxicity(docs, model))
     assert len(rows) == 12 and all(0 <= row["score"] <= 1 for row in rows)
     assert {row["doc_id"] for row in rows if row["predicted"]} == {1, 2}
 

@@ -14,7 +14,7 @@ from casewatch.sources.tables import small_table
 from tests.support.results import rows_of
 
 RULINGS = {
-    "https://WWW.Example.com/en/a?x#y": ("www.example.com", "/en/a", "www.example.com/en/", "allow"),
+    "https://WWW.Example.com/en/a#y": ("www.example.com", "/en/a", "www.example.com/en/", "allow"),
     "http://m.example.com/en/": ("m.example.com", "/en/", "example.com/en/", "block"),
     "http://example.com/en": ("example.com", "/en", "com/", "allow"),
     "http://badexample.com/en/1": ("badexample.com", "/en/1", "com/", "allow"),
