@@ -6,11 +6,14 @@ null, columns beyond those of a document are left out, and no documents in give
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewatch.llm import corpus, decontamination, line_dedup, mixing, quality, simhash
 from casewatch.llm.queries import SOURCE_WEIGHTS, read
+from casewatch.session import build_session
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -60,3 +63,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = corpus.settle(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("--data", required=True, help="folder with the documents and the benchmark")
+    parser.add_argument("--output", required=True, help="folder to write")
+    given = parser.parse_args()
+    run(build_session(), given.data).write.parquet(given.output)
+
+
+if __name__ == "__main__":
+    main()
