@@ -6,8 +6,8 @@ with one anchor form a fragment. Equal strings have equal anchors, so:
 
 1. A fragment whose anchor occurs only once holds no repeat, and is never moved.
 2. Equal fragments are indexed once, by their first copy. All the later ones are repeats.
-3. The others are dealt out by anchor, and each share gets a Burrows-Wheeler transform with common
-   prefixes (``bwt``). Neighbours there that share enough bytes are the repeats.
+3. Those whose anchor still repeats are dealt out by it, and each share gets a Burrows-Wheeler
+   transform with common prefixes (``bwt``). Neighbours there that share enough bytes are repeats.
 4. Fragments whose anchor is too common for one task are divided again by longer anchors.
 
 Hashes only route the fragments. What is removed follows from comparing bytes.
@@ -59,7 +59,7 @@ def _repeated_spans(docs: DataFrame, min_bytes: int, limit: int) -> Iterator[Dat
     pieces = corpus.keyed(docs, start=F.lit(0), text=corpus.text_bytes())
     for anchor_bytes in (min_bytes // 3, 2 * min_bytes // 3, min_bytes):
         fragments = corpus.settle(_suspect_fragments(pieces, anchor_bytes, min_bytes))
-        first_copy = F.min(F.struct(*_PLACE, "end")).alias("first")
+        first_copy = F.min(F.struct(*_PLACE, "end", "occurrences")).alias("first")
         originals = corpus.settle(
             fragments.groupBy("anchor", "text").agg(first_copy).select("anchor", "text", "first.*")
         )
@@ -85,9 +85,9 @@ def _suspect_fragments(pieces: DataFrame, anchor_bytes: int, min_bytes: int) ->
     suspects = lookup(
         described, repeated, ["anchor"], "left_semi", table_is_stored=True, rows_are_stored=True
     )
-    cuts = F.sort_array(F.collect_set(F.struct("skip", "length", "anchor"))).alias("cuts")
-    wanted = corpus.settle(suspects.groupBy(*_PLACE).agg(cuts))
-    ddl = f"{_SPAN_DDL}, anchor bigint, text binary"
+    cuts = F.sort_array(F.collect_set(F.struct("skip", "length", "anchor", "occurrences")))
+    wanted = corpus.settle(suspects.groupBy(*_PLACE).agg(cuts.alias("cuts")))
+    ddl = f"{_SPAN_DDL}, anchor bigint, occurrences int, text binary"
     return corpus.map_batches(pieces.join(wanted, _PLACE), _cut_fragments, ddl)
 
 
@@ -132,20 +132,22 @@ def _least_positions(hashes: np.ndarray, width: int) -> np.ndarray:
 
 def _cut_fragments(batch: pa.RecordBatch) -> Iterator[list]:
     texts, rows = batch["text"].to_pylist(), batch["cuts"].value_parent_indices().to_numpy()
-    skips, lengths, anchors = (field.to_numpy() for field in batch["cuts"].flatten().flatten())
+    skips, lengths, *anchors = (field.to_numpy() for field in batch["cuts"].flatten().flatten())
     cuts = zip(rows.tolist(), skips.tolist(), lengths.tolist(), strict=True)
     fragments = [texts[row][skip : skip + length] for row, skip, length in cuts]
     starts = batch["start"].to_numpy()[rows] + skips
-    yield [*batch.select(KEY).take(rows).columns, starts, starts + lengths, anchors, fragments]
+    yield [*batch.select(KEY).take(rows).columns, starts, starts + lengths, *anchors, fragments]
 
 
 def _search(fragments: DataFrame, min_bytes: int) -> DataFrame:
     """The repeats among fragments. A batch holds whole anchors and is indexed on its own."""
     spark = fragments.sparkSession
     folder_uri = quote(Files(spark).absolute(shared_folder(spark)), safe=":/@")
-    anchors = fragments.groupBy("anchor").agg(F.collect_list(F.struct(*_PLACE, "text")).alias("all"))
+    members = F.collect_list(F.struct(*_PLACE, "text")).alias("all")
+    anchors = fragments.groupBy("anchor").agg(members, F.sum("occurrences").alias("occurrences"))
+    repeating = anchors.where("occurrences > 1").select("all")
     search = partial(_repeats_in_batch, min_bytes=min_bytes, folder_uri=folder_uri)
-    return corpus.settle(corpus.map_batches(anchors.select("all"), search, _SPAN_DDL))
+    return corpus.settle(corpus.map_batches(repeating, search, _SPAN_DDL))
 
 
 def _repeats_in_batch(batch: pa.RecordBatch, min_bytes: int, folder_uri: str) -> Iterator[list]:
