@@ -7,7 +7,7 @@ back by ``KEY``. The caller's other columns never enter that work, so their name
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from functools import reduce
+from functools import reduce, wraps
 from uuid import uuid4
 
 import pyarrow as pa
@@ -17,7 +17,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from casewatch.operators.skew import fits_broadcast
-from casewatch.sources.scratch import materialize
+from casewatch.sources.scratch import scratch_path, scratch_scope
+from casewatch.sources.tables import write_table
 
 KEY = ("id", "variant")
 KEY_DDL = "id bigint, variant int"
@@ -91,21 +92,33 @@ def map_partitions(rows: DataFrame, function: Callable, ddl: str) -> DataFrame:
     return rows.mapInArrow(function, ddl)
 
 
-def settle(rows: DataFrame) -> DataFrame:
+def settle(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write rows to the shared folder and free the shuffle files that produced them.
 
     Spark would keep those until a garbage collection, and here they can be as large as the corpus.
     """
-    conf = rows.sparkSession.conf
+    conf, path = rows.sparkSession.conf, path or scratch_path(rows.sparkSession)
     if conf.get(_SHUFFLE_CLEANUP_SETTING, None) is not None:
-        return materialize(rows)
+        return write_table(rows, path)
     conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
-        return materialize(rows)
+        return write_table(rows, path)
     finally:
         conf.unset(_SHUFFLE_CLEANUP_SETTING)
 
 
+def settled(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a step ``settle`` its result and remove the tables that it wrote on the way."""
+
+    @wraps(step)
+    def run(rows: DataFrame, *arguments: object) -> DataFrame:
+        path = scratch_path(rows.sparkSession)
+        with scratch_scope(rows.sparkSession):
+            return settle(step(rows, *arguments), path)
+
+    return run
+
+
 def thin_out(rows: DataFrame, share: float, by: Sequence[str]) -> DataFrame:
     """About ``share`` of the rows, chosen by a hash that is added as ``draw``."""
     drawn = rows.withColumn("draw", F.pmod(F.xxhash64(*by), F.lit(_DRAWS)))

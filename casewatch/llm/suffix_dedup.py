@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from casewatch.llm import bwt, corpus
 from casewatch.llm.arrays import CHUNK_SIZE, RollingHash, run_starts
 from casewatch.llm.corpus import KEY, KEY_DDL
-from casewatch.operators.skew import lookup
+from casewatch.operators.skew import HotKeys, lookup
 from casewatch.sources.files import Files
 from casewatch.sources.scratch import shared_folder
 
@@ -48,17 +48,21 @@ def remove_repeats(
     and don't repeat each other. ``fragments_per_anchor`` bounds a task, not the result.
     """
     corpus.require({"3 <= min_bytes <= 16000": 3 <= min_bytes <= 16000})
-    spans = corpus.union(_repeated_spans(docs, min_bytes, fragments_per_anchor))
-    marked = corpus.with_findings(docs, corpus.settle(_merge_spans(spans)))
+    marked = corpus.with_findings(docs, _removed_spans(docs, min_bytes, fragments_per_anchor))
     marked = marked.withColumn("removed", F.coalesce("removed", F.array()))
     inputs = [corpus.text_bytes(), F.col("removed.start"), F.col("removed.end")]
     return corpus.with_computed(marked, _without_spans, inputs, "kept binary")
 
 
+@corpus.settled
+def _removed_spans(docs: DataFrame, min_bytes: int, limit: int) -> DataFrame:
+    return _merge_spans(corpus.union(_repeated_spans(docs, min_bytes, limit)))
+
+
 def _repeated_spans(docs: DataFrame, min_bytes: int, limit: int) -> Iterator[DataFrame]:
     pieces = corpus.keyed(docs, start=F.lit(0), text=corpus.text_bytes())
     for anchor_bytes in (min_bytes // 3, 2 * min_bytes // 3, min_bytes):
-        fragments = corpus.settle(_suspect_fragments(pieces, anchor_bytes, min_bytes))
+        fragments = _suspect_fragments(pieces, anchor_bytes, min_bytes)
         first_copy = F.min(F.struct(*_PLACE, "end", "occurrences")).alias("first")
         originals = corpus.settle(
             fragments.groupBy("anchor", "text").agg(first_copy).select("anchor", "text", "first.*")
@@ -75,15 +79,20 @@ def _repeated_spans(docs: DataFrame, min_bytes: int, limit: int) -> Iterator[Dat
         pieces = divide("left_semi").select(*_PLACE, "text")
 
 
+@corpus.settled
 def _suspect_fragments(pieces: DataFrame, anchor_bytes: int, min_bytes: int) -> DataFrame:
     """The fragments of the pieces whose anchor occurs more than once, with their ``text``."""
     describe = partial(_describe_fragments, anchor_bytes=anchor_bytes, min_bytes=min_bytes)
     ddl = f"{KEY_DDL}, start int, skip int, length int, anchor bigint, occurrences int"
     described = corpus.settle(corpus.map_batches(pieces, describe, ddl))
-    counted = described.groupBy("anchor").agg(F.sum("occurrences").alias("occurrences"))
-    repeated = corpus.settle(counted.where("occurrences > 1").select("anchor"))
-    suspects = lookup(
-        described, repeated, ["anchor"], "left_semi", table_is_stored=True, rows_are_stored=True
+    # A hot anchor is known to repeat, so its fragments needn't meet to be counted.
+    is_hot = F.isnotnull("_cuts")
+    together = Window.partitionBy("anchor", F.when(is_hot, F.hash(*_PLACE, "skip")))
+    suspects = (
+        HotKeys(described, ["anchor"])
+        .attach(described)
+        .withColumn("repeats", is_hot | (F.sum("occurrences").over(together) > 1))
+        .where("repeats")
     )
     cuts = F.sort_array(F.collect_set(F.struct("skip", "length", "anchor", "occurrences")))
     wanted = corpus.settle(suspects.groupBy(*_PLACE).agg(cuts.alias("cuts")))
