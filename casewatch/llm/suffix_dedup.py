@@ -15,7 +15,7 @@ Hashes only route the fragments. What is removed follows from comparing bytes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from urllib.parse import quote
 
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casewatch.llm import bwt, corpus
-from casewatch.llm.arrays import CHUNK_SIZE, RollingHash, run_starts
+from casewatch.llm.arrays import CHUNK_SIZE, RollingHash, chunks, run_starts
 from casewatch.llm.corpus import KEY, KEY_DDL
 from casewatch.operators.skew import HotKeys, lookup
 from casewatch.sources.files import Files
@@ -101,32 +101,39 @@ def _suspect_fragments(pieces: DataFrame, anchor_bytes: int, min_bytes: int) ->
 
 
 def _describe_fragments(batch: pa.RecordBatch, anchor_bytes: int, min_bytes: int) -> Iterator[list]:
-    texts = batch["text"].to_pylist()
-    joined = np.frombuffer(b"".join(texts), np.uint8)
-    bounds = np.cumsum([0, *map(len, texts)])
+    """Long texts are read in overlapping parts, at offsets that depend on the text alone."""
+    parts = [
+        (row, skip, text[skip : skip + CHUNK_SIZE + min_bytes - 1])
+        for row, text in enumerate(batch["text"].to_pylist())
+        for skip in range(0, len(text) - min_bytes + 1, CHUNK_SIZE)
+    ]
+    for chunk in chunks([text for _, _, text in parts]):
+        rows, skips, texts = zip(*parts[chunk], strict=True)
+        part, starts, *described = _find_fragments(texts, anchor_bytes, min_bytes)
+        places = batch.select(_PLACE).take(np.take(rows, part)).columns
+        yield [*places, np.take(skips, part) + starts, *described]
+
+
+def _find_fragments(texts: Sequence[bytes], anchor_bytes: int, min_bytes: int) -> list[np.ndarray]:
+    """Each fragment's text, start, length and anchor, and how often it holds that anchor."""
+    joined, bounds = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
+    hashes = RollingHash(joined).spans(slice(-anchor_bytes), slice(anchor_bytes, None))
     choices = min_bytes - anchor_bytes + 1
-    for offset in range(0, len(joined) - min_bytes + 1, CHUNK_SIZE):
-        chunk = joined[offset : offset + CHUNK_SIZE + min_bytes - 1]
-        hashes = RollingHash(chunk).spans(slice(-anchor_bytes), slice(anchor_bytes, None))
-        chosen = _least_positions(hashes, choices)
-
-        # Runs of strings that choose the same position and lie wholly inside one text.
-        edges = np.concatenate([bounds, bounds - min_bytes + 1]) - offset
-        starts = np.union1d(run_starts(chosen), edges[(edges > 0) & (edges < len(chosen))])
-        ends = np.append(starts[1:], len(chosen))
-        rows = np.searchsorted(bounds, starts + offset, side="right") - 1
-        inside = starts + offset + min_bytes <= bounds[rows + 1]
-        if not inside.any():
-            continue
-        starts, ends, rows = starts[inside], ends[inside], rows[inside]
-        anchors, skips = hashes[chosen[starts]].view(np.int64), starts + offset - bounds[rows]
-
-        # Periodic text has an anchor in every period, so neighbours with equal anchors are joined.
-        first = run_starts(rows, anchors, skips // choices)
-        occurrences = np.diff(first, append=len(starts))
-        lengths = ends[first + occurrences - 1] - starts[first] + min_bytes - 1
-        places = batch.select(_PLACE).take(rows[first]).columns
-        yield [*places, skips[first], lengths, anchors[first], occurrences]
+    chosen = _least_positions(hashes, choices)
+
+    # Runs of strings that choose the same position and lie wholly inside one text.
+    starts = np.union1d(run_starts(chosen), [bounds[1:-1], bounds[1:-1] - min_bytes + 1])
+    ends = np.append(starts[1:], len(chosen))
+    owners = np.searchsorted(bounds, starts, side="right") - 1
+    inside = starts + min_bytes <= bounds[owners + 1]
+    starts, ends, owners = starts[inside], ends[inside], owners[inside]
+    anchors, skips = hashes[chosen[starts]].view(np.int64), starts - bounds[owners]
+
+    # Periodic text has an anchor in every period, so neighbours with equal anchors are joined.
+    first = run_starts(owners, anchors, skips // choices)
+    occurrences = np.diff(first, append=len(starts))
+    lengths = ends[first + occurrences - 1] - starts[first] + min_bytes - 1
+    return [owners[first], skips[first], lengths, anchors[first], occurrences]
 
 
 def _least_positions(hashes: np.ndarray, width: int) -> np.ndarray:

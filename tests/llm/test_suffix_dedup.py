@@ -8,6 +8,7 @@ import pytest
 
 from casewatch.llm import bwt
 from casewatch.llm.suffix_dedup import remove_repeats
+from casewatch.sources.tables import small_table
 from tests.llm import plain
 from tests.llm.made_up import by_id, documents, odd_documents, prose
 from tests.support.results import rows_of
@@ -68,5 +69,11 @@ def test_odd_rows(spark):
         assert outcome(row) == ((b"", [(0, len(whole))]) if row["doc_id"] == 2 else (whole, []))
 
 
+def test_equal_rows_with_a_long_text_do_not_repeat_each_other(spark):
+    long = (1, prose("long", 30_000))
+    docs = small_table(spark, [long, long], "doc_id bigint, text string").coalesce(1)
+    assert [row.removed for row in remove_repeats(docs).select("removed").collect()] == [[], []]
+
+
 def test_empty_table(spark):
     assert remove_repeats(documents(spark, [])).select("kept", "removed").collect() == []
