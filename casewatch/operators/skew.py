@@ -36,11 +36,11 @@ class HotKeys:
         n_rows = rows.count() if n_rows is None else n_rows
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         sample_size = max(_MIN_SLICES, _SLICES_PER_PARTITION * partitions) * _SAMPLES_PER_SLICE
-        self._key_hash = f"xxhash64({', '.join(keys)}) AS _key"
+        self._key_hash = F.expr(f"xxhash64({', '.join(keys)})")
         self._place = f"struct({', '.join(order)})"
         cuts = (
             rows.sample(min(1.0, sample_size / max(n_rows, 1)), seed=0)
-            .groupBy(F.expr(self._key_hash))
+            .groupBy(self._key_hash.alias("_key"))
             .agg(F.expr(f"sort_array(collect_list({self._place})) AS seen"))
             .where(f"size(seen) > {_SAMPLES_PER_SLICE}")
             .selectExpr(
@@ -51,9 +51,13 @@ class HotKeys:
         self._cuts, most_cuts = materialize_measured(cuts, "max(array_size(_cuts))")
         self.most_cuts = most_cuts or 0
 
+    def is_hot(self) -> Column:
+        """Whether the row's key is one of them. They are few enough to be listed in the plan."""
+        return self._key_hash.isin([key for (key,) in self._cuts.select("_key").collect()])
+
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add ``_cuts``, the ascending cut points of the row's key; null for an ordinary key."""
-        hashed = rows.selectExpr("*", self._key_hash)
+        hashed = rows.withColumn("_key", self._key_hash)
         return hashed.join(F.broadcast(self._cuts), "_key", "left").drop("_key")
 
     def slice(self, rows: DataFrame) -> DataFrame:
