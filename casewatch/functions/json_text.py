@@ -2,7 +2,7 @@
 
 ``from_json`` has three blind spots. It stops after the first value, so trailing text goes
 unnoticed; a field read as text looks the same for the array ``[]`` and the string ``"[]"``; and a
-decimal read as text has been through a double. The helpers here close them without leaving the JVM.
+decimal read as text has been through a double. The helpers here close them inside the JVM.
 
 Against the first, a *seal* is put after the text: a field that holds the text's own hash. The
 parser finds it in its proper place only if nothing is missing from the text or left over.
@@ -10,7 +10,7 @@ parser finds it in its proper place only if nothing is missing from the text or
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,6 +32,7 @@ _NEXT_DECIMAL = (
     r'(?s)\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!-0\b)-?\d++(?![.eE]))*+)'
     r"(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,\]}])"
 )
+_RESPELT_INSIDE = r'[:,\[](?:0[,\]}]|-?\d++\.|"-?Infinity)'
 
 
 def text_fields(names: Iterable[str]) -> str:
@@ -58,6 +59,31 @@ def object_fields(text: Column, names: Iterable[str]) -> Column:
     )
 
 
+def exact_fields(text: Column, names: Sequence[str], doubt: Callable[[Column], Column]) -> Column:
+    """``object_fields``, read a second time with protected numbers if ``doubt`` holds for them.
+
+    Protecting costs as much as parsing, and hardly any message needs it.
+    """
+
+    def attempt(fields: Column, protect: Column) -> Column:
+        source = F.when(protect, protect_numbers(text)).otherwise(text)
+        read = bind(source, lambda bound: object_fields(bound, names))
+        return F.when(~protect | doubt(fields), read).otherwise(fields)
+
+    unread = F.lit(None).cast(f"struct<{text_fields([*names, 'seal', BROKEN])}>")
+    return F.aggregate(F.expr("array(false, true)"), unread, attempt)
+
+
+def may_be_respelt(value: Column) -> Column:
+    """Whether a field that was read as text could have been a number with another spelling."""
+    return value.contains(".") | value.contains("Infinity") | (value == "0")
+
+
+def may_hold_respelt(value: Column) -> Column:
+    """``may_be_respelt`` for any number inside an array or object that was read as text."""
+    return value.rlike(_RESPELT_INSIDE)
+
+
 def protect_numbers(text: Column) -> Column:
     """Turn decimal numbers into marked strings, which parsing leaves as they are spelt."""
     return F.regexp_replace(text, _NEXT_DECIMAL, f'$1"{_NUMBER_MARK}$2"')

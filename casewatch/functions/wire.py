@@ -73,10 +73,17 @@ def might_be(kinds: Kinds) -> Column:
 @cache
 def top_level_fields(kinds: Kinds) -> Column:
     """The event name, the person and these kinds' other fields; null if unreadable."""
-    required = (name for kind in kinds for name in REQUIRED_FIELDS[kind])
-    names = dict.fromkeys(["@event_name", "fødselsnummer", *required])
-    protected = json_text.protect_numbers(F.col("msg_value"))
-    return bind(protected, lambda text: json_text.object_fields(text, names))
+    forms = {"fødselsnummer": TEXT}
+    for kind in kinds:
+        forms |= REQUIRED_FIELDS[kind]
+
+    def doubt(fields: Column) -> Column:
+        texts = (fields[name] for name, form in forms.items() if form == TEXT)
+        arrays = (fields[name] for name, form in forms.items() if isinstance(form, Mapping))
+        tests = [*map(json_text.may_be_respelt, texts), *map(json_text.may_hold_respelt, arrays)]
+        return reduce(or_, tests)
+
+    return json_text.exact_fields(F.col("msg_value"), ["@event_name", *forms], doubt)
 
 
 @cache
