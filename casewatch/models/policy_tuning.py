@@ -20,6 +20,7 @@ from casewatch.sources.scratch import materialize
 _SCHEDULE = ("delay_percent", "backoff_percent")
 _IS_PRESENT = "delay_percent = 100 AND backoff_percent = 100"
 _PERIODS = ("training", "validation", "holdout")
+_COSTS = ("reminders", "wait")
 
 
 @dataclass(frozen=True)
@@ -61,9 +62,12 @@ def schedule_outcomes(trials: DataFrame, periods: Periods) -> DataFrame:
 
     def outcome(name: str) -> str:
         own = f"FILTER (WHERE period = '{name}')"
-        return f"""struct(
-            count(*) {own} AS stays, avg(reminders) {own} AS reminders, avg(wait) {own} AS wait,
-            try_divide(variance(wait) {own}, count(*) {own}) AS wait_variance) AS {name}"""
+        costs = (
+            f"avg({cost}) {own} AS {cost},"
+            f" try_divide(variance({cost}) {own}, count(*) {own}) AS {cost}_variance"
+            for cost in _COSTS
+        )
+        return f"struct(count(*) {own} AS stays, {', '.join(costs)}) AS {name}"
 
     return stays.groupBy("state", *_SCHEDULE).agg(*(F.expr(outcome(name)) for name in _PERIODS))
 
@@ -71,9 +75,9 @@ def schedule_outcomes(trials: DataFrame, periods: Periods) -> DataFrame:
 def tune_policies(trials: DataFrame, periods: Periods, min_stays: int = 20) -> DataFrame:
     """Propose a schedule for each state that was tried under the present one, (100, 100).
 
-    A candidate needs ``min_stays`` on either side in both training and validation. In training it
-    must send fewer reminders and wait no longer than a standard error explains. In validation it
-    must not wait longer at all. The one with fewest reminders wins, and without any the present
+    In both training and validation, a candidate needs ``min_stays`` on either side and must send
+    fewer reminders by two standard errors. In training it may wait longer by one standard error,
+    and in validation not at all. The one with fewest reminders wins, and without any the present
     schedule stays. The holdout plays no part in this; its ratios show what to expect.
     """
     outcomes = materialize(schedule_outcomes(trials, periods))
@@ -81,14 +85,14 @@ def tune_policies(trials: DataFrame, periods: Periods, min_stays: int = 20) -> D
     is_proven = f"""
         least(training.stays, validation.stays, present.training.stays, present.validation.stays)
             >= {min_stays}
-        AND training.reminders < present.training.reminders
-        AND training.wait <= present.training.wait + {_wait_error("training")}
+        AND {_saves_reminders("training")} AND {_saves_reminders("validation")}
+        AND training.wait <= present.training.wait + {_error("training", "wait")}
         AND validation.wait <= present.validation.wait
     """
     ratios = (
         f"try_divide({name}.{cost}, present.{name}.{cost}) AS {name}_{cost}_ratio"
         for name in _PERIODS
-        for cost in ("reminders", "wait")
+        for cost in _COSTS
     )
     return (
         outcomes.join(present, "state")
@@ -101,7 +105,7 @@ def tune_policies(trials: DataFrame, periods: Periods, min_stays: int = 20) -> D
             *_SCHEDULE,
             "training.stays + validation.stays AS trial_stays",
             *ratios,
-            f"try_divide({_wait_error('holdout')}, present.holdout.wait) AS holdout_wait_error",
+            f"try_divide({_error('holdout', 'wait')}, present.holdout.wait) AS holdout_wait_error",
         )
     )
 
@@ -119,5 +123,10 @@ def with_savings(proposals: DataFrame, entries: DataFrame, reminders: DataFrame)
     )
 
 
-def _wait_error(period: str) -> str:
-    return f"sqrt({period}.wait_variance + present.{period}.wait_variance)"
+def _error(period: str, cost: str) -> str:
+    """The standard error of a candidate's difference from the present schedule."""
+    return f"sqrt({period}.{cost}_variance + present.{period}.{cost}_variance)"
+
+
+def _saves_reminders(period: str) -> str:
+    return f"{period}.reminders < present.{period}.reminders - 2 * {_error(period, 'reminders')}"
