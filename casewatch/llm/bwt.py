@@ -21,6 +21,7 @@ from pyarrow import fs
 _ENTRY = np.dtype([("symbol", np.int16), ("shared", np.int16)])
 _SYMBOLS = 257
 _BLOCK_ENTRIES = 1 << 17
+_SYMBOL_SHIFT = 20
 MAX_LENGTH = np.iinfo(np.int16).max - 1
 
 
@@ -109,31 +110,32 @@ def _locate(
     """
     seen = np.zeros(_SYMBOLS, np.int64)
     least_since = np.full(_SYMBOLS, -1, np.int16)
-    found = []
+    found, doubled_places = [], np.arange(0, 2 * _BLOCK_ENTRIES, 2, dtype=np.int32)
     for offset, block in blocks:
-        symbols = np.ascontiguousarray(block["symbol"])
-        shared = np.append(block["shared"], np.int16(MAX_LENGTH))
-        order = np.argsort(symbols, kind="stable")
-        edges = np.searchsorted(symbols, np.arange(_SYMBOLS + 1, dtype=np.int16), sorter=order)
+        # One sort of packed symbol, place and newness is several times faster than an argsort.
+        keys = block["symbol"].astype(np.int32) << _SYMBOL_SHIFT
+        keys |= doubled_places[: len(block)]
+        keys[newest[slice(*np.searchsorted(newest, [offset, offset + len(block)]))] - offset] |= 1
+        keys.sort()
+        edges = np.searchsorted(keys, np.arange(_SYMBOLS + 1, dtype=np.int32) << _SYMBOL_SHIFT)
         present = np.flatnonzero(np.diff(edges))
 
-        is_newest = np.zeros(len(block), bool)
-        is_newest[newest[slice(*np.searchsorted(newest, [offset, offset + len(block)]))] - offset] = 1
-        is_new = is_newest.take(order)
         # A new suffix changes its own entry and the next, which a later block may stand for.
-        affected = is_new | np.roll(is_new, 1)
+        affected = (keys.astype(np.uint8) & 1).view(bool)
+        affected[1:] |= affected[:-1].copy()
         affected[edges[present]] = True
         slots = np.flatnonzero(affected[edges[1] :]) + edges[1]
 
-        symbol = symbols[order[slots]]
+        shared, own = np.append(block["shared"], np.int16(MAX_LENGTH)), keys[slots]
+        symbol = (own >> _SYMBOL_SHIFT).astype(np.int16)
         number = slots - edges[symbol]
-        least = _least(shared, np.where(number > 0, order[slots - 1] + 1, 0), order[slots] + 1)
+        least = _least(shared, _after(keys[slots - 1]) * (number > 0), _after(own))
         least = np.where(number > 0, least, np.minimum(least, least_since[symbol]))
-        found.append((symbol, seen[symbol] + number, least + 1, is_new[slots]))
+        found.append((symbol, seen[symbol] + number, least + 1, own & 1 > 0))
 
         seen += np.diff(edges)
         least_since = np.minimum(least_since, shared.min())
-        after_last = order[edges[present + 1] - 1] + 1
+        after_last = _after(keys[edges[present + 1] - 1])
         least_since[present] = _least(shared, after_last, np.full_like(after_last, len(block)))
     symbol, number, shared, is_new = map(np.concatenate, zip(*found, strict=True))
     first_place = n_strings + np.cumsum(seen) - seen - seen[0]
@@ -141,6 +143,11 @@ def _locate(
     return (first_place[symbol] + number)[order], shared[order], is_new[order]
 
 
+def _after(keys: np.ndarray) -> np.ndarray:
+    """The place in the block that follows each key's own."""
+    return ((keys & (1 << _SYMBOL_SHIFT) - 1) >> 1) + 1
+
+
 def _least(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The minimum of each range. Going backwards spares ``reduceat`` the gaps between them."""
     bounds = np.stack([starts[::-1], ends[::-1]], axis=1).ravel()
