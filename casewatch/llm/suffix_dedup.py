@@ -86,14 +86,10 @@ def _suspect_fragments(pieces: DataFrame, anchor_bytes: int, min_bytes: int) ->
     ddl = f"{KEY_DDL}, start int, skip int, length int, anchor bigint, occurrences int"
     described = corpus.settle(corpus.map_batches(pieces, describe, ddl))
     # A hot anchor is known to repeat, so its fragments needn't meet to be counted.
-    is_hot = F.isnotnull("_cuts")
+    is_hot = HotKeys(described, ["anchor"]).is_hot()
     together = Window.partitionBy("anchor", F.when(is_hot, F.hash(*_PLACE, "skip")))
-    suspects = (
-        HotKeys(described, ["anchor"])
-        .attach(described)
-        .withColumn("repeats", is_hot | (F.sum("occurrences").over(together) > 1))
-        .where("repeats")
-    )
+    repeats = is_hot | (F.sum("occurrences").over(together) > 1)
+    suspects = described.withColumn("repeats", repeats).where("repeats")
     cuts = F.sort_array(F.collect_set(F.struct("skip", "length", "anchor", "occurrences")))
     wanted = corpus.settle(suspects.groupBy(*_PLACE).agg(cuts.alias("cuts")))
     ddl = f"{_SPAN_DDL}, anchor bigint, occurrences int, text binary"
