@@ -29,7 +29,7 @@ from casewatch.llm.arrays import CHUNK_SIZE, RollingHash, chunks, run_starts
 from casewatch.llm.corpus import KEY, KEY_DDL
 from casewatch.operators.skew import HotKeys, lookup
 from casewatch.sources.files import Files
-from casewatch.sources.scratch import shared_folder
+from casewatch.sources.scratch import scratch_path
 
 _PLACE = [*KEY, "start"]
 _SPAN_DDL = f"{KEY_DDL}, start int, end int"
@@ -154,7 +154,7 @@ def _cut_fragments(batch: pa.RecordBatch) -> Iterator[list]:
 def _search(fragments: DataFrame, min_bytes: int) -> DataFrame:
     """The repeats among fragments. A batch holds whole anchors and is indexed on its own."""
     spark = fragments.sparkSession
-    folder_uri = quote(Files(spark).absolute(shared_folder(spark)), safe=":/@")
+    folder_uri = quote(Files(spark).absolute(scratch_path(spark)), safe=":/@")
     members = F.collect_list(F.struct(*_PLACE, "text")).alias("all")
     anchors = fragments.groupBy("anchor").agg(members, F.sum("occurrences").alias("occurrences"))
     repeating = anchors.where("occurrences > 1").select("all")

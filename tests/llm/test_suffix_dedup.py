@@ -26,7 +26,8 @@ def test_suffixes_and_common_prefixes_equal_a_plain_sort(tmp_path, monkeypatch,
         lengths = np.array(draws.choices(range(1, 12), k=draws.randint(1, 7)))
         joined = bytes(draws.choices(b"\0ab\xff", k=lengths.sum()))
         ends = np.repeat(np.cumsum(lengths), lengths)
-        suffixes, starts = zip(*sorted((joined[at:end], at) for at, end in enumerate(ends)), strict=True)
+        in_order = sorted((joined[at:end], at) for at, end in enumerate(ends))
+        suffixes, starts = zip(*in_order, strict=True)
         found = bwt.sort_suffixes(np.frombuffer(joined, np.uint8), lengths, tmp_path.as_uri())
         assert tuple(found.starts) == starts
         pairs = zip([b"", *suffixes], suffixes, strict=False)
