@@ -1,15 +1,18 @@
 """The Burrows-Wheeler transform and common prefixes of a collection, built column by column.
 
-Step ``n`` inserts every string's suffix of length ``n``, which adds one symbol per string to the
-transform. The transform and the common prefixes live in a file. A step reads it front to back to
-find where the new suffixes belong, and then copies it with them in place, so memory holds one
-block and a few numbers per string (Bauer, Cox, Rosone and Sciortino, "Lightweight LCP construction
-for next-generation sequencing datasets", 2012).
+The strings are written below each other, and the columns are taken from right to left. Each step
+inserts the suffixes that start in one column, which adds one symbol per string to the transform.
+Short strings thus join late, and the transform stays small for as long as it can.
+
+The transform and the common prefixes live in a file. A step reads it front to back to find where
+the new suffixes belong, and then copies it with them in place, so memory holds one block and a few
+numbers per string (Bauer, Cox, Rosone and Sciortino, "Lightweight LCP construction for
+next-generation sequencing datasets", 2012).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -39,23 +42,25 @@ class SortedSuffixes:
 
 def sort_suffixes(joined: np.ndarray, lengths: np.ndarray, folder_uri: str) -> SortedSuffixes:
     """Index non-empty strings, given end to end, with working files below ``folder_uri``."""
-    ends = np.cumsum(lengths)
+    offsets, n_columns = np.cumsum(lengths) - lengths, int(lengths.max())
 
-    def symbols_before(strings: np.ndarray, length: int) -> np.ndarray:
-        before = joined.take(ends[strings] - length - 1, mode="clip").astype(np.int16) + 1
-        return before * (lengths[strings] > length)
+    def symbols_before(strings: np.ndarray, column: int) -> np.ndarray:
+        return (joined[offsets[strings] + column - 1].astype(np.int16) + 1) * (column > 0)
 
     with _EntryFile(folder_uri) as file:
-        strings = places = np.arange(len(lengths))
-        symbols = symbols_before(strings, 0)
-        file.rewrite([_entries(symbols)])
-        for length in range(1, lengths.max() + 1):
-            # The new suffixes sort by their first symbol, and then like those that they extend.
-            order = np.argsort(symbols, kind="stable")
-            strings = strings[order[symbols[order] > 0]]
+        # The first entries are the empty suffixes. Until a string joins, it counts as empty itself.
+        entries = np.zeros(len(lengths), _ENTRY)
+        strings = places = np.flatnonzero(lengths == n_columns)
+        entries["symbol"][places] = symbols = symbols_before(strings, n_columns)
+        file.rewrite([entries])
+        for column in reversed(range(n_columns)):
             changed, shared, is_new = _locate(file.blocks(), places, len(lengths))
-            places, symbols = changed[is_new], symbols_before(strings, length)
-            file.rewrite(_insert(file.blocks(), places, symbols, changed, shared))
+            added, joining = changed[is_new], np.flatnonzero(lengths == column)
+            # The new suffixes sort by their first symbol, and then like those that they extend.
+            strings = np.append(joining, strings[np.argsort(symbols, kind="stable")])
+            places, symbols = np.append(joining, added), symbols_before(strings, column)
+            updates = {"symbol": (places, symbols), "shared": (changed, shared)}
+            file.rewrite(_insert(file.blocks(), added, updates))
         entries = np.concatenate([block for _, block in file.blocks()])
     starts = _invert(entries["symbol"], lengths)
     return SortedSuffixes(starts[len(lengths) :], entries["shared"][len(lengths) :])
@@ -92,12 +97,6 @@ class _EntryFile:
         self._version += 1
 
 
-def _entries(symbols: np.ndarray) -> np.ndarray:
-    entries = np.zeros(len(symbols), _ENTRY)
-    entries["symbol"] = symbols
-    return entries
-
-
 def _locate(
     blocks: Iterable[tuple[int, np.ndarray]], newest: np.ndarray, n_strings: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -156,22 +155,20 @@ def _least(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarr
 
 def _insert(
     blocks: Iterable[tuple[int, np.ndarray]],
-    places: np.ndarray,
-    symbols: np.ndarray,
-    changed: np.ndarray,
-    shared: np.ndarray,
+    added: np.ndarray,
+    updates: Mapping[str, tuple[np.ndarray, np.ndarray]],
 ) -> Iterator[np.ndarray]:
-    """The blocks with ``symbols`` added at ``places``, and ``shared`` written at ``changed``."""
-    old_above = places - np.arange(len(places))
+    """The blocks with new entries at ``added``. ``updates`` has each field's places and values."""
+    old_above = added - np.arange(len(added))
     for offset, block in blocks:
         first, last = np.searchsorted(old_above, [offset, offset + len(block)], side="right")
         grown, start = np.empty(len(block) + last - first, _ENTRY), offset + first
         is_old = np.ones(len(grown), bool)
-        is_old[places[first:last] - start] = False
+        is_old[added[first:last] - start] = False
         grown.view(np.uint32)[is_old] = block.view(np.uint32)
-        grown["symbol"][places[first:last] - start] = symbols[first:last]
-        inside = slice(*np.searchsorted(changed, [start, start + len(grown)]))
-        grown["shared"][changed[inside] - start] = shared[inside]
+        for field, (places, values) in updates.items():
+            inside = slice(*np.searchsorted(places, [start, start + len(grown)]))
+            grown[field][places[inside] - start] = values[inside]
         yield grown
 
 
