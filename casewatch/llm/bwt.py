@@ -24,7 +24,6 @@ from pyarrow import fs
 _ENTRY = np.dtype([("symbol", np.int16), ("shared", np.int16)])
 _SYMBOLS = 257
 _BLOCK_ENTRIES = 1 << 17
-_SYMBOL_SHIFT = 20
 MAX_LENGTH = np.iinfo(np.int16).max - 1
 
 
@@ -109,50 +108,52 @@ def _locate(
     """
     seen = np.zeros(_SYMBOLS, np.int64)
     least_since = np.full(_SYMBOLS, -1, np.int16)
-    found, doubled_places = [], np.arange(0, 2 * _BLOCK_ENTRIES, 2, dtype=np.int32)
+    found = []
     for offset, block in blocks:
-        # One sort of packed symbol, place and newness is several times faster than an argsort.
-        keys = block["symbol"].astype(np.int32) << _SYMBOL_SHIFT
-        keys |= doubled_places[: len(block)]
-        keys[newest[slice(*np.searchsorted(newest, [offset, offset + len(block)]))] - offset] |= 1
-        keys.sort()
-        edges = np.searchsorted(keys, np.arange(_SYMBOLS + 1, dtype=np.int32) << _SYMBOL_SHIFT)
+        # For 16-bit values a stable sort is a radix sort, which takes linear time on any processor.
+        symbols = np.ascontiguousarray(block["symbol"])
+        by_symbol = np.argsort(symbols, kind="stable")
+        edges = np.searchsorted(symbols, np.arange(_SYMBOLS + 1, dtype=np.int16), sorter=by_symbol)
         present = np.flatnonzero(np.diff(edges))
+        grows = np.zeros(len(block), bool)
+        inside = slice(*np.searchsorted(newest, [offset, offset + len(block)]))
+        grows[newest[inside] - offset] = True
 
         # A new suffix changes its own entry and the next, which a later block may stand for.
-        affected = (keys.astype(np.uint8) & 1).view(bool)
+        affected = grows.take(by_symbol)
         affected[1:] |= affected[:-1].copy()
         affected[edges[present]] = True
         slots = np.flatnonzero(affected[edges[1] :]) + edges[1]
 
-        shared, own = np.append(block["shared"], np.int16(MAX_LENGTH)), keys[slots]
-        symbol = (own >> _SYMBOL_SHIFT).astype(np.int16)
+        shared, own = np.append(block["shared"], np.int16(MAX_LENGTH)), by_symbol[slots]
+        symbol = symbols[own]
         number = slots - edges[symbol]
-        least = _least(shared, _after(keys[slots - 1]) * (number > 0), _after(own))
+        least = _least(shared, (by_symbol[slots - 1] + 1) * (number > 0), own + 1)
         least = np.where(number > 0, least, np.minimum(least, least_since[symbol]))
-        found.append((symbol, seen[symbol] + number, least + 1, own & 1 > 0))
+        found.append((symbol, seen[symbol] + number, least + 1, grows[own]))
 
         seen += np.diff(edges)
         least_since = np.minimum(least_since, shared.min())
-        after_last = _after(keys[edges[present + 1] - 1])
-        least_since[present] = _least(shared, after_last, np.full_like(after_last, len(block)))
+        least_since[present] = _least_to_end(shared, by_symbol[edges[present + 1] - 1] + 1)
     symbol, number, shared, is_new = map(np.concatenate, zip(*found, strict=True))
     first_place = n_strings + np.cumsum(seen) - seen - seen[0]
     order = np.argsort(symbol, kind="stable")
     return (first_place[symbol] + number)[order], shared[order], is_new[order]
 
 
-def _after(keys: np.ndarray) -> np.ndarray:
-    """The place in the block that follows each key's own."""
-    return ((keys & (1 << _SYMBOL_SHIFT) - 1) >> 1) + 1
-
-
 def _least(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The minimum of each range. Going backwards spares ``reduceat`` the gaps between them."""
     bounds = np.stack([starts[::-1], ends[::-1]], axis=1).ravel()
     return np.minimum.reduceat(values, bounds)[::2][::-1]
 
 
+def _least_to_end(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The minimum from each of several different starts on, in one pass over the values."""
+    ascending = np.sort(starts)
+    least = np.minimum.accumulate(np.minimum.reduceat(values, ascending)[::-1])[::-1]
+    return least[np.searchsorted(ascending, starts)]
+
+
 def _insert(
     blocks: Iterable[tuple[int, np.ndarray]],
     added: np.ndarray,
