@@ -6,9 +6,11 @@ with one anchor form a fragment. Equal strings have equal anchors, so:
 
 1. A fragment whose anchor occurs only once holds no repeat, and is never moved.
 2. Equal fragments are indexed once, by their first copy. All the later ones are repeats.
-3. Those whose anchor still repeats are dealt out by it, and each share gets a Burrows-Wheeler
-   transform with common prefixes (``bwt``). Neighbours there that share enough bytes are repeats.
-4. Fragments whose anchor is too common for one task are divided again by longer anchors.
+3. Those whose anchor still repeats are dealt out by it. Within a share, a much longer anchor tells
+   which of their strings only have a phrase in common.
+4. The rest of each share gets a Burrows-Wheeler transform with common prefixes (``bwt``).
+   Neighbours there that share enough bytes are repeats.
+5. Fragments whose anchor is too common for one task are divided again by longer anchors.
 
 Hashes only route the fragments. What is removed follows from comparing bytes.
 """
@@ -167,8 +169,12 @@ def _repeats_in_batch(batch: pa.RecordBatch, min_bytes: int, folder_uri: str) ->
     fragments = pa.RecordBatch.from_struct_array(batch["all"].flatten())
     fragments = fragments.sort_by([(name, "ascending") for name in _PLACE])
     texts = fragments["text"].to_pylist()
-    lengths = np.array([len(text) for text in texts])
-    suffixes = bwt.sort_suffixes(np.frombuffer(b"".join(texts), np.uint8), lengths, folder_uri)
+    rows, skips, ends = _suspect_ranges(texts, min_bytes - min_bytes // 20, min_bytes)
+    if not len(rows):
+        return
+    ranges = zip(rows.tolist(), skips.tolist(), ends.tolist(), strict=True)
+    joined, lengths = b"".join(texts[row][skip:end] for row, skip, end in ranges), ends - skips
+    suffixes = bwt.sort_suffixes(np.frombuffer(joined, np.uint8), lengths, folder_uri)
 
     is_repeat = np.ones(len(suffixes.starts), bool)
     groups = np.flatnonzero(suffixes.shared < min_bytes)
@@ -176,9 +182,24 @@ def _repeats_in_batch(batch: pa.RecordBatch, min_bytes: int, folder_uri: str) ->
     edges = np.flatnonzero(np.diff(is_repeat, prepend=False, append=False))
     first, past = edges[::2], edges[1::2]
     offsets = np.cumsum(lengths) - lengths
-    rows = np.searchsorted(offsets, first, side="right") - 1
-    starts = fragments["start"].to_numpy()[rows] + first - offsets[rows]
-    yield [*fragments.select(KEY).take(rows).columns, starts, starts + past - first + min_bytes - 1]
+    owners = np.searchsorted(offsets, first, side="right") - 1
+    places = fragments.select(_PLACE).take(rows[owners])
+    starts = places["start"].to_numpy() + skips[owners] + first - offsets[owners]
+    yield [*places.select(KEY).columns, starts, starts + past - first + min_bytes - 1]
+
+
+def _suspect_ranges(texts: list[bytes], anchor_bytes: int, min_bytes: int) -> list[np.ndarray]:
+    """The texts with strings whose anchor repeats among them, and where those start and end."""
+    parts = []
+    for chunk in chunks(texts):
+        rows, *described = _find_fragments(texts[chunk], anchor_bytes, min_bytes)
+        parts.append([rows + chunk.start, *described])
+    rows, starts, lengths, anchors, occurrences = map(np.concatenate, zip(*parts, strict=True))
+    numbers = np.unique_inverse(anchors).inverse_indices
+    repeats = np.bincount(numbers, occurrences)[numbers] > 1
+    rows, starts, ends = rows[repeats], starts[repeats], (starts + lengths)[repeats]
+    first = run_starts(rows)
+    return [rows[first], starts[first], np.maximum.reduceat(ends, first)]
 
 
 def _merge_spans(spans: DataFrame) -> DataFrame:

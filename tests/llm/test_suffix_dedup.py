@@ -62,6 +62,18 @@ def test_crowded_anchors_are_divided_and_lose_no_repeat(spark):
     assert {key: outcome(row) for key, row in found.items()} == plain.without_repeats(texts, 12)
 
 
+def test_shared_phrases_of_every_length_go_only_from_the_full_length_on(spark):
+    texts = {}
+    for length in range(30, 140):
+        phrase = prose(length, 60)[:length]
+        texts[length] = f"{prose(-length, 30)}<{phrase}>{prose(f'after {length}', 30)}"
+        texts[1000 + length] = f"{prose(1000 + length, 30)}[{phrase}]{prose(2000 + length, 30)}"
+    for chosen in (texts, {key: text for key, text in texts.items() if key % 1000 < 80}):
+        found = by_id(remove_repeats(documents(spark, chosen)))
+        expected = plain.without_repeats(chosen, 100)
+        assert {key: outcome(row) for key, row in found.items()} == expected
+
+
 def test_odd_rows(spark):
     rows = rows_of(remove_repeats(odd_documents(spark)))
     assert len(rows) == 12 and {row["start"] for row in rows} == {"mine"}
