@@ -110,37 +110,50 @@ def _locate(
     least_since = np.full(_SYMBOLS, -1, np.int16)
     found = []
     for offset, block in blocks:
-        # For 16-bit values a stable sort is a radix sort, which takes linear time on any processor.
-        symbols = np.ascontiguousarray(block["symbol"])
-        by_symbol = np.argsort(symbols, kind="stable")
-        edges = np.searchsorted(symbols, np.arange(_SYMBOLS + 1, dtype=np.int16), sorter=by_symbol)
-        present = np.flatnonzero(np.diff(edges))
+        growing = newest[slice(*np.searchsorted(newest, [offset, offset + len(block)]))] - offset
+        symbols, starts, ends = _runs_by_symbol(block["symbol"], growing)
+        edges = np.searchsorted(symbols, np.arange(_SYMBOLS + 1, dtype=np.int16))
+        present, above = np.flatnonzero(np.diff(edges)), np.append(0, np.cumsum(ends - starts))
         grows = np.zeros(len(block), bool)
-        inside = slice(*np.searchsorted(newest, [offset, offset + len(block)]))
-        grows[newest[inside] - offset] = True
+        grows[growing] = True
 
         # A new suffix changes its own entry and the next, which a later block may stand for.
-        affected = grows.take(by_symbol)
+        affected = grows.take(starts)
         affected[1:] |= affected[:-1].copy()
         affected[edges[present]] = True
-        slots = np.flatnonzero(affected[edges[1] :]) + edges[1]
+        runs = np.flatnonzero(affected[edges[1] :]) + edges[1]
 
-        shared, own = np.append(block["shared"], np.int16(MAX_LENGTH)), by_symbol[slots]
-        symbol = symbols[own]
-        number = slots - edges[symbol]
-        least = _least(shared, (by_symbol[slots - 1] + 1) * (number > 0), own + 1)
+        shared = np.append(block["shared"], np.int16(MAX_LENGTH))
+        symbol, own = symbols[runs], starts[runs]
+        number = above[runs] - above[edges[symbol]]
+        least = _least(shared, ends[runs - 1] * (number > 0), own + 1)
         least = np.where(number > 0, least, np.minimum(least, least_since[symbol]))
         found.append((symbol, seen[symbol] + number, least + 1, grows[own]))
 
-        seen += np.diff(edges)
+        seen += np.diff(above[edges])
         least_since = np.minimum(least_since, shared.min())
-        least_since[present] = _least_to_end(shared, by_symbol[edges[present + 1] - 1] + 1)
+        least_since[present] = _least_to_end(shared, ends[edges[present + 1] - 1])
     symbol, number, shared, is_new = map(np.concatenate, zip(*found, strict=True))
     first_place = n_strings + np.cumsum(seen) - seen - seen[0]
     order = np.argsort(symbol, kind="stable")
     return (first_place[symbol] + number)[order], shared[order], is_new[order]
 
 
+def _runs_by_symbol(symbols: np.ndarray, alone: np.ndarray) -> list[np.ndarray]:
+    """The symbol, start and end of each run, sorted. The places ``alone`` are runs of their own.
+
+    The transform of repetitive text has several times fewer runs than entries.
+    """
+    symbols, opens = np.ascontiguousarray(symbols), np.ones(len(symbols) + 1, bool)
+    np.not_equal(symbols[1:], symbols[:-1], out=opens[1:-1])
+    opens[alone] = opens[alone + 1] = True
+    bounds = np.flatnonzero(opens)
+    heads = symbols.take(bounds[:-1])
+    # For 16-bit values a stable sort is a radix sort, which takes linear time on any processor.
+    order = np.argsort(heads, kind="stable")
+    return [heads.take(order), bounds.take(order), bounds[1:].take(order)]
+
+
 def _least(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The minimum of each range. Going backwards spares ``reduceat`` the gaps between them."""
     bounds = np.stack([starts[::-1], ends[::-1]], axis=1).ravel()
