@@ -4,71 +4,106 @@ A word stands for itself and its character n-grams. Each of those has a vector,
 are averaged over its words, and a linear softmax reads the average. Vectors and softmax are trained
 together. A misspelling that training never saw still shares most n-grams with the word.
 
-Abuse is a few words among hundreds, and with a free vector for every subword the model would learn
-the hundreds by heart. So only the subwords that are most telling of toxic texts get a vector, and
-all the others share the zero vector.
+Subwords are hashed into buckets, and every bucket's vector can be trained. Abuse is a few words
+among hundreds, and with free vectors the model would learn the hundreds by heart. So the less a
+bucket tells of the label, the more its vector is shrunk. Near copies share the weight of one text,
+or the ordinary words of a much-copied text would seem the most telling of all.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewatch.llm import corpus
-from casewatch.llm.arrays import Words, chunks, enumerate_groups, folded_words, run_starts
-from casewatch.llm.learning import BAG_DDL, Bags, minimize
+from casewatch.llm.arrays import Words, chunks, enumerate_groups, folded_words, run_starts, scramble
+from casewatch.llm.learning import sigmoid
 
 _GRAM_LENGTHS = (3, 4, 5)
 _DIMENSIONS = 16
-# Subword ids leave this many bits free for the number of a text in its chunk.
-_TEXT_BITS = 18
+_BUCKET_BITS = 20
+_BUCKETS = 1 << _BUCKET_BITS
 # Averages are taken as if each text had this many more words, so one word can't look extreme.
 _PADDING_WORDS = 20
-_STEPS, _RATE, _DECAY = 300, 0.3, 1e-7
+_STEPS, _DECAY = 300, 1e-7
+# What the decay of both layers comes to, per unit of the norm of their product.
+_PENALTY = _DECAY / 2**0.5
+# Training ends when the slope left is this share of the penalty's own.
+_TOLERANCE = 0.05
+# The mean log-likelihood ratio of a subword that has nothing to do with the label.
+_CHANCE_EVIDENCE = 0.5
+_MIN_HASHES = 15
+_TEXTS_AT_ONCE, _WORDS_AT_ONCE = 128, 2048
+# The words of ``folded_words``.
+_WORD = re.compile(r"[^\W_]+")
+_EXAMPLE_DDL = "words array<string>, shares array<float>, sketch array<bigint>"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A vector per subword of the ``vocabulary``, and the softmax over harmless and toxic."""
+    """The vectors of all ``buckets`` that training met, and the softmax over harmless and toxic.
 
-    vocabulary: np.ndarray
+    Any other bucket still has the zero vector with which they all start.
+    """
+
+    buckets: np.ndarray
     embeddings: np.ndarray
     output: np.ndarray
     bias: np.ndarray
 
-    def scores(self, texts: list[bytes]) -> Iterator[tuple[float]]:
-        for chunk in chunks(texts):
-            bags = _bags(texts[chunk], self.vocabulary)
-            toxic = _softmax(bags, self.embeddings, self.output, self.bias)[:, 1]
-            yield from zip(toxic.tolist(), strict=True)
+    def log_odds(self) -> tuple[np.ndarray, float]:
+        """Of each bucket and of the bias. Both layers are linear, so they are multiplied out."""
+        by_bucket = np.zeros(_BUCKETS, np.float32)
+        by_bucket[self.buckets] = self.embeddings @ _contrast(self.output)
+        return by_bucket, float(_contrast(self.bias))
+
+
+class _Sparse:
+    """A sparse matrix in bands that fit the cache, each as ascending rows, columns and values."""
+
+    def __init__(self, shape: tuple[int, int], bands: Iterable[tuple]):
+        self._shape, self._bands = shape, []
+        for rows, columns, values in bands:
+            starts = run_starts(rows)
+            sizes = np.diff(starts, append=len(rows))
+            self._bands.append((rows[starts], starts, sizes, columns, values))
+
+    def times(self, by_column: np.ndarray) -> np.ndarray:
+        sums = np.zeros(self._shape[0])
+        for rows, starts, _, columns, values in self._bands:
+            sums[rows] = np.add.reduceat(by_column.take(columns) * values, starts)
+        return sums
+
+    def transposed_times(self, by_row: np.ndarray) -> np.ndarray:
+        sums = np.zeros(self._shape[1])
+        for rows, _, sizes, columns, values in self._bands:
+            np.add.at(sums, columns, by_row[rows].repeat(sizes) * values)
+        return sums
 
 
 def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, *, max_examples: int = 16_000, max_subwords: int = 2048
+    docs: DataFrame, labels: DataFrame, *, max_examples: int = 16_000
 ) -> ToxicityModel:
     """Learn from the documents for which ``labels`` has a ``doc_id`` and a ``toxic`` of 0 or 1.
 
-    At most ``max_examples`` are used, up to half of them from each class, and at most
-    ``max_subwords`` get a vector. Null labels are skipped. A text counts once, as toxic if any of
-    its rows is. Without examples of both classes, no text scores 0.5 or more.
+    At most ``max_examples`` are used, up to half of them from each class, each with all of its
+    subwords. Null labels are skipped. A text counts once, as toxic if any of its rows is. Without
+    examples of both classes, no text scores 0.5 or more.
     """
     examples = corpus.settle(_examples(docs, labels, max_examples))
-    vocabulary, evidence = _telling_subwords(examples, max_subwords)
-
-    def bags(texts: list[bytes]) -> Iterator[tuple]:
-        for chunk in chunks(texts):
-            yield from _bags(texts[chunk], vocabulary).by_row()
-
-    bagged = corpus.with_computed(examples, bags, [F.col("text")], BAG_DDL)
-    table = bagged.withColumn("text", F.xxhash64("text")).toArrow().sort_by("text")
-    trained = _train(Bags.from_table(table), table["toxic"].to_numpy(), evidence)
-    return ToxicityModel(vocabulary, *trained)
+    described = corpus.with_computed(examples, _describe, [F.col("text")], _EXAMPLE_DDL)
+    keys, toxic, weights, texts, words = _unpack(described.drop("text").toArrow().sort_by("key"))
+    buckets, evidence = _evidence(_holding(examples, keys, weights))
+    trained = _train(texts, _spellings(words, buckets), toxic, weights, evidence)
+    return ToxicityModel(buckets, *trained)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -76,10 +111,19 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A text without known subwords, such as an empty one, gets the low score of the bias.
     """
-    scored = corpus.with_computed(docs, model.scores, [corpus.text_bytes()], "score double")
+    scores = partial(_scores, *model.log_odds())
+    scored = corpus.with_computed(docs, scores, [corpus.text_bytes()], "score double")
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def _scores(by_bucket: np.ndarray, bias: float, texts: list[bytes]) -> Iterator[tuple[float]]:
+    for chunk in chunks(texts):
+        words = folded_words(texts[chunk])
+        owners, buckets = _subwords(words)
+        sums = np.bincount(owners, by_bucket[buckets], len(words.counts))
+        yield from zip(sigmoid(sums / (words.counts + _PADDING_WORDS) + bias).tolist(), strict=True)
+
+
 def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     known = labels.select("doc_id", F.col("toxic").cast("int")).distinct()
     chosen = corpus.union(
@@ -88,93 +132,194 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     )
     texts = docs.select("doc_id", corpus.text_bytes().alias("text"))
     labelled = texts.join(F.broadcast(chosen), "doc_id")
-    return labelled.groupBy("text").agg(F.max("toxic").alias("toxic"))
-
-
-def _telling_subwords(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The subwords that toxic texts hold more often, ranked by a likelihood-ratio test."""
-    n_toxic, n_texts = examples.agg(F.count_if(F.col("toxic") == 1), F.count("*")).first()
-    counted = corpus.map_batches(examples, _count_subwords, "subword bigint, toxic int, texts int")
-    toxic, texts = F.col("toxic"), F.col("texts")
-    evidence = (
-        _log_likelihood(toxic, texts)
-        + _log_likelihood(n_toxic - toxic, n_texts - texts)
-        - _log_likelihood(F.lit(n_toxic), F.lit(n_texts))
-    )
-    best = (
-        counted.groupBy("subword")
-        .agg(F.sum(toxic).alias("toxic"), F.sum(texts).alias("texts"))
-        .where(toxic * n_texts > texts * n_toxic)
-        .select("subword", F.greatest(evidence, F.lit(1e-6)).alias("evidence"))
-        .orderBy(F.desc("evidence"), "subword")
-        .limit(limit)
-        .toArrow()
+    distinct = labelled.groupBy("text").agg(F.max("toxic").alias("toxic"))
+    return distinct.withColumn("key", F.xxhash64("text"))
+
+
+def _describe(texts: list[bytes]) -> Iterator[tuple]:
+    """Each text's different words, their shares of its average, and min-hashes of its triples."""
+    salts = scramble(np.arange(1, _MIN_HASHES + 1, dtype=np.uint64))
+    for text in texts:
+        counts = Counter(_WORD.findall(text.decode(errors="replace").lower()))
+        shares = np.array(list(counts.values()), np.float32) / (counts.total() + _PADDING_WORDS)
+        hashes = np.pad(folded_words([text]).hashes, 2)
+        triples = scramble(scramble(hashes[:-2]) + hashes[1:-1]) + hashes[2:]
+        yield list(counts), shares, scramble(triples ^ salts[:, None]).min(axis=1).view(np.int64)
+
+
+def _unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, _Sparse, pa.Array]:
+    """The examples' keys, labels and weights, their matrix of texts by words, and those words."""
+    toxic, words = table["toxic"].to_numpy(), table["words"].combine_chunks()
+    shares, sketches = (
+        table[name].combine_chunks().flatten().to_numpy() for name in ("shares", "sketch")
     )
-    return best["subword"].to_numpy(), best["evidence"].to_numpy()
+    numbered, bounds = words.flatten().dictionary_encode(), words.offsets.to_numpy()
+
+    def band(first: int) -> tuple:
+        edges = bounds[first : first + _TEXTS_AT_ONCE + 1]
+        rows, cells = first + enumerate_groups(np.diff(edges))[0], slice(edges[0], edges[-1])
+        return rows, numbered.indices[cells].to_numpy(), shares[cells]
+
+    shape = len(table), len(numbered.dictionary)
+    texts = _Sparse(shape, map(band, range(0, len(table), _TEXTS_AT_ONCE)))
+    weights = 1 / _near_copies(sketches.reshape(-1, _MIN_HASHES), toxic)
+    return table["key"].to_numpy(), toxic, weights, texts, numbered.dictionary
+
+
+def _near_copies(sketches: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """For each text, about how many with its label share most of its wording, itself included."""
+    sharing = []
+    for hashes in sketches.T:
+        _, groups, sizes = np.unique(hashes ^ toxic, return_inverse=True, return_counts=True)
+        sharing.append(sizes[groups])
+    return np.median(sharing, axis=0)
+
+
+def _holding(examples: DataFrame, keys: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Per bucket, the weight of the harmless and of the toxic texts that hold it."""
+    count = partial(_count_subwords, keys, weights)
+    counted = corpus.map_partitions(examples, count, "cell bigint, weight double")
+    # The hashing of subwords bounds these rows.
+    cells = counted.groupBy("cell").agg(F.sum("weight").alias("weight")).toArrow()
+    holding = np.zeros(2 * _BUCKETS)
+    holding[cells["cell"].to_numpy()] = cells["weight"].to_numpy()
+    return holding.reshape(-1, 2)
+
+
+def _count_subwords(
+    keys: np.ndarray, weights: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    holding = np.zeros(2 * _BUCKETS)
+    for batch in batches:
+        texts, toxic = batch["text"].to_pylist(), batch["toxic"].to_numpy()
+        weight = weights[np.searchsorted(keys, batch["key"].to_numpy())]
+        for chunk in chunks(texts):
+            owners, buckets = _subwords(folded_words(texts[chunk]))
+            pairs = np.sort(owners << _BUCKET_BITS | buckets)
+            owners, buckets = np.divmod(pairs[run_starts(pairs)], _BUCKETS)
+            np.add.at(holding, 2 * buckets + toxic[chunk][owners], weight[chunk][owners])
+    cells = np.flatnonzero(holding)
+    yield pa.record_batch({"cell": cells, "weight": holding[cells]})
 
 
-def _log_likelihood(hits: Column, trials: Column) -> Column:
-    def term(count: Column) -> Column:
-        return F.when(count > 0, count * F.log(F.try_divide(count, trials))).otherwise(0.0)
+def _evidence(holding: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All buckets that occur, and how telling of toxic texts each is by a likelihood-ratio test.
 
-    return term(hits) + term(trials - hits)
+    A bucket is set against all those of its class, so that longer texts in one class don't make
+    ordinary words telling. Harmless words don't undo abuse, so they count as chance at most.
+    """
+    buckets, totals = np.flatnonzero(holding.any(axis=1)), holding.sum(axis=0)
+    held = holding[buckets]
+    ratio = _log_likelihood(held) + _log_likelihood(totals - held) - _log_likelihood(totals)
+    leans_toxic = held[:, 1] * totals[0] > held[:, 0] * totals[1]
+    return buckets, np.clip(ratio, 1e-6, np.where(leans_toxic, np.inf, _CHANCE_EVIDENCE))
 
 
-def _count_subwords(batch: pa.RecordBatch) -> Iterator[list]:
-    """In how many texts, and how many toxic ones, each subword occurs."""
-    texts, toxic = batch["text"].to_pylist(), batch["toxic"].to_numpy()
-    for chunk in chunks(texts, 1 << _TEXT_BITS):
-        owners, subwords = _subwords(folded_words(texts[chunk]))
-        cells = np.sort(subwords << _TEXT_BITS | owners)
-        subwords, owners = np.divmod(cells[run_starts(cells)], 1 << _TEXT_BITS)
-        first = run_starts(subwords)
-        in_toxic = np.add.reduceat(toxic[chunk][owners], first)
-        yield [subwords[first], in_toxic, np.diff(first, append=len(subwords))]
+def _log_likelihood(by_class: np.ndarray) -> np.ndarray:
+    by_class = np.maximum(by_class, 1e-12)
+    return np.vecdot(by_class, np.log(by_class / by_class.sum(axis=-1, keepdims=True)))
 
 
 def _subwords(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The text and id of every subword. A word is read with a mark at either end."""
+    """The text and bucket of every subword. A word is read with a mark at either end."""
     starts, lengths = words.starts - 1, words.ends - words.starts + 2
     owners, hashes = [words.owners], [words.rolling.spans(starts, starts + lengths)]
     for n in _GRAM_LENGTHS:
         word, skip = enumerate_groups(np.where(lengths > n, lengths - n + 1, 0))
         owners.append(words.owners[word])
         hashes.append(words.rolling.spans(at := starts[word] + skip, at + n))
-    return np.concatenate(owners), (np.concatenate(hashes) >> (_TEXT_BITS + 1)).view(np.int64)
+    return np.concatenate(owners), (np.concatenate(hashes) >> (64 - _BUCKET_BITS)).view(np.int64)
+
+
+def _spellings(words: pa.Array, buckets: np.ndarray) -> _Sparse:
+    """A row per word, with its subwords by their places in ``buckets``."""
+    places = np.zeros(_BUCKETS, np.int32)
+    places[buckets] = np.arange(len(buckets))
+
+    def band(first: int) -> tuple:
+        spelt = words[first : first + _WORDS_AT_ONCE].cast(pa.binary()).to_pylist()
+        owners, held = _subwords(folded_words(spelt))
+        order = np.argsort(owners, kind="stable")
+        return first + owners[order], places[held[order]], 1.0
+
+    return _Sparse((len(words), len(buckets)), map(band, range(0, len(words), _WORDS_AT_ONCE)))
+
 
+def _contrast(by_class: np.ndarray) -> np.ndarray:
+    """Toxic less harmless, which is all that a softmax over the two depends on."""
+    return by_class[..., 1] - by_class[..., 0]
 
-def _bags(texts: list[bytes], vocabulary: np.ndarray) -> Bags:
-    words = folded_words(texts)
-    owners, subwords = _subwords(words)
-    entries = pc.index_in(subwords, pa.array(vocabulary)).fill_null(-1).to_numpy()
-    known = entries >= 0
-    return Bags.averaged(owners[known], entries[known], words.counts + _PADDING_WORDS)
 
+def _train(
+    texts: _Sparse, spellings: _Sparse, toxic: np.ndarray, weights: np.ndarray, evidence: np.ndarray
+) -> list[np.ndarray]:
+    """Minimise cross-entropy. The less evidence for a bucket, the more its vector is shrunk.
 
-def _softmax(
-    bags: Bags, embeddings: np.ndarray, output: np.ndarray, bias: np.ndarray
+    A softmax over two classes reads one direction, and shrinkage removes what lies across it, so at
+    the minimum all vectors are parallel. That leaves a convex problem in the product of the two
+    layers, which is solved and then split between them as their decays demand. The matrix of texts
+    by subwords is applied as its two factors, which are far smaller.
+    """
+    if not len(evidence) or toxic.min() == toxic.max():
+        untrained = np.zeros((len(evidence), _DIMENSIONS)), np.zeros((_DIMENSIONS, 2))
+        return [*untrained, np.array([1.0, -1.0])]
+    scale = np.sqrt(evidence / evidence.max())
+    product, bias = _descend(
+        lambda by_bucket: texts.times(spellings.times(scale * by_bucket)),
+        lambda by_text: scale * spellings.transposed_times(texts.transposed_times(by_text)),
+        toxic,
+        weights / weights.sum(),
+    )
+    gain = np.sqrt(2**0.5 * np.linalg.norm(product)) or 1.0
+    direction, halves = np.full(_DIMENSIONS, _DIMENSIONS**-0.5, np.float32), np.array([-0.5, 0.5])
+    lengths = (scale * product / gain).astype(np.float32)
+    return [np.outer(lengths, direction), gain * np.outer(direction, halves), bias * halves]
+
+
+def _descend(
+    forward: Callable, backward: Callable, toxic: np.ndarray, shares: np.ndarray
+) -> tuple[np.ndarray, float]:
+    """The best weights and bias. Each step finds the minimum over the span of all slopes so far.
+
+    An orthonormal basis of that span is kept by text, which takes little room: ``backward`` makes
+    it of the ``sources``, and ``forward`` makes the ``columns`` of it. The bias has the first one.
+    """
+    sources, columns, point = np.zeros((len(toxic), 0)), np.ones((len(toxic), 1)), np.zeros(1)
+    for _ in range(_STEPS):
+        errors = (sigmoid(columns @ point) - toxic) * shares
+        # The second pass removes what rounding left of the first.
+        for _ in range(2):
+            errors -= sources @ (errors @ columns[:, 1:])
+        slope = backward(errors)
+        if (size := np.linalg.norm(slope)) <= _TOLERANCE * _PENALTY:
+            break
+        sources = np.column_stack([sources, errors / size])
+        columns = np.column_stack([columns, forward(slope / size)])
+        point = _newton(columns, np.append(point, 0), toxic, shares)
+    return backward(sources @ point[1:]), point[0]
+
+
+def _newton(
+    columns: np.ndarray, point: np.ndarray, toxic: np.ndarray, shares: np.ndarray
 ) -> np.ndarray:
-    """The class probabilities. Both layers are linear, so they are multiplied out first."""
-    logits = np.stack([bags.times(weights) for weights in (embeddings @ output).T], axis=1) + bias
-    return np.exp(logits - np.logaddexp.reduce(logits, axis=1, keepdims=True))
-
-
-def _train(bags: Bags, toxic: np.ndarray, evidence: np.ndarray) -> list[np.ndarray]:
-    """Minimise cross-entropy. The less evidence for a subword, the more its vector is shrunk."""
-    random = np.random.default_rng(0)
-    start = [np.zeros((len(evidence), _DIMENSIONS)), random.normal(size=(_DIMENSIONS, 2))]
-    start.append(np.array([1.0, -1.0]))
-    if not len(evidence):
-        return start
-    targets, decay = np.eye(2)[toxic], _DECAY * evidence.max() / evidence[:, None]
-
-    def gradients(embeddings: np.ndarray, output: np.ndarray, bias: np.ndarray) -> list[np.ndarray]:
-        errors = (_softmax(bags, embeddings, output, bias) - targets) / len(targets)
-        spread = np.stack([bags.transposed_times(e, len(embeddings)) for e in errors.T], axis=1)
-        return [
-            spread @ output.T + decay * embeddings,
-            embeddings.T @ spread + _DECAY * output,
-            errors.sum(axis=0),
-        ]
-
-    return minimize(gradients, start, _STEPS, _RATE)
+    """Minimise the penalised cross-entropy over a few columns, halving steps that overshoot."""
+    shrunk = np.arange(len(point)) > 0
+
+    def norm(point: np.ndarray) -> float:
+        """Rounded off at zero, where it would have no slope."""
+        return np.sqrt(point[1:] @ point[1:] + 1)
+
+    def loss(point: np.ndarray) -> float:
+        return shares @ np.logaddexp(0, columns @ point * (1 - 2 * toxic)) + _PENALTY * norm(point)
+
+    for _ in range(_STEPS):
+        scores, ridge, before = sigmoid(columns @ point), _PENALTY / norm(point), loss(point)
+        slope = (scores - toxic) * shares @ columns + ridge * shrunk * point
+        curvature = columns.T * (scores * (1 - scores) * shares) @ columns
+        step = np.linalg.solve(curvature + ridge * np.eye(len(point)), slope)
+        if slope @ step <= 1e-7 * before:
+            break
+        while loss(point - step) > before:
+            step /= 2
+        point = point - step
+    return point

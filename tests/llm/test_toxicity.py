@@ -1,5 +1,8 @@
 """The subword model of toxicity."""
 
+import random
+from string import ascii_lowercase
+
 import pytest
 
 from casewatch.llm import queries
@@ -26,6 +29,35 @@ def test_unseen_misspellings_are_caught(spark):
     assert [found[doc_id]["predicted"] for doc_id in range(6)] == [1, 1, 1, 0, 0, 0]
 
 
+def predictions(spark, toxic, harmless, unseen):
+    texts = [*toxic, *harmless]
+    labels = small_table(spark, [(n, int(n < len(toxic))) for n in range(len(texts))], LABELS)
+    model = fit_toxicity_model(documents(spark, texts), labels)
+    found = by_id(score_toxicity(documents(spark, unseen), model))
+    return [found[doc_id]["predicted"] for doc_id in range(len(unseen))]
+
+
+def test_near_copies_of_one_toxic_text_hide_no_other_abuse(spark):
+    # A third of the rows are edits of one long rant, made up for the test.
+    rant = f"{prose('rant', 1500)} dunderhead".split()
+    copies = [" ".join([*rant[: 7 * n], f"edit{n}", *rant[7 * n + 5 :]]) for n in range(150)]
+    toxic = [insulting(n, list(INSULTS)[n % 3]) for n in range(1, 91)]
+    harmless = [prose(f"harmless{n}") for n in range(300)]
+    found = predictions(spark, copies + toxic[:60], harmless[:240], toxic[60:] + harmless[240:])
+    assert (sum(found[:30]), sum(found[30:])) == (30, 0)
+
+
+def test_every_word_of_a_large_abusive_vocabulary_is_learnt(spark):
+    # Random letters stand for insults, made up for the test.
+    words = ["".join(random.Random(n).choices(ascii_lowercase, k=10)) for n in range(300)]
+    uses = words * 3 + words[:150] * 2
+    toxic = [insulting(n, word) for n, word in enumerate(uses, start=1)]
+    harmless = [prose(f"harmless{n}", 82) for n in range(1300)]
+    unseen = [insulting(n, word) for n, word in enumerate(words, start=5000)]
+    found = predictions(spark, toxic, harmless[:1200], unseen + harmless[1200:])
+    assert sum(found[:300]) >= 0.95 * 300 and sum(found[300:]) <= 2
+
+
 def test_held_out_documents_are_told_apart(spark, data_dirs):
     folder = data_dirs["sf0.1"]
     held_out = queries.toxicity_scores(spark, folder).where("held_out")
