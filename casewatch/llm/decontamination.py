@@ -3,6 +3,12 @@
 Documents are read as overlapping passages. Each is compared with all passages of the benchmark by
 the cosine of their latent semantic vectors. A close pair is a leak if most of the benchmark
 passage's words stand there in order, or if half of them do and the item's answer is near.
+
+A space of fixed rank keeps less of each passage as the benchmark grows, and a short item is diluted
+by the words around it. So an index of words also proposes every pair that has enough of them in
+common, which misses no copy and no close rewording. Loose paraphrases are left to the cosine only
+where the benchmark passage is long enough, and kept well enough, to reach it.
+
 The benchmark goes to the documents in blocks of bounded size, and no text is shuffled.
 """
 
@@ -33,6 +39,8 @@ _STRIDE = PASSAGE_WORDS // 2
 _MIN_COMMON_WORDS = 8
 _COMPLETION_WORDS = 4
 _COSINES_AT_ONCE = 1 << 22
+_COUNTS_AT_ONCE = 1 << 19
+_TERM_SLOTS = 1 << 11
 _QUERY_DDL = "words array<bigint>, terms array<int>, answer array<bigint>, words_after int"
 
 
@@ -78,8 +86,50 @@ class Passages:
         return self.hashes[max(first, start - before) : min(end, start + PASSAGE_WORDS + after)]
 
 
+class WordIndex:
+    """Finds every passage near which a benchmark passage has its ``needed`` number of words.
+
+    Each benchmark passage is listed under all its words but the ``needed // 2`` commonest, so the
+    other half of any match is among the listed ones. Pairs with that many are then counted in full.
+    Words that hash alike, and those of an adjoining document, can only add pairs.
+    """
+
+    def __init__(self, terms: np.ndarray, needed: np.ndarray, idf: np.ndarray):
+        self._terms, self._needed = terms, needed
+        self._needed_listed = (needed - needed // 2).astype(np.uint8)
+        rarest_first = np.take_along_axis(terms, np.argsort(-idf[terms], axis=1), axis=1)
+        n_listed = np.count_nonzero(terms, axis=1) - needed // 2
+        queries, places = np.nonzero(np.arange(PASSAGE_WORDS) < n_listed[:, None])
+        listed, self._queries = np.unique([rarest_first[queries, places], queries], axis=1)
+        self._bounds = np.searchsorted(listed, np.arange(N_TERMS + 1)).astype(np.int32)
+
+    def candidates(self, passages: Passages) -> Iterator[tuple[int, int]]:
+        # A passage is confirmed on four blocks: its own two, and one to either side.
+        blocks, nearby = np.pad(passages.blocks, ((1, 1), (0, 0))), np.arange(4)
+        step = _COUNTS_AT_ONCE // max(len(self._terms), _TERM_SLOTS) + 1
+        for start in range(0, len(passages.first_blocks), step):
+            windows = passages.first_blocks[start : start + step, None] + nearby
+            hits = self._listed_words(blocks[windows[0, 0] : windows[-1, -1] + 1])
+            enough = sum(hits[rows] for rows in windows.T - windows[0, 0]) >= self._needed_listed
+            found, queries = np.unravel_index(np.flatnonzero(enough), enough.shape)
+            held = np.zeros((len(windows), _TERM_SLOTS), bool)
+            held[np.arange(len(windows))[:, None, None], blocks[windows] % _TERM_SLOTS] = True
+            terms = self._terms[queries]
+            common = held[found[:, None], terms % _TERM_SLOTS] & (terms > 0)
+            kept = common.sum(axis=1) >= self._needed[queries]
+            yield from zip((found[kept] + start).tolist(), queries[kept].tolist(), strict=True)
+
+    def _listed_words(self, blocks: np.ndarray) -> np.ndarray:
+        """For each block and benchmark passage, how many of the block's words list the passage."""
+        terms, shape = blocks.ravel(), (len(blocks), len(self._terms))
+        firsts = self._bounds[terms]
+        words, skips = enumerate_groups(self._bounds[terms + 1] - firsts)
+        cells = words // _STRIDE * shape[1] + self._queries[firsts[words] + skips]
+        return np.bincount(cells, minlength=shape[0] * shape[1]).astype(np.uint8).reshape(shape)
+
+
 class BenchmarkIndex:
-    """A block of benchmark passages with their unit latent vectors."""
+    """A block of benchmark passages with their unit latent vectors and an index of their words."""
 
     def __init__(self, queries: pa.Table, space: LatentSpace, thresholds: Thresholds):
         self._space, self._thresholds = space, thresholds
@@ -88,22 +138,36 @@ class BenchmarkIndex:
         vectors, squares = space.project(terms)
         lengths = np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)
         self._directions = (vectors / lengths[:, None]).T
-        self._retained = np.median(lengths / np.sqrt(squares)) if len(queries) else 1.0
+        self._retained = lengths / np.sqrt(squares)
+        sizes = np.count_nonzero(terms, axis=1)
+        # About the cosine of the loosest paraphrase, among other words and seen through the space.
+        loosest = thresholds.overlap_with_answer * np.sqrt(sizes / PASSAGE_WORDS)
+        visible = loosest * np.minimum(self._retained, 1) >= thresholds.cosine
+        shares = np.where(visible, thresholds.overlap, thresholds.overlap_with_answer)
+        needed = np.maximum(np.ceil(shares * sizes - 1e-9).astype(int), _MIN_COMMON_WORDS)
+        self._words = WordIndex(terms, needed, space.idf)
 
     def candidates(self, passages: Passages) -> Iterator[tuple[int, int]]:
-        """The pairs of a document's passage and a benchmark passage that are close enough.
+        """The pairs of a document's passage and a benchmark passage to confirm, some twice."""
+        yield from self._close_pairs(passages)
+        yield from self._words.candidates(passages)
+
+    def _close_pairs(self, passages: Passages) -> Iterator[tuple[int, int]]:
+        """The pairs whose cosine is high enough.
 
         A passage that lies mostly outside the space has a short vector there, which points nowhere
-        in particular. Its length counts as what a benchmark passage retains, at least.
+        in particular. Its length counts as what the benchmark passage itself retains, at least.
         """
         vectors, squares = passages.project(self._space)
-        lengths = np.sqrt(np.maximum(np.vecdot(vectors, vectors), self._retained**2 * squares))
-        needed = (self._thresholds.cosine * lengths).astype(np.float32)[:, None]
+        needed = self._thresholds.cosine * np.linalg.norm(vectors, axis=1, keepdims=True)
+        floors = self._thresholds.cosine * np.sqrt(squares)
         step = _COSINES_AT_ONCE // max(len(self._queries), 1) + 1
         for start in range(0, len(vectors), step):
-            close = vectors[start : start + step] @ self._directions >= needed[start : start + step]
+            products = vectors[start : start + step] @ self._directions
+            close = products >= needed[start : start + step]
             found, queries = np.unravel_index(np.flatnonzero(close), close.shape)
-            yield from zip((found + start).tolist(), queries.tolist(), strict=True)
+            kept = products[found, queries] >= floors[found + start] * self._retained[queries]
+            yield from zip((found[kept] + start).tolist(), queries[kept].tolist(), strict=True)
 
     def leaks(self, batch: pa.RecordBatch) -> Iterator[list]:
         """The document's key, ``item_id`` and ``overlap`` of every confirmed candidate."""
@@ -151,7 +215,7 @@ def find_leaks(
     Term weights are counted over all documents. The latent space of ``rank`` dimensions is fitted
     to the benchmark and at most ``sample_passages`` of the corpus, over the benchmark's terms and
     the corpus's ``common_terms``. Every passage is searched, once per ``block_passages`` of the
-    benchmark.
+    benchmark. A leak that reaches ``thresholds.overlap`` is found whatever the space retains.
     """
     texts = corpus.keyed(docs, text=corpus.text_bytes())
     queries = corpus.settle(benchmark_passages(benchmark))

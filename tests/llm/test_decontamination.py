@@ -7,8 +7,13 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from casewatch.llm.decontamination import find_leaks, longest_common_subsequence
-from casewatch.llm.latent import N_TERMS, PASSAGE_WORDS, fit_latent_space
+from casewatch.llm.decontamination import (
+    Passages,
+    WordIndex,
+    find_leaks,
+    longest_common_subsequence,
+)
+from casewatch.llm.latent import N_TERMS, PASSAGE_WORDS, fit_latent_space, terms_of
 from casewatch.sources.tables import small_table
 from tests.llm.made_up import by_id, documents, odd_documents, prose
 from tests.support.results import rows_of
@@ -56,6 +61,38 @@ def test_recall_with_more_items_than_dimensions_and_no_false_alarm(spark):
     assert not any(found[doc_id]["contaminated"] for doc_id in range(400))
 
 
+def test_no_leak_is_lost_among_thousands_of_short_and_long_items(spark):
+    sizes = [8 + number % 7 if number % 2 else 15 + number % 75 for number in range(4000)]
+    items = [prose(f"item{number}", size) for number, size in enumerate(sizes)]
+    # Items whose words occur in no other, made up for the test; the space keeps little of them.
+    items[:40] = [" ".join(f"w{number}x{at}" for at in range(8 + number)) for number in range(40)]
+    leaks = [reworded(item, 6) if n % 4 == 0 and n > 40 else item for n, item in enumerate(items)]
+    texts = [f"{prose(n, n % 70)} {leaks[n]} {prose(f'after{n}', n % 50)}" for n in range(600)]
+    benchmark = small_table(spark, list(enumerate(items)), BENCHMARK)
+    found = by_id(find_leaks(documents(spark, texts), benchmark))
+    assert sum(number in found[number]["item_ids"] for number in range(600)) == 600
+
+
+def test_word_index_misses_no_pair_of_a_brute_force_search():
+    draws = random.Random(0)
+
+    def text(n_words):
+        return " ".join(f"w{draws.randrange(60)}" for _ in range(n_words)).encode()
+
+    terms = Passages([text(8 + number % 25) for number in range(100)]).terms()
+    passages = Passages([text(draws.randrange(150)) for _ in range(100)])
+    needed = np.maximum(np.count_nonzero(terms, axis=1) // 3, 8)
+    idf = np.append(0, 1 + np.random.default_rng(0).random(N_TERMS - 1))
+    nearby = [terms_of(passages.around(at, 16, 16)).tolist() for at in range(len(passages.starts))]
+    wanted = {
+        (passage, query)
+        for passage, words in enumerate(nearby)
+        for query, row in enumerate(terms.tolist())
+        if longest_common_subsequence(row, words) >= needed[query]
+    }
+    assert wanted and wanted <= set(WordIndex(terms, needed, idf).candidates(passages))
+
+
 def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
     question = prose("question", 30)
     benchmark = small_table(spark, [(1, question, "Forty-two")], f"{BENCHMARK}, answer string")
