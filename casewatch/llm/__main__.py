@@ -15,6 +15,9 @@ QUERIES = (
     queries.toxicity_scores,
     queries.url_verdicts,
     queries.benchmark_leaks,
+    queries.benchmark_matches,
+    queries.packed_pieces,
+    queries.top_phrases,
 )
 
 

@@ -22,6 +22,7 @@ from casewatch.sources.tables import write_table
 
 KEY = ("id", "variant")
 KEY_DDL = "id bigint, variant int"
+NULL_ID = 2**63 - 1
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -36,7 +37,7 @@ def text_bytes(name: str = "text") -> Column:
 def document_key() -> dict[str, Column]:
     """``KEY``, which names and orders a document even if its id is null or taken twice."""
     return {
-        "id": F.coalesce(F.col("doc_id").cast("bigint"), F.lit(2**63 - 1)),
+        "id": F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NULL_ID)),
         "variant": F.hash(text_bytes()),
     }
 

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewatch.llm import (
+    collocations,
     decontamination,
     html_extraction,
+    lexical_search,
     line_dedup,
     mixing,
+    packing,
     quality,
     simhash,
     suffix_dedup,
+    tokens,
     toxicity,
     url_filter,
 )
@@ -123,3 +129,26 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, benchmark = read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark")
     leaks = decontamination.find_leaks(docs, benchmark)
     return leaks.select("doc_id", "contaminated", "overlap", "item_ids")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that BM25 ranks highest for each benchmark item."""
+    docs, benchmark = read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark")
+    return lexical_search.search(docs, benchmark)
+
+
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where each piece of each document lies in sequences of 4,096 tokens, with its checksum."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    vocabulary = tokens.Vocabulary(f"{folder}/word_bpe_49k.json", end_id=1, by_word=True)
+    pieces = tokens.tokenize(read(spark, data_dir, "documents"), vocabulary)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def top_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 frequent phrases of each language whose words belong together most strongly."""
+    phrases = collocations.mine_phrases(read(spark, data_dir, "documents"))
+    best = collocations.best_phrases(phrases, per_language=2000)
+    return best.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
