@@ -18,115 +18,92 @@ from casewatch.functions import clock
 from casewatch.sources.scratch import materialize
 
 _SCHEDULE = ("delay_percent", "backoff_percent")
-_IS_PRESENT = "delay_percent = 100 AND backoff_percent = 100"
-_PERIODS = ("training", "validation", "holdout")
-_COSTS = ("reminders", "wait")
+_PRESENT_PERCENT = 100
 
 
 @dataclass(frozen=True)
 class Periods:
-    """Stays belong to the period in which they began. Training is all before validation."""
+    """Stays that began before ``holdout_from`` train. Those still open count up to ``end``."""
 
-    validation_from: datetime
     holdout_from: datetime
     end: datetime
 
 
 def schedule_outcomes(trials: DataFrame, periods: Periods) -> DataFrame:
-    """Per state and schedule, each period's ``stays``, mean ``reminders`` and ``wait`` in hours.
+    """Per state and schedule, the ``training`` and ``holdout`` stays and their mean costs.
 
-    Every usable stay counts once, however it ended. One that is still open counts up to the end,
-    and training and validation see nothing that happened from ``holdout_from`` on.
+    Every usable stay counts once, however it ended. Waits are in hours.
     """
-    entered, holdout_from = F.col("entered_at"), clock.at(periods.holdout_from)
-    horizon = F.when(entered < holdout_from, holdout_from).otherwise(clock.at(periods.end))
-    period = (
-        F.when(entered < clock.at(periods.validation_from), "training")
-        .when(entered < holdout_from, "validation")
-        .otherwise("holdout")
-    )
-    waited = clock.micros_between(entered, F.least("ended_at", horizon))
+    waited = clock.micros_between("entered_at", F.coalesce("ended_at", clock.at(periods.end)))
     stays = (
         trials.dropna(subset=[name for name in trials.columns if name != "ended_at"])
+        .where("ended_at IS NULL OR ended_at >= entered_at")
         .select(
             "trial_id",
             "state",
             *_SCHEDULE,
-            period.alias("period"),
-            F.size(F.filter("sent_at", lambda sent_at: sent_at < horizon)).alias("reminders"),
+            (F.col("entered_at") < clock.at(periods.holdout_from)).alias("trains"),
+            F.size("sent_at").alias("reminders"),
             (waited / clock.HOUR).alias("wait"),
         )
-        .where("wait >= 0")
         .distinct()
     )
 
-    def outcome(name: str) -> str:
-        own = f"FILTER (WHERE period = '{name}')"
-        costs = (
-            f"avg({cost}) {own} AS {cost},"
-            f" try_divide(variance({cost}) {own}, count(*) {own}) AS {cost}_variance"
-            for cost in _COSTS
-        )
-        return f"struct(count(*) {own} AS stays, {', '.join(costs)}) AS {name}"
+    def outcome(condition: str) -> str:
+        own = f"FILTER (WHERE {condition})"
+        return f"""struct(count(*) {own} AS stays, avg(reminders) {own} AS reminders,
+                          avg(wait) {own} AS wait, var_samp(wait) {own} AS wait_variance)"""
 
-    return stays.groupBy("state", *_SCHEDULE).agg(*(F.expr(outcome(name)) for name in _PERIODS))
+    return stays.groupBy("state", *_SCHEDULE).agg(
+        F.expr(outcome("trains")).alias("training"), F.expr(outcome("NOT trains")).alias("holdout")
+    )
 
 
-def tune_policies(trials: DataFrame, periods: Periods, min_stays: int = 20) -> DataFrame:
-    """Propose a schedule for each state that was tried under the present one, (100, 100).
+def tune_policies(
+    trials: DataFrame, periods: Periods, min_stays: int = 30, wait_margin: float = 0.1
+) -> DataFrame:
+    """Propose a schedule for each state, and show both it and the present one on the holdout.
 
-    In both training and validation, a candidate needs ``min_stays`` on either side and must send
-    fewer reminders by two standard errors. In training it may wait longer by one standard error,
-    and in validation not at all. The one with fewest reminders wins, and without any the present
-    schedule stays. The holdout plays no part in this; its ratios show what to expect.
+    In training, a candidate and the present schedule need ``min_stays`` each. The candidate must
+    send fewer reminders, and its wait must be proven: even two standard errors above its mean, it
+    is at most ``wait_margin`` longer. The one with fewest reminders wins, and without any the
+    present schedule, (100, 100), stays. The holdout plays no part in this.
     """
     outcomes = materialize(schedule_outcomes(trials, periods))
-    present = outcomes.where(_IS_PRESENT).select("state", F.struct(*_PERIODS).alias("present"))
+    is_present = " AND ".join(f"{name} = {_PRESENT_PERCENT}" for name in _SCHEDULE)
+    states = outcomes.groupBy("state").agg(
+        F.expr("sum(holdout.stays) AS held_out"),
+        F.expr(f"max(struct(training, holdout)) FILTER (WHERE {is_present}) AS present"),
+    )
+    error = """sqrt(try_divide(training.wait_variance, training.stays)
+                    + try_divide(present.training.wait_variance, present.training.stays))"""
     is_proven = f"""
-        least(training.stays, validation.stays, present.training.stays, present.validation.stays)
-            >= {min_stays}
-        AND {_saves_reminders("training")} AND {_saves_reminders("validation")}
-        AND training.wait <= present.training.wait + {_error("training", "wait")}
-        AND validation.wait <= present.validation.wait
+        least(training.stays, present.training.stays) >= {min_stays}
+        AND training.reminders < present.training.reminders
+        AND training.wait + 2 * {error} <= {1 + wait_margin}D * present.training.wait
     """
-    ratios = (
-        f"try_divide({name}.{cost}, present.{name}.{cost}) AS {name}_{cost}_ratio"
-        for name in _PERIODS
-        for cost in _COSTS
-    )
+    candidate = f"struct(training.reminders, {', '.join(_SCHEDULE)}, holdout)"
     return (
-        outcomes.join(present, "state")
-        .where(f"({_IS_PRESENT}) OR ({is_proven})")
-        .groupBy("state")
-        .agg(F.min_by(F.struct("*"), F.struct("training.reminders", *_SCHEDULE)).alias("best"))
-        .select("best.*")
+        outcomes.join(states, "state")
+        .groupBy("state", "held_out", "present")
+        .agg(F.expr(f"min({candidate}) FILTER (WHERE {is_proven}) AS best"))
+        .withColumn("proposed", F.coalesce("best.holdout", "present.holdout"))
         .selectExpr(
             "state",
-            *_SCHEDULE,
-            "training.stays + validation.stays AS trial_stays",
-            *ratios,
-            f"try_divide({_error('holdout', 'wait')}, present.holdout.wait) AS holdout_wait_error",
+            *(f"coalesce(best.{name}, {_PRESENT_PERCENT}) AS {name}" for name in _SCHEDULE),
+            "held_out",
+            *(f"present.holdout.{cost} AS present_{cost}" for cost in ("reminders", "wait")),
+            *(f"proposed.{cost} AS proposed_{cost}" for cost in ("reminders", "wait")),
         )
     )
 
 
-def with_savings(proposals: DataFrame, entries: DataFrame, reminders: DataFrame) -> DataFrame:
-    """Add each state's ``live_stays``, its ``sent_reminders``, and the ``reminders_saved``."""
+def with_live_volumes(proposals: DataFrame, entries: DataFrame, reminders: DataFrame) -> DataFrame:
+    """Add each state's ``live_stays`` and ``live_reminders``, which show what is at stake."""
     stays = entries.groupBy("state").agg(F.expr("count(*) AS live_stays"))
-    sent = reminders.groupBy("state").agg(F.expr("count(DISTINCT reminder_id) AS sent_reminders"))
-    saved = "sent_reminders * (1 - coalesce(validation_reminders_ratio, 1))"
+    sent = reminders.groupBy("state").agg(F.expr("count(DISTINCT reminder_id) AS live_reminders"))
     return (
         proposals.join(stays, "state", "left")
         .join(sent, "state", "left")
-        .fillna(0, ["live_stays", "sent_reminders"])
-        .withColumn("reminders_saved", F.expr(saved))
+        .fillna(0, ["live_stays", "live_reminders"])
     )
-
-
-def _error(period: str, cost: str) -> str:
-    """The standard error of a candidate's difference from the present schedule."""
-    return f"sqrt({period}.{cost}_variance + present.{period}.{cost}_variance)"
-
-
-def _saves_reminders(period: str) -> str:
-    return f"{period}.reminders < present.{period}.reminders - 2 * {_error(period, 'reminders')}"

@@ -28,7 +28,7 @@ from casewatch.sources.tables import write_table
 LAST_WEEK = FEED_END - timedelta(weeks=1)
 LAST_TWO_WEEKS = FEED_END - timedelta(weeks=2)
 LAST_THREE_WEEKS = FEED_END - timedelta(weeks=3)
-TUNING_PERIODS = policy_tuning.Periods(FEED_END - timedelta(weeks=4), LAST_TWO_WEEKS, FEED_END)
+TUNING_PERIODS = policy_tuning.Periods(LAST_TWO_WEEKS, FEED_END)
 
 
 def predict_reminder_answer(
@@ -109,8 +109,10 @@ def unusual_case_paths(
 def tune_reminder_policies(
     spark: SparkSession, data_dir: str, periods: policy_tuning.Periods = TUNING_PERIODS
 ) -> DataFrame:
-    """A proposed delay and back-off for each state, its effect on later stays, and its savings."""
+    """A proposed delay and back-off for each state, and its effect on later stays."""
     data = Dataset(spark, data_dir)
     proposals = policy_tuning.tune_policies(data.table(REMINDER_TRIALS), periods)
-    named = with_policy(proposals, data.case_rules()).drop("min_hours", "max_hours")
-    return policy_tuning.with_savings(named, data.entries(), data.table(SENT_REMINDERS))
+    live = policy_tuning.with_live_volumes(proposals, data.entries(), data.table(SENT_REMINDERS))
+    return with_policy(live, data.case_rules()).select(
+        "state", "policy", "live_stays", "live_reminders", *proposals.columns[1:]
+    )

@@ -103,8 +103,24 @@ class Generator(Random):
             schemas.LEGACY_PERSONS: self.export(persons, OLD_PERSONS),
             schemas.LEGACY_PAYMENTS: self.export(payments, OLD_PAYMENTS),
             schemas.TOPIC_RECORDS: self.with_copies(self.topic_records(log)),
+            schemas.REMINDER_TRIALS: self.with_copies(map(self.trial, range(1500))),
         }
 
+    def trial(self, trial_id):
+        entered_at = datetime(2024, *self.choice([(3, 1), (3, 31), (4, 1)]))
+        delay = self.choice([1, 4])
+        row = {
+            "trial_id": trial_id,
+            "state": self.choice(STATES[:2] * 20 + STATES),
+            "entered_at": entered_at,
+            "delay_percent": 100 * delay,
+            "backoff_percent": self.choice([100, 300]),
+            "sent_at": [entered_at] * self.randrange(8 // delay),
+            "ended_at": entered_at + timedelta(hours=self.choice([-1, 0, *range(400, 440)])),
+            "discarded": False,
+        }
+        return {**row, self.choice(list(row)[1:-1]): None} if self.random() < 0.1 else row
+
     def topic_records(self, log):
         """Arrivals drift over three weeks, out of step within a partition. One joins late."""
         offsets = {0: 2**60, 1: 0, 2: 0, 70_000: 5}

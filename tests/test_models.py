@@ -109,13 +109,13 @@ def test_segments_explain_the_shares(result, truth):
 
 
 @of("tune_reminder_policies")
-def test_each_tuned_policy_sends_fewer_reminders_and_waits_no_longer(result):
-    proposals = pd.DataFrame(result)
-    changed = proposals[(proposals.delay_percent != 100) | (proposals.backoff_percent != 100)]
-    assert len(changed) >= 3
-    assert (changed.validation_wait_ratio <= 1).all()
-    assert (changed.holdout_reminders_ratio < 0.9).all()
-    assert (changed.holdout_wait_ratio <= 1 + 2 * changed.holdout_wait_error).all()
+def test_tuned_policies_send_fewer_reminders_and_wait_no_longer(result, data_dirs, tables):
+    assert_same_rows(result, run_sql(data_dirs[tables], sql.statement("tune_reminder_policies")))
+    states = pd.DataFrame(result)
+    assert ((states.delay_percent != 100) | (states.backoff_percent != 100)).sum() >= 3
+    for cost, most in (("reminders", 0.85), ("wait", 1.05)):
+        ratios = states[f"proposed_{cost}"] / states[f"present_{cost}"].where(lambda mean: mean > 0)
+        assert ratios.fillna(1) @ states.held_out <= most * states.held_out.sum()
 
 
 def test_every_one_of_many_employers_keeps_its_own_risk(spark, tmp_path):
@@ -170,27 +170,27 @@ def test_unseen_states_get_the_overall_median(spark, tmp_path):
     assert {row.state: row.predicted_seconds for row in scored.collect()} == {"a": 1, "unseen": 5}
 
 
-def test_validation_vetoes_a_schedule_and_the_holdout_has_no_say(spark):
-    hour, starts = timedelta(hours=1), [datetime(2024, month, 1) for month in (1, 2, 3, 4)]
-    # Hours waited under the slower schedule in training, validation and holdout, against 5.
-    waits = {"safe": (5, 5, 50), "vetoed": (4, 6, 4), "slower": (6, 4, 4)}
+def test_a_schedule_needs_a_proven_wait_and_the_holdout_has_no_say(spark):
+    hour, starts = timedelta(hours=1), [datetime(2024, month, 1) for month in (1, 2, 4)]
+    # Hours waited in turn under the slower schedule, in training and holdout, against always 20.
+    waits = {
+        "safe": ([20, 22] * 15, [200]),
+        "unproven": ([1, 35] * 15, [10]),
+        "slower": ([23] * 30, [10]),
+        "rare": ([10] * 29, [10]),
+    }
     rows = [
-        (state, start, delay, 100, [start + hour] * (400 // delay), start + waited * hour, n == 0)
+        (state, start, delay, 100, [start + hour] * (400 // delay), start + waited * hour, False)
         for state, slower in waits.items()
-        for start, hours in zip(starts, slower, strict=False)
-        for delay, waited in ((100, 5), (400, hours))
-        for n in range(20)
+        for start, own in zip(starts, slower, strict=False)
+        for delay, hours in ((100, [20] * 30), (400, own))
+        for waited in hours
     ]
-
-    def tuned(late_end):
-        lasting = ("safe", starts[2] - hour, 100, 100, [starts[2]], late_end, late_end is not None)
-        trials = [(n, *row) for n, row in enumerate([*rows, lasting])]
-        table = small_table(spark, trials * 2, REMINDER_TRIALS.ddl)
-        outcomes = policy_tuning.schedule_outcomes(table, policy_tuning.Periods(*starts[1:]))
-        return sorted(outcomes.collect()), table.where(f"trial_id < {len(rows)}")
-
-    (outcomes, trials), (after_a_late_discard, _) = tuned(None), tuned(starts[2] + hour)
-    assert outcomes == after_a_late_discard
+    rows.append(("never present", starts[1], 400, 100, [], None, False))
+    trials = small_table(spark, [(n, *row) for n, row in enumerate(rows)] * 2, REMINDER_TRIALS.ddl)
     proposals = policy_tuning.tune_policies(trials, policy_tuning.Periods(*starts[1:])).collect()
-    found = {p.state: (p.delay_percent, p.trial_stays, p.holdout_wait_ratio) for p in proposals}
-    assert found == {"safe": (400, 40, 10), "vetoed": (100, 40, 1), "slower": (100, 40, 1)}
+    assert {p.state: (p.delay_percent, p.held_out, p.proposed_wait) for p in proposals} == {
+        "safe": (400, 31, 200),
+        **dict.fromkeys(["unproven", "slower", "rare"], (100, 31, 20)),
+        "never present": (100, 1, None),
+    }
