@@ -13,6 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from casewatch.functions.wire import ALL_KINDS
 from casewatch.operators import deadlines, legacy
 from casewatch.plans import cases, landing, maintenance, payments, persons, reminders, weekly_merge
 from casewatch.plans.topic_merge import merge_topic_by_week
@@ -59,6 +60,8 @@ _OPTIONS = {
     "--payment-policies": {"required": True, "help": "Parquet table of payment policies"},
     "--seed": {"type": int, "default": 0, "help": "seed of the deadline draws"},
     "--at": {"required": True, "type": datetime.fromisoformat, "help": "time on the Oslo clock"},
+    "--until": {"type": datetime.fromisoformat, "help": "take only what was available before"},
+    "--kinds": {"nargs": "+", "choices": ALL_KINDS, "default": ALL_KINDS},
     "--day": {"required": True, "type": date.fromisoformat},
     "--cycle-days": {"type": int, "default": 30},
     "--idle-days": {"type": float, "default": 7},
@@ -94,6 +97,12 @@ class Inputs(Namespace):
             require_layout(self.spark.read.parquet(self.log), MESSAGE_LOG)
         return read_events(self.spark, LogFiles(self.log, self.log_format))
 
+    def records(self) -> DataFrame:
+        source = _endpoint(self.topic, "parquet")
+        if isinstance(source, Topic):
+            return read_events(self.spark, source)
+        return read_checked(self.spark, TOPIC_RECORDS, source.path)
+
     def case_rules(self) -> deadlines.Rules:
         if self.policies is None:
             return deadlines.case_rules(standard_policies(self.spark), self.seed)
@@ -177,12 +186,19 @@ def merge_weeks(given: Inputs) -> None:
 
 def merge_topic(given: Inputs) -> None:
     """Catch up from a topic, resuming each partition from its own offset."""
-    source = _endpoint(given.topic, "parquet")
-    if isinstance(source, Topic):
-        records = read_events(given.spark, source)
-    else:
-        records = read_checked(given.spark, TOPIC_RECORDS, source.path)
-    merge_topic_by_week(given.locations(), records, given.case_rules()).show()
+    merge_topic_by_week(given.locations(), given.records(), given.case_rules()).show()
+
+
+def handle(given: Inputs) -> None:
+    """Apply some or all kinds of message from a topic; each kind resumes from its own offsets."""
+    kinds = tuple(kind for kind in ALL_KINDS if kind in given.kinds)
+    cases.catch_up(given.locations(), given.records(), given.case_rules(), given.until, kinds)
+
+
+def person_day(given: Inputs) -> None:
+    """Track a day's activity on a topic, remind idle persons and request the day's snapshots."""
+    idle = timedelta(days=given.idle_days)
+    persons.run_person_day(given.locations(), given.records(), given.day, idle, given.cycle_days)
 
 
 def rebuild(given: Inputs) -> None:
@@ -288,6 +304,8 @@ _COMMANDS: dict[Callable[[Inputs], None], tuple[str, ...]] = {
     catch_up: (*_SITE, *_LOG, *_RULES, "--at"),
     merge_weeks: (*_SITE, *_LOG, *_RULES),
     merge_topic: (*_SITE, "--topic", *_RULES),
+    handle: (*_SITE, "--topic", *_RULES, "--kinds", "--until"),
+    person_day: (*_SITE, "--topic", "--day", "--idle-days", "--cycle-days"),
     rebuild: (*_SITE, *_LOG, *_RULES),
     apply_feedback: (*_SITE, "--input", *_RULES),
     flag_outdated: (*_SITE, *_RULES),

@@ -26,7 +26,7 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 WEEK = 7 * DAY
 
-_MICROSECOND = "INTERVAL '0.000001' SECOND"
+MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
 def at(moment: datetime) -> Column:
@@ -64,11 +64,11 @@ def length(period: timedelta) -> int:
 
 
 def plus(time: ColumnOrName, micros: Column | int) -> Column:
-    return column(time) + F.expr(_MICROSECOND) * micros
+    return column(time) + F.expr(MICROSECOND) * micros
 
 
 def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
-    return div(column(end) - column(start), F.expr(_MICROSECOND))
+    return div(column(end) - column(start), F.expr(MICROSECOND))
 
 
 def micros_into(time: ColumnOrName, period: int) -> Column:

@@ -10,7 +10,7 @@ parser finds it in its proper place only if nothing is missing from the text or
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,7 +32,6 @@ _NEXT_DECIMAL = (
     r'(?s)\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!-0\b)-?\d++(?![.eE]))*+)'
     r"(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,\]}])"
 )
-_RESPELT_INSIDE = r'[:,\[](?:0[,\]}]|-?\d++\.|"-?Infinity)'
 
 
 def text_fields(names: Iterable[str]) -> str:
@@ -45,8 +44,8 @@ def parse(text: Column, schema: str) -> Column:
     return F.from_json(text, f"{schema}, {BROKEN} string", _STRICT)
 
 
-def object_fields(text: Column, names: Iterable[str]) -> Column:
-    """The named top-level fields as text, or null unless ``text`` is one well-formed object."""
+def object_fields(text: Column, schema: str) -> Column:
+    """``parse``, but null unless ``text`` is one well-formed object that fits the schema."""
     seal = _seal_of(text)
     trimmed = F.when(text.endswith("}"), text).otherwise(F.rtrim(text, F.lit(" \t\r\n")))
     # Cutting bytes is a plain copy, whereas cutting characters would walk the whole text.
@@ -54,12 +53,12 @@ def object_fields(text: Column, names: Iterable[str]) -> Column:
     comma = F.when(text.contains('"'), ",").otherwise("")
     sealed = F.concat(unclosed, comma, F.lit('"seal":"'), seal, F.lit('"}'))
     return bind(
-        parse(F.when(trimmed.endswith("}"), sealed), text_fields([*names, "seal"])),
+        parse(F.when(trimmed.endswith("}"), sealed), f"{schema}, seal string"),
         lambda fields: F.when(F.isnull(fields[BROKEN]) & (fields["seal"] == seal), fields),
     )
 
 
-def exact_fields(text: Column, names: Sequence[str], doubt: Callable[[Column], Column]) -> Column:
+def exact_fields(text: Column, schema: str, doubt: Callable[[Column], Column]) -> Column:
     """``object_fields``, read a second time with protected numbers if ``doubt`` holds for them.
 
     Protecting costs as much as parsing, and hardly any message needs it.
@@ -67,10 +66,10 @@ def exact_fields(text: Column, names: Sequence[str], doubt: Callable[[Column], C
 
     def attempt(fields: Column, protect: Column) -> Column:
         source = F.when(protect, protect_numbers(text)).otherwise(text)
-        read = bind(source, lambda bound: object_fields(bound, names))
+        read = bind(source, lambda bound: object_fields(bound, schema))
         return F.when(~protect | doubt(fields), read).otherwise(fields)
 
-    unread = F.lit(None).cast(f"struct<{text_fields([*names, 'seal', BROKEN])}>")
+    unread = F.lit(None).cast(f"struct<{schema}, seal string, {BROKEN} string>")
     return F.aggregate(F.expr("array(false, true)"), unread, attempt)
 
 
@@ -79,11 +78,6 @@ def may_be_respelt(value: Column) -> Column:
     return value.contains(".") | value.contains("Infinity") | (value == "0")
 
 
-def may_hold_respelt(value: Column) -> Column:
-    """``may_be_respelt`` for any number inside an array or object that was read as text."""
-    return value.rlike(_RESPELT_INSIDE)
-
-
 def protect_numbers(text: Column) -> Column:
     """Turn decimal numbers into marked strings, which parsing leaves as they are spelt."""
     return F.regexp_replace(text, _NEXT_DECIMAL, f'$1"{_NUMBER_MARK}$2"')

@@ -26,6 +26,18 @@ EVENING_STARTS = 18
 NIGHT_LEAD_HOURS = 12
 
 
+def _hours_until_night(base_hour: int) -> tuple[int, ...]:
+    """The distance to the aim has no sign, so some draws end in another hour of the night."""
+    start = (base_hour + NIGHT_LEAD_HOURS) % 24
+    mornings = [24 - abs(aim - start) for aim in NIGHT_HOURS if aim < EVENING_STARTS]
+    evenings = [abs(aim - start) for aim in NIGHT_HOURS if aim >= EVENING_STARTS]
+    return tuple(NIGHT_LEAD_HOURS + wait for wait in mornings + evenings)
+
+
+# Hours to wait, by the hour of the base time and then by the night hour aimed for.
+NIGHT_DELAYS = tuple(map(_hours_until_night, range(24)))
+
+
 def allowed_from(base: Column, nanos: Column) -> Column:
     """The schedule from ``base`` under the row's ``policy``, ``min_hours`` and ``max_hours``.
 
@@ -88,14 +100,4 @@ def _deadline(schedule: Column, hours: Column, minutes: Column) -> Column:
 
 
 def _night_delays() -> Column:
-    """Hours to wait, by the hour of the base time and then by the night hour aimed for.
-
-    The distance to the aim has no sign, so some draws end in another night hour than their aim.
-    """
-    rows = []
-    for base_hour in range(24):
-        start = (base_hour + NIGHT_LEAD_HOURS) % 24
-        mornings = [24 - abs(aim - start) for aim in NIGHT_HOURS if aim < EVENING_STARTS]
-        evenings = [abs(aim - start) for aim in NIGHT_HOURS if aim >= EVENING_STARTS]
-        rows.append(f"array{tuple(NIGHT_LEAD_HOURS + wait for wait in mornings + evenings)}")
-    return F.expr(f"array({', '.join(rows)})")
+    return F.expr(f"array({', '.join(f'array{delays}' for delays in NIGHT_DELAYS)})")

@@ -2,11 +2,15 @@
 
 The expressions read ``msg_value`` and the ``fields`` and ``kind`` that routing adds. They are
 large and never vary, so each is built once per process.
+
+Routing parses a message down to its last nested field, and checking and unpacking share that one
+result. Only a snapshot's payloads take a second parse. Messages with a value of the wrong shape, or
+with a decimal where text is due, are read again more carefully.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import cache, reduce
 from operator import and_, or_
 
@@ -71,19 +75,15 @@ def might_be(kinds: Kinds) -> Column:
 
 
 @cache
-def top_level_fields(kinds: Kinds) -> Column:
-    """The event name, the person and these kinds' other fields; null if unreadable."""
-    forms = {"fødselsnummer": TEXT}
+def message_fields(kinds: Kinds) -> Column:
+    """The event name, the person and these kinds' other fields, typed; null if unreadable."""
+    forms = {"@event_name": TEXT, "fødselsnummer": TEXT}
     for kind in kinds:
         forms |= REQUIRED_FIELDS[kind]
-
-    def doubt(fields: Column) -> Column:
-        texts = (fields[name] for name, form in forms.items() if form == TEXT)
-        arrays = (fields[name] for name, form in forms.items() if isinstance(form, Mapping))
-        tests = [*map(json_text.may_be_respelt, texts), *map(json_text.may_hold_respelt, arrays)]
-        return reduce(or_, tests)
-
-    return json_text.exact_fields(F.col("msg_value"), ["@event_name", *forms], doubt)
+    typed = json_text.exact_fields(
+        F.col("msg_value"), _schema(forms), lambda fields: _may_be_respelt(fields, forms)
+    )
+    return F.coalesce(typed, _misshapen_fields(forms)) if SNAPSHOT in kinds else typed
 
 
 @cache
@@ -109,20 +109,38 @@ def message_mutations(kinds: Kinds) -> Column:
 @cache
 def message_payloads(kinds: Kinds) -> Column:
     """The payload at each position of ``message_mutations``, from ``msg_value`` and ``kind``."""
-    whole = F.array("msg_value")
-    if SNAPSHOT not in kinds:
-        return whole
-    protected = json_text.protect_numbers(F.col("msg_value"))
-    employers = F.from_json(protected, "arbeidsgivere string")["arbeidsgivere"]
-    return _by_kind({SNAPSHOT: _snapshot_mutations(employers)["payload"], CHANGE: whole})
+    flat = {CHANGE: F.array("msg_value"), DISCARD: F.array(_no_text())}
+    return _by_kind({kind: flat[kind] if kind in flat else _snapshot_payloads() for kind in kinds})
 
 
-@cache
 def listed_payments() -> Column:
     """The payments of a valid snapshot, employer by employer."""
-    employer = _schema({"utbetalinger": PAYMENT_FIELDS})
-    employers = F.from_json(field("arbeidsgivere"), f"array<struct<{employer}>>")
-    return F.flatten(employers["utbetalinger"])
+    payments = F.flatten(F.col("fields.arbeidsgivere.utbetalinger"))
+    return F.transform(payments, lambda payment: _as_text(payment, PAYMENT_FIELDS))
+
+
+def _may_be_respelt(typed: Column, forms: Mapping) -> Column:
+    def doubt(value: Column, form: str | Mapping) -> Column:
+        if isinstance(form, Mapping):
+            return F.exists(value, lambda element: _may_be_respelt(element, form))
+        return json_text.may_be_respelt(value)
+
+    texts = {name: form for name, form in forms.items() if form not in (TIME, UUID)}
+    return reduce(or_, (doubt(typed[name], form) for name, form in texts.items()))
+
+
+def _misshapen_fields(forms: Mapping) -> Column:
+    """What can be read of a well-formed message that doesn't fit the schema, marked as broken."""
+    schema = f"array<struct<{_schema(forms['arbeidsgivere'])}>>"
+
+    def typed(texts: Column) -> Column:
+        marked = texts.withField(json_text.BROKEN, F.lit("misshapen"))
+        return marked.withField("arbeidsgivere", F.from_json(texts["arbeidsgivere"], schema))
+
+    return bind(
+        json_text.protect_numbers(F.col("msg_value")),
+        lambda text: bind(json_text.object_fields(text, json_text.text_fields(forms)), typed),
+    )
 
 
 def _by_kind(values: Mapping[str, Column]) -> Column:
@@ -137,18 +155,19 @@ def _problems_of(kind: str) -> Column:
     required = REQUIRED_FIELDS[kind]
     if kind != SNAPSHOT:
         return _object_problems(F.col("fields"), required, F.lit(""))
-    # One typed parse clears nearly every snapshot. Only the rest are taken apart level by level,
+    # The typed fields clear nearly every snapshot. Only the rest are taken apart level by level,
     # which can tell a missing array from a malformed one and can count the elements.
-    is_sound = bind(
-        json_text.parse(F.col("msg_value"), _schema(required)),
-        lambda typed: F.isnull(typed[json_text.BROKEN]) & _is_complete(typed, required),
-    )
+    typed = F.col("fields")
+    is_sound = F.isnull(typed[json_text.BROKEN]) & _is_complete(typed, required)
+    return F.when(is_sound, no_problems()).otherwise(_problems_in_detail(required))
+
+
+def _problems_in_detail(required: Mapping) -> Column:
     marked = json_text.mark_bracket_strings(F.col("msg_value"))
-    in_detail = bind(
+    return bind(
         F.from_json(marked, json_text.text_fields(required)),
         lambda fields: _object_problems(fields, required, F.lit("")),
     )
-    return F.when(is_sound, no_problems()).otherwise(in_detail)
 
 
 def _schema(required: Mapping) -> str:
@@ -198,28 +217,18 @@ def _element_problems(value: Column, required: Mapping, path: Column) -> Column:
 @cache
 def _mutations_of(kind: str) -> Column:
     if kind == SNAPSHOT:
-        return _snapshot_mutations(F.col("fields.arbeidsgivere"))
+        return F.flatten(F.transform("fields.arbeidsgivere", _employer_mutations))
     if kind == DISCARD:
         return F.array(_delete(field("vedtaksperiodeId"), _no_text()))
     case = _case(field("vedtaksperiodeId"), field("gjeldendeTilstand"), field("@opprettet"))
-    return F.array(_mutation("upsert", case, field("organisasjonsnummer"), F.col("msg_value")))
-
-
-def _snapshot_mutations(protected_employers: Column) -> Column:
-    employer = (
-        "organisasjonsnummer string, vedtaksperioder array<string>,"
-        " forkastedeVedtaksperioder array<struct<id string>>"
-    )
-    employers = F.from_json(protected_employers, f"array<struct<{employer}>>")
-    return F.flatten(F.transform(employers, _employer_mutations))
+    return F.array(_mutation("upsert", case, field("organisasjonsnummer")))
 
 
 def _employer_mutations(employer: Column) -> Column:
     employer_id = json_text.numbers_as_text(employer["organisasjonsnummer"])
 
     def upsert(element: Column) -> Column:
-        case = F.from_json(json_text.numbers_as_text(element), json_text.text_fields(CASE_FIELDS))
-        return _mutation("upsert", case, employer_id, json_text.restore_numbers(element))
+        return _mutation("upsert", _as_text(element, CASE_FIELDS), employer_id)
 
     def delete(element: Column) -> Column:
         return _delete(json_text.numbers_as_text(element["id"]), employer_id)
@@ -230,20 +239,42 @@ def _employer_mutations(employer: Column) -> Column:
     )
 
 
+def _snapshot_payloads() -> Column:
+    def own(employer: Column) -> Column:
+        active = F.transform(employer["vedtaksperioder"], json_text.restore_numbers)
+        return F.concat(
+            active, F.array_repeat(_no_text(), F.size(employer["forkastedeVedtaksperioder"]))
+        )
+
+    schema = "array<struct<vedtaksperioder array<string>, forkastedeVedtaksperioder array<string>>>"
+    protected = json_text.protect_numbers(F.col("msg_value"))
+    employers = bind(
+        json_text.parse(protected, f"arbeidsgivere {schema}"),
+        lambda typed: F.when(F.isnull(typed[json_text.BROKEN]), typed["arbeidsgivere"]),
+    )
+    return F.flatten(F.transform(F.coalesce(employers, _last_employers(protected, schema)), own))
+
+
+def _last_employers(text: Column, schema: str) -> Column:
+    """For a snapshot that lists its employers twice, the first time in the wrong shape."""
+    return F.from_json(F.from_json(text, "arbeidsgivere string")["arbeidsgivere"], schema)
+
+
+def _as_text(element: Column, names: Iterable[str]) -> Column:
+    return F.struct(*(json_text.numbers_as_text(element[name]).alias(name) for name in names))
+
+
 def _delete(case_id: Column, employer_id: Column) -> Column:
-    return _mutation("delete", _case(case_id, _no_text(), _no_text()), employer_id, _no_text())
+    return _mutation("delete", _case(case_id, _no_text(), _no_text()), employer_id)
 
 
 def _case(*values: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in zip(CASE_FIELDS, values, strict=True)))
 
 
-def _mutation(action: str, case: Column, employer_id: Column, payload: Column) -> Column:
+def _mutation(action: str, case: Column, employer_id: Column) -> Column:
     return F.struct(
-        F.lit(action).alias("action"),
-        case.alias("subject"),
-        employer_id.alias("employer_id"),
-        payload.alias("payload"),
+        F.lit(action).alias("action"), case.alias("subject"), employer_id.alias("employer_id")
     )
 
 

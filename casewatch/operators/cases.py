@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casewatch.functions import clock, schedule
@@ -21,11 +22,15 @@ from casewatch.operators.deadlines import Rules, assign_deadlines, with_schedule
 from casewatch.operators.latest import from_newest, newest_per_key, replaced_where_wins
 from casewatch.operators.messages import Intake
 from casewatch.operators.skew import join_updates, lookup
-from casewatch.schemas import REMINDER_FEEDBACK
+from casewatch.schemas import REMINDER_FEEDBACK, TOPIC_RECORDS
 from casewatch.sources.scratch import materialize
 
 # What a row takes from the upsert that wins.
 _FROM_UPSERT = ("person_id", "employer_id", "state", "changed_at", "changed_nanos", "payload")
+_NET_ACTIONS = """
+    explode(filter(array('delete', 'upsert'),
+                   action -> if(action = 'delete', deletes > 0, newest IS NOT NULL)))
+"""
 
 
 def net_effects(mutations: DataFrame, per: Sequence[str] = ()) -> DataFrame:
@@ -48,23 +53,22 @@ def net_effects(mutations: DataFrame, per: Sequence[str] = ()) -> DataFrame:
 
 
 def effects_of(intake: Intake) -> DataFrame:
-    """The ``net_effects`` of an intake, with payloads."""
+    """The ``net_effects`` of an intake."""
     only_upserts = intake.kinds == (CHANGE,)
     mutations = intake.mutations
-    effects = _summarise(mutations, ["case_id"]) if only_upserts else net_effects(mutations)
-    return with_payloads(materialize(effects), intake)
+    return _summarise(mutations, ["case_id"]) if only_upserts else net_effects(mutations)
 
 
-def with_payloads(effects: DataFrame, intake: Intake) -> DataFrame:
-    """Fetch the payloads of the winners of written effects, so the fold never carries any."""
-    winners = effects.where("newest IS NOT NULL")
-    payloads = intake.payloads(winners.select("newest.seq", "newest.kind"))
-    is_own = F.expr("newest.seq = seq AND newest.position = position")
-    fetched = winners.join(payloads, is_own).drop("seq", "position")
+def effects_with_payloads(intake: Intake) -> DataFrame:
+    """``effects_of`` with the winners' payloads, the only ones that are ever shuffled."""
+    effects, place = materialize(effects_of(intake)), [*intake.source.key, "kind", "position"]
+    winners = effects.where("newest IS NOT NULL").select("*", *(f"newest.{n}" for n in place))
+    payloads = reduce(DataFrame.union, map(materialize, intake.payloads(winners)))
     return (
-        fetched.unionByName(effects.where("newest IS NULL"), allowMissingColumns=True)
+        winners.join(payloads.dropDuplicates(place), place)
+        .unionByName(effects.where("newest IS NULL"), allowMissingColumns=True)
         .withColumn("newest", F.col("newest").withField("payload", F.col("payload")))
-        .drop("payload")
+        .select(effects.columns)
     )
 
 
@@ -94,13 +98,8 @@ def current_cases(cases: DataFrame, mutations: DataFrame) -> DataFrame:
     return _table_after(slim, net_effects(mutations)).selectExpr(*slim.columns)
 
 
-def without_payloads(cases: DataFrame) -> DataFrame:
-    """For rows that are written only if replaced or removed: their payloads need not be read."""
-    return cases.withColumn("payload", F.lit("null"))
-
-
 def merge_effects(touched: DataFrame, effects: DataFrame, rules: Rules) -> DataFrame:
-    """Apply effects to the part of the table that they touch, to make a patch from.
+    """Apply effects to the part of the table that they touch, keeping removed rows.
 
     ``outcome`` is ``kept``, ``added``, ``changed``, ``removed``, or ``restored`` for a case that
     was deleted and came back as it was; ``was_deleted`` says whether any delete named it.
@@ -110,31 +109,21 @@ def merge_effects(touched: DataFrame, effects: DataFrame, rules: Rules) -> DataF
     return _with_deadlines(_resolve(joined, touched.columns), rules)
 
 
-def merge_stepwise(cases: DataFrame, effects: DataFrame, step: str, rules: Rules) -> DataFrame:
-    """``merge_effects`` for each of a few numbered steps, each after those before it.
-
-    ``effects`` has one row per case and step. The table is read once for all steps.
-    """
-    columns = [*cases.columns, step]
-    touched = without_payloads(cases).join(effects.select("case_id"), "case_id", "left_semi")
-    earlier = touched.join(_effects_before(effects, step), "case_id", "right")
-    before = _resolve(earlier, columns).where(~is_removed()).selectExpr(*columns)
-    joined = before.join(effects, ["case_id", step], "right")
-    return _with_deadlines(_resolve(joined, columns), rules)
-
-
 def is_removed() -> Column:
     return F.expr("outcome = 'removed'")
 
 
+def as_actions(effects: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Each case's net ``delete`` and ``upsert`` as rows; the upsert is the row it would insert."""
+    return effects.selectExpr(
+        "case_id", *per, f"{_NET_ACTIONS} AS action", "newest.*", "first.arrived_at AS created_at"
+    )
+
+
 def compact_mutations(effects: DataFrame) -> DataFrame:
     """At most two mutations per case that have these effects, payloads included."""
-    kept = """
-        explode(filter(array('delete', 'upsert'),
-                       action -> if(action = 'delete', deletes > 0, newest IS NOT NULL)))
-    """
     carried = ("kind", *_FROM_UPSERT)
-    return effects.selectExpr("*", f"{kept} AS action").selectExpr(
+    return effects.selectExpr("*", f"{_NET_ACTIONS} AS action").selectExpr(
         "case_id",
         "action",
         "if(action = 'upsert', newest.seq, last_delete.seq) AS seq",
@@ -206,7 +195,8 @@ def apply_not_reminded(cases: DataFrame, feedback: DataFrame, rules: Rules) -> D
 
 
 def _summarise(mutations: DataFrame, keys: Sequence[str]) -> DataFrame:
-    carried = ", ".join(name for name in _FROM_UPSERT if name in mutations.columns)
+    names = (*_FROM_UPSERT, "origin", *TOPIC_RECORDS.key)
+    carried = ", ".join(name for name in names if name in mutations.columns)
     upsert = F.expr(f"struct(seq, position, kind, {carried})")
     origin = "struct(seq, position, kind, arrived_at)"
     rank = F.when(F.expr("action = 'upsert'"), precedence("seq", "position"))
@@ -218,23 +208,6 @@ def _summarise(mutations: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _effects_before(effects: DataFrame, step: str) -> DataFrame:
-    """The net effect of all earlier steps. The window sees at most one row per step."""
-    steps = Window.partitionBy("case_id").orderBy(step)
-    earlier = steps.rowsBetween(Window.unboundedPreceding, -1)
-
-    def best_since_last_delete(name: str, rank: str) -> Column:
-        return F.expr(f"max_by({name}, struct(life, {rank}, -{step}))").over(earlier).alias(name)
-
-    return effects.withColumn("life", F.count("last_delete").over(steps)).select(
-        "case_id",
-        step,
-        F.max("last_delete").over(earlier).alias("last_delete"),
-        best_since_last_delete("first", "first IS NOT NULL"),
-        best_since_last_delete("newest", "newest.changed_at, newest.changed_nanos"),
-    )
-
-
 def _table_after(cases: DataFrame, effects: DataFrame) -> DataFrame:
     return _resolve(join_updates(cases, effects, "case_id"), cases.columns).where(~is_removed())
 
@@ -244,7 +217,7 @@ def _resolve(joined: DataFrame, columns: Sequence[str]) -> DataFrame:
     survives = F.expr("state IS NOT NULL AND last_delete IS NULL")
     wins = F.isnotnull("newest") & (~survives | (change_time("newest") > change_time()))
     created_at = "if(survives, created_at, first.arrived_at)"
-    values = {**from_newest(*_FROM_UPSERT), "created_at": created_at}
+    values = {**from_newest(*_FROM_UPSERT, "origin"), "created_at": created_at}
     outcome = """
         CASE WHEN NOT wins THEN if(survives, 'kept', 'removed')
              WHEN state IS NULL THEN 'added'

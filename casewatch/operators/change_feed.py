@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casewatch.operators.ordered import in_order, max_before, preceding, sum_before
+from casewatch.operators.ordered import in_order, max_before, sum_before
 
 _ROW = ("state", "changed_at", "changed_nanos")
 
 _EFFECT = """
     CASE WHEN action = 'delete' THEN if(before IS NULL, 'absent', 'deleted')
-         WHEN before IS NULL THEN if(action = 'reply', 'absent', 'inserted')
+         WHEN before IS NULL THEN 'inserted'
          WHEN (changed_at, changed_nanos) = (before.changed_at, before.changed_nanos) THEN 'tied'
          WHEN (changed_at, changed_nanos) > (before.changed_at, before.changed_nanos)
              THEN 'replaced'
@@ -23,34 +23,22 @@ _AFTER = """
 """
 
 
-def change_feed(
-    cases: DataFrame, mutations: DataFrame, replies: DataFrame | None = None
-) -> DataFrame:
+def change_feed(cases: DataFrame, mutations: DataFrame) -> DataFrame:
     """One row per mutation, with its ``effect`` and the case's row ``before`` and ``after`` it.
 
     The two rows are structs of state and change time, null while the case is absent. Deletes
     divide a case's log into lives, and within a life the row is the best upsert so far. So the
     replay is a running count followed by a running maximum.
-
-    Any ``replies`` get rows too, with their ``feedback_id``. Each applies just before the message
-    that its ``seq`` names, like an upsert that can't insert.
     """
     turn = ["seq", "position"]
     logged = mutations.selectExpr("case_id", *turn, "kind", "action", *_ROW)
-    scans, competes = {"life": sum_before(F.expr("int(action = 'delete')"))}, "action = 'upsert'"
-    if replies is not None:
-        turn.append("feedback_id")
-        placed = replies.selectExpr("*", "-1 AS position", "'reply' AS action")
-        logged = logged.unionByName(placed, allowMissingColumns=True)
-        scans["last_mutation"] = preceding(F.expr("nullif(action, 'reply')"))
-        competes += " OR action = 'reply' AND last_mutation = 'upsert'"
     # A stored row has no seq, so it comes first, and it wins every tie.
     stored = cases.selectExpr("case_id", "'upsert' AS action", *_ROW)
-    earliest = ", ".join(["seq IS NULL", *(f"~{name}" for name in turn)])
-    candidate = f"if({competes}, struct(life, changed_at, changed_nanos, {earliest}, state), NULL)"
-    both = logged.unionByName(stored, allowMissingColumns=True)
+    merit = "life, changed_at, changed_nanos, seq IS NULL, ~seq, ~position"
     scanned = (
-        in_order(both, ["case_id"], turn).scan(**scans).scan(best=max_before(F.expr(candidate)))
+        in_order(logged.unionByName(stored, allowMissingColumns=True), ["case_id"], turn)
+        .scan(life=sum_before(F.expr("int(action = 'delete')")))
+        .scan(best=max_before(F.expr(f"if(action = 'upsert', struct({merit}, state), NULL)")))
     )
     before = "if(best.life = life, struct(best.state, best.changed_at, best.changed_nanos), NULL)"
     return (

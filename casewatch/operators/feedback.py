@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casewatch.functions import clock
-from casewatch.operators.change_feed import change_feed
-from casewatch.operators.ordered import in_order, max_before
+from casewatch.operators.cases import as_actions, net_effects
+from casewatch.operators.ordered import in_order, max_before, preceding, sum_before
 from casewatch.operators.skew import lookup_stored
 from casewatch.sources.scratch import materialize
 
@@ -31,24 +31,39 @@ def place_replies(replies: DataFrame, log: DataFrame) -> DataFrame:
     return scanned.rows.where("seq IS NULL").selectExpr(*replies.columns, turn)
 
 
-def interleave(
-    cases: DataFrame, mutations: DataFrame, placed: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """The mutations and replies that, applied in this order, equal applying all in their turns.
+def interleave(mutations: DataFrame, placed: DataFrame) -> DataFrame:
+    """Each case's net ``delete``, ``upsert`` and ``reply``, which equal all in their turns.
 
-    ``cases`` need hold only the rows that the replies name. ``mutations`` must be materialized.
+    No stored row is needed. A row's time only blocks what is older, and the net actions are the
+    newest. But whether the case is there at all decides if its first replies count, so a case with
+    replies gets its actions twice: each ``assumes`` it ``present`` or ``absent``. ``mutations``
+    must be materialized.
     """
     named = materialize(placed.select("case_id").distinct())
+    keys, turn = ["case_id", "assumes"], ["seq", "position", "feedback_id"]
     concerned = lookup_stored(mutations, named, ["case_id"], "left_semi")
-    feed = materialize(change_feed(cases, concerned, placed))
-    blocked = feed.where("feedback_id IS NULL AND effect IN ('tied', 'outdated')")
-    last_word = (
-        feed.where("effect IN ('inserted', 'replaced', 'deleted')")
-        .groupBy("case_id")
-        .agg(F.expr("max(struct(seq, position, feedback_id)).feedback_id AS feedback_id"))
-        .dropna()
+    steps = (
+        placed.selectExpr("*", "-1 AS position", "'reply' AS action")
+        .unionByName(concerned, allowMissingColumns=True)
+        .selectExpr("*", "explode(array('present', 'absent')) AS assumes")
     )
-    return (
-        materialize(mutations.join(blocked, ["seq", "position"], "left_anti")),
-        placed.drop("seq").join(last_word, "feedback_id", "left_semi"),
+    is_present = "coalesce(last_mutation = 'upsert', assumes = 'present')"
+    competes = f"action = 'upsert' OR action = 'reply' AND {is_present}"
+    claim = F.expr(f"if({competes}, struct(life, changed_at, changed_nanos), NULL)")
+    scanned = (
+        in_order(steps, keys, turn)
+        .scan(
+            life=sum_before(F.expr("int(action = 'delete')")),
+            last_mutation=preceding(F.expr("nullif(action, 'reply')")),
+        )
+        .scan(best=max_before(claim))
+    )
+    wins = claim.isNotNull() & (F.isnull("best") | (claim > F.col("best")))
+    effective = materialize(scanned.rows.where(wins | F.expr("action = 'delete'")))
+    last = effective.groupBy(*keys).agg(F.max_by(F.struct("*"), F.struct(*turn)).alias("step"))
+    unnamed = lookup_stored(mutations, named, ["case_id"], "left_anti")
+    counted = effective.where("action <> 'reply'").unionByName(unnamed, allowMissingColumns=True)
+    effects = net_effects(materialize(counted.fillna("nothing", ["assumes"])), per=["assumes"])
+    return as_actions(effects, per=["assumes"]).unionByName(
+        last.select("step.*").where("action = 'reply'"), allowMissingColumns=True
     )

@@ -5,7 +5,8 @@ Apart from ``take_in``, nothing here shuffles or holds state, so it all runs on
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +16,10 @@ from casewatch.functions.columns import evaluated_once
 from casewatch.functions.formats import local_time, nano_of_second
 from casewatch.functions.problems import has_problems
 from casewatch.functions.wire import ALL_KINDS, CHANGE, SNAPSHOT, Kinds
-from casewatch.operators.skew import fits_broadcast
-from casewatch.schemas import MESSAGE_LOG
+from casewatch.operators.bitmaps import bitmaps
+from casewatch.operators.skew import join_stored
+from casewatch.operators.topic import is_topic, topic_order
+from casewatch.schemas import MESSAGE_LOG, TOPIC_RECORDS, Table
 from casewatch.sources.scratch import materialize, materialize_measured
 
 _EVIDENCE = ("msg_key", "msg_value", "problems")
@@ -27,13 +30,18 @@ class Intake:
     """A ``log`` and its ``parsed``, written form, with one row per mutation or else per message.
 
     Payloads stay in the log, as few upserts win. ``last_seq`` is that of the last routed message.
+    ``arrivals`` has the ``seq`` and ``arrived_at`` of all messages, foreign ones too.
     """
 
     log: DataFrame
     kinds: Kinds
     parsed: DataFrame
     last_seq: int | None
-    carried: tuple[str, ...]
+    arrivals: DataFrame
+
+    @property
+    def source(self) -> Table:
+        return TOPIC_RECORDS if is_topic(self.log) else MESSAGE_LOG
 
     @property
     def mutations(self) -> DataFrame:
@@ -59,22 +67,30 @@ class Intake:
     def rejected(self) -> DataFrame:
         """The invalid messages as logged, with their ``problems``, gathered into few files."""
         invalid = self.parsed.where("msg_value IS NOT NULL")
-        shown = invalid.selectExpr(*MESSAGE_LOG.columns, *self.carried, "problems")
-        return shown.hint("rebalance", "seq")
-
-    def payloads(self, wanted: DataFrame) -> DataFrame:
-        """``(seq, position, payload)`` of the messages that written rows name by seq and kind.
-
-        Only snapshots are parsed again. The log is shuffled only if the seqs are too many to
-        broadcast.
+        shown = invalid.select(*self.source.columns, "problems")
+        # Only a topic can hold copies.
+        return shown.distinct() if is_topic(self.log) else shown.hint("rebalance", "seq")
+
+    def in_order(self) -> Intake:
+        """With a ``seq`` that orders all messages, which a topic's offsets don't."""
+        if not is_topic(self.log):
+            return self
+        order = topic_order(self.log)
+        parsed = join_stored(self.parsed.drop("seq"), order.drop("arrived_at"), self.source.key)
+        return replace(self, parsed=materialize(parsed), arrivals=order)
+
+    def payloads(self, wanted: DataFrame) -> Iterator[DataFrame]:
+        """The ``payload`` of upserts that written rows name by the source's key, kind and position.
+
+        Bitmaps pick the messages at the scan and then their elements, so no text is shuffled. Each
+        part has a broadcast of its own; compute them one at a time. A topic's copies stay copies.
         """
-        wanted = wanted if fits_broadcast(wanted) else materialize(wanted.distinct())
-        named = F.broadcast(wanted.distinct()) if fits_broadcast(wanted) else wanted
-        candidates = self.log.where(wire.might_be(self.kinds)).select("seq", "msg_value")
+        *partition, number = key = self.source.key
+        candidates = landed_as(self.log, self.kinds).select(*key, "msg_value")
         listed = F.posexplode(wire.message_payloads(self.kinds)).alias("position", "payload")
-        found = candidates.join(named, "seq").select("seq", listed)
-        # Only a topic, whose records carry their own key, can hold copies.
-        return found.distinct() if self.carried else found
+        for bitmap in bitmaps(wanted.select(*key, "kind", "position"), number):
+            named = bitmap.keep(candidates, partition, adding=["kind"])
+            yield bitmap.keep(named.select(*key, "kind", listed), [*partition, "position"])
 
 
 def landed_as(log: DataFrame, kinds: Kinds) -> DataFrame:
@@ -83,8 +99,8 @@ def landed_as(log: DataFrame, kinds: Kinds) -> DataFrame:
 
 
 def classify_events(log: DataFrame, read_fields_of: Kinds = ()) -> DataFrame:
-    """Parse every message once, adding its ``kind`` and its top-level ``fields``."""
-    fields = evaluated_once(wire.top_level_fields(read_fields_of))
+    """Parse every message once, adding its ``kind`` and its typed ``fields``."""
+    fields = evaluated_once(wire.message_fields(read_fields_of))
     return log.withColumn("fields", fields).withColumn("kind", wire.message_kind())
 
 
@@ -126,8 +142,17 @@ def change_columns() -> list[Column]:
 
 def mutations(log: DataFrame, kinds: Kinds = ALL_KINDS) -> DataFrame:
     """One row per upsert or delete in the valid messages; ``(seq, position)`` is the log order."""
-    unpacked = F.posexplode(wire.message_mutations(kinds))
-    return _mutation_rows(valid_events(log, kinds), unpacked)
+    return _mutation_rows(valid_events(log, kinds), F.posexplode(wire.message_mutations(kinds)))
+
+
+def mutations_with_payloads(log: DataFrame, kinds: Kinds = ALL_KINDS) -> DataFrame:
+    """``mutations``, each upsert with its whole message or snapshot element as ``payload``."""
+    paired = F.zip_with(
+        wire.message_mutations(kinds),
+        wire.message_payloads(kinds),
+        lambda mutation, payload: mutation.withField("payload", payload),
+    )
+    return _mutation_rows(valid_events(log, kinds), F.posexplode(paired), F.col("mutation.payload"))
 
 
 def upserts(log: DataFrame) -> DataFrame:
@@ -136,19 +161,19 @@ def upserts(log: DataFrame) -> DataFrame:
 
 
 def slim_mutations(log: DataFrame) -> DataFrame:
-    """All mutations without their payloads, materialized for reports that read them repeatedly."""
-    return materialize(mutations(log).drop("payload"))
+    """All mutations, materialized for reports that read them repeatedly."""
+    return materialize(mutations(log))
 
 
 def flatten_active_cases(log: DataFrame) -> DataFrame:
     """One upsert per active case of a valid snapshot; its payload is that element alone."""
-    return mutations(log, (SNAPSHOT,)).where("action = 'upsert'")
+    return mutations_with_payloads(log, (SNAPSHOT,)).where("action = 'upsert'")
 
 
 def flatten_discarded_cases(log: DataFrame) -> DataFrame:
     """One delete per discarded case of a valid snapshot, whatever its state and time."""
     deletes = mutations(log, (SNAPSHOT,)).where("action = 'delete'")
-    return deletes.drop("state", "changed_at", "changed_nanos", "payload")
+    return deletes.drop("state", "changed_at", "changed_nanos")
 
 
 def snapshot_payments(log: DataFrame) -> DataFrame:
@@ -167,18 +192,23 @@ def snapshot_payments(log: DataFrame) -> DataFrame:
     )
 
 
-def take_in(log: DataFrame, kinds: Kinds = ALL_KINDS, carry: tuple[str, ...] = ()) -> Intake:
-    """Split a log into mutations and rejected messages in one pass. Both keep ``carry``."""
-    checked = route_events(log, kinds).withColumn(
-        "problems", evaluated_once(wire.message_problems(kinds))
-    )
+def take_in(log: DataFrame, kinds: Kinds = ALL_KINDS, where: Column | str = "true") -> Intake:
+    """Split a log into mutations and rejected messages in one pass.
+
+    ``where`` may use a message's ``kind``. The records of a topic keep their partition and offset,
+    and need ``Intake.in_order`` before they are replayed.
+    """
+    carry = TOPIC_RECORDS.key if is_topic(log) else ()
+    log = log.selectExpr(*TOPIC_RECORDS.columns, "topic_offset AS seq") if carry else log
+    routed = route_events(log, kinds).where(where)
+    checked = routed.withColumn("problems", evaluated_once(wire.message_problems(kinds)))
     unpacked = F.posexplode_outer(F.when(~has_problems(), wire.message_mutations(kinds)))
     kept_if_rejected = (F.when(has_problems(), F.col(name)).alias(name) for name in _EVIDENCE)
     made_at = wire.field("@opprettet") if SNAPSHOT in kinds else F.expr("string(NULL)")
     is_snapshot = (F.col("kind") == SNAPSHOT) & ~has_problems()
     snapshot_at = F.when(is_snapshot, local_time(made_at)).alias("snapshot_at")
     rows = _mutation_rows(checked, unpacked, snapshot_at, *kept_if_rejected, *map(F.col, carry))
-    return Intake(log, kinds, *materialize_measured(rows.drop("payload"), "max(seq)"), carry)
+    return Intake(log, kinds, *materialize_measured(rows, "max(seq)"), arrivals=log)
 
 
 def _mutation_rows(messages: DataFrame, unpacked: Column, *extra: Column) -> DataFrame:
@@ -192,9 +222,8 @@ def _mutation_rows(messages: DataFrame, unpacked: Column, *extra: Column) -> Dat
         "mutation.employer_id",
         F.expr("mutation.subject.tilstand AS state"),
         *_change_time(F.col("mutation.subject.oppdatert")),
-        "mutation.payload",
-        "arrived_at",
         *extra,
+        "arrived_at",
     )
 
 

@@ -126,15 +126,15 @@ def sent_in_runs(advanced: DataFrame) -> DataFrame:
     )
 
 
-def message_text(event_name: str) -> Column:
+def message_text(event_name: str, *more: str) -> Column:
     """The JSON of an outgoing message. It is the same in a rerun, so receivers can spot repeats."""
     fields = ", ".join(
-        [f"'{event_name}' AS `@event_name`", "person_id", *_MESSAGE_FIELDS[event_name]]
+        [f"'{event_name}' AS `@event_name`", "person_id", *_MESSAGE_FIELDS[event_name], *more]
     )
     micros = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
     return F.to_json(F.expr(f"struct({fields})"), micros)
 
 
-def as_messages(rows: DataFrame, event_name: str) -> DataFrame:
-    """Add the ``key`` and ``value`` of each row's message; the key is the person."""
-    return rows.withColumns({"key": F.col("person_id"), "value": message_text(event_name)})
+def as_messages(rows: DataFrame, event_name: str, *more: str) -> DataFrame:
+    """Add the ``key`` and ``value`` of each row's message, with any ``more`` columns in it."""
+    return rows.withColumns({"key": F.col("person_id"), "value": message_text(event_name, *more)})

@@ -16,6 +16,15 @@ from casewatch.schemas import TOPIC_RECORDS
 from casewatch.sources.scratch import materialize
 
 
+def is_topic(messages: DataFrame) -> bool:
+    return "topic_offset" in messages.columns
+
+
+def address_of(messages: DataFrame) -> tuple[str, str]:
+    """SQL for a message's partition, which a log lacks, and for its number there."""
+    return TOPIC_RECORDS.key if is_topic(messages) else ("NULL", "seq")
+
+
 def beyond(offsets: Mapping[int, int]) -> Column:
     """After the partition's offset, or in a partition without one. It reaches a Parquet scan."""
     ahead = (f"(topic_partition <> {p} OR topic_offset > {last})" for p, last in offsets.items())
@@ -23,13 +32,13 @@ def beyond(offsets: Mapping[int, int]) -> Column:
 
 
 def topic_order(records: DataFrame) -> DataFrame:
-    """A written table with each record's partition, offset and ``seq``, its place in the order."""
+    """A written table with each record's key, arrival and ``seq``, its place in the order."""
     key = list(TOPIC_RECORDS.key)
     arrivals = records.groupBy(*key).agg(F.expr("max(arrived_at) AS arrived_at"))
     available = (
         in_order(arrivals, ["topic_partition"], ["topic_offset"])
         .scan(held_until=max_before("arrived_at"))
-        .rows.selectExpr(*key, "greatest(arrived_at, held_until) AS available_at")
+        .rows.selectExpr(*key, "arrived_at", "greatest(arrived_at, held_until) AS available_at")
     )
     numbered = in_order(available, [], ["available_at", *key]).scan(seq=sum_before(F.lit(1)))
-    return materialize(numbered.rows.select(*key, "seq"))
+    return materialize(numbered.rows.select(*key, "arrived_at", "seq"))

@@ -1,7 +1,9 @@
 """Jobs that keep the case table.
 
 A job takes only the input after its committed position, so running it again changes nothing.
-Each returns the table that it wrote, with columns that show what it did.
+``messages`` are a log or the records of a topic; with ``until``, a job takes only those available
+before that time. Jobs rewrite the schedule columns and add the payloads of new rows. Each returns
+the table that it wrote, with columns that show what it did.
 """
 
 from __future__ import annotations
@@ -14,9 +16,10 @@ from casewatch.functions.problems import has_problems
 from casewatch.functions.wire import ALL_KINDS, CHANGE, DISCARD, SNAPSHOT, Kinds
 from casewatch.operators import cases
 from casewatch.operators.deadlines import Rules
+from casewatch.operators.messages import Intake
 from casewatch.operators.reminders import CASE_REMINDER, advance_case_reminders
-from casewatch.plans.intake import rewind, take_in_log
-from casewatch.plans.positions import take_unread
+from casewatch.plans.intake import CASE_READERS, store_payloads, take_in_for_cases
+from casewatch.plans.positions import rewind, take_unread
 from casewatch.plans.reminders import publish_events
 from casewatch.schemas import CASES, REMINDER_FEEDBACK
 from casewatch.sources.feeds import Feed
@@ -25,44 +28,75 @@ from casewatch.sources.store import TableStore, Transaction
 from casewatch.sources.tables import empty_table
 
 
+def merge_intake(
+    run: Transaction, intake: Intake, rules: Rules, remind_at: datetime | None = None
+) -> DataFrame:
+    """Replay an intake onto the table, make any reminder run, and return the written schedule."""
+    current = cases.apply_effects(run.read(CASES.schedule), cases.effects_of(intake), rules)
+    if remind_at:
+        current = advance_case_reminders(current, rules, remind_at)
+    written = run.write(CASES.schedule, current)
+    store_payloads(run, intake, written)
+    return written
+
+
 def catch_up_and_remind(
-    site: Locations, log: DataFrame, rules: Rules, run_at: datetime
+    site: Locations, messages: DataFrame, rules: Rules, run_at: datetime
 ) -> DataFrame:
     """The service as a scheduled job: apply the new messages, then remind the due cases."""
     with site.store.transaction() as run:
-        current = cases.apply_effects(run.read(CASES), _new_effects(run, site, log), rules)
-        written = run.write(CASES, advance_case_reminders(current, rules, run_at))
+        written = merge_intake(run, take_in_for_cases(run, site, messages), rules, run_at)
         publish_events(run, site, written.where("reminded"), CASE_REMINDER)
-    return written
+    return run.with_payloads(CASES, written)
 
 
-def store_state_changes(site: Locations, log: DataFrame, rules: Rules) -> DataFrame:
-    """Merge the state changes into the table, leaving discards and snapshots aside."""
+def catch_up(
+    site: Locations,
+    messages: DataFrame,
+    rules: Rules,
+    until: datetime | None = None,
+    kinds: Kinds = ALL_KINDS,
+) -> DataFrame:
+    """Apply, in their order, the messages of these kinds that no handler has taken yet."""
     with site.store.transaction() as run:
-        changes = _new_effects(run, site, log, (CHANGE,))
-        return run.write(CASES, cases.apply_effects(run.read(CASES), changes, rules))
+        written = merge_intake(run, take_in_for_cases(run, site, messages, kinds, until), rules)
+    return run.with_payloads(CASES, written)
 
 
-def apply_discards(site: Locations, log: DataFrame) -> DataFrame:
-    """Remove the discarded cases, so that they get no more reminders."""
-    with site.store.transaction() as run:
-        discards = take_in_log(run, site, log, (DISCARD,)).mutations
-        return run.write(CASES, cases.delete_cases(run.read(CASES), discards))
+def store_state_changes(
+    site: Locations, messages: DataFrame, rules: Rules, until: datetime | None = None
+) -> DataFrame:
+    """Merge the state changes into the table, leaving discards and snapshots aside."""
+    return catch_up(site, messages, rules, until, (CHANGE,))
 
 
-def reconcile_snapshots(site: Locations, log: DataFrame, rules: Rules) -> DataFrame:
+def reconcile_snapshots(
+    site: Locations, messages: DataFrame, rules: Rules, until: datetime | None = None
+) -> DataFrame:
     """Bring the table in line with person snapshots. Cases that a snapshot omits are left alone."""
+    return catch_up(site, messages, rules, until, (SNAPSHOT,))
+
+
+def apply_discards(
+    site: Locations, messages: DataFrame, until: datetime | None = None
+) -> DataFrame:
+    """Remove the discarded cases, so that they get no more reminders."""
     with site.store.transaction() as run:
-        listed = _new_effects(run, site, log, (SNAPSHOT,))
-        return run.write(CASES, cases.apply_effects(run.read(CASES), listed, rules))
+        discards = take_in_for_cases(run, site, messages, (DISCARD,), until).mutations
+        written = run.write(CASES.schedule, cases.delete_cases(run.read(CASES.schedule), discards))
+    return run.with_payloads(CASES, written)
 
 
-def rebuild_cases(site: Locations, log: DataFrame, rules: Rules) -> DataFrame:
-    """Disaster recovery: commit a table built from nothing but the whole log."""
+def rebuild_cases(site: Locations, messages: DataFrame, rules: Rules) -> DataFrame:
+    """Disaster recovery: commit a table built from nothing but all the messages."""
     with site.store.transaction() as run:
-        rewind(run)
-        nothing = empty_table(log.sparkSession, CASES)
-        return run.write(CASES, cases.apply_effects(nothing, _new_effects(run, site, log), rules))
+        rewind(run, CASE_READERS)
+        intake = take_in_for_cases(run, site, messages)
+        nothing = empty_table(messages.sparkSession, CASES.schedule)
+        rebuilt = cases.apply_effects(nothing, cases.effects_of(intake), rules)
+        written = run.write(CASES.schedule, rebuilt)
+        store_payloads(run, intake, written)
+    return run.with_payloads(CASES, written)
 
 
 def apply_not_reminded(site: Locations, feedback: DataFrame, rules: Rules) -> DataFrame:
@@ -71,23 +105,26 @@ def apply_not_reminded(site: Locations, feedback: DataFrame, rules: Rules) -> Da
         replies = take_unread(run, "last feedback id", feedback, "feedback_id")
         incomplete = cases.check_feedback(replies).where(has_problems())
         run.publish(site.rejected(REMINDER_FEEDBACK), incomplete)
-        return run.write(CASES, cases.apply_not_reminded(run.read(CASES), replies, rules))
+        return _rewrite(run, cases.apply_not_reminded(run.read(CASES.schedule), replies, rules))
 
 
 def flag_outdated_deadlines(store: TableStore, rules: Rules) -> DataFrame:
     """After a rule change, flag the cases whose deadline no longer fits their policy."""
     with store.transaction() as run:
-        return run.write(CASES, cases.flag_outdated_deadlines(run.read(CASES), rules))
+        return _rewrite(run, cases.flag_outdated_deadlines(run.read(CASES.schedule), rules))
 
 
 def recompute_flagged(store: TableStore, rules: Rules) -> DataFrame:
     """Give the flagged cases new deadlines and clear their flags."""
     with store.transaction() as run:
-        return run.write(CASES, cases.recompute_flagged(run.read(CASES), rules))
+        return _rewrite(run, cases.recompute_flagged(run.read(CASES.schedule), rules))
 
 
 def archive_terminal_cases(store: TableStore, archive_root: str, cutoff: datetime) -> Feed:
-    """Move the cases that finished before ``cutoff`` to an archive, which is returned."""
+    """Move the cases that finished before ``cutoff`` to an archive, which is returned.
+
+    The rest is written whole, so no later version needs the payloads added before this one.
+    """
     archive = Feed(archive_root, CASES)
     finished = cases.is_long_finished(cutoff)
     with store.transaction() as run:
@@ -97,7 +134,5 @@ def archive_terminal_cases(store: TableStore, archive_root: str, cutoff: datetim
     return archive
 
 
-def _new_effects(
-    run: Transaction, site: Locations, log: DataFrame, kinds: Kinds = ALL_KINDS
-) -> DataFrame:
-    return cases.effects_of(take_in_log(run, site, log, kinds))
+def _rewrite(run: Transaction, schedule: DataFrame) -> DataFrame:
+    return run.with_payloads(CASES, run.write(CASES.schedule, schedule))

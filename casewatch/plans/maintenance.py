@@ -30,8 +30,8 @@ def restore_tables(backup: TableStore, version: int | None = None) -> dict[Table
     for table in STATE_TABLES:
         if table.name not in manifest.tables:
             raise LookupError(f"{backup.root} holds no {table.name} in version {manifest.version}")
-        for folder in manifest.tables[table.name]:
-            require_layout(backup.spark.read.parquet(backup.path_of(folder)), table)
+        folder = backup.path_of(manifest.tables[table.name])
+        require_layout(backup.spark.read.parquet(folder), table)
     return {table: backup.read(table, manifest.version) for table in STATE_TABLES}
 
 
@@ -44,7 +44,7 @@ def migrate_legacy_export(site: Locations, export_path: str, layout: LegacyLayou
     origin, source = f"origin of {table.name}", store.files.absolute(export_path)
     last = store.recover()
     if last.position.get(origin) != source:
-        if table.name in last.tables:
+        if last.holds(table):
             raise FileExistsError(f"{store.root} already holds {table.name}")
         checked = admit_legacy_rows(read_table(store.spark, layout.old, export_path), layout)
         with store.transaction() as run:

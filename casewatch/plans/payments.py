@@ -4,16 +4,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from casewatch.operators.bitmaps import bitmaps
 from casewatch.operators.deadlines import Rules
 from casewatch.operators.payments import latest_payments, split_usable
 from casewatch.plans.positions import take_unread
 from casewatch.schemas import PAYMENT_CHANGES, PAYMENTS
 from casewatch.sources.locations import Locations
+from casewatch.sources.payloads import new_origins, origin
 
 
 def track_payments(site: Locations, changes: DataFrame, rules: Rules) -> DataFrame:
-    """Merge the unread status changes into the table and quarantine the unusable ones."""
+    """Merge the unread status changes into the table and quarantine the unusable ones.
+
+    The merge carries no payloads. Those of the winners go straight from the feed to the store.
+    """
     with site.store.transaction() as run:
         usable, unusable = split_usable(take_unread(run, "last change id", changes, "change_id"))
         run.publish(site.rejected(PAYMENT_CHANGES), unusable)
-        return run.write(PAYMENTS, latest_payments(run.read(PAYMENTS), usable, rules))
+        version = run.manifest.version
+        usable = usable.withColumn("origin", origin(version, "'status'", "NULL", "change_id", "0"))
+        merged = latest_payments(run.read(PAYMENTS.schedule), usable.drop("payload"), rules)
+        written = run.write(PAYMENTS.schedule, merged)
+        won = new_origins(written, version).selectExpr("number AS change_id")
+        for bitmap in bitmaps(won, "change_id"):
+            run.add_payloads(PAYMENTS, bitmap.keep(usable))
+    return run.with_payloads(PAYMENTS, written)

@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import date, timedelta
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewatch.operators.messages import project_state_changes
-from casewatch.operators.persons import person_last_activity, reconciliation_days
-from casewatch.operators.reminders import RECONCILIATION_REQUEST, as_messages
+from casewatch.operators.persons import (
+    due_person_reminders,
+    person_last_activity,
+    reconciliation_days,
+)
+from casewatch.operators.reminders import PERSON_REMINDER, RECONCILIATION_REQUEST, as_messages
+from casewatch.plans.intake import take_in_for_persons
 from casewatch.plans.positions import take_unread
 from casewatch.schemas import PERSONS, Table
 from casewatch.sources.feeds import Feed
 from casewatch.sources.locations import Locations
-from casewatch.sources.store import TableStore
+from casewatch.sources.store import TableStore, Transaction
 
 # The persons that the log has named. Each run adds those of its own messages.
 ACTIVE_PERSONS = Table("active_persons", {"person_id": "string"})
@@ -29,6 +34,32 @@ def track_person_activity(store: TableStore, log: DataFrame, idle: timedelta) ->
         return run.write(PERSONS, person_last_activity(run.read(PERSONS), changes, idle))
 
 
+def run_person_day(
+    site: Locations,
+    messages: DataFrame,
+    day: date,
+    idle: timedelta,
+    cycle_days: int,
+    take_all: bool = False,
+) -> DataFrame:
+    """The person side of the service for one day, run at the midnight that ends it.
+
+    It tracks the changes that were available by then, or with ``take_all`` every unread one. Then
+    it reminds the idle persons and requests the day's snapshots, all in one commit. ``messages``
+    are a log or the records of a topic. Returns the table, with persons marked ``reminded``.
+    """
+    midnight = datetime.combine(day + timedelta(days=1), time())
+    with site.store.transaction() as run:
+        changes = take_in_for_persons(run, site, messages, None if take_all else midnight)
+        tracked = person_last_activity(run.read(PERSONS), changes, idle)
+        written = run.write(PERSONS, due_person_reminders(tracked, midnight))
+        reminded = written.where("reminded").withColumn("run_day", F.lit(day))
+        reminders = as_messages(reminded, PERSON_REMINDER, "run_day")
+        run.publish(site.messages(PERSON_REMINDER), reminders)
+        _publish_requests(run, site, reconciliation_days(written, day, cycle_days), {str(day)})
+    return written
+
+
 def request_reconciliation(
     site: Locations, log: DataFrame, day: date, cycle_days: int, days_to_publish: int = 1
 ) -> DataFrame:
@@ -39,7 +70,6 @@ def request_reconciliation(
     of ``log`` adds persons who are not in the table.
     """
     store = site.store
-    outbox = replace(site.messages(RECONCILIATION_REQUEST), divide_by="request_day")
     active = Feed(store.root, ACTIVE_PERSONS)
     days = {str(day + timedelta(days=n)) for n in range(min(days_to_publish, cycle_days))}
 
@@ -50,9 +80,14 @@ def request_reconciliation(
         unread = take_unread(run, "last seq searched for persons", log, "seq")
         named = project_state_changes(unread).select("person_id").distinct()
         staged = active.read_folder(store.spark, run.publish(active, named).result())
-        published = set(run.position.get(_DAYS_PUBLISHED, []))
         plan = reconciliation_days(known().union(staged), day, cycle_days)
-        due = plan.where(F.col("request_day").cast("string").isin(days - published))
-        run.publish(outbox, as_messages(due, RECONCILIATION_REQUEST))
-        run.position[_DAYS_PUBLISHED] = sorted(published | days)
+        _publish_requests(run, site, plan, days)
     return reconciliation_days(known(), day, cycle_days)
+
+
+def _publish_requests(run: Transaction, site: Locations, plan: DataFrame, days: set[str]) -> None:
+    outbox = replace(site.messages(RECONCILIATION_REQUEST), divide_by="request_day")
+    published = set(run.position.get(_DAYS_PUBLISHED, []))
+    due = plan.where(F.col("request_day").cast("string").isin(days - published))
+    run.publish(outbox, as_messages(due, RECONCILIATION_REQUEST))
+    run.position[_DAYS_PUBLISHED] = sorted(published | days)

@@ -2,27 +2,91 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
+from operator import or_
+from typing import Any
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casewatch.functions.wire import Kinds
+from casewatch.operators.topic import beyond, is_topic
 from casewatch.sources.store import Transaction
 
+# A log counts as a topic with this one partition, whose offsets are the seqs.
+LOG_PARTITION = 0
+
+_TAKEN = "last offset by reader, kind and partition"
+_FOLLOWS = "follows"
+
+
+@dataclass(frozen=True)
+class Progress:
+    """How far each reader has taken each kind of message, in each partition.
+
+    Seqs and offsets can't be compared, so a site that has followed a log refuses a topic and the
+    other way round.
+    """
+
+    position: dict[str, Any]
+    source: str
+
+    @classmethod
+    def on(cls, messages: DataFrame, position: dict[str, Any]) -> Progress:
+        source = "topic" if is_topic(messages) else "log"
+        if (followed := position.get(_FOLLOWS, source)) != source:
+            raise ValueError(f"this site follows a {followed} and can't resume a {source}")
+        return cls(position, source)
+
+    def offsets(self, readers: Sequence[str], kinds: Kinds) -> dict[int, int]:
+        """Per partition, the offset up to which each of the kinds was taken by some reader."""
+        by_kind = [self._furthest(readers, kind) for kind in kinds]
+        begun = set.intersection(*map(set, by_kind))
+        return {partition: min(taken[partition] for taken in by_kind) for partition in begun}
+
+    def may_be_unread(self, readers: Sequence[str], kinds: Kinds) -> Column:
+        """Beyond ``offsets``. It needs no parsing and reaches a Parquet scan."""
+        return self.beyond(self.offsets(readers, kinds))
+
+    def is_unread(self, readers: Sequence[str], kinds: Kinds) -> Column:
+        """Whether none of the readers has taken a message, given its ``kind``."""
+        own = ((F.col("kind") == kind) & self.may_be_unread(readers, (kind,)) for kind in kinds)
+        return reduce(or_, own)
+
+    def beyond(self, offsets: Mapping[int, int]) -> Column:
+        if self.source == "topic":
+            return beyond(offsets)
+        return F.col("seq") > offsets[LOG_PARTITION] if offsets else F.lit(True)
+
+    def advance(self, reader: str, kinds: Kinds, offsets: Mapping[int, int]) -> None:
+        for kind in kinds:
+            taken = self.position.setdefault(_TAKEN, {}).setdefault(reader, {}).setdefault(kind, {})
+            for partition, last in offsets.items():
+                taken[str(partition)] = max(last, taken.get(str(partition), last))
+                self.position[_FOLLOWS] = self.source
 
-def log_position(kinds: Kinds) -> str:
-    """The name under which a store keeps the last seq applied of these kinds of message."""
-    return f"last seq of {', '.join(kinds)}"
+    def _furthest(self, readers: Sequence[str], kind: str) -> dict[int, int]:
+        taken = (self.position.get(_TAKEN, {}).get(reader, {}).get(kind, {}) for reader in readers)
+        return dict(sorted((int(name), last) for own in taken for name, last in own.items()))
 
 
-def after(rows: DataFrame, order: str, position: int | None) -> DataFrame:
-    if "topic_offset" in rows.columns:
-        raise ValueError("one position would skip a lagging partition; merge the topic by offsets")
-    return rows if position is None else rows.where(F.col(order) > position)
+def rewind(run: Transaction, readers: Sequence[str]) -> None:
+    """Make all messages unread for these readers."""
+    taken = run.position.get(_TAKEN, {})
+    for reader in readers:
+        taken.pop(reader, None)
+    if not taken:
+        run.position.pop(_FOLLOWS, None)
 
 
 def take_unread(run: Transaction, name: str, rows: DataFrame, order: str) -> DataFrame:
     """The rows beyond the position ``name``, which the run moves to the greatest ``order``."""
-    unread = after(rows, order, run.position.get(name))
+    if is_topic(rows):
+        raise ValueError("one position would skip a lagging partition; use a job that takes topics")
+    done = run.position.get(name)
+    unread = rows if done is None else rows.where(F.col(order) > done)
     if (last := unread.agg(F.max(order)).first()[0]) is not None:
         run.position[name] = last
     return unread

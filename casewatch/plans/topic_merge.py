@@ -9,20 +9,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewatch.functions import clock
-from casewatch.operators.cases import effects_of, is_removed, merge_effects, without_payloads
+from casewatch.functions.wire import ALL_KINDS
 from casewatch.operators.deadlines import Rules
 from casewatch.operators.topic import beyond
-from casewatch.plans.intake import committed_offsets, take_in_records
-from casewatch.schemas import CASES, TOPIC_RECORDS, Table
-from casewatch.sources.buckets import having_keys
+from casewatch.plans.cases import merge_intake
+from casewatch.plans.intake import CASE_READERS, take_in_for_cases
+from casewatch.plans.positions import Progress
+from casewatch.schemas import TOPIC_RECORDS
 from casewatch.sources.locations import Locations
 from casewatch.sources.store import Transaction
 from casewatch.sources.tables import small_table
 
-# The partition of the upsert behind each case that the topic has inserted or replaced.
-CASE_PARTITIONS = Table(
-    "case_partitions", {"case_id": "string", "topic_partition": "int"}, key=("case_id",)
-)
 _COUNTS = ("records", "quarantined", "cases_set")
 _REPORT = "week date, topic_partition int, committed_offset bigint, " + ", ".join(
     f"{name} bigint" for name in _COUNTS
@@ -35,12 +32,14 @@ def merge_topic_by_week(site: Locations, records: DataFrame, rules: Rules) -> Da
     A run commits the table, the quarantine and all offsets together. The report has a row per run
     and partition read so far, with the records taken and the cases that stem from that partition.
     """
-    unread = records.where(beyond(committed_offsets(site.store.recover().position)))
+    progress = Progress.on(records, site.store.recover().position)
+    unread = records.where(progress.may_be_unread(CASE_READERS, ALL_KINDS))
     report = []
     for week, last_offsets in _last_offsets_by_week(unread).items():
         with site.store.transaction() as run:
             counts = _merge(run, site, records.where(~beyond(last_offsets)), rules)
-        for partition, offset in sorted(committed_offsets(run.position).items()):
+        offsets = Progress.on(records, run.position).offsets(CASE_READERS, ALL_KINDS)
+        for partition, offset in sorted(offsets.items()):
             report.append((week, partition, offset, *(counts[partition, n] for n in _COUNTS)))
     return small_table(records.sparkSession, report, _REPORT)
 
@@ -63,20 +62,14 @@ def _last_offsets_by_week(records: DataFrame) -> dict[date, dict[int, int]]:
 
 def _merge(run: Transaction, site: Locations, records: DataFrame, rules: Rules) -> dict:
     """Apply the unread records, and count what the report shows by partition and name."""
-    intake = take_in_records(run, site, records)
-    touched = having_keys(run.read_by_key(CASES), intake.mutations.select("case_id"))
-    merged = merge_effects(without_payloads(touched), effects_of(intake), rules)
-    altered = run.patch(CASES, merged.where("outcome <> 'kept'"), is_removed())
-    partitions = intake.mutations.selectExpr("seq AS source_seq", "topic_partition").distinct()
-    origins = altered.select("case_id", "source_seq", "outcome")
-    run.patch(CASE_PARTITIONS, origins.join(partitions, "source_seq", "left"), is_removed())
-
+    intake = take_in_for_cases(run, site, records)
+    written = merge_intake(run, intake, rules)
     taken, rejected = (rows.select(*TOPIC_RECORDS.key) for rows in (intake.log, intake.rejected))
     tallied = (
         taken.distinct()
         .selectExpr("topic_partition", "'records' AS name")
         .union(rejected.distinct().selectExpr("topic_partition", "'quarantined'"))
-        .union(run.read(CASE_PARTITIONS).selectExpr("topic_partition", "'cases_set'"))
+        .union(written.selectExpr("origin.topic_partition", "'cases_set'"))
     )
     counted = tallied.groupBy("topic_partition", "name").count().collect()
     return defaultdict(int, {(partition, name): count for partition, name, count in counted})

@@ -10,19 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewatch.functions import clock
-from casewatch.functions.columns import range_index
 from casewatch.functions.wire import ALL_KINDS
-from casewatch.operators.cases import is_removed, merge_stepwise, net_effects, with_payloads
 from casewatch.operators.deadlines import Rules
-from casewatch.operators.messages import take_in
-from casewatch.plans.intake import applied_seq
-from casewatch.plans.positions import after, log_position
-from casewatch.schemas import CASES, MESSAGE_LOG
+from casewatch.plans.cases import merge_intake
+from casewatch.plans.intake import CASE_READERS, take_in_for_cases
+from casewatch.plans.positions import LOG_PARTITION, Progress
+from casewatch.schemas import CASES
 from casewatch.sources.locations import Locations
-from casewatch.sources.scratch import materialize, scratch_scope
 from casewatch.sources.tables import small_table
 
-_LAST_SEQ = log_position(ALL_KINDS)
 _LAST_WEEK = "last week merged"
 _REPORT = (
     "week date, last_seq bigint, messages bigint,"
@@ -33,44 +29,32 @@ _REPORT = (
 def merge_log_by_week(site: Locations, log: DataFrame, rules: Rules) -> DataFrame:
     """Commit a version for each week after the committed position, and report what each did.
 
-    A week ends at the greatest seq that had arrived by its end. However many weeks are pending,
-    the log is parsed once and the table read once; each version writes only the rows it alters.
+    A week ends at the greatest seq that had arrived by its end.
     """
-    spark, store = site.store.spark, site.store
-    position = store.recover().position
-    done_seq = applied_seq(position)
-    weeks = _pending_weeks(log, done_seq, position.get(_LAST_WEEK))
-    if not weeks:
-        return small_table(spark, [], _REPORT)
-    week_number = range_index("seq", list(weeks.values())).alias("week_number")
-    pending = after(log, "seq", done_seq)
-    stored = store.read(CASES)
-    with scratch_scope(spark):
-        intake = take_in(pending)
-        mutations = intake.mutations.select("*", week_number)
-        effects = materialize(net_effects(mutations, per=["week_number"]))
-        effects = materialize(with_payloads(effects, intake))
-        merged = merge_stepwise(stored, effects, "week_number", rules)
-        altered = materialize(merged.where("outcome <> 'kept'").sortWithinPartitions("week_number"))
-        for number, (week, last_seq) in enumerate(weeks.items()):
-            with store.transaction() as run:
-                rejected = intake.rejected.where(week_number == number)
-                run.publish(site.rejected(MESSAGE_LOG), rejected)
-                run.patch(CASES, altered.where(f"week_number = {number}"), is_removed())
-                run.position.update({_LAST_SEQ: last_seq, _LAST_WEEK: week.isoformat()})
-        tallied = (
-            altered.select("week_number", "outcome")
-            .union(pending.select(week_number, F.lit("message")))
-            .union(stored.selectExpr("0", "'stored'"))
-        )
-        return small_table(spark, _report(weeks, tallied), _REPORT)
+    store, position = site.store, site.store.recover().position
+    progress = Progress.on(log, position)
+    if progress.source != "log":
+        raise ValueError("one position would skip a lagging partition; merge the topic by offsets")
+    done_seq = progress.offsets(CASE_READERS, ALL_KINDS).get(LOG_PARTITION)
+    report, size = [], store.read(CASES.schedule).count()
+    for week, last_seq in _pending_weeks(log, done_seq, position.get(_LAST_WEEK)).items():
+        with store.transaction() as run:
+            intake = take_in_for_cases(run, site, log, until={LOG_PARTITION: last_seq})
+            outcomes = merge_intake(run, intake, rules).select("outcome")
+            run.position[_LAST_WEEK] = week.isoformat()
+        tallied = outcomes.union(intake.log.select(F.lit("message")))
+        tally = Counter(dict(tallied.groupBy("outcome").count().collect()))
+        messages, added = tally.pop("message", 0), tally["added"]
+        removed, size = size + added - tally.total(), tally.total()
+        report.append((week, last_seq, messages, added, tally["changed"], removed, size))
+    return small_table(store.spark, report, _REPORT)
 
 
 def _pending_weeks(log: DataFrame, done_seq: int | None, done_week: str | None) -> dict[date, int]:
     """The last seq of each week still to merge. Stragglers reopen the last week merged."""
     week = clock.week_of(clock.wall_clock("arrived_at"))
     if done_week is None or done_seq is None:
-        recent = after(log, "seq", done_seq)
+        recent = log if done_seq is None else log.where(F.col("seq") > done_seq)
     else:
         monday = datetime.fromisoformat(done_week)
         later_week = F.col("arrived_at") >= clock.instant(monday + timedelta(weeks=1))
@@ -79,14 +63,3 @@ def _pending_weeks(log: DataFrame, done_seq: int | None, done_week: str | None)
     per_week = recent.groupBy(week).agg(F.greatest(F.max("seq"), F.lit(done_seq)))
     ends = dict(sorted(per_week.collect()))
     return dict(zip(ends, accumulate(ends.values(), max), strict=True))
-
-
-def _report(weeks: dict[date, int], tallied: DataFrame) -> list[tuple]:
-    counted = tallied.groupBy("week_number", "outcome").count().collect()
-    tally = Counter({(number, outcome): count for number, outcome, count in counted})
-    rows, size = [], tally[0, "stored"]
-    for number, (week, last_seq) in enumerate(weeks.items()):
-        size += tally[number, "added"] - tally[number, "removed"]
-        counts = (tally[number, outcome] for outcome in ("message", "added", "changed", "removed"))
-        rows.append((week, last_seq, *counts, size))
-    return rows

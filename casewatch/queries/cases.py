@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,6 +86,32 @@ def merge_partitioned_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_topic_by_week(data.new_site(CASES), data.table(TOPIC_RECORDS), data.case_rules())
 
 
+def resume_handlers_on_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run each handler alone on a topic, to a cut-off of its own, and then catch up on the rest.
+
+    Each case shows the run and the record that last set it.
+    """
+    data = Dataset(spark, data_dir)
+    site, records, rules = data.new_site(CASES), data.table(TOPIC_RECORDS), data.case_rules()
+    runs = {
+        "changes": partial(jobs.store_state_changes, rules=rules, until=datetime(2024, 3, 4)),
+        "snapshots": partial(jobs.reconcile_snapshots, rules=rules, until=datetime(2024, 3, 1)),
+        "discards": partial(jobs.apply_discards, until=datetime(2024, 2, 26)),
+        "catch_up": partial(jobs.catch_up, rules=rules),
+    }
+    nth_run = F.col("origin.version") - site.store.latest_version() - 1
+    for run in runs.values():
+        run(site, records)
+    return site.store.read(CASES.schedule).select(
+        *CASE_COLUMNS,
+        F.get(F.lit(list(runs)), nth_run).alias("set_by"),
+        "origin.topic_partition",
+        F.col("origin.number").alias("topic_offset"),
+        "reminder_count",
+        deadline_text(),
+    )
+
+
 def apply_not_reminded(spark: SparkSession, data_dir: str) -> DataFrame:
     """The case table corrected by replies; ``feedback_id`` names the reply behind a correction."""
     data = Dataset(spark, data_dir)
@@ -139,7 +166,7 @@ def case_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of the rows that the state changes would insert or replace."""
     data = Dataset(spark, data_dir)
-    changes = messages.mutations(data.log(), (CHANGE,)).drop("payload")
+    changes = messages.mutations(data.log(), (CHANGE,))
     merged = cases.upsert_cases(data.table(CASES).drop("payload"), changes, data.case_rules())
     return merged.where("outcome <> 'kept'").select(*CASE_COLUMNS, "outcome", deadline_text())
 

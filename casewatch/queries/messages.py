@@ -57,7 +57,7 @@ def project_state_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_snapshot_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The active and discarded cases of the valid snapshots, in the order in which they apply."""
-    listed = messages.mutations(Dataset(spark, data_dir).log(), (wire.SNAPSHOT,))
+    listed = messages.mutations_with_payloads(Dataset(spark, data_dir).log(), (wire.SNAPSHOT,))
     return listed.drop("kind", "arrived_at")
 
 
@@ -74,7 +74,7 @@ def flatten_discarded_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_message_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the few mutations per case that still matter, so that rebuilds are fast."""
     with scratch_scope(spark):
-        effects = cases.effects_of(messages.take_in(Dataset(spark, data_dir).log()))
+        effects = cases.effects_with_payloads(messages.take_in(Dataset(spark, data_dir).log()))
         written = write_table(cases.compact_mutations(effects), new_folder(spark, "compacted-log"))
     return written.drop("kind", "payload", "arrived_at")
 

@@ -29,7 +29,7 @@ from casewatch.streaming.backfill import backfill, in_batches, in_step_with
 
 def run_case_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """The case table after the whole service has consumed the log and sent its reminders."""
-    table = _served(Dataset(spark, data_dir)).store.read(CASES)
+    table = _served(Dataset(spark, data_dir)).store.read(CASES.schedule)
     return table.select(*CASE_COLUMNS, "reminder_count", "last_sent_at", deadline_text())
 
 
@@ -42,10 +42,8 @@ def run_all_handlers(
     service = handlers.AllHandlers(site, data.case_rules(), idle)
     backfill(service.start, log, in_step_with(data.table(REMINDER_FEEDBACK), "received_at", log))
     service.finish()
-    corrected = site.store.read(handlers.CORRECTED_CASES)
     case_rows = (
-        site.store.read(CASES)
-        .join(corrected, "case_id", "left")
+        site.store.read(cases.LIVE_CASES)
         .withColumn("next_reminder_at", deadline_text())
         .selectExpr(
             "'cases' AS table_name",

@@ -2,19 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from datetime import timedelta
+from collections.abc import Mapping, Sequence
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casewatch.operators import constraints, legacy, payments, persons
+from casewatch.operators.reminders import PERSON_REMINDER, RECONCILIATION_REQUEST
 from casewatch.plans import maintenance
 from casewatch.plans import payments as payment_jobs
 from casewatch.plans import persons as person_jobs
-from casewatch.queries.dataset import IDLE_PERIOD, Dataset, deadline_text
-from casewatch.schemas import PAYMENT_CHANGES, PAYMENTS, PERSONS, Table
+from casewatch.queries.dataset import (
+    FEED_START,
+    IDLE_PERIOD,
+    RECONCILIATION_CYCLE_DAYS,
+    Dataset,
+    deadline_text,
+)
+from casewatch.schemas import PAYMENT_CHANGES, PAYMENTS, PERSONS, TOPIC_RECORDS, Table
+from casewatch.sources.locations import Locations
+
+TOPIC_DAYS = tuple(FEED_START.date() + timedelta(days=n) for n in range(21))
 
 _PAYMENT_COLUMNS = (
     "payment_id",
@@ -36,6 +46,29 @@ def track_person_activity(
     return person_jobs.track_person_activity(data.new_site(PERSONS).store, data.log(), idle)
 
 
+def daily_person_runs(
+    spark: SparkSession, data_dir: str, days: Sequence[date] = TOPIC_DAYS
+) -> DataFrame:
+    """The person table after a daily job on the topic, with the messages that each person got."""
+    data, cycle_days = Dataset(spark, data_dir), RECONCILIATION_CYCLE_DAYS
+    site, records = data.new_site(PERSONS), data.table(TOPIC_RECORDS)
+    for day in days:
+        person_jobs.run_person_day(site, records, day, IDLE_PERIOD, cycle_days, day == days[-1])
+    next_turn = persons.next_turn(days[-1] + timedelta(days=1), cycle_days)
+    return (
+        site.store.read(PERSONS)
+        .join(_received(site, PERSON_REMINDER, "run_day").alias("reminded"), "person_id", "left")
+        .join(_received(site, RECONCILIATION_REQUEST, "request_day"), "person_id", "left")
+        .select(
+            *PERSONS.columns,
+            F.zeroifnull("reminded.messages").alias("reminders"),
+            F.col("run_day").alias("last_reminded_day"),
+            F.col("request_day").alias("last_requested_day"),
+            next_turn.alias("next_request_day"),
+        )
+    )
+
+
 def person_last_activity(
     spark: SparkSession, data_dir: str, idle: timedelta = IDLE_PERIOD
 ) -> DataFrame:
@@ -156,3 +189,10 @@ def _all_rows(tables: Mapping[Table, DataFrame]) -> DataFrame:
 
 def _short_name(table: Table) -> str:
     return table.name.removeprefix("stored_")
+
+
+def _received(site: Locations, event_name: str, day: str) -> DataFrame:
+    """How many of these ``messages`` the outbox has for each person, and the last of their days."""
+    sent = site.messages(event_name).read(site.store.spark).withColumnRenamed("key", "person_id")
+    last_day = F.max(F.from_json("value", f"{day} date")[day]).alias(day)
+    return sent.groupBy("person_id").agg(F.expr("count(*) AS messages"), last_day)

@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+
+# The input behind a row: the store's version that took it, and its kind and place. ``number`` is a
+# seq, an offset or a change id.
+ORIGIN_TYPE = "struct<version:int,kind:string,topic_partition:int,number:bigint,position:int>"
 
 
 @dataclass(frozen=True, eq=False)
@@ -24,6 +28,15 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"{name} {data_type}" for name, data_type in self.columns.items())
 
+    @property
+    def schedule(self) -> Table:
+        """The same table with each row's ``origin`` in place of its payload."""
+        columns = {name: data_type for name, data_type in self.columns.items() if name != "payload"}
+        return replace(self, columns=columns).with_optional(origin=ORIGIN_TYPE)
+
+    def with_optional(self, **columns: str) -> Table:
+        return replace(self, columns=self.columns | columns, optional=(*self.optional, *columns))
+
 
 MESSAGE_LOG = Table(
     "message_log",

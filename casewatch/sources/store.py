@@ -1,12 +1,12 @@
-"""Parquet tables that change together with a read position and outgoing feeds, or not at all.
+"""Tables that change together with a read position and outgoing feeds, or not at all.
 
 A run writes to new folders and then commits one small manifest that names them. Nothing is
 overwritten, so a run that dies leaves the last version intact and can simply be repeated. Feed
 rows wait in a hidden folder and get their public name only after the commit, so no message goes
 out for a change that was never stored, and none goes out twice.
 
-Streams write patches instead of whole tables. Their tables are bucketed by key, so a batch's keys
-go to the table and the table is never shuffled. A store has one writer at a time.
+A table is one Parquet folder or, while a stream keeps it, one batch of Spark's own keyed state. A
+store has one writer at a time.
 """
 
 from __future__ import annotations
@@ -17,33 +17,45 @@ from collections.abc import Iterator, Mapping
 from concurrent.futures import Executor, Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
-from functools import partial, reduce
 from typing import Any
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from casewatch.schemas import Table
-from casewatch.sources import buckets
 from casewatch.sources.feeds import Feed
 from casewatch.sources.files import Files
+from casewatch.sources.payloads import join_payloads, payload_feed
 from casewatch.sources.scratch import scratch_scope
 from casewatch.sources.tables import empty_table, read_table, require_layout, write_table
 
-MAX_PATCHES = 12
-
 
 @dataclass
 class Manifest:
-    """One version: each table's base folder and patches, and the feed folders to release."""
+    """One version, and the feed folders to release.
+
+    ``tables`` has each table's last folder, and ``payloads`` its last folder with payloads in it.
+    A table in ``streamed`` has since moved to the ``batch`` of a ``checkpoint``, whose state gives
+    its ``columns``.
+    """
 
     version: int = 0
-    tables: dict[str, list[str]] = field(default_factory=dict)
+    tables: dict[str, str] = field(default_factory=dict)
+    payloads: dict[str, str] = field(default_factory=dict)
+    streamed: dict[str, dict[str, Any]] = field(default_factory=dict)
     position: dict[str, Any] = field(default_factory=dict)
     releases: dict[str, str] = field(default_factory=dict)
 
+    def holds(self, table: Table) -> bool:
+        return table.name in self.tables or table.name in self.streamed
+
+    def point(self, table: Table, folder: str) -> None:
+        self.tables[table.name] = folder
+        self.streamed.pop(table.name, None)
+        if "payload" in table.columns:
+            self.payloads[table.name] = folder
+
 
 class TableStore:
     """The committed versions under ``root``, numbered from 1."""
@@ -76,33 +88,24 @@ class TableStore:
 
     def read(self, table: Table, version: int | None = None) -> DataFrame:
         """A table as of a version, by default the latest. A table never written is empty."""
-        return self.read_folders(table, self.manifest(version).tables.get(table.name, []))
-
-    def read_folders(self, table: Table, folders: list[str]) -> DataFrame:
-        """A base table with its patches laid over it; the last patch to name a key decides."""
-        if not folders:
-            return empty_table(self.spark, table)
-        base, *patches = folders
-        is_bucketed = buckets.bucket_count(base) > 0
-        rows = (buckets.read_buckets if is_bucketed else read_table)(
-            self.spark, table, self.path_of(base)
-        )
-        for patch in self.read_patches(table, patches):
-            rows = _overlay(rows, patch.hint("shuffle_hash") if is_bucketed else patch, table)
-        return rows.where("removed IS NOT TRUE").drop("removed") if patches else rows
-
-    def read_patches(self, table: Table, folders: list[str]) -> list[DataFrame]:
-        """The folded patch, if any, and then all later ones as one; each has a row per key."""
-        marked = replace(table, columns={**table.columns, "removed": "boolean"})
-        paths = [self.path_of(folder) for folder in folders]
-        folded = [path for path in paths if buckets.bucket_count(path)]
-        layers = [buckets.read_buckets(self.spark, marked, path) for path in folded]
-        if recent := paths[len(folded) :]:
-            # Folder names sort in the order of writing, so the greatest path is the last patch.
-            last = F.expr("max_by(struct(*), _metadata.file_path) AS last")
-            patched = self.spark.read.schema(marked.ddl).parquet(*recent)
-            layers.append(patched.groupBy(*table.key).agg(last).selectExpr(*_unpacked(marked)))
-        return layers
+        return self.read_as_in(self.manifest(version), table)
+
+    def read_as_in(self, manifest: Manifest, table: Table) -> DataFrame:
+        folder, state = manifest.tables.get(table.name), manifest.streamed.get(table.name)
+        if "payload" in table.columns and (state or folder != manifest.payloads.get(table.name)):
+            schedule = self.read_as_in(manifest, table.schedule)
+            return self.with_payloads(manifest, table, schedule).select(*table.columns)
+        if state:
+            options = {"batchId": state["batch"], **state["options"]}
+            held = self.spark.read.load(self.path_of(state["checkpoint"]), "statestore", **options)
+            return held.selectExpr(*map(state["columns"].get, table.columns)).toDF(*table.columns)
+        return self._read_folder(table, folder)
+
+    def with_payloads(self, manifest: Manifest, table: Table, schedule: DataFrame) -> DataFrame:
+        """Add ``payload`` to rows of ``table.schedule``."""
+        whole = self._read_folder(table, manifest.payloads.get(table.name))
+        added = payload_feed(self.root, table).read(self.spark)
+        return join_payloads(schedule, whole, added, *table.key)
 
     def path_of(self, folder: str) -> str:
         return self.files.resolve(self.root, folder)
@@ -112,18 +115,18 @@ class TableStore:
         with self.transaction() as run:
             for table, path in paths.items():
                 require_layout(self.spark.read.parquet(path), table)
-                run.manifest.tables[table.name] = [self.files.absolute(path)]
+                run.manifest.point(table, self.files.absolute(path))
 
     @contextmanager
-    def transaction(self) -> Iterator[Transaction]:
+    def transaction(self, label: str | None = None) -> Iterator[Transaction]:
         """Build the next version, and commit it if the block ends without an error.
 
-        What the block materializes is removed with it.
+        Attempts at the same work share a ``label``. What the block materializes is removed with it.
         """
         last = self.recover()
-        manifest = Manifest(last.version + 1, last.tables, last.position)
+        manifest = replace(last, version=last.version + 1, releases={})
         with scratch_scope(self.spark), ThreadPoolExecutor() as background:
-            run = Transaction(self, manifest, background)
+            run = Transaction(self, manifest, background, label or uuid4().hex)
             yield run
             for publication in run.publications:
                 publication.result()
@@ -138,6 +141,11 @@ class TableStore:
         self._release(manifest)
         return manifest
 
+    def _read_folder(self, table: Table, folder: str | None) -> DataFrame:
+        if folder is None:
+            return empty_table(self.spark, table)
+        return read_table(self.spark, table, self.path_of(folder))
+
     def _release(self, manifest: Manifest) -> None:
         for staged, public in manifest.releases.items():
             if self.files.exists(staged):
@@ -154,39 +162,34 @@ class Transaction:
     as an audit trail and are no part of the table.
     """
 
-    def __init__(self, store: TableStore, manifest: Manifest, background: Executor):
+    def __init__(self, store: TableStore, manifest: Manifest, background: Executor, label: str):
         self.store = store
         self.manifest = manifest
         self.position = manifest.position
+        self.label = label
         self.publications: list[Future[str]] = []
         self._background = background
 
     def read(self, table: Table) -> DataFrame:
         """A table with this run's writes so far."""
-        return self.store.read_folders(table, self.manifest.tables.get(table.name, []))
+        return self.store.read_as_in(self.manifest, table)
 
-    def read_by_key(self, table: Table) -> DataFrame:
-        """``read`` for joins on the key. A table that isn't bucketed yet is rewritten, once."""
-        folders = self.manifest.tables.get(table.name)
-        if folders and not buckets.bucket_count(folders[0]):
-            self._fold_patches(table)
-        return self.read(table)
+    def with_payloads(self, table: Table, schedule: DataFrame) -> DataFrame:
+        return self.store.with_payloads(self.manifest, table, schedule)
 
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Replace a whole table."""
+        """Replace a whole table. Writing just its ``schedule`` leaves the payloads in place."""
+        require_layout(rows, table)
         arranged = rows.sortWithinPartitions(table.sort_by) if table.sort_by else rows
-        return self._add_folder(table, arranged, on_top_of=[])
-
-    def patch(self, table: Table, rows: DataFrame, removed: Column | bool = False) -> DataFrame:
-        """Insert, replace or remove rows by key, writing only those rows.
+        folder = f"{table.name}/{self.new_name()}"
+        written = write_table(arranged, self.store.path_of(folder))
+        self.manifest.point(table, folder)
+        return written
 
-        After ``MAX_PATCHES`` patches they are folded together, which keeps reads cheap.
-        """
-        folders = self.manifest.tables.get(table.name, [])
-        if not folders or len(folders) > MAX_PATCHES:
-            self._fold_patches(table)
-        marked = rows.withColumn("removed", F.lit(removed))
-        return self._add_folder(table, marked, on_top_of=self.manifest.tables[table.name])
+    def add_payloads(self, table: Table, payloads: DataFrame) -> None:
+        """Store payloads under their ``origin``. They count once a committed row names it."""
+        feed = payload_feed(self.store.root, table)
+        payloads.select(*feed.table.columns).write.parquet(f"{feed.path}/{self.new_name()}")
 
     def publish(self, feed: Feed, rows: DataFrame) -> Future[str]:
         """Add rows to a feed when the run commits.
@@ -198,10 +201,13 @@ class Transaction:
         self.publications.append(self._background.submit(stage, feed, rows))
         return self.publications[-1]
 
+    def new_name(self) -> str:
+        """An unused name for a folder of this version."""
+        return f"{self.manifest.version:010d}-{uuid4().hex}"
+
     def _stage(self, feed: Feed, rows: DataFrame) -> str:
         files = self.store.files
-        public = files.absolute(feed.path)
-        name = f"{self.manifest.version:010d}-{uuid4().hex}"
+        public, name = files.absolute(feed.path), self.new_name()
         staged = f"{public}/_staged/{name}"
         if feed.divide_by is None:
             rows.selectExpr(*feed.table.columns).write.save(staged, feed.format)
@@ -213,43 +219,3 @@ class Transaction:
         for part in parts:
             self.manifest.releases[staged + part] = f"{public}{part}/commit={name}"
         return staged
-
-    def _add_folder(self, table: Table, rows: DataFrame, on_top_of: list[str]) -> DataFrame:
-        require_layout(rows, table)
-        folder = self._new_folder(table, on_top_of)
-        written = write_table(rows, self.store.path_of(folder))
-        self.manifest.tables[table.name] = [*on_top_of, folder]
-        return written
-
-    def _fold_patches(self, table: Table) -> None:
-        """Fold the patches into one, or into the base when that has become the cheaper course.
-
-        Each fold rewrites the folded patch, so by now those have cost about half its size squared
-        over its growth per fold. The base is rewritten when that sum reaches its own size.
-        """
-        store, folders = self.store, self.manifest.tables.get(table.name, [])
-        sizes = {folder: store.files.size(store.path_of(folder)) for folder in folders}
-        patched = sum(sizes[folder] for folder in folders[1:])
-        growth = sum(sizes[folder] for folder in folders[1:] if not buckets.bucket_count(folder))
-        n_buckets = buckets.bucket_count(folders[0]) if folders else 0
-        if n_buckets and patched**2 < 2 * growth * sizes[folders[0]]:
-            layers = store.read_patches(table, folders[1:])
-            rows, on_top_of = reduce(partial(_overlay, table=table), layers), folders[:1]
-        else:
-            rows, on_top_of = self.read(table), []
-            n_buckets = buckets.buckets_for(store.spark, sum(sizes.values()))
-        folder = buckets.bucketed_name(self._new_folder(table, on_top_of), n_buckets)
-        buckets.write_buckets(rows, table, store.path_of(folder))
-        self.manifest.tables[table.name] = [*on_top_of, folder]
-
-    def _new_folder(self, table: Table, on_top_of: list[str]) -> str:
-        return f"{table.name}/{self.manifest.version:010d}-{len(on_top_of):03d}-{uuid4().hex}"
-
-
-def _overlay(rows: DataFrame, patch: DataFrame, table: Table) -> DataFrame:
-    unpatched = rows.join(patch.select(*table.key), list(table.key), "left_anti")
-    return unpatched.select(rows.columns).unionByName(patch, allowMissingColumns=True)
-
-
-def _unpacked(table: Table) -> list[str]:
-    return [name if name in table.key else f"last.{name}" for name in table.columns]

@@ -1,12 +1,13 @@
 """Matching the stream of sent reminders with the stream of state changes.
 
 A stream-stream join needs a watermark, which would lose late answers, and it pairs all rows of a
-case. Instead the changes are kept, and each batch matches anew the reminders that it can affect.
+case. Instead both streams are kept, and each batch matches anew the reminders that it can affect.
+An answer can only give way to an earlier one, so the table is a running minimum in keyed state.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,6 +20,7 @@ from casewatch.schemas import CASES, SENT_REMINDERS, Table
 from casewatch.sources.feeds import Feed
 from casewatch.sources.scratch import materialize
 from casewatch.sources.store import TableStore, Transaction
+from casewatch.streaming.keyed import KeyedTable, Stateful, typed
 from casewatch.streaming.runner import StreamSettings, start_committing
 
 _WINDOW_DAYS = -(-clock.length(ANSWER_WINDOW) // clock.DAY)
@@ -27,30 +29,33 @@ _CHANGE = ("case_id", "state", "changed_at", "changed_nanos")
 SEEN_CHANGES = Table(
     "seen_changes", {"seq": "bigint", **{name: CASES.columns[name] for name in _CHANGE}}
 )
+SEEN_REMINDERS = Table("seen_reminders", {name: SENT_REMINDERS.columns[name] for name in _REMINDER})
 REMINDER_ANSWERS = Table(
     "reminder_answers",
     {
-        **{name: SENT_REMINDERS.columns[name] for name in _REMINDER},
+        **SEEN_REMINDERS.columns,
         "answer_seq": "bigint",
         "answer_state": "string",
         "answered_at": "timestamp_ntz",
     },
     key=("reminder_id",),
-    sort_by="sent_at",
 )
+_MATCHES = REMINDER_ANSWERS.with_optional(answer_nanos="bigint")
 
 
 def start_answer_matching(
     store: TableStore, reminders: DataFrame, log: DataFrame, settings: StreamSettings
 ) -> StreamingQuery:
     """Keep ``REMINDER_ANSWERS`` current, whichever of a reminder and its answer is read first."""
-    seen = Feed(store.root, SEEN_CHANGES)
+    seen, sent = Feed(store.root, SEEN_CHANGES), Feed(store.root, SEEN_REMINDERS)
+    columns = {name: typed(f"value.min.{name}", kind) for name, kind in _MATCHES.columns.items()}
+    matches = KeyedTable(store, Stateful(_MATCHES, _MATCHES, _MATCHES, _earliest, columns))
 
     def step(run: Transaction, batch: DataFrame) -> None:
         batch = materialize(batch)
         new_changes = batch.where("seq IS NOT NULL").selectExpr(*SEEN_CHANGES.columns)
         new_reminders = batch.where("reminder_id IS NOT NULL").selectExpr(*_REMINDER)
-        earlier = run.read_by_key(REMINDER_ANSWERS).selectExpr(*_REMINDER)
+        earlier = sent.read(store.spark)
         reopened = _near(earlier, "sent_at", new_changes, "changed_at", periods=(-1, 0))
         affected = materialize(new_reminders.unionByName(reopened))
         all_changes = seen.read(store.spark).unionByName(new_changes)
@@ -60,13 +65,21 @@ def start_answer_matching(
             "answer.seq AS answer_seq",
             "answer.state AS answer_state",
             "answer.changed_at AS answered_at",
+            "answer.changed_nanos AS answer_nanos",
         )
-        run.patch(REMINDER_ANSWERS, matched)
         run.publish(seen, new_changes.sortWithinPartitions("changed_at"))
+        run.publish(sent, new_reminders.sortWithinPartitions("sent_at"))
+        matches.apply(run, matched)
 
     changes = project_state_changes(log).selectExpr(*SEEN_CHANGES.columns)
     both = reminders.selectExpr(*_REMINDER).unionByName(changes, allowMissingColumns=True)
-    return start_committing(both, store, step, settings)
+    return start_committing(both, store, step, settings, keyed=[matches])
+
+
+def _earliest(matches: GroupedData) -> DataFrame:
+    order = ["answered_at", "answer_nanos", "answer_seq", "answer_state", *_REMINDER]
+    first = F.min(F.struct(F.isnull("answer_seq").alias("is_open"), *order))
+    return matches.agg(first.alias("first")).select("first.*")
 
 
 def _near(

@@ -1,42 +1,36 @@
 """The continuous case service, and the feed of its table updates.
 
-The state is a stored table rather than Spark's keyed state. Keyed state would send all of a
-looping case's messages to one task; the batch operators reduce them first. The table is bucketed
-by case and sorted by deadline. A micro-batch reads the pages with due rows, sends its own keys past
-the narrow columns of the others, and shuffles and writes only the rows that it alters.
+Each case is a row of keyed state with a timer at its deadline. A micro-batch is reduced to its net
+effect on each case before it meets the state, so a looping case never crowds one task. Payloads
+stay out of the state: those of the upserts that win are copied from the batch afterwards.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from casewatch.functions import clock
-from casewatch.operators.cases import (
-    apply_not_reminded,
-    is_removed,
-    merge_effects,
-    net_effects,
-    with_payloads,
-    without_payloads,
-)
+from casewatch.operators.cases import as_actions, net_effects
 from casewatch.operators.change_feed import case_updates
 from casewatch.operators.deadlines import Rules
-from casewatch.operators.messages import Intake, slim_mutations
-from casewatch.operators.reminders import CASE_REMINDER, is_due_case, remind
-from casewatch.plans.intake import take_in_batch
+from casewatch.operators.messages import slim_mutations
+from casewatch.operators.reminders import CASE_REMINDER
+from casewatch.plans.intake import store_payloads, take_in_batch
 from casewatch.plans.reminders import publish_events
-from casewatch.schemas import CASES, Table
-from casewatch.sources.buckets import having_keys
+from casewatch.schemas import CASES, STATE_POLICIES, Table
 from casewatch.sources.feeds import Feed
 from casewatch.sources.locations import Locations
-from casewatch.sources.scratch import materialize
 from casewatch.sources.store import TableStore, Transaction
+from casewatch.streaming.keepers.cases import CaseKeeper, NewestKeeper
+from casewatch.streaming.keepers.deadlines import Deadlines
+from casewatch.streaming.keyed import KeyedTable, kept_by
 from casewatch.streaming.runner import StreamSettings, advance_clock, start_committing
 
+# The case table as the service holds it. ``feedback_id`` names any reply that last set the row.
+LIVE_CASES = CASES.schedule.with_optional(feedback_id="bigint")
+MAX_POLICIES = 100_000
+
 _STATE = {name: CASES.columns[name] for name in ("state", "changed_at", "changed_nanos")}
 CASE_STATES = Table("case_states", {"case_id": "string", **_STATE}, key=("case_id",))
 CASE_UPDATES = Table(
@@ -45,6 +39,21 @@ CASE_UPDATES = Table(
 )
 
 
+def live_cases(store: TableStore, rules: Rules) -> KeyedTable:
+    """The case table in keyed state. Every task gets the policies, so their number is checked."""
+    listed = rules.policies.select(*STATE_POLICIES.columns).take(MAX_POLICIES + 1)
+    if len(listed) > MAX_POLICIES:
+        raise ValueError(f"a stream takes at most {MAX_POLICIES} policies; use the scheduled jobs")
+    deadlines = Deadlines({state: tuple(rule) for state, *rule in listed}, rules.seed)
+    extra = {"assumes": "string", "reminded": "boolean"}
+    return KeyedTable(store, kept_by(CaseKeeper(deadlines), LIVE_CASES, **extra))
+
+
+def on_wall_clock(unix_micros: int | None) -> int | None:
+    """An instant as keyed state counts deadlines."""
+    return unix_micros and clock.length(clock.wall_clock_of(unix_micros) - clock.EPOCH)
+
+
 def start_case_service(
     site: Locations, rules: Rules, log: DataFrame, settings: StreamSettings
 ) -> StreamingQuery:
@@ -52,56 +61,31 @@ def start_case_service(
 
     The clock is the latest arrival so far, so any message on the topic moves it on.
     """
+    cases = live_cases(site.store, rules)
 
     def step(run: Transaction, messages: DataFrame) -> None:
         if (now := advance_clock(run, messages)) is None:
             return
         intake = take_in_batch(run, site, messages)
-        cases, effects = run.read_by_key(CASES), materialize(net_effects(intake.mutations))
-        altered = serve_batch(cases, intake, effects, rules, clock.wall_clock_of(now))
-        written = run.patch(CASES, altered, is_removed())
-        publish_events(run, site, written.where("reminded"), CASE_REMINDER)
-
-    return start_committing(log, site.store, step, settings)
-
-
-def serve_batch(
-    cases: DataFrame,
-    intake: Intake,
-    effects: DataFrame,
-    rules: Rules,
-    now: datetime,
-    replies: DataFrame | None = None,
-) -> DataFrame:
-    """The rows that change by an intake's written effects, then any replies, then reminding."""
-    due = is_due_case(now)
-    concerned, touched = cases.where(due), effects.select("case_id")
-    if replies is not None:
-        named = replies.select("case_id")
-        concerned = concerned.unionByName(having_keys(cases.where(~due), named))
-        touched = touched.join(named, "case_id", "left_anti")
-    concerned = concerned.unionByName(having_keys(without_payloads(cases).where(~due), touched))
-    merged = merge_effects(concerned, with_payloads(effects, intake), rules)
-    if replies is None:
-        merged = merged.withColumn("feedback_id", F.lit(None).cast("bigint"))
-    else:
-        merged = apply_not_reminded(merged.drop("policy", "min_hours", "max_hours"), replies, rules)
-    advanced = remind(merged, due & ~is_removed(), rules, now)
-    return advanced.where("reminded OR outcome <> 'kept' OR feedback_id IS NOT NULL")
+        altered = cases.apply(run, as_actions(net_effects(intake.mutations)), on_wall_clock(now))
+        publish_events(run, site, altered.where("reminded"), CASE_REMINDER)
+        store_payloads(run, intake, altered)
+
+    return start_committing(log, site.store, step, settings, keyed=[cases])
 
 
 def start_case_updates(
     store: TableStore, output: str, log: DataFrame, settings: StreamSettings
 ) -> StreamingQuery:
-    """Publish every mutation that alters a case, starting from the store's ``CASE_STATES``."""
-    feed = Feed(output, CASE_UPDATES)
+    """Publish every mutation that alters a case, starting from the store's ``CASE_STATES``.
+
+    The state gives back the rows that a batch found, and the batch is replayed on those.
+    """
+    states = KeyedTable(store, kept_by(NewestKeeper(), CASE_STATES, sign="int"))
 
     def step(run: Transaction, messages: DataFrame) -> None:
         mutations = slim_mutations(messages)
-        touched = having_keys(run.read_by_key(CASE_STATES), mutations.select("case_id"))
-        staged = run.publish(feed, case_updates(touched, mutations)).result()
-        updates = feed.read_folder(store.spark, staged)
-        last = updates.groupBy("case_id").agg(F.expr("max_by(struct(*), (seq, position)) AS last"))
-        run.patch(CASE_STATES, last.select("last.*"), F.expr("effect = 'deleted'"))
+        found = states.apply(run, as_actions(net_effects(mutations))).where("sign < 0")
+        run.publish(Feed(output, CASE_UPDATES), case_updates(found, mutations))
 
-    return start_committing(log, store, step, settings)
+    return start_committing(log, store, step, settings, keyed=[states])

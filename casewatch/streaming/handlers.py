@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -11,28 +10,26 @@ from pyspark.sql.streaming import StreamingQuery
 
 from casewatch.functions import clock
 from casewatch.functions.problems import has_problems
-from casewatch.operators import cases, feedback
-from casewatch.operators.deadlines import Rules
-from casewatch.operators.persons import due_person_reminders, person_last_activity
-from casewatch.operators.reminders import CASE_REMINDER, PERSON_REMINDER, is_due_case, remind
-from casewatch.plans.intake import take_in_batch
+from casewatch.operators import feedback
+from casewatch.operators.cases import as_actions, check_feedback, net_effects
+from casewatch.operators.latest import newest_per_key
+from casewatch.operators.reminders import CASE_REMINDER, PERSON_REMINDER
+from casewatch.plans.intake import store_payloads, take_in_batch
 from casewatch.plans.reminders import publish_events
 from casewatch.schemas import CASES, PERSONS, REMINDER_FEEDBACK, Table
-from casewatch.sources.buckets import having_keys
 from casewatch.sources.locations import Locations
 from casewatch.sources.scratch import materialize
 from casewatch.sources.store import Transaction
-from casewatch.streaming.cases import serve_batch
+from casewatch.streaming.cases import live_cases, on_wall_clock
+from casewatch.streaming.keepers.persons import PersonKeeper
+from casewatch.streaming.keyed import KeyedTable, kept_by
 from casewatch.streaming.runner import StreamSettings, advance_clock, start_committing
 
 WAITING_REPLIES = Table("waiting_replies", REMINDER_FEEDBACK.columns)
-# The reply behind each case whose row was last replaced by one.
-CORRECTED_CASES = Table(
-    "corrected_cases", {"case_id": "string", "feedback_id": "bigint"}, key=("case_id",)
-)
+# Two columns of the case table: the reply, if any, that last replaced each row.
+CORRECTED_CASES = Table(CASES.name, {"case_id": "string", "feedback_id": "bigint"})
 
 
-@dataclass(frozen=True)
 class AllHandlers:
     """Each batch commits its cases, persons, quarantine and reminders together.
 
@@ -40,9 +37,11 @@ class AllHandlers:
     One that is read too late for its turn applies in the batch that brings it.
     """
 
-    site: Locations
-    rules: Rules
-    idle: timedelta
+    def __init__(self, site: Locations, rules: Rules, idle: timedelta):
+        self._site = site
+        self._cases = live_cases(site.store, rules)
+        persons = kept_by(PersonKeeper(clock.length(idle)), PERSONS, due_at="timestamp_ntz")
+        self._persons = KeyedTable(site.store, persons)
 
     def start(self, log: DataFrame, replies: DataFrame, settings: StreamSettings) -> StreamingQuery:
         def step(run: Transaction, batch: DataFrame) -> None:
@@ -52,58 +51,48 @@ class AllHandlers:
         both = log.withColumn("is_reply", F.lit(False)).unionByName(
             replies.withColumn("is_reply", F.lit(True)), allowMissingColumns=True
         )
-        return start_committing(both, self.site.store, step, settings)
+        keyed = [self._cases, self._persons]
+        return start_committing(both, self._site.store, step, settings, keyed=keyed)
 
     def finish(self) -> None:
         """Once the log has ended, apply the replies that no message came after."""
-        with self.site.store.transaction() as run:
-            waiting, now = run.read(WAITING_REPLIES), _wall_clock(run.position.get("clock"))
-            if not waiting.isEmpty():
-                named = having_keys(run.read_by_key(CASES), waiting.select("case_id"))
-                corrected = cases.apply_not_reminded(named, waiting, self.rules)
-                corrected = corrected.where("feedback_id IS NOT NULL")
-                reminded = remind(corrected, is_due_case(now), self.rules, now)
-                self._store_cases(run, reminded.withColumn("outcome", F.lit("kept")))
-                run.write(WAITING_REPLIES, waiting.limit(0))
+        with self._site.store.transaction() as run:
+            waiting, now = run.read(WAITING_REPLIES), on_wall_clock(run.position.get("clock"))
+            if waiting.isEmpty():
+                return
+            newest = newest_per_key(waiting, "case_id", "feedback_id")
+            try:
+                replies = newest.selectExpr("case_id", "newest.*", "'reply' AS action")
+                corrected = self._cases.apply(run, replies, now)
+            finally:
+                self._cases.stop()
+            publish_events(run, self._site, corrected.where("reminded"), CASE_REMINDER)
+            run.write(WAITING_REPLIES, waiting.limit(0))
 
     def _step(self, run: Transaction, messages: DataFrame, replies: DataFrame) -> None:
-        now = _wall_clock(advance_clock(run, messages))
-        intake = take_in_batch(run, self.site, messages)
-        table, mutations, corrections = run.read_by_key(CASES), intake.mutations, None
-        ready = self._ready_replies(run, replies, now)
-        if not ready.isEmpty():
-            placed = materialize(feedback.place_replies(ready, intake.log))
-            named = having_keys(table, placed.select("case_id"))
-            mutations, corrections = feedback.interleave(named, mutations, placed)
-        effects = materialize(cases.net_effects(mutations))
-        self._store_cases(run, serve_batch(table, intake, effects, self.rules, now, corrections))
-        self._store_persons(run, intake.changes, now)
-
-    def _ready_replies(self, run: Transaction, replies: DataFrame, now: datetime) -> DataFrame:
-        checked = cases.check_feedback(replies)
-        run.publish(self.site.rejected(REMINDER_FEEDBACK), checked.where(has_problems()))
+        arrival = advance_clock(run, messages)
+        intake, now = take_in_batch(run, self._site, messages), on_wall_clock(arrival)
+        latest = F.expr("max(changed_at) AS last_activity_at")
+        self._persons.deliver(run, intake.changes.groupBy("person_id").agg(latest), now)
+
+        ready = self._ready_replies(run, replies, arrival)
+        if ready.isEmpty():
+            actions = as_actions(net_effects(intake.mutations))
+        else:
+            placed = materialize(feedback.place_replies(ready, intake.arrivals))
+            actions = feedback.interleave(intake.mutations, placed)
+        altered = self._cases.apply(run, actions, now)
+        publish_events(run, self._site, altered.where("reminded"), CASE_REMINDER)
+        publish_events(run, self._site, self._persons.collect(run), PERSON_REMINDER)
+        store_payloads(run, intake, altered)
+
+    def _ready_replies(
+        self, run: Transaction, replies: DataFrame, arrival: int | None
+    ) -> DataFrame:
+        checked = check_feedback(replies)
+        run.publish(self._site.rejected(REMINDER_FEEDBACK), checked.where(has_problems()))
         complete = materialize(run.read(WAITING_REPLIES).unionByName(replies.dropna()).distinct())
+        now = datetime.min if arrival is None else clock.wall_clock_of(arrival)
         is_ready = F.col("received_at") < clock.at(now)
         run.write(WAITING_REPLIES, complete.where(~is_ready))
         return complete.where(is_ready)
-
-    def _store_cases(self, run: Transaction, altered: DataFrame) -> None:
-        written = run.patch(CASES, altered, cases.is_removed())
-        publish_events(run, self.site, written.where("reminded"), CASE_REMINDER)
-        replaced = written.where("outcome <> 'kept' OR feedback_id IS NOT NULL")
-        origins = replaced.select(*CORRECTED_CASES.columns)
-        run.patch(CORRECTED_CASES, origins, removed=F.isnull("feedback_id"))
-
-    def _store_persons(self, run: Transaction, changes: DataFrame, now: datetime) -> None:
-        persons = run.read_by_key(PERSONS)
-        due = F.col("next_reminder_at") <= clock.at(now)
-        active = having_keys(persons.where(~due.eqNullSafe(True)), changes.select("person_id"))
-        tracked = person_last_activity(persons.where(due).unionByName(active), changes, self.idle)
-        altered = due_person_reminders(tracked, now).where("reminded OR outcome <> 'kept'")
-        written = run.patch(PERSONS, altered)
-        publish_events(run, self.site, written.where("reminded"), PERSON_REMINDER)
-
-
-def _wall_clock(unix_micros: int | None) -> datetime:
-    """Until the first message there is no clock, and nothing is due."""
-    return datetime.min if unix_micros is None else clock.wall_clock_of(unix_micros)

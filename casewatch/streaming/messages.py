@@ -14,7 +14,6 @@ from casewatch.operators.deadlines import Rules, assign_deadlines
 from casewatch.operators.history import ENTRY_KEY
 from casewatch.operators.messages import project_state_changes, upserts, validate_events
 from casewatch.schemas import CASES, MESSAGE_LOG, Table
-from casewatch.sources.buckets import having_keys
 from casewatch.sources.feeds import Feed
 from casewatch.sources.locations import Locations
 from casewatch.sources.scratch import materialize
@@ -125,7 +124,10 @@ def start_distinct_changes(
 def start_state_rates(
     store: TableStore, log: DataFrame, settings: StreamSettings
 ) -> StreamingQuery:
-    """Keep a table of changes per state and hour. A late change corrects its own hour."""
+    """Keep a table of changes per state and hour. A late change corrects its own hour.
+
+    The calendar and the states bound the table, so each batch writes it whole.
+    """
     counts = (
         project_state_changes(log)
         .groupBy(clock.start_of("changed_at", clock.HOUR).alias("hour_start"), "state")
@@ -133,7 +135,7 @@ def start_state_rates(
     )
 
     def step(run: Transaction, updated: DataFrame) -> None:
-        run.patch(STATE_RATES, updated)
+        _write_with(run, STATE_RATES, materialize(updated))
 
     return start_committing(counts, store, step, settings)
 
@@ -148,7 +150,7 @@ def start_unknown_state_alerts(
 
     def step(run: Transaction, messages: DataFrame) -> None:
         first = "min(struct(seq, position, case_id, arrival_day)) AS first"
-        sighted = materialize(
+        sighted = (
             rules.join(upserts(messages), "left_anti")
             .withColumn("arrival_day", clock.day_of("arrived_at"))
             .groupBy("state", "arrival_day")
@@ -156,17 +158,23 @@ def start_unknown_state_alerts(
             .groupBy("state")
             .agg(F.expr("sort_array(collect_list(first)) AS firsts"))
         )
-        known = having_keys(run.read_by_key(ALERTED_DAYS), sighted.select("state"))
         is_unheard = "first -> array_contains(days, first.arrival_day) IS NOT TRUE"
-        updated = sighted.join(known, "state", "left").selectExpr(
+        updated = sighted.join(run.read(ALERTED_DAYS), "state", "left").selectExpr(
             "state",
             "days IS NULL AS is_new",
             f"filter(firsts, {is_unheard}) AS alerts",
             "array_union(coalesce(days, array()), firsts.arrival_day) AS days",
         )
-        written = run.patch(ALERTED_DAYS, updated.where("size(alerts) > 0"))
+        written = materialize(updated.where("size(alerts) > 0"))
+        _write_with(run, ALERTED_DAYS, written)
         alerts = written.selectExpr("state", "is_new", "posexplode(alerts) AS (nth, alert)")
         shown = alerts.selectExpr("state", "alert.*", "is_new AND nth = 0 AS is_new")
         run.publish(Feed(output, STATE_ALERTS), shown)
 
     return start_committing(log, store, step, settings)
+
+
+def _write_with(run: Transaction, table: Table, updated: DataFrame) -> None:
+    """Write a small table anew, with the ``updated`` rows in place of those with their keys."""
+    others = run.read(table).join(updated, list(table.key), "left_anti")
+    run.write(table, others.unionByName(updated.select(*table.columns)).hint("rebalance"))

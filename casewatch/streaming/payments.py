@@ -6,27 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from casewatch.functions import clock
-from casewatch.operators.payments import apply_payment_changes, split_usable
+from casewatch.operators.latest import newest_per_key
+from casewatch.operators.payments import split_usable
 from casewatch.schemas import PAYMENT_CHANGES, PAYMENTS, Table
-from casewatch.sources.buckets import having_keys
 from casewatch.sources.locations import Locations
-from casewatch.sources.scratch import materialize
+from casewatch.sources.scratch import materialize_measured
 from casewatch.sources.store import Transaction
+from casewatch.streaming.keepers.cases import NewestKeeper
+from casewatch.streaming.keyed import KeyedTable, kept_by
 from casewatch.streaming.runner import StreamSettings, start_committing
 
 _TRACKED = ("payment_id", "payment_type", "status", "changed_at", "changed_nanos")
 PAYMENT_STATUSES = Table(
-    "payment_statuses",
-    {name: PAYMENTS.columns[name] for name in _TRACKED},
-    key=("payment_id",),
-    sort_by="changed_at",
+    "payment_statuses", {name: PAYMENTS.columns[name] for name in _TRACKED}, key=("payment_id",)
 )
 _GROUP = ("payment_type", "status")
-# How many payments of each group last changed on each day.
-PAYMENT_DAYS = Table(
-    "payment_days", {**dict.fromkeys(_GROUP, "string"), "day": "int", "payment_count": "bigint"}
-)
 PAYMENT_BACKLOG = Table(
     "payment_backlog",
     {
@@ -43,41 +37,46 @@ def start_payment_backlog(
 ) -> StreamingQuery:
     """Keep ``PAYMENT_BACKLOG`` current, starting from the store's ``PAYMENT_STATUSES``.
 
-    The opening counts are written before the stream starts. After that a batch only moves its own
-    payments between groups, and looks for each group's oldest among those of its earliest day.
+    The opening counts are written before the stream starts. After that a batch moves only its own
+    payments between groups. If the oldest of a group leaves, the statuses are scanned for the next.
     """
-    if PAYMENT_DAYS.name not in site.store.recover().tables:
+    if not site.store.recover().holds(PAYMENT_BACKLOG):
         with site.store.transaction() as run:
-            _write_counts(run, _counted(run.read_by_key(PAYMENT_STATUSES), 1))
+            _count_anew(run)
+    statuses = KeyedTable(site.store, kept_by(NewestKeeper(), PAYMENT_STATUSES, sign="int"))
 
     def step(run: Transaction, batch: DataFrame) -> None:
         usable, unusable = split_usable(batch)
         run.publish(site.rejected(PAYMENT_CHANGES), unusable)
-        narrow = materialize(usable.select(*_TRACKED, "change_id", "arrived_at"))
-        statuses = run.read_by_key(PAYMENT_STATUSES)
-        before = materialize(having_keys(statuses, narrow.select("payment_id")))
-        merged = apply_payment_changes(before, narrow)
-        moved = run.patch(PAYMENT_STATUSES, merged.where("change_id IS NOT NULL"))
-        leaving = _counted(before.join(moved, "payment_id", "left_semi"), -1)
-        _write_counts(run, run.read(PAYMENT_DAYS).union(leaving).union(_counted(moved, 1)))
-
-    return start_committing(changes, site.store, step, settings)
-
+        newest = newest_per_key(usable.select(*_TRACKED, "change_id"), "payment_id", "change_id")
+        upserts = newest.selectExpr("payment_id", "newest.*", "'upsert' AS action")
+        moves = statuses.apply(run, upserts)
+        backlog, n_unsure = materialize_measured(
+            _moved(run.read(PAYMENT_BACKLOG), moves), "count_if(oldest_left <= oldest_changed_at)"
+        )
+        if n_unsure:
+            _count_anew(run)
+        else:
+            run.write(PAYMENT_BACKLOG, backlog)
 
-def _counted(statuses: DataFrame, each: int) -> DataFrame:
-    day = clock.day_number("changed_at").alias("day")
-    return statuses.select(*_GROUP, day, F.lit(each).alias("payment_count"))
+    return start_committing(changes, site.store, step, settings, keyed=[statuses])
 
 
-def _write_counts(run: Transaction, counted: DataFrame) -> None:
-    total = F.expr("sum(payment_count) AS payment_count")
-    by_day = counted.groupBy(*_GROUP, "day").agg(total).where("payment_count > 0")
-    groups = run.write(PAYMENT_DAYS, by_day).groupBy(*_GROUP).agg(total, F.expr("min(day) AS day"))
-    earliest_days = (day for (day,) in groups.select("day").distinct().collect())
-    oldest = (
-        run.read(PAYMENT_STATUSES)
-        .where(clock.on_days("changed_at", earliest_days))
+def _moved(backlog: DataFrame, moves: DataFrame) -> DataFrame:
+    """The groups after the moves, each with the oldest payment that has left it."""
+    net = moves.groupBy(*_GROUP, "changed_at").agg(F.expr("sum(sign) AS n")).where("n <> 0")
+    return (
+        net.union(backlog.select(*_GROUP, "oldest_changed_at", "payment_count"))
         .groupBy(*_GROUP)
-        .agg(F.expr("min(changed_at) AS oldest_changed_at"))
+        .agg(
+            F.expr("sum(n) AS payment_count"),
+            F.expr("min(changed_at) AS oldest_changed_at"),
+            F.expr("min(changed_at) FILTER (WHERE n < 0) AS oldest_left"),
+        )
+        .where("payment_count > 0")
     )
-    run.write(PAYMENT_BACKLOG, groups.drop("day").join(oldest, list(_GROUP)))
+
+
+def _count_anew(run: Transaction) -> None:
+    counts = F.expr("count(*) AS payment_count"), F.expr("min(changed_at) AS oldest_changed_at")
+    run.write(PAYMENT_BACKLOG, run.read(PAYMENT_STATUSES).groupBy(*_GROUP).agg(*counts))

@@ -14,23 +14,16 @@ from casewatch.operators.persons import activity_spells
 from casewatch.operators.reminders import PERSON_REMINDER
 from casewatch.plans.reminders import publish_events
 from casewatch.schemas import Table
-from casewatch.sources.buckets import having_keys
 from casewatch.sources.locations import Locations
-from casewatch.sources.scratch import materialize
 from casewatch.sources.store import TableStore, Transaction
+from casewatch.streaming.keepers.persons import SpellKeeper
+from casewatch.streaming.keyed import KeyedTable, kept_by
 from casewatch.streaming.runner import StreamSettings, advance_clock, start_committing
 
 _SPELL = "struct<first_micros:bigint,last_micros:bigint,changes:bigint,reminded_micros:bigint>"
 # Spells lie more than the idle period apart, so the calendar bounds the length of the array.
 PERSON_SPELLS = Table(
-    "person_spells",
-    {
-        "person_id": "string",
-        "spells": f"array<{_SPELL}>",
-        "quiet_since_micros": "bigint",
-    },
-    key=("person_id",),
-    sort_by="quiet_since_micros",
+    "person_spells", {"person_id": "string", "spells": f"array<{_SPELL}>"}, key=("person_id",)
 )
 
 
@@ -42,32 +35,13 @@ def start_idle_reminders(
     Any message moves the clock, so the reminder needs no further message about that person. A late
     message may lengthen a spell that was reminded. Only activity after the reminder brings another.
     """
+    keeper = SpellKeeper(clock.length(idle))
+    persons = KeyedTable(site.store, kept_by(keeper, PERSON_SPELLS, last_micros="bigint"))
 
     def step(run: Transaction, messages: DataFrame) -> None:
         if (now := advance_clock(run, messages)) is None:
             return
-        quiet_before = now - clock.length(idle)
-        activity = materialize(project_state_changes(messages).select("person_id", "arrived_at"))
-        stored, is_due = run.read_by_key(PERSON_SPELLS), f"quiet_since_micros < {quiet_before}"
-        active = having_keys(stored.where(f"({is_due}) IS NOT TRUE"), activity.select("person_id"))
-        known = stored.where(is_due).unionByName(active).select("person_id", F.inline("spells"))
-        reminded = f"if(ends_now, {now}L, reminded_micros) AS reminded_micros"
-        spell = f"struct(first_micros, last_micros, changes, {reminded})"
-        persons = (
-            activity_spells(known, activity, idle)
-            .withColumn("is_armed", F.expr("(reminded_micros >= last_micros) IS NOT TRUE"))
-            .withColumn("ends_now", F.expr(f"is_armed AND last_micros < {quiet_before}"))
-            .withColumn("waits", F.expr("is_armed AND NOT ends_now"))
-            .groupBy("person_id")
-            .agg(
-                F.expr(f"collect_list({spell}) AS spells"),
-                F.expr("min(if(waits, last_micros, NULL)) AS quiet_since_micros"),
-                F.expr("collect_list(if(ends_now, last_micros, NULL)) AS ended"),
-            )
-        )
-        ended = run.patch(PERSON_SPELLS, persons).selectExpr(
-            "person_id", "explode(ended) AS last_micros"
-        )
+        ended = persons.apply(run, activity_spells(project_state_changes(messages), idle), now)
         due = _with_times(ended, idle).withColumns(
             {
                 "last_activity_at": clock.wall_clock("last_arrived_at"),
@@ -76,7 +50,7 @@ def start_idle_reminders(
         )
         publish_events(run, site, due, PERSON_REMINDER)
 
-    return start_committing(log, site.store, step, settings)
+    return start_committing(log, site.store, step, settings, keyed=[persons])
 
 
 def ended_spells(store: TableStore, idle: timedelta) -> DataFrame:

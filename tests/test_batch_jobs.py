@@ -10,7 +10,7 @@ import pytest
 from casewatch.operators import legacy
 from casewatch.operators.cases import replay
 from casewatch.operators.deadlines import case_rules, payment_rules
-from casewatch.operators.messages import mutations
+from casewatch.operators.messages import mutations_with_payloads
 from casewatch.operators.reminders import (
     CASE_REMINDER,
     PAYMENT_REMINDER,
@@ -87,6 +87,26 @@ def test_handlers_keep_their_own_positions_in_one_store(spark, site, rules):
     )
 
 
+@pytest.mark.parametrize("order", ["discards changes snapshots all", "snapshots all changes"])
+def test_handlers_and_the_catch_up_repeat_nothing_in_any_order(spark, site, rules, order):
+    jobs = {
+        "changes": lambda: cases.store_state_changes(site, log, rules),
+        "discards": lambda: cases.apply_discards(site, log),
+        "snapshots": lambda: cases.reconcile_snapshots(site, log, rules),
+        "all": lambda: cases.catch_up_and_remind(site, log, rules, NOON),
+    }
+    listed = [b.listed_case("moved")]
+    moved = b.snapshot(b.employer(discarded=listed), b.employer(listed))
+    invalid = b.discard(None), b.change(time="soon"), b.snapshot(person=None)
+    log = b.log_of(spark, b.discard("back"), b.change("back"), moved, *invalid)
+    for name in [*order.split(), "discards"]:
+        jobs[name]()
+        reminders.send_case_reminders(site, rules, NOON)
+    assert sorted(m["case_id"] for m in published(site, CASE_REMINDER)) == ["back", "moved"]
+    assert site.store.read(CASES).count() == 2
+    assert sorted(row.seq for row in site.rejected(MESSAGE_LOG).read(spark).collect()) == [3, 4, 5]
+
+
 def test_a_second_run_at_the_same_time_sends_nothing(spark, site):
     """This spread can draw a deadline before the run time, so the deadline alone is no guard."""
     rules = case_rules(small_table(spark, [(b.FIXED, "spread", 0, 0)], STATE_POLICIES.ddl))
@@ -151,7 +171,8 @@ def test_weekly_versions_end_in_the_table_of_a_single_replay(spark, data_dirs):
     data = Dataset(spark, data_dirs["awkward"])
     site = data.new_site(CASES)
     merge_log_by_week(site, data.log(), data.case_rules())
-    at_once = replay(data.table(CASES), materialize(mutations(data.log())), data.case_rules())
+    mutations = materialize(mutations_with_payloads(data.log()))
+    at_once = replay(data.table(CASES), mutations, data.case_rules())
     assert_same_rows(rows_of(site.store.read(CASES)), rows_of(at_once.select(*CASES.columns)))
 
 

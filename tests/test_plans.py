@@ -4,17 +4,22 @@ import re
 from datetime import datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from casewatch.functions.wire import SNAPSHOT
 from casewatch.operators import cases, deadlines, messages, reminders
+from casewatch.operators.bitmaps import WORDS_SETTING
 from casewatch.operators.skew import BROADCAST_SETTING, join_updates
+from casewatch.plans import reminders as reminder_jobs
+from casewatch.plans.cases import catch_up
 from casewatch.plans.landing import land_message_log
+from casewatch.plans.payments import track_payments
 from casewatch.queries import backlog
 from casewatch.queries.dataset import Dataset
-from casewatch.schemas import CASES, MESSAGE_LOG
+from casewatch.schemas import CASES, MESSAGE_LOG, PAYMENT_CHANGES, PAYMENTS, TOPIC_RECORDS
 from casewatch.sources.events import LogFiles, read_events
 from casewatch.sources.scratch import materialize
 from casewatch.sources.tables import small_table
-from casewatch.streaming.cases import serve_batch
 from tests.support.results import assert_same_rows, rows_of
 
 
@@ -33,6 +38,44 @@ def plan(capsys):
     return explain
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The path and plan of every Parquet table that is written from now on."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        frames.append((path, writer._df._jdf.queryExecution().executedPlan().toString()))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return frames
+
+
+@pytest.fixture
+def no_broadcasts(settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    settings(BROADCAST_SETTING, "0")
+
+
+def certain_parses(frame):
+    """How many parses every row goes through, leaving out fallbacks and later branches."""
+
+    def count(node, always):
+        children = node.children()
+        name = node.getClass().getSimpleName()
+        n_children = always.get(name, children.size())
+        below = sum(count(children.apply(n), always) for n in range(n_children))
+        return below + (name == "JsonToStructs")
+
+    total, step = 0, frame._jdf.queryExecution().optimizedPlan()
+    while step.children().size():
+        expressions = (step.expressions().apply(n) for n in range(step.expressions().size()))
+        parsing = (expression for expression in expressions if "from_json" in expression.toString())
+        total += sum(count(expression, {"Coalesce": 1, "CaseWhen": 2}) for expression in parsing)
+        step = step.children().apply(0)
+    return total
+
+
 def steps_up_to(text, leaf, stop):
     """The operators of a printed plan above each line with ``leaf``, below the first ``stop``."""
     lines = [re.match(r"([ :+-]*)(.*)", line).groups() for line in text.splitlines()]
@@ -68,31 +111,58 @@ def test_mutations_are_reduced_before_their_one_shuffle(data, plan):
     assert "Window" not in above + below
 
 
-def test_no_payload_is_written_or_sorted_to_pick_the_winners(data, plan):
-    intake = messages.take_in(data.log())
-    assert "payload" not in intake.parsed.columns
-    assert "payload" not in plan(cases.net_effects(intake.mutations))
-    fetch = plan(cases.effects_of(intake))
-    assert "SortAggregate" not in fetch
-    assert not any("Exchange" in step for step in steps_up_to(fetch, "message_log", "Join"))
-
-
-def test_a_micro_batch_neither_shuffles_nor_sorts_the_table(data, plan, settings):
-    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
-    settings(BROADCAST_SETTING, "0")
-    with data.new_site(CASES).store.transaction() as run:
-        for _ in range(2):
-            run.patch(CASES, run.read_by_key(CASES).limit(3))
-        intake = messages.take_in(data.log().limit(50))
-        effects = materialize(cases.net_effects(intake.mutations))
-        table, now = run.read_by_key(CASES), datetime(2024, 2, 20)
-        text = plan(serve_batch(table, intake, effects, data.case_rules(), now))
-    scans = [line for line in text.splitlines() if "Bucketed: true" in line]
-    assert len(scans) == 2 and "LessThanOrEqual(next_reminder_at," in scans[0]
-    assert "payload" not in scans[1]
-    steps = list(steps_up_to(text, "Bucketed: true", "Union"))
-    assert any("LeftSemi" in step for step in steps)
-    assert not any(step.startswith(("Exchange", "Sort")) for step in steps)
+def test_a_sound_snapshot_is_parsed_once_and_again_for_its_payloads(data):
+    assert certain_parses(messages.flatten_discarded_cases(data.log())) == 1
+    assert certain_parses(messages.snapshot_payments(data.log())) == 1
+    assert certain_parses(messages.flatten_active_cases(data.log())) == 2
+    fell_back = messages.valid_events(data.log(), (SNAPSHOT,)).select("fields.broken").distinct()
+    assert fell_back.collect() == [(None,)]
+
+
+@pytest.mark.parametrize("source", [MESSAGE_LOG, TOPIC_RECORDS], ids=["log", "topic"])
+def test_a_merge_shuffles_no_message_and_reads_no_old_payload(
+    data, no_broadcasts, settings, written, source
+):
+    settings(WORDS_SETTING, "20")
+    site = data.new_site(CASES)
+    table = catch_up(site, data.table(source), data.case_rules())
+    fetches = [text for path, text in written if "_payloads/" in path]
+    assert len(fetches) > 1
+    assert all(f"GreaterThanOrEqual({source.key[-1]}," in text for text in fetches)
+    for _, text in written:
+        assert "payload:string" not in text
+        scans = (line for line in text.splitlines() if f"{source.name}.parquet" in line)
+        for scan in (line.lstrip(" :+-") for line in scans if "msg_value:string" in line):
+            assert not any("Exchange" in step for step in steps_up_to(text, scan, "Adaptive"))
+    added = data.spark.read.parquet(*(path for path, _ in written if "_payloads/" in path))
+    assert added.distinct().count() == table.where("origin IS NOT NULL").count() > 0
+    assert table.where("payload IS NULL").isEmpty()
+
+
+def test_reminder_runs_neither_read_nor_write_a_payload(data, no_broadcasts, written):
+    def payloads(rows):
+        return dict(rows.select(rows.columns[0], "payload").collect())
+
+    site, run_at = data.new_site(CASES, PAYMENTS), datetime(2024, 2, 20)
+    reminder_jobs.send_case_reminders(site, data.case_rules(), run_at)
+    reminder_jobs.make_scheduled_runs(site, data.case_rules(), [datetime(2024, 2, 21)])
+    reminder_jobs.send_payment_reminders(site, data.payment_rules(), run_at)
+    assert len(written) == 3 and not any(re.search("payload[#:]", text) for _, text in written)
+    for table in (CASES, PAYMENTS):
+        assert payloads(site.store.read(table)) == payloads(data.table(table))
+
+    changes = data.table(PAYMENT_CHANGES)
+    by_change = dict(changes.select("change_id", "payload").collect())
+    before = payloads(data.table(PAYMENTS))
+    for row in track_payments(site, changes, data.payment_rules()).collect():
+        assert row.payload == by_change.get(row.change_id, before.get(row.payment_id))
+
+
+def test_payloads_are_joined_only_for_a_reader_who_wants_them(data, plan):
+    site = data.new_site(CASES)
+    reminder_jobs.send_case_reminders(site, data.case_rules(), datetime(2024, 2, 20))
+    assert "Join" in plan(site.store.read(CASES))
+    assert "Join" not in plan(site.store.read(CASES).drop("payload"))
 
 
 def test_a_landed_log_is_pruned_by_kind(data, plan, tmp_path):

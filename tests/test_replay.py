@@ -48,7 +48,7 @@ def test_scenarios(spark, rules):
     stored = b.frame(
         spark, CASES, [b.stored_case("omitted"), b.stored_case("reminded", reminder_count=1)]
     )
-    table = cases.apply_effects(stored, cases.effects_of(messages.take_in(log)), rules)
+    table = cases.apply_effects(stored, cases.effects_with_payloads(messages.take_in(log)), rules)
     assert {row.case_id: (row.state, row.reminder_count) for row in table.collect()} == {
         "older": ("first", 0),
         "tie": ("first", 0),
@@ -77,7 +77,7 @@ def test_replay_equals_applying_one_message_at_a_time(spark, rules, lives):
     )
     for row in log:
         row["arrived_at"] -= timedelta(seconds=row["seq"])
-    effects = cases.effects_of(messages.take_in(b.frame(spark, MESSAGE_LOG, log[::-1])))
+    effects = cases.effects_with_payloads(messages.take_in(b.frame(spark, MESSAGE_LOG, log[::-1])))
     table = cases.apply_effects(b.frame(spark, CASES, stored), effects, rules)
     assert_same_rows(
         rows_of(table.select(*ROW)), pick(model.replay(stored, model.mutations(log)).values(), *ROW)
@@ -86,7 +86,7 @@ def test_replay_equals_applying_one_message_at_a_time(spark, rules, lives):
 
 def test_batches_and_compaction_give_the_same_table(spark, data_dirs):
     data = Dataset(spark, data_dirs["awkward"])
-    mutations = materialize(messages.mutations(data.log()))
+    mutations = materialize(messages.mutations_with_payloads(data.log()))
 
     def replayed(table, applied):
         return materialize(cases.replay(table, applied, data.case_rules()).select(*CASES.columns))
@@ -94,7 +94,8 @@ def test_batches_and_compaction_give_the_same_table(spark, data_dirs):
     whole = rows_of(replayed(data.table(CASES), mutations))
     halfway = replayed(data.table(CASES), mutations.where("seq < 1000"))
     assert_same_rows(rows_of(replayed(halfway, mutations.where("seq >= 1000"))), whole)
-    compacted = materialize(cases.compact_mutations(cases.effects_of(messages.take_in(data.log()))))
+    effects = cases.effects_with_payloads(messages.take_in(data.log()))
+    compacted = materialize(cases.compact_mutations(effects))
     assert_same_rows(rows_of(replayed(data.table(CASES), compacted)), whole)
 
 

@@ -1,19 +1,19 @@
-"""Versions, patches, feeds and the working space."""
+"""Versions, payloads, feeds and the working space."""
 
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
-from pyspark.sql import functions as F
 
-from casewatch.schemas import Table
-from casewatch.sources import store as store_module
+from casewatch.schemas import CASES, Table
 from casewatch.sources.feeds import Feed
+from casewatch.sources.payloads import origin
 from casewatch.sources.scratch import materialize, scratch_scope, shared_folder
 from casewatch.sources.store import TableStore
 from casewatch.sources.tables import LayoutError, small_table
-from tests.support.crashes import AFTER_COMMIT, crash, either_side
+from tests.support import builders as b
+from tests.support.crashes import AFTER_COMMIT, BEFORE_COMMIT, crash, either_side
 
 COUNTS = Table("counts", {"name": "string", "n": "int"}, key=("name",))
 
@@ -22,30 +22,34 @@ def counts(spark, **values):
     return small_table(spark, list(values.items()), COUNTS.ddl)
 
 
-def test_patches_apply_in_order_and_are_folded_in(spark, site, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PATCHES", 2)
-    store, wanted = site.store, [{}]
-    for patch in ({"a": 1, "b": 1}, {"a": None, "c": 2}, {"a": 3, "b": 3}, {"c": None}, {"b": 5}):
-        with store.transaction() as run:
-            run.patch(COUNTS, counts(spark, **patch), removed=F.isnull("n"))
-        wanted.append({name: n for name, n in (wanted[-1] | patch).items() if n})
-        assert len(store.manifest().tables["counts"]) <= 3
-    assert store.latest_version() == 5
-    assert [dict(store.read(COUNTS, version).collect()) for version in range(6)] == wanted
-
-
-def test_small_patches_are_folded_without_rewriting_a_large_base(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PATCHES", 2)
+def test_every_version_stays_readable(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "it's a store"))
-    with store.transaction() as run:
-        run.write(COUNTS, spark.range(20_000).selectExpr("string(id) AS name", "hash(id) AS n"))
-        run.read_by_key(COUNTS)
-    (base,) = store.manifest().tables["counts"]
-    for patch in ({"0": None, "1": 1}, {"1": None, "a": 2}, {"0": 3}, {"2": None}):
+    versions = [{}, {"a": 1, "b": 1}, {"b": 1, "c": 2}, {}, {"b": 5}]
+    for values in versions[1:]:
         with store.transaction() as run:
-            run.patch(COUNTS, counts(spark, **patch), removed=F.isnull("n"))
-    assert store.manifest().tables["counts"][0] == base
-    assert dict(store.read(COUNTS).where(F.col("name").isin(*"012a")).collect()) == {"0": 3, "a": 2}
+            run.write(COUNTS, counts(spark, **values))
+    assert store.latest_version() == 4
+    assert [dict(store.read(COUNTS, version).collect()) for version in range(5)] == versions
+
+
+def test_a_row_has_the_payload_of_its_committed_origin(spark, site):
+    def replace_payload():
+        with site.store.transaction() as run:
+            rows = run.read(CASES.schedule)
+            stamp = origin(run.manifest.version, "'change'", "NULL", "7", "0")
+            replaced = rows.where("case_id = 'a'").withColumn("origin", stamp)
+            run.add_payloads(CASES, replaced.selectExpr("origin", "'3' AS payload"))
+            run.write(CASES.schedule, replaced.union(rows.where("case_id = 'b'")))
+
+    def payloads(version=None):
+        return sorted(map(tuple, site.store.read(CASES, version)["case_id", "payload"].collect()))
+
+    b.fill(site, CASES, [b.stored_case("a", payload="1"), b.stored_case("b", payload="2")])
+    with crash(site, BEFORE_COMMIT):
+        replace_payload()
+    assert payloads() == [("a", "1"), ("b", "2")]
+    replace_payload()
+    assert payloads() == [("a", "3"), ("b", "2")] and payloads(1) == [("a", "1"), ("b", "2")]
 
 
 @either_side

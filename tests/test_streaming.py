@@ -65,6 +65,26 @@ def test_service_survives_a_crash(spark, site, rules, log, resume, moment):
     assert site.rejected(MESSAGE_LOG).read(spark).count() == 1
 
 
+def test_state_that_ran_ahead_of_a_failed_commit_is_taken_up(site, rules, log, resume):
+    service = partial(cases.start_case_service, site, rules)
+    log.send(NOON, b.change("waiting"), b.change("back"))
+    resume(service, log.stream)
+    checkpoint = site.store.manifest().streamed[CASES.name]["checkpoint"]
+    log.send(NOON + HOUR, b.discard("back"), b.change("back", employer="901"))
+    with crash(site, BEFORE_COMMIT):
+        resume(service, log.stream)
+    assert {row.reminder_count for row in site.store.read(CASES).collect()} == {1}
+    resume(service, log.stream)
+
+    assert site.store.manifest().streamed[CASES.name]["checkpoint"] == checkpoint
+    sent = sorted((m["case_id"], m["reminder_count"]) for m in published(site, CASE_REMINDER))
+    assert sent == [("back", 1), ("back", 1), ("waiting", 1), ("waiting", 2)]
+    assert dict(site.store.read(CASES).select("case_id", "payload").collect()) == {
+        "waiting": b.as_text(b.change("waiting")),
+        "back": b.as_text(b.change("back", employer="901")),
+    }
+
+
 def test_stream_and_scheduled_job_take_turns_and_repeat_nothing(spark, site, rules, log, resume):
     def catch_up():
         catch_up_and_remind(site, read_events(spark, LogFiles(str(log.folder))), rules, NOON + HOUR)

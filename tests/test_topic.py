@@ -4,7 +4,9 @@ from datetime import timedelta
 
 import pytest
 
-from casewatch.plans.cases import catch_up_and_remind
+from casewatch.operators.reminders import PERSON_REMINDER, RECONCILIATION_REQUEST
+from casewatch.plans.cases import apply_discards, catch_up, catch_up_and_remind
+from casewatch.plans.persons import run_person_day, track_person_activity
 from casewatch.plans.topic_merge import merge_topic_by_week
 from casewatch.schemas import CASES, TOPIC_RECORDS
 from casewatch.streaming.cases import start_case_service
@@ -12,6 +14,9 @@ from casewatch.streaming.runner import StreamSettings
 from tests.support import builders as b
 from tests.support.crashes import crash, either_side
 from tests.support.inbox import Inbox
+from tests.support.results import published
+
+HOUR, DAY_MINUTES = timedelta(hours=1), 24 * 60
 
 
 def record(partition, offset, message, minute=0):
@@ -51,7 +56,47 @@ def test_a_stream_orders_partitions_by_time_and_shares_its_offsets(spark, site,
         catch_up_and_remind(site, b.log_of(spark), rules, b.MONDAY)
 
 
-def test_a_job_with_one_position_refuses_a_topic(spark, site, rules):
+def test_a_job_with_one_position_refuses_a_topic(spark, site):
     log = b.frame(spark, TOPIC_RECORDS, []).selectExpr("*", "topic_offset AS seq")
     with pytest.raises(ValueError, match="lagging partition"):
-        catch_up_and_remind(site, log, rules, b.MONDAY)
+        track_person_activity(site.store, log, HOUR)
+
+
+def test_each_kind_resumes_from_its_own_offset_in_each_partition(spark, site, rules):
+    records = [
+        *(record(0, 1, b.discard("back")), record(0, 2, b.discard(None))),
+        *(record(0, 3, b.change("back")), record(0, 4, b.change("gone"), minute=60)),
+        # It arrived early, but waits behind the record before it.
+        record(0, 5, b.discard("gone")),
+    ]
+    apply_discards(site, b.frame(spark, TOPIC_RECORDS, records), until=b.MONDAY + 2 * HOUR)
+    topic = b.frame(spark, TOPIC_RECORDS, [*records, record(1, 0, b.discard(None))])
+    catch_up(site, topic, rules)
+    assert [row.case_id for row in apply_discards(site, topic).collect()] == ["back"]
+    rejected = site.rejected(TOPIC_RECORDS).read(spark).select(*TOPIC_RECORDS.key)
+    assert sorted(rejected.collect()) == [(0, 2), (1, 0)]
+
+
+@either_side
+def test_a_stopped_or_repeated_day_sends_everything_once(spark, site, rules, moment):
+    def run(day):
+        run_person_day(site, topic, b.MONDAY.date() + timedelta(day), HOUR, cycle_days=1)
+
+    records = [
+        *[record(0, 9, b.change(person="early")), record(0, 10, b.change(time="soon"))] * 2,
+        record(1, 0, b.change(person="late"), minute=DAY_MINUTES),
+    ]
+    topic = b.frame(spark, TOPIC_RECORDS, records)
+    with crash(site, moment):
+        run(0)
+    for day in (0, 1, 1):
+        run(day)
+    catch_up(site, topic, rules)
+
+    def sent(event_name, day):
+        return sorted((m["person_id"], m[day][-1]) for m in published(site, event_name))
+
+    assert sent(PERSON_REMINDER, "run_day") == [("early", "1"), ("late", "2")]
+    requested = sent(RECONCILIATION_REQUEST, "request_day")
+    assert requested == [("early", "1"), ("early", "2"), ("late", "2")]
+    assert site.rejected(TOPIC_RECORDS).read(spark).count() == 1
