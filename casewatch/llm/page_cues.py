@@ -12,7 +12,7 @@ from dataclasses import replace
 
 from casewatch.llm.dom import HEADINGS, TEXT, Node
 
-N_CUES = 30
+N_CUES = 38
 (
     # Cues that hold for all that is inside an element.
     IN_FURNITURE,
@@ -23,6 +23,14 @@ N_CUES = 30
     IN_TWIN_OF_CORE,
     IN_RECORD,
     IN_LINK_BOX,
+    # Inside an article the signs of furniture are weaker, so each sort has a cue of its own there.
+    IN_NAMED_BOX,
+    IN_BOX_WITH_PREFIX,
+    IN_BOX_WITH_SUFFIX,
+    IN_BLOCK_WITH_SUFFIX,
+    IN_NAMED_CHAPTER,
+    IN_RECORD_OF_STORY,
+    IN_LINK_LIST_OF_STORY,
     # Cues of one node.
     ALWAYS,
     HOLDS_LANDMARK,
@@ -42,6 +50,7 @@ N_CUES = 30
     ENDS_SENTENCE,
     STOCK_PHRASE,
     STOCK_PHRASE_IN_BOX,
+    STOCK_PHRASE_IN_STORY,
     PARAGRAPH,
     HEADING,
     ITEM,
@@ -121,19 +130,26 @@ class _Outline:
             excused = IN_BANNER | IN_FURNITURE * (number < self.innermost_article)
             cues = cues & ~excused | HOLDS_LANDMARK
         elif self._is_link_box(number):
-            cues |= IN_LINK_BOX
+            is_plain_list = node.tag not in _BOXES and not node.names and self._is_told(number)
+            cues |= IN_LINK_LIST_OF_STORY if is_plain_list else IN_LINK_BOX
         elif self.entries[self._signature(number)] > 1 and self._is_entry(number):
-            cues |= IN_RECORD
+            is_step = node.tag != "article" and self._is_told(number)
+            cues |= IN_RECORD_OF_STORY if is_step else IN_RECORD
         elif self._signature(number) in self.core_signatures:
             cues |= IN_TWIN_OF_CORE | IN_STORY
+        if number in self.hints:
+            cues = cues & ~IN_FURNITURE | self.hints[number] * (number not in self.landmark_holders)
         return cues | IN_CORE * (number == self.core) | IN_STORY * (number == self.story)
 
     def text_cues(self, number: int) -> int:
         node = self.nodes[number]
         text, parent = node.text, self.nodes[node.parent]
         is_stock = len(text) < _STOCK_PHRASE_CHARS and _STOCK_PHRASES.search(text.lower())
+        is_told = bool(is_stock) and not parent.names and self._is_told(node.parent)
+        is_stock = is_stock and not is_told
         return (
             _SHAPE_CUES.get(parent.tag, LOOSE)
+            | STOCK_PHRASE_IN_STORY * is_told
             | HOLDS_LANDMARK * (number == self.headline)
             | ROW_OF_LINKS * (node.n_links > 1 and node.linked_chars > 0.8 * len(text))
             | ENDS_SENTENCE * (text[-1] in '.!?"”。')
@@ -203,6 +219,7 @@ class _Outline:
         for number in self._path(max(headings, key=headings.get, default=0)):
             if self.marks[number] == IN_FURNITURE and 2 * self.chars[number] > self.chars[0]:
                 self.marks[number] = 0
+        self._weigh_names_in_articles()
         # A node's box is the nearest container, not counting those that only act as paragraphs.
         alike = Counter(self._signature(n) for n, node in enumerate(nodes) if node.classes)
         self.boxes = [0]
@@ -213,6 +230,23 @@ class _Outline:
             is_box = is_box or self.marks[number] or self._is_link_box(number)
             self.boxes.append(number if is_box else self.boxes[node.parent])
 
+    def _weigh_names_in_articles(self) -> None:
+        """Note in ``hints`` how an element inside an article came by the name of furniture."""
+        nodes, self.hints = self.nodes, {}
+        cluttered = set()
+        for number in range(len(nodes) - 1, 0, -1):
+            if number in cluttered or self.marks[number] or self._is_entry(number):
+                cluttered.add(nodes[number].parent)
+        nearest_marks = [0]
+        for number, node in enumerate(nodes[1:], start=1):
+            is_named = self.marks[number] == IN_FURNITURE and node.tag not in _TAG_CUES
+            if is_named and nearest_marks[node.parent] == IN_ARTICLE:
+                is_chapter = number not in cluttered and self._is_chapter(number)
+                self.hints[number] = IN_NAMED_CHAPTER if is_chapter else _name_cue(node)
+                if self.hints[number] in (IN_NAMED_CHAPTER, IN_BLOCK_WITH_SUFFIX):
+                    self.marks[number] = 0
+            nearest_marks.append(self.marks[number] or nearest_marks[node.parent])
+
     def _find_landmarks(self, headings: dict[int, float]) -> None:
         nodes = self.nodes
         trust, credit = [1.0], Counter({0: 0.0})
@@ -259,6 +293,17 @@ class _Outline:
         is_linked = 2 * self.linked[number] > self.chars[number]
         return is_linked and self.nodes[number].tag in _BOXES_AND_LISTS
 
+    def _is_told(self, number: int) -> bool:
+        """Whether an element stands directly in the running text of a story that is marked."""
+        is_in_flow = self.boxes[self.nodes[number].parent] in (self.story, self.core)
+        return self.story_is_marked and is_in_flow and self.marks[number] != IN_FURNITURE
+
+    def _is_chapter(self, number: int) -> bool:
+        """Whether an element is named only as an anchor, and holds a heading and running text."""
+        opening = self.nodes[self.nodes[self.first_block[number]].parent]
+        has_text = self.blocks[number] > 1 and not self._is_link_box(number)
+        return not self.nodes[number].classes and opening.tag in HEADINGS and has_text
+
     def _is_entry(self, number: int) -> bool:
         """Whether an element opens like a comment or a teaser, with a name or a link."""
         if self.blocks[number] < 2 or self.nodes[number].tag not in ("div", "li", "article"):
@@ -269,6 +314,19 @@ class _Outline:
         return is_name or opening.linked_chars == len(opening.text)
 
 
+def _name_cue(node: Node) -> int:
+    """Whether the word for furniture is a whole name, starts one like "ad-slot", or comes later."""
+    marked = [
+        [_NAME_CUES.get(word.lower()) for word in _NAME_WORDS.findall(name)]
+        for name in node.names.split()
+    ]
+    if any(IN_FURNITURE in words and all(words) for words in marked):
+        return IN_NAMED_BOX
+    if any(words[:1] == [IN_FURNITURE] for words in marked):
+        return IN_BOX_WITH_PREFIX
+    return IN_BOX_WITH_SUFFIX if node.tag in _BOXES else IN_BLOCK_WITH_SUFFIX
+
+
 def _mark(node: Node) -> int:
     """What the tag and the names of an element say it is."""
     found = _TAG_CUES.get(node.tag, 0)

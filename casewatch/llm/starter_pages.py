@@ -21,7 +21,7 @@ _PARTS = {
     "banner": ("header", ("site-header", "masthead", "top")),
     "menu": ("nav", ("menu", "navbar", "breadcrumbs")),
     "notice": ("div", ("cookie-notice", "consent", "alert")),
-    "advert": ("div", ("ad", "ad-slot", "sponsored", "promo")),
+    "advert": ("div", ("ad", "ad-slot", "inline-ad", "sponsored", "promo")),
     "sidebar": ("aside", ("sidebar", "rail", "widget")),
     "links": ("aside", ("related-posts", "share", "tags")),
     "form": ("form", ("newsletter", "search", "signup")),
@@ -36,6 +36,10 @@ _PARTS = {
     "section": ("section", ("block", "chapter")),
 }
 _NOTICES = ("We use cookies.", "Subscribe to our newsletter!", "Sponsored", "Advertisement", "")
+# Names and words that articles share with furniture.
+_STYLES = ("pad-bottom", "pull-side", "small-meta")
+_CHAPTERS = ("discussion", "responses", "related-studies", "tree-search", "side-effects")
+_TOPICS = ("cookies", "privacy", "related", "comments", "reply")
 
 
 def starter_pages(spark: SparkSession, n_pages: int = 600, seed: int = 0) -> DataFrame:
@@ -50,6 +54,7 @@ class _Layout:
         self._by_tag, self._by_name = draws.choice([(1, 1), (1, 0.4), (0, 1), (0.3, 0.6), (0, 0)])
         self._in_cells = not self._by_tag and self._chance(0.25)
         self._marks = {part: self._mark(*marks) for part, marks in _PARTS.items()}
+        self._is_tagged = self._marks["story"][0] == "article"
         self._paragraph = draws.choices(["p", "div", 'div class="par"', "br"], [8, 1, 1, 1])[0]
 
     def page(self) -> tuple[str, str]:
@@ -84,16 +89,39 @@ class _Layout:
         if self._marks["body"][1] and self._chance(0.1):
             parts = heading + self._flow(3), self._flow(self._draws.randint(1, 4))
             return self._advert().join(self._box("body", part) for part in parts)
-        if self._chance(0.25):
+        if self._chance(0.3):
             body = "".join(self._section() for _ in range(self._draws.randint(2, 4)))
         else:
             body = self._flow(self._draws.choice([1, 2, 4, 8, 14]))
         story = heading + self._maybe_box(0.4, "body", body) + self._after_story(0.1)
-        return self._maybe_box(0.9, "story", story)
+        return self._maybe_box(1 if self._is_tagged else 0.8, "story", story)
 
     def _section(self) -> str:
         heading = self._kept("h2", self._words(1, 6)) if self._chance(0.7) else ""
-        return self._box("section", heading, self._flow(self._draws.randint(1, 4)))
+        text = self._flow(self._draws.randint(1, 4))
+        if heading and self._is_tagged and self._chance(0.4):
+            return f'<section id="{self._draws.choice(_CHAPTERS)}">{heading}{text}</section>'
+        return self._box("section", heading, text)
+
+    def _lookalike(self) -> str:
+        """Part of an article that has a name, a shape or a word of furniture."""
+
+        def step() -> str:
+            label, text = self._kept("div", self._words(1, 3)), self._kept("p", self._sentences(3))
+            return f'<div class="item">{label}{text}</div>'
+
+        def linked_item() -> str:
+            self._content.append(self._words(1, 4))
+            return f'<li><a href="#">{self._content[-1]}</a></li>'
+
+        several, topic = range(self._draws.randint(2, 4)), self._draws.choice(_TOPICS)
+        makers = [
+            lambda: self._kept(f'p class="{self._draws.choice(_STYLES)}"', self._sentences(3)),
+            lambda: self._kept("div", f"{self._words(1, 4)} {topic} {self._words(1, 9).lower()}."),
+            lambda: "".join(step() for _ in several),
+            lambda: f"<ul>{''.join(linked_item() for _ in several)}</ul>",
+        ]
+        return self._draws.choice(makers)()
 
     def _flow(self, n_blocks: int) -> str:
         return self._kept(self._paragraph, self._sentences(6)) + "".join(
@@ -114,6 +142,7 @@ class _Layout:
             lambda: f"<blockquote>{self._kept('p', self._sentences(2))}</blockquote>": 1,
             lambda: f"<figure>{self._kept('figcaption', self._words(3, 9))}</figure>": 1,
             lambda: self._kept("pre", self._words(3, 20)): 1,
+            self._lookalike: 6 * self._is_tagged,
             self._advert: 2 * self._by_name,
             lambda: self._box("links", self._links(1, 6)): 1,
             lambda: f"<p>{' | '.join(self._anchors(1, 2))}</p>": 0.5,

@@ -84,6 +84,38 @@ def test_hand_written_layouts(spark, model):
     assert extracted(spark, model, pages) == [ARTICLE] * len(pages)
 
 
+def test_an_article_keeps_what_only_looks_like_furniture(spark, model):
+    steps = "".join(f'<div class="step"><div>Step {n}</div><p>{prose(n, 18)}</div>' for n in "123")
+    lookalikes = [
+        f'<p class="margin-bottom">{OTHER}</p>',
+        f'<section id="binary-search"><h2>Binary search</h2><p>{OTHER}</section>',
+        f'<section id="related-work"><h2>Related work</h2><p>{OTHER}</section>'
+        f'<section id="discussion"><h2>Discussion</h2><p>{prose(4, 20)}</section>',
+        steps,
+        '<ul><li><a href="/a">Ada Lovelace</a><li><a href="/b">Charles Babbage</a></ul>',
+        "<div>Bake each cookie for ten minutes.</div>",
+    ]
+    furniture = [
+        f'<div class="ad-slot"><p>{prose(5, 12)}</div>',
+        f'<div class="newsletter"><p>{prose(5, 20)}</div>',
+        f'<div class="share-buttons">{MENU}</div>',
+        f"<aside><h2>More</h2><p>{OTHER}</aside>",
+        '<section id="comments"><h2>Comments</h2>'
+        + f'<div class="comment"><div>Kim</div><p>{OTHER}</div>' * 2
+        + "</section>",
+    ]
+
+    def article(inside):
+        return f"<article><h1>The headline</h1><p>{FIRST}</p>{inside}<p>{SECOND}</p></article>"
+
+    def all_text(html):
+        return "\n\n".join(node.text for node in dom.parse(html)[0] if node.text)
+
+    pages = (f"<nav>{MENU}</nav>{article(x)}<footer>{OTHER}" for x in lookalikes + furniture)
+    wanted = [all_text(article(inside)) for inside in lookalikes + [""] * len(furniture)]
+    assert extracted(spark, model, list(pages)) == wanted
+
+
 def test_held_out_layouts(spark, model):
     pages = starter_pages(spark, 200, seed=1).withColumnRenamed("text", "wanted")
     pairs = [
@@ -94,8 +126,12 @@ def test_held_out_layouts(spark, model):
     assert right > 0.97 * sum(len(found | wanted) for found, wanted in pairs)
 
 
-def test_every_given_page_yields_its_article(spark, model, data_dirs):
-    for row in rows_of(extract_main_text(queries.read(spark, data_dirs["sf0.1"], "pages"), model)):
+def test_every_given_page_yields_its_article(spark, data_dirs):
+    found = queries.main_texts(spark, data_dirs["sf0.1"])
+    assert found.columns == ["page_id", "url", "text", "n_chars"]
+    pages = queries.read(spark, data_dirs["sf0.1"], "pages").drop("url")
+    for row in rows_of(pages.join(found, "page_id", "left")):
+        assert row["n_chars"] == len(row["text"])
         parts = re.split("</?(?:p|h1)>", re.search("(?s)<article>(.*)</article>", row["html"])[1])
         blocks = (" ".join(unescape(re.sub("<.*?>", "", part)).split()) for part in parts)
         assert row["text"] == "\n\n".join(filter(None, blocks))
