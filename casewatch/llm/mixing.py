@@ -13,6 +13,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casewatch.functions.columns import div
 from casewatch.llm import corpus
 from casewatch.llm.corpus import KEY
 from casewatch.operators.ordered import in_order, sum_before
@@ -60,6 +61,7 @@ def plan_mix(
     without words or weight gives nothing. The same ``seed`` gives the same plan.
 
     Rows equal in id, text and source have one row in the plan, with their number as ``n_rows``.
+    Each has a stretch of its own, and ``copies`` counts those of them all; see ``copies_of_row``.
     """
     corpus.require({"share >= 0": share >= 0, "max_copies >= 1": max_copies >= 1})
     size = F.regexp_count(corpus.text_bytes().cast("string"), F.lit(_WORD)).cast("bigint")
@@ -70,22 +72,42 @@ def plan_mix(
     targets = _with_targets(corpus.settle(weights(sources)), share, max_copies)
 
     rate = F.least(F.zeroifnull(F.try_divide("target", "source_size")), F.lit(max_copies))
+    stretch = F.rint(rate * _ONE).cast("bigint")
     expecting = lookup(sized, targets, ["stratum"], rows_are_stored=True).withColumns(
-        {"expected": F.rint(rate * _ONE).cast("bigint"), "draw": F.xxhash64(F.lit(seed), *KEY)}
+        {"expected": stretch * F.col("n_rows"), "draw": F.xxhash64(F.lit(seed), *KEY)}
     )
     lined_up = in_order(expecting, ["stratum"], ["size", "draw", *KEY])
     start = F.col("before") + F.pmod(F.xxhash64(F.lit(seed), "stratum"), F.lit(_ONE))
-    crossed = F.floor((start % _ONE + F.col("expected")) / _ONE).alias("copies")
+    crossed = div(start % _ONE + F.col("expected"), _ONE).alias("copies")
     return lined_up.scan(before=sum_before("expected")).rows.select(
         *KEY, "stratum", "doc_id", "source", "n_rows", "size", "source_size", "target", crossed
     )
 
 
+def copies_of_row(copies: Column, n_rows: Column, nth: Column) -> Column:
+    """The even share of the copies that the ``nth`` of some equal rows takes, counting from 0."""
+    return div(copies + nth, n_rows)
+
+
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Each row as often as the plan takes it, with ``copy`` counting from 1."""
-    copies = corpus.settle(plan.where("copies > 0").selectExpr(*KEY, "stratum", "copies AS copy"))
+    planned = "struct(copies, n_rows) AS copy"
+    copies = corpus.settle(plan.where("copies > 0").selectExpr(*KEY, "stratum", planned))
     taken = corpus.with_findings(docs, copies, stratum=_stratum())
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copy")))
+    parts = [taken.where("copy.n_rows = 1").withColumn("copy", F.col("copy.copies"))]
+    if not copies.where("copy.n_rows > 1").isEmpty():
+        parts.append(_share_among_equals(taken.where("copy.n_rows > 1")))
+    return corpus.union(parts).withColumn("copy", F.explode(F.sequence(F.lit(1), "copy")))
+
+
+def _share_among_equals(taken: DataFrame) -> DataFrame:
+    rows = corpus.keyed(
+        taken, stratum=_stratum(), row=F.struct("*"), place=F.monotonically_increasing_id()
+    )
+    numbered = in_order(rows, [*KEY, "stratum"], ["place"]).scan(nth=sum_before(F.lit(1))).rows
+    own = copies_of_row(F.col("row.copy.copies"), F.col("row.copy.n_rows"), F.col("nth"))
+    shared = numbered.where(own > 0).withColumn("row", F.col("row").withField("copy", own))
+    return shared.select("row.*")
 
 
 def _stratum() -> Column:

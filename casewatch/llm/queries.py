@@ -77,8 +77,9 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the mix takes of each document, with its source's size and target."""
     plan = mixing.plan_mix(read(spark, data_dir, "documents"), SOURCE_WEIGHTS)
-    each_row = plan.withColumn("row", F.explode(F.sequence(F.lit(1), "n_rows")))
-    return each_row.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken")
+    each_row = plan.selectExpr("*", "explode(sequence(0, n_rows - 1)) AS nth")
+    taken = F.col("size") * mixing.copies_of_row(F.col("copies"), F.col("n_rows"), F.col("nth"))
+    return each_row.select("doc_id", "size", "source_size", "target", taken.alias("taken"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,12 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from casewatch.llm import queries
 from casewatch.llm.mixing import apply_mix, cycling_weights, named_weights, plan_mix
 from tests.llm.made_up import documents, odd_documents
+from tests.llm.plain import words_of
 from tests.support.results import assert_same_rows, rows_of
 
 
@@ -38,6 +41,31 @@ def test_odd_rows_are_emitted_as_planned(spark):
     assert {row["size"] for row in mixed} == {"mine"}
 
 
+def test_repeated_rows_meet_the_target_as_a_plain_walk_does(spark, tmp_path):
+    others = documents(spark, ["w " * (1 + n % 9) for n in range(2000)], lambda _: "b")
+    equal = documents(spark, ["w " * 10] * 1000, lambda _: "a").withColumn("doc_id", F.lit(7))
+    docs = others.union(equal)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    mix = queries.source_mix(spark, str(tmp_path))
+    assert mix.columns == ["doc_id", "size", "source_size", "target", "taken"]
+    by_source = mix.groupBy("target").agg(F.sum("taken"), F.count("*")).orderBy("target").collect()
+    assert [n_rows for _, _, n_rows in by_source] == [1000, 2000]
+    assert all(abs(taken - target) <= 10 for target, taken, _ in by_source)
+
+    plan = plan_mix(docs, queries.SOURCE_WEIGHTS)
+    emitted = Counter()
+    for source, text in apply_mix(docs, plan).select("source", "text").collect():
+        emitted[source] += len(words_of(text))
+    assert [emitted["a"], emitted["b"]] == [taken for _, taken, _ in by_source]
+
+    places, offset = {}, F.expr(f"pmod(xxhash64(0, stratum), {2**24})")
+    walk = plan.withColumn("offset", offset).orderBy("size", F.expr("xxhash64(0, id, variant)"))
+    for row in walk.collect():
+        before = places.get(row.source, row.offset)
+        places[row.source] = before + row.n_rows * round(row.target / row.source_size * 2**24)
+        assert row.copies == places[row.source] // 2**24 - before // 2**24
+
+
 def test_empty_table(spark):
     docs = documents(spark, [])
     assert apply_mix(docs, plan_mix(docs, cycling_weights([1]))).collect() == []
