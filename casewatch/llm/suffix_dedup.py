@@ -23,7 +23,8 @@ from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casewatch.llm import bwt, corpus
@@ -33,6 +34,8 @@ from casewatch.operators.skew import HotKeys, lookup
 from casewatch.sources.files import Files
 from casewatch.sources.scratch import scratch_path
 
+# Schemes that PyArrow knows by another name than Hadoop.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _PLACE = [*KEY, "start"]
 _SPAN_DDL = f"{KEY_DDL}, start int, end int"
 _POSITION_MASK = np.uint64((1 << 20) - 1)
@@ -62,6 +65,7 @@ def _removed_spans(docs: DataFrame, min_bytes: int, limit: int) -> DataFrame:
 
 
 def _repeated_spans(docs: DataFrame, min_bytes: int, limit: int) -> Iterator[DataFrame]:
+    folder_uri = _working_folder(docs.sparkSession)
     pieces = corpus.keyed(docs, start=F.lit(0), text=corpus.text_bytes())
     for anchor_bytes in (min_bytes // 3, 2 * min_bytes // 3, min_bytes):
         fragments = _suspect_fragments(pieces, anchor_bytes, min_bytes)
@@ -74,10 +78,10 @@ def _repeated_spans(docs: DataFrame, min_bytes: int, limit: int) -> Iterator[Dat
         sizes = originals.groupBy("anchor").count()
         crowded = corpus.settle(sizes.where(F.col("count") > limit).select("anchor"))
         if anchor_bytes == min_bytes or crowded.isEmpty():
-            yield _search(originals, min_bytes)
+            yield _search(originals, min_bytes, folder_uri)
             return
         divide = partial(lookup, originals, crowded, ["anchor"], table_is_stored=True)
-        yield _search(divide("left_anti"), min_bytes)
+        yield _search(divide("left_anti"), min_bytes, folder_uri)
         pieces = divide("left_semi").select(*_PLACE, "text")
 
 
@@ -153,10 +157,27 @@ def _cut_fragments(batch: pa.RecordBatch) -> Iterator[list]:
     yield [*batch.select(KEY).take(rows).columns, starts, starts + lengths, *anchors, fragments]
 
 
-def _search(fragments: DataFrame, min_bytes: int) -> DataFrame:
+def arrow_uri(hadoop_path: str) -> str:
+    """The address under which PyArrow knows a path of Hadoop's."""
+    scheme, _, rest = hadoop_path.partition(":")
+    return f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe=':/@')}"
+
+
+def _working_folder(spark: SparkSession) -> str:
+    """A new shared folder, with any mount resolved. It is refused now if PyArrow can't reach it."""
+    system, folder = Files(spark).locate(scratch_path(spark))
+    system.mkdirs(folder)
+    uri = arrow_uri(system.resolvePath(folder).toString())
+    try:
+        arrow_system, path = fs.FileSystem.from_uri(uri)
+        arrow_system.create_dir(path)
+    except (OSError, pa.ArrowException) as error:
+        raise ValueError(f"expected a shared folder that PyArrow can open, got {uri}") from error
+    return uri
+
+
+def _search(fragments: DataFrame, min_bytes: int, folder_uri: str) -> DataFrame:
     """The repeats among fragments. A batch holds whole anchors and is indexed on its own."""
-    spark = fragments.sparkSession
-    folder_uri = quote(Files(spark).absolute(scratch_path(spark)), safe=":/@")
     members = F.collect_list(F.struct(*_PLACE, "text")).alias("all")
     anchors = fragments.groupBy("anchor").agg(members, F.sum("occurrences").alias("occurrences"))
     repeating = anchors.where("occurrences > 1").select("all")

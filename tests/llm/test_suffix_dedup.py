@@ -1,13 +1,14 @@
 """The column-wise suffix sort, and the removal of repeats that rests on it."""
 
 import random
+from hashlib import sha256
 from os.path import commonprefix
 
 import numpy as np
 import pytest
 
-from casewatch.llm import bwt
-from casewatch.llm.suffix_dedup import remove_repeats
+from casewatch.llm import bwt, queries
+from casewatch.llm.suffix_dedup import arrow_uri, remove_repeats
 from casewatch.sources.tables import small_table
 from tests.llm import plain
 from tests.llm.made_up import by_id, documents, odd_documents, prose
@@ -90,3 +91,30 @@ def test_equal_rows_with_a_long_text_do_not_repeat_each_other(spark):
 
 def test_empty_table(spark):
     assert remove_repeats(documents(spark, [])).select("kept", "removed").collect() == []
+
+
+@pytest.fixture
+def mounted_folder(spark, settings, tmp_path):
+    """Makes the shared folder a mount that only Hadoop can resolve."""
+    link = "fs.viewfs.mounttable.cluster.link./shared"
+    spark._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
+    settings("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    before = spark.conf.get("spark.checkpoint.dir")
+    spark.conf.set("spark.checkpoint.dir", "viewfs://cluster/shared")
+    yield
+    spark.conf.set("spark.checkpoint.dir", before)
+
+
+def test_the_query_equals_brute_force_on_a_mounted_folder(spark, mounted_folder, tmp_path):
+    texts = {n: f"{prose(n, 30 + n)} {prose('shared', 60)[n:]} {prose(-n, 9)}" for n in range(1, 9)}
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.repeated_passages(spark, str(tmp_path))
+    assert found.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
+    assert sorted(found.collect()) == [
+        (n, size := len(texts[n].encode()), size - len(kept), len(spans), sha256(kept).hexdigest())
+        for n, (kept, spans) in plain.without_repeats(texts, 100).items()
+    ]
+
+
+def test_object_stores_get_the_scheme_that_arrow_knows():
+    assert arrow_uri("s3a://bucket/a folder/x") == "s3://bucket/a%20folder/x"
