@@ -37,18 +37,17 @@ def minimize(
 
 @dataclass(frozen=True)
 class Bags:
-    """A sparse matrix with a row per text and a column per feature. ``rows`` ascend."""
+    """A sparse matrix with a row per text and a column per feature. Entries of a cell add up."""
 
     rows: np.ndarray
     features: np.ndarray
     values: np.ndarray
     n_rows: int
 
-    @classmethod
-    def averaged(cls, rows: np.ndarray, features: np.ndarray, divisors: np.ndarray) -> Bags:
-        """Count the occurrences of each feature in each row, and divide them by row."""
-        cells, counts = np.unique(rows.astype(np.int64) << 32 | features, return_counts=True)
-        return cls(cells >> 32, cells & 0xFFFFFFFF, counts / divisors[cells >> 32], len(divisors))
+    def summed(self) -> Bags:
+        """The same matrix with one entry per cell, by ascending row."""
+        cells, numbers = np.unique_inverse(self.rows.astype(np.int64) << 32 | self.features)
+        return Bags(cells >> 32, cells & 0xFFFFFFFF, np.bincount(numbers, self.values), self.n_rows)
 
     @classmethod
     def from_table(cls, table: pa.Table) -> Bags:
@@ -58,7 +57,7 @@ class Bags:
         return cls(*(column.to_numpy() for column in cells), len(table))
 
     def by_row(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The columns of ``BAG_DDL`` for each row."""
+        """The columns of ``BAG_DDL`` for each row of a ``summed`` matrix."""
         cuts = np.searchsorted(self.rows, np.arange(1, self.n_rows))
         features, values = self.features.astype(np.int32), self.values.astype(np.float32)
         return zip(np.split(features, cuts), np.split(values, cuts), strict=True)

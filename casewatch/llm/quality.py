@@ -3,12 +3,16 @@
 Overlapping heuristics vote on every document. A label model learns their accuracies from the votes
 of the whole corpus, and its posteriors train a linear scorer over hashed words and word shapes.
 The scorer decides, so it also judges texts on which the heuristics abstain.
+
+A long run without spaces weighs as much as the words that would fill it. It counts against a text
+until the scorer learns otherwise, as it does of prose in a script without spaces.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -19,7 +23,7 @@ from casewatch.llm.arrays import Words, chunks, run_starts, scramble
 from casewatch.llm.label_model import LabelModel, fit_label_model
 from casewatch.llm.learning import BAG_DDL, Bags, minimize, sigmoid
 
-LOWER, UPPER, DIGIT, STOP, PAUSE, SHOUT, SYMBOL = (1 << bit for bit in range(7))
+LOWER, UPPER, DIGIT, STOP, PAUSE, SHOUT, SYMBOL, LONG = (1 << bit for bit in range(8))
 _PUNCTUATION = {
     **dict.fromkeys(".?¿…。？।", STOP),
     **dict.fromkeys(",;:'\"()-–—‘’“”„«»、，；：", PAUSE),
@@ -27,7 +31,9 @@ _PUNCTUATION = {
 }
 
 _FEATURES = 1 << 18
-_MIN_WORDS_TO_VOTE = 5
+_MIN_WORDS_TO_VOTE, _MIN_CHARACTERS_TO_VOTE = 5, 25
+_LONGEST_WORD, _USUAL_WORD = 30, 5
+_LONG_RUN_LOG_ODDS = -4.0
 # Shares are taken as if each text had this many more words, so a few words can't look extreme.
 _PADDING_WORDS = 10
 _STEPS, _RATE, _RIDGE = 80, 1.0, 1e-5
@@ -37,16 +43,33 @@ class Tokens:
     """The space-separated tokens of several texts. A token's shape is the kinds that it holds."""
 
     def __init__(self, texts: Sequence[bytes]):
+        self._texts = texts
         self.words = words = Words([text.decode(errors="replace") for text in texts], _kind)
-        self.shapes = np.bitwise_or.reduceat(words.kinds, words.starts)
         self.lengths = words.ends - words.starts
+        is_long = self.lengths > _LONGEST_WORD
+        self.shapes = np.bitwise_or.reduceat(words.kinds, words.starts) | is_long * np.uint8(LONG)
+        self.weights = np.where(is_long, self.lengths / _USUAL_WORD, 1)
+        self._sizes = self.total(self.weights) + _PADDING_WORDS
         self.follows = np.diff(words.owners, prepend=-1) == 0
         self.previous = np.roll(words.hashes, 1) * self.follows
 
+    def total(self, values: np.ndarray) -> np.ndarray:
+        """Per text, the sum of a value over its tokens."""
+        return np.bincount(self.words.owners, values, len(self.words.counts))
+
     def share(self, marked: np.ndarray) -> np.ndarray:
-        """Per text, the mean of a value over its tokens."""
-        totals = np.bincount(self.words.owners, marked, len(self.words.counts))
-        return totals / np.maximum(self.words.counts, 1)
+        return self.total(marked) / np.maximum(self.words.counts, 1)
+
+    def prior(self) -> np.ndarray:
+        """Per text, what its long runs add to the log-odds before anything is learnt."""
+        return _LONG_RUN_LOG_ODDS * self.total(self.weights * (self.shapes >= LONG)) / self._sizes
+
+    def alphabet(self) -> np.ndarray:
+        """Per text, about how many different characters it has, up to 64."""
+        used = np.zeros((len(self.words.counts), 64), bool)
+        for row, text in zip(used, self._texts, strict=True):
+            row[np.frombuffer(text, np.uint8) & 63] = True
+        return used.sum(axis=1)
 
     def character_share(self, kinds: int) -> np.ndarray:
         counted = np.add.reduceat(self.words.kinds & kinds != 0, self.words.starts, dtype=np.int32)
@@ -65,31 +88,39 @@ class Tokens:
         echoes = (hashes == self.previous).astype(np.uint64)
         paired = shapes | (np.roll(shapes, 1) * self.follows) << 8 | (echoes + 1) << 16
         features = (scramble(np.concatenate([hashes, sized, paired])) % _FEATURES).astype(np.int64)
-        divisors = self.words.counts + _PADDING_WORDS
-        return Bags.averaged(np.tile(self.words.owners, 3), features, divisors)
+        shares = self.weights / self._sizes[self.words.owners]
+        return Bags(np.tile(self.words.owners, 3), features, np.tile(shares, 3), len(self._sizes))
 
 
 @dataclass(frozen=True)
 class Labeller:
-    """Votes good where a measure is at ``good`` or beyond, bad at ``bad``, and abstains between."""
+    """Votes good where a measure is at ``good`` or beyond, bad at ``bad``, and abstains between.
+
+    A handful of tokens proves nothing good. But a measure that goes ``by_characters`` can show a
+    long enough text to be bad.
+    """
 
     name: str
     measure: Callable[[Tokens], np.ndarray]
     good: float
     bad: float
+    by_characters: bool = False
 
     def vote(self, tokens: Tokens) -> np.ndarray:
         towards_bad = (self.measure(tokens) - self.good) / (self.bad - self.good)
         votes = (towards_bad <= 0).astype(np.int8) - (towards_bad >= 1)
-        return votes * (tokens.words.counts >= _MIN_WORDS_TO_VOTE)
+        is_long = self.by_characters & (tokens.total(tokens.lengths) >= _MIN_CHARACTERS_TO_VOTE)
+        return votes * ((tokens.words.counts >= _MIN_WORDS_TO_VOTE) | is_long & (votes < 0))
 
 
+_by_characters = partial(Labeller, by_characters=True)
 LABELLERS = (
-    Labeller("letters", lambda t: t.character_share(LOWER | UPPER), good=0.88, bad=0.7),
-    Labeller("symbols", lambda t: t.character_share(SYMBOL | SHOUT), good=0.02, bad=0.06),
+    _by_characters("alphabet", Tokens.alphabet, good=16, bad=5),
+    _by_characters("letters", lambda t: t.character_share(LOWER | UPPER), good=0.88, bad=0.7),
+    _by_characters("symbols", lambda t: t.character_share(SYMBOL | SHOUT), good=0.02, bad=0.06),
     Labeller("symbol_words", lambda t: t.share(t.shapes & SYMBOL > 0), good=0.08, bad=0.2),
     Labeller("plain_words", lambda t: t.share(_is_plain(t.shapes)), good=0.85, bad=0.65),
-    Labeller("capitals", lambda t: t.character_share(UPPER), good=0.12, bad=0.3),
+    _by_characters("capitals", lambda t: t.character_share(UPPER), good=0.12, bad=0.3),
     Labeller("shouts", lambda t: t.share(t.shapes & SHOUT > 0), good=0.05, bad=0.25),
     Labeller("word_length", lambda t: abs(t.share(t.lengths) - 6), good=2.5, bad=4),
     Labeller("echoes", lambda t: t.share(t.words.hashes == t.previous), good=0.05, bad=0.25),
@@ -109,7 +140,7 @@ class QualityModel:
     def scores(self, texts: list[bytes]) -> Iterator[tuple[float]]:
         for chunk in chunks(texts):
             tokens = Tokens(texts[chunk])
-            scores = sigmoid(tokens.bags().times(self.weights) + self.bias)
+            scores = sigmoid(tokens.bags().times(self.weights) + self.bias + tokens.prior())
             yield from zip((scores * (tokens.words.counts > 0)).tolist(), strict=True)
 
 
@@ -137,13 +168,16 @@ def fit_quality_model(
     def examples(texts: list[bytes]) -> Iterator[tuple]:
         for tokens in (Tokens(texts[chunk]) for chunk in chunks(texts)):
             posteriors = labels.posterior(np.array(vote(tokens))).tolist()
-            for posterior, bag in zip(posteriors, tokens.bags().by_row(), strict=True):
-                yield posterior, *bag
+            priors, bags = tokens.prior().tolist(), tokens.bags().summed().by_row()
+            for posterior, prior, bag in zip(posteriors, priors, bags, strict=True):
+                yield posterior, prior, *bag
 
     sample = corpus.thin_out(texts, max_examples / max(sum(tally["count"]), 1), corpus.KEY)
-    labelled = corpus.with_computed(sample, examples, [F.col("text")], f"good double, {BAG_DDL}")
+    ddl = f"good double, prior double, {BAG_DDL}"
+    labelled = corpus.with_computed(sample, examples, [F.col("text")], ddl)
     table = labelled.drop("text").orderBy("draw").limit(max_examples).toArrow()
-    return QualityModel(labels, *_fit_scorer(Bags.from_table(table), table["good"].to_numpy()))
+    posteriors, priors = table["good"].to_numpy(), table["prior"].to_numpy()
+    return QualityModel(labels, *_fit_scorer(Bags.from_table(table), posteriors, priors))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, *, threshold: float = 0.5) -> DataFrame:
@@ -152,11 +186,11 @@ def score_quality(docs: DataFrame, model: QualityModel, *, threshold: float = 0.
     return scored.withColumn("keep", F.col("score") >= threshold)
 
 
-def _fit_scorer(bags: Bags, posteriors: np.ndarray) -> tuple[np.ndarray, float]:
+def _fit_scorer(bags: Bags, posteriors: np.ndarray, priors: np.ndarray) -> tuple[np.ndarray, float]:
     """Logistic regression towards the posteriors."""
 
     def gradients(weights: np.ndarray, bias: np.ndarray) -> list[np.ndarray]:
-        errors = (sigmoid(bags.times(weights) + bias) - posteriors) / max(bags.n_rows, 1)
+        errors = (sigmoid(bags.times(weights) + bias + priors) - posteriors) / max(bags.n_rows, 1)
         return [bags.transposed_times(errors, _FEATURES) + _RIDGE * weights, errors.sum()]
 
     weights, bias = minimize(gradients, [np.zeros(_FEATURES), np.zeros(())], _STEPS, _RATE)

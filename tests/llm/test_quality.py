@@ -5,8 +5,8 @@ import pytest
 
 from casewatch.llm import queries
 from casewatch.llm.label_model import fit_label_model
-from casewatch.llm.quality import fit_quality_model, score_quality
-from tests.llm.made_up import documents, odd_documents, prose
+from casewatch.llm.quality import LABELLERS, Tokens, fit_quality_model, score_quality
+from tests.llm.made_up import by_id, documents, odd_documents, prose
 from tests.support.results import rows_of
 
 
@@ -36,6 +36,35 @@ def test_a_clean_corpus_loses_nothing(spark):
     assert score_quality(docs, model).where("NOT keep").isEmpty()
 
 
+def test_junk_without_spaces_goes_and_prose_without_spaces_stays(spark):
+    # Junk and a sentence about the weather, made up for the test.
+    junk = ["x" * 5000, "@@@@####$$$$%%%%" * 200]
+    clean = ["今天天气很好，我们一起去公园散步，然后回家吃晚饭。" * 2, "Yes."]
+    ordinary = [prose(number, 1 + number) for number in range(300)]
+    docs = documents(spark, [*junk, *clean, *ordinary])
+    rejected = score_quality(docs, fit_quality_model(docs)).where("NOT keep")
+    assert sorted(by_id(rejected)) == [0, 1]
+    unseen = score_quality(documents(spark, junk), fit_quality_model(documents(spark, ordinary)))
+    assert unseen.where("keep").isEmpty()
+
+
+def test_measures_equal_plain_counts_of_each_text():
+    texts = [prose(1, 40), "", "BUY now!!! $$$ 50% off off off", "x" * 99, " a\nb  "]
+    tokens = Tokens([text.encode() for text in texts])
+    measured = {labeller.name: labeller.measure(tokens) for labeller in LABELLERS}
+    for number, words in enumerate(map(str.split, texts)):
+        characters, n_words = "".join(words), max(len(words), 1)
+        plain = {
+            "letters": sum(map(str.isalpha, characters)) / max(len(characters), 1),
+            "capitals": sum(map(str.isupper, characters)) / max(len(characters), 1),
+            "shouts": sum("!" in word for word in words) / n_words,
+            "word_length": abs(len(characters) / n_words - 6),
+            "echoes": sum(map(str.__eq__, words, words[1:])) / n_words,
+            "vocabulary": np.log(max(len(set(words)), 1)) / np.log(max(len(words), 2)),
+        }
+        assert {name: measured[name][number] for name in plain} == pytest.approx(plain)
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     rows = rows_of(score_quality(docs, fit_quality_model(docs)))
