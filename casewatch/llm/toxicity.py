@@ -1,12 +1,13 @@
 """Toxicity from bags of subwords (Joulin, Grave, Bojanowski and Mikolov, 2016).
 
 A word stands for itself and its character n-grams. Each of those has a vector, a text's vectors
-are averaged over its words, and a linear softmax reads the average. Vectors and softmax are trained
-together. A misspelling that training never saw still shares most n-grams with the word.
+are averaged over its words, and a linear softmax reads the average. Vectors and softmax start at
+random and are trained together, a mini-batch at a time. A misspelling that training never saw still
+shares most n-grams with the word.
 
 Subwords are hashed into buckets, and every bucket's vector can be trained. Abuse is a few words
 among hundreds, and with free vectors the model would learn the hundreds by heart. So the less a
-bucket tells of the label, the more its vector is shrunk. Near copies share the weight of one text,
+bucket tells of the label, the slower its vector moves. Near copies share the weight of one text,
 or the ordinary words of a much-copied text would seem the most telling of all.
 """
 
@@ -14,7 +15,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -25,7 +26,8 @@ from pyspark.sql import functions as F
 
 from casewatch.llm import corpus
 from casewatch.llm.arrays import Words, chunks, enumerate_groups, folded_words, run_starts, scramble
-from casewatch.llm.learning import sigmoid
+from casewatch.llm.learning import Bags, sigmoid
+from casewatch.sources.tables import small_table
 
 _GRAM_LENGTHS = (3, 4, 5)
 _DIMENSIONS = 16
@@ -33,15 +35,16 @@ _BUCKET_BITS = 20
 _BUCKETS = 1 << _BUCKET_BITS
 # Averages are taken as if each text had this many more words, so one word can't look extreme.
 _PADDING_WORDS = 20
-_STEPS, _DECAY = 300, 1e-7
-# What the decay of both layers comes to, per unit of the norm of their product.
-_PENALTY = _DECAY / 2**0.5
-# Training ends when the slope left is this share of the penalty's own.
-_TOLERANCE = 0.05
+_STEPS, _BATCH_TEXTS = 150, 128
+# The first step of the most telling vector, of the softmax, and of its bias.
+_VECTOR_RATE, _OUTPUT_RATE, _BIAS_RATE = 3.0, 0.5, 1.0
+# Other vectors move slower by this power of their share of the greatest evidence.
+_EVIDENCE_POWER = 0.75
+# Each step hides this share of the subwords, as a misspelling would.
+_DROPOUT = 0.5
 # The mean log-likelihood ratio of a subword that has nothing to do with the label.
 _CHANCE_EVIDENCE = 0.5
 _MIN_HASHES = 15
-_TEXTS_AT_ONCE, _WORDS_AT_ONCE = 128, 2048
 # The words of ``folded_words``.
 _WORD = re.compile(r"[^\W_]+")
 _EXAMPLE_DDL = "words array<string>, shares array<float>, sketch array<bigint>"
@@ -51,7 +54,7 @@ _EXAMPLE_DDL = "words array<string>, shares array<float>, sketch array<bigint>"
 class ToxicityModel:
     """The vectors of all ``buckets`` that training met, and the softmax over harmless and toxic.
 
-    Any other bucket still has the zero vector with which they all start.
+    Any other bucket has the zero vector.
     """
 
     buckets: np.ndarray
@@ -66,44 +69,63 @@ class ToxicityModel:
         return by_bucket, float(_contrast(self.bias))
 
 
-class _Sparse:
-    """A sparse matrix in bands that fit the cache, each as ascending rows, columns and values."""
+class MiniBatch:
+    """Some examples, and the ``rows`` of the embedding table that they touch.
 
-    def __init__(self, shape: tuple[int, int], bands: Iterable[tuple]):
-        self._shape, self._bands = shape, []
-        for rows, columns, values in bands:
-            starts = run_starts(rows)
-            sizes = np.diff(starts, append=len(rows))
-            self._bands.append((rows[starts], starts, sizes, columns, values))
-
-    def times(self, by_column: np.ndarray) -> np.ndarray:
-        sums = np.zeros(self._shape[0])
-        for rows, starts, _, columns, values in self._bands:
-            sums[rows] = np.add.reduceat(by_column.take(columns) * values, starts)
-        return sums
+    The matrix of texts by subwords is kept as two smaller ones: texts by words, and spellings.
+    """
 
-    def transposed_times(self, by_row: np.ndarray) -> np.ndarray:
-        sums = np.zeros(self._shape[1])
-        for rows, _, sizes, columns, values in self._bands:
-            np.add.at(sums, columns, by_row[rows].repeat(sizes) * values)
-        return sums
+    def __init__(self, examples: pa.Table, buckets: np.ndarray):
+        self.toxic, self.weights = examples["toxic"].to_numpy(), examples["weight"].to_numpy()
+        words, shares = (examples[name].combine_chunks() for name in ("words", "shares"))
+        numbered = words.flatten().dictionary_encode()
+        cells = words.value_parent_indices().cast(pa.int32()), numbered.indices, shares.flatten()
+        self._texts = Bags(*(column.to_numpy() for column in cells), len(examples))
+        owners, held = _subwords(folded_words(numbered.dictionary.cast(pa.binary()).to_pylist()))
+        touched = pa.array(held).dictionary_encode()
+        self.rows = np.searchsorted(buckets, touched.dictionary.to_numpy()).astype(np.int32)
+        self._spellings = Bags(
+            owners.astype(np.int32), touched.indices.to_numpy(), 1.0, len(numbered.dictionary)
+        )
+
+    def gradients(
+        self, vectors: np.ndarray, output: np.ndarray, bias: np.ndarray, seen: np.ndarray
+    ) -> tuple[float, list[np.ndarray]]:
+        """The cross-entropy, and its slopes in the touched vectors, the softmax and its bias.
+
+        Only the vectors that are ``seen`` count. Averaging and the softmax's matrix are both
+        linear, so they are applied in the cheaper order.
+        """
+        by_word = map(self._spellings.times, output.T @ vectors.T * seen)
+        logits = np.column_stack(list(map(self._texts.times, by_word))) + bias
+        log_shares = logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
+        wanted = np.eye(2)[self.toxic]
+        errors = (np.exp(log_shares) - wanted) * self.weights[:, None]
+        by_row = np.array([self._spread(by_text) * seen for by_text in errors.T], vectors.dtype).T
+        loss = -self.weights @ (wanted * log_shares).sum(axis=1)
+        return loss, [by_row @ output.T, vectors.T @ by_row, errors.sum(axis=0)]
+
+    def _spread(self, by_text: np.ndarray) -> np.ndarray:
+        by_word = self._texts.transposed_times(by_text, self._spellings.n_rows)
+        return self._spellings.transposed_times(by_word, len(self.rows))
 
 
 def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, *, max_examples: int = 16_000
+    docs: DataFrame, labels: DataFrame, *, max_examples: int = 16_000, max_bytes: int = 32 << 20
 ) -> ToxicityModel:
     """Learn from the documents for which ``labels`` has a ``doc_id`` and a ``toxic`` of 0 or 1.
 
-    At most ``max_examples`` are used, up to half of them from each class, each with all of its
-    subwords. Null labels are skipped. A text counts once, as toxic if any of its rows is. Without
-    examples of both classes, no text scores 0.5 or more.
+    At most ``max_examples`` with ``max_bytes`` of text are used, up to half of either for each
+    class. A text is used whole or not at all. Null labels are skipped. A text counts once, as toxic
+    if any of its rows is. Without examples of both classes, no text scores 0.5 or more.
     """
-    examples = corpus.settle(_examples(docs, labels, max_examples))
+    examples = _within(corpus.settle(_examples(docs, labels, max_examples)), max_bytes // 2)
     described = corpus.with_computed(examples, _describe, [F.col("text")], _EXAMPLE_DDL)
-    keys, toxic, weights, texts, words = _unpack(described.drop("text").toArrow().sort_by("key"))
-    buckets, evidence = _evidence(_holding(examples, keys, weights))
-    trained = _train(texts, _spellings(words, buckets), toxic, weights, evidence)
-    return ToxicityModel(buckets, *trained)
+    table = described.drop("text").toArrow().sort_by("key")
+    sketches = table["sketch"].combine_chunks().flatten().to_numpy().reshape(-1, _MIN_HASHES)
+    weights = 1 / _near_copies(sketches, table["toxic"].to_numpy())
+    buckets, evidence = _evidence(_holding(examples, table["key"].to_numpy(), weights))
+    return ToxicityModel(buckets, *_train(table, weights, buckets, evidence))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -136,6 +158,17 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     return distinct.withColumn("key", F.xxhash64("text"))
 
 
+def _within(examples: DataFrame, class_bytes: int) -> DataFrame:
+    """The examples that fit the bytes of their class, in the order of their hashes."""
+    used, chosen = Counter(), []
+    for key, toxic, size in sorted(examples.select("key", "toxic", F.length("text")).collect()):
+        if used[toxic] + size <= class_bytes:
+            used[toxic] += size
+            chosen.append((key,))
+    keys = small_table(examples.sparkSession, chosen, "key bigint")
+    return examples.join(F.broadcast(keys), "key")
+
+
 def _describe(texts: list[bytes]) -> Iterator[tuple]:
     """Each text's different words, their shares of its average, and min-hashes of its triples."""
     salts = scramble(np.arange(1, _MIN_HASHES + 1, dtype=np.uint64))
@@ -147,25 +180,6 @@ def _describe(texts: list[bytes]) -> Iterator[tuple]:
         yield list(counts), shares, scramble(triples ^ salts[:, None]).min(axis=1).view(np.int64)
 
 
-def _unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, _Sparse, pa.Array]:
-    """The examples' keys, labels and weights, their matrix of texts by words, and those words."""
-    toxic, words = table["toxic"].to_numpy(), table["words"].combine_chunks()
-    shares, sketches = (
-        table[name].combine_chunks().flatten().to_numpy() for name in ("shares", "sketch")
-    )
-    numbered, bounds = words.flatten().dictionary_encode(), words.offsets.to_numpy()
-
-    def band(first: int) -> tuple:
-        edges = bounds[first : first + _TEXTS_AT_ONCE + 1]
-        rows, cells = first + enumerate_groups(np.diff(edges))[0], slice(edges[0], edges[-1])
-        return rows, numbered.indices[cells].to_numpy(), shares[cells]
-
-    shape = len(table), len(numbered.dictionary)
-    texts = _Sparse(shape, map(band, range(0, len(table), _TEXTS_AT_ONCE)))
-    weights = 1 / _near_copies(sketches.reshape(-1, _MIN_HASHES), toxic)
-    return table["key"].to_numpy(), toxic, weights, texts, numbered.dictionary
-
-
 def _near_copies(sketches: np.ndarray, toxic: np.ndarray) -> np.ndarray:
     """For each text, about how many with its label share most of its wording, itself included."""
     sharing = []
@@ -231,95 +245,40 @@ def _subwords(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(owners), (np.concatenate(hashes) >> (64 - _BUCKET_BITS)).view(np.int64)
 
 
-def _spellings(words: pa.Array, buckets: np.ndarray) -> _Sparse:
-    """A row per word, with its subwords by their places in ``buckets``."""
-    places = np.zeros(_BUCKETS, np.int32)
-    places[buckets] = np.arange(len(buckets))
-
-    def band(first: int) -> tuple:
-        spelt = words[first : first + _WORDS_AT_ONCE].cast(pa.binary()).to_pylist()
-        owners, held = _subwords(folded_words(spelt))
-        order = np.argsort(owners, kind="stable")
-        return first + owners[order], places[held[order]], 1.0
-
-    return _Sparse((len(words), len(buckets)), map(band, range(0, len(words), _WORDS_AT_ONCE)))
-
-
 def _contrast(by_class: np.ndarray) -> np.ndarray:
     """Toxic less harmless, which is all that a softmax over the two depends on."""
     return by_class[..., 1] - by_class[..., 0]
 
 
 def _train(
-    texts: _Sparse, spellings: _Sparse, toxic: np.ndarray, weights: np.ndarray, evidence: np.ndarray
+    examples: pa.Table, weights: np.ndarray, buckets: np.ndarray, evidence: np.ndarray
 ) -> list[np.ndarray]:
-    """Minimise cross-entropy. The less evidence for a bucket, the more its vector is shrunk.
-
-    A softmax over two classes reads one direction, and shrinkage removes what lies across it, so at
-    the minimum all vectors are parallel. That leaves a convex problem in the product of the two
-    layers, which is solved and then split between them as their decays demand. The matrix of texts
-    by subwords is applied as its two factors, which are far smaller.
-    """
-    if not len(evidence) or toxic.min() == toxic.max():
-        untrained = np.zeros((len(evidence), _DIMENSIONS)), np.zeros((_DIMENSIONS, 2))
-        return [*untrained, np.array([1.0, -1.0])]
-    scale = np.sqrt(evidence / evidence.max())
-    product, bias = _descend(
-        lambda by_bucket: texts.times(spellings.times(scale * by_bucket)),
-        lambda by_text: scale * spellings.transposed_times(texts.transposed_times(by_text)),
-        toxic,
-        weights / weights.sum(),
-    )
-    gain = np.sqrt(2**0.5 * np.linalg.norm(product)) or 1.0
-    direction, halves = np.full(_DIMENSIONS, _DIMENSIONS**-0.5, np.float32), np.array([-0.5, 0.5])
-    lengths = (scale * product / gain).astype(np.float32)
-    return [np.outer(lengths, direction), gain * np.outer(direction, halves), bias * halves]
-
-
-def _descend(
-    forward: Callable, backward: Callable, toxic: np.ndarray, shares: np.ndarray
-) -> tuple[np.ndarray, float]:
-    """The best weights and bias. Each step finds the minimum over the span of all slopes so far.
+    """Minimise cross-entropy. A step moves the softmax and the vectors that its batch touches.
 
-    An orthonormal basis of that span is kept by text, which takes little room: ``backward`` makes
-    it of the ``sources``, and ``forward`` makes the ``columns`` of it. The bias has the first one.
+    Step sizes follow AdaGrad, with one sum of squared slopes per vector.
     """
-    sources, columns, point = np.zeros((len(toxic), 0)), np.ones((len(toxic), 1)), np.zeros(1)
-    for _ in range(_STEPS):
-        errors = (sigmoid(columns @ point) - toxic) * shares
-        # The second pass removes what rounding left of the first.
-        for _ in range(2):
-            errors -= sources @ (errors @ columns[:, 1:])
-        slope = backward(errors)
-        if (size := np.linalg.norm(slope)) <= _TOLERANCE * _PENALTY:
-            break
-        sources = np.column_stack([sources, errors / size])
-        columns = np.column_stack([columns, forward(slope / size)])
-        point = _newton(columns, np.append(point, 0), toxic, shares)
-    return backward(sources @ point[1:]), point[0]
-
-
-def _newton(
-    columns: np.ndarray, point: np.ndarray, toxic: np.ndarray, shares: np.ndarray
-) -> np.ndarray:
-    """Minimise the penalised cross-entropy over a few columns, halving steps that overshoot."""
-    shrunk = np.arange(len(point)) > 0
-
-    def norm(point: np.ndarray) -> float:
-        """Rounded off at zero, where it would have no slope."""
-        return np.sqrt(point[1:] @ point[1:] + 1)
-
-    def loss(point: np.ndarray) -> float:
-        return shares @ np.logaddexp(0, columns @ point * (1 - 2 * toxic)) + _PENALTY * norm(point)
-
-    for _ in range(_STEPS):
-        scores, ridge, before = sigmoid(columns @ point), _PENALTY / norm(point), loss(point)
-        slope = (scores - toxic) * shares @ columns + ridge * shrunk * point
-        curvature = columns.T * (scores * (1 - scores) * shares) @ columns
-        step = np.linalg.solve(curvature + ridge * np.eye(len(point)), slope)
-        if slope @ step <= 1e-7 * before:
-            break
-        while loss(point - step) > before:
-            step /= 2
-        point = point - step
-    return point
+    draws, toxic = np.random.default_rng(0), examples["toxic"].to_numpy()
+    vectors = draws.standard_normal((len(buckets), _DIMENSIONS), np.float32)
+    output = draws.standard_normal((_DIMENSIONS, 2), np.float32)
+    if not len(buckets) or toxic.min() == toxic.max():
+        return [0 * vectors, output, np.array([1.0, -1.0])]
+    bias = np.log(np.bincount(toxic, weights))
+    rates = _VECTOR_RATE * (evidence / evidence.max()).astype(np.float32) ** _EVIDENCE_POWER
+    vectors *= rates[:, None] / 3000
+    n_batches, by_class = -(-len(examples) // _BATCH_TEXTS), np.lexsort((weights, toxic))
+    examples = examples.append_column("weight", [weights * n_batches / weights.sum()])
+    batches = [MiniBatch(examples.take(by_class[n::n_batches]), buckets) for n in range(n_batches)]
+
+    row_squares, squares = np.full(len(buckets), 1e-20, np.float32), np.full(2, 1e-20)
+    for step in range(max(_STEPS, n_batches)):
+        batch = batches[step % n_batches]
+        touched = vectors.take(batch.rows, axis=0)
+        seen = draws.random(len(touched), np.float32) >= _DROPOUT
+        _, (by_vector, by_output, by_bias) = batch.gradients(touched, output, bias, seen)
+        row_squares[batch.rows] += np.einsum("ij,ij->i", by_vector, by_vector)
+        squares += np.vdot(by_output, by_output), np.vdot(by_bias, by_bias)
+        by_vector *= (rates[batch.rows] / np.sqrt(row_squares[batch.rows]))[:, None]
+        vectors[batch.rows] = np.subtract(touched, by_vector, out=touched)
+        output -= _OUTPUT_RATE / np.sqrt(squares[0]) * by_output
+        bias -= _BIAS_RATE / np.sqrt(squares[1]) * by_bias
+    return [vectors, output, bias]

@@ -1,11 +1,15 @@
 """The subword model of toxicity."""
 
 import random
+import re
 from string import ascii_lowercase
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from casewatch.llm import queries
+from casewatch.llm import queries, toxicity
+from casewatch.llm.arrays import folded_words
 from casewatch.llm.toxicity import fit_toxicity_model, score_toxicity
 from casewatch.sources.tables import small_table
 from tests.llm.made_up import by_id, documents, odd_documents, prose
@@ -20,6 +24,31 @@ def insulting(seed, word):
     return f"{prose(seed, 40)} {word} {prose(-seed, 40)} {word}!"
 
 
+def buckets_of(word):
+    return toxicity._subwords(folded_words([word.encode()]))[1]
+
+
+def plain_score(model, text):
+    """Average the subwords' vectors one word at a time, and apply the softmax."""
+    words, vectors = re.findall(r"[^\W_]+", text or ""), dict(zip(model.buckets, model.embeddings))
+    total = sum((vectors.get(b, 0) for word in words for b in buckets_of(word)), np.zeros(16))
+    odds = np.exp(total / (len(words) + 20) @ model.output + model.bias)
+    return odds[1] / odds.sum()
+
+
+def test_slopes_of_both_layers_equal_finite_differences():
+    words, shares, _ = zip(*toxicity._describe([prose(n, 9).encode() for n in range(4)]))
+    table = pa.table({"words": words, "shares": shares, "toxic": [0, 1, 1, 0], "weight": [0.3] * 4})
+    batch, draws = toxicity.MiniBatch(table, np.arange(2**20)), np.random.default_rng(0)
+    layers = [draws.normal(size=shape) for shape in ((len(batch.rows), 5), (5, 2), (2,))]
+    layers.append(draws.random(len(batch.rows)) < 0.5)
+    loss, slopes = batch.gradients(*layers)
+    for number, slope in enumerate(slopes):
+        nudge = 1e-7 * draws.normal(size=slope.shape)
+        moved, _ = batch.gradients(*layers[:number], layers[number] + nudge, *layers[number + 1 :])
+        assert moved - loss == pytest.approx(np.vdot(slope, nudge), rel=1e-3)
+
+
 def test_unseen_misspellings_are_caught(spark):
     texts = [prose(n) if n % 5 else insulting(n, list(INSULTS)[n % 3]) for n in range(300)]
     labels = small_table(spark, [(n, int(n % 5 == 0)) for n in range(300)], LABELS)
@@ -27,6 +56,9 @@ def test_unseen_misspellings_are_caught(spark):
     unseen = [*(insulting(999, word) for word in INSULTS.values()), prose(999), "", None]
     found = by_id(score_toxicity(documents(spark, unseen), model))
     assert [found[doc_id]["predicted"] for doc_id in range(6)] == [1, 1, 1, 0, 0, 0]
+    plain = [plain_score(model, text) for text in unseen]
+    assert [found[doc_id]["score"] for doc_id in range(6)] == pytest.approx(plain, abs=1e-4)
+    assert np.linalg.matrix_rank(model.embeddings.astype(float)) == 16
 
 
 def predictions(spark, toxic, harmless, unseen):
