@@ -1,22 +1,21 @@
 """Finding benchmark items in a corpus, whether copied or reworded.
 
-Documents are read as overlapping passages. Each is compared with all passages of the benchmark by
-the cosine of their latent semantic vectors. A close pair is a leak if most of the benchmark
-passage's words stand there in order, or if half of them do and the item's answer is near.
+Documents are read as overlapping passages, which are compared with those of the benchmark by the
+cosine of their latent semantic vectors. A close pair makes the whole item a candidate. It is a leak
+if most of the item's words stand there in order, or if half of them do and its answer is near.
 
-A space of fixed rank keeps less of each passage as the benchmark grows, and a short item is diluted
-by the words around it. So an index of words also proposes every pair that has enough of them in
-common, which misses no copy and no close rewording. Loose paraphrases are left to the cosine only
-where the benchmark passage is long enough, and kept well enough, to reach it.
+A short passage is diluted by the words around it, and a space of fixed rank retains only so many
+passages well. The cosine can't find the others, so those alone are listed in an index of words.
+That also bounds the dense comparisons by the rank, however large the benchmark is.
 
 The benchmark goes to the documents in blocks of bounded size, and no text is shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,175 +23,151 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewatch.llm import corpus
-from casewatch.llm.arrays import chunks, enumerate_groups, folded_words
+from casewatch.llm.arrays import chunks, enumerate_groups
 from casewatch.llm.corpus import KEY, KEY_DDL
-from casewatch.llm.latent import (
-    N_TERMS,
-    PASSAGE_WORDS,
-    LatentSpace,
-    fit_latent_space,
-    padded,
-    terms_of,
-)
-
-_STRIDE = PASSAGE_WORDS // 2
-_MIN_COMMON_WORDS = 8
-_COMPLETION_WORDS = 4
+from casewatch.llm.latent import N_TERMS, PASSAGE_WORDS, LatentSpace, fit_latent_space, terms_of
+from casewatch.llm.passages import STRIDE, TELLING_WORDS, Passages, benchmark_items
+
+# A candidate is a place in the documents' words near which a benchmark passage may begin.
+Candidates = Iterable[tuple[int, int]]
+
+# An item of fewer words is found only in a document that has no others.
+_EMBEDDED_WORDS = 4
+# The share of its length that a passage must keep in the space for the cosine to find it.
+_LEAST_RETAINED = 0.6
 _COSINES_AT_ONCE = 1 << 22
-_COUNTS_AT_ONCE = 1 << 19
-_TERM_SLOTS = 1 << 11
-_QUERY_DDL = "words array<bigint>, terms array<int>, answer array<bigint>, words_after int"
 
 
 @dataclass(frozen=True)
 class Thresholds:
-    """The cosine that makes a candidate, and the shares of common words that confirm it."""
+    """The cosine that makes a candidate, and the share or number of words that confirms it."""
 
     cosine: float = 0.4
     overlap: float = 0.7
     overlap_with_answer: float = 0.5
+    words: int = 50
 
-
-class Passages:
-    """The passages of several documents. Each is two consecutive blocks of words, or a lone one."""
-
-    def __init__(self, texts: list[bytes]):
-        words = folded_words(texts)
-        self.hashes, ends = words.hashes.view(np.int64), np.cumsum(words.counts)
-        owners, number = enumerate_groups(-(-words.counts // _STRIDE))
-        starts = (ends - words.counts)[owners] + number * _STRIDE
-        has_next = starts + _STRIDE < ends[owners]
-        self.first_blocks = np.flatnonzero(has_next | (number == 0))
-        # A last, empty block completes the passages that have only one.
-        self.second_blocks = np.where(has_next[self.first_blocks], self.first_blocks + 1, -1)
-        self.blocks = padded(
-            terms_of(self.hashes), np.append(starts, 0), np.append(ends[owners], 0), _STRIDE
-        )
-        self.owners, self.starts = owners[self.first_blocks], starts[self.first_blocks]
-        self._bounds = np.append(0, ends)
-
-    def terms(self) -> np.ndarray:
-        return np.hstack([self.blocks[self.first_blocks], self.blocks[self.second_blocks]])
-
-    def project(self, space: LatentSpace) -> list[np.ndarray]:
-        """``LatentSpace.project``, with each block worked out once for both of its passages."""
-        parts = space.project(self.blocks)
-        return [part[self.first_blocks] + part[self.second_blocks] for part in parts]
-
-    def around(self, passage: int, before: int, after: int) -> np.ndarray:
-        """The words of a passage and of its surroundings in the same document."""
-        start, owner = self.starts[passage], self.owners[passage]
-        first, end = self._bounds[owner : owner + 2]
-        return self.hashes[max(first, start - before) : min(end, start + PASSAGE_WORDS + after)]
+    def needed(self, size: np.ndarray) -> np.ndarray:
+        """The words in order with which a passage of this size counts as present."""
+        by_share = np.ceil(self.overlap_with_answer * size - 1e-9).astype(int)
+        return np.maximum(by_share, np.minimum(size - 1, TELLING_WORDS))
 
 
 class WordIndex:
-    """Finds every passage near which a benchmark passage has its ``needed`` number of words.
+    """Finds every place with a passage's ``needed`` words within twice its length.
 
-    Each benchmark passage is listed under all its words but the ``needed // 2`` commonest, so the
-    other half of any match is among the listed ones. Pairs with that many are then counted in full.
-    Words that hash alike, and those of an adjoining document, can only add pairs.
+    A passage is listed under all its words but the ``needed // 2`` commonest, so the other half of
+    any match is among the listed ones. Only the words that are listed cost anything.
     """
 
-    def __init__(self, terms: np.ndarray, needed: np.ndarray, idf: np.ndarray):
-        self._terms, self._needed = terms, needed
-        self._needed_listed = (needed - needed // 2).astype(np.uint8)
+    def __init__(self, numbers: np.ndarray, terms: np.ndarray, needed: np.ndarray, idf: np.ndarray):
+        sizes = np.count_nonzero(terms, axis=1)
+        self._numbers, self._spans, self._needed = numbers, 2 * sizes, needed - needed // 2
         rarest_first = np.take_along_axis(terms, np.argsort(-idf[terms], axis=1), axis=1)
-        n_listed = np.count_nonzero(terms, axis=1) - needed // 2
-        queries, places = np.nonzero(np.arange(PASSAGE_WORDS) < n_listed[:, None])
-        listed, self._queries = np.unique([rarest_first[queries, places], queries], axis=1)
+        rows, places = np.nonzero(np.arange(PASSAGE_WORDS) < (sizes - needed // 2)[:, None])
+        listed, self._rows = np.unique([rarest_first[rows, places], rows], axis=1)
         self._bounds = np.searchsorted(listed, np.arange(N_TERMS + 1)).astype(np.int32)
 
-    def candidates(self, passages: Passages) -> Iterator[tuple[int, int]]:
-        # A passage is confirmed on four blocks: its own two, and one to either side.
-        blocks, nearby = np.pad(passages.blocks, ((1, 1), (0, 0))), np.arange(4)
-        step = _COUNTS_AT_ONCE // max(len(self._terms), _TERM_SLOTS) + 1
-        for start in range(0, len(passages.first_blocks), step):
-            windows = passages.first_blocks[start : start + step, None] + nearby
-            hits = self._listed_words(blocks[windows[0, 0] : windows[-1, -1] + 1])
-            enough = sum(hits[rows] for rows in windows.T - windows[0, 0]) >= self._needed_listed
-            found, queries = np.unravel_index(np.flatnonzero(enough), enough.shape)
-            held = np.zeros((len(windows), _TERM_SLOTS), bool)
-            held[np.arange(len(windows))[:, None, None], blocks[windows] % _TERM_SLOTS] = True
-            terms = self._terms[queries]
-            common = held[found[:, None], terms % _TERM_SLOTS] & (terms > 0)
-            kept = common.sum(axis=1) >= self._needed[queries]
-            yield from zip((found[kept] + start).tolist(), queries[kept].tolist(), strict=True)
-
-    def _listed_words(self, blocks: np.ndarray) -> np.ndarray:
-        """For each block and benchmark passage, how many of the block's words list the passage."""
-        terms, shape = blocks.ravel(), (len(blocks), len(self._terms))
+    def candidates(self, passages: Passages) -> Candidates:
+        terms = terms_of(passages.hashes)
         firsts = self._bounds[terms]
-        words, skips = enumerate_groups(self._bounds[terms + 1] - firsts)
-        cells = words // _STRIDE * shape[1] + self._queries[firsts[words] + skips]
-        return np.bincount(cells, minlength=shape[0] * shape[1]).astype(np.uint8).reshape(shape)
-
-
-class BenchmarkIndex:
-    """A block of benchmark passages with their unit latent vectors and an index of their words."""
-
-    def __init__(self, queries: pa.Table, space: LatentSpace, thresholds: Thresholds):
-        self._space, self._thresholds = space, thresholds
-        self._queries = queries.drop_columns("terms").combine_chunks()
-        terms = queries["terms"].combine_chunks().flatten().to_numpy().reshape(-1, PASSAGE_WORDS)
-        vectors, squares = space.project(terms)
-        lengths = np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)
-        self._directions = (vectors / lengths[:, None]).T
-        self._retained = lengths / np.sqrt(squares)
-        sizes = np.count_nonzero(terms, axis=1)
-        # About the cosine of the loosest paraphrase, among other words and seen through the space.
-        loosest = thresholds.overlap_with_answer * np.sqrt(sizes / PASSAGE_WORDS)
-        visible = loosest * np.minimum(self._retained, 1) >= thresholds.cosine
-        shares = np.where(visible, thresholds.overlap, thresholds.overlap_with_answer)
-        needed = np.maximum(np.ceil(shares * sizes - 1e-9).astype(int), _MIN_COMMON_WORDS)
-        self._words = WordIndex(terms, needed, space.idf)
-
-    def candidates(self, passages: Passages) -> Iterator[tuple[int, int]]:
-        """The pairs of a document's passage and a benchmark passage to confirm, some twice."""
-        yield from self._close_pairs(passages)
-        yield from self._words.candidates(passages)
-
-    def _close_pairs(self, passages: Passages) -> Iterator[tuple[int, int]]:
-        """The pairs whose cosine is high enough.
-
-        A passage that lies mostly outside the space has a short vector there, which points nowhere
-        in particular. Its length counts as what the benchmark passage itself retains, at least.
+        places, skips = enumerate_groups(self._bounds[terms + 1] - firsts)
+        hits = np.sort(self._rows[firsts[places] + skips] << 32 | places)
+        rows = hits >> 32
+        lasts = np.arange(len(hits)) + self._needed[rows] - 1
+        dense = (lasts < len(hits)) & (hits.take(lasts, mode="clip") - hits < self._spans[rows])
+        rows, places = np.divmod(hits[dense], 1 << 32)
+        return zip(places.tolist(), self._numbers[rows].tolist(), strict=True)
+
+
+class LatentIndex:
+    """Finds the document passages that are close to a benchmark passage in the latent space."""
+
+    def __init__(self, numbers: np.ndarray, terms: np.ndarray, space: LatentSpace, cosine: float):
+        self._numbers, self._space, self._cosine = numbers, space, cosine
+        vectors, _ = space.project(terms)
+        self._directions = vectors.T / np.linalg.norm(vectors, axis=1)
+        self._retained = space.retained(terms)
+
+    def candidates(self, passages: Passages) -> Candidates:
+        """A passage that lies mostly outside the space has a short vector there, which points
+        nowhere in particular. Its length counts as what the benchmark passage retains, at least.
         """
+        if not len(self._numbers):
+            return
         vectors, squares = passages.project(self._space)
-        needed = self._thresholds.cosine * np.linalg.norm(vectors, axis=1, keepdims=True)
-        floors = self._thresholds.cosine * np.sqrt(squares)
-        step = _COSINES_AT_ONCE // max(len(self._queries), 1) + 1
+        needed = self._cosine * np.linalg.norm(vectors, axis=1, keepdims=True)
+        floors = self._cosine * np.sqrt(squares)
+        step = _COSINES_AT_ONCE // len(self._numbers) + 1
         for start in range(0, len(vectors), step):
             products = vectors[start : start + step] @ self._directions
             close = products >= needed[start : start + step]
-            found, queries = np.unravel_index(np.flatnonzero(close), close.shape)
-            kept = products[found, queries] >= floors[found + start] * self._retained[queries]
-            yield from zip((found[kept] + start).tolist(), queries[kept].tolist(), strict=True)
+            found, rows = np.unravel_index(np.flatnonzero(close), close.shape)
+            kept = products[found, rows] >= floors[found + start] * self._retained[rows]
+            places = passages.starts[found[kept] + start]
+            yield from zip(places.tolist(), self._numbers[rows[kept]].tolist(), strict=True)
+
+
+class BenchmarkIndex:
+    """A block of items. Each of their passages is searched for by its cosine or by its words."""
+
+    def __init__(self, items: pa.Table, space: LatentSpace, thresholds: Thresholds):
+        self._items, self._thresholds = items.drop_columns(["words", "terms"]), thresholds
+        passages = items["terms"].combine_chunks()
+        terms = passages.flatten().flatten().to_numpy().reshape(-1, PASSAGE_WORDS)
+        self._item_of = passages.value_parent_indices().to_numpy()
+        self._words = items["words"].to_numpy()
+        self._places = items["passages"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+        sizes, exact = np.count_nonzero(terms, axis=1), items["exact"].to_numpy()[self._item_of]
+        self._needed = np.where(exact, sizes, thresholds.needed(sizes))
+        self.is_latent = ~exact & (sizes >= STRIDE) & (space.retained(terms) >= _LEAST_RETAINED)
+        latent, listed = np.flatnonzero(self.is_latent), np.flatnonzero(~self.is_latent)
+        self.by_cosine = LatentIndex(latent, terms[latent], space, thresholds.cosine)
+        self.by_words = WordIndex(listed, terms[listed], self._needed[listed], space.idf)
 
     def leaks(self, batch: pa.RecordBatch) -> Iterator[list]:
         """The document's key, ``item_id`` and ``overlap`` of every confirmed candidate."""
         texts, found = batch["text"].to_pylist(), []
         for chunk in chunks(texts):
             passages = Passages(texts[chunk])
-            for passage, query in self.candidates(passages):
-                if overlap := self._confirmed_overlap(passages, passage, query):
-                    found.append((chunk.start + passages.owners[passage], query, overlap))
+            candidates = [*self.by_cosine.candidates(passages), *self.by_words.candidates(passages)]
+            leaks = self.confirm(passages, candidates)
+            found += ((chunk.start + row, item, overlap) for row, item, overlap in leaks)
         if found:
-            rows, queries, overlaps = map(list, zip(*found, strict=True))
-            items = self._queries["item_id"].take(queries).combine_chunks()
-            yield [*batch.select(KEY).take(rows).columns, items, overlaps]
-
-    def _confirmed_overlap(self, passages: Passages, passage: int, query: int) -> float | None:
-        words = self._queries["words"][query].values.to_numpy().tolist()
-        nearby = passages.around(passage, _STRIDE, _STRIDE).tolist()
-        common = longest_common_subsequence(words, nearby)
-        overlap = common / len(words)
-        if common < _MIN_COMMON_WORDS or overlap < self._thresholds.overlap_with_answer:
-            return None
-        answer = self._queries["answer"][query].values.to_numpy()
-        reach = self._queries["words_after"][query].as_py() + len(answer) + PASSAGE_WORDS
-        answered = answer.tobytes() in passages.around(passage, PASSAGE_WORDS, reach).tobytes()
-        return overlap if answered or overlap >= self._thresholds.overlap else None
+            rows, items, overlaps = map(list, zip(*found, strict=True))
+            item_ids = self._items["item_id"].take(items).combine_chunks()
+            yield [*batch.select(KEY).take(rows).columns, item_ids, overlaps]
+
+    def confirm(self, passages: Passages, candidates: Candidates) -> Iterator[tuple]:
+        """The documents, items and overlaps of the candidates that are leaks."""
+        beginnings = defaultdict(set)
+        for place, number in candidates:
+            owner, item = int(passages.owners[place]), int(self._item_of[number])
+            words, places = self._words[item], self._places[number]
+            if _common(passages, owner, place - places[0], words, places, self._needed[number]):
+                beginnings[owner, item].add((place - places[0]) // STRIDE * STRIDE)
+        for (owner, item), starts in beginnings.items():
+            if overlap := self._overlap(passages, owner, item, starts):
+                yield owner, item, overlap
+
+    def _overlap(self, passages: Passages, owner: int, item: int, starts: set[int]) -> float | None:
+        """The share of an item that a document has near these beginnings, if that is a leak."""
+        (row,) = self._items.slice(item, 1).to_pylist()
+        words, answer = self._words[item], np.array(row["answer"], np.int64)
+        before, after = 2 * PASSAGE_WORDS, len(words) + len(answer) + 3 * PASSAGE_WORDS
+        nearby = [passages.words(owner, at - before, at + after).tobytes() for at in starts]
+        if row["exact"]:
+            fits = len(words) >= _EMBEDDED_WORDS or np.diff(passages.bounds)[owner] == len(words)
+            return 1.0 if fits and any(words.tobytes() in text for text in nearby) else None
+        parts, limits = list(map(np.array, row["passages"])), self._thresholds
+        common = sum(
+            max(_common(passages, owner, at, words, part, needed) for at in starts)
+            for part, needed in ((part, limits.needed(len(part))) for part in parts)
+        )
+        answered = any(answer.tobytes() in text for text in nearby)
+        overlap = common / sum(map(len, parts))
+        least = limits.overlap_with_answer if answered else limits.overlap
+        return overlap if overlap >= least or common >= limits.words else None
 
 
 def find_leaks(
@@ -200,6 +175,7 @@ def find_leaks(
     benchmark: DataFrame,
     *,
     thresholds: Thresholds = Thresholds(),
+    shared_by: int = 3,
     rank: int = 192,
     sample_passages: int = 10_000,
     common_terms: int = 4096,
@@ -209,23 +185,25 @@ def find_leaks(
 
     ``benchmark`` has an integer ``item_id``, a ``text`` and perhaps an ``answer``. An item without
     an answer is a completion task, whose answer is its last words. Words are runs of letters and
-    digits in any case. Fewer than eight in common identify nothing, so shorter items and
-    documents never match, and neither do null ones.
+    digits in any case, or single characters in scripts without spaces. Wording that ``shared_by``
+    different items have doesn't count, and ``overlap`` is the share of an item's other words.
 
-    Term weights are counted over all documents. The latent space of ``rank`` dimensions is fitted
-    to the benchmark and at most ``sample_passages`` of the corpus, over the benchmark's terms and
-    the corpus's ``common_terms``. Every passage is searched, once per ``block_passages`` of the
-    benchmark. A leak that reaches ``thresholds.overlap`` is found whatever the space retains.
+    An item with fewer than eight words of its own must occur word for word, and one with fewer
+    than four in all must be the whole document. Null items and those without words match nothing.
+
+    Term weights are counted over all documents. Every passage is searched, once per
+    ``block_passages`` of the benchmark. A block's space of ``rank`` dimensions is fitted to it and
+    to at most ``sample_passages`` of the corpus, over its own terms and the ``common_terms``.
     """
     texts = corpus.keyed(docs, text=corpus.text_bytes())
-    queries = corpus.settle(benchmark_passages(benchmark))
-    n_queries = queries.count()
-    space = _fit_space(texts, queries, n_queries, rank, sample_passages, common_terms)
-    n_blocks = max(-(-n_queries // block_passages), 1)
-    block = F.pmod(F.xxhash64(*queries.columns), F.lit(n_blocks))
+    items = corpus.settle(benchmark_items(benchmark, shared_by))
+    background = Background(texts, sample_passages, common_terms)
+    (n_passages,) = items.select(F.sum(F.size("passages"))).first()
+    n_blocks = -(-(n_passages or 1) // block_passages)
 
     def search(number: int) -> DataFrame:
-        index = BenchmarkIndex(queries.where(block == number).toArrow(), space, thresholds)
+        block = items.where(F.pmod(F.xxhash64("item_id", "words"), F.lit(n_blocks)) == number)
+        index = BenchmarkIndex(block.toArrow(), background.space_for(block, rank), thresholds)
         ddl = f"{KEY_DDL}, item_id bigint, overlap double"
         return corpus.settle(corpus.map_batches(texts, index.leaks, ddl))
 
@@ -238,14 +216,33 @@ def find_leaks(
     )
 
 
-def benchmark_passages(benchmark: DataFrame) -> DataFrame:
-    """Each item cut into the fewest equal passages, with what is needed to confirm a leak."""
-    has_answers = "answer" in benchmark.columns
-    inputs = [corpus.text_bytes(), corpus.text_bytes("answer") if has_answers else F.lit(b"")]
-    cut = corpus.with_computed(
-        benchmark, partial(map, _cut_item), inputs, f"passages array<struct<{_QUERY_DDL}>>"
-    )
-    return cut.selectExpr("bigint(item_id) AS item_id", "inline(passages)").distinct()
+class Background:
+    """How the corpus uses words: the weight of each term, and a sample of its passages."""
+
+    def __init__(self, texts: DataFrame, n_sampled: int, n_common: int):
+        counted = corpus.map_partitions(texts.select("text"), _count_terms, "term bigint, n bigint")
+        # The hashing of terms bounds these rows.
+        terms, counts = counted.groupBy("term").sum("n").toArrow().columns
+        holding = np.zeros(N_TERMS)
+        holding[terms.to_numpy()] = counts.to_numpy()
+        n_passages, holding[0] = holding[0], 0
+        self._idf = (np.log((n_passages + 1) / (holding + 1)) + 0.1).astype(np.float32)
+        self._idf[0] = 0
+        commonest = np.argsort(-holding, kind="stable")[:n_common]
+        self._common = commonest[holding[commonest] > 0]
+        sampled = corpus.thin_out(texts, n_sampled / max(n_passages, 1), KEY).select("text")
+        sample = corpus.map_batches(sampled, _list_passages, "terms array<int>")
+        self._sample = sample.orderBy(F.xxhash64("terms")).limit(n_sampled)
+        self._n_sampled = max(min(n_passages, n_sampled), 1)
+
+    def space_for(self, items: DataFrame, rank: int) -> LatentSpace:
+        passages = items.select(F.explode("terms").alias("terms"))
+        terms = passages.toArrow()["terms"].combine_chunks()
+        vocabulary = np.setdiff1d(np.union1d(terms.flatten().to_numpy(), self._common), [0])
+        # The sample adds how the corpus uses words, and together weighs no more than the items.
+        weight = F.lit(float(min(1, len(terms) / self._n_sampled)))
+        matrix = passages.withColumn("weight", F.lit(1.0)).union(self._sample.select("*", weight))
+        return fit_latent_space(corpus.settle(matrix), self._idf, vocabulary, rank)
 
 
 def longest_common_subsequence(first: list[int], second: list[int]) -> int:
@@ -259,49 +256,21 @@ def longest_common_subsequence(first: list[int], second: list[int]) -> int:
     return len(first) - (row & everything).bit_count()
 
 
-def _cut_item(text: bytes, answer: bytes) -> tuple[list[tuple]]:
-    words, answer_words = (folded_words([part]).hashes.view(np.int64) for part in (text, answer))
-    if len(words) < _MIN_COMMON_WORDS:
-        return ([],)
-    answer_words = answer_words if len(answer_words) else words[-_COMPLETION_WORDS:]
-    passages, words_after = [], len(words)
-    for part in np.array_split(words, -(-len(words) // PASSAGE_WORDS)):
-        words_after -= len(part)
-        terms = np.pad(terms_of(part), (0, PASSAGE_WORDS - len(part)))
-        passages.append((part, terms, answer_words, words_after))
-    return (passages,)
-
-
-def _fit_space(
-    texts: DataFrame, queries: DataFrame, n_queries: int, rank: int, n_sampled: int, n_common: int
-) -> LatentSpace:
-    counted = corpus.map_partitions(texts.select("text"), _count_terms, "term bigint, n bigint")
-    asked = queries.selectExpr("explode(terms) AS term", "0L AS n", "true AS asked")
-    # The hashing of terms bounds these rows.
-    terms = (
-        counted.withColumn("asked", F.lit(False))
-        .union(asked.where("term > 0"))
-        .groupBy("term")
-        .agg(F.sum("n").alias("n"), F.max("asked").alias("asked"))
-        .toArrow()
-    )
-    holding = np.zeros(N_TERMS)
-    holding[terms["term"].to_numpy()] = terms["n"].to_numpy()
-    n_passages, holding[0] = holding[0], 0
-    idf = (np.log((n_passages + 1) / (holding + 1)) + 0.1).astype(np.float32)
-    idf[0] = 0
-    common = np.argsort(-holding, kind="stable")[: min(n_common, np.count_nonzero(holding))]
-    vocabulary = np.union1d(terms.filter(terms["asked"])["term"].to_numpy(), common)
-
-    sampled = corpus.thin_out(texts, n_sampled / max(n_passages, 1), KEY).select("text")
-    sample = corpus.map_batches(sampled, _list_passages, "terms array<int>")
-    sample = sample.orderBy(F.xxhash64("terms")).limit(n_sampled)
-    # The sample adds how the corpus uses words, and together weighs no more than the benchmark.
-    weight = min(1.0, n_queries / max(min(n_passages, n_sampled), 1))
-    matrix = queries.select("terms", F.lit(1.0).alias("weight")).union(
-        sample.select("terms", F.lit(float(weight)))
-    )
-    return fit_latent_space(corpus.settle(matrix), idf, vocabulary, rank)
+def _common(
+    passages: Passages, owner: int, start: int, words: np.ndarray, places: np.ndarray, needed: int
+) -> int:
+    """The most words of one passage of an item near ``start`` that stand in order within twice its
+    length; 0 if they are fewer than ``needed``.
+    """
+    wanted, span = words[places].tolist(), 2 * int(places[-1] - places[0] + 1)
+    first, end = start + places[0] - span - STRIDE, start + places[0] + span + 3 * STRIDE
+    nearby = passages.words(owner, first, end).tolist()
+    if (most := longest_common_subsequence(wanted, nearby)) < needed:
+        return 0
+    common, own = 0, set(wanted)
+    for at in (at for at, word in enumerate(nearby) if word in own and common < most):
+        common = max(common, longest_common_subsequence(wanted, nearby[at : at + span]))
+    return common if common >= needed else 0
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -44,6 +44,11 @@ class LatentSpace:
         """Per row of terms, its latent vector and its words' sum of squared weights."""
         return _sum_rows(self.vectors, self.rows[terms]), np.square(self.idf[terms]).sum(axis=1)
 
+    def retained(self, terms: np.ndarray) -> np.ndarray:
+        """Per row of terms, the share of its length that lies in the space."""
+        vectors, squares = self.project(terms)
+        return np.linalg.norm(vectors, axis=1) / np.sqrt(squares)
+
 
 def terms_of(word_hashes: np.ndarray) -> np.ndarray:
     return (word_hashes.view(np.uint64) % np.uint64(N_TERMS - 1)).astype(np.int32) + 1

@@ -1,19 +1,24 @@
 """The latent space, and the search for benchmark items in it."""
 
 import random
+from itertools import product
 
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from casewatch.llm import corpus, queries
 from casewatch.llm.decontamination import (
-    Passages,
+    Background,
+    BenchmarkIndex,
+    Thresholds,
     WordIndex,
     find_leaks,
     longest_common_subsequence,
 )
 from casewatch.llm.latent import N_TERMS, PASSAGE_WORDS, fit_latent_space, terms_of
+from casewatch.llm.passages import Passages, benchmark_items
 from casewatch.sources.tables import small_table
 from tests.llm.made_up import by_id, documents, odd_documents, prose
 from tests.support.results import rows_of
@@ -80,17 +85,77 @@ def test_word_index_misses_no_pair_of_a_brute_force_search():
         return " ".join(f"w{draws.randrange(60)}" for _ in range(n_words)).encode()
 
     terms = Passages([text(8 + number % 25) for number in range(100)]).terms()
-    passages = Passages([text(draws.randrange(150)) for _ in range(100)])
-    needed = np.maximum(np.count_nonzero(terms, axis=1) // 3, 8)
+    passages = Passages([text(1500)])
+    sizes, words = np.count_nonzero(terms, axis=1), terms_of(passages.hashes).tolist()
+    needed = np.maximum(sizes // 3, 4)
     idf = np.append(0, 1 + np.random.default_rng(0).random(N_TERMS - 1))
-    nearby = [terms_of(passages.around(at, 16, 16)).tolist() for at in range(len(passages.starts))]
-    wanted = {
-        (passage, query)
-        for passage, words in enumerate(nearby)
+    found = set(WordIndex(np.arange(len(terms)), terms, needed, idf).candidates(passages))
+    wanted = [
+        {(place, query) for place in range(at, at + 2 * sizes[query])}
         for query, row in enumerate(terms.tolist())
-        if longest_common_subsequence(row, words) >= needed[query]
+        for at in range(len(words))
+        if longest_common_subsequence(row, words[at : at + 2 * sizes[query]]) >= needed[query]
+    ]
+    assert wanted and all(window & found for window in wanted)
+
+
+@pytest.mark.parametrize(("n_items", "least_latent"), [(150, 0.8), (2000, 0)])
+def test_recall_against_confirming_all_pairs(spark, n_items, least_latent):
+    items = [prose(f"item{n}", 8 + n * 7 % 60) for n in range(n_items)]
+    parts = (item.rsplit(" ", 4) for item in items[:33])
+    leaks = (" ".join([reworded(q, (99, 6, 3)[n % 3]), *a]) for n, (q, *a) in enumerate(parts))
+    texts = [f"{prose(n, n % 23)} {leak} {prose(-n, 5)}" for n, leak in enumerate(leaks)]
+    docs = documents(spark, [*texts, *map(prose, range(300))])
+    block = corpus.settle(benchmark_items(small_table(spark, list(enumerate(items)), BENCHMARK), 3))
+    background = Background(corpus.keyed(docs, text=corpus.text_bytes()), 10_000, 4096)
+    index = BenchmarkIndex(block.toArrow(), background.space_for(block, 192), Thresholds())
+    passages = Passages([text.encode() for text in texts])
+
+    def pairs(candidates):
+        return {leak[:2] for leak in index.confirm(passages, candidates)}
+
+    everything = pairs(product(passages.starts.tolist(), range(len(index.is_latent))))
+    by_cosine = pairs(index.by_cosine.candidates(passages))
+    found = by_cosine | pairs(index.by_words.candidates(passages))
+    assert len(everything) >= 30 and len(found & everything) >= 0.9 * len(everything)
+    assert len(by_cosine) >= least_latent * len(everything)
+
+
+def test_the_query_finds_every_item_that_a_document_holds_verbatim(spark, data_dirs):
+    folder = data_dirs["sf0.01"]
+    found = queries.benchmark_leaks(spark, folder)
+    assert found.columns == ["doc_id", "contaminated", "overlap", "item_ids"]
+    docs, items = (queries.read(spark, folder, n).collect() for n in ("documents", "benchmark"))
+    copied = {(d.doc_id, i.item_id) for d in docs for i in items if i.text in (d.text or "")}
+    assert copied and copied <= set(found.selectExpr("doc_id", "explode(item_ids)").collect())
+
+
+def test_short_items_unspaced_scripts_and_shared_instructions(spark):
+    # The questions are made up for the test.
+    novel = "Who wrote the novel Pride and Prejudice?"
+    planet = "Which planet of our system has most moons?"
+    apples = "小明有五个苹果，他给了小红两个，请问小明还剩几个苹果？"
+    instruction, lone_instruction = prose("instruction", 70), prose("lone", 32)
+    items = [novel, planet, apples, "Define entropy", f"{lone_instruction} {prose('own', 32)}"]
+    items += [f"{instruction} {prose(f'question{n}', 20)}" for n in range(4)]
+    items += [f"{instruction} What is {n} squared?" for n in range(3)]
+    wanted = {
+        novel: [0],
+        f"{prose(1)} {novel.upper()} {prose(2)}": [0],
+        novel.replace("wrote", "filmed"): [],
+        f"{prose(3)} {planet.replace('our', 'this')}": [1],
+        f"今天的练习：{apples}答案是三个。": [2],
+        "今天天气很好，小明和小红一起去公园散步。": [],
+        "define ENTROPY.": [3],
+        f"We define entropy below. {prose(4)}": [],
+        f"{lone_instruction} {prose(5)}": [],
+        f"{instruction} {prose(6)}": [],
+        f"{prose(7)} {prose('question2', 20)}": [7],
+        f"{instruction} What is 1 squared?": [10],
     }
-    assert wanted and wanted <= set(WordIndex(terms, needed, idf).candidates(passages))
+    docs = documents(spark, [*wanted, *map(prose, range(10, 60))])
+    found = by_id(find_leaks(docs, small_table(spark, list(enumerate(items)), BENCHMARK)))
+    assert [found[n]["item_ids"] for n in range(62)] == [*wanted.values(), *[[]] * 50]
 
 
 def test_a_loose_paraphrase_counts_only_with_its_answer(spark):
