@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from casewatch.llm import markov
-from casewatch.llm.queries import URL_RULES
+from casewatch.llm.queries import URL_RULES, url_verdicts
 from casewatch.llm.url_filter import apply_rules, fit_url_model, judge_urls
 from casewatch.sources.tables import small_table
 from tests.support.results import rows_of
@@ -101,3 +101,12 @@ def test_without_examples_every_address_is_allowed(spark):
     model = fit_url_model(apply_rules(pages.limit(0), URL_RULES))
     assert [row.verdict for row in judge_urls(pages, URL_RULES, model).collect()] == ["allow"] * 2
     assert judge_urls(pages.limit(0), URL_RULES, model).collect() == []
+
+
+def test_the_query_gives_each_page_its_ruling(spark, tmp_path):
+    pages = small_table(spark, list(enumerate(RULINGS)), "page_id bigint, url string")
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    found = url_verdicts(spark, str(tmp_path)).select("page_id", "host", "path", "rule", "verdict")
+    for row, (*parts, verdict) in zip(sorted(found.collect()), RULINGS.values(), strict=True):
+        assert list(row[1:4]) == parts
+        assert row.verdict in ([verdict] if verdict else ["allow", "block"])
