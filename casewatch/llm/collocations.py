@@ -33,7 +33,6 @@ _STOPS = b".,;:!?\n\v\f\r"
 _TO_PLAIN = bytes.maketrans(
     UPPER_CASE + b"\t" + _STOPS, UPPER_CASE.lower() + b" " + b"." * len(_STOPS)
 )
-_PAIR_KEY = "unhex(lpad(hex(`left`), 16, '0') || lpad(hex(`right`), 16, '0'))"
 # ``heads[i]`` counts a phrase's first ``i + 1`` words, and ``tails[i]`` all but its first ``i``.
 _WEAKEST_CUT = """
     array_min(transform(sequence(1, size(heads) - 1), k -> struct(
@@ -118,14 +117,18 @@ def _words(batch: pa.RecordBatch) -> Units:
 
 
 def _pairs(batch: pa.RecordBatch) -> Units:
-    """A pair's key is its two ids, as ``_PAIR_KEY`` writes them."""
     ids, bounds = from_lists(batch["ids"])
     firsts = neighbours(ids)
-    packed = pa.py_buffer(np.column_stack([ids[firsts], ids[firsts + 1]]).astype(">i8").tobytes())
-    pairs = pa.Array.from_buffers(pa.binary(16), len(firsts), [None, packed]).dictionary_encode()
+    pairs = _pair_keys(ids[firsts], ids[firsts + 1]).dictionary_encode()
     indexes = np.full(len(ids), GAP)
     indexes[firsts] = pairs.indices.to_numpy()
-    return Units(pairs.dictionary.cast(pa.binary()), indexes, bounds)
+    return Units(pairs.dictionary, indexes, bounds)
+
+
+def _pair_keys(left: pa.Array, right: pa.Array) -> pa.Array:
+    """Both ids in little-endian bytes. Arrow's hash can hardly tell small big-endian ones apart."""
+    packed = pa.py_buffer(np.column_stack([left, right]).astype("<i8").tobytes())
+    return pa.Array.from_buffers(pa.binary(16), len(left), [None, packed]).cast(pa.binary())
 
 
 def _count_words(texts: DataFrame, min_count: int) -> tuple[DataFrame, DataFrame]:
@@ -156,7 +159,7 @@ def _frequent_pairs(sequences: DataFrame, min_count: int, tile_bits: int) -> Dat
         .groupBy("left", "right")
         .agg(F.expr("sum(count) AS count"))
         .where(F.col("count") >= min_count)
-        .withColumn("key", F.expr(_PAIR_KEY))
+        .withColumn("key", F.arrow_udf(_pair_keys, "binary")("left", "right"))
     )
 
 
