@@ -145,7 +145,7 @@ def _relaxed_optimum(
     basis = np.diag(capacity // sizes).astype(float)
     inverse = np.diag(1 / (capacity // sizes))
     shares = inverse @ [histogram[size] for size in sizes]
-    offers = np.array([[configuration[size] for size in sizes.tolist()] for configuration in known], float)
+    offers = np.array([[counts[size] for size in sizes.tolist()] for counts in known], float)
     for _ in range(_PIVOTS_PER_SIZE * len(sizes)):
         prices = inverse.sum(axis=0)
         worth = offers @ prices

@@ -56,6 +56,68 @@ FROM judged
 GROUP BY doc_id
 """
 
+# What ``benchmark_matches`` returns, with every document scored for every item.
+BENCHMARK_MATCHES_SQL = r"""
+WITH texts AS (
+    SELECT true AS asks, item_id AS id, text FROM benchmark
+    UNION ALL SELECT false, doc_id, text FROM documents
+), counts AS (
+    SELECT asks, id, term, count(*) AS tf
+    FROM (SELECT asks, id, unnest(regexp_extract_all(
+              translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+              '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+          FROM texts)
+    GROUP BY asks, id, term
+), whole AS (
+    SELECT count(DISTINCT id) AS n_docs, sum(tf) AS n_terms FROM counts WHERE NOT asks
+), held AS (
+    SELECT id, term, tf,
+        floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) OVER (PARTITION BY term) + 1))) AS w,
+        75 + 25 * sum(tf) OVER (PARTITION BY id) * n_docs // n_terms AS m
+    FROM counts, whole WHERE NOT asks
+), scored AS (
+    SELECT q.id AS item_id, d.id AS doc_id,
+        sum(q.tf * w::BIGINT * (1000000000 * d.tf // (1000 * d.tf + 12 * m)))::BIGINT AS score
+    FROM counts q JOIN held d USING (term) WHERE q.asks GROUP BY q.id, d.id
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank,
+    doc_id, score
+FROM scored WHERE score > 0 QUALIFY rank <= 20
+"""
+
+# What ``top_phrases`` returns, with every phrase of every piece counted.
+TOP_PHRASES_SQL = r"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+              translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+              '[.,;:!?\x0A-\x0D]')) AS piece
+          FROM documents)
+), frequent AS (
+    SELECT lang, words[i:i + size - 1] AS span, count(*) AS f
+    FROM (SELECT *, generate_subscripts(words, 1) AS i FROM pieces), range(1, 6) sizes(size)
+    WHERE i + size - 1 <= len(words) GROUP BY lang, span HAVING f >= 100
+), inner_spans AS (
+    SELECT lang, span[i:j] AS span, f FROM frequent, range(1, 6) s(i), range(1, 6) e(j)
+    WHERE i < j AND j <= len(span) AND j - i + 1 < len(span)
+), cuts AS (
+    SELECT *, span[:k] AS head, span[k + 1:] AS tail
+    FROM (SELECT * FROM frequent EXCEPT SELECT * FROM inner_spans), range(1, 5) places(k)
+    WHERE k < len(span)
+), scored AS (
+    SELECT c.lang, array_to_string(c.span, ' ') AS phrase, c.f AS a, h.f AS l, t.f AS r, n,
+        (1000 * c.f::HUGEINT * n // (h.f::HUGEINT * t.f))::BIGINT AS score
+    FROM cuts c
+    JOIN frequent h ON h.lang = c.lang AND h.span = c.head
+    JOIN frequent t ON t.lang = c.lang AND t.span = c.tail
+    JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) s ON s.lang = c.lang
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.span ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM scored QUALIFY rank <= 2000
+"""
+
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")

@@ -13,6 +13,7 @@ from casewatch.llm import collocations, queries
 from casewatch.llm.collocations import best_phrases, mine_phrases
 from casewatch.llm.pair_tiles import count_pairs
 from tests.llm.made_up import documents, odd_documents, prose
+from tests.support.results import run_sql
 
 
 def spans_of(words, longest):
@@ -62,7 +63,8 @@ def test_the_query_equals_brute_force(spark, data_dirs):
     numbers = [(name, "bigint") for name in ("a", "l", "r", "n", "score")]
     assert found.dtypes == [("lang", "string"), ("rank", "bigint"), ("phrase", "string"), *numbers]
     expected = brute_force(queries.read(spark, data_dirs["sf0.01"], "documents"), 100)
-    assert rows_of(found) == sorted(ranked(expected, 2000)) != []
+    stated = (tuple(row.values()) for row in run_sql(data_dirs["sf0.01"], queries.TOP_PHRASES_SQL))
+    assert rows_of(found) == sorted(ranked(expected, 2000)) == sorted(stated) != []
 
 
 def test_dictionaries_beyond_the_broadcast_give_the_same_phrases(spark, settings):

@@ -14,6 +14,7 @@ from casewatch.llm.lexical_search import Bm25, search
 from casewatch.llm.norm_buckets import Bucket, Ranking
 from casewatch.sources.tables import small_table
 from tests.llm.made_up import documents, odd_documents, prose
+from tests.support.results import run_sql
 
 ITEMS = "item_id bigint, text string"
 
@@ -62,7 +63,8 @@ def test_the_query_equals_brute_force(spark, data_dirs):
         ("score", "bigint"),
     ]
     tables = (queries.read(spark, folder, name) for name in ("documents", "benchmark"))
-    assert rows_of(found) == brute_force(*tables)
+    stated = Counter(tuple(row.values()) for row in run_sql(folder, queries.BENCHMARK_MATCHES_SQL))
+    assert rows_of(found) == brute_force(*tables) == stated
 
 
 def test_ties_among_many_copies_go_by_id_across_blocks_and_buckets(spark):
