@@ -4,7 +4,6 @@ from datetime import datetime, timedelta
 from itertools import product
 
 import pytest
-from pyspark.sql import functions as F
 
 from casewatch.functions import clock
 from casewatch.operators.cases import as_actions, net_effects
