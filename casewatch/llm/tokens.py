@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain, pairwise
+from itertools import chain, islice, pairwise
 from pathlib import Path
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ class Vocabulary:
     """A file of the ``tokenizers`` library on the driver, and the id that ends each document.
 
     ``by_word`` says that the tokenizer drops white space and encodes what lies between without
-    regard to its neighbours. A task then encodes each word once, which is several times faster.
+    regard to its neighbours. A worker then encodes each word once, which is several times faster.
     """
 
     path: str
@@ -42,7 +43,7 @@ class Vocabulary:
 
 
 def tokenize(
-    docs: DataFrame, vocabulary: Vocabulary, capacity: int = 4096, cached_words: int = 1 << 20
+    docs: DataFrame, vocabulary: Vocabulary, capacity: int = 4096, cached_words: int = 1 << 21
 ) -> DataFrame:
     """A row per piece: ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids``.
 
@@ -50,7 +51,7 @@ def tokenize(
     ids is cut, into full pieces and a rest. A null or empty text is just the end id. Every row is a
     document, repeated ones and those with a null id too. Other columns are left out.
 
-    ``cached_words`` bounds what a task remembers, and doesn't affect the result.
+    ``cached_words`` bounds what a worker remembers, and doesn't affect the result.
     """
     definition = Path(vocabulary.path).read_text(encoding="utf-8")
     corpus.require(
@@ -59,22 +60,25 @@ def tokenize(
             "a tokenizer that drops white space": not vocabulary.by_word or _is_by_word(definition),
         }
     )
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
     schema = to_arrow_schema(StructType.fromDDL(_PIECES))
     end, by_word = np.array([vocabulary.end_id], ID_TYPE), vocabulary.by_word
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark gives a task one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoder = Encoder(shared.value, cached_words)
-        encode = encoder.by_word if by_word else encoder.whole
+        # A worker keeps its copy of a broadcast, so its later tasks find the words already encoded.
+        own = shared.value
+        if "encoder" not in own:
+            own["encoder"] = Encoder(own["definition"], cached_words)
+        encode = own["encoder"].by_word if by_word else own["encoder"].whole
         for batch in batches:
             ids, bounds = encode(batch["text"].to_pylist())
             rows = []
             for doc_id, (first, last) in zip(batch[0].to_pylist(), pairwise(bounds), strict=True):
-                own = np.append(ids[first:last], end)
-                for piece, start in enumerate(range(0, len(own), capacity)):
-                    part = own[start : start + capacity]
+                whole = np.append(ids[first:last], end)
+                for piece, start in enumerate(range(0, len(whole), capacity)):
+                    part = whole[start : start + capacity]
                     rows.append((doc_id, piece, start, len(part), part.tobytes()))
             yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
 
@@ -90,6 +94,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._divider, _ = self._encode([_DIVIDER])
+        self._takes_letters = self._passes_letters_to_model()
         self._cached_words = cached_words
         self._words = pa.array([], pa.large_binary())
         self._ids = pa.array([], pa.list_(pa.uint32()))
@@ -105,13 +110,29 @@ class Encoder:
             self._words, self._ids = self._words[:kept], self._ids[:kept]
         n_known = len(self._words)
         numbered = pc.dictionary_encode(pa.concat_arrays([self._words, words]))
-        self._words = numbered.dictionary
-        new = [word.decode(errors="replace") for word in self._words[n_known:].to_pylist()]
-        calls = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
-        self._ids = pa.concat_arrays([self._ids, *map(self._encode_words, calls)])
-        ids, word_bounds = from_lists(self._ids.take(numbered.indices[n_known:]))
+        ids = pa.concat_arrays([self._ids, self._encode_new(numbered.dictionary[n_known:])])
+        self._words, self._ids = numbered.dictionary, ids
+        ids, word_bounds = from_lists(ids.take(numbered.indices[n_known:]))
         return ids, word_bounds[bounds]
 
+    def _encode_new(self, words: pa.Array) -> pa.ListArray:
+        """Words of a-z alone skip normalising and splitting, which cost more than the model."""
+        spelt = np.array(words.to_pylist(), object)
+        is_plain = np.array([word.isalpha() and word.islower() for word in spelt], bool)
+        is_plain &= self._takes_letters
+        model = self._tokenizer.model
+        plain = [[token.id for token in model.tokenize(word.decode())] for word in spelt[is_plain]]
+        others = (word.decode(errors="replace") for word in spelt[~is_plain])
+        calls = iter(lambda: list(islice(others, _WORDS_PER_CALL)), [])
+        parts = [pa.array(plain, self._ids.type), *map(self._encode_words, calls)]
+        return pa.concat_arrays(parts).take(np.argsort(np.argsort(~is_plain, kind="stable")))
+
+    def _passes_letters_to_model(self) -> bool:
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        direct = [token.id for token in self._tokenizer.model.tokenize(ascii_lowercase)]
+        whole, _ = self._encode([ascii_lowercase])
+        return direct == whole.tolist() and not any(map(str.isalpha, added))
+
     def _encode_words(self, words: Sequence[str]) -> pa.ListArray:
         """One text with a divider after each word is faster, unless a word has the divider's id."""
         ids, _ = self._encode([f" {_DIVIDER} ".join([*words, ""])])
