@@ -33,7 +33,7 @@ _PUNCTUATION = {
 _FEATURES = 1 << 18
 _MIN_WORDS_TO_VOTE, _MIN_CHARACTERS_TO_VOTE = 5, 25
 _LONGEST_WORD, _USUAL_WORD = 30, 5
-_LONG_RUN_LOG_ODDS = -4.0
+_LONG_RUN_BIAS = -2.0
 # Shares are taken as if each text had this many more words, so a few words can't look extreme.
 _PADDING_WORDS = 10
 _STEPS, _RATE, _RIDGE = 80, 1.0, 1e-5
@@ -60,9 +60,9 @@ class Tokens:
     def share(self, marked: np.ndarray) -> np.ndarray:
         return self.total(marked) / np.maximum(self.words.counts, 1)
 
-    def prior(self) -> np.ndarray:
-        """Per text, what its long runs add to the log-odds before anything is learnt."""
-        return _LONG_RUN_LOG_ODDS * self.total(self.weights * (self.shapes >= LONG)) / self._sizes
+    def in_long_runs(self) -> np.ndarray:
+        """Per text, the share of its weight that lies in long runs."""
+        return self.total(self.weights * (self.shapes >= LONG)) / self._sizes
 
     def alphabet(self) -> np.ndarray:
         """Per text, about how many different characters it has, up to 64."""
@@ -140,7 +140,7 @@ class QualityModel:
     def scores(self, texts: list[bytes]) -> Iterator[tuple[float]]:
         for chunk in chunks(texts):
             tokens = Tokens(texts[chunk])
-            scores = sigmoid(tokens.bags().times(self.weights) + self.bias + tokens.prior())
+            scores = _scores(tokens.bags(), tokens.in_long_runs(), self.weights, self.bias)
             yield from zip((scores * (tokens.words.counts > 0)).tolist(), strict=True)
 
 
@@ -168,16 +168,16 @@ def fit_quality_model(
     def examples(texts: list[bytes]) -> Iterator[tuple]:
         for tokens in (Tokens(texts[chunk]) for chunk in chunks(texts)):
             posteriors = labels.posterior(np.array(vote(tokens))).tolist()
-            priors, bags = tokens.prior().tolist(), tokens.bags().summed().by_row()
-            for posterior, prior, bag in zip(posteriors, priors, bags, strict=True):
-                yield posterior, prior, *bag
+            runs, bags = tokens.in_long_runs().tolist(), tokens.bags().summed().by_row()
+            for posterior, in_runs, bag in zip(posteriors, runs, bags, strict=True):
+                yield posterior, in_runs, *bag
 
     sample = corpus.thin_out(texts, max_examples / max(sum(tally["count"]), 1), corpus.KEY)
-    ddl = f"good double, prior double, {BAG_DDL}"
+    ddl = f"good double, in_runs double, {BAG_DDL}"
     labelled = corpus.with_computed(sample, examples, [F.col("text")], ddl)
     table = labelled.drop("text").orderBy("draw").limit(max_examples).toArrow()
-    posteriors, priors = table["good"].to_numpy(), table["prior"].to_numpy()
-    return QualityModel(labels, *_fit_scorer(Bags.from_table(table), posteriors, priors))
+    posteriors, in_runs = table["good"].to_numpy(), table["in_runs"].to_numpy()
+    return QualityModel(labels, *_fit_scorer(Bags.from_table(table), in_runs, posteriors))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, *, threshold: float = 0.5) -> DataFrame:
@@ -186,12 +186,18 @@ def score_quality(docs: DataFrame, model: QualityModel, *, threshold: float = 0.
     return scored.withColumn("keep", F.col("score") >= threshold)
 
 
-def _fit_scorer(bags: Bags, posteriors: np.ndarray, priors: np.ndarray) -> tuple[np.ndarray, float]:
+def _scores(bags: Bags, in_runs: np.ndarray, weights: np.ndarray, bias: float) -> np.ndarray:
+    return sigmoid(bags.times(weights) + bias * (1 - in_runs) + _LONG_RUN_BIAS * in_runs)
+
+
+def _fit_scorer(
+    bags: Bags, in_runs: np.ndarray, posteriors: np.ndarray
+) -> tuple[np.ndarray, float]:
     """Logistic regression towards the posteriors."""
 
     def gradients(weights: np.ndarray, bias: np.ndarray) -> list[np.ndarray]:
-        errors = (sigmoid(bags.times(weights) + bias + priors) - posteriors) / max(bags.n_rows, 1)
-        return [bags.transposed_times(errors, _FEATURES) + _RIDGE * weights, errors.sum()]
+        errors = (_scores(bags, in_runs, weights, bias) - posteriors) / max(bags.n_rows, 1)
+        return [bags.transposed_times(errors, _FEATURES) + _RIDGE * weights, errors @ (1 - in_runs)]
 
     weights, bias = minimize(gradients, [np.zeros(_FEATURES), np.zeros(())], _STEPS, _RATE)
     return weights.astype(np.float32), float(bias)
