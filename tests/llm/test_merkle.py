@@ -1,5 +1,9 @@
 """Merkle fingerprints and the edits that they locate."""
 
+import re
+from collections import Counter
+
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -57,3 +61,15 @@ def test_odd_rows(spark):
 
 def test_empty_table(spark):
     assert merkle.fingerprint_documents(documents(spark, [])).select("tree").collect() == []
+
+
+@settings(deadline=None)
+@given(TEXTS, TEXTS)
+def test_likeness_is_the_share_of_bytes_in_sentences_that_both_texts_have(old, new):
+    def sentences(text):
+        lines = text.splitlines(keepends=True)
+        return Counter(s for line in lines for s in re.findall(rb"(?s).*?[.!?]\s+|.+", line))
+
+    shared = sum(map(len, (sentences(old) & sentences(new)).elements()))
+    likeness, _, _ = compare(build_tree(old), build_tree(new))
+    assert likeness == pytest.approx(2 * shared / len(old + new) if old + new else 1)
