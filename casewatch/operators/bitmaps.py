@@ -14,7 +14,6 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casewatch.operators.skew import fits_broadcast
 from casewatch.sources.scratch import materialize_measured
 
 WORDS_SETTING = "spark.casewatch.bitmapWords"
@@ -53,12 +52,10 @@ def bitmaps(wanted: DataFrame, number: str) -> list[Bitmap]:
     others = [name for name in wanted.columns if name != number]
     bits = F.expr(f"bit_or(shiftleft(1L, int({number} & 63))) AS _bits")
     words = wanted.groupBy(F.shiftright(number, 6).alias("_word"), *others).agg(bits)
-    if fits_broadcast(wanted):
+    most = int(wanted.sparkSession.conf.get(WORDS_SETTING, str(DEFAULT_WORDS)))
+    if wanted.count() <= most:
         return [Bitmap(words, number, F.lit(True))]
     words, n_words = materialize_measured(words.orderBy("_word"), "count(*)")
-    if not n_words:
-        return [Bitmap(words, number, F.lit(False))]
-    most = int(wanted.sparkSession.conf.get(WORDS_SETTING, str(DEFAULT_WORDS)))
     n_ranges = -(-n_words // most)
     shares = [n / n_ranges for n in range(n_ranges)]
     quantiles = F.percentile_approx("_word", shares, _RANKS_PER_RANGE * n_ranges)

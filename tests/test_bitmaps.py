@@ -5,7 +5,6 @@ from random import Random
 import pytest
 
 from casewatch.operators.bitmaps import WORDS_SETTING, bitmaps
-from casewatch.operators.skew import BROADCAST_SETTING
 from casewatch.sources.scratch import materialize
 from casewatch.sources.tables import small_table
 
@@ -13,15 +12,14 @@ NUMBERS = [*range(-130, 700), -(2**63), 2**60, 2**63 - 1]
 LAYOUT = "lane int, number bigint"
 
 
-@pytest.mark.parametrize(("n_wanted", "broadcast_bytes"), [(300, 2**20), (300, 0), (0, 0)])
-def test_ranges_keep_each_wanted_row_once(spark, settings, n_wanted, broadcast_bytes):
-    settings(BROADCAST_SETTING, str(broadcast_bytes))
-    settings(WORDS_SETTING, "10")
+@pytest.mark.parametrize(("n_wanted", "most_words"), [(300, 1000), (300, 10), (0, 10)])
+def test_ranges_keep_each_wanted_row_once(spark, settings, n_wanted, most_words):
+    settings(WORDS_SETTING, str(most_words))
     rows = [(lane, number) for lane in (0, 1) for number in NUMBERS]
     wanted = Random(0).choices(rows, k=n_wanted) + rows[-3:] * bool(n_wanted)
     ranges = bitmaps(materialize(small_table(spark, wanted, LAYOUT)), "number")
     table = small_table(spark, rows, LAYOUT)
     kept = [tuple(row) for part in ranges for row in part.keep(table, ["lane"]).collect()]
     assert sorted(kept) == sorted(set(wanted))
-    if n_wanted and not broadcast_bytes:
+    if n_wanted > most_words:
         assert len(ranges) > 2 and all(part.words.count() <= 12 for part in ranges)

@@ -1,9 +1,12 @@
 """Tables in Spark's keyed state: what a batch touches, and the rules for one key."""
 
+import subprocess
+import sys
 from datetime import datetime, timedelta
 from itertools import product
 
 import pytest
+from pyspark import cloudpickle
 
 from casewatch.functions import clock
 from casewatch.operators.cases import as_actions, net_effects
@@ -12,8 +15,10 @@ from casewatch.operators.messages import slim_mutations
 from casewatch.schemas import CASES, STATE_POLICIES
 from casewatch.sources.tables import small_table
 from casewatch.streaming.cases import live_cases
-from casewatch.streaming.keepers.cases import CaseKeeper
+from casewatch.streaming.keepers.base import RowProcessor
+from casewatch.streaming.keepers.cases import CaseKeeper, NewestKeeper
 from casewatch.streaming.keepers.deadlines import Deadlines
+from casewatch.streaming.keepers.persons import PersonKeeper, SpellKeeper
 from tests.support import builders as b
 from tests.support.crashes import BEFORE_COMMIT, crash
 
@@ -60,6 +65,13 @@ def test_a_deadline_drawn_before_the_clock_waits_for_the_clock_to_move():
     assert keeper.alarm(row) == now + 1 and keeper.advance(row, [], now) == (row, [])
 
 
+def test_executors_need_no_copy_of_the_library():
+    keepers = CaseKeeper(Deadlines(POLICIES, 0)), NewestKeeper(), PersonKeeper(1), SpellKeeper(1)
+    sent = cloudpickle.dumps([RowProcessor(keeper, None) for keeper in keepers])
+    receive = "import pickle, sys; sys.modules['casewatch'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", receive], input=sent, check=True)
+
+
 def test_a_batch_touches_only_its_own_and_its_due_keys(spark, site, rules):
     def apply(now, *messages):
         with site.store.transaction() as run:
