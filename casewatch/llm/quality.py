@@ -32,7 +32,8 @@ _PUNCTUATION = {
 
 _FEATURES = 1 << 18
 _MIN_WORDS_TO_VOTE, _MIN_CHARACTERS_TO_VOTE = 5, 25
-_LONGEST_WORD, _USUAL_WORD = 30, 5
+# A run is long if it has more characters than a key or an address would.
+_LONGEST_WORD, _USUAL_WORD = 100, 5
 _LONG_RUN_BIAS = -2.0
 # Shares are taken as if each text had this many more words, so a few words can't look extreme.
 _PADDING_WORDS = 10

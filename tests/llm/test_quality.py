@@ -39,7 +39,7 @@ def test_a_clean_corpus_loses_nothing(spark):
 def test_junk_without_spaces_goes_and_prose_without_spaces_stays(spark):
     # Junk and a sentence about the weather, made up for the test.
     junk = ["x" * 5000, "@@@@####$$$$%%%%" * 200]
-    clean = ["今天天气很好，我们一起去公园散步，然后回家吃晚饭。" * 2, "Yes."]
+    clean = ["今天天气很好，我们一起去公园散步，然后回家吃晚饭。" * 6, "Yes."]
     ordinary = [prose(number, 1 + number) for number in range(300)]
     docs = documents(spark, [*junk, *clean, *ordinary])
     rejected = score_quality(docs, fit_quality_model(docs)).where("NOT keep")
