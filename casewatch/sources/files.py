@@ -30,11 +30,6 @@ class Files:
         system, located = self.locate(path)
         return system.exists(located)
 
-    def size(self, path: str) -> int:
-        """The bytes of all files below a folder."""
-        system, located = self.locate(path)
-        return system.getContentSummary(located).getLength()
-
     def make_folder(self, path: str) -> None:
         system, located = self.locate(path)
         system.mkdirs(located)
