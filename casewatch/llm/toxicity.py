@@ -17,7 +17,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +36,8 @@ _BUCKETS = 1 << _BUCKET_BITS
 # Averages are taken as if each text had this many more words, so one word can't look extreme.
 _PADDING_WORDS = 20
 _STEPS, _BATCH_TEXTS = 150, 128
+# More batches than this are each used too seldom to be worth their memory.
+_KEPT_BATCHES = 32
 # The first step of the most telling vector, of the softmax, and of its bias.
 _VECTOR_RATE, _OUTPUT_RATE, _BIAS_RATE = 3.0, 0.5, 1.0
 # Other vectors move slower by this power of their share of the greatest evidence.
@@ -264,14 +266,18 @@ def _train(
         return [0 * vectors, output, np.array([1.0, -1.0])]
     bias = np.log(np.bincount(toxic, weights))
     rates = _VECTOR_RATE * (evidence / evidence.max()).astype(np.float32) ** _EVIDENCE_POWER
+    # A vector starts far smaller than its first step, so those that hardly move add no noise.
     vectors *= rates[:, None] / 3000
     n_batches, by_class = -(-len(examples) // _BATCH_TEXTS), np.lexsort((weights, toxic))
     examples = examples.append_column("weight", [weights * n_batches / weights.sum()])
-    batches = [MiniBatch(examples.take(by_class[n::n_batches]), buckets) for n in range(n_batches)]
+
+    @lru_cache(maxsize=n_batches if n_batches <= _KEPT_BATCHES else 0)
+    def batch_number(number: int) -> MiniBatch:
+        return MiniBatch(examples.take(by_class[number::n_batches]), buckets)
 
     row_squares, squares = np.full(len(buckets), 1e-20, np.float32), np.full(2, 1e-20)
     for step in range(max(_STEPS, n_batches)):
-        batch = batches[step % n_batches]
+        batch = batch_number(step % n_batches)
         touched = vectors.take(batch.rows, axis=0)
         seen = draws.random(len(touched), np.float32) >= _DROPOUT
         _, (by_vector, by_output, by_bias) = batch.gradients(touched, output, bias, seen)
