@@ -86,6 +86,7 @@ class KeyedTable:
         self._folder: str | None = None
         self._last_batch = -1
         self._made: list[str] = []
+        self._spent: list[str] = []
 
     def apply(self, run: Transaction, inputs: DataFrame, now: int | None = None) -> DataFrame:
         """Apply a few rows per key and move the clock; the reports last until the next call."""
@@ -105,7 +106,7 @@ class KeyedTable:
             # The clock alone makes Spark run a batch, in case the timers have not fired yet.
             inputs, name = inputs.limit(0), f"{name}-{uuid4().hex}"
         else:
-            self._remove_own_files()
+            self._spent, self._made = self._spent + self._made, []
         self._write_once(self._with_clock(inputs, now), f"{inbox}/{name}")
         if folder != self._folder:
             self.stop()
@@ -175,6 +176,7 @@ class KeyedTable:
     def _keep(self, folder: str, reports: DataFrame, batch: int) -> None:
         self._write_once(reports, f"{folder}/reports/{batch}")
         self._last_batch = batch
+        self._remove_spent_files()
 
     def _write_once(self, rows: DataFrame, path: str) -> None:
         """Write a folder that appears whole. If an earlier attempt got that far, that stays."""
@@ -186,10 +188,14 @@ class KeyedTable:
             self._files.rename(draft, path)
             self._made.append(path)
 
-    def _remove_own_files(self) -> None:
-        """The deliveries and reports that this object wrote for earlier batches."""
-        while self._made:
-            system, made = self._files.locate(self._made.pop())
+    def _remove_spent_files(self) -> None:
+        """The deliveries and reports that this object wrote for earlier batches.
+
+        Only safe inside a batch: between batches the stream lists its inbox, and fails if a folder
+        vanishes meanwhile.
+        """
+        while self._spent:
+            system, made = self._files.locate(self._spent.pop())
             system.delete(made, True)
 
 

@@ -14,11 +14,12 @@ from casewatch.operators.deadlines import assign_deadlines, case_rules
 from casewatch.operators.messages import slim_mutations
 from casewatch.schemas import CASES, STATE_POLICIES
 from casewatch.sources.tables import small_table
-from casewatch.streaming.cases import live_cases
+from casewatch.streaming.cases import CASE_STATES, live_cases
 from casewatch.streaming.keepers.base import RowProcessor
 from casewatch.streaming.keepers.cases import CaseKeeper, NewestKeeper
 from casewatch.streaming.keepers.deadlines import Deadlines
 from casewatch.streaming.keepers.persons import PersonKeeper, SpellKeeper
+from casewatch.streaming.keyed import KeyedTable, kept_by
 from tests.support import builders as b
 from tests.support.crashes import BEFORE_COMMIT, crash
 
@@ -103,3 +104,25 @@ def test_a_batch_touches_only_its_own_and_its_due_keys(spark, site, rules):
         cases.stop()
     left = {row.case_id for row in site.store.read(CASES).collect()}
     assert len(left) == 201 and "hot" in left, "an abandoned batch must leave no trace"
+
+
+def test_spent_deliveries_go_but_not_while_the_stream_lists_its_inbox(spark, site, monkeypatch):
+    files, rename, inboxes = site.store.files, site.store.files.rename, []
+
+    def watch(source, target):
+        inbox = target.rpartition("/")[0]
+        if inbox.endswith("/inbox") and files.exists(inbox):
+            inboxes.append((inbox, files.subfolders(inbox)))
+        rename(source, target)
+
+    monkeypatch.setattr(files, "rename", watch)
+    states = KeyedTable(site.store, kept_by(NewestKeeper(), CASE_STATES, sign="int"))
+    try:
+        for _ in range(2):
+            with site.store.transaction() as run:
+                states.apply(run, spark.sql("SELECT 'gone' AS case_id, 'delete' AS action"))
+    finally:
+        states.stop()
+    [(inbox, while_idle)] = inboxes
+    afterwards = files.subfolders(inbox)
+    assert len(while_idle) == len(afterwards) == 1 and while_idle != afterwards
