@@ -1,4 +1,4 @@
-"""The streaming jobs as backfills: each reads its tables in batches, restarting between them."""
+"""The streaming jobs as backfills: each reads its tables in batches, with a restart midway."""
 
 from __future__ import annotations
 

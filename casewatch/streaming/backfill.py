@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial, reduce
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -43,23 +44,38 @@ def backfill(start: Callable[..., StreamingQuery], *tables: DataFrame) -> None:
     """Run ``start(*streams, settings)`` over tables whose rows each name their ``batch``.
 
     Spark's file source orders files only by their age. So a batch enters the job's inbox when the
-    one before it is done. In between, the job stops and resumes from its checkpoint. It runs once
-    even without rows, and its inbox and checkpoint are removed at the end.
+    one before it is done, as one folder, which keeps the tables in step. Starting a job loads all
+    its state, so it runs on from batch to batch, and resumes from its checkpoint only once, midway.
+    It runs even without rows, and its inbox and checkpoint are removed at the end.
     """
     spark = tables[0].sparkSession
-    files, streams, batches = Files(spark), [], {}
+    files, names = Files(spark), [f"table_{number}" for number in range(len(tables))]
+    side_by_side = partial(DataFrame.unionByName, allowMissingColumns=True)
+    together = reduce(side_by_side, map(_as_one_column, tables, names))
     with scratch_scope(spark):
-        for rows in tables:
-            waiting, inbox = scratch_path(spark), scratch_path(spark)
-            rows.write.parquet(waiting, partitionBy="batch")
-            for name in files.subfolders(waiting):
-                number = int(name.removeprefix("batch="))
-                batches.setdefault(number, []).append((f"{waiting}/{name}", f"{inbox}/{number}"))
-            files.make_folder(inbox)
-            reader = spark.readStream.schema(rows.drop("batch").schema)
-            streams.append(reader.parquet(inbox, recursiveFileLookup=True))
-        settings = StreamSettings(scratch_path(spark))
-        for _, deliveries in sorted(batches.items()) or [(0, [])]:
-            for source, target in deliveries:
-                files.rename(source, target)
-            start(*streams, settings).awaitTermination()
+        waiting, inbox = scratch_path(spark), scratch_path(spark)
+        together.write.parquet(waiting, partitionBy="batch")
+        batches = sorted(int(name.removeprefix("batch=")) for name in files.subfolders(waiting))
+        files.make_folder(inbox)
+        reader = spark.readStream.schema(together.drop("batch").schema)
+        arriving = reader.parquet(inbox, recursiveFileLookup=True)
+        streams = [arriving.where(F.isnotnull(name)).select(f"{name}.*") for name in names]
+        settings = StreamSettings(scratch_path(spark), interval="0 seconds")
+        for half in _halves(batches):
+            job = start(*streams, settings)
+            try:
+                job.processAllAvailable()
+                for batch in half:
+                    files.rename(f"{waiting}/batch={batch}", f"{inbox}/{batch}")
+                    job.processAllAvailable()
+            finally:
+                job.stop()
+
+
+def _as_one_column(rows: DataFrame, name: str) -> DataFrame:
+    return rows.select("batch", F.struct(*rows.drop("batch").columns).alias(name))
+
+
+def _halves(batches: list[int]) -> list[list[int]]:
+    middle = len(batches) // 2
+    return [batches[:middle], batches[middle:]] if middle else [batches]

@@ -4,6 +4,7 @@ from datetime import timedelta
 from functools import partial
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from casewatch.operators.reminders import CASE_REMINDER, PERSON_REMINDER
 from casewatch.plans.cases import catch_up_and_remind
@@ -12,7 +13,7 @@ from casewatch.schemas import CASES, MESSAGE_LOG, PAYMENT_CHANGES, REMINDER_FEED
 from casewatch.sources.events import LogFiles, read_events
 from casewatch.sources.feeds import OUTGOING, Feed
 from casewatch.streaming import answers, cases, handlers, messages, payments, persons
-from casewatch.streaming.backfill import in_batches
+from casewatch.streaming.backfill import backfill, in_batches
 from casewatch.streaming.relay import start_relay
 from casewatch.streaming.runner import StreamSettings
 from tests.support import builders as b
@@ -183,6 +184,34 @@ def test_a_backfill_bounds_its_batches_however_the_order_is_spread(spark):
     assert numbers == sorted(numbers) and max(map(numbers.count, set(numbers))) <= 102
 
 
+@pytest.mark.parametrize(("n_batches", "n_starts"), [(0, 1), (1, 1), (11, 2)])
+def test_a_backfill_keeps_its_tables_in_step_and_restarts_once(spark, n_batches, n_starts):
+    jobs, seen = [], []
+
+    def start(numbers, words, settings):
+        both = numbers.selectExpr("string(number)").union(words).writeStream
+        recording = both.foreachBatch(lambda rows, _: seen.append(sorted(rows.collect())))
+        jobs.append(settings.start(recording))
+        return jobs[-1]
+
+    numbers = spark.range(n_batches).selectExpr("id AS batch", "id AS number")
+    backfill(start, numbers, numbers.selectExpr("batch", "'word ' || number AS word"))
+    assert seen == [[(str(n),), (f"word {n}",)] for n in range(n_batches)]
+    assert [job.isActive for job in jobs] == [False] * n_starts
+    assert all(len(progress.sources) == 1 for job in jobs for progress in job.recentProgress)
+
+
+def test_a_backfill_ends_with_the_first_batch_that_fails(spark):
+    def refuse(rows, batch):
+        raise ValueError(f"refused batch {batch}")
+
+    def start(stream, settings):
+        return settings.start(stream.writeStream.foreachBatch(refuse))
+
+    with pytest.raises(StreamingQueryException, match="refused batch 0"):
+        backfill(start, spark.range(3).selectExpr("id", "id AS batch"))
+
+
 @either_side
 def test_keyed_state_survives_a_crash(spark, site, log, resume, moment):
     distinct = partial(messages.start_distinct_changes, site.store, site.outbox)
