@@ -4,10 +4,10 @@ The strings are written below each other, and the columns are taken from right t
 inserts the suffixes that start in one column, which adds one symbol per string to the transform.
 Short strings thus join late, and the transform stays small for as long as it can.
 
-The transform and the common prefixes live in a file. A step reads it front to back to find where
-the new suffixes belong, and then copies it with them in place, so memory holds one block and a few
-numbers per string (Bauer, Cox, Rosone and Sciortino, "Lightweight LCP construction for
-next-generation sequencing datasets", 2012).
+The transform and the common prefixes live in a file. A step copies it front to back with the new
+suffixes in place, and finds on the way where those of the next step belong. So memory holds one
+block and a few numbers per string (Bauer, Cox, Rosone and Sciortino, "Lightweight LCP construction
+for next-generation sequencing datasets", 2012).
 """
 
 from __future__ import annotations
@@ -51,16 +51,16 @@ def sort_suffixes(joined: np.ndarray, lengths: np.ndarray, folder_uri: str) -> S
         entries = np.zeros(len(lengths), _ENTRY)
         strings = places = np.flatnonzero(lengths == n_columns)
         entries["symbol"][places] = symbols = symbols_before(strings, n_columns)
-        file.rewrite([entries])
+        written = file.rewrite([entries])
         for column in reversed(range(n_columns)):
-            changed, shared, is_new = _locate(file.blocks(), places, len(lengths))
+            changed, shared, is_new = _locate(written, places, len(lengths))
             added, joining = changed[is_new], np.flatnonzero(lengths == column)
             # The new suffixes sort by their first symbol, and then like those that they extend.
             strings = np.append(joining, strings[np.argsort(symbols, kind="stable")])
             places, symbols = np.append(joining, added), symbols_before(strings, column)
             updates = {"symbol": (places, symbols), "shared": (changed, shared)}
-            file.rewrite(_insert(file.blocks(), added, updates))
-        entries = np.concatenate([block for _, block in file.blocks()])
+            written = file.rewrite(_insert(file.blocks(), added, updates))
+        entries = np.concatenate([block for _, block in written])
     starts = _invert(entries["symbol"], lengths)
     return SortedSuffixes(starts[len(lengths) :], entries["shared"][len(lengths) :])
 
@@ -87,10 +87,14 @@ class _EntryFile:
                 yield offset, np.frombuffer(block, _ENTRY)
                 offset += len(block) // _ENTRY.itemsize
 
-    def rewrite(self, blocks: Iterable[np.ndarray]) -> None:
+    def rewrite(self, blocks: Iterable[np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
+        """Pass new blocks on as they are written. They replace the old once the last is taken."""
         with self._system.open_output_stream(f"{self._folder}/{self._version + 1}") as stream:
+            offset = 0
             for block in blocks:
                 stream.write(block.view(np.uint8))
+                yield offset, block
+                offset += len(block)
         if self._version:
             self._system.delete_file(f"{self._folder}/{self._version}")
         self._version += 1

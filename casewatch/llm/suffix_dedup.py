@@ -8,8 +8,8 @@ with one anchor form a fragment. Equal strings have equal anchors, so:
 2. Equal fragments are indexed once, by their first copy. All the later ones are repeats.
 3. Those whose anchor still repeats are dealt out by it. Within a share, a much longer anchor tells
    which of their strings only have a phrase in common.
-4. The rest of each share gets a Burrows-Wheeler transform with common prefixes (``bwt``).
-   Neighbours there that share enough bytes are repeats.
+4. The rest is gathered into shards of a stated size, and each gets a Burrows-Wheeler transform with
+   common prefixes (``bwt``). Neighbours there that share enough bytes are repeats.
 5. Fragments whose anchor is too common for one task are divided again by longer anchors.
 
 Hashes only route the fragments. What is removed follows from comparing bytes.
@@ -17,7 +17,7 @@ Hashes only route the fragments. What is removed follows from comparing bytes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from urllib.parse import quote
 
@@ -42,7 +42,11 @@ _POSITION_MASK = np.uint64((1 << 20) - 1)
 
 
 def remove_repeats(
-    docs: DataFrame, *, min_bytes: int = 100, fragments_per_anchor: int = 4096
+    docs: DataFrame,
+    *,
+    min_bytes: int = 100,
+    fragments_per_anchor: int = 4096,
+    shard_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Add ``kept``, the UTF-8 bytes that remain, and ``removed``, the spans that went.
 
@@ -50,22 +54,30 @@ def remove_repeats(
     earlier document. Strings may overlap, never cross documents, and are judged on the input. The
     spans are maximal, in order, and count bytes from ``start`` up to but excluding ``end``. They
     may cut a character, which is why ``kept`` is binary. Rows equal in id and text are one document
-    and don't repeat each other. ``fragments_per_anchor`` bounds a task, not the result.
+    and don't repeat each other.
+
+    One transform indexes up to ``shard_bytes``, or one Arrow batch if that is more. Larger shards
+    take fewer file operations and more memory. Neither that nor ``fragments_per_anchor``, which
+    bounds a task, affects the result.
     """
     corpus.require({"3 <= min_bytes <= 16000": 3 <= min_bytes <= 16000})
-    marked = corpus.with_findings(docs, _removed_spans(docs, min_bytes, fragments_per_anchor))
+    spans = _removed_spans(docs, min_bytes, fragments_per_anchor, shard_bytes)
+    marked = corpus.with_findings(docs, spans)
     marked = marked.withColumn("removed", F.coalesce("removed", F.array()))
     inputs = [corpus.text_bytes(), F.col("removed.start"), F.col("removed.end")]
     return corpus.with_computed(marked, _without_spans, inputs, "kept binary")
 
 
 @corpus.settled
-def _removed_spans(docs: DataFrame, min_bytes: int, limit: int) -> DataFrame:
-    return _merge_spans(corpus.union(_repeated_spans(docs, min_bytes, limit)))
+def _removed_spans(docs: DataFrame, min_bytes: int, limit: int, shard_bytes: int) -> DataFrame:
+    return _merge_spans(corpus.union(_repeated_spans(docs, min_bytes, limit, shard_bytes)))
 
 
-def _repeated_spans(docs: DataFrame, min_bytes: int, limit: int) -> Iterator[DataFrame]:
+def _repeated_spans(
+    docs: DataFrame, min_bytes: int, limit: int, shard_bytes: int
+) -> Iterator[DataFrame]:
     folder_uri = _working_folder(docs.sparkSession)
+    search = partial(_search, min_bytes=min_bytes, shard_bytes=shard_bytes, folder_uri=folder_uri)
     pieces = corpus.keyed(docs, start=F.lit(0), text=corpus.text_bytes())
     for anchor_bytes in (min_bytes // 3, 2 * min_bytes // 3, min_bytes):
         fragments = _suspect_fragments(pieces, anchor_bytes, min_bytes)
@@ -78,10 +90,10 @@ def _repeated_spans(docs: DataFrame, min_bytes: int, limit: int) -> Iterator[Dat
         sizes = originals.groupBy("anchor").count()
         crowded = corpus.settle(sizes.where(F.col("count") > limit).select("anchor"))
         if anchor_bytes == min_bytes or crowded.isEmpty():
-            yield _search(originals, min_bytes, folder_uri)
+            yield search(originals)
             return
         divide = partial(lookup, originals, crowded, ["anchor"], table_is_stored=True)
-        yield _search(divide("left_anti"), min_bytes, folder_uri)
+        yield search(divide("left_anti"))
         pieces = divide("left_semi").select(*_PLACE, "text")
 
 
@@ -176,26 +188,52 @@ def _working_folder(spark: SparkSession) -> str:
     return uri
 
 
-def _search(fragments: DataFrame, min_bytes: int, folder_uri: str) -> DataFrame:
-    """The repeats among fragments. A batch holds whole anchors and is indexed on its own."""
+def _search(fragments: DataFrame, min_bytes: int, shard_bytes: int, folder_uri: str) -> DataFrame:
+    """The repeats among fragments. A shard holds whole anchors and is indexed on its own."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        suspects = (_suspect_parts(batch, min_bytes) for batch in filter(len, batches))
+        for shard in gather_shards(suspects, shard_bytes):
+            yield from _repeats_in_shard(shard, min_bytes, folder_uri).to_batches()
+
     members = F.collect_list(F.struct(*_PLACE, "text")).alias("all")
     anchors = fragments.groupBy("anchor").agg(members, F.sum("occurrences").alias("occurrences"))
     repeating = anchors.where("occurrences > 1").select("all")
-    search = partial(_repeats_in_batch, min_bytes=min_bytes, folder_uri=folder_uri)
-    return corpus.settle(corpus.map_batches(repeating, search, _SPAN_DDL))
-
-
-def _repeats_in_batch(batch: pa.RecordBatch, min_bytes: int, folder_uri: str) -> Iterator[list]:
-    # In this order, the string at the lower offset is the one that comes first in the corpus.
-    fragments = pa.RecordBatch.from_struct_array(batch["all"].flatten())
-    fragments = fragments.sort_by([(name, "ascending") for name in _PLACE])
+    return corpus.settle(corpus.map_partitions(repeating, search, _SPAN_DDL))
+
+
+def gather_shards(batches: Iterable[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.Table]:
+    """Join neighbouring batches while their ``text`` fits ``shard_bytes``. None is ever parted."""
+    shard, filled = [], 0
+    for batch in filter(len, batches):
+        size = batch["text"].total_values_length
+        if shard and filled + size > shard_bytes:
+            yield pa.Table.from_batches(shard)
+            shard, filled = [], 0
+        shard.append(batch)
+        filled += size
+    if shard:
+        yield pa.Table.from_batches(shard)
+
+
+def _suspect_parts(anchors: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
+    """The place and ``text`` of what may repeat in the fragments of whole anchors."""
+    fragments = pa.RecordBatch.from_struct_array(anchors["all"].flatten())
     texts = fragments["text"].to_pylist()
     rows, skips, ends = _suspect_ranges(texts, min_bytes - min_bytes // 20, min_bytes)
-    if not len(rows):
-        return
     ranges = zip(rows.tolist(), skips.tolist(), ends.tolist(), strict=True)
-    joined, lengths = b"".join(texts[row][skip:end] for row, skip, end in ranges), ends - skips
-    suffixes = bwt.sort_suffixes(np.frombuffer(joined, np.uint8), lengths, folder_uri)
+    parts = pa.array([texts[row][skip:end] for row, skip, end in ranges], pa.binary())
+    starts = pa.array(fragments["start"].to_numpy()[rows] + skips)
+    keys = fragments.select(KEY).take(rows).columns
+    return pa.record_batch([*keys, starts, parts], [*_PLACE, "text"])
+
+
+def _repeats_in_shard(shard: pa.Table, min_bytes: int, folder_uri: str) -> pa.Table:
+    # In this order, the string at the lower offset is the one that comes first in the corpus.
+    shard = shard.sort_by([(name, "ascending") for name in _PLACE])
+    texts = shard["text"].to_pylist()
+    joined, lengths = np.frombuffer(b"".join(texts), np.uint8), np.array([*map(len, texts)])
+    suffixes = bwt.sort_suffixes(joined, lengths, folder_uri)
 
     is_repeat = np.ones(len(suffixes.starts), bool)
     groups = np.flatnonzero(suffixes.shared < min_bytes)
@@ -204,9 +242,10 @@ def _repeats_in_batch(batch: pa.RecordBatch, min_bytes: int, folder_uri: str) ->
     first, past = edges[::2], edges[1::2]
     offsets = np.cumsum(lengths) - lengths
     owners = np.searchsorted(offsets, first, side="right") - 1
-    places = fragments.select(_PLACE).take(rows[owners])
-    starts = places["start"].to_numpy() + skips[owners] + first - offsets[owners]
-    yield [*places.select(KEY).columns, starts, starts + past - first + min_bytes - 1]
+    places = shard.select(_PLACE).take(owners)
+    starts = places["start"].to_numpy() + first - offsets[owners]
+    span = np.array([starts, starts + past - first + min_bytes - 1], np.int32)
+    return pa.table([*places.select(KEY).columns, *span], [*_PLACE, "end"])
 
 
 def _suspect_ranges(texts: list[bytes], anchor_bytes: int, min_bytes: int) -> list[np.ndarray]:

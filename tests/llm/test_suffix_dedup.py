@@ -5,10 +5,11 @@ from hashlib import sha256
 from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from casewatch.llm import bwt, queries
-from casewatch.llm.suffix_dedup import arrow_uri, remove_repeats
+from casewatch.llm.suffix_dedup import arrow_uri, gather_shards, remove_repeats
 from casewatch.sources.tables import small_table
 from tests.llm import plain
 from tests.llm.made_up import by_id, documents, odd_documents, prose
@@ -36,6 +37,30 @@ def test_suffixes_and_common_prefixes_equal_a_plain_sort(tmp_path, monkeypatch,
     assert not any(tmp_path.iterdir())
 
 
+def test_each_column_reads_the_working_file_once(tmp_path, monkeypatch):
+    reads, blocks = [], bwt._EntryFile.blocks
+    monkeypatch.setattr(bwt._EntryFile, "blocks", lambda file: reads.append(1) or blocks(file))
+    bwt.sort_suffixes(np.frombuffer(b"bananaband", np.uint8), np.array([6, 4]), tmp_path.as_uri())
+    assert len(reads) == 6
+
+
+def test_shards_take_whole_batches_up_to_their_size():
+    sizes = [[4, 2], [], [4], [1], [30], [5], [5]]
+    texts = (pa.array([b"x" * size for size in batch], pa.binary()) for batch in sizes)
+    shards = gather_shards((pa.record_batch({"text": column}) for column in texts), 10)
+    found = [[*map(len, shard["text"].to_pylist())] for shard in shards]
+    assert found == [[4, 2, 4], [1], [30], [5, 5]]
+
+
+def test_repeats_are_found_however_batches_fall_into_shards(spark, settings):
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    shared = prose("shared", 300)
+    texts = {n: f"{prose(n, 30)} {shared[37 * n : 45 * n + 60]} {prose(-n, 30)}" for n in range(25)}
+    found = by_id(remove_repeats(documents(spark, texts), shard_bytes=2000))
+    assert {key: outcome(row) for key, row in found.items()} == plain.without_repeats(texts, 100)
+    assert any(row["removed"] for row in found.values())
+
+
 def test_boundaries_overlaps_and_long_texts_equal_brute_force(spark):
     passage, long = "".join(map(str, range(100, 160))), prose("long", 30_000)
     texts = {
