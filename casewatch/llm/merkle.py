@@ -3,7 +3,8 @@
 A text divides into sections, paragraphs and sentences, each with the separator that ends it, so
 the leaves hold every byte. A paragraph is a line. A section ends at a blank line, before a Markdown
 heading, or after a paragraph whose hash says so; as that depends on content alone, an edit leaves
-the sections elsewhere as they were. Nothing is shuffled.
+the sections elsewhere as they were. A very long sentence is cut by its content too, so an edit is
+also located in text without stops or spaces. Nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -12,12 +13,14 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from hashlib import blake2b
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewatch.llm import corpus
+from casewatch.llm.arrays import scramble
 
 # A node is its digest, its size in bytes, and its children.
 Node = tuple[bytes, int, Sequence["Node"]]
@@ -26,6 +29,9 @@ Span = tuple[int, int]
 _SENTENCE, _PARAGRAPH, _SECTION, _ROOT = b"sentence", b"paragraph", b"section", b"root"
 _DIGEST_BYTES = 16
 _PARAGRAPHS_PER_SECTION = 8
+_LONG_SENTENCE_BYTES = 512
+_CHARACTERS_PER_CUT = 64
+_CUT_CONTEXT = np.dtype("<u8")
 _SENTENCES = re.compile(rb"(?:[^.!?]++|[.!?]++(?!\s))*+[.!?]*+\s*+")
 
 _SPANS_DDL = "array<struct<start: int, end: int>>"
@@ -83,8 +89,9 @@ def build_tree(text: bytes) -> Node:
     for line, following in zip(lines, [*lines[1:], b"#"], strict=False):
         sentences = [
             (blake2b(part, digest_size=_DIGEST_BYTES, person=_SENTENCE).digest(), len(part), ())
-            for part in _SENTENCES.findall(line)
-            if part
+            for sentence in _SENTENCES.findall(line)
+            if sentence
+            for part in _leaves(sentence)
         ]
         paragraphs.append(paragraph := _parent(_PARAGRAPH, sentences))
         chosen = paragraph[0][0] % _PARAGRAPHS_PER_SECTION == 0
@@ -109,6 +116,20 @@ def compare(old: Node, new: Node) -> tuple[float, list[Span], list[Span]]:
     return 1 - changed / max(old[1] + new[1], 1), removed, added
 
 
+def _leaves(sentence: bytes) -> list[bytes]:
+    """A long sentence is cut between characters, wherever the hash of the bytes before says so."""
+    if len(sentence) <= _LONG_SENTENCE_BYTES:
+        return [sentence]
+    width = _CUT_CONTEXT.itemsize
+    contexts = np.ndarray(len(sentence) - width, _CUT_CONTEXT, sentence, strides=(1,))
+    starts_character = (np.frombuffer(sentence, np.uint8)[width:] & 0xC0) != 0x80
+    is_chosen = scramble(contexts) % _CHARACTERS_PER_CUT == 0
+    cuts = np.flatnonzero(is_chosen & starts_character) + width
+    # One repeated character could otherwise be cut everywhere.
+    cuts = cuts[np.diff(cuts, prepend=0) >= width]
+    return [sentence[start:end] for start, end in pairwise([0, *cuts.tolist(), len(sentence)])]
+
+
 def _parent(level: bytes, children: list[Node]) -> Node:
     digests = b"".join([child[0] for child in children])
     digest = blake2b(digests, digest_size=_DIGEST_BYTES, person=level).digest()

@@ -1,5 +1,6 @@
 """Merkle fingerprints and the edits that they locate."""
 
+import random
 import re
 from collections import Counter
 
@@ -41,6 +42,21 @@ def test_an_edit_is_located_and_leaves_other_sections_alone():
     assert len(before) > 10 and len(after - before) <= 2
 
 
+@pytest.mark.parametrize("alphabet", ["abcdefg  ", "春夏秋冬山川花鳥風月"])
+def test_an_edit_is_located_in_a_text_without_stops(alphabet):
+    text = "".join(random.Random(0).choices(alphabet, k=30_000))
+    old, new = text.encode(), f"{text[:9000]}NEW{text[9000:]}".encode()
+    likeness, _, [(start, end)] = compare(build_tree(old), build_tree(new))
+    assert "NEW" in new[start:end].decode() and 0.98 < likeness < 1
+    assert build_tree(new)[1] == len(new)
+
+
+def test_one_repeated_character_makes_few_leaves():
+    for code in range(ord("0"), 0x800):
+        _, _, [(_, _, [(_, _, leaves)])] = build_tree((chr(code) * 1000).encode())
+        assert len(leaves) <= 2
+
+
 def test_a_stored_tree_finds_the_edit_without_the_old_text(spark):
     stored = merkle.fingerprint_documents(documents(spark, ["One. Two.\nThree.", None]))
     found = by_id(merkle.compare_with_stored(stored.withColumn("text", F.lit("One. 2.\nThree."))))
