@@ -230,6 +230,8 @@ def _session_for_state(spark: SparkSession) -> SparkSession:
     """A session like the caller's, with the settings that keyed state needs."""
     own = spark.newSession()
     defaults = own.conf.getAll
+    # A reused session may hold core settings of its own, which Spark would refuse to copy.
+    own.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     for name, value in (spark.conf.getAll | _SETTINGS).items():
         if defaults.get(name) != value:
             own.conf.set(name, value)

@@ -13,6 +13,7 @@ from casewatch.operators.cases import as_actions, net_effects
 from casewatch.operators.deadlines import assign_deadlines, case_rules
 from casewatch.operators.messages import slim_mutations
 from casewatch.schemas import CASES, STATE_POLICIES
+from casewatch.sources.store import TableStore
 from casewatch.sources.tables import small_table
 from casewatch.streaming.cases import CASE_STATES, live_cases
 from casewatch.streaming.keepers.base import RowProcessor
@@ -126,3 +127,19 @@ def test_spent_deliveries_go_but_not_while_the_stream_lists_its_inbox(spark, sit
     [(inbox, while_idle)] = inboxes
     afterwards = files.subfolders(inbox)
     assert len(while_idle) == len(afterwards) == 1 and while_idle != afterwards
+
+
+def test_a_session_may_name_its_shared_folder_after_the_context_has_started(spark, tmp_path):
+    reused, guard = spark.newSession(), "spark.sql.legacy.setCommandRejectsSparkCoreConfs"
+    # This is what a builder does to a session that it finds running.
+    reused.conf.set(guard, "false")
+    reused.conf.set("spark.checkpoint.dir", str(tmp_path / "shared"))
+    reused.conf.unset(guard)
+    store = TableStore(reused, str(tmp_path / "store"))
+    states = KeyedTable(store, kept_by(NewestKeeper(), CASE_STATES, sign="int"))
+    try:
+        with store.transaction() as run:
+            states.apply(run, reused.sql("SELECT 'new' AS case_id, 'upsert' AS action"))
+    finally:
+        states.stop()
+    assert [row.case_id for row in store.read(CASE_STATES).collect()] == ["new"]
