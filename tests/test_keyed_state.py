@@ -12,7 +12,7 @@ from casewatch.functions import clock
 from casewatch.operators.cases import as_actions, net_effects
 from casewatch.operators.deadlines import assign_deadlines, case_rules
 from casewatch.operators.messages import slim_mutations
-from casewatch.schemas import CASES, STATE_POLICIES
+from casewatch.schemas import CASES, PERSONS, STATE_POLICIES
 from casewatch.sources.store import TableStore
 from casewatch.sources.tables import small_table
 from casewatch.streaming.cases import CASE_STATES, live_cases
@@ -20,7 +20,7 @@ from casewatch.streaming.keepers.base import RowProcessor
 from casewatch.streaming.keepers.cases import CaseKeeper, NewestKeeper
 from casewatch.streaming.keepers.deadlines import Deadlines
 from casewatch.streaming.keepers.persons import PersonKeeper, SpellKeeper
-from casewatch.streaming.keyed import KeyedTable, kept_by
+from casewatch.streaming.keyed import PACK_ROWS_SETTING, KeyedTable, kept_by
 from tests.support import builders as b
 from tests.support.crashes import BEFORE_COMMIT, crash
 
@@ -107,6 +107,42 @@ def test_a_batch_touches_only_its_own_and_its_due_keys(spark, site, rules):
     assert len(left) == 201 and "hot" in left, "an abandoned batch must leave no trace"
 
 
+def test_many_keys_share_one_write_to_the_state(spark, site):
+    # Awkward ids, made up for the test.
+    ids = [None, "", "null", 'a "b" \\ \n', "å 🙂", *map(str, range(5000))]
+    rows = [(case_id, 2**62 + n, "upsert") for n, case_id in enumerate(ids)]
+    upserts = small_table(spark, rows, "case_id string, changed_nanos bigint, action string")
+    states = KeyedTable(site.store, kept_by(NewestKeeper(), CASE_STATES, sign="int"))
+    try:
+        with site.store.transaction() as run:
+            reported = dict(states.apply(run, upserts).select("case_id", "changed_nanos").collect())
+    finally:
+        states.stop()
+    stored = dict(site.store.read(CASE_STATES).select("case_id", "changed_nanos").collect())
+    assert stored == reported == {case_id: nanos for case_id, nanos, _ in rows}
+    state = site.store.manifest().streamed[CASE_STATES.name]
+    checkpoint = site.store.path_of(state["checkpoint"])
+    assert spark.read.load(checkpoint, "statestore", **state["options"]).count() <= 256
+
+
+def test_a_table_that_outgrows_its_packs_keeps_its_rows_and_deadlines(spark, site, settings):
+    def apply(first, end, now):
+        active = spark.range(first, end).selectExpr("string(id) AS person_id")
+        with site.store.transaction() as run:
+            inputs = active.withColumn("last_activity_at", clock.at(NOON))
+            reminded = [int(row.person_id) for row in persons.apply(run, inputs, now).collect()]
+        return sorted(reminded), site.store.manifest().streamed[PERSONS.name]["packs"]
+
+    settings(PACK_ROWS_SETTING, "1")
+    persons = KeyedTable(site.store, kept_by(PersonKeeper(1), PERSONS, due_at="timestamp_ntz"))
+    try:
+        assert apply(0, 200, micros(NOON)) == ([], 256)
+        assert apply(200, 2100, micros(NOON) + 1) == (list(range(2100)), 2100)
+    finally:
+        persons.stop()
+    assert site.store.read(PERSONS).count() == 2100
+
+
 def test_spent_deliveries_go_but_not_while_the_stream_lists_its_inbox(spark, site, monkeypatch):
     files, rename, inboxes = site.store.files, site.store.files.rename, []
 
