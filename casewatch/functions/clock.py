@@ -90,6 +90,11 @@ def wall_clock(instant: ColumnOrName) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(ZONE), plus(at(EPOCH), F.unix_micros(instant)))
 
 
+def wall_micros(instant: ColumnOrName) -> Column:
+    """``wall_clock`` in microseconds since ``EPOCH``. The zone is looked up once, not per row."""
+    return F.unix_micros(F.from_utc_timestamp(instant, ZONE))
+
+
 def wall_clock_of(unix_micros: int) -> datetime:
     """``wall_clock`` for a single value."""
     instant = EPOCH.replace(tzinfo=UTC) + timedelta(microseconds=unix_micros)

@@ -7,24 +7,21 @@ blocks older upserts as any row does, so replies and messages can't be applied o
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casewatch.functions import clock
 from casewatch.operators.cases import as_actions, net_effects
 from casewatch.operators.ordered import in_order, max_before, preceding, sum_before
-from casewatch.operators.skew import lookup_stored
+from casewatch.operators.skew import join_stored, lookup_stored
 from casewatch.sources.scratch import materialize
 
 
 def place_replies(replies: DataFrame, log: DataFrame) -> DataFrame:
     """Add the ``seq`` of the message before which each reply applies, or the greatest of all."""
-
-    def age(time: Column | str) -> Column:
-        return clock.micros_between(time, clock.at(clock.EPOCH)).alias("age")
-
-    arrivals = log.select("seq", age(clock.wall_clock("arrived_at"))).distinct()
-    both = replies.select("*", age("received_at")).unionByName(arrivals, allowMissingColumns=True)
+    arrivals = log.select("seq", (-clock.wall_micros("arrived_at")).alias("age")).distinct()
+    received = replies.withColumn("age", clock.micros_between("received_at", clock.at(clock.EPOCH)))
+    both = received.unionByName(arrivals, allowMissingColumns=True)
     # Youngest first. A reply has no seq, so it goes before the messages of its own instant.
     scanned = in_order(both, [], ["age", "seq", "feedback_id"]).scan(low=max_before(F.expr("~seq")))
     turn = f"coalesce(~low, {2**63 - 1}) AS seq"
@@ -61,9 +58,9 @@ def interleave(mutations: DataFrame, placed: DataFrame) -> DataFrame:
     wins = claim.isNotNull() & (F.isnull("best") | (claim > F.col("best")))
     effective = materialize(scanned.rows.where(wins | F.expr("action = 'delete'")))
     last = effective.groupBy(*keys).agg(F.max_by(F.struct("*"), F.struct(*turn)).alias("step"))
-    unnamed = lookup_stored(mutations, named, ["case_id"], "left_anti")
-    counted = effective.where("action <> 'reply'").unionByName(unnamed, allowMissingColumns=True)
-    effects = net_effects(materialize(counted.fillna("nothing", ["assumes"])), per=["assumes"])
+    unnamed = join_stored(net_effects(mutations), named, ["case_id"], "left_anti")
+    replied = net_effects(effective.where("action <> 'reply'"), per=["assumes"])
+    effects = replied.unionByName(unnamed.withColumn("assumes", F.lit("nothing")))
     return as_actions(effects, per=["assumes"]).unionByName(
         last.select("step.*").where("action = 'reply'"), allowMissingColumns=True
     )

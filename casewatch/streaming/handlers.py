@@ -45,8 +45,12 @@ class AllHandlers:
 
     def start(self, log: DataFrame, replies: DataFrame, settings: StreamSettings) -> StreamingQuery:
         def step(run: Transaction, batch: DataFrame) -> None:
+            # Spark prunes no column of a micro-batch, so every use of it reads all message text.
+            needed = sorted({"is_reply", "arrived_at", *replies.columns})
+            narrow = materialize(batch.select(needed))
+            arrival = advance_clock(run, narrow.where("NOT is_reply"))
             messages = batch.where("NOT is_reply").select(log.columns)
-            self._step(run, messages, batch.where("is_reply").select(replies.columns))
+            self._step(run, messages, narrow.where("is_reply").select(replies.columns), arrival)
 
         both = log.withColumn("is_reply", F.lit(False)).unionByName(
             replies.withColumn("is_reply", F.lit(True)), allowMissingColumns=True
@@ -69,8 +73,9 @@ class AllHandlers:
             publish_events(run, self._site, corrected.where("reminded"), CASE_REMINDER)
             run.write(WAITING_REPLIES, waiting.limit(0))
 
-    def _step(self, run: Transaction, messages: DataFrame, replies: DataFrame) -> None:
-        arrival = advance_clock(run, messages)
+    def _step(
+        self, run: Transaction, messages: DataFrame, replies: DataFrame, arrival: int | None
+    ) -> None:
         intake, now = take_in_batch(run, self._site, messages), on_wall_clock(arrival)
         latest = F.expr("max(changed_at) AS last_activity_at")
         self._persons.deliver(run, intake.changes.groupBy("person_id").agg(latest), now)
